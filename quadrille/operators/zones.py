@@ -1,0 +1,259 @@
+"""Divides a point layer into zones of bounded load, and lays tables out by them.
+
+Points are rows with the double columns ``x`` and ``y``.
+"""
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quadrille.functions.expressions import double
+from quadrille.operators.extents import Extent, measure_points
+from quadrille.plans.limits import Limits
+from quadrille.plans.skew import broadcast_if_small, salt
+from quadrille.plans.stages import local_table, materialize
+
+QUAD_DEPTH = 16
+_QUANTILES_PER_ZONE = 4
+_ZONE_ROW_BYTES = 128
+
+
+def group_by_zone(rows: DataFrame, zone: str, zone_size: str = "zone_size") -> DataFrame:
+    """Bring the rows of each zone together; a zone too large for one task is shared by several."""
+    tasks = F.ceil(F.col(zone_size) / Limits.of(rows.sparkSession).task_rows)
+    return rows.repartition(zone, salt(rows, tasks)).sortWithinPartitions(zone)
+
+
+def rebalance(rows: DataFrame, slices: int) -> DataFrame:
+    """Deal rows evenly over ``slices`` partitions, whatever they hold, and add ``slice_no``."""
+    return rows.repartition(slices).withColumn("slice_no", F.spark_partition_id())
+
+
+@dataclass
+class _Block:
+    """A rectangle of histogram bins: the bin edges along x and y, and the bins' loads.
+
+    ``piles`` holds the loads of the bins that are a single position, which no cut can divide.
+    """
+
+    edges: tuple[np.ndarray, np.ndarray]
+    loads: np.ndarray
+    piles: np.ndarray
+    cut: tuple[int, "_Block", "_Block"] | None = None
+    divisible: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.divisible = int(self.loads.sum() - self.piles.max())
+
+    def split(self) -> list["_Block"]:
+        """Cut at the median, across the longer side unless that is much less even."""
+        loads = self.loads.copy()
+        loads.flat[self.piles.argmax()] -= self.piles.max()
+        options = []
+        for axis, edges in enumerate(self.edges):
+            below = np.append(0, loads.sum(axis=1 - axis).cumsum())
+            lighter_side = np.minimum(below, self.divisible - below)
+            evenness = min(lighter_side.max(), 0.45 * self.divisible)
+            options.append((evenness, edges[-1] - edges[0], axis, int(lighter_side.argmax())))
+        evenness, _, axis, at = max(options)
+        if evenness == 0:
+            self.divisible = 0
+            return [self]
+        self.cut = axis, self._part(axis, 0, at), self._part(axis, at, loads.shape[axis])
+        return list(self.cut[1:])
+
+    def _part(self, axis: int, start: int, stop: int) -> "_Block":
+        edges = list(self.edges)
+        edges[axis] = edges[axis][start : stop + 1]
+        bins = range(start, stop)
+        return _Block(tuple(edges), self.loads.take(bins, axis), self.piles.take(bins, axis))
+
+
+@dataclass(frozen=True)
+class BalancedZones:
+    """Rectangles that tile the points' bounding box and hold similar numbers of points.
+
+    A zone owns its west and south sides, and its other sides only where they are the box's.
+    """
+
+    table: DataFrame
+    """``zone_id``, the four bounds and the exact ``zone_size``."""
+
+    zone_sql: str
+
+    @classmethod
+    def fit(cls, points: DataFrame, zones: int = 64) -> "BalancedZones":
+        """Cut the fullest zone at its median until there are ``zones``, in two passes.
+
+        The cuts are found on a histogram whose bins follow the points' quantiles, so its size
+        depends on ``zones`` alone. Leaving aside its most frequent position, no zone ends up
+        with more than twice its share; a few extra zones are made if that needs them.
+        """
+        leaves = [root] if (root := _histogram(points, _QUANTILES_PER_ZONE * zones)) else []
+        allowed = math.ceil(2 * sum(leaf.loads.sum() for leaf in leaves) / zones)
+        while leaves and len(leaves) < 2 * zones:
+            leaves.sort(key=lambda leaf: leaf.divisible)
+            if leaves[-1].divisible <= (allowed if len(leaves) >= zones else 1):
+                break
+            leaves += leaves.pop().split()
+        rows = []
+
+        def describe(block: _Block) -> str:
+            if block.cut:
+                axis, low, high = block.cut
+                below = f"{'xy'[axis]} < {double(high.edges[axis][0])}"
+                return f"IF({below}, {describe(low)}, {describe(high)})"
+            (xmin, *_, xmax), (ymin, *_, ymax) = (edges.tolist() for edges in block.edges)
+            rows.append((len(rows), xmin, ymin, xmax, ymax, int(block.loads.sum())))
+            return str(len(rows) - 1)
+
+        zone_sql = describe(root) if root else "0"
+        schema = "zone_id int, xmin double, ymin double, xmax double, ymax double, zone_size long"
+        return cls(local_table(points.sparkSession, rows, schema), zone_sql)
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``zone_id`` and ``zone_size``."""
+        sizes = F.broadcast(self.table.select("zone_id", "zone_size"))
+        return points.withColumn("zone_id", F.expr(self.zone_sql)).join(sizes, "zone_id")
+
+
+def _histogram(points: DataFrame, bins: int) -> _Block | None:
+    shares = ", ".join(double(k / bins) for k in range(1, bins))
+    marks = (
+        f"array(min({a})) || percentile_approx({a}, array({shares}), {8 * bins}) || array(max({a}))"
+        for a in "xy"
+    )
+    quantiles = points.selectExpr(*marks).first()
+    if quantiles[0] is None:
+        return None
+    edges = tuple(_bin_edges(np.array(values)) for values in quantiles)
+    splits = [[-math.inf, *axis[:-1].tolist(), math.inf] for axis in edges]
+    binning = Bucketizer(splitsArray=splits, inputCols=["x", "y"], outputCols=["column", "row"])
+    # Adding zero makes a negative zero sort like the plain one.
+    binned = binning.transform(points.selectExpr("x + 0 AS x", "y + 0 AS y"))
+    column, row, count = map(np.array, binned.groupBy("column", "row").count().toArrow().columns)
+    loads = np.zeros([len(axis) - 1 for axis in edges], np.int64)
+    loads[column.astype(int) - 1, row.astype(int) - 1] = count
+    single_value = (np.nextafter(axis[:-1], np.inf) >= axis[1:] for axis in edges)
+    return _Block(edges, loads, loads * np.outer(*single_value))
+
+
+def _bin_edges(quantiles: np.ndarray) -> np.ndarray:
+    """Edges at the quantiles; a value that fills several quantiles gets a bin to itself."""
+    values, repeats = np.unique(quantiles + 0.0, return_counts=True)
+    frequent, low, high = values[repeats > 1], values[0], values[-1]
+    cuts = np.union1d(values, np.nextafter(frequent, np.where(frequent < high, np.inf, -np.inf)))
+    return np.concatenate([[low], cuts[(low < cuts) & (cuts < high)], [high]])
+
+
+@dataclass(frozen=True)
+class QuadZones:
+    """The quadrants, and quadrants of quadrants, that are just small enough for their points.
+
+    A quadrant is named by its quadkey, with one digit per level: 0 south-west, 1 south-east,
+    2 north-west, 3 north-east. Its *node* is that key read in base 4 behind a leading 1, so
+    shifting a node right by two bits gives its parent.
+    """
+
+    extent: Extent
+    table: DataFrame
+    """``node``, ``quadkey``, ``depth`` and ``zone_size`` of each zone that holds points."""
+
+    max_zones: int
+
+    @classmethod
+    def fit(cls, points: DataFrame, parts: int = 64) -> "QuadZones":
+        """Split until no zone holds more than 1 / ``parts`` of the points, to QUAD_DEPTH."""
+        count, extent = measure_points(points)
+        capacity = math.ceil(count / parts)
+        siblings = Window.partitionBy(F.shiftright("node", 2))
+        zones = (
+            _with_leaf(points.select("x", "y"), extent)
+            .groupBy("_leaf")
+            .count()
+            .selectExpr("count", f"explode({_ancestors('_leaf')}) AS node")
+            .groupBy("node")
+            .agg(F.sum("count").alias("zone_size"))
+            .withColumn("parent_size", F.sum("zone_size").over(siblings))
+            .where(f"node = 1 OR parent_size > {capacity}")
+            .where(f"zone_size <= {capacity} OR node >= {4**QUAD_DEPTH}")
+            .selectExpr("node", "substr(conv(node, 10, 4), 2) AS quadkey", "zone_size")
+            .selectExpr("node", "quadkey", "length(quadkey) AS depth", "zone_size")
+        )
+        # On each level fewer than `parts` quadrants can be too full, and each has four children.
+        return cls(extent, materialize(zones), max_zones=4 * parts * QUAD_DEPTH)
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add ``quadkey``, ``depth`` and ``zone_size`` to the points that were fitted."""
+        return (
+            _with_leaf(points, self.extent)
+            .selectExpr("* EXCEPT (_leaf)", f"explode({_ancestors('_leaf')}) AS node")
+            .join(broadcast_if_small(self.table, self.max_zones * _ZONE_ROW_BYTES), "node")
+            .drop("node")
+        )
+
+    def align(self, layer: DataFrame) -> DataFrame:
+        """One row for each row of another layer and each zone that its bounding box reaches.
+
+        A box covers at most 2 x 2 quadrants on its own level. A zone that it reaches lies inside
+        one of those or is one of their ancestors, which makes this an equi-join on nodes.
+        """
+        xmin, ymin, xmax, ymax = map(double, self.extent)
+        west, south = _finest_cell("geometry.bbox.xmin", "geometry.bbox.ymin", self.extent)
+        east, north = _finest_cell("geometry.bbox.xmax", "geometry.bbox.ymax", self.extent)
+        probes = (
+            layer.where(f"geometry.bbox.xmax >= {xmin} AND geometry.bbox.xmin <= {xmax}")
+            .where(f"geometry.bbox.ymax >= {ymin} AND geometry.bbox.ymin <= {ymax}")
+            .selectExpr("*", f"{west} AS _w", f"{south} AS _s", f"{east} AS _e", f"{north} AS _n")
+            .selectExpr("*", "length(bin(greatest(_e - _w, _n - _s))) AS _own_shift")
+            .selectExpr("*", f"explode(sequence(_own_shift, {QUAD_DEPTH})) AS _shift")
+            .selectExpr("*", "explode(sequence(_w >> _shift, _e >> _shift)) AS _column")
+            .selectExpr("*", "explode(sequence(_s >> _shift, _n >> _shift)) AS _row")
+            .selectExpr("*", f"{_node(f'{QUAD_DEPTH} - _shift')} AS _node")
+        )
+        column, row = (
+            " + ".join(f"((node - (1L << 2 * depth)) >> {k + axis} & {1 << k})" for k in range(QUAD_DEPTH))
+            for axis in (0, 1)
+        )
+        zones = self.table.selectExpr(
+            "*", f"{column} AS _zone_column", f"{row} AS _zone_row", f"{QUAD_DEPTH} - depth AS _up"
+        ).selectExpr("*", f"explode({_ancestors('node')}) AS _node")
+        size_in_bytes = self.max_zones * (QUAD_DEPTH + 1) * _ZONE_ROW_BYTES
+        return (
+            probes.join(broadcast_if_small(zones, size_in_bytes), "_node")
+            .where("_shift = _own_shift OR _node = node")
+            .where("_zone_column BETWEEN _w >> _up AND _e >> _up")
+            .where("_zone_row BETWEEN _s >> _up AND _n >> _up")
+            .select(*layer.columns, "quadkey", "depth", "zone_size")
+        )
+
+
+def _finest_cell(x: str, y: str, extent: Extent) -> tuple[str, str]:
+    def index(value: str, low: float, high: float) -> str:
+        if high == low:
+            return "0L"
+        share = f"({value} - {double(low)}) * {2**QUAD_DEPTH} / {double(high - low)}"
+        return f"greatest(0, least({2**QUAD_DEPTH - 1}, floor({share})))"
+
+    return index(x, extent.xmin, extent.xmax), index(y, extent.ymin, extent.ymax)
+
+
+def _node(depth: str) -> str:
+    """The node at ``_column`` and ``_row`` of a level: their bits, interleaved."""
+    digits = (f"((_column & {1 << k}) + 2 * (_row & {1 << k}) << {k})" for k in range(QUAD_DEPTH))
+    return f"(1L << 2 * ({depth})) + {' + '.join(digits)}"
+
+
+def _with_leaf(points: DataFrame, extent: Extent) -> DataFrame:
+    column, row = _finest_cell("x", "y", extent)
+    cells = points.selectExpr("*", f"{column} AS _column", f"{row} AS _row")
+    return cells.selectExpr("* EXCEPT (_column, _row)", f"{_node(str(QUAD_DEPTH))} AS _leaf")
+
+
+def _ancestors(node: str) -> str:
+    """The node and those above it; zeros fill up beyond the root."""
+    return f"array({', '.join(f'shiftright({node}, {2 * k})' for k in range(QUAD_DEPTH + 1))})"
