@@ -101,7 +101,7 @@ def vertex_count(shape: ColumnOrName) -> Column:
 
 def kind_name(shape: ColumnOrName) -> Column:
     """The type of the shape, such as ``MultiPolygon``."""
-    return F.element_at(F.expr(f"array{KIND_NAMES}"), as_column(shape)["kind"].cast("int"))
+    return F.elt(as_column(shape)["kind"].cast("int"), *map(F.lit, KIND_NAMES))
 
 
 def is_polygonal(shape: ColumnOrName) -> Column:
@@ -154,7 +154,7 @@ def _wkt_sql() -> str:
     body = f"""CASE WHEN size(parts) = 0 THEN 'EMPTY'
                     WHEN shape.kind > {POLYGON} THEN {listed("parts")}
                     ELSE parts[0] END"""
-    name = f"upper(element_at(array{KIND_NAMES}, int(shape.kind)))"
+    name = f"upper(get(array{KIND_NAMES}, shape.kind - 1))"
     return let("parts", f"transform(shape.coords, part -> {part})", f"concat({name}, ' ', {body})")
 
 

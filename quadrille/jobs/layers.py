@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions import colors
 from quadrille.functions.geometry import polygon_through, rectangle, to_wkb, to_wkt
-from quadrille.jobs.inputs import CENSUS_LAYERS, MAP_LAYERS, Inputs, Source, Tables
+from quadrille.functions.pixels import Canvas
+from quadrille.jobs.inputs import CENSUS_LAYERS, MAP_LAYERS, Inputs, Source, Tables, output_path
 from quadrille.kernels.shapes import BOUNDS
-from quadrille.operators.extents import summarize
+from quadrille.operators import maps
+from quadrille.operators.extents import layer_extent, summarize
 from quadrille.operators.filters import relate_to_region
 from quadrille.operators.zones import QuadZones, group_by_zone, rebalance
 from quadrille.plans.stages import local_table, materialize
+from quadrille.sources.images import render, save_image
 
 STUDY_REGION = ((500_100, 200_100), (2_500_100, 200_100), (2_500_100, 2_200_100))
 PREVIEW_ROWS = 20
@@ -52,6 +56,16 @@ def region_relations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def edge_density_map(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Count the edges through each pixel of their own extent, and save that map as a PNG."""
+    edges = Inputs.of(spark, source).layer("edges").select("geometry")
+    canvas = Canvas(*layer_extent(edges), width=1000, height=600)
+    weights = maps.with_max_weight(maps.count_per_pixel(maps.outline_pixels(edges, canvas)))
+    painted = maps.paint(weights, colors.heat("weight", "max_weight"))
+    save_image(render(painted, canvas.width, canvas.height), output_path(spark, output, "edges.png"))
+    return weights.drop("max_weight")
+
+
 def quad_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Split the point landmarks into quadrants until none is overfull, and group them by zone."""
     points = _point_landmarks(spark, source)
@@ -62,6 +76,7 @@ def quad_zones(spark: SparkSession, source: Source) -> DataFrame:
 def align_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Put each water body into the point landmarks' zones that its bounding box reaches."""
     water = Inputs.of(spark, source).shapes("areawater", "water_id")
+    water = water.where("geometry.bbox IS NOT NULL")
     aligned = QuadZones.fit(_point_landmarks(spark, source)).align(water)
     zones = aligned.select("water_id", "quadkey", "zone_size")
     return water.select("water_id").join(zones, "water_id", "left")

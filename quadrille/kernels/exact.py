@@ -28,11 +28,12 @@ def segment_distance(
 ) -> np.ndarray:
     """The distance from ``p`` to the segment ``a``, ``b``; it compares with ``limit`` exactly."""
     run, offset = b - a, p - a
-    length = np.abs(run)
+    length = _length(run)
     progress = offset.real * run.real + offset.imag * run.imag
-    area = np.abs(offset.real * run.imag - offset.imag * run.real)
-    distance = np.minimum(np.abs(offset), np.abs(p - b))
-    np.divide(area, length, out=distance, where=(progress > 0) & (progress < length * length))
+    distance = np.minimum(_length(offset), _length(p - b))
+    k = np.flatnonzero((progress > 0) & (progress < length * length))
+    east, north = run.real[k] / length[k], run.imag[k] / length[k]
+    distance[k] = np.abs(offset.real[k] * north - offset.imag[k] * east)
     if limit is None:
         return distance
     if len(k := np.flatnonzero(np.abs(distance - limit) <= DISTANCE_ERROR * (length + limit))):
@@ -41,6 +42,10 @@ def segment_distance(
     return distance
 
 
+def _length(step: np.ndarray) -> np.ndarray:
+    return np.sqrt(step.real * step.real + step.imag * step.imag)
+
+
 def _compare_distance(p: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
     px, py, ax, ay, bx, by, limit = _as_integers(*_coordinates(p, a, b), limit)
     px, py, bx, by = px - ax, py - ay, bx - ax, by - ay

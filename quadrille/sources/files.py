@@ -1,12 +1,15 @@
 """File access for the formats that tasks read or write themselves."""
 
 import posixpath
+import re
 import uuid
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.plans.stages import local_table
+
 # PyArrow's names for the object stores that Hadoop names differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -40,6 +43,18 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     The bytes are fetched only if a later step uses them.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
-        "path AS file_path", "modificationTime AS modified_at", "content AS file_bytes"
-    )
+    filled = files.select("path", "modificationTime", "content")
+    columns = "file_path string, modified_at timestamp, file_bytes binary"
+    return local_table(spark, _empty_files(qualified(spark, folder)), columns).union(filled)
+
+
+def _empty_files(location: str) -> list[tuple]:
+    """The files of length zero, which Spark's own reader passes over."""
+    filesystem, root = locate(location)
+    if filesystem.get_file_info(root).type != fs.FileType.Directory:
+        return []
+    return [
+        (location + below, entry.mtime, b"")
+        for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        if entry.size == 0 and not re.search("/[._]", below := entry.path.removeprefix(root))
+    ]
