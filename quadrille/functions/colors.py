@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import ColumnOrName, as_column
+from quadrille.functions.expressions import ColumnOrName, as_column, record
 
 CHANNELS = ("red", "green", "blue", "alpha")
 BLACK, WHITE = (0, 0, 0, 255), (255, 255, 255, 255)
@@ -24,7 +24,7 @@ NAMED_COLORS = {
 
 def color(*channels: Column | float) -> Column:
     """The colour with the given red, green, blue and alpha."""
-    return F.struct(*(F.lit(v).alias(name) for v, name in zip(channels, CHANNELS, strict=True)))
+    return record(**dict(zip(CHANNELS, map(F.lit, channels), strict=True)))
 
 
 def intensity(weight: ColumnOrName, max_weight: ColumnOrName) -> Column:

@@ -4,55 +4,74 @@ A polygon's edges are sorted once into horizontal strips. A point is then tested
 edges of its own strip only, by counting those that pass due east of it.
 """
 
-from quadrille.functions.expressions import double, let
-from quadrille.functions.geometry import each_segment_sql
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quadrille.functions.expressions import ColumnOrName, double, let
 from quadrille.kernels.exact import TURN_ERROR
+from quadrille.kernels.ragged import expand, offsets_of
+from quadrille.kernels.shapes import Outlines, Shapes
 
 OUTSIDE, INSIDE, ON_BOUNDARY = 0, 1, 2
 
-_EDGES_PER_STRIP = 12
-# Edges are sorted into blocks of this many strips first, which avoids edges x strips work.
-_BLOCK = 32
+_EDGE = T.StructType([T.StructField(name, T.DoubleType()) for name in ("x0", "y0", "x1", "y1")])
+_SHORT_STRIP = 6
 # Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
 _SPLITTER = double(2**27 + 1)
 
 
-def strips_sql(shape: str) -> str:
-    """SQL for a polygon's strips from south to north, each an array of northward edges."""
-    edge = """IF(a.y <= b.y,
-                 struct(a.x AS x0, a.y AS y0, b.x AS x1, b.y AS y1),
-                 struct(b.x AS x0, b.y AS y0, a.x AS x1, a.y AS y1))"""
-    edges = f"flatten(transform(flatten({shape}.coords), r -> {each_segment_sql('r', edge)}))"
-    # An edge is listed in every strip that it reaches. Allowing for the mean number of edges on
-    # a horizontal line keeps the strips within twice the size of the polygon.
-    climb = "aggregate(edges, 0D, (total, e) -> total + e.y1 - e.y0)"
-    depth = f"coalesce(try_divide({climb}, {shape}.bbox.ymax - {shape}.bbox.ymin), size(edges))"
-    count = f"int(greatest(1, least({_BLOCK**2}, size(edges) / ({depth} + {_EDGES_PER_STRIP}))))"
-    first, last = (_strip_no(f"{shape}.bbox", "n", y) for y in ("e.y0", "e.y1"))
-    block = let(
-        "near",
-        f"filter(spans, s -> s.lo < block + {_BLOCK} AND s.hi >= block)",
-        f"""transform(sequence(block, least(block + {_BLOCK}, n) - 1),
-                      strip -> filter(near, s -> s.lo <= strip AND s.hi >= strip).edge)""",
-    )
-    spans = f"transform(edges, e -> struct({first} AS lo, {last} AS hi, e AS edge))"
-    blocks = f"flatten(transform(sequence(0, n - 1, {_BLOCK}), block -> {block}))"
-    strips = let("n", count, let("spans", spans, blocks))
-    return let("edges", edges, f"IF(size(edges) < {3 * _EDGES_PER_STRIP}, array(edges), {strips})")
+def strips(polygon: ColumnOrName) -> Column:
+    """A polygon's equally high strips from south to north, each an array of northward edges."""
+    return F.arrow_udf(_sort_into_strips, T.ArrayType(T.ArrayType(_EDGE)))(polygon)
+
+
+def _sort_into_strips(polygons: pa.Array) -> pa.Array:
+    rings = Outlines(Shapes.from_arrow(polygons))
+    edge_count = np.diff(rings.offsets)
+    owner = np.repeat(np.arange(len(polygons)), edge_count)
+    rising = rings.start.imag <= rings.end.imag
+    low, high = np.where(rising, rings.start, rings.end), np.where(rising, rings.end, rings.start)
+    south, height = rings.boxes[1, owner], rings.boxes[3, owner] - rings.boxes[1, owner]
+    shares = [(end.imag - south) / np.where(height > 0, height, 1) for end in (low, high)]
+    # An edge is listed in every strip that it reaches. Dividing by the mean number of edges on
+    # a horizontal line keeps all strips together within twice the size of the polygon.
+    depth = np.bincount(owner, shares[1] - shares[0], len(polygons))
+    count = np.where(depth > 0, np.maximum(1, edge_count // (depth + 1)), 1).astype(np.int64)
+    first, last = (np.minimum(count[owner] - 1, share * count[owner]).astype(int) for share in shares)
+    edge, strip = expand(offsets_of(count)[owner] + first, last - first + 1)
+    edge = edge[strip.argsort()]
+    ends = [axis[edge] for end in (low, high) for axis in (end.real, end.imag)]
+    sizes = np.bincount(strip, minlength=count.sum())
+    listed = pa.ListArray.from_arrays(offsets_of(sizes), pa.StructArray.from_arrays(ends, _EDGE.names))
+    return pa.ListArray.from_arrays(offsets_of(count), listed)
 
 
 def strip_at_sql(strips: str, bbox: str, y: str) -> str:
     """SQL for the strip that holds ``y``, which must lie within the polygon's box."""
-    return f"{strips}[{_strip_no(bbox, f'size({strips})', y)}]"
-
-
-def _strip_no(bbox: str, count: str, y: str) -> str:
     share = f"try_divide({y} - {bbox}.ymin, {bbox}.ymax - {bbox}.ymin)"
-    return f"least({count} - 1, int({share} * {count}))"
+    return f"{strips}[least(size({strips}) - 1, int({share} * size({strips})))]"
 
 
 def location_sql(edges: str, x: str, y: str) -> str:
     """SQL for OUTSIDE, INSIDE or ON_BOUNDARY, given the edges of the point's strip."""
+    return f"coalesce({_quick_location(edges, x, y)}, {_exact_location(edges, x, y)})"
+
+
+def _quick_location(edges: str, x: str, y: str) -> str:
+    """The usual case without a loop, so that Spark compiles it; null if that cannot decide."""
+    passed = []
+    for e in (f"get({edges}, {k})" for k in range(_SHORT_STRIP)):
+        first, second = f"({e}.x0 - {x}) * ({e}.y1 - {y})", f"({e}.y0 - {y}) * ({e}.x1 - {x})"
+        certain = f"abs({first} - {second}) > {double(2 * TURN_ERROR)} * abs({first})"
+        crossing = f"IF({certain}, int({first} > {second} AND {y} < {e}.y1), NULL)"
+        passed.append(f"IF({y} >= {e}.y0 AND {y} <= {e}.y1, {crossing}, 0)")
+    return f"IF(size({edges}) <= {_SHORT_STRIP}, {' ^ '.join(passed)}, NULL)"
+
+
+def _exact_location(edges: str, x: str, y: str) -> str:
     passed = f"state ^ int({y} < e.y1)"
     return f"""aggregate({edges}, {OUTSIDE}, (state, e) -> CASE
         WHEN {y} < e.y0 OR {y} > e.y1 OR {x} > greatest(e.x0, e.x1) OR state = {ON_BOUNDARY}

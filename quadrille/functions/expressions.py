@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName | float) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
+
+
 def double(value: float) -> str:
     """A SQL literal that reads back as exactly this double."""
     return f"({float(value)!r}D)"

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrille.functions.expressions import ColumnOrName, apply_formula, as_column, let
+from quadrille.functions.expressions import ColumnOrName, apply_formula, as_column, let, record
 from quadrille.kernels import wkb
 from quadrille.kernels.shapes import BOUNDS, POINT, POLYGON, Shapes
 
@@ -31,43 +31,42 @@ KIND_NAMES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString",
 
 def position(x: Column, y: Column) -> Column:
     """One vertex."""
-    return F.struct(x.alias("x"), y.alias("y"))
+    return record(x=x, y=y)
 
 
 def box(*bounds: ColumnOrName | float) -> Column:
     """The box with the bounds xmin, ymin, xmax and ymax."""
-    return F.struct(*(as_column(b).alias(name) for b, name in zip(bounds, BOUNDS, strict=True)))
+    return record(**dict(zip(BOUNDS, map(as_column, bounds), strict=True)))
 
 
 def assemble(kind: Column | int, bbox: Column, coords: Column) -> Column:
     """A geometry from its three fields."""
-    kind = F.lit(kind).cast("tinyint")
-    return F.struct(kind.alias("kind"), bbox.alias("bbox"), coords.alias("coords"))
+    return record(kind=F.lit(kind).cast("tinyint"), bbox=bbox, coords=coords)
 
 
 def point(x: ColumnOrName | float, y: ColumnOrName | float) -> Column:
     """The point at (x, y); null if either is null."""
     x, y = as_column(x).cast("double"), as_column(y).cast("double")
     shape = _single_path(POINT, box(x, y, x, y), F.array(position(x, y)))
-    return F.when((x + y).isNotNull(), shape)
+    return _unless_null(x + y, shape)
 
 
 def rectangle(*corners: ColumnOrName | float) -> Column:
-    """The polygon with the opposite corners x1, y1 and x2, y2, which may come in any order.
-
-    Its ring starts in the south-west and runs clockwise.
-    """
+    """The polygon with the opposite corners x1, y1 and x2, y2, which may come in any order."""
     x1, y1, x2, y2 = (as_column(corner).cast("double") for corner in corners)
-    bounds = box(F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))
-    return envelope(F.when((x1 + y1 + x2 + y2).isNotNull(), bounds))
+    bounds = F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2)
+    ring = F.array([position(x, y) for x, y in ring_around(*bounds)])
+    return _unless_null(x1 + y1 + x2 + y2, _single_path(POLYGON, box(*bounds), ring))
 
 
 def envelope(bbox: ColumnOrName) -> Column:
-    """A box as a polygon, with the ring order of :func:`rectangle`."""
-    bbox = as_column(bbox)
-    xmin, ymin, xmax, ymax = (bbox[bound] for bound in BOUNDS)
-    ring = [position(xmin, ymin), position(xmin, ymax), position(xmax, ymax), position(xmax, ymin)]
-    return F.when(bbox.isNotNull(), _single_path(POLYGON, bbox, F.array(*ring, ring[0])))
+    """A box as a polygon."""
+    return rectangle(*(as_column(bbox)[bound] for bound in BOUNDS))
+
+
+def ring_around[V](xmin: V, ymin: V, xmax: V, ymax: V) -> list[tuple[V, V]]:
+    """The vertices of a box's ring, which starts in the south-west and runs clockwise."""
+    return [(xmin, ymin), (xmin, ymax), (xmax, ymax), (xmax, ymin), (xmin, ymin)]
 
 
 def polygon(rings: ColumnOrName) -> Column:
@@ -76,19 +75,25 @@ def polygon(rings: ColumnOrName) -> Column:
     shell = F.get(rings, 0)
     x, y = shell["x"], shell["y"]
     bbox = box(F.array_min(x), F.array_min(y), F.array_max(x), F.array_max(y))
-    return F.when(shell.isNotNull(), assemble(POLYGON, bbox, F.array(rings)))
+    return _unless_null(shell, assemble(POLYGON, bbox, F.array(rings)))
 
 
 def polygon_through(*corners: tuple[float, float]) -> Column:
     """The constant polygon with the given corners."""
-    ring = [position(F.lit(float(x)), F.lit(float(y))) for x, y in corners]
-    return polygon(F.array(F.array(*ring, ring[0])))
+    xs, ys = ([float(value) for value in axis] for axis in zip(*corners, corners[0]))
+    ring = F.array([position(F.lit(x), F.lit(y)) for x, y in zip(xs, ys)])
+    return _single_path(POLYGON, box(min(xs), min(ys), max(xs), max(ys)), ring).cast(GEOMETRY)
 
 
 def _single_path(kind: int, bbox: Column, path: Column) -> Column:
     return assemble(kind, bbox, F.array(F.array(path)))
 
 
+def _unless_null(source: Column, shape: Column) -> Column:
+    """The typed null also makes every nested field nullable, as in any other geometry."""
+    return F.when(source.isNotNull(), shape).otherwise(F.lit(None).cast(GEOMETRY))
+
+
 def vertices(shape: ColumnOrName) -> Column:
     """All stored vertices in order, closing and doubled ones included."""
     return F.flatten(F.flatten(as_column(shape)["coords"]))

@@ -1,64 +1,24 @@
-"""Planar area and centroid, computed by Spark's own array functions."""
-
-from pyspark.sql import Column
-
-from quadrille.functions.expressions import ColumnOrName, apply_formula, let
-from quadrille.functions.geometry import each_segment_sql
-from quadrille.kernels.shapes import POLYGON
-
-# Signed area of the triangle between a segment and its ring's first vertex. Measuring from that
-# vertex keeps the digits that large map coordinates would cancel.
-_TRIANGLE = "((a.x - ring[0].x) * (b.y - ring[0].y) - (a.y - ring[0].y) * (b.x - ring[0].x)) / 2"
-_SHELL_OR_HOLE = "IF(ring_no = 0, 1, -1)"
-
-
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, value) -> total + value)"
-
-
-def _each_ring(body: str) -> str:
-    return f"flatten(transform(shape.coords, part -> transform(part, (ring, ring_no) -> {body})))"
+"""Planar area and centroid.
 
+Both are sums over all segments of a shape. They run as Arrow functions because Spark interprets
+its own array functions element by element, which is many times slower for such sums.
+"""
 
-def _mass(weight: str, x: str, y: str) -> str:
-    return f"struct({weight} AS w, {x} - shape.bbox.xmin AS x, {y} - shape.bbox.ymin AS y)"
-
-
-def _centre_of(masses: str) -> str:
-    return f"""aggregate(
-        {masses},
-        struct(0D AS w, 0D AS x, 0D AS y),
-        (t, m) -> struct(t.w + m.w AS w, t.x + m.w * m.x AS x, t.y + m.w * m.y AS y),
-        t -> IF(t.w > 0,
-                struct(shape.bbox.xmin + t.x / t.w AS x, shape.bbox.ymin + t.y / t.w AS y),
-                NULL))"""
-
-
-_RING_AREA = _total(each_segment_sql("ring", _TRIANGLE))
-
-
-def _centroid_sql() -> str:
-    triangle = _mass(
-        f"direction * {_TRIANGLE}", "(ring[0].x + a.x + b.x) / 3", "(ring[0].y + a.y + b.y) / 3"
-    )
-    direction = f"signum({_RING_AREA}) * {_SHELL_OR_HOLE}"
-    triangles = _each_ring(let("direction", direction, each_segment_sql("ring", triangle)))
-    segment = _mass("hypot(b.x - a.x, b.y - a.y)", "(a.x + b.x) / 2", "(a.y + b.y) / 2")
-    segments = _each_ring(each_segment_sql("ring", segment))
-    by_area, by_length = _centre_of(f"flatten({triangles})"), _centre_of(f"flatten({segments})")
-    by_count = _centre_of(_each_ring(_mass("1D", "ring[0].x", "ring[0].y")))
-    return f"coalesce(IF(shape.kind % {POLYGON} = 0, {by_area}, NULL), {by_length}, {by_count})"
-
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-CENTROID_SQL = _centroid_sql()
-AREA_SQL = _total(
-    _each_ring(f"IF(shape.kind % {POLYGON} = 0, abs({_RING_AREA}) * {_SHELL_OR_HOLE}, 0D)")
-)
+from quadrille.functions.expressions import ColumnOrName
+from quadrille.functions.geometry import POSITION
+from quadrille.kernels.ragged import expand
+from quadrille.kernels.shapes import POLYGON, Shapes
 
 
 def area(shape: ColumnOrName) -> Column:
     """The area of a polygon less its holes; 0 for points and lines."""
-    return apply_formula(AREA_SQL, shape=shape)
+    return F.arrow_udf(measure_areas, T.DoubleType())(shape)
 
 
 def centroid(shape: ColumnOrName) -> Column:
@@ -67,4 +27,43 @@ def centroid(shape: ColumnOrName) -> Column:
     Polygons are weighted by area, lines by length and points equally. A polygon without area
     counts as its rings, and a line without length as its point.
     """
-    return apply_formula(CENTROID_SQL, shape=shape)
+    return F.arrow_udf(find_centroids, POSITION)(shape)
+
+
+def measure_areas(column: pa.Array) -> pa.Array:
+    """Arrow function behind :func:`area`."""
+    shapes = Shapes.from_arrow(column)
+    owner, _ = expand(0, np.diff(shapes.shape_positions()))
+    areas = np.bincount(owner, _triangle_areas(shapes), len(column))
+    return pa.array(areas, pa.float64(), mask=shapes.kind == 0)
+
+
+def find_centroids(column: pa.Array) -> pa.Array:
+    """Arrow function behind :func:`centroid`."""
+    shapes = Shapes.from_arrow(column)
+    owner, _ = expand(0, np.diff(shapes.shape_positions()))
+    # Measuring from a shape's first vertex keeps the digits that map coordinates would cancel.
+    origin = np.append(shapes.positions, 0)[shapes.shape_positions()[:-1]]
+    apex, a, b = (corner - origin[owner] for corner in shapes.fans())
+    centre = np.full(len(column), np.nan, complex)
+    path_lengths = np.diff(shapes.position_offsets)
+    for weight, middle in (
+        (np.repeat(1 / path_lengths, path_lengths), a),
+        (np.abs(b - a), (a + b) / 2),
+        (_triangle_areas(shapes), (apex + a + b) / 3),
+    ):
+        mass, x, y = (np.bincount(owner, weight * v) for v in (1, middle.real, middle.imag))
+        k = np.flatnonzero(mass > 0)
+        centre[k] = origin[k] + (x[k] + 1j * y[k]) / mass[k]
+    missing = pa.array(np.isnan(centre))
+    return pa.StructArray.from_arrays([centre.real, centre.imag], POSITION.names, mask=missing)
+
+
+def _triangle_areas(shapes: Shapes) -> np.ndarray:
+    """The areas of the fan triangles, signed so that shells add up positive and holes negative."""
+    areas = shapes.fan_areas()
+    role = np.full(len(shapes.position_offsets) - 1, -1)
+    role[shapes.path_offsets[:-1]] = 1
+    role *= np.repeat(shapes.kind % POLYGON == 0, np.diff(shapes.shape_paths()))
+    direction = np.sign(np.add.reduceat(areas, shapes.position_offsets[:-1]))
+    return areas * np.repeat(role * direction, np.diff(shapes.position_offsets))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from quadrille.functions.expressions import double, integers, let
 from quadrille.functions.geometry import each_segment_sql
+from quadrille.kernels.shapes import POLYGON
 
 
 @dataclass(frozen=True)
@@ -38,16 +39,21 @@ class Canvas:
 
     def locate(self, x: str, y: str) -> tuple[str, str]:
         """The u and v of a position; 0 along an axis without length."""
-        west, south, east, north = self._bounds()
-        if self.swap_axes:
-            x, y, west, south, east, north = y, x, south, west, north, east
-        u = _scaled(f"({x} - {west})", f"({east} - {west})", self.width)
-        return u, _scaled(f"({north} - {y})", f"({north} - {south})", self.height)
+        # The far border must give the full size exactly, which the division might just miss.
+        u, v = (
+            f"""CASE WHEN {length} = 0 THEN 0D WHEN {offset} = {length} THEN {pixels}
+                     ELSE {offset} * {pixels} / {length} END"""
+            for offset, length, pixels in self._axes(x, y)
+        )
+        return u, v
 
     def pixel(self, x: str, y: str) -> tuple[str, str]:
         """The px and py of a position, or of the nearest pixel if it is off the map."""
-        u, v = self.locate(x, y)
-        return _clamped(u, self.width), _clamped(v, self.height)
+        px, py = (
+            _clamped(f"try_divide({offset} * {pixels}, {length})", pixels)
+            for offset, length, pixels in self._axes(x, y)
+        )
+        return px, py
 
     def outline(self, shape: str) -> str:
         """The distinct pixels that a shape's points, lines or rings pass, as py * width + px."""
@@ -71,14 +77,17 @@ class Canvas:
         touched = f"""transform(filter(met, s -> s.v1 = {v}),
             s -> sort_array(array(s.u1, IF(s.v0 = s.v1, s.u0, s.u1))))"""
         first, last = _centres_between("span[0]", "span[1]", self.width)
-        runs = f"""transform({let("us", crossings, between)} || {touched},
-            span -> struct(py, {first} AS first_px, {last} AS last_px))"""
+        spans = f"""sort_array(transform({let("us", crossings, between)} || {touched},
+            span -> struct({first} AS first_px, {last} AS last_px)))"""
+        after_earlier = "greatest(s.first_px, array_max(slice(spans, 1, k).last_px) + 1)"
+        run = f"struct(py, {after_earlier} AS first_px, s.last_px AS last_px)"
+        runs = let("spans", spans, f"transform(spans, (s, k) -> {run})")
         row = let("met", f"filter(edges, s -> s.v0 <= {v} AND s.v1 >= {v})", runs)
         filled = let("edges", self._segments(shape, "v"), f"flatten(transform(rows, py -> {row}))")
         return let(
             "rows",
             integers(*_centres_between(top, bottom, self.height)),
-            f"""IF(size(rows) > 0 AND {self.meets(*corners)},
+            f"""IF(size(rows) > 0 AND {shape}.kind % {POLYGON} = 0 AND {self.meets(*corners)},
                    filter({filled}, run -> run.first_px <= run.last_px),
                    array())""",
         )
@@ -87,6 +96,14 @@ class Canvas:
         bounds = (self.xmin, self.ymin, self.xmax, self.ymax)
         return [bound if isinstance(bound, str) else double(bound) for bound in bounds]
 
+    def _axes(self, x: str, y: str) -> list[tuple[str, str, int | str]]:
+        """Across and down the map: a position's offset, the map's length and its pixels."""
+        west, south, east, north = self._bounds()
+        if self.swap_axes:
+            x, y, west, south, east, north = y, x, south, west, north, east
+        across = f"({x} - {west})", f"({east} - {west})", self.width
+        return [across, (f"({north} - {y})", f"({north} - {south})", self.height)]
+
     def _number(self, px: str, py: str) -> str:
         return f"(bigint({py}) * {self.width} + {px})"
 
@@ -110,19 +127,15 @@ class Canvas:
                              IF(s.u1 <= px + 1, s.v1, {v_at("px + 1")}) AS exit)"""
         # An exit on the column's right side is already part of the next column.
         leaves = f"s.u1 >= px + 1 AND px < {self.width} - 1"
-        top = "least(c.entry, c.exit)"
+        top = f"""IF(c.exit = {self.height} AND c.exit < c.entry AND {leaves},
+                     c.entry, least(c.entry, c.exit))"""
         bottom = f"IF(c.exit > c.entry AND {leaves}, ceil(c.exit) - 1, greatest(c.entry, c.exit))"
-        column = f"transform({_reached(top, bottom, self.height)}, py -> {self._number('px', 'py')})"
+        rows = _reached(top, bottom, self.height)
+        column = f"transform({rows}, py -> {self._number('px', 'py')})"
         columns = _reached("s.u0", "s.u1", self.width)
         return f"flatten(transform({columns}, px -> {let('c', passage, column)}))"
 
 
-def _scaled(offset: str, length: str, pixels: int | str) -> str:
-    """The offset in pixels. The far border gives exactly ``pixels``, however division rounds."""
-    return f"""CASE WHEN {length} = 0 THEN 0D WHEN {offset} = {length} THEN {pixels}
-                    ELSE {offset} * {pixels} / {length} END"""
-
-
 def _clamped(position: str, pixels: int | str) -> str:
     return f"int(least({pixels} - 1, greatest(0, {position})))"
 

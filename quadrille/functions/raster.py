@@ -28,6 +28,8 @@ RASTER = T.StructType(
     + [T.StructField("bands", T.ArrayType(BAND))]
 )
 
+SIZE_MISMATCH = "cannot add a band from a raster of another size"
+
 METADATA_SQL = """IF(raster IS NULL, NULL, array(
     raster.ulx, raster.uly, raster.width, raster.height, raster.scale_x, raster.scale_y,
     raster.skew_x, raster.skew_y, raster.srid, size(raster.bands)))"""
@@ -64,7 +66,7 @@ def add_band(raster: ColumnOrName, source: ColumnOrName, band_no: int = 1) -> Co
     return (
         F.when(raster.isNull() | source.isNull(), None)
         .when(own == other, raster.withField("bands", bands))
-        .otherwise(F.raise_error("cannot add a band from a raster of another size"))
+        .otherwise(F.raise_error(SIZE_MISMATCH))
     )
 
 

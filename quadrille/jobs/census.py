@@ -11,6 +11,7 @@ from quadrille.operators.components import connected_shapes
 from quadrille.operators.join_size import estimate_join_sizes
 from quadrille.operators.spatial_join import (
     PreparedLayer,
+    count_matches,
     distance_join,
     relation_join,
     spatial_join,
@@ -148,13 +149,13 @@ def water_profile(spark: SparkSession, source: Source) -> DataFrame:
         "edges_crossing": ("edges", "crosses"),
         "landmarks_touching": ("arealm", "touches"),
     }
-    matches = water.select("water_id", F.lit("").alias("question"))
+    counts = water.select("water_id")
     with PreparedLayer(water) as prepared:
         for question, (layer, predicate) in questions.items():
-            found = spatial_join(inputs.layer(layer).select("geometry"), prepared, predicate)
-            matches = matches.union(found.withColumn("question", F.lit(question)))
-        counts = (F.count_if(F.col("question") == name).alias(name) for name in questions)
-        return materialize(matches.groupBy("water_id").agg(*counts))
+            found = count_matches(inputs.layer(layer), prepared, predicate)
+            counts = counts.unionByName(found.toDF("water_id", question), allowMissingColumns=True)
+        totals = (F.sum(question).alias(question) for question in questions)
+        return materialize(counts.fillna(0).groupBy("water_id").agg(*totals))
 
 
 def connected_waters(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,7 +29,7 @@ _POINT_VIEWS = {
         WHERE x > {MAINLAND.xmin} AND x < {MAINLAND.xmax}
           AND y > {MAINLAND.ymin} AND y < {MAINLAND.ymax}""",
     "density_pixels": f"""
-        SELECT explode(pixels) AS pixel, shape
+        SELECT explode_outer(pixels) AS pixel, shape
         FROM (SELECT shape, ST_Pixelize(shape, {SQL_MAP_PIXELS}, {SQL_MAP_PIXELS}, {_WINDOW}) pixels
               FROM density_points)""",
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import from_wkb
 from quadrille.functions.projection import is_projectable
-from quadrille.plans.stages import fresh_path
+from quadrille.plans.stages import fresh_path, use_all_cores
 from quadrille.sources import csv
 from quadrille.sources.files import locate, qualified, read_files
 from quadrille.sources.shapefile import Shapefiles
@@ -94,7 +94,7 @@ class Inputs(ABC):
 
     def pickups(self) -> DataFrame:
         """``trip_id``, with ``x`` and ``y`` in degrees, of the trips that have a position."""
-        return usable_pickups(self.fields("trips", "trip_id", "lon", "lat"))
+        return usable_pickups(use_all_cores(self.fields("trips", "trip_id", "lon", "lat")))
 
 
 class Tables(Inputs):
@@ -124,7 +124,7 @@ class Tables(Inputs):
         return _decoded(self.table(name))
 
     def map_features(self) -> DataFrame:
-        return _decoded(self.table("map_features"))
+        return _decoded(use_all_cores(self.table("map_features")))
 
     def fields(self, name: str, id_column: str, *columns: str) -> DataFrame:
         return self.table(name).select(id_column, *columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions import colors
-from quadrille.functions.geometry import polygon_through, rectangle, to_wkb, to_wkt
+from quadrille.functions.geometry import from_wkb, polygon_through, rectangle, to_wkb, to_wkt
 from quadrille.functions.pixels import Canvas
 from quadrille.jobs.inputs import CENSUS_LAYERS, MAP_LAYERS, Inputs, Source, Tables, output_path
 from quadrille.kernels.shapes import BOUNDS
@@ -42,10 +42,11 @@ def county_envelopes(spark: SparkSession, source: Source) -> DataFrame:
     return counties.drop("row_count").withColumn("envelope", to_wkb(rectangle(*BOUNDS)))
 
 
-def layer_preview(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the area landmarks with the smallest ids, with their shapes as text."""
-    first_page = Inputs.of(spark, source).layer("arealm").orderBy("id").limit(PREVIEW_ROWS)
-    return first_page.select("id", "statefp", "countyfp", to_wkt("geometry").alias("wkt"))
+def layer_preview(spark: SparkSession, source: str) -> DataFrame:
+    """Show the area landmarks with the smallest ids. Only their shapes are decoded, into text."""
+    first_page = Tables(spark, source).table("arealm").orderBy("id").limit(PREVIEW_ROWS)
+    decoded = first_page.withColumn("geometry", from_wkb("geom"))
+    return decoded.select("id", "statefp", "countyfp", to_wkt("geometry").alias("wkt"))
 
 
 def region_relations(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,18 +1,19 @@
 """Two numbered suites of spatial joins that report only sizes, for timing a cluster."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.jobs.census import NEAR
 from quadrille.jobs.inputs import Inputs, Source
-from quadrille.operators.spatial_join import distance_join, spatial_join
+from quadrille.operators.spatial_join import count_matches, near
 from quadrille.plans.stages import materialize
 
 log = logging.getLogger(__name__)
@@ -25,13 +26,17 @@ class Join(NamedTuple):
     predicate: str
     second: str
 
-    def pairs(self, inputs: Inputs) -> DataFrame:
-        """One row per matching pair, with the id of its second row as ``second_id``."""
-        first = inputs.layer(self.first).select("geometry")
-        second = inputs.shapes(self.second, "second_id")
-        if self.predicate == "near":
-            return distance_join(first, second, NEAR)
-        return spatial_join(first, second, self.predicate)
+    def count_pairs(self, inputs: Inputs) -> DataFrame:
+        """One row with the number of matching pairs of rows."""
+        return self._matches(inputs).toDF("pair_count")
+
+    def count_groups(self, inputs: Inputs) -> DataFrame:
+        """One row with the number of ids of the second layer that have a match."""
+        return self._matches(inputs, "id").agg(F.count("*").alias("group_count"))
+
+    def _matches(self, inputs: Inputs, *per: str) -> DataFrame:
+        first, second = inputs.layer(self.first), inputs.layer(self.second).select(*per, "geometry")
+        return count_matches(first, second, near(NEAR) if self.predicate == "near" else self.predicate)
 
 
 PAIR_JOINS = {
@@ -73,15 +78,14 @@ def numbered_join_counts(
     spark: SparkSession, source: Source, numbers: Iterable[int] = PAIR_JOINS
 ) -> DataFrame:
     """Run the numbered pair joins and report how many pairs of rows each one finds."""
-    return _run(spark, source, choose(PAIR_JOINS, numbers), F.count("*").alias("pair_count"))
+    return _run(spark, source, choose(PAIR_JOINS, numbers), Join.count_pairs)
 
 
 def numbered_group_counts(
     spark: SparkSession, source: Source, numbers: Iterable[int] = GROUP_JOINS
 ) -> DataFrame:
     """Run the numbered grouped joins and report how many ids of the second layer have a match."""
-    size = F.count_distinct("second_id").alias("group_count")
-    return _run(spark, source, choose(GROUP_JOINS, numbers), size)
+    return _run(spark, source, choose(GROUP_JOINS, numbers), Join.count_groups)
 
 
 def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> dict[int, Join]:
@@ -92,14 +96,21 @@ def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> dict[int, Join]
     return {number: suite[number] for number in numbers}
 
 
-def _run(spark: SparkSession, source: Source, joins: dict[int, Join], size: Column) -> DataFrame:
+def _run(
+    spark: SparkSession,
+    source: Source,
+    joins: dict[int, Join],
+    measure: Callable[[Join, Inputs], DataFrame],
+) -> DataFrame:
+    """Run a few joins at a time, and log each one's size as soon as it is known."""
     inputs = Inputs.of(spark, source)
 
     @inheritable_thread_target(spark)
     def run_one(number: int) -> DataFrame:
-        pairs = joins[number].pairs(inputs)
-        result = materialize(pairs.agg(F.lit(number).alias("join_no"), size))
-        log.info("join %d (%s): %d", number, " ".join(joins[number]), result.first()[1])
+        join, started = joins[number], time.monotonic()
+        result = materialize(measure(join, inputs).selectExpr(f"{number} AS join_no", "*"))
+        size, seconds = result.first()[1], time.monotonic() - started
+        log.info("join %d, %s: %d in %.1f s", number, " ".join(join), size, seconds)
         return result
 
     with ThreadPoolExecutor(_JOINS_AT_ONCE) as pool:

@@ -1,7 +1,7 @@
 """Pairs up the rows that Spark has brought together in one cell of a spatial join."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,13 @@ from quadrille.kernels.topology import DISJOINT, RELATIONS, Pairs, relate, separ
 _ROWS_PER_BATCH = 10_000
 
 
+class Condition(NamedTuple):
+    """Pairs match if they are in one of ``relations`` and at most ``reach`` apart."""
+
+    relations: tuple[str, ...]
+    reach: float = 0.0
+
+
 class Side:
     """One layer's rows. Copies of a shape are tested once, through their first row."""
 
@@ -25,6 +32,13 @@ class Side:
         self.originals = self.rows[self.offsets[:-1]]
         self.boxes = self.outlines.boxes.take(self.originals, axis=1)
         self.searchable = BoxSet(self.boxes)
+        self.starts_here = np.ones((2, len(self.originals)), bool)
+        if "_starts_x" in rows.column_names:
+            self.starts_here[:] = [rows[f"_starts_{a}"].to_numpy()[self.originals] for a in "xy"]
+
+    def values(self, rows: np.ndarray) -> list[pa.Array]:
+        """The carried columns of the given rows."""
+        return [column.take(rows) for column in self.columns]
 
     def rows_of(self, shapes: np.ndarray) -> IndexPairs:
         """Yield (k, row) in bounded batches, for each row that holds ``shapes[k]``."""
@@ -35,48 +49,60 @@ class Side:
             yield run.start + k, self.rows[member]
 
 
-@dataclass(frozen=True)
-class Matcher:
-    """Emits the pairs in one of ``relations``; disjoint ones must be at most ``reach`` apart.
-
-    The ``schema`` lists the left columns, the right columns, the relation and the distance.
-    """
+class Matcher(NamedTuple):
+    """Finds the matches between two sides and lays them out as ``schema`` says."""
 
-    relations: tuple[str, ...]
-    reach: float
+    condition: Condition
+    counting: bool
+    left_columns: list[str]
+    right_columns: list[str]
     schema: pa.Schema
 
-    def match(
-        self, left: Side, right: Side, cell: tuple[float, int, int] | None = None
-    ) -> Iterator[pa.RecordBatch]:
-        """Yield matching rows; given a cell's size, column and row, only those that it owns."""
-        wanted, names = np.isin(RELATIONS, self.relations), pa.array(RELATIONS)
-        for i, j in self._candidates(left, right, cell):
+    def side(self, rows: pa.Table, is_left: bool) -> Side:
+        return Side(rows, self.left_columns if is_left else self.right_columns)
+
+    def match(self, left: Side, right: Side) -> Iterator[pa.RecordBatch]:
+        """Yield pairs of rows with their relation and distance, or right rows with a count."""
+        for columns in (self._counts if self.counting else self._pairs)(left, right):
+            yield pa.record_batch(columns, schema=self.schema)
+
+    def _pairs(self, left: Side, right: Side) -> Iterator[list]:
+        for i, j, relation, distance in self._matching_shapes(left, right):
+            for k, left_rows in left.rows_of(i):
+                for m, right_rows in right.rows_of(j[k]):
+                    findings = pa.array(RELATIONS).take(relation[k[m]]), distance[k[m]]
+                    yield [*left.values(left_rows[m]), *right.values(right_rows), *findings]
+
+    def _counts(self, left: Side, right: Side) -> Iterator[list]:
+        copies, matches = np.diff(left.offsets), np.zeros(len(right.originals), np.int64)
+        for i, j, _, _ in self._matching_shapes(left, right):
+            np.add.at(matches, j, copies[i])
+        matched = np.flatnonzero(matches)
+        for k, rows in right.rows_of(matched):
+            yield [*right.values(rows), matches[matched[k]]]
+
+    def _matching_shapes(self, left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
+        wanted, reach = np.isin(RELATIONS, self.condition.relations), self.condition.reach
+        for i, j in _candidates(left, right, reach):
             pairs = Pairs(left.outlines, right.outlines, left.originals[i], right.originals[j])
             relation, distance = relate(pairs), np.zeros(len(i))
             if wanted[DISJOINT]:
                 apart = relation == DISJOINT
-                distance[apart] = separation(pairs.take(apart), self.reach)
-            matches = np.flatnonzero(wanted[relation] & (distance <= self.reach))
-            for k, left_rows in left.rows_of(i[matches]):
-                for m, right_rows in right.rows_of(j[matches[k]]):
-                    pair = matches[k[m]]
-                    columns = [column.take(left_rows[m]) for column in left.columns]
-                    columns += [column.take(right_rows) for column in right.columns]
-                    columns += [names.take(relation[pair]), distance[pair]]
-                    yield pa.record_batch(columns, schema=self.schema)
-
-    def _candidates(self, left: Side, right: Side, cell) -> IndexPairs:
-        if len(left.originals) <= len(right.originals):
-            found = right.searchable.search(grown(left.boxes, self.reach))
-        else:
-            found = (hit[::-1] for hit in left.searchable.search(grown(right.boxes, self.reach)))
-        for i, j in found:
-            if cell is not None:
-                # Two boxes may share many cells, but the south-west corner of their overlap
-                # lies in exactly one.
-                size, column, row = cell
-                corner = np.maximum(left.boxes[:2, i] - self.reach, right.boxes[:2, j])
-                owned = (np.floor(corner / size) == [[column], [row]]).all(axis=0)
-                i, j = i[owned], j[owned]
-            yield i, j
+                distance[apart] = separation(pairs.take(apart), reach)
+            k = np.flatnonzero(wanted[relation] & (distance <= reach))
+            yield i[k], j[k], relation[k], distance[k]
+
+
+def _candidates(left: Side, right: Side, reach: float) -> IndexPairs:
+    """The pairs of nearby boxes that this cell owns.
+
+    Two boxes may share many cells, but in only one of them does a box start along each axis:
+    the cell with the south-west corner of their overlap.
+    """
+    if len(left.originals) <= len(right.originals):
+        found = right.searchable.search(grown(left.boxes, reach))
+    else:
+        found = (hit[::-1] for hit in left.searchable.search(grown(right.boxes, reach)))
+    for i, j in found:
+        owned = (left.starts_here.take(i, axis=1) | right.starts_here.take(j, axis=1)).all(axis=0)
+        yield i[owned], j[owned]

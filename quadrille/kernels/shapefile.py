@@ -160,7 +160,7 @@ def assemble(stored: Shapes) -> Shapes:
 
     each = np.arange(len(path) + 1)
     rings = Shapes(np.full(len(path), POLYGON), each, each, *gather(path))
-    area = _signed_areas(rings)
+    area = np.add.reduceat(rings.fan_areas(), rings.position_offsets[:-1])
     shell = np.where(is_ring & (area >= 0), -1, path)
     if (shell < 0).any():
         _adopt_holes(Outlines(rings), record, stored.part_offsets, area, shell)
@@ -171,12 +171,6 @@ def assemble(stored: Shapes) -> Shapes:
     return Shapes(kind, offsets_of(parts), path_offsets, *gather(order))
 
 
-def _signed_areas(rings: Shapes) -> np.ndarray:
-    first = rings.position_offsets[:-1]
-    local = rings.positions - np.repeat(rings.positions[first], np.diff(rings.position_offsets))
-    return np.add.reduceat((local.conj() * np.roll(local, -1)).imag, first) / 2
-
-
 def _adopt_holes(rings: Outlines, record, record_offsets, area, shell: np.ndarray) -> None:
     """Set ``shell`` for each hole that has one."""
     holes = np.flatnonzero(shell < 0)

@@ -69,6 +69,19 @@ class Shapes:
         boxes[:, present] = merged(spanning(self.positions, self.positions), offsets[present])
         return boxes
 
+    def fans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each vertex, a triangle: its path's first vertex, itself and the next one, if any."""
+        first, stop = self.position_offsets[:-1], self.position_offsets[1:]
+        following = np.roll(self.positions, -1)
+        following[stop - 1] = self.positions[stop - 1]
+        return np.repeat(self.positions[first], stop - first), self.positions, following
+
+    def fan_areas(self) -> np.ndarray:
+        """The triangles' areas. Those of an anticlockwise ring add up to more than zero."""
+        apex, a, b = self.fans()
+        a, b = a - apex, b - apex
+        return (a.real * b.imag - a.imag * b.real) / 2
+
     def copies(self) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers grouped by identical shape, and the offsets of those groups."""
         identity = {
@@ -94,10 +107,8 @@ class Outlines:
     """
 
     def __init__(self, shapes: Shapes):
-        positions = shapes.positions
+        _, positions, following = shapes.fans()
         first, last = shapes.position_offsets[:-1], shapes.position_offsets[1:] - 1
-        following = np.roll(positions, -1)
-        following[last] = positions[last]
         used = positions != following
         used[first[~np.logical_or.reduceat(used, first)]] = True
         path_segments = offsets_of(used)[shapes.position_offsets]

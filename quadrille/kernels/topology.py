@@ -12,7 +12,7 @@ import numpy as np
 
 from quadrille.kernels.boxes import BoxGroups, grown, spanning
 from quadrille.kernels.exact import DISTANCE_ERROR, segment_distance, turn
-from quadrille.kernels.ragged import flags, offsets_of
+from quadrille.kernels.ragged import expand, flags, offsets_of
 from quadrille.kernels.shapes import Outlines
 
 # Any two shapes stand in exactly one of these relations.
@@ -55,14 +55,15 @@ def relate(pairs: Pairs) -> np.ndarray:
     """The relation of each pair's left shape to its right one, as an index into RELATIONS."""
     left_area = pairs.left.dimension[pairs.i] == 2
     right_area = pairs.right.dimension[pairs.j] == 2
-    relation = np.zeros(len(pairs.i), np.int8)
-    if (chosen := ~left_area & ~right_area).any():
+    different = ~_identical(pairs)
+    relation = np.full(len(pairs.i), EQUALS, np.int8)
+    if (chosen := different & ~left_area & ~right_area).any():
         relation[chosen] = _relate_paths(pairs.take(chosen))
-    if (chosen := ~left_area & right_area).any():
+    if (chosen := different & ~left_area & right_area).any():
         relation[chosen] = _relate_path_to_area(pairs.take(chosen), enclosed=WITHIN)
-    if (chosen := left_area & ~right_area).any():
+    if (chosen := different & left_area & ~right_area).any():
         relation[chosen] = _relate_path_to_area(pairs.take(chosen).swapped(), enclosed=CONTAINS)
-    if (chosen := left_area & right_area).any():
+    if (chosen := different & left_area & right_area).any():
         relation[chosen] = _relate_areas(pairs.take(chosen))
     return relation
 
@@ -88,6 +89,18 @@ def separation(pairs: Pairs, limit: np.ndarray | float | None = None) -> np.ndar
     return np.maximum(distance, np.finfo(float).smallest_subnormal)
 
 
+def _identical(pairs: Pairs) -> np.ndarray:
+    """Whether both shapes have the very same segments, as happens once per row in a self-join."""
+    left, right, i, j = pairs
+    count = left.offsets[i + 1] - left.offsets[i]
+    alike = count == right.offsets[j + 1] - right.offsets[j]
+    alike &= (left.dimension[i] == right.dimension[j]) & (left.boxes[0, i] == right.boxes[0, j])
+    pair, rank = expand(0, count * alike)
+    s, t = left.offsets[i[pair]] + rank, right.offsets[j[pair]] + rank
+    alike[pair[(left.start[s] != right.start[t]) | (left.end[s] != right.end[t])]] = False
+    return alike
+
+
 def _nearby_segments(pairs: Pairs, reach: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (pair, left segment, right segment) where the two boxes are within ``reach``."""
     left, right, i, j = pairs

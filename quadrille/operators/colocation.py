@@ -3,9 +3,12 @@
 Sites and events are points with ``x`` and ``y`` on one plane. With A the area of the events'
 bounding box, K(d) = pairs within d * A / (sites * events), without edge correction, and
 L(d) = sqrt(K(d) / pi). Unrelated layers give L(d) = d.
+
+The distances are ``steps`` equal steps up to ``reach`` times the longer side of that box.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +16,44 @@ from pyspark.sql import functions as F
 from quadrille.functions.expressions import double
 from quadrille.operators.extents import Extent, measure_points
 from quadrille.operators.point_join import points_in_discs
-from quadrille.plans.stages import materialize
+from quadrille.plans import sampling
+from quadrille.plans.stages import local_table, materialize, use_all_cores
 
-_FIRST_CELLS_PER_RADIUS = 20
+# The spread between this many random parts of a sample gives the variance of its total.
+_SAMPLE_PARTS = 64
+# Steps share a sample if that is at most this many times what the longest of them needs.
+_SHARED_GROWTH = 4
 
 
 def ripley_curve(
-    sites: DataFrame, events: DataFrame, by: Sequence[str] = (), reach: float = 0.01, steps: int = 10
+    sites: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = (),
+    reach: float = 0.01,
+    steps: int = 10,
 ) -> DataFrame:
-    """Exact pair counts and L for each group of sites, from one join at the largest distance.
-
-    The distances are ``steps`` equal steps up to ``reach`` times the longer side of the box.
-    """
+    """Exact pair counts and L for each group of sites, from one join at the largest distance."""
     event_count, extent = measure_points(events)
     radii = _radii(extent, reach, steps)
-    sites = materialize(sites.select(*by, "x", "y"))
-    pairs = points_in_discs(events.select("x", "y"), sites, radii[-1]).select(*by, "distance")
-    per_step = ", ".join(
-        f"struct({step} step, {r} distance, count_if(distance <= {r}) pair_count)"
-        for step, r in enumerate(map(double, radii), start=1)
+    # Pairs are counted under the site's position, which is cheaper to hash than its group.
+    sites = materialize(sites.groupBy(*by, "x", "y").agg(F.count("*").alias("sites")))
+    rings = (
+        points_in_discs(events.select("x", "y"), sites.select("x", "y").distinct(), radii[-1])
+        .selectExpr("centre_x AS x", "centre_y AS y", _first_step(radii))
+        .groupBy("x", "y", "first_step")
+        .count()
     )
-    # Each site adds one row without a distance, which counts it and keeps groups without pairs.
+    # Each site adds one more row, which counts it and keeps groups without pairs.
     return (
-        pairs.unionByName(sites.select(*by), allowMissingColumns=True)
-        .groupBy(*by)
-        .agg(F.expr("count_if(distance IS NULL) site_count"), F.expr(f"array({per_step}) curve"))
-        .where(f"site_count > 0 AND {event_count} > 0")
-        .selectExpr(*by, "site_count", "inline(curve)")
+        sites.join(rings, ["x", "y"])
+        .unionByName(sites, allowMissingColumns=True)
+        .where(F.lit(event_count > 0))
+        .selectExpr("*", _each_step(radii))
+        .groupBy(*by, "step", "distance")
+        .agg(
+            F.expr("sum(IF(count IS NULL, sites, 0)) AS site_count"),
+            F.expr("sum(IF(first_step <= step, sites * count, 0)) AS pair_count"),
+        )
         .selectExpr("*", _observed_l("pair_count", "site_count", event_count, extent))
         .selectExpr("*", "observed_l - distance AS difference")
         .selectExpr("*", "IF(difference > 0, 'Co-located', 'Dispersed') AS status")
@@ -52,36 +66,58 @@ def estimate_ripley_curve(
     reach: float = 0.1,
     steps: int = 10,
     tolerance: float = 0.05,
-    slack: int = 50,
+    sample_size: int = 30_000,
 ) -> DataFrame:
-    """Pair counts that are certain to be within ``tolerance`` times the truth plus ``slack``.
+    """``estimated_pairs`` and L from a sample of the events, whose size does not grow with them.
 
-    Events are merged into grid cells that grow with the distance, so the work for a site does
-    not depend on the number of events. Cells wholly inside a disc give a lower bound and cells
-    that reach it an upper one. Steps whose bounds are too far apart are redone on a finer grid.
+    Positions are drawn in proportion to their number of events. The sample grows until every
+    count is within ``tolerance``, and ends up as all events if nothing less will do.
     """
     sites = materialize(sites.select("x", "y"))
-    site_count, (event_count, extent) = sites.count(), measure_points(events)
-    pending = dict(enumerate(_radii(extent, reach, steps), start=1))
-    lowest = f"greatest(at_least, ceil(at_most * {double(1 - tolerance)} - {slack}))"
-    highest = f"least(at_most, floor(at_least * {double(1 + tolerance)} + {slack}))"
-    settled, cells_per_radius = None, _FIRST_CELLS_PER_RADIUS
-    while pending:
-        bounds = _bound_pairs(sites, events, pending, extent, cells_per_radius)
-        bounds = materialize(bounds.selectExpr("*", f"{lowest} AS lowest", f"{highest} AS highest"))
-        tight = bounds.where("lowest <= highest")
-        settled = tight if settled is None else settled.union(tight)
-        pending = {row.step: row.distance for row in bounds.where("lowest > highest").collect()}
-        cells_per_radius *= 4
-    # The true counts never fall, so raising an estimate to an earlier one keeps it in tolerance.
-    estimate = "struct(step, distance, greatest(lowest, least(highest, likely)) AS pairs)"
+    places = materialize(events.groupBy("x", "y").agg(F.count("*").alias("events")))
+    site_count, (event_count, extent) = sites.count(), measure_points(places, weight="events")
+    radii = _radii(extent, reach, steps)
+    pairs, unsettled, quota = [0] * steps, steps, max(1, event_count // sample_size)
+    while unsettled:
+        sampled = _sampled_pairs(sites, places, radii[:unsettled], quota).collect()
+        found = [(0, 0)] * (unsettled - len(sampled)) + [row[1:] for row in sorted(sampled)]
+        pairs[:unsettled] = (total for total, _ in found)
+        growth = [sampling.needed_growth(*step, quota * site_count, tolerance) for step in found]
+        # Short distances need the largest sample, and they are also the cheapest to repeat.
+        unsettled = max((k + 1 for k, g in enumerate(growth) if g > 1 and quota > 1), default=0)
+        quota = max(1, int(quota / min(max(growth), _SHARED_GROWTH * growth[unsettled - 1])))
+    curve = zip(range(1, steps + 1), radii, accumulate(pairs, max))
     return (
-        settled.selectExpr(f"collect_list({estimate}) AS curve")
-        .where(f"{site_count} > 0 AND {event_count} > 0")
-        .selectExpr("curve", "inline(curve)")
-        .selectExpr("step", "distance", "array_max(filter(curve, c -> c.step <= step).pairs) pairs")
-        .selectExpr("*", _observed_l("pairs", str(site_count), event_count, extent))
-        .withColumnRenamed("pairs", "estimated_pairs")
+        local_table(sites.sparkSession, curve, "step int, distance double, estimated_pairs long")
+        .where(F.lit(site_count > 0 and event_count > 0))
+        .selectExpr("*", _observed_l("estimated_pairs", str(site_count), event_count, extent))
+    )
+
+
+def _sampled_pairs(
+    sites: DataFrame, places: DataFrame, radii: list[float], quota: int
+) -> DataFrame:
+    """The estimated ``pairs`` of each step that has any, and the ``variance`` of that estimate."""
+    sample = sampling.draw(places, ["x", "y"], F.col("events") / quota).selectExpr(
+        "x",
+        "y",
+        f"greatest(events, {quota}) AS weight",
+        f"IF(chance < 1, pmod(hash(x, y), {_SAMPLE_PARTS}), -1) AS part",
+    )
+    uncertain = "IF(part < 0, 0D, pairs)"
+    spread = f"{_SAMPLE_PARTS} * sum(pow({uncertain}, 2)) - pow(sum({uncertain}), 2)"
+    return (
+        points_in_discs(use_all_cores(sample), sites, radii[-1])
+        .groupBy("part", F.expr(_first_step(radii)))
+        .agg(F.sum("weight").alias("pairs"))
+        .selectExpr("*", f"explode(sequence(first_step, {len(radii)})) AS step")
+        .groupBy("part", "step")
+        .agg(F.sum("pairs").alias("pairs"))
+        .groupBy("step")
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            F.expr(f"greatest(0, {spread}) / {_SAMPLE_PARTS - 1} AS variance"),
+        )
     )
 
 
@@ -89,54 +125,16 @@ def _radii(extent: Extent, reach: float, steps: int) -> list[float]:
     return [step * (reach * extent.longer_side / steps) for step in range(1, steps + 1)]
 
 
-def _observed_l(pairs: str, sites: str, event_count: int, extent: Extent) -> str:
-    k = f"try_divide({pairs} * {double(extent.area)}, {sites} * {double(event_count)})"
-    return f"sqrt({k} / pi()) AS observed_l"
+def _first_step(radii: list[float]) -> str:
+    cases = (f"WHEN distance <= {double(r)} THEN {k}" for k, r in enumerate(radii, start=1))
+    return f"CASE {' '.join(cases)} END AS first_step"
 
 
-def _bound_pairs(
-    sites: DataFrame, events: DataFrame, radii: dict[int, float], extent: Extent, resolution: int
-) -> DataFrame:
-    """For each step, the pairs that are ``at_least``, ``likely`` and ``at_most`` in range."""
-    unit = max(radii.values()) / max(radii) or 1.0
-    each_step = ", ".join(f"struct({step} step, {double(r)} radius)" for step, r in radii.items())
-    each_step = f"inline(array({each_step}))"
-    boxes = ["min(xmin) xmin", "min(ymin) ymin", "max(xmax) xmax", "max(ymax) ymax", "sum(n) n"]
-    cells = (
-        events.selectExpr(
-            f"floor((x - {double(extent.xmin)}) / {double(unit / resolution)}) AS column",
-            f"floor((y - {double(extent.ymin)}) / {double(unit / resolution)}) AS row",
-            *("x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax", "1 AS n"),
-        )
-        .groupBy("column", "row")
-        .agg(*map(F.expr, boxes))
-        .selectExpr("*", each_step)
-        .groupBy("step", "radius", F.expr("column DIV step"), F.expr("row DIV step"))
-        .agg(*map(F.expr, boxes))
-    )
+def _each_step(radii: list[float]) -> str:
+    steps = (f"struct({k} AS step, {double(r)} AS distance)" for k, r in enumerate(radii, start=1))
+    return f"inline(array({', '.join(steps)}))"
 
-    # Measured in its own radius, every step is the same join; the step is an extra key.
-    def scaled(x: str, y: str) -> list[str]:
-        return [f"{x} / (step * {double(unit)}) AS x", f"{y} / (step * {double(unit)}) AS y"]
-
-    cells = cells.selectExpr("*", *scaled("xmin", "ymin"))
-    centres = sites.selectExpr("x AS sx", "y AS sy", each_step).drop("radius")
-    centres = centres.selectExpr("*", *scaled("sx", "sy"))
-    near = points_in_discs(cells, centres, 1 + 1.5 / resolution + 1e-6, on=["step"])
-
-    def within(offset: str) -> str:
-        dx, dy = (offset.format(s=f"s{a}", low=f"{a}min", high=f"{a}max") for a in "xy")
-        return f"IF(sqrt({dx} * {dx} + {dy} * {dy}) <= radius, n, 0)"
-
-    counts = {
-        "at_least": within("greatest({s} - {low}, {high} - {s})"),
-        "likely": within("({s} - ({low} + {high}) / 2)"),
-        "at_most": within("greatest({low} - {s}, {s} - {high}, 0)"),
-    }
-    no_pairs = sites.sparkSession.sql(f"SELECT {each_step}, 0, 0, 0")
-    return (
-        near.selectExpr("step", "radius AS distance", *(f"{v} AS {k}" for k, v in counts.items()))
-        .union(no_pairs)
-        .groupBy("step", "distance")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+
+def _observed_l(pairs: str, sites: str, event_count: int, extent: Extent) -> str:
+    k = f"try_divide({pairs} * {double(extent.area)}, {sites} * {double(event_count)})"
+    return f"sqrt({k} / pi()) AS observed_l"

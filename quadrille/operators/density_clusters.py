@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.components import connected_components
 from quadrille.operators.point_join import points_in_discs
-from quadrille.plans.stages import materialize
+from quadrille.plans.stages import materialize, use_all_cores
 
 # Just under 1 / sqrt(2): any two points in a square this many radii wide are neighbours.
 _CLIQUE_SIDE = 0.7
@@ -21,11 +21,15 @@ def density_clusters(points: DataFrame, id_column: str, radius: float, min_point
     Points at one position are merged first, and core points are linked square by square rather
     than pair by pair, so no shuffle grows with the number of pairs.
     """
+
+    def near(stored: DataFrame, centres: DataFrame) -> DataFrame:
+        return points_in_discs(use_all_cores(stored), centres, radius, inclusive=False)
+
     places = materialize(
         points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(id_column).alias("id"))
     )
     places = materialize(
-        points_in_discs(places.drop("weight"), places.drop("id"), radius, inclusive=False)
+        near(places.drop("weight"), places.drop("id"))
         .groupBy("x", "y", "id")
         .agg(F.sum("weight").alias("neighbour_count"))
     )
@@ -35,7 +39,7 @@ def density_clusters(points: DataFrame, id_column: str, radius: float, min_point
     leaders = cores.groupBy("square").agg(F.min("id").alias("leader"))
     cores = cores.join(leaders, "square").select("x", "y", "leader")
     reached = materialize(
-        points_in_discs(places, cores, radius, inclusive=False)
+        near(places, cores)
         .groupBy("x", "y", is_core.alias("is_core"))
         .agg(F.collect_set("leader").alias("leaders"))
     )

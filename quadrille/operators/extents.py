@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import ColumnOrName, as_column
-from quadrille.functions.geometry import box, envelope
+from quadrille.functions.geometry import rectangle
 from quadrille.kernels.shapes import BOUNDS
 
 
@@ -36,8 +36,7 @@ def bounds_agg(shape: ColumnOrName = "geometry") -> list[Column]:
 
 def envelope_agg(shape: ColumnOrName = "geometry") -> Column:
     """Aggregate for the bounding polygon of a group; null if the group has no shape."""
-    bounds = bounds_agg(shape)
-    return envelope(F.when(bounds[0].isNotNull(), box(*bounds)))
+    return rectangle(*bounds_agg(shape))
 
 
 def summarize(layer: DataFrame, *keys: str) -> DataFrame:
@@ -52,13 +51,13 @@ def layer_extent(layer: DataFrame) -> Extent:
     return Extent(1, 1, 0, 0) if bounds.xmin is None else Extent(*bounds)
 
 
-def measure_points(points: DataFrame) -> tuple[int, Extent]:
-    """The number of points and the box around them, which is all zeros if there are none."""
-    count, *bounds = points.selectExpr("count(x + y)", "min(x)", "min(y)", "max(x)", "max(y)").first()
-    return count, Extent(*(bound or 0.0 for bound in bounds))
+def measure_points(points: DataFrame, weight: str = "1") -> tuple[int, Extent]:
+    """The total ``weight`` of the points and the box around them; all zeros if there are none."""
+    totals = points.selectExpr(f"sum({weight})", "min(x)", "min(y)", "max(x)", "max(y)").first()
+    return totals[0] or 0, Extent(*(bound or 0.0 for bound in totals[1:]))
 
 
-def core_extent(points: DataFrame, tail: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+def core_extent(points: DataFrame, tail: float = 0.01, accuracy: int = 2_500) -> DataFrame:
     """One row with ``point_count`` and the bounds that leave out the share ``tail`` on each side.
 
     Each bound occurs in the data, and its rank is off by at most 1 / ``accuracy`` of the points.

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import double, let
+from quadrille.functions.expressions import double
 from quadrille.functions.geometry import each_segment_sql
-from quadrille.functions.measures import AREA_SQL
 from quadrille.functions.predicates import relation, relations_of
+from quadrille.kernels.shapes import POLYGON
 from quadrille.operators.extents import Extent
 
 
@@ -22,8 +22,10 @@ def within_window(layer: DataFrame, window: Extent) -> DataFrame:
     on_border = f"a.x = b.x AND a.x IN ({west}, {east}) OR a.y = b.y AND a.y IN ({south}, {north})"
     segments = each_segment_sql("(slice(path, 1, 1) || path)", f"NOT ({on_border})")
     leaves_border = f"exists(flatten(geometry.coords), path -> array_contains({segments}, true))"
-    has_area = f"{let('shape', 'geometry', AREA_SQL)} > 0"
-    return layer.where(box_inside("<=")).where(f"{box_inside('<')} OR {leaves_border} OR {has_area}")
+    has_area = f"""geometry.kind % {POLYGON} = 0
+        AND geometry.bbox.xmin < geometry.bbox.xmax AND geometry.bbox.ymin < geometry.bbox.ymax"""
+    enters = f"{box_inside('<')} OR {has_area} OR {leaves_border}"
+    return layer.where(box_inside("<=")).where(enters)
 
 
 def relate_to_region(layer: DataFrame, region: Column, predicate: str = "intersects") -> DataFrame:

@@ -1,6 +1,5 @@
-"""Estimates the size of spatial joins from a sample, before paying for them."""
+"""Estimates the size of spatial joins from a sample of the plane, before paying for them."""
 
-import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -8,35 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
-from quadrille.operators.spatial_join import spatial_join
+from quadrille.functions.geometry import fingerprint
+from quadrille.operators.spatial_join import count_matches, spatial_join
+from quadrille.plans import sampling
+from quadrille.plans.skew import broadcast_if_few
 from quadrille.plans.stages import local_table, materialize
 
-# An estimate is accepted once this many standard errors, plus this many times the most that one
-# sampled shape can add, fit within the tolerance. The second term covers what was not sampled.
-_STANDARD_ERRORS = 5
-_UNSEEN_DRAWS = 15
+_SQUARE = ["x", "y"]
+_SHAPES_PER_SQUARE_SIDE = 2
 
 
 def estimate_join_sizes(
     layer: DataFrame,
     others: Mapping[str, DataFrame],
     tolerance: float = 0.15,
-    sample_size: int = 50_000,
+    sample_size: int = 20_000,
+    exact_up_to: int = 2_000_000,
 ) -> DataFrame:
-    """For each ``other_layer``, the ``estimated_pairs`` of rows that intersect a row of ``layer``.
+    """For each ``other_layer``, the ``estimated_pairs`` of its rows and ``layer``'s that intersect.
 
-    A sample of ``layer`` is joined exactly, and each pair is weighted by the inverse of its
-    chance (Horvitz and Thompson, 1952). That chance grows with an upper bound on the shape's
-    partners, so huge shapes and crowded places cannot be missed. The sample is drawn by hashing
-    and is therefore repeatable; it grows until the estimates are within ``tolerance``.
+    The plane is cut into squares, and the layers are joined exactly in about ``sample_size`` of
+    them. A square is drawn in proportion to the most pairs that it could hold, so crowded places
+    and huge shapes cannot be missed. Beyond counting rows per square, the work does not grow
+    with the layers. The sample is enlarged until the estimates are within ``tolerance``.
+
+    Such a sample would cover most of ``exact_up_to`` rows, so that few are simply counted.
     """
-    tagged = (other.select(F.lit(name).alias("other_layer"), "geometry") for name, other in others.items())
-    partners, shapes = reduce(DataFrame.union, tagged), layer.select("geometry")
-    names = local_table(layer.sparkSession, [(name,) for name in others], "other_layer string")
-    if shapes.count() <= sample_size:
-        totals = _weighted_pairs(shapes.withColumn("chance", F.lit(1.0)), partners)
+    shapes = layer.select("geometry")
+    tagged = (rows.select(F.lit(k).alias("other_layer"), "geometry") for k, rows in others.items())
+    partners = reduce(DataFrame.union, tagged)
+    if shapes.union(partners.select("geometry")).count() <= exact_up_to:
+        totals = count_matches(shapes, partners, "intersects").toDF("other_layer", "pairs")
     else:
         totals = _sample_until_precise(shapes, partners, tolerance, sample_size)
+    names = local_table(layer.sparkSession, [(name,) for name in others], "other_layer string")
     estimate = "bigint(rint(coalesce(pairs, 0))) AS estimated_pairs"
     return names.join(totals, "other_layer", "left").selectExpr("other_layer", estimate)
 
@@ -44,64 +48,77 @@ def estimate_join_sizes(
 def _sample_until_precise(
     shapes: DataFrame, partners: DataFrame, tolerance: float, sample_size: int
 ) -> DataFrame:
-    bounds = materialize(_partner_bounds(shapes, partners))
-    # A shape whose bound reaches its layer's quota is certain to be sampled.
+    side = _square_side(shapes.union(partners.select("geometry")))
+    own = _in_squares(shapes, side).groupBy(_SQUARE).agg(F.count("*").alias("own"))
+    crowds = _in_squares(partners, side).groupBy("other_layer", *_SQUARE).count().join(own, _SQUARE)
+    bounds = materialize(crowds.selectExpr("other_layer", *_SQUARE, "double(own) * count AS bound"))
     quotas = dict(bounds.groupBy("other_layer").agg(F.sum("bound") / sample_size).collect())
     while True:
-        quota = F.create_map(*(F.lit(item) for entry in quotas.items() for item in entry))
-        drawn = (
-            bounds.withColumn("chance", F.col("bound") / quota[F.col("other_layer")])
-            .where(f"pmod(xxhash64(bbox), {2**52}) < chance * {2**52}")
-            .groupBy("bbox")
-            .agg(F.least(F.max("chance"), F.lit(1.0)).alias("chance"))
-        )
-        sample = shapes.withColumn("bbox", F.col("geometry.bbox")).join(drawn, "bbox")
-        totals = materialize(_weighted_pairs(materialize(sample), partners))
+        totals = materialize(_sampled_pairs(shapes, partners, _draw(bounds, quotas), side))
         found = {row.other_layer: (row.pairs, row.variance) for row in totals.collect()}
-        smaller = {}
-        for name, size in quotas.items():
-            pairs, variance = found.get(name, (0, 0))
-            error = _STANDARD_ERRORS * math.sqrt(variance) + _UNSEEN_DRAWS * size
-            if size > 1 and error > tolerance * pairs:
-                smaller[name] = size * max(tolerance * pairs / error, 1 / 64) / 4
-        if not smaller:
+        growth = {
+            name: sampling.needed_growth(*found.get(name, (0, 0)), quota, tolerance)
+            for name, quota in quotas.items()
+            if quota > 1
+        }
+        if max(growth.values(), default=1) == 1:
             return totals
-        quotas |= smaller
+        quotas |= {name: quotas[name] / factor for name, factor in growth.items()}
+
+
+def _square_side(shapes: DataFrame) -> str:
+    """A side at which the average box reaches only a few squares, as a SQL literal."""
+    boxes = shapes.select("geometry.bbox.*")
+    typical = f"""greatest(avg(xmax - xmin + ymax - ymin) / 2,
+                           sqrt(avg((xmax - xmin) * (ymax - ymin))),
+                           max(greatest(abs(xmin), abs(ymin))) / {2**40})"""
+    return double(_SHAPES_PER_SQUARE_SIDE * (boxes.selectExpr(f"float({typical})").first()[0] or 1))
+
+
+def _in_squares(shapes: DataFrame, side: str) -> DataFrame:
+    for axis in _SQUARE:
+        first, last = (f"floor(geometry.bbox.{axis}{end} / {side})" for end in ("min", "max"))
+        shapes = shapes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    return shapes
+
 
+def _draw(bounds: DataFrame, quotas: dict[str, float]) -> DataFrame:
+    """One sample of squares that is large enough for every other layer."""
+    listed = local_table(bounds.sparkSession, quotas.items(), "other_layer string, quota double")
+    needs = bounds.join(F.broadcast(listed), "other_layer")
+    drawn = sampling.draw(needs, _SQUARE, F.col("bound") / F.col("quota"))
+    squares = materialize(drawn.groupBy(_SQUARE).agg(F.max("chance").alias("chance")))
+    return broadcast_if_few(squares, squares.count())
 
-def _weighted_pairs(sample: DataFrame, partners: DataFrame) -> DataFrame:
+
+def _sampled_pairs(
+    shapes: DataFrame, partners: DataFrame, squares: DataFrame, side: str
+) -> DataFrame:
     """The estimated ``pairs`` for each other layer, and the ``variance`` of that estimate."""
-    distinct = sample.groupBy("geometry", "chance").agg(F.count("*").alias("copies"))
-    return (
-        spatial_join(distinct.withColumn("draw", F.xxhash64("geometry.bbox")), partners, "intersects")
-        .groupBy("other_layer", "draw", "chance")
-        .agg((F.sum("copies") / F.col("chance")).alias("share"))
-        .groupBy("other_layer")
-        .agg(F.expr("sum(share) AS pairs"), F.expr("sum(share * share * (1 - chance)) AS variance"))
-    )
 
+    def reaching_squares(rows: DataFrame, name: str) -> DataFrame:
+        """Each distinct shape once, with its box and its number of copies in a struct."""
+        keys = [*rows.drop("geometry").columns, "shape"]
+        return materialize(
+            _in_squares(rows, side)
+            .join(squares, _SQUARE, "semi")
+            .withColumn("shape", fingerprint("geometry"))
+            .groupBy(*keys, *_SQUARE)
+            .agg(F.count("*").alias("copies"), F.first("geometry").alias("geometry"))
+            .dropDuplicates(keys)
+            .selectExpr(*rows.columns, f"struct(geometry.bbox.*, copies) AS {name}")
+        )
 
-def _partner_bounds(shapes: DataFrame, partners: DataFrame) -> DataFrame:
-    """For each distinct box and other layer, an upper ``bound`` on the pairs of its rows."""
-    own = shapes.selectExpr("string(NULL) AS other_layer", "geometry")
-    boxes = own.union(partners).select("other_layer", "geometry.bbox").where("bbox IS NOT NULL")
-    boxes = materialize(boxes.groupBy("other_layer", "bbox").count())
-    width, height = "(bbox.xmax - bbox.xmin)", "(bbox.ymax - bbox.ymin)"
-    finest = f"max(greatest(abs(bbox.xmin), abs(bbox.ymin))) / {2**40}"
-    typical = f"greatest(avg({width} + {height}) / 2, sqrt(avg({width} * {height})), {finest})"
-    size = double(boxes.selectExpr(typical).first()[0] or 1)
-    for axis in "xy":
-        reached = f"sequence(floor(bbox.{axis}min / {size}), floor(bbox.{axis}max / {size}))"
-        boxes = boxes.selectExpr("*", f"explode({reached}) AS {axis}")
-    crowds = (
-        boxes.where("other_layer IS NOT NULL")
-        .groupBy("other_layer", "x", "y")
-        .agg(F.sum("count").alias("crowd"))
-    )
+    pairs = spatial_join(reaching_squares(shapes, "a"), reaching_squares(partners, "b"), "intersects")
+    # A pair belongs to the square with the south-west corner of its boxes' overlap.
+    home = (F.expr(f"floor(greatest(a.{k}min, b.{k}min) / {side}) AS {k}") for k in _SQUARE)
     return (
-        boxes.where("other_layer IS NULL")
-        .drop("other_layer")
-        .join(crowds, ["x", "y"])
-        .groupBy("other_layer", "bbox")
-        .agg(F.expr("sum(double(count) * crowd) AS bound"))
+        pairs.groupBy("other_layer", *home)
+        .agg(F.expr("sum(a.copies * b.copies) AS pairs"))
+        .join(squares, _SQUARE)
+        .groupBy("other_layer")
+        .agg(
+            F.expr("sum(pairs / chance) AS pairs"),
+            F.expr("sum(pow(pairs / chance, 2) * (1 - chance)) AS variance"),
+        )
     )

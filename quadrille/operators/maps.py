@@ -78,11 +78,13 @@ def blur(weights: DataFrame, canvas: Canvas, radius: int) -> DataFrame:
         f"struct({k - radius} AS shift, {math.comb(2 * radius, k)}L AS share)"
         for k in range(2 * radius + 1)
     )
-    for axis, size in (("px", canvas.width), ("py", canvas.height)):
+    tasks = weights.sparkSession.sparkContext.defaultParallelism
+    for along, within, size in (("px", "py", canvas.width), ("py", "px", canvas.height)):
         weights = (
-            weights.selectExpr("*", f"inline(array({taps}))")
-            .withColumn(axis, F.expr(f"{axis} + shift"))
-            .where(f"{axis} >= 0 AND {axis} < {size}")
+            weights.repartition(tasks, within)
+            .selectExpr("*", f"inline(array({taps}))")
+            .withColumn(along, F.expr(f"{along} + shift"))
+            .where(f"{along} >= 0 AND {along} < {size}")
             .groupBy(PIXEL)
             .agg(F.expr("sum(weight * share) AS weight"))
         )

@@ -1,4 +1,4 @@
-"""Joins from points to boxes, discs and polygons, as equi-joins that stay in the JVM.
+"""Joins from points to boxes, discs and polygons, as equi-joins that keep the points in the JVM.
 
 Points are rows with the double columns ``x`` and ``y``. Boxes are sorted into size classes, and
 each class gets a grid on which a box covers only a few cells, so small and huge boxes can share
@@ -7,7 +7,7 @@ measured to be small are broadcast; the rest are shuffled, with hot cells cut in
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from quadrille.functions import containment
 from quadrille.functions.expressions import double
 from quadrille.functions.geometry import is_polygonal
-from quadrille.plans.limits import Limits, row_bytes
+from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import balanced_join
-from quadrille.plans.stages import evaluate_once
+from quadrille.plans.stages import evaluate_once, materialize
 
-_KEYS = ["_grid", "_grid_x", "_grid_y"]
 _SIDE = "greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin)"
 _INSIDE_BOX = "x >= bbox.xmin AND x <= bbox.xmax AND y >= bbox.ymin AND y <= bbox.ymax"
 _SIZE_RATIO = 4
-_CELLS_PER_BOX = 4
+_INDEX_BITS = 26
 # So few boxes are cheaper to try on a coarser grid than to look up on one of their own.
 _RARE_BOXES = 32
+# A class this light can afford finer cells, in which a point meets fewer boxes that it misses.
+_LIGHT_BYTES, _FINE_CELLS_PER_SIDE = 256 << 10, 4
 
 
 @dataclass
@@ -37,45 +38,41 @@ class _SizeClass:
     side: float
     size_in_bytes: int
 
+    @property
+    def cells_per_side(self) -> int:
+        return _FINE_CELLS_PER_SIDE if self.size_in_bytes <= _LIGHT_BYTES else 1
+
+    @property
+    def gridded_bytes(self) -> int:
+        return self.size_in_bytes * (self.cells_per_side + 1) ** 2
+
 
 def points_in_boxes(
     points: DataFrame,
     boxes: DataFrame,
     *,
-    on: Sequence[str] = (),
     then: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Pair each point with each row of ``boxes`` whose ``bbox`` holds it, borders included.
 
-    The two must also agree in the columns ``on``. ``then`` is a row-by-row step to run inside
-    the join: if it drops a bulky column of ``boxes``, that column is never copied per pair.
+    ``then`` is a row-by-row step to run inside the join. If it drops a bulky column of
+    ``boxes``, that column is never copied for each pair.
     """
     boxes = boxes.where("bbox IS NOT NULL")
     classes = _size_classes(boxes)
-    choice = " ".join(f"WHEN {_SIDE} <= {double(c.side)} THEN {double(c.side)}" for c in classes)
-    gridded = (
-        boxes.selectExpr("*", f"CASE {choice} END AS _grid")
-        .selectExpr("*", f"explode({_cells_reached('x')}) AS _grid_x")
-        .selectExpr("*", f"explode({_cells_reached('y')}) AS _grid_y")
-    )
     small, large = _split_by_budget(classes, Limits.of(boxes.sparkSession).broadcast_bytes)
-    keys, branches = [*on, *_KEYS], []
+    branches = []
     if small:
-        probes, cells = _on_grids(points, gridded, small)
-        branches.append(probes.join(F.broadcast(cells), keys))
+        probes, cells = _on_grids(points, boxes, classes, small)
+        branches.append(probes.join(F.broadcast(cells), "_cell"))
     if large:
-        branches.append(balanced_join(*_on_grids(points, gridded, large), keys))
-    pairs = (then(branch.where(_INSIDE_BOX).drop(*_KEYS)) for branch in branches)
+        branches.append(balanced_join(*_on_grids(points, boxes, classes, large), ["_cell"]))
+    pairs = (then(branch.where(_INSIDE_BOX).drop("_cell")) for branch in branches)
     return reduce(DataFrame.unionByName, pairs)
 
 
 def points_in_discs(
-    points: DataFrame,
-    centres: DataFrame,
-    radius: float,
-    *,
-    inclusive: bool = True,
-    on: Sequence[str] = (),
+    points: DataFrame, centres: DataFrame, radius: float, *, inclusive: bool = True
 ) -> DataFrame:
     """Pair points with the centres within ``radius`` of them, and add their ``distance``.
 
@@ -83,9 +80,8 @@ def points_in_discs(
     """
     distance = "sqrt((x - centre_x) * (x - centre_x) + (y - centre_y) * (y - centre_y))"
     return (
-        points_in_boxes(points, search_discs(centres, radius), on=on)
-        .drop("bbox")
-        .selectExpr("*", f"{distance} AS distance")
+        points_in_boxes(points, search_discs(centres, radius))
+        .selectExpr("* EXCEPT (bbox)", f"{distance} AS distance")
         .where(f"distance {'<=' if inclusive else '<'} {double(radius)}")
     )
 
@@ -94,12 +90,12 @@ def search_discs(centres: DataFrame, radius: float) -> DataFrame:
     """Turn points into discs: ``centre_x``, ``centre_y`` and the ``bbox`` around the circle."""
     if not 0 <= radius < math.inf:
         raise ValueError(f"the radius must be finite and not negative, not {radius}")
-    # The margin admits points whose distance only rounds to the radius.
+    # The margin admits points whose distance equals the radius only in floating point.
     reach = double(radius * (1 + 1e-12))
     bbox = f"""struct(x - {reach} AS xmin, y - {reach} AS ymin,
-                      x + {reach} AS xmax, y + {reach} AS ymax)"""
-    discs = centres.selectExpr("*", f"IF(x + y IS NOT NULL, {bbox}, NULL) AS bbox")
-    return discs.withColumnsRenamed({"x": "centre_x", "y": "centre_y"})
+                      x + {reach} AS xmax, y + {reach} AS ymax) AS bbox"""
+    located = centres.where("x IS NOT NULL AND y IS NOT NULL")
+    return located.selectExpr("* EXCEPT (x, y)", "x AS centre_x", "y AS centre_y", bbox)
 
 
 def points_in_polygons(
@@ -109,25 +105,27 @@ def points_in_polygons(
 
     Points on a ring count unless ``boundary`` is false. The layer's ``geometry`` is dropped.
     """
-    strips = {"bbox": F.col("geometry.bbox"), "_strips": F.expr(containment.strips_sql("geometry"))}
-    areas = polygons.where(is_polygonal("geometry")).withColumns(strips).drop("geometry")
+    indexed = {"bbox": F.col("geometry.bbox"), "_strips": containment.strips("geometry")}
+    areas = polygons.where(is_polygonal("geometry")).withColumns(indexed).drop("geometry")
     own_strip = F.expr(containment.strip_at_sql("_strips", "bbox", "y"))
-    candidates = points_in_boxes(points, areas, then=partial(evaluate_once, _strips=own_strip))
+    pick_strip = partial(evaluate_once, _strips=own_strip)
+    candidates = points_in_boxes(points, materialize(areas), then=pick_strip)
     accepted = f"!= {containment.OUTSIDE}" if boundary else f"= {containment.INSIDE}"
     location = containment.location_sql("_strips", "x", "y")
     return candidates.where(f"{location} {accepted}").drop("bbox", "_strips")
 
 
 def _size_classes(boxes: DataFrame) -> list[_SizeClass]:
-    """The classes from small to large. There is one per power of four, so they are few."""
+    """The classes from small to large. There is at most one per power of four, so they are few."""
     # Cell numbers must stay exact even for boxes without any extent.
     finest = f"greatest(abs(bbox.xmin), abs(bbox.ymin), 1e-100) / {2**40}"
     found = (
-        boxes.groupBy(F.expr(f"ceil(log({_SIZE_RATIO}, {_SIDE}))"))
+        boxes.selectExpr("bbox", f"{row_bytes_sql(boxes)} AS bytes")
+        .groupBy(F.expr(f"ceil(log({_SIZE_RATIO}, {_SIDE}))"))
         .agg(
             F.expr(f"max(greatest({_SIDE}, {finest})) AS side"),
             F.expr("count(*) AS boxes"),
-            F.sum(row_bytes(boxes)).alias("bytes"),
+            F.expr("sum(bytes) AS bytes"),
         )
         .collect()
     )
@@ -140,24 +138,34 @@ def _size_classes(boxes: DataFrame) -> list[_SizeClass]:
     return classes or [_SizeClass(1.0, 0)]
 
 
-def _split_by_budget(classes: list[_SizeClass], budget: int) -> tuple[list[float], list[float]]:
-    """The cell sizes of as many classes as fit in one broadcast, and those of the rest."""
+def _split_by_budget(classes: list[_SizeClass], budget: int) -> tuple[list[int], list[int]]:
+    """The numbers of as many classes as fit in one broadcast, and those of the rest."""
     small, large = [], []
-    for size_class in sorted(classes, key=lambda c: c.size_in_bytes):
-        budget -= _CELLS_PER_BOX * size_class.size_in_bytes
-        (small if budget >= 0 else large).append(size_class.side)
+    for size_in_bytes, number in sorted((c.gridded_bytes, k) for k, c in enumerate(classes)):
+        budget -= size_in_bytes
+        (small if budget >= 0 else large).append(number)
     return small, large
 
 
-def _cells_reached(axis: str) -> str:
-    return f"sequence(floor(bbox.{axis}min / _grid), floor(bbox.{axis}max / _grid))"
-
-
 def _on_grids(
-    points: DataFrame, gridded: DataFrame, sizes: list[float]
+    points: DataFrame, boxes: DataFrame, classes: list[_SizeClass], chosen: list[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """The points keyed by their cell on each given grid, and the boxes that live on those grids."""
-    listed = ", ".join(map(double, sizes))
-    probes = points.selectExpr("*", f"explode(array({listed})) AS _grid")
-    probes = probes.selectExpr("*", "floor(x / _grid) AS _grid_x", "floor(y / _grid) AS _grid_y")
-    return probes, gridded.where(f"_grid IN ({listed})")
+    """The points, and the boxes of the chosen classes, each once per ``_cell`` that it is in."""
+    sizes = [double(c.side / c.cells_per_side) for c in classes]
+    looked_up = (_cell_key(k, f"floor(x / {sizes[k]})", f"floor(y / {sizes[k]})") for k in chosen)
+    probes = points.selectExpr("*", f"explode(array({', '.join(looked_up)})) AS _cell")
+
+    cases = " ".join(f"WHEN {_SIDE} <= {double(c.side)} THEN {k}" for k, c in enumerate(classes))
+    cells = boxes.selectExpr("*", f"CASE {cases} END AS _class").where(F.col("_class").isin(chosen))
+    size = f"array({', '.join(sizes)})[_class]"
+    for axis in "xy":
+        reached = f"sequence(floor(bbox.{axis}min / {size}), floor(bbox.{axis}max / {size}))"
+        cells = cells.selectExpr("*", f"explode({reached}) AS _{axis}")
+    key = _cell_key("_class", "_x", "_y")
+    return probes, cells.selectExpr("* EXCEPT (_class, _x, _y)", f"{key} AS _cell")
+
+
+def _cell_key(size_class: int | str, column: str, row: str) -> str:
+    """One integer for a cell. Cells far apart may share it, which the box test then sorts out."""
+    span = 2**_INDEX_BITS
+    return f"({size_class} * {span}L + ({column} & {span - 1})) * {span} + ({row} & {span - 1})"

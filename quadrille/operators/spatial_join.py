@@ -11,11 +11,11 @@ and empty shapes match nothing.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,219 +23,238 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quadrille.functions.expressions import double
 from quadrille.functions.geometry import fingerprint
 from quadrille.functions.predicates import relations_of
-from quadrille.kernels.matching import Matcher, Side
+from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
-from quadrille.plans.limits import Limits, row_bytes
-from quadrille.plans.skew import balanced_join, broadcast_if_small
-from quadrille.plans.stages import materialize
+from quadrille.plans.limits import Limits, quoted, row_bytes_sql
+from quadrille.plans.skew import balanced_join, broadcast_if_few
+from quadrille.plans.stages import Batches, materialize
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
 _BROADCAST_RATIO = 32
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def spatial_join(left: DataFrame, right: "DataFrame | PreparedLayer", predicate: str) -> DataFrame:
-    """The pairs of rows for which "left ``predicate`` right" holds, as in "left crosses right"."""
-    return _join(left, right, relations_of(predicate)).drop("relation", "distance")
-
-
-def relation_join(left: DataFrame, right: "DataFrame | PreparedLayer") -> DataFrame:
-    """All pairs of rows that share a position, with the ``relation`` of left to right."""
-    return _join(left, right, relations_of("intersects")).drop("distance")
-
-
-def distance_join(
-    left: DataFrame, right: "DataFrame | PreparedLayer", limit: float, *, inclusive: bool = True
-) -> DataFrame:
-    """The pairs of rows within ``limit`` of each other, with their least planar ``distance``."""
-    if not 0 <= limit < math.inf:
-        raise ValueError(f"the distance must be finite and not negative, not {limit}")
-    pairs = _join(left, right, RELATIONS, float(limit)).drop("relation")
-    return pairs if inclusive else pairs.where(F.col("distance") < limit)
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 256 << 20
+_TASKS_PER_CORE = 3
 
 
 class PreparedLayer:
     """A layer that is decoded, gridded, shuffled and cached once, to be joined many times.
 
-    Pass it as the right side of any join in this module. Call :meth:`release`, or use it as a
-    context manager, once the results have been computed.
+    Pass it as the right side of any join in this module; only the left side is then shuffled.
+    Call :meth:`release`, or use it as a context manager, once the results have been computed.
     """
 
     def __init__(self, layer: DataFrame):
-        self.layer = layer
         rows = _grid_rows(layer, is_left=False)
-        self.grid = _fitted(Grid.over(rows), rows)
-        self.tasks = _task_count(self.grid, rows)
-        self.cells = self.grid.place(rows).repartition(self.tasks, *CELL_COLUMNS).persist()
+        self.layer = layer
+        self.grid = Grid.over(rows).refined(rows)
+        self.tasks = _task_count(layer.sparkSession, self.grid)
+        self.cells = _shuffled(self.grid.place(rows), self.tasks).persist()
 
     def release(self) -> None:
         """Free the cache. Results that are still lazy stay valid and compute the layer anew."""
         self.cells.unpersist()
 
-    def __enter__(self) -> "PreparedLayer":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self.release()
 
 
-@dataclass(frozen=True)
-class _Request:
-    """What the tasks of one join need to know."""
+Layer = DataFrame | PreparedLayer
 
-    left_columns: list[str]
-    right_columns: list[str]
-    schema: T.StructType
-    matcher: Matcher
 
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, relations: tuple[str, ...], reach: float):
-        sides = [[f for f in side.schema if f.name != "geometry"] for side in (left, right)]
-        schema = T.StructType([T.StructField(f.name, f.dataType) for f in sides[0] + sides[1]])
-        schema.add("relation", T.StringType()).add("distance", T.DoubleType())
-        if clashes := sorted({name for name in schema.names if schema.names.count(name) > 1}):
-            raise ValueError(f"rename these columns before the join: {', '.join(clashes)}")
-        names = ([field.name for field in side] for side in sides)
-        return cls(*names, schema, Matcher(relations, reach, to_arrow_schema(schema)))
+def near(limit: float) -> Condition:
+    """The predicate "is at most ``limit`` away from"."""
+    if not 0 <= limit < math.inf:
+        raise ValueError(f"the distance must be finite and not negative, not {limit}")
+    return Condition(RELATIONS, float(limit))
 
 
-def _join(
-    left: DataFrame,
-    right: DataFrame | PreparedLayer,
-    relations: tuple[str, ...],
-    reach: float = 0.0,
-    *,
-    has_copies: bool = True,
-) -> DataFrame:
-    if isinstance(right, PreparedLayer):
-        return _join_prepared(left, right, relations, reach)
-    request = _Request.of(left, right, relations, reach)
-    rows = _stacked(_grid_rows(left, True, reach), _grid_rows(right, False))
-    grid = Grid.over(rows)
-    left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
-    small_enough = Limits.of(left.sparkSession).broadcast_bytes
-    if min(left_bytes, right_bytes) <= min(small_enough, grid.total_bytes / _BROADCAST_RATIO):
-        return _match_broadcast(left, right, request, small_is_left=left_bytes < right_bytes)
-    grid = _fitted(grid, rows)
-    if grid.overfull is not None and has_copies:
-        return _join_distinct_shapes(left, right, relations, reach)
-    placed, keys = grid.place(rows), CELL_COLUMNS
-    if grid.overfull is not None:
-        placed, keys = _cut_into_blocks(placed, grid.overfull), [*keys, "_block"]
-    return _match_groups(_slim(placed).repartition(_task_count(grid, rows), *keys), keys, request)
-
-
-def _join_prepared(
-    left: DataFrame, right: PreparedLayer, relations: tuple[str, ...], reach: float
-) -> DataFrame:
-    """Send the left rows to the prepared cells, where they stream past the prepared rows."""
-    placed = right.grid.place(_grid_rows(left, True, reach))
-    loads = placed.groupBy(CELL_COLUMNS).agg(F.sum("_bytes").alias("load"))
-    crowded = loads.where(F.col("load") > Limits.of(left.sparkSession).cell_bytes)
-    if right.grid.overfull is not None or not crowded.isEmpty():
-        return _join(left, right.layer, relations, reach)
-    visitors = _slim(placed).repartition(right.tasks, *CELL_COLUMNS)
-    request = _Request.of(left, right.layer, relations, reach)
-    return _match_groups(_stacked(visitors, _slim(right.cells)), CELL_COLUMNS, request)
-
-
-def _join_distinct_shapes(
-    left: DataFrame, right: DataFrame, relations: tuple[str, ...], reach: float
+def spatial_join(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
+    """The pairs of rows for which "left ``predicate`` right" holds, as in "left crosses right"."""
+    return _join(left, right, predicate).drop("relation", "distance")
+
+
+def relation_join(left: DataFrame, right: Layer) -> DataFrame:
+    """All pairs of rows that share a position, with the ``relation`` of left to right."""
+    return _join(left, right, "intersects").drop("distance")
+
+
+def distance_join(
+    left: DataFrame, right: Layer, limit: float, *, inclusive: bool = True
 ) -> DataFrame:
-    """Join one copy of each shape, then hand the matches to all rows that hold the shapes.
+    """The pairs of rows within ``limit`` of each other, with their least planar ``distance``."""
+    pairs = _join(left, right, near(limit)).drop("relation")
+    return pairs if inclusive else pairs.where(F.col("distance") < limit)
+
 
-    No grid can separate copies, and testing them against each other would be quadratic even
-    where none of them match.
+def count_matches(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
+    """The number of pairs, as ``matches``, grouped by the right layer's other columns.
+
+    The pairs are counted where they are found and never become rows.
     """
-    keyed = {
-        key: layer.withColumn(key, fingerprint("geometry"))
-        for key, layer in (("_left_shape", left), ("_right_shape", right))
-    }
-    originals = (
-        materialize(rows.select(key, "geometry").dropDuplicates([key]))
-        for key, rows in keyed.items()
-    )
-    pairs = _join(*originals, relations, reach, has_copies=False)
-    for key, rows in keyed.items():
-        pairs = balanced_join(materialize(pairs), rows.drop("geometry"), [key])
-    return pairs.to(_Request.of(left, right, relations, reach).schema)
+    counts = _join(left.select("geometry"), right, predicate, counting=True)
+    total = F.coalesce(F.sum("matches"), F.lit(0)).alias("matches")
+    return counts.groupBy(*map(quoted, counts.columns[:-1])).agg(total)
 
 
-def _grid_rows(layer: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
-    margins = map(double, (-reach, -reach, reach, reach))
-    bounds = {name: F.expr(f"geometry.bbox.{name[1:]} + {m}") for name, m in zip(BOX_COLUMNS, margins)}
-    columns = {"_left": F.lit(is_left), "_bytes": row_bytes(layer), **bounds}
-    return _with_shapes(layer).withColumns(columns)
+def _join(
+    left: DataFrame, right: Layer, predicate: str | Condition, counting: bool = False
+) -> DataFrame:
+    condition = Condition(relations_of(predicate)) if isinstance(predicate, str) else predicate
+    if isinstance(right, PreparedLayer):
+        return _Join(left, right.layer, condition, counting).with_prepared(right)
+    return _Join(left, right, condition, counting).run()
+
+
+@dataclass
+class _Join:
+    """One join, and the ways in which its rows can be brought together."""
+
+    left: DataFrame
+    right: DataFrame
+    condition: Condition
+    counting: bool = False
+
+    def __post_init__(self) -> None:
+        self.spark = self.left.sparkSession
+        layers = self.left, self.right
+        carried = [[field for field in side.schema if field.name != "geometry"] for side in layers]
+        self.schema = T.StructType([T.StructField(f.name, f.dataType) for c in carried for f in c])
+        if self.counting:
+            self.schema.add("matches", T.LongType())
+        else:
+            self.schema.add("relation", T.StringType()).add("distance", T.DoubleType())
+        names = [name.lower() for name in self.schema.names]
+        if clashes := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"rename these columns before the join: {', '.join(clashes)}")
+        columns = ([field.name for field in side] for side in carried)
+        self.matcher = Matcher(self.condition, self.counting, *columns, to_arrow_schema(self.schema))
+
+    def run(self) -> DataFrame:
+        rows = self._rows()
+        grid = Grid.over(rows)
+        left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
+        small = min(Limits.of(self.spark).broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
+        if min(left_bytes, right_bytes) <= small:
+            return self._by_broadcast(send_left=left_bytes < right_bytes)
+        grid = grid.refined(rows)
+        return self._by_grid(grid, rows) if grid.overfull is None else self._by_distinct_shapes()
+
+    def with_prepared(self, right: PreparedLayer) -> DataFrame:
+        """Send the left rows to the prepared cells, unless they would overload them."""
+        visitors = right.grid.place(_grid_rows(self.left, True, self.condition.reach))
+        loads = visitors.groupBy(CELL_COLUMNS).agg(F.sum("_bytes").alias("load"))
+        fullest, total = (load or 0 for load in loads.selectExpr("max(load)", "sum(load)").first())
+        fits = fullest <= Limits.of(self.spark).cell_bytes and total <= right.tasks * _MAX_TASK_BYTES
+        if not fits or right.grid.overfull is not None:
+            return self.run()
+        visitors = _shuffled(visitors, right.tasks)
+        return self._match_cells(visitors.unionByName(right.cells, allowMissingColumns=True))
+
+    def _rows(self) -> DataFrame:
+        searching = _grid_rows(self.left, True, self.condition.reach)
+        return searching.unionByName(_grid_rows(self.right, False), allowMissingColumns=True)
+
+    def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
+        placed = grid.place(rows)
+        if grid.overfull is not None:
+            placed = _cut_into_blocks(placed, grid.overfull)
+        return self._match_cells(_shuffled(placed, _task_count(self.spark, grid)))
+
+    def _by_distinct_shapes(self) -> DataFrame:
+        """Join one copy of each shape, then hand the matches to all rows that hold the shapes.
+
+        No grid can separate copies, and testing them against each other would be quadratic
+        even where none of them match.
+        """
+        (lefts, left_rows), (rights, right_rows) = (
+            _split_off_shapes(self.left, "_left_shape"),
+            _split_off_shapes(self.right, "_right_shape"),
+        )
+        distinct = _Join(lefts, rights, self.condition)
+        rows = distinct._rows()
+        pairs = materialize(distinct._by_grid(Grid.over(rows).refined(rows), rows))
+        if self.counting:
+            weighted = pairs.join(left_rows.groupBy("_left_shape").count(), "_left_shape")
+            matched = weighted.groupBy("_right_shape").agg(F.sum("count").alias("matches"))
+        else:
+            matched = balanced_join(pairs, left_rows, ["_left_shape"])
+        return balanced_join(materialize(matched), right_rows, ["_right_shape"]).to(self.schema)
+
+    def _by_broadcast(self, send_left: bool) -> DataFrame:
+        small, large = (self.left, self.right) if send_left else (self.right, self.left)
+        shared = self.spark.sparkContext.broadcast(_with_shapes(small).toArrow())
+        matcher = self.matcher
+
+        def match_partition(batches: Batches) -> Batches:
+            fixed = matcher.side(shared.value, is_left=send_left)
+            for batch in batches:
+                passing = matcher.side(pa.Table.from_batches([batch]), is_left=not send_left)
+                yield from matcher.match(*((fixed, passing) if send_left else (passing, fixed)))
+
+        return _with_shapes(large).mapInArrow(match_partition, self.schema)
+
+    def _match_cells(self, cells: DataFrame) -> DataFrame:
+        matcher, names = self.matcher, cells.columns
+
+        def match_cell(batches: Batches) -> Batches:
+            rows = pa.Table.from_batches(batches).rename_columns(names)
+            is_left = rows["_left"].to_numpy()
+            if is_left.any() and not is_left.all():
+                left = matcher.side(rows.filter(is_left), is_left=True)
+                yield from matcher.match(left, matcher.side(rows.filter(~is_left), is_left=False))
+
+        # applyInArrow would read a dot in a column's name as field access.
+        cells = cells.withColumnsRenamed({n: f"_c{k}" for k, n in enumerate(names) if "." in n})
+        return cells.groupBy(_group_keys(cells)).applyInArrow(match_cell, self.schema)
 
 
 def _with_shapes(layer: DataFrame) -> DataFrame:
     return layer.where("geometry.bbox IS NOT NULL")
 
 
-def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.unionByName(right, allowMissingColumns=True)
-
+def _split_off_shapes(layer: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """A layer's distinct shapes, and its rows with only a ``key`` in place of their shape."""
+    keyed = _with_shapes(layer).withColumn(key, fingerprint("geometry"))
+    shapes = keyed.select(key, "geometry").dropDuplicates([key])
+    return materialize(shapes), materialize(keyed.drop("geometry"))
 
-def _slim(placed: DataFrame) -> DataFrame:
-    return placed.drop("_bytes", *BOX_COLUMNS)
 
-
-def _fitted(grid: Grid, rows: DataFrame) -> Grid:
-    """Refine the grid, unless even one cell could hold everything."""
-    if grid.total_bytes <= Limits.of(rows.sparkSession).cell_bytes:
-        return grid
-    return grid.refined(rows)
+def _grid_rows(layer: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
+    margins = map(double, (-reach, -reach, reach, reach))
+    box = (f"geometry.bbox.{name[1:]} + {by} AS {name}" for name, by in zip(BOX_COLUMNS, margins))
+    size = f"{row_bytes_sql(layer)} AS _bytes"
+    return _with_shapes(layer).selectExpr("*", f"{is_left} AS _left", size, *box)
 
 
-def _task_count(grid: Grid, rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    by_volume = math.ceil(grid.total_bytes / max(Limits.cell_bytes, Limits.of(spark).cell_bytes))
-    return max(by_volume, spark.sparkContext.defaultParallelism)
+def _task_count(spark: SparkSession, grid: Grid) -> int:
+    """A few tasks per core to even out unequal cells, and more when the volume needs them."""
+    cores = spark.sparkContext.defaultParallelism
+    balanced = min(_TASKS_PER_CORE * cores, grid.total_bytes // _MIN_TASK_BYTES)
+    return max(cores, balanced, math.ceil(grid.total_bytes / _MAX_TASK_BYTES))
 
 
 def _cut_into_blocks(placed: DataFrame, overfull: DataFrame) -> DataFrame:
     """Slice both layers within each overfull cell; every pair of slices becomes a ``_block``."""
-    slice_bytes = Limits.of(placed.sparkSession).cell_bytes / 2
-    lefts, rights = (
-        f"coalesce(ceil(_{side}_bytes / {double(slice_bytes)}), 1)" for side in ("left", "right")
-    )
+    slice_bytes = double(Limits.of(placed.sparkSession).cell_bytes / 2)
+    lefts, rights = (f"greatest(1, ceil(_{s}_bytes / {slice_bytes}))" for s in ("left", "right"))
     own = f"pmod(xxhash64(geometry), IF(_left, {lefts}, {rights}))"
     return (
-        placed.join(broadcast_if_small(overfull, 64 * overfull.count()), CELL_COLUMNS, "left")
-        .where(f"{lefts} > 0 AND {rights} > 0")
+        placed.join(broadcast_if_few(overfull, overfull.count()), CELL_COLUMNS, "left")
         .selectExpr("*", f"explode(sequence(0, IF(_left, {rights}, {lefts}) - 1)) AS _other")
         .selectExpr("*", f"IF(_left, array({own}, _other), array(_other, {own})) AS _block")
         .drop("_left_bytes", "_right_bytes", "_other")
     )
 
 
-def _match_groups(placed: DataFrame, keys: list[str], request: _Request) -> DataFrame:
-    def match_cell(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        rows = pa.Table.from_batches(batches)
-        is_left = rows["_left"].to_numpy()
-        if is_left.any() and not is_left.all():
-            left = Side(rows.filter(is_left), request.left_columns)
-            right = Side(rows.filter(~is_left), request.right_columns)
-            cell = tuple(value.as_py() for value in key[: len(CELL_COLUMNS)])
-            yield from request.matcher.match(left, right, cell)
-
-    return placed.groupBy(keys).applyInArrow(match_cell, request.schema)
+def _group_keys(placed: DataFrame) -> list[str]:
+    return [name for name in (*CELL_COLUMNS, "_block") if name in placed.columns]
 
 
-def _match_broadcast(
-    left: DataFrame, right: DataFrame, request: _Request, small_is_left: bool
-) -> DataFrame:
-    order = 1 if small_is_left else -1
-    small, large = (left, right)[::order]
-    small_columns, large_columns = (request.left_columns, request.right_columns)[::order]
-    shared = small.sparkSession.sparkContext.broadcast(_with_shapes(small).toArrow())
-
-    def match_partition(batches: Batches) -> Batches:
-        fixed = Side(shared.value, small_columns)
-        for batch in batches:
-            passing = Side(pa.Table.from_batches([batch]), large_columns)
-            yield from request.matcher.match(*(fixed, passing)[::order])
-
-    return _with_shapes(large).mapInArrow(match_partition, request.schema)
+def _shuffled(placed: DataFrame, tasks: int) -> DataFrame:
+    # The cell size is left out because it may be a constant, and Spark would then no longer
+    # recognise two layers as being partitioned alike.
+    keys = [name for name in _group_keys(placed) if name != "_size"]
+    return placed.drop("_bytes", *BOX_COLUMNS).repartition(tasks, *keys)

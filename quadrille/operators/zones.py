@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from quadrille.functions.expressions import double
 from quadrille.operators.extents import Extent, measure_points
 from quadrille.plans.limits import Limits
-from quadrille.plans.skew import broadcast_if_small, salt
+from quadrille.plans.skew import broadcast_if_few, salt
 from quadrille.plans.stages import local_table, materialize
 
 QUAD_DEPTH = 16
 _QUANTILES_PER_ZONE = 4
-_ZONE_ROW_BYTES = 128
 
 
 def group_by_zone(rows: DataFrame, zone: str, zone_size: str = "zone_size") -> DataFrame:
@@ -192,7 +191,7 @@ class QuadZones:
         return (
             _with_leaf(points, self.extent)
             .selectExpr("* EXCEPT (_leaf)", f"explode({_ancestors('_leaf')}) AS node")
-            .join(broadcast_if_small(self.table, self.max_zones * _ZONE_ROW_BYTES), "node")
+            .join(broadcast_if_few(self.table, self.max_zones), "node")
             .drop("node")
         )
 
@@ -222,9 +221,8 @@ class QuadZones:
         zones = self.table.selectExpr(
             "*", f"{column} AS _zone_column", f"{row} AS _zone_row", f"{QUAD_DEPTH} - depth AS _up"
         ).selectExpr("*", f"explode({_ancestors('node')}) AS _node")
-        size_in_bytes = self.max_zones * (QUAD_DEPTH + 1) * _ZONE_ROW_BYTES
         return (
-            probes.join(broadcast_if_small(zones, size_in_bytes), "_node")
+            probes.join(broadcast_if_few(zones, self.max_zones * (QUAD_DEPTH + 1)), "_node")
             .where("_shift = _own_shift OR _node = node")
             .where("_zone_column BETWEEN _w >> _up AND _e >> _up")
             .where("_zone_row BETWEEN _s >> _up AND _n >> _up")

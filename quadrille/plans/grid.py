@@ -10,7 +10,7 @@ It places rows that have these columns:
     the size of the row
 
 A row is copied into every cell that its box reaches. Cell sizes are powers of two, so a finer
-cell lies in exactly one coarser cell and finding a position's cell involves no rounding.
+cell lies in exactly one coarser cell.
 """
 
 from dataclasses import dataclass, replace
@@ -18,9 +18,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import double, integers
+from quadrille.functions.expressions import double
 from quadrille.plans.limits import Limits
-from quadrille.plans.skew import broadcast_if_small
+from quadrille.plans.skew import broadcast_if_few, salt
 from quadrille.plans.stages import materialize
 
 BOX_COLUMNS = ["_xmin", "_ymin", "_xmax", "_ymax"]
@@ -29,9 +29,9 @@ _SPLIT_COLUMNS = ["_new_size", "_west", "_south", "_east", "_north"]
 
 _MAX_SPLITS = 5
 # A split aims at cells this many times smaller than the limit, as data is never spread evenly.
-_HEADROOM = 64
+_HEADROOM = 128
 _MIN_CELLS_PER_CORE = 16
-_SPLIT_ROW_BYTES = 128
+_SAMPLES_PER_FULL_CELL = 1000
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,17 @@ class Grid:
     """A first split of the whole plane, followed by splits of the cells that were too full."""
 
     plane: Row
+    """Each layer's exact volume, the overlap of their extents, and the first split."""
+
     splits: tuple[DataFrame, ...] = ()
+
     overfull: DataFrame | None = None
     """Cells that stay too full because their shapes lie on top of one another."""
 
     @classmethod
     def over(cls, rows: DataFrame) -> "Grid":
         """A uniform grid that suits the extent, volume and shape sizes of ``rows``."""
-        spark = rows.sparkSession
-        min_cells = _MIN_CELLS_PER_CORE * spark.sparkContext.defaultParallelism
+        min_cells = _MIN_CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         return cls(_propose_splits(rows, [], min_cells).first())
 
     @property
@@ -56,54 +58,67 @@ class Grid:
         return self.plane["_left_bytes"] + self.plane["_right_bytes"]
 
     def refined(self, rows: DataFrame) -> "Grid":
-        """Split cells until none holds more of ``rows`` than the limit, or splitting is no use."""
+        """Split cells until none holds more of ``rows`` than the limit, or splitting is no use.
+
+        Loads are judged from a sample of the boxes, so the rows are read at most once.
+        """
         limit = Limits.of(rows.sparkSession).cell_bytes
-        placed = self.place(rows.select("_left", "_bytes", *BOX_COLUMNS))
+        if self.total_bytes <= limit:
+            return self
+        placed = self.place(_sample(rows, max(1, limit // _SAMPLES_PER_FULL_CELL)))
         splits, overfull = self.splits, None
-        for remaining in reversed(range(_MAX_SPLITS + 1)):
+        for depth in range(_MAX_SPLITS + 1):
+            placed = materialize(placed)
             crowded = materialize(
                 _propose_splits(_clipped(placed), CELL_COLUMNS, min_cells=1)
                 .where(f"_left_bytes + _right_bytes > {limit}")
-                .withColumn("_splits", F.expr(f"_new_size < _size AND {remaining} > 0"))
+                .withColumn("_splits", F.expr(f"_new_size < _size AND {depth} < {_MAX_SPLITS}"))
             )
             outcome = dict(crowded.groupBy("_splits").count().collect())
-            crowded = broadcast_if_small(crowded, _SPLIT_ROW_BYTES * sum(outcome.values()))
             if False in outcome:
                 stuck = crowded.where("NOT _splits")
                 stuck = stuck.select(*CELL_COLUMNS, "_left_bytes", "_right_bytes")
                 overfull = stuck if overfull is None else overfull.union(stuck)
             if True not in outcome:
                 break
-            split = crowded.where("_splits").select(*CELL_COLUMNS, *_SPLIT_COLUMNS)
-            splits += (split,)
-            placed = _descend(placed.join(split, CELL_COLUMNS))
+            splits += (broadcast_if_few(_nested(crowded.where("_splits")), outcome[True]),)
+            placed = _descend(placed.join(splits[-1], CELL_COLUMNS), *_SPLIT_COLUMNS)
         return replace(self, splits=splits, overfull=overfull)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row for each cell that it reaches, with the CELL_COLUMNS added."""
-        size, *indexes = (self.plane[name] or 0 for name in _SPLIT_COLUMNS)
-        first_split = [double(size or 1), *(f"{index}L" for index in indexes)]
-        named = [f"{value} AS {name}" for value, name in zip(first_split, _SPLIT_COLUMNS)]
-        placed = _descend(rows.selectExpr("*", *named))
-        unsplit = dict(zip(_SPLIT_COLUMNS, ["_size", "_column", "_row", "_column", "_row"]))
+        """One copy of each row for each cell that it reaches, with the CELL_COLUMNS added.
+
+        ``_starts_x`` and ``_starts_y`` say whether the cell holds the box's west and south side.
+        Rows that lie wholly outside the other layer's extent are left out.
+        """
+        west, south, east, north = (double(self.plane[name] or 0) for name in BOX_COLUMNS)
+        size, *limits = (self.plane[name] or 0 for name in _SPLIT_COLUMNS)
+        relevant = f"_xmax >= {west} AND _ymax >= {south} AND _xmin <= {east} AND _ymin <= {north}"
+        placed = rows.where(relevant).selectExpr("*", "true AS _starts_x", "true AS _starts_y")
+        placed = _descend(placed, double(size or 1), *(f"{limit}L" for limit in limits))
+        unsplit = ["_size", "_column", "_row", "_column", "_row"]
         for split in self.splits:
-            placed = _descend(
-                placed.join(split, CELL_COLUMNS, "left").withColumns(
-                    {name: F.coalesce(name, own) for name, own in unsplit.items()}
-                )
-            )
+            whole = {name: F.coalesce(name, own) for name, own in zip(_SPLIT_COLUMNS, unsplit)}
+            placed = placed.join(split, CELL_COLUMNS, "left").withColumns(whole)
+            placed = _descend(placed, *_SPLIT_COLUMNS)
         return placed
 
 
+def _sample(rows: DataFrame, bytes_per_sample: int) -> DataFrame:
+    """Boxes drawn in proportion to their rows' sizes, each weighing what it stands for."""
+    boxes = rows.select("_left", "_bytes", *BOX_COLUMNS, F.monotonically_increasing_id().alias("n"))
+    drawn = boxes.where(salt(boxes, bytes_per_sample) < F.col("_bytes")).drop("n")
+    return drawn.withColumn("_bytes", F.expr(f"greatest(_bytes, {bytes_per_sample})"))
+
+
 def _propose_splits(rows: DataFrame, cell: list[str], min_cells: int) -> DataFrame:
     """For each cell: its load, and the size and range of the finer cells that should replace it."""
     target_bytes = Limits.of(rows.sparkSession).cell_bytes / _HEADROOM
 
-    def shared(bound: str) -> str:
-        # Pairs exist only where the extents of both layers overlap.
+    def extent(bound: str) -> str:
         inner, outer = ("greatest", "min") if bound.endswith("min") else ("least", "max")
-        sides = [f"{outer}(IF({side}, {bound}, NULL))" for side in ("_left", "NOT _left")]
-        return f"{inner}({', '.join(sides)}) AS {bound}"
+        per_layer = ", ".join(f"{outer}(IF({side}, {bound}, NULL))" for side in ("_left", "!_left"))
+        return f"{outer}({bound}) AS {bound}" if cell else f"{inner}({per_layer}) AS {bound}"
 
     totals = [
         "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
@@ -111,7 +126,7 @@ def _propose_splits(rows: DataFrame, cell: list[str], min_cells: int) -> DataFra
         f"greatest(sum(_bytes) / {double(target_bytes)}, {min_cells}) AS _cells",
         "sum(_bytes * (_xmax - _xmin + _ymax - _ymin)) / sum(_bytes) AS _mean_span",
         "sum(_bytes * (_xmax - _xmin) * (_ymax - _ymin)) / sum(_bytes) AS _mean_area",
-        *map(shared, BOX_COLUMNS),
+        *map(extent, BOX_COLUMNS),
     ]
     width, height = "greatest(_xmax - _xmin, 0)", "greatest(_ymax - _ymin, 0)"
     smallest_sizes = [
@@ -125,38 +140,41 @@ def _propose_splits(rows: DataFrame, cell: list[str], min_cells: int) -> DataFra
         f"greatest(abs(_xmin), abs(_ymin), abs(_xmax), abs(_ymax), 1e-100) / {2**40}",
     ]
     size = f"power(2, least(1000, ceil(log2(greatest({', '.join(smallest_sizes)})))))"
-    ranges = [f"floor({b} / _new_size) AS {name}" for b, name in zip(BOX_COLUMNS, _SPLIT_COLUMNS[1:])]
-    return (
-        rows.groupBy(cell)
-        .agg(*map(F.expr, totals))
-        .selectExpr("*", f"{size} AS _new_size")
-        .selectExpr(*cell, "_left_bytes", "_right_bytes", "_new_size", *ranges)
-    )
+    limits = (f"floor({b} / _new_size) {name}" for b, name in zip(BOX_COLUMNS, _SPLIT_COLUMNS[1:]))
+    measured = rows.groupBy(cell).agg(*map(F.expr, totals))
+    return measured.selectExpr("*", f"{size} AS _new_size", *limits)
 
 
 def _clipped(placed: DataFrame) -> DataFrame:
     """The same rows with each box cut down to its cell."""
-    return placed.selectExpr(
-        *CELL_COLUMNS,
-        "_left",
-        "_bytes",
-        "greatest(_xmin, _column * _size) AS _xmin",
-        "greatest(_ymin, _row * _size) AS _ymin",
-        "least(_xmax, (_column + 1) * _size) AS _xmax",
-        "least(_ymax, (_row + 1) * _size) AS _ymax",
+    clipped = (
+        f"least(greatest({bound}, {index} * _size), ({index} + 1) * _size) AS {bound}"
+        for bound, index in zip(BOX_COLUMNS, ["_column", "_row"] * 2)
     )
+    return placed.selectExpr(*CELL_COLUMNS, "_left", "_bytes", *clipped)
 
 
-def _descend(rows: DataFrame) -> DataFrame:
-    """Move each row into those cells of its split that its box reaches."""
-
-    def reached(axis: str, first: str, last: str) -> str:
-        first = f"greatest({first}, floor(_{axis}min / _new_size))"
-        return integers(first, f"least({last}, floor(_{axis}max / _new_size))")
-
-    return (
-        rows.drop(*CELL_COLUMNS)
-        .selectExpr("*", "_new_size AS _size", f"explode({reached('x', '_west', '_east')}) _column")
-        .selectExpr("*", f"explode({reached('y', '_south', '_north')}) AS _row")
-        .drop(*_SPLIT_COLUMNS)
+def _nested(splits: DataFrame) -> DataFrame:
+    """Keep each split within its cell, whose east and north sides belong to the neighbours."""
+    limits = (
+        f"least({limit}, bigint(({index} + 1) * (_size / _new_size)) - 1) AS {limit}"
+        for limit, index in zip(_SPLIT_COLUMNS[1:], ["_column", "_row"] * 2)
     )
+    return splits.selectExpr(*CELL_COLUMNS, "_new_size", *limits)
+
+
+def _descend(rows: DataFrame, size: str, west: str, south: str, east: str, north: str) -> DataFrame:
+    """Move each row into the cells of a split. Its outermost cells take all that lies beyond."""
+    rows = rows.drop(*CELL_COLUMNS)
+    for axis, index, low, high in (("x", "_column", west, east), ("y", "_row", south, north)):
+        first, last = (
+            f"least({high}, greatest({low}, floor(_{axis}{end} / {size})))"
+            for end in ("min", "max")
+        )
+        rows = rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_{axis}, {index})")
+    return rows.selectExpr(
+        "* EXCEPT (_x, _y, _starts_x, _starts_y)",
+        f"{size} AS _size",
+        "_starts_x AND _x = 0 AS _starts_x",
+        "_starts_y AND _y = 0 AS _starts_y",
+    ).drop(*_SPLIT_COLUMNS)

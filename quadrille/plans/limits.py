@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _WORD_BYTES = 8
@@ -19,7 +18,7 @@ class Limits:
     broadcast_bytes: int = 64 << 20
     """Most data that is copied to every executor."""
 
-    cell_bytes: int = 64 << 20
+    cell_bytes: int = 128 << 20
     """Most data in one cell of a spatial join; fuller cells are split."""
 
     task_rows: int = 2_000_000
@@ -35,10 +34,9 @@ class Limits:
         return cls(**{name: int(value) for name, value in given.items() if value is not None})
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The memory that each row of ``frame`` takes, nested and variable-length values included."""
-    sizes = [_bytes_sql(quoted(field.name), field.dataType) for field in frame.schema]
-    return F.expr(" + ".join(sizes))
+def row_bytes_sql(frame: DataFrame) -> str:
+    """SQL for the memory that a row of ``frame`` takes, nested and long values included."""
+    return " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in frame.schema)
 
 
 def quoted(name: str) -> str:

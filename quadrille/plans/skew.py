@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from quadrille.plans.limits import Limits, quoted
 from quadrille.plans.stages import materialize
 
+_NARROW_ROW_BYTES = 128
+
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that spreads each hot key over as many tasks as its pairs need.
@@ -22,8 +24,9 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     if left.isStreaming or right.isStreaming:
         return left.join(right, keys)
     hot = materialize(_hot_keys(left, right, keys))
-    if hot.isEmpty():
+    if not (hot_count := hot.count()):
         return left.join(right, keys)
+    hot = broadcast_if_few(hot, hot_count)
     left = _sliced(left, hot, keys, own="_left", other="_right")
     right = _sliced(right, hot, keys, own="_right", other="_left")
     slices = ["_left_slice", "_right_slice"]
@@ -42,10 +45,10 @@ def salt(frame: DataFrame, buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(buckets))
 
 
-def broadcast_if_small(frame: DataFrame, size_in_bytes: float) -> DataFrame:
-    """Mark ``frame`` for broadcasting if its measured size is within the limit."""
-    small = size_in_bytes <= Limits.of(frame.sparkSession).broadcast_bytes
-    return F.broadcast(frame) if small else frame
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcasting, if that many ``rows`` fit."""
+    fits = rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
+    return F.broadcast(narrow) if fits else narrow
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,7 +74,7 @@ def _sliced(side: DataFrame, hot: DataFrame, keys: list[str], own: str, other: s
     own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (own, other))
     return (
         side.withColumn(f"{own}_slice", salt(side, 1 << 30))
-        .join(broadcast_if_small(hot, 128 * hot.count()), keys, "left")
+        .join(hot, keys, "left")
         .withColumn(f"{own}_slice", F.col(f"{own}_slice") % own_slices)
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
         .drop("_left_slices", "_right_slices")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which all executors reach.
@@ -50,14 +52,14 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has too few splits to keep the cluster busy."""
+    """Scatter the rows of a scan whose splits would leave most of the cluster idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, scan[0])
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows as a table that lives in the plan, so reading it starts no Python worker."""
     schema = T.StructType.fromDDL(columns)
     named = [dict(zip(schema.names, row)) for row in rows]

@@ -2,12 +2,12 @@
 
 import struct
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadrille.functions.colors import CHANNELS
 from quadrille.functions.expressions import ColumnOrName, apply_formula
@@ -17,7 +17,6 @@ MAX_TILE_PIXELS = 4096 * 4096
 BASE64_SQL = r"replace(base64(image), '\r\n', '')"
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_IMAGE_COLUMNS = "tile_x int, tile_y int, width int, height int, png binary"
 
 
 def render(
@@ -26,7 +25,7 @@ def render(
     """Cut a map into ``columns`` by ``rows`` tiles and draw each one, blank tiles included.
 
     ``pixels`` has ``px``, ``py`` and the four colour channels, at most one row per pixel; all
-    other pixels are transparent. The result has ``tile_x``, ``tile_y``, a size and ``png``.
+    other pixels are transparent. The result has ``tile_x``, ``tile_y`` and ``png``.
     """
     if width % columns or height % rows:
         raise ValueError(f"{width} x {height} pixels do not divide into {columns} x {rows} tiles")
@@ -34,25 +33,27 @@ def render(
     if width * height > MAX_TILE_PIXELS:
         raise ValueError(f"a tile of {width} x {height} pixels is too large; use more tiles")
 
-    def draw(key: tuple, tile: pa.Table) -> pa.Table:
-        tile = tile.drop_null()
-        image = np.zeros(width * height, ">u4")
-        image[tile["offset"].to_numpy()] = tile["rgba"].to_numpy()
-        numbers = [pa.array([n], pa.int32()) for n in (*(k.as_py() for k in key), width, height)]
-        png = encode_png(image.view(np.uint8).reshape(height, width, 4))
-        return pa.table([*numbers, [png]], ["tile_x", "tile_y", "width", "height", "png"])
-
+    def draw(tiles: pa.Array) -> pa.Array:
+        images = []
+        for tile in tiles:
+            offset, rgba = np.divmod(tile.values.to_numpy(), 2**32)
+            image = np.zeros(width * height, ">u4")
+            image[offset] = rgba
+            images.append(encode_png(image.view(np.uint8).reshape(height, width, len(CHANNELS))))
+        return pa.array(images, pa.binary())
+
+    # One integer per pixel holds its place in the tile, followed by its four channel bytes.
+    packed = f"bigint(py % {height} * {width} + px % {width})"
+    for channel in CHANNELS:
+        packed = f"({packed} * 256 + {channel})"
     painted = pixels.selectExpr(
-        f"int(px DIV {width}) AS tile_x",
-        f"int(py DIV {height}) AS tile_y",
-        f"py % {height} * {width} + px % {width} AS offset",
-        " + ".join(f"{name} * {256 ** (3 - k)}L" for k, name in enumerate(CHANNELS)) + " AS rgba",
+        f"int(px DIV {width}) AS tile_x", f"int(py DIV {height}) AS tile_y", f"{packed} AS pixel"
     )
     every_tile = pixels.sparkSession.range(columns * rows, numPartitions=1).selectExpr(
-        f"int(id % {columns}) AS tile_x", f"int(id DIV {columns}) AS tile_y"
+        f"int(id % {columns})", f"int(id DIV {columns})", "NULL"
     )
-    tiles = painted.unionByName(every_tile, allowMissingColumns=True).groupBy("tile_x", "tile_y")
-    return tiles.applyInArrow(draw, _IMAGE_COLUMNS)
+    tiles = painted.union(every_tile).groupBy("tile_x", "tile_y")
+    return tiles.agg(F.arrow_udf(draw, T.BinaryType())(F.collect_list("pixel")).alias("png"))
 
 
 def save_image(image: DataFrame, path: str) -> None:
@@ -88,11 +89,10 @@ def encode_png(image: np.ndarray) -> bytes:
 
 
 def _save(images: DataFrame, location: Column) -> None:
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, png in zip(*batch.columns):
-                replace_file(path.as_py(), png.as_py())
-            yield batch.select(["location"])
+    def write(locations: pa.Array, contents: pa.Array) -> pa.Array:
+        for path, content in zip(locations, contents):
+            replace_file(path.as_py(), content.as_py())
+        return locations
 
-    saved = images.select(location.alias("location"), "png").mapInArrow(write, "location string")
+    saved = images.select(F.arrow_udf(write, T.StringType())(location, "png"))
     saved.write.format("noop").mode("append").save()

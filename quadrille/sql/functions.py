@@ -1,9 +1,14 @@
 """Makes the geometry, raster and map operations callable from SQL.
 
-Most are SQL functions, which Spark inlines and optimises like any other expression. Spark does
-not allow those directly inside ``explode`` or ``ORDER BY``; compute the value in a subquery.
+Where possible they are SQL functions, which Spark inlines and optimises like any other
+expression. The rest are Arrow functions.
+
+Spark 4.1 restricts SQL functions: they cannot stand in ``ORDER BY``, nor inside ``explode``
+(``spatial_sql`` lifts that), and a subquery that is passed to one must read a view, not a CTE.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,106 +16,98 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quadrille.functions import geometry, measures, predicates, raster
 from quadrille.functions.colors import CHANNELS, NAMED_COLORS
-from quadrille.functions.expressions import let
-from quadrille.functions.geometry import GEOMETRY, WKT_SQL, decode_wkb, encode_wkb
-from quadrille.functions.measures import AREA_SQL, CENTROID_SQL
 from quadrille.functions.pixels import Canvas
-from quadrille.functions.predicates import PREDICATES, measure_rows, relate_rows, rows_within
-from quadrille.functions.raster import GEOREFERENCE_SQL, METADATA_SQL, RASTER, TILE_WINDOW
 from quadrille.kernels.shapes import BOUNDS, POINT, POLYGON
 from quadrille.sources.geotiff import decode_whole
 from quadrille.sources.images import BASE64_SQL, encode_png
 
-_SHAPE, _RASTER = GEOMETRY.simpleString(), RASTER.simpleString()
+_SHAPE, _RASTER = geometry.GEOMETRY.simpleString(), raster.RASTER.simpleString()
+
+
+class SqlFunction(NamedTuple):
+    """A function's SQL body and its parameters, as a mapping from name to type."""
+
+    body: str
+    parameters: dict[str, str]
 
 
 def register_functions(spark: SparkSession) -> None:
     """Define the ``ST_`` and ``RS_`` functions on a session. Their names work in any case."""
-    definitions = _sql_functions()
-    last_name = definitions[-1][0].partition("(")[0]
-    if spark.catalog.functionExists(last_name):
+    if spark.catalog.functionExists(next(reversed(SQL_FUNCTIONS))):
         return
-    for name, function, result in (
-        ("ST_GeomFromWKB", decode_wkb, GEOMETRY),
-        ("ST_AsBinary", encode_wkb, T.BinaryType()),
-        ("ST_Relation", relate_rows, T.StringType()),
-        ("ST_Distance", measure_rows, T.DoubleType()),
-        ("ST_DWithin", rows_within, T.BooleanType()),
-        ("RS_FromGeoTiff", decode_whole, RASTER),
-        ("ST_Envelope_Aggr", _envelope_of_group, GEOMETRY),
-        ("ST_Render", _image_of_group, T.BinaryType()),
-    ):
+    for name, (function, result) in ARROW_FUNCTIONS.items():
         spark.udf.register(name, F.arrow_udf(function, result))
-    for signature, body in definitions:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-
-
-def _sql_functions() -> list[tuple[str, str]]:
-    west, south, east, north = "least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"
-    ring = [(west, south), (west, north), (east, north), (east, south), (west, south)]
-    rectangle = _shape(POLYGON, (west, south, east, north), ring, unless_null="x1 + y1 + x2 + y2")
-    predicates = [
-        (f"ST_{name}(a {_SHAPE}, b {_SHAPE})", f"ST_Relation(a, b) IN ({str(list(names))[1:-1]})")
-        for name, names in PREDICATES.items()
-    ]
-    return [
-        ("ST_Point(x double, y double)", _point("x", "y")),
-        ("ST_PolygonFromEnvelope(x1 double, y1 double, x2 double, y2 double)", rectangle),
-        *predicates,
-        (f"ST_Area(shape {_SHAPE})", AREA_SQL),
-        (f"ST_Centroid(shape {_SHAPE})", let("c", CENTROID_SQL, _point("c.x", "c.y"))),
-        (f"ST_AsText(shape {_SHAPE})", WKT_SQL),
-        (f"RS_Metadata(raster {_RASTER})", METADATA_SQL),
-        (f"RS_GeoReference(raster {_RASTER})", GEOREFERENCE_SQL),
-        (f"RS_NumBands(raster {_RASTER})", "array_size(raster.bands)"),
-        (f"RS_AddBand(raster {_RASTER}, source {_RASTER}, band_no int DEFAULT 1)", _add_band()),
-        (f"ST_Pixelize(shape {_SHAPE}, width int, height int, extent {_SHAPE})", _pixelize()),
-        ("ST_Colorize(weight double, max_weight double, color string DEFAULT 'red')", _colorize()),
-        ("ST_EncodeImage(image binary)", BASE64_SQL),
-    ]
-
-
-def _shape(kind: int, bounds: tuple[str, ...], path: list[tuple[str, str]], unless_null: str) -> str:
+    for name, (body, parameters) in SQL_FUNCTIONS.items():
+        declared = ", ".join(map(" ".join, parameters.items()))
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({declared}) RETURN {body}")
+
+
+def _function(body: str, **parameters: str) -> SqlFunction:
+    return SqlFunction(body, parameters)
+
+
+def _constructor(kind: int, bounds: list[str], path: list[tuple], *numbers: str) -> SqlFunction:
     bbox = ", ".join(f"'{name}', {value}" for name, value in zip(BOUNDS, bounds))
     vertices = ", ".join(f"named_struct('x', {x}, 'y', {y})" for x, y in path)
-    return f"""IF({unless_null} IS NULL, NULL, named_struct(
-        'kind', {kind}Y, 'bbox', named_struct({bbox}), 'coords', array(array(array({vertices})))))"""
+    body = f"""IF({" + ".join(numbers)} IS NULL, CAST(NULL AS {_SHAPE}), named_struct(
+        'kind', {kind}Y,
+        'bbox', named_struct({bbox}),
+        'coords', array(array(array({vertices})))))"""
+    return SqlFunction(body, dict.fromkeys(numbers, "double"))
+
+
+def _rectangle() -> SqlFunction:
+    bounds = ["least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)"]
+    return _constructor(POLYGON, bounds, geometry.ring_around(*bounds), "x1", "y1", "x2", "y2")
 
 
-def _point(x: str, y: str) -> str:
-    return _shape(POINT, (x, y, x, y), [(x, y)], unless_null=f"{x} + {y}")
+def _predicate(name: str) -> SqlFunction:
+    relations = ", ".join(f"'{relation}'" for relation in predicates.relations_of(name))
+    return _function(f"ST_Relation(a, b) IN ({relations})", a=_SHAPE, b=_SHAPE)
 
 
-def _add_band() -> str:
-    fits = " AND ".join(f"raster.{f} = source.{f}" for f in ("width", "height", *TILE_WINDOW))
-    kept = ", ".join(f"'{name}', raster.{name}" for name in RASTER.names if name != "bands")
+def _add_band() -> SqlFunction:
+    grid = ("width", "height", *raster.TILE_WINDOW)
+    fits = " AND ".join(f"raster.{name} = source.{name}" for name in grid)
+    kept = ", ".join(f"'{name}', raster.{name}" for name in raster.RASTER.names if name != "bands")
     bands = "array_append(raster.bands, element_at(source.bands, band_no))"
-    return f"""CASE WHEN {fits} THEN named_struct({kept}, 'bands', {bands})
-        WHEN NOT ({fits}) THEN raise_error('cannot add a band from a raster of another size') END"""
+    body = f"""CASE WHEN {fits} THEN named_struct({kept}, 'bands', {bands})
+                    WHEN NOT ({fits}) THEN raise_error('{raster.SIZE_MISMATCH}') END"""
+    return _function(body, raster=_RASTER, source=_RASTER, band_no="int")
 
 
-def _pixelize() -> str:
+def _pixelize() -> SqlFunction:
+    def pixel(px: str, py: str) -> str:
+        return f"named_struct('px', {px}, 'py', {py}, 'width', width, 'height', height)"
+
     canvas = Canvas(*(f"extent.bbox.{bound}" for bound in BOUNDS), "width", "height")
-    return f"""transform({canvas.outline("shape")}, n -> named_struct(
-        'px', int(n % width), 'py', int(n DIV width), 'width', width, 'height', height))"""
+    corner = "shape.bbox.xmin", "shape.bbox.ymin"
+    numbered = pixel("int(n % width)", "int(n DIV width)")
+    body = f"""IF(shape.kind = {POINT} AND {canvas.shows(*corner)},
+                  array({pixel(*canvas.pixel(*corner))}),
+                  transform({canvas.outline("shape")}, n -> {numbered}))"""
+    return _function(body, shape=_SHAPE, width="int", height="int", extent=_SHAPE)
 
 
-def _colorize() -> str:
+def _colorize() -> SqlFunction:
+    """A shade between black, for no weight, and the named colour, for the largest weight."""
     shades = ", ".join(f"'{name}', array{rgb}" for name, rgb in NAMED_COLORS.items())
     shade = f"coalesce(map({shades})[lower(color)], raise_error('unknown colour: ' || color))"
     level = "floor(255 * weight / max_weight)"
-    mixed = (f"'{name}', int({shade}[{k}] * {level} DIV 255)" for k, name in enumerate(CHANNELS[:3]))
-    return f"named_struct({', '.join(mixed)}, 'alpha', 255)"
+    mixed = (f"'{CHANNELS[k]}', int({shade}[{k}] * {level} DIV 255)" for k in range(3))
+    body = f"named_struct({', '.join(mixed)}, 'alpha', 255)"
+    return _function(body, weight="double", max_weight="double", color="string")
 
 
 def _envelope_of_group(shapes: pa.Array) -> dict:
     """Spark gives a Python aggregate its whole group; ``spatial_sql`` uses min and max instead."""
     extremes = (pc.min, pc.min, pc.max, pc.max)
     bounds = [f(column).as_py() for f, column in zip(extremes, shapes.flatten()[1].flatten())]
-    xmin, ymin, xmax, ymax = bounds
-    ring = [(xmin, ymin), (xmin, ymax), (xmax, ymax), (xmax, ymin), (xmin, ymin)]
-    return None if xmin is None else {"kind": POLYGON, "bbox": tuple(bounds), "coords": [[ring]]}
+    ring = [{"x": x, "y": y} for x, y in geometry.ring_around(*bounds)]
+    shape = {"kind": POLYGON, "bbox": dict(zip(BOUNDS, bounds)), "coords": [[ring]]}
+    return None if None in bounds else shape
 
 
 def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
@@ -122,3 +119,32 @@ def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
     image = np.zeros((height[0], width[0], len(CHANNELS)), np.uint8)
     image[py, px] = np.column_stack(channels)
     return encode_png(image)
+
+
+ARROW_FUNCTIONS = {
+    "ST_GeomFromWKB": (geometry.decode_wkb, geometry.GEOMETRY),
+    "ST_AsBinary": (geometry.encode_wkb, T.BinaryType()),
+    "ST_Area": (measures.measure_areas, T.DoubleType()),
+    "ST_CentroidXY": (measures.find_centroids, geometry.POSITION),
+    "ST_Relation": (predicates.relate_rows, T.StringType()),
+    "ST_Distance": (predicates.measure_rows, T.DoubleType()),
+    "ST_DWithin": (predicates.rows_within, T.BooleanType()),
+    "ST_Envelope_Aggr": (_envelope_of_group, geometry.GEOMETRY),
+    "RS_FromGeoTiff": (decode_whole, raster.RASTER),
+    "ST_Render": (_image_of_group, T.BinaryType()),
+}
+
+SQL_FUNCTIONS = {
+    "ST_Point": _constructor(POINT, ["x", "y", "x", "y"], [("x", "y")], "x", "y"),
+    "ST_PolygonFromEnvelope": _rectangle(),
+    **{f"ST_{name.title()}": _predicate(name) for name in predicates.PREDICATES},
+    "ST_Centroid": _function("ST_Point(ST_CentroidXY(a).x, ST_CentroidXY(a).y)", a=_SHAPE),
+    "ST_AsText": _function(geometry.WKT_SQL, shape=_SHAPE),
+    "RS_Metadata": _function(raster.METADATA_SQL, raster=_RASTER),
+    "RS_GeoReference": _function(raster.GEOREFERENCE_SQL, raster=_RASTER),
+    "RS_NumBands": _function("array_size(raster.bands)", raster=_RASTER),
+    "RS_AddBand": _add_band(),
+    "ST_Pixelize": _pixelize(),
+    "ST_Colorize": _colorize(),
+    "ST_EncodeImage": _function(BASE64_SQL, image="binary"),
+}

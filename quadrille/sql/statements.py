@@ -1,8 +1,8 @@
-"""Runs SQL whose joins have a spatial condition.
+"""Runs SQL statements that plain Spark would run badly or not at all.
 
 Spark can evaluate ``a JOIN b ON ST_Touches(..)`` only by comparing every pair of rows. Such a
 join between two views is therefore computed by the spatial join operator and put in place of
-the two views. Everything else in the statement goes to Spark as it was written.
+the two views. Everything else in the statement is left to Spark.
 """
 
 import io
@@ -14,35 +14,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.expressions import let
 from quadrille.functions.predicates import PREDICATES
 from quadrille.operators.spatial_join import distance_join, spatial_join
 from quadrille.plans.limits import quoted
-from quadrille.sql.functions import register_functions
+from quadrille.sql.functions import SQL_FUNCTIONS, register_functions
+from quadrille.sql.text import clause_end, code_only, outermost, split
 
-_VIEW = r"([\w.]+)(?:\s+(?:AS\s+)?(?!(?:JOIN|INNER|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL|CROSS)\b)(\w+))?"
-_JOIN = re.compile(rf"\bFROM\s+{_VIEW}(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+){_VIEW}\s+(ON|WHERE)\b", re.I)
+_JOIN_WORD = r"(?:JOIN|INNER|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL|CROSS)\b"
+_VIEW = rf"([\w.]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORD})(\w+))?"
+_JOIN = re.compile(rf"(?i)\bFROM\s+{_VIEW}(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+){_VIEW}\s+(ON|WHERE)\b")
 _NUMBER = r"\s*(\d*\.?\d+(?:e[+-]?\d+)?)\s*"
-_CONDITION = re.compile(
-    rf"\s*ST_(\w+)\s*\(\s*([\w.]+)\s*,\s*([\w.]+)\s*(?:,{_NUMBER})?\)\s*(?:(<=?){_NUMBER})?", re.I
+_SPATIAL_TERM = re.compile(
+    rf"(?i)\s*ST_(\w+)\s*\(\s*([\w.]+)\s*,\s*([\w.]+)\s*(?:,{_NUMBER})?\)\s*(?:(<=?){_NUMBER})?"
 )
-_CLAUSE_END = re.compile(
-    r"\b(?:WHERE|GROUP|HAVING|WINDOW|ORDER|SORT|LIMIT|UNION|INTERSECT|EXCEPT)\b|[);]|\Z", re.I
-)
-_TEXT_OR_COMMENT = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/""", re.S)
-_ENVELOPE = re.compile(r"\bST_Envelope_Aggr\s*\(", re.I)
-
+_ENVELOPE_CALL = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
+_EXPLODE_CALL = re.compile(r"(?i)\b(?:pos)?explode(?:_outer)?\s*\(")
+_SQL_FUNCTION_CALL = re.compile(rf"(?i)\b({'|'.join(SQL_FUNCTIONS)})\s*\(")
 
-class _View(NamedTuple):
-    alias: str
-    rows: DataFrame
 
-    def column(self, name: str) -> str | None:
-        """The view's column that a plain or qualified name means, if any."""
-        meanings = {spelling.lower(): c for c in self.rows.columns for spelling in (c, f"{self.alias}.{c}")}
-        return meanings.get(name.lower())
-
-
-def spatial_sql(spark: SparkSession, statement: str, *, allow_cross_join: bool = False) -> DataFrame:
+def spatial_sql(
+    spark: SparkSession, statement: str, *, allow_cross_join: bool = False
+) -> DataFrame:
     """Like ``spark.sql``, with the spatial functions defined and spatial joins that scale.
 
     A join is recognised if it is an inner or comma join of two views, and one of the terms that
@@ -50,14 +43,13 @@ def spatial_sql(spark: SparkSession, statement: str, *, allow_cross_join: bool =
     over a geometry column of each. A query that would still compare all pairs is refused.
     """
     register_functions(spark)
-    statement = _expand_envelopes(statement)
+    statement = _inline_in_generators(_expand_envelopes(statement))
     with ExitStack() as cleanup:
         searched = 0
-        while join := _JOIN.search(_code(statement), searched):
+        while join := _JOIN.search(code_only(statement), searched):
             name = f"spatial_pairs_{uuid.uuid4().hex}"
-            statement = _replace_join(spark, statement, join, name)
-            searched = max(join.end(), statement.find(name)) if name not in statement else statement.find(name)
-            if not re.match(r"\s*CREATE\b", _code(statement), re.I):
+            statement, searched = _replace_join(spark, statement, join, name), join.start() + 1
+            if not re.match(r"\s*CREATE\b", join.string, re.I):
                 cleanup.callback(spark.catalog.dropTempView, name)
         result = spark.sql(statement)
     if not allow_cross_join and _compares_all_pairs(result):
@@ -65,96 +57,107 @@ def spatial_sql(spark: SparkSession, statement: str, *, allow_cross_join: bool =
     return result
 
 
+class _View(NamedTuple):
+    alias: str
+    rows: DataFrame
+
+    def column(self, name: str) -> str | None:
+        """The view's column that a plain or qualified name means, if any."""
+        plain = name.lower().removeprefix(f"{self.alias.lower()}.")
+        return next((column for column in self.rows.columns if column.lower() == plain), None)
+
+    def as_layer(self, shape: str, used_in: str) -> DataFrame:
+        """The named shape, and one struct with the columns that the code ``used_in`` may need."""
+        everything = re.search(r"(?:\bSELECT|\bDISTINCT|[,.])\s*\*", used_in, re.I)
+        used = [quoted(c) for c in self.rows.columns if everything or c.lower() in used_in.lower()]
+        packed = F.struct(used or [F.lit(0).alias("_unused")]).alias(f"_{self.alias}")
+        return self.rows.select(packed, F.col(self.column(shape)).alias("geometry"))
+
+
 def _replace_join(spark: SparkSession, statement: str, join: re.Match, name: str) -> str:
-    """Define the join's pairs as the view ``name``, and make the statement read from it."""
-    code = _code(statement)
+    """If the join is spatial, define its pairs as the view ``name`` and read from that."""
+    code, end = join.string, clause_end(join.string, join.end())
     first, first_alias, second, second_alias, keyword = join.groups()
-    end = _clause_end(code, join.end())
-    condition = _outermost(code[join.end() : end])
-    shadowed = re.search(rf"\b(?:{re.escape(first)}|{re.escape(second)})\s+AS\s*\(", code, re.I)
-    if shadowed or re.search(r"\b(?:OR|CASE|JOIN)\b|,", condition, re.I):
+    is_local_name = re.search(rf"\b(?:{re.escape(first)}|{re.escape(second)})\s+AS\s*\(", code, re.I)
+    if is_local_name or re.search(r"\b(?:OR|CASE|JOIN)\b|,", outermost(code[join.end() : end]), re.I):
         return statement
     views = [
         _View(alias or view.rpartition(".")[2], spark.table(view))
         for view, alias in ((first, first_alias), (second, second_alias))
     ]
-    for term in re.finditer(r"(?:^|\bAND\b)(.*?)(?=\bAND\b|\Z)", condition, re.I | re.S):
-        start, stop = (join.end() + at for at in term.span(1))
-        call = _CONDITION.fullmatch(code, start, stop)
-        pairs = call and _pairs(views, call, used_in=code[:start] + code[stop:])
+    for term in split(code, join.end(), r"\bAND\b"):
+        pairs = _pairs(views, code[term], used_in=code[: term.start] + code[term.stop :])
         if pairs is None:
             continue
         pairs.createTempView(name)
         rest = statement[end:]
-        if keyword.upper() == "ON" and code[end : end + 5].upper() == "WHERE":
-            filter_end = _clause_end(code, end + 5)
-            rest = f" AND ({statement[end + 5 : filter_end]}\n) {statement[filter_end:]}"
+        if keyword.upper() == "ON" and (where := re.compile("(?i)WHERE").match(code, end)):
+            filter_end = clause_end(code, where.end())
+            rest = f" AND ({statement[where.end() : filter_end]}\n) {statement[filter_end:]}"
         unpacked = " ".join(f"LATERAL VIEW inline(array(_{v.alias})) {v.alias}" for v in views)
-        others = f"{statement[join.end() : start]} TRUE {statement[stop:end]}"
+        other_terms = f"{statement[join.end() : term.start]} TRUE {statement[term.stop : end]}"
         head = _expand_star(statement[: join.start()], views)
-        return f"{head}FROM {name} {unpacked} WHERE {others}{rest}"
+        return f"{head}FROM {name} {unpacked} WHERE {other_terms}{rest}"
     return statement
 
 
-def _pairs(views: list[_View], call: re.Match, used_in: str) -> DataFrame | None:
-    """The matching rows, as one struct per view with the columns that the statement uses."""
+def _pairs(views: list[_View], term: str, used_in: str) -> DataFrame | None:
+    """The pairs of rows that satisfy a term, if that is a spatial condition between the views."""
+    if not (call := _SPATIAL_TERM.fullmatch(term)):
+        return None
     function, a, b, reach, comparison, bound = call.groups()
     orders = [(v, w) for v, w in (views, views[::-1]) if v.column(a) and w.column(b)]
     if len(orders) != 1:
         return None
-    everything = re.search(r"(?:\bSELECT|\bDISTINCT|[,.])\s*\*", used_in, re.I)
-    sides = []
-    for view, shape in zip(orders[0], (a, b)):
-        used = [quoted(c) for c in view.rows.columns if everything or c.lower() in used_in.lower()]
-        packed = F.struct(*used or [F.lit(0).alias("_unused")]).alias(f"_{view.alias}")
-        sides.append(view.rows.select(packed, F.col(view.column(shape)).alias("geometry")))
+    sides = [view.as_layer(shape, used_in) for view, shape in zip(orders[0], (a, b))]
     match function.lower(), reach, comparison:
         case "dwithin", str(), None:
-            pairs = distance_join(*sides, float(reach))
+            return distance_join(*sides, float(reach)).drop("distance")
         case "distance", None, str():
-            pairs = distance_join(*sides, float(bound), inclusive=comparison == "<=")
+            return distance_join(*sides, float(bound), inclusive="=" in comparison).drop("distance")
         case predicate, None, None if predicate in PREDICATES:
-            pairs = spatial_join(*sides, predicate)
-        case _:
-            return None
-    return pairs.drop("distance")
+            return spatial_join(*sides, predicate)
+    return None
 
 
 def _expand_star(head: str, views: list[_View]) -> str:
     """Spell out a ``*`` in the select list that ``head`` ends with."""
-    mirrored = str.maketrans("()", ")(")
-    visible = _outermost(_code(head)[::-1].translate(mirrored))[::-1]
-    select = [found.start() for found in re.finditer(r"\bSELECT\b", visible, re.I)]
-    star = select and re.compile(r"(?:SELECT|DISTINCT|,)\s*\*", re.I).search(visible, select[-1])
-    if not star:
+    star = r"(?is)(?:\bSELECT|\bDISTINCT|,)\s*(\*)(?!.*\bSELECT\b)"
+    if not (found := re.search(star, outermost(code_only(head)))):
         return head
-    return f"{head[: star.end() - 1]} {', '.join(f'{v.alias}.*' for v in views)}{head[star.end() :]}"
+    columns = ", ".join(f"{view.alias}.*" for view in views)
+    return f"{head[: found.start(1)]} {columns}{head[found.end(1) :]}"
 
 
 def _expand_envelopes(statement: str) -> str:
     """Write the bounding aggregate with min and max, which Spark combines before the shuffle."""
-    while call := _ENVELOPE.search(code := _code(statement)):
-        end = _clause_end(code, call.end())
+    while call := _ENVELOPE_CALL.search(code_only(statement)):
+        end = clause_end(call.string, call.end())
         bbox = f"({statement[call.end() : end]}).bbox"
         bounds = f"min({bbox}.xmin), min({bbox}.ymin), max({bbox}.xmax), max({bbox}.ymax)"
         statement = f"{statement[: call.start()]}ST_PolygonFromEnvelope({bounds}{statement[end:]}"
     return statement
 
 
-def _code(statement: str) -> str:
-    """The statement with spaces in place of its strings and comments."""
-    return _TEXT_OR_COMMENT.sub(lambda found: " " * len(found[0]), statement)
-
-
-def _outermost(code: str) -> str:
-    """The code with spaces in place of everything that is in brackets."""
-    while (flatter := re.sub(r"\([^()]*\)", lambda found: " " * len(found[0]), code)) != code:
-        code = flatter
-    return code
+def _inline_in_generators(statement: str) -> str:
+    """Write out the SQL functions inside ``explode``, where Spark does not accept them."""
+    code = code_only(statement)
+    exploded = [range(g.end(), clause_end(code, g.end())) for g in _EXPLODE_CALL.finditer(code)]
+    for call in _SQL_FUNCTION_CALL.finditer(code):
+        if any(call.start() in span for span in exploded):
+            end = clause_end(code, call.end())
+            body = _inlined(call[1], [statement[at] for at in split(code, call.end(), ",")])
+            return _inline_in_generators(statement[: call.start()] + body + statement[end + 1 :])
+    return statement
 
 
-def _clause_end(code: str, start: int) -> int:
-    return start + _CLAUSE_END.search(_outermost(code[start:])).start()
+def _inlined(function: str, arguments: list[str]) -> str:
+    body, parameters = next(f for n, f in SQL_FUNCTIONS.items() if n.lower() == function.lower())
+    values = []
+    for (name, kind), argument in zip(parameters.items(), arguments, strict=True):
+        values.append(f"CAST({argument} AS {kind}) AS {name}")
+        body = let(name, f"_given.{name}", body)
+    return let("_given", f"struct({', '.join(values)})", body)
 
 
 def _compares_all_pairs(query: DataFrame) -> bool:

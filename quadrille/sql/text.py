@@ -1,0 +1,40 @@
+"""Finds things in SQL text without being misled by strings, comments or brackets.
+
+The functions blank out what should not be searched, so positions stay valid in the original.
+"""
+
+import re
+
+_TEXT_OR_COMMENT = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/""", re.S)
+_INNERMOST_BRACKETS = re.compile(r"\([^()]*\)")
+_CLAUSE_END = re.compile(
+    r"\b(?:WHERE|GROUP|HAVING|WINDOW|ORDER|SORT|LIMIT|UNION|INTERSECT|EXCEPT)\b|[);]|\Z", re.I
+)
+
+
+def code_only(statement: str) -> str:
+    """The statement without its strings and comments."""
+    return _TEXT_OR_COMMENT.sub(_blank, statement)
+
+
+def outermost(code: str) -> str:
+    """The code without anything that is in a closed pair of brackets."""
+    while (flatter := _INNERMOST_BRACKETS.sub(_blank, code)) != code:
+        code = flatter
+    return code
+
+
+def clause_end(code: str, start: int) -> int:
+    """Where the clause or argument list that goes on at ``start`` ends."""
+    return start + _CLAUSE_END.search(outermost(code[start:])).start()
+
+
+def split(code: str, start: int, separator: str) -> list[slice]:
+    """The items of the clause or argument list at ``start``, between matches of ``separator``."""
+    clause = outermost(code[start : clause_end(code, start)])
+    items = re.finditer(rf"(?:^|{separator})(.*?)(?={separator}|\Z)", clause, re.I | re.S)
+    return [slice(start + item.start(1), start + item.end(1)) for item in items]
+
+
+def _blank(found: re.Match) -> str:
+    return " " * len(found[0])

@@ -15,7 +15,6 @@ from quadrille.functions.pixels import Canvas
 from quadrille.operators import maps
 from quadrille.operators.point_join import points_in_polygons
 from quadrille.operators.rasters import band_statistics
-from quadrille.plans.stages import materialize
 from quadrille.sources import geotiff
 from quadrille.streaming.keyed_table import KeyedTable
 
@@ -62,7 +61,7 @@ def hourly_visits(
     if max_delay is not None:
         timed = timed.withWatermark(time, max_delay)
     counts = (
-        points_in_polygons(timed, materialize(areas))
+        points_in_polygons(timed, areas)
         .select(*keys, F.window(time, "1 hour").alias("hour"), visitor)
         .dropDuplicates()
         .groupBy(*keys, "hour")

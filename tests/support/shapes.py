@@ -128,6 +128,13 @@ def layer_of(spark, shapes, id_column="id"):
     return rows.select(id_column, from_wkb("wkb").alias("geometry"))
 
 
+def points_of(spark, positions, id_column="id"):
+    """Rows with ``x`` and ``y`` whose ids are the positions in the list."""
+    axes = [pa.array([at[axis] for at in positions], pa.float64()) for axis in (0, 1)]
+    ids = pa.array(range(len(positions)), pa.int64())
+    return spark.createDataFrame(pa.table([ids, *axes], [id_column, "x", "y"]))
+
+
 def random_shape(rng: random.Random, extent=0, size=4):
     """A valid shape on a small lattice, where touching and shared stretches are common."""
     x, y = rng.randint(-extent, extent), rng.randint(-extent, extent)
