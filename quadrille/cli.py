@@ -30,8 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in :mod:`quadrille.jobs` that takes a session and a source."""
     found = {}
-    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for entry in pkgutil.iter_modules(jobs.__path__):
+        module = importlib.import_module(f"{jobs.__name__}.{entry.name}")
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if _parameters(job)[:2] == ["spark", "source"] and not name.startswith("_"):
                 found[name] = job
     return found

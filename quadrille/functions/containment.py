@@ -40,13 +40,13 @@ def _sort_into_strips(polygons: pa.Array) -> pa.Array:
     # a horizontal line keeps all strips together within twice the size of the polygon.
     depth = np.bincount(owner, shares[1] - shares[0], len(polygons))
     count = np.where(depth > 0, np.maximum(1, edge_count // (depth + 1)), 1).astype(np.int64)
-    first, last = (np.minimum(count[owner] - 1, share * count[owner]).astype(int) for share in shares)
+    first, last = (np.minimum(count[owner] - 1, at * count[owner]).astype(int) for at in shares)
     edge, strip = expand(offsets_of(count)[owner] + first, last - first + 1)
     edge = edge[strip.argsort()]
     ends = [axis[edge] for end in (low, high) for axis in (end.real, end.imag)]
-    sizes = np.bincount(strip, minlength=count.sum())
-    listed = pa.ListArray.from_arrays(offsets_of(sizes), pa.StructArray.from_arrays(ends, _EDGE.names))
-    return pa.ListArray.from_arrays(offsets_of(count), listed)
+    edges = pa.StructArray.from_arrays(ends, _EDGE.names)
+    by_strip = pa.ListArray.from_arrays(offsets_of(np.bincount(strip, None, count.sum())), edges)
+    return pa.ListArray.from_arrays(offsets_of(count), by_strip)
 
 
 def strip_at_sql(strips: str, bbox: str, y: str) -> str:

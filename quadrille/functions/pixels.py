@@ -35,7 +35,8 @@ class Canvas:
     def meets(self, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
         """Whether a box shares a position with the map."""
         west, south, east, north = self._bounds()
-        return f"({xmax} >= {west} AND {xmin} <= {east} AND {ymax} >= {south} AND {ymin} <= {north})"
+        across = f"{xmax} >= {west} AND {xmin} <= {east}"
+        return f"({across} AND {ymax} >= {south} AND {ymin} <= {north})"
 
     def locate(self, x: str, y: str) -> tuple[str, str]:
         """The u and v of a position; 0 along an axis without length."""

@@ -37,7 +37,8 @@ METADATA_SQL = """IF(raster IS NULL, NULL, array(
 # Adding zero turns a negative zero, which would be printed with its sign, into a plain one.
 GEOREFERENCE_SQL = r"""IF(raster IS NULL, NULL, format_string(
     '%.6f\n%.6f\n%.6f\n%.6f\n%.6f\n%.6f',
-    raster.scale_x, raster.skew_y + 0, raster.skew_x + 0, raster.scale_y, raster.ulx, raster.uly))"""
+    raster.scale_x, raster.skew_y + 0, raster.skew_x + 0, raster.scale_y,
+    raster.ulx, raster.uly))"""
 
 
 def metadata(raster: ColumnOrName) -> Column:

@@ -13,6 +13,7 @@ from quadrille.operators.spatial_join import (
     PreparedLayer,
     count_matches,
     distance_join,
+    list_matches,
     relation_join,
     spatial_join,
 )
@@ -109,16 +110,8 @@ def landmarks_contain_shapes(spark: SparkSession, source: Source) -> DataFrame:
 
 def edges_by_landmark(spark: SparkSession, source: Source) -> DataFrame:
     """For each area landmark with a match, list the ids of all edges that intersect it."""
-    # Repeats are counted before the shuffle and only written out again in the finished list.
-    listed = "flatten(transform(sort_array(edges), e -> array_repeat(e.edge_id, int(e.count))))"
-    return (
-        edges_intersect_landmarks(spark, source)
-        .groupBy("landmark_id", "edge_id")
-        .count()
-        .groupBy("landmark_id")
-        .agg(F.expr("collect_list(struct(edge_id, count)) edges"), F.expr("sum(count) edge_count"))
-        .selectExpr("landmark_id", f"{listed} AS edge_ids", "edge_count")
-    )
+    lists = list_matches(*_two(spark, source, "edges", "arealm"), "intersects", of="edge_id")
+    return lists.toDF("landmark_id", "edge_ids", "edge_count")
 
 
 def water_crossings_by_county(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from quadrille.functions.projection import to_mercator
 from quadrille.jobs.inputs import Inputs, Source
 from quadrille.operators.extents import Extent
 from quadrille.operators.filters import within_window
-from quadrille.operators.point_join import points_in_polygons
+from quadrille.operators.point_join import count_points
 from quadrille.plans.stages import evaluate_once
 from quadrille.sources import csv
 
@@ -29,7 +29,8 @@ def csv_points(spark: SparkSession, source: Source, offset: int = 0) -> DataFram
 
 def csv_rectangles(spark: SparkSession, source: Source) -> DataFrame:
     """Load the rectangle file as bounds and WKB, and flag the lines without a rectangle."""
-    return _described(csv.rectangles(Inputs.of(spark, source).lines("rectangles"))).drop("vertex_count")
+    rectangles = csv.rectangles(Inputs.of(spark, source).lines("rectangles"))
+    return _described(rectangles).drop("vertex_count")
 
 
 def csv_polygons(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,11 +63,6 @@ def count_by_polygon(spark: SparkSession, source: Source) -> DataFrame:
     return count_points(inputs.points(), inputs.polygons()).toDF("polygon_id", "point_count")
 
 
-def count_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The ``count`` of points for each polygon's ``line_id``."""
-    return points_in_polygons(points.select("x", "y"), polygons).groupBy("line_id").count()
-
-
 def _described(shapes: DataFrame) -> DataFrame:
     return shapes.select(
         "line_id",

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from quadrille.functions import colors
 from quadrille.functions.colors import BLACK, CHANNELS, WHITE
 from quadrille.functions.pixels import Canvas
-from quadrille.jobs.country_files import MAINLAND, count_points
+from quadrille.jobs.country_files import MAINLAND
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators import maps
+from quadrille.operators.point_join import count_points
 from quadrille.plans.stages import materialize
 from quadrille.sources.images import render, save_image, save_tiles, to_base64
 from quadrille.sql import register_functions
@@ -37,7 +38,8 @@ _PIXEL_WEIGHTS = "SELECT pixel, count(*) AS weight FROM density_pixels GROUP BY
 _IMAGE_VIEWS = {
     "density_colors": """
         SELECT *, ST_Colorize(weight, max_weight, 'red') AS color
-        FROM (SELECT *, (SELECT max(weight) FROM density_weights) max_weight FROM density_weights)""",
+        FROM (SELECT *, (SELECT max(weight) FROM density_weights) AS max_weight
+              FROM density_weights)""",
     "density_image": "SELECT ST_Render(pixel, color) AS png FROM density_colors",
     "density_image_text": "SELECT ST_EncodeImage(png) AS png_base64 FROM density_image",
 }
@@ -64,7 +66,9 @@ def tiled_heat_map(spark: SparkSession, source: Source, output: str | None = Non
     return pixels.selectExpr(*_TILE, *local, "weight", *CHANNELS)
 
 
-def outlined_choropleth(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def outlined_choropleth(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Shade the polygons by their number of points, outline them all and save the map."""
     inputs = Inputs.of(spark, source)
     polygons = materialize(inputs.polygons())

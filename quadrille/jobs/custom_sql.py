@@ -34,8 +34,5 @@ def custom_spatial_sql(
     inputs = Inputs.of(spark, source)
     for view, layer in views.items():
         inputs.layer(layer).createOrReplaceTempView(view)
-    sizes = (
-        spatial_sql(spark, text).agg(F.lit(text).alias("statement"), F.count("*").alias("row_count"))
-        for text in statements
-    )
-    return reduce(DataFrame.union, sizes)
+    sizes = (spatial_sql(spark, text).agg(F.lit(text), F.count("*")) for text in statements)
+    return reduce(DataFrame.union, sizes).toDF("statement", "row_count")

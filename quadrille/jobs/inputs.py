@@ -20,7 +20,6 @@ Source = str | Mapping[str, str]
 
 CENSUS_LAYERS = ("edges", "arealm", "areawater", "pointlm")
 MAP_LAYERS = ("building", "area", "road", "poi")
-CSV_LAYERS = ("points", "rectangles", "polygons")
 
 _FEATURE = "fclass string, fullname string, geom binary"
 SCHEMAS = {
@@ -201,5 +200,5 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def _decoded(table: DataFrame) -> DataFrame:
-    id_column, *attributes, shape = table.columns
-    return table.select(F.col(id_column).alias("id"), *attributes, from_wkb(shape).alias("geometry"))
+    key, *attributes, shape = table.columns
+    return table.select(F.col(key).alias("id"), *attributes, from_wkb(shape).alias("geometry"))

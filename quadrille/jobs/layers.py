@@ -11,7 +11,8 @@ from quadrille.kernels.shapes import BOUNDS
 from quadrille.operators import maps
 from quadrille.operators.extents import layer_extent, summarize
 from quadrille.operators.filters import relate_to_region
-from quadrille.operators.zones import QuadZones, group_by_zone, rebalance
+from quadrille.operators.layout import group_by_zone, rebalance
+from quadrille.operators.quad_zones import QuadZones
 from quadrille.plans.stages import local_table, materialize
 from quadrille.sources.images import render, save_image
 
@@ -23,7 +24,8 @@ SLICES = 1000
 def layer_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Give the row count and extent of each of the eight layers."""
     inputs = Inputs.of(spark, source)
-    rows = inputs.layers(*CENSUS_LAYERS).unionByName(inputs.map_features(), allowMissingColumns=True)
+    census, volunteered = inputs.layers(*CENSUS_LAYERS), inputs.map_features()
+    rows = census.unionByName(volunteered, allowMissingColumns=True)
     names = local_table(spark, [(name,) for name in CENSUS_LAYERS + MAP_LAYERS], "layer string")
     return names.join(summarize(rows, "layer"), "layer", "left").selectExpr(
         "layer",
@@ -63,7 +65,8 @@ def edge_density_map(spark: SparkSession, source: Source, output: str | None = N
     canvas = Canvas(*layer_extent(edges), width=1000, height=600)
     weights = maps.with_max_weight(maps.count_per_pixel(maps.outline_pixels(edges, canvas)))
     painted = maps.paint(weights, colors.heat("weight", "max_weight"))
-    save_image(render(painted, canvas.width, canvas.height), output_path(spark, output, "edges.png"))
+    image = render(painted, canvas.width, canvas.height)
+    save_image(image, output_path(spark, output, "edges.png"))
     return weights.drop("max_weight")
 
 

@@ -36,7 +36,8 @@ class Join(NamedTuple):
 
     def _matches(self, inputs: Inputs, *per: str) -> DataFrame:
         first, second = inputs.layer(self.first), inputs.layer(self.second).select(*per, "geometry")
-        return count_matches(first, second, near(NEAR) if self.predicate == "near" else self.predicate)
+        predicate = near(NEAR) if self.predicate == "near" else self.predicate
+        return count_matches(first, second, predicate)
 
 
 PAIR_JOINS = {

@@ -17,11 +17,12 @@ from quadrille.functions.pixels import Canvas
 from quadrille.functions.projection import is_projectable, mercator_x, mercator_y, to_mercator
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators import maps
+from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.operators.colocation import estimate_ripley_curve, ripley_curve
 from quadrille.operators.extents import core_extent, layer_extent, measure_points
 from quadrille.operators.hot_spots import hot_spots
+from quadrille.operators.layout import group_by_zone
 from quadrille.operators.point_join import points_in_discs, points_in_polygons
-from quadrille.operators.zones import BalancedZones, group_by_zone
 from quadrille.plans.stages import evaluate_once, materialize
 from quadrille.sources.images import render, save_image
 
@@ -37,7 +38,7 @@ log = logging.getLogger(__name__)
 def pickup_points(spark: SparkSession, source: Source) -> DataFrame:
     """Parse every trip's coordinates as decimals, and project those that are usable."""
     fields = Inputs.of(spark, source).fields("trips", "trip_id", "lon", "lat")
-    trips = evaluate_once(fields, lon=parse_decimal("lon", 24, 14), lat=parse_decimal("lat", 24, 14))
+    trips = evaluate_once(fields, **{axis: parse_decimal(axis, 24, 14) for axis in ("lon", "lat")})
     lon, lat = F.col("lon"), F.col("lat")
     usable = (lon != 0) & (lat != 0) & is_projectable(lon, lat)
     x, y = F.when(usable, mercator_x(lon)), F.when(usable, mercator_y(lat))

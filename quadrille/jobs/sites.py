@@ -8,7 +8,7 @@ from quadrille.operators.density_clusters import density_clusters
 from quadrille.operators.extents import Extent, envelope_agg
 from quadrille.operators.filters import within_window
 from quadrille.operators.point_join import points_in_boxes, points_in_discs
-from quadrille.plans.stages import evaluate_once
+from quadrille.plans.stages import evaluate_once, use_all_cores
 from quadrille.sources import csv
 from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
 from quadrille.sql import register_functions
@@ -44,7 +44,9 @@ _BOX_RELATIONS = """
 """
 
 
-def window_contains_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def window_contains_join(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Pair the plots inside the window with the points that they contain, as GeoParquet.
 
     The files have two geometry columns, ``box`` and ``point``. The result is read from them.
@@ -70,7 +72,7 @@ def point_distance_join(spark: SparkSession, source: Source) -> DataFrame:
     """Find all ordered pairs of points less than 2 apart, each point with itself included."""
     marks = _marks(spark, source)
     left, right = (marks.withColumnRenamed("point_id", name) for name in ("left_id", "right_id"))
-    pairs = points_in_discs(left, right, NEIGHBOURHOOD, inclusive=False)
+    pairs = points_in_discs(use_all_cores(left), right, NEIGHBOURHOOD, inclusive=False)
     return pairs.select("left_id", "right_id", "distance")
 
 

@@ -7,6 +7,7 @@ from quadrille.functions.geometry import kind_name, vertex_count
 from quadrille.functions.measures import centroid
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators.spatial_join import distance_join, relation_join, spatial_join
+from quadrille.plans.stages import materialize
 from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
 
 ROADSIDE = 50.0
@@ -18,6 +19,11 @@ def _two(spark: SparkSession, source: Source, *layers: str) -> list[DataFrame]:
     return [Inputs.of(spark, source).shapes(layer, f"{layer}_id") for layer in layers]
 
 
+def _once_each(shapes: DataFrame) -> DataFrame:
+    """Drop the repeats of a feature, which are exact copies."""
+    return materialize(shapes.dropDuplicates(shapes.columns[:1]))
+
+
 def _features(spark: SparkSession, source: Source) -> DataFrame:
     features = Inputs.of(spark, source).map_features().withColumnRenamed("id", "feature_id")
     return features.select(*_ATTRIBUTES, "geometry")
@@ -45,19 +51,18 @@ def buildings_overlap_areas(spark: SparkSession, source: Source) -> DataFrame:
 
 def road_relations(spark: SparkSession, source: Source) -> DataFrame:
     """Classify each two roads that meet: a junction, a crossing or a doubled stretch."""
-    roads = Inputs.of(spark, source).shapes("road", "left_id").dropDuplicates(["left_id"])
+    roads = _once_each(Inputs.of(spark, source).shapes("road", "left_id"))
     pairs = relation_join(roads, roads.withColumnRenamed("left_id", "right_id"))
     return pairs.where("left_id < right_id")
 
 
 def nearest_road(spark: SparkSession, source: Source) -> DataFrame:
     """For each point of interest, count the roads within 50 units and name the nearest."""
-    pois, roads = _two(spark, source, "poi", "road")
+    pois, roads = map(_once_each, _two(spark, source, "poi", "road"))
     nearest = "min(struct(distance, road_id)) FILTER (WHERE road_id IS NOT NULL) AS nearest"
     return (
         distance_join(pois, roads, ROADSIDE)
         .unionByName(pois.select("poi_id"), allowMissingColumns=True)
-        .distinct()
         .groupBy("poi_id")
         .agg(F.count("road_id").alias("road_count"), F.expr(nearest))
         .select("poi_id", "road_count", "nearest.distance", "nearest.road_id")

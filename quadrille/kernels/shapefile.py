@@ -7,10 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from quadrille.kernels.boxes import BoxGroups
 from quadrille.kernels.ragged import expand, offsets_of
-from quadrille.kernels.shapes import LINE, MULTI_POINT, POINT, POLYGON, Outlines, Shapes
-from quadrille.kernels.topology import EQUALS, WITHIN, Pairs, relate
+from quadrille.kernels.shapes import LINE, MULTI_POINT, POINT, POLYGON, Shapes
 from quadrille.kernels.wkb import unaligned
 
 _FILE_CODE, _SHP_HEADER_BYTES, _RECORD_HEADER_BYTES = 9994, 100, 8
@@ -71,10 +69,11 @@ class TableHeader(NamedTuple):
 
 
 class Run(NamedTuple):
-    """Consecutive records of a .shp file: their bytes' range, types and paths as stored."""
+    """Consecutive records of a .shp file: where they are, their types and their paths."""
 
     start: int
     stop: int
+    first_record: int
     shape_type: np.ndarray
     stored: Shapes
 
@@ -84,21 +83,21 @@ def read_runs(shp: pa.NativeFile, run_bytes: int) -> Iterator[Run]:
     if shp.size() < _SHP_HEADER_BYTES:
         raise BrokenSet("bad_shp")
     code, words = struct.unpack(">i20xI", shp.read_at(28, 0))
-    at, end = _SHP_HEADER_BYTES, 2 * words
+    at, end, records = _SHP_HEADER_BYTES, 2 * words, 0
     if code != _FILE_CODE or not at <= end <= shp.size():
         raise BrokenSet("bad_shp")
     while at < end:
         if end - at < _RECORD_HEADER_BYTES:
             raise BrokenSet("bad_shp")
-        first_record = _RECORD_HEADER_BYTES + 2 * int.from_bytes(shp.read_at(4, at + 4), "big")
-        if at + first_record > end:
+        next_bytes = _RECORD_HEADER_BYTES + 2 * int.from_bytes(shp.read_at(4, at + 4), "big")
+        if at + next_bytes > end:
             raise BrokenSet("bad_shp")
-        run = read_run(shp, at, min(end, at + max(run_bytes, first_record)))
+        run = read_run(shp, at, min(end, at + max(run_bytes, next_bytes)), records)
         yield run
-        at = run.stop
+        at, records = run.stop, records + len(run.shape_type)
 
 
-def read_run(shp: pa.NativeFile, start: int, stop: int) -> Run:
+def read_run(shp: pa.NativeFile, start: int, stop: int, first_record: int) -> Run:
     """The whole records that lie between two byte offsets."""
     data, borders = shp.read_at(stop - start, start), [0]
     while (content := borders[-1] + _RECORD_HEADER_BYTES) <= len(data):
@@ -109,10 +108,15 @@ def read_run(shp: pa.NativeFile, start: int, stop: int) -> Run:
     at, end = np.array(borders[:-1]) + _RECORD_HEADER_BYTES, np.array(borders[1:])
     # The padding lets counts be read from records that then turn out to be too short for them.
     padded = np.frombuffer(data + bytes(48), np.uint8)
-    return Run(start, start + borders[-1], *_decode_records(padded, at, end))
+    return Run(start, start + borders[-1], first_record, *_decode_records(padded, at, end))
 
 
 def _decode_records(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, Shapes]:
+    """The types and paths of records, each of which spans the bytes from ``at`` to ``end``.
+
+    After its type, a point has just x and y. Other shapes have a 32-byte box and their counts,
+    then for lines and polygons the index of each path's first vertex, and then the vertices.
+    """
     integers = unaligned(data, "<u4")
     shape_type, first_count, second_count = (integers[at + k].astype(np.int64) for k in (0, 36, 40))
     base = shape_type % 10
@@ -140,46 +144,3 @@ def _decode_records(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[
     parts = offsets_of(np.bincount(record, minlength=len(at)))
     stored = Shapes(kind, parts, np.arange(len(lengths) + 1), offsets_of(lengths), positions)
     return shape_type, stored
-
-
-def assemble(stored: Shapes) -> Shapes:
-    """Turn the stored paths of records into shapes.
-
-    Clockwise rings are shells. Every other ring is a hole of the smallest shell of its record
-    that encloses it, and is left out if there is none. Open rings are closed.
-    """
-    record, path = expand(stored.part_offsets[:-1], np.diff(stored.part_offsets))
-    first, lengths = stored.position_offsets[:-1], np.diff(stored.position_offsets)
-    is_ring = stored.kind[record] == POLYGON
-    lengths_closed = lengths + (is_ring & (stored.positions[first] != stored.positions[first + lengths - 1]))
-
-    def gather(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        k, rank = expand(0, lengths_closed[chosen])
-        source = first[chosen][k] + rank % lengths[chosen][k]
-        return offsets_of(lengths_closed[chosen]), stored.positions[source]
-
-    each = np.arange(len(path) + 1)
-    rings = Shapes(np.full(len(path), POLYGON), each, each, *gather(path))
-    area = np.add.reduceat(rings.fan_areas(), rings.position_offsets[:-1])
-    shell = np.where(is_ring & (area >= 0), -1, path)
-    if (shell < 0).any():
-        _adopt_holes(Outlines(rings), record, stored.part_offsets, area, shell)
-    order = np.lexsort((shell != path, shell))[np.count_nonzero(shell < 0) :]
-    parts = np.bincount(record[shell == path], minlength=len(stored.kind))
-    kind = np.where((parts > 1) & (stored.kind <= POLYGON), stored.kind + 3, stored.kind)
-    path_offsets = np.append(np.flatnonzero(shell[order] == order), len(order))
-    return Shapes(kind, offsets_of(parts), path_offsets, *gather(order))
-
-
-def _adopt_holes(rings: Outlines, record, record_offsets, area, shell: np.ndarray) -> None:
-    """Set ``shell`` for each hole that has one."""
-    holes = np.flatnonzero(shell < 0)
-    found = []
-    for k, other in BoxGroups(rings.boxes, record_offsets).search(record[holes], rings.boxes[:, holes]):
-        pairs = Pairs(rings, rings, holes[k], other).take(area[other] < 0)
-        enclosed = pairs.take(np.isin(relate(pairs), (WITHIN, EQUALS)))
-        found.append((enclosed.i, enclosed.j))
-    hole, outer = (np.concatenate(column) for column in zip(*found))
-    smallest_first = np.lexsort((outer, -area[outer]))
-    adopted, best = np.unique(hole[smallest_first], return_index=True)
-    shell[adopted] = outer[smallest_first[best]]

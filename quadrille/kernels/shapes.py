@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quadrille.kernels.boxes import BoxGroups, merged, spanning
 from quadrille.kernels.ragged import offsets_of
@@ -84,15 +85,14 @@ class Shapes:
 
     def copies(self) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers grouped by identical shape, and the offsets of those groups."""
-        identity = {
-            "kind": self.kind,
-            "paths": _as_bytes(np.diff(self.position_offsets), self.shape_paths()),
-            "positions": _as_bytes(self.positions, self.shape_positions()),
-        }
-        table = pa.table({**identity, "row": np.arange(len(self.kind))})
-        groups = table.group_by(list(identity), use_threads=False).aggregate([("row", "list")])
-        rows = groups["row_list"].combine_chunks()
-        return rows.flatten().to_numpy(), offsets_of(rows.value_lengths().to_numpy())
+        fields = (
+            _as_bytes(np.diff(self.shape_paths()) << 3 | self.kind, np.arange(len(self.kind) + 1)),
+            _as_bytes(np.diff(self.position_offsets), self.shape_paths()),
+            _as_bytes(self.positions, self.shape_positions()),
+        )
+        identity = pc.binary_join_element_wise(*fields, pa.scalar(b"", pa.large_binary()))
+        group = identity.dictionary_encode().indices.to_numpy()
+        return group.argsort(kind="stable"), offsets_of(np.bincount(group))
 
 
 def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -1,7 +1,5 @@
 """Connected components, for chains of touching shapes or neighbouring points."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +8,8 @@ from pyspark.sql import functions as F
 from quadrille.functions.geometry import fingerprint
 from quadrille.operators.spatial_join import spatial_join
 from quadrille.plans.limits import Limits
-from quadrille.plans.stages import materialize
+from quadrille.plans.skew import look_up
+from quadrille.plans.stages import Batches, materialize
 
 
 def connected_shapes(layer: DataFrame, id_column: str) -> DataFrame:
@@ -22,7 +21,7 @@ def connected_shapes(layer: DataFrame, id_column: str) -> DataFrame:
     originals = materialize(
         keyed.groupBy("shape").agg(F.min("b").alias("a"), F.first("geometry").alias("geometry"))
     )
-    copies = keyed.select("shape", "b").join(originals.select("shape", "a"), "shape")
+    copies = look_up(keyed.select("shape", "b"), originals.select("shape", "a"), ["shape"])
     shapes = originals.select("a", "geometry")
     touching = spatial_join(shapes, shapes.withColumnRenamed("a", "b"), "intersects")
     return connected_components(touching.unionByName(copies.where("a != b").drop("shape")))
@@ -39,23 +38,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     pieces = materialize(_merge_within_partitions(links))
     labels = pieces.groupBy("node").agg(F.min("label").alias("label"))
     seams = pieces.toDF("node", "a").join(labels.toDF("node", "b"), "node")
-    labels = _merge_labels(labels, seams, seed=0)
-    totals = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(totals, "label").select("node", "component", "size")
+    labels = materialize(_merge_labels(labels, seams, seed=0))
+    totals = labels.groupBy("label").agg(F.expr("min(node) component"), F.expr("count(*) size"))
+    return look_up(labels, materialize(totals), ["label"]).select("node", "component", "size")
 
 
 def _merge_labels(labels: DataFrame, links: DataFrame, seed: int) -> DataFrame:
     """Relabel the nodes so that labels which are linked, directly or not, become one."""
-    links = materialize(links.select("a", "b").where("a != b").distinct())
-    remaining = links.count()
-    if remaining == 0:
+    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    links = materialize(ordered.distinct())
+    if (remaining := links.count()) == 0:
         return labels
     if remaining <= Limits.of(links.sparkSession).task_rows:
         merged = _merge_within_partitions(links.coalesce(1))
     else:
         merged = _contract(links, seed)
-    renamed = labels.join(merged.toDF("label", "merged"), "label", "left")
-    return materialize(renamed.select("node", F.coalesce("merged", "label").alias("label")))
+    renamed = look_up(labels, materialize(merged.toDF("label", "merged")), ["label"], "left")
+    return renamed.select("node", F.coalesce("merged", "label").alias("label"))
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
@@ -68,21 +67,23 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     lowest = F.min(F.struct(F.xxhash64("label", F.lit(seed)), "label"))["label"]
     leaders = materialize(neighbours.groupBy("node").agg(lowest.alias("label")))
     for end in "ab":
-        links = links.join(leaders.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    return _merge_labels(leaders, links.selectExpr("least(a, b) a", "greatest(a, b) b"), seed + 1)
+        links = look_up(links, leaders.toDF(end, "leader"), [end])
+        links = links.drop(end).withColumnRenamed("leader", end)
+    return _merge_labels(leaders, links, seed + 1)
 
 
 def _merge_within_partitions(links: DataFrame) -> DataFrame:
     """Label nodes by the smallest node that they reach within a bounded run of links."""
     limit = Limits.of(links.sparkSession).task_rows
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def merge(batches: Batches) -> Batches:
+        held, count = [], 0
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) > limit:
+            count += len(batch)
+            if count > limit:
                 yield _label(held)
-                held = []
+                held, count = [], 0
         if held:
             yield _label(held)
 

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.components import connected_components
 from quadrille.operators.point_join import points_in_discs
+from quadrille.plans.skew import look_up
 from quadrille.plans.stages import materialize, use_all_cores
 
 # Just under 1 / sqrt(2): any two points in a square this many radii wide are neighbours.
 _CLIQUE_SIDE = 0.7
 
 
-def density_clusters(points: DataFrame, id_column: str, radius: float, min_points: int) -> DataFrame:
+def density_clusters(
+    points: DataFrame, id_column: str, radius: float, min_points: int
+) -> DataFrame:
     """Add ``neighbour_count``, ``point_role`` and ``cluster_id`` to points with unique ids.
 
     Neighbours are strictly closer than ``radius``, and a point is its own. A point with at least
@@ -21,35 +24,42 @@ def density_clusters(points: DataFrame, id_column: str, radius: float, min_point
     Points at one position are merged first, and core points are linked square by square rather
     than pair by pair, so no shuffle grows with the number of pairs.
     """
-
-    def near(stored: DataFrame, centres: DataFrame) -> DataFrame:
-        return points_in_discs(use_all_cores(stored), centres, radius, inclusive=False)
-
     places = materialize(
         points.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min(id_column).alias("id"))
     )
     places = materialize(
-        near(places.drop("weight"), places.drop("id"))
+        _neighbours(places.drop("weight"), places.drop("id"), radius)
         .groupBy("x", "y", "id")
         .agg(F.sum("weight").alias("neighbour_count"))
+        .withColumn("is_core", F.col("neighbour_count") >= min_points)
     )
-    is_core = F.col("neighbour_count") >= min_points
+    labelled = places.join(_clusters(places, radius), ["x", "y"], "left").selectExpr(
+        "* EXCEPT (id, is_core)",
+        "IF(is_core, 'core', IF(cluster_id IS NULL, 'noise', 'border')) AS point_role",
+    )
+    return look_up(points, materialize(labelled), ["x", "y"])
+
+
+def _neighbours(stored: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
+    return points_in_discs(use_all_cores(stored), centres, radius, inclusive=False)
+
+
+def _clusters(places: DataFrame, radius: float) -> DataFrame:
+    """The ``cluster_id`` of each place that has a core neighbour."""
     square = F.array(*(F.floor(F.col(axis) / (_CLIQUE_SIDE * radius)) for axis in "xy"))
-    cores = places.where(is_core).withColumn("square", square)
-    leaders = cores.groupBy("square").agg(F.min("id").alias("leader"))
-    cores = cores.join(leaders, "square").select("x", "y", "leader")
+    cores = places.where("is_core").withColumn("square", square)
+    leaders = materialize(cores.groupBy("square").agg(F.min("id").alias("leader")))
+    cores = look_up(cores, leaders, ["square"]).select("x", "y", "leader")
+    # A disc reaches at most 4 x 4 squares, which bounds each set of leaders.
     reached = materialize(
-        near(places, cores)
-        .groupBy("x", "y", is_core.alias("is_core"))
+        _neighbours(places, cores, radius)
+        .groupBy("x", "y", "is_core")
         .agg(F.collect_set("leader").alias("leaders"))
     )
     links = reached.where("is_core").selectExpr("array_min(leaders) AS a", "explode(leaders) AS b")
-    clusters = (
-        reached.select("x", "y", F.explode("leaders").alias("node"))
-        .join(connected_components(links), "node")
+    nodes = reached.select("x", "y", F.explode("leaders").alias("node"))
+    return (
+        look_up(nodes, materialize(connected_components(links)), ["node"])
         .groupBy("x", "y")
         .agg(F.min("component").alias("cluster_id"))
     )
-    role = F.when(is_core, "core").when(F.isnull("cluster_id"), "noise").otherwise("border")
-    labelled = places.drop("id").join(clusters, ["x", "y"], "left").withColumn("point_role", role)
-    return points.join(labelled, ["x", "y"])

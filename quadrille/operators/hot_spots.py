@@ -23,22 +23,24 @@ def hot_spots(points: DataFrame, per_side: int = 4, passes: int = 1) -> DataFram
     """
     points = points.select("x", "y").persist()
     try:
-        _, extent = measure_points(points)
-        centres = _settle_on_summary(points, extent, per_side)
-        centres = _refine(points, extent, centres, per_side**2, passes)
+        count, extent = measure_points(points)
+        centres = [(0.0, 0.0)]
+        if count:
+            centres = _settle_on_summary(points, extent, per_side)
+            centres = _refine(points, extent, centres, per_side**2, passes)
     finally:
         points.unpersist()
-    listed = ", ".join(f"struct({double(x)} AS x, {double(y)} AS y)" for x, y in centres or [(0, 0)])
+    xs, ys = (F.element_at(F.lit(list(axis)), F.col("spot_id")) for axis in zip(*centres))
     return (
-        _nearest(points, centres or [(0, 0)])
+        _nearest(points, centres)
         .groupBy("spot_id")
         .agg(F.count("*").alias("point_count"), F.sum("error").alias("squared_error"))
-        .withColumn("centre", F.expr(f"element_at(array({listed}), spot_id)"))
-        .select("spot_id", "centre.x", "centre.y", "point_count", "squared_error")
+        .select("spot_id", xs.alias("x"), ys.alias("y"), "point_count", "squared_error")
     )
 
 
 def _nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the nearest centre's ``spot_id``, the lower one on a tie, and the squared ``error``."""
     offsets = [(f"(x - {double(x)})", f"(y - {double(y)})") for x, y in centres]
     errors = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
     return (
@@ -53,27 +55,29 @@ def _means(extent: Extent) -> list[Column]:
     unit = double(extent.longer_side / _FIXED_POINT_STEPS or 1)
 
     def mean(axis: str, origin: str) -> Column:
-        total = f"sum(CAST(bigint((({axis}) - {origin}) / {unit}) AS decimal(18, 0)))"
+        total = f"sum(CAST(bigint(({axis} - {origin}) / {unit}) AS decimal(18, 0)))"
         inexact = f"{origin} + double({total}) / count(*) * {unit}"
         return F.expr(f"IF(min({axis}) = max({axis}), min({axis}), {inexact}) AS {axis}")
 
     return [mean("x", double(extent.xmin)), mean("y", double(extent.ymin))]
 
 
+def _summary(points: DataFrame, extent: Extent, cells: int) -> list[np.ndarray]:
+    """Column, row, weight and mean x and y of each occupied cell of a ``cells``-wide grid."""
+
+    def index(axis: str, low: float, high: float) -> Column:
+        return F.least(F.floor((F.col(axis) - low) * cells / (high - low or 1)), F.lit(cells - 1))
+
+    column, row = index("x", extent.xmin, extent.xmax), index("y", extent.ymin, extent.ymax)
+    grouped = points.groupBy(column.alias("column"), row.alias("row"))
+    summary = grouped.agg(F.count("*"), *_means(extent)).toArrow()
+    return list(map(np.array, summary.sort_by("row").sort_by("column").columns))
+
+
 def _settle_on_summary(points: DataFrame, extent: Extent, per_side: int) -> list[Centre]:
-    """Lloyd's algorithm on the weighted means of a fine grid, whose size is fixed."""
-    cells = per_side * _SUMMARY_CELLS_PER_SEED
-    indexes = [
-        F.expr(f"least({cells - 1}, int(({a} - {double(low)}) * {cells} / {double(high - low or 1)}))")
-        for a, low, high in (("x", extent.xmin, extent.xmax), ("y", extent.ymin, extent.ymax))
-    ]
-    summary = points.groupBy(indexes).agg(F.count("*"), *_means(extent)).toArrow()
-    if not len(summary):
-        return []
-    column, row, weight, x, y = map(np.array, summary.columns)
-    order = np.lexsort((column, row))
-    seed = column // _SUMMARY_CELLS_PER_SEED * per_side + row // _SUMMARY_CELLS_PER_SEED
-    owner, weight, x, y = seed[order], weight[order], x[order], y[order]
+    """Lloyd's algorithm on a summary whose size does not depend on the number of points."""
+    column, row, weight, x, y = _summary(points, extent, per_side * _SUMMARY_CELLS_PER_SEED)
+    owner = column // _SUMMARY_CELLS_PER_SEED * per_side + row // _SUMMARY_CELLS_PER_SEED
     for _ in range(_SUMMARY_ITERATIONS):
         owner = np.unique(owner, return_inverse=True)[1]
         cx, cy = (np.bincount(owner, weight * v) / np.bincount(owner, weight) for v in (x, y))
@@ -90,13 +94,12 @@ def _refine(
     points: DataFrame, extent: Extent, centres: list[Centre], wanted: int, passes: int
 ) -> list[Centre]:
     """Move centres to their points' means, and replace unused ones by the worst-served points."""
-    while centres:
-        farthest = F.max(F.struct("error", "x", "y")).alias("farthest")
-        groups = _nearest(points, centres).groupBy("spot_id").agg(*_means(extent), farthest).collect()
+    findings = [*_means(extent), F.max(F.struct("error", "x", "y")).alias("farthest")]
+    while True:
+        groups = _nearest(points, centres).groupBy("spot_id").agg(*findings).collect()
         kept = {(g.x, g.y) if passes else centres[g.spot_id - 1] for g in groups}
         outliers = sorted((g.farthest for g in groups if g.farthest.error > 0), reverse=True)
         improved = sorted(kept | {(p.x, p.y) for p in outliers[: wanted - len(kept)]})
         if improved == centres:
-            break
+            return centres
         centres, passes = improved, max(0, passes - 1)
-    return centres

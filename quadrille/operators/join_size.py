@@ -109,11 +109,12 @@ def _sampled_pairs(
             .selectExpr(*rows.columns, f"struct(geometry.bbox.*, copies) AS {name}")
         )
 
-    pairs = spatial_join(reaching_squares(shapes, "a"), reaching_squares(partners, "b"), "intersects")
+    left, right = reaching_squares(shapes, "a"), reaching_squares(partners, "b")
     # A pair belongs to the square with the south-west corner of its boxes' overlap.
     home = (F.expr(f"floor(greatest(a.{k}min, b.{k}min) / {side}) AS {k}") for k in _SQUARE)
     return (
-        pairs.groupBy("other_layer", *home)
+        spatial_join(left, right, "intersects")
+        .groupBy("other_layer", *home)
         .agg(F.expr("sum(a.copies * b.copies) AS pairs"))
         .join(squares, _SQUARE)
         .groupBy("other_layer")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions import containment
-from quadrille.functions.expressions import double
+from quadrille.functions.expressions import double, quoted
 from quadrille.functions.geometry import is_polygonal
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import balanced_join
@@ -115,6 +115,17 @@ def points_in_polygons(
     return candidates.where(f"{location} {accepted}").drop("bbox", "_strips")
 
 
+def count_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The ``point_count`` in or on the polygons that have any, grouped by their other columns.
+
+    Points at one position are tested once, so a pile of them under many polygons stays cheap.
+    """
+    piles = points.groupBy("x", "y").agg(F.count("*").alias("_points"))
+    keys = [quoted(name) for name in polygons.columns if name != "geometry"]
+    found = points_in_polygons(piles, polygons)
+    return found.groupBy(keys).agg(F.sum("_points").alias("point_count"))
+
+
 def _size_classes(boxes: DataFrame) -> list[_SizeClass]:
     """The classes from small to large. There is at most one per power of four, so they are few."""
     # Cell numbers must stay exact even for boxes without any extent.

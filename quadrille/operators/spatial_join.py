@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quadrille.functions.expressions import double
+from quadrille.functions.expressions import double, quoted
 from quadrille.functions.geometry import fingerprint
 from quadrille.functions.predicates import relations_of
 from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
-from quadrille.plans.limits import Limits, quoted, row_bytes_sql
+from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import balanced_join, broadcast_if_few
 from quadrille.plans.stages import Batches, materialize
 
@@ -99,6 +99,23 @@ def count_matches(left: DataFrame, right: Layer, predicate: str | Condition) ->
     return counts.groupBy(*map(quoted, counts.columns[:-1])).agg(total)
 
 
+def list_matches(left: DataFrame, right: Layer, predicate: str | Condition, of: str) -> DataFrame:
+    """Like :func:`count_matches`, and also the sorted ``values`` of the left column ``of``.
+
+    Equal values are counted before the shuffle and only written out again in the finished list.
+    """
+    pairs = spatial_join(left.select(F.col(of).alias("_value"), "geometry"), right, predicate)
+    value, *keys = map(quoted, pairs.columns)
+    counted = f"sort_array(collect_list(struct({value}, _times)))"
+    values = f"flatten(transform({counted}, v -> array_repeat(v.{value}, int(v._times))))"
+    return (
+        pairs.groupBy(value, *keys)
+        .agg(F.count("*").alias("_times"))
+        .groupBy(keys)
+        .agg(F.expr(values).alias("values"), F.sum("_times").alias("matches"))
+    )
+
+
 def _join(
     left: DataFrame, right: Layer, predicate: str | Condition, counting: bool = False
 ) -> DataFrame:
@@ -119,6 +136,7 @@ class _Join:
 
     def __post_init__(self) -> None:
         self.spark = self.left.sparkSession
+        self.limits = Limits.of(self.spark)
         layers = self.left, self.right
         carried = [[field for field in side.schema if field.name != "geometry"] for side in layers]
         self.schema = T.StructType([T.StructField(f.name, f.dataType) for c in carried for f in c])
@@ -130,13 +148,14 @@ class _Join:
         if clashes := sorted({name for name in names if names.count(name) > 1}):
             raise ValueError(f"rename these columns before the join: {', '.join(clashes)}")
         columns = ([field.name for field in side] for side in carried)
-        self.matcher = Matcher(self.condition, self.counting, *columns, to_arrow_schema(self.schema))
+        layout = to_arrow_schema(self.schema)
+        self.matcher = Matcher(self.condition, self.counting, *columns, layout)
 
     def run(self) -> DataFrame:
         rows = self._rows()
         grid = Grid.over(rows)
         left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
-        small = min(Limits.of(self.spark).broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
+        small = min(self.limits.broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
         if min(left_bytes, right_bytes) <= small:
             return self._by_broadcast(send_left=left_bytes < right_bytes)
         grid = grid.refined(rows)
@@ -147,7 +166,7 @@ class _Join:
         visitors = right.grid.place(_grid_rows(self.left, True, self.condition.reach))
         loads = visitors.groupBy(CELL_COLUMNS).agg(F.sum("_bytes").alias("load"))
         fullest, total = (load or 0 for load in loads.selectExpr("max(load)", "sum(load)").first())
-        fits = fullest <= Limits.of(self.spark).cell_bytes and total <= right.tasks * _MAX_TASK_BYTES
+        fits = fullest <= self.limits.cell_bytes and total <= right.tasks * _MAX_TASK_BYTES
         if not fits or right.grid.overfull is not None:
             return self.run()
         visitors = _shuffled(visitors, right.tasks)

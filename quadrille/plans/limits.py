@@ -5,6 +5,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quadrille.functions.expressions import quoted
+
 _WORD_BYTES = 8
 
 
@@ -39,11 +41,6 @@ def row_bytes_sql(frame: DataFrame) -> str:
     return " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in frame.schema)
 
 
-def quoted(name: str) -> str:
-    """A column name as it must be written in SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     if (fixed := _fixed_bytes(kind)) is not None:
         return f"{fixed}L"

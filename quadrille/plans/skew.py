@@ -1,31 +1,33 @@
 """Equi-joins that stay balanced when a few keys hold much of the data."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrille.plans.limits import Limits, quoted
+from quadrille.functions.expressions import quoted
+from quadrille.plans.limits import Limits
 from quadrille.plans.stages import materialize
 
 _NARROW_ROW_BYTES = 128
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that spreads each hot key over as many tasks as its pairs need.
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """A join that spreads each hot key over as many tasks as its pairs need.
 
     Spark's own skew handling looks at bytes, so it misses a key whose few megabytes on either
     side make billions of pairs. Here each side of such a key is cut into slices, and every
-    left slice meets every right slice under a key of its own.
+    left slice meets every right slice under a key of its own. The join is an inner one; it may
+    be a left one if the right keys are unique.
     """
-    keys = list(keys)
     if left.isStreaming or right.isStreaming:
-        return left.join(right, keys)
+        return left.join(right, keys, how)
     hot = materialize(_hot_keys(left, right, keys))
     if not (hot_count := hot.count()):
-        return left.join(right, keys)
+        return left.join(right, keys, how)
     hot = broadcast_if_few(hot, hot_count)
     left = _sliced(left, hot, keys, own="_left", other="_right")
     right = _sliced(right, hot, keys, own="_right", other="_left")
@@ -33,7 +35,19 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     # A stated partition count keeps adaptive execution from merging the small slices again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(tasks, *keys, *slices) for side in (left, right))
-    return left.join(right, keys + slices).drop(*slices)
+    return left.join(right, keys + slices, how).drop(*slices)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows, however skewed, to a stored table with unique keys and a few numbers per row."""
+    if _fits_broadcast(table, table.count()):
+        return rows.join(F.broadcast(table), keys, how)
+    return balanced_join(rows, table, keys, how)
+
+
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcasting, if that many ``rows`` fit."""
+    return F.broadcast(narrow) if _fits_broadcast(narrow, rows) else narrow
 
 
 def salt(frame: DataFrame, buckets: Column | int) -> Column:
@@ -45,32 +59,33 @@ def salt(frame: DataFrame, buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(buckets))
 
 
-def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of a few numbers per row for broadcasting, if that many ``rows`` fit."""
-    fits = rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
-    return F.broadcast(narrow) if fits else narrow
+def _fits_broadcast(narrow: DataFrame, rows: int) -> bool:
+    return rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that are too much for one task, with the number of slices for either side."""
     limits = Limits.of(left.sparkSession)
 
     def slices(own: str, other: str) -> Column:
         rows = F.greatest(limits.task_pairs / F.col(other), F.lit(math.isqrt(limits.task_pairs)))
         return F.ceil(F.col(own) / F.least(rows, F.lit(limits.task_rows))).alias(f"{own}_slices")
 
-    is_left = F.col("_is_left")
     return (
         left.select(*keys, F.lit(True).alias("_is_left"))
         .union(right.select(*keys, F.lit(False)))
         .groupBy(keys)
-        .agg(F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right"))
-        .where("_left > 0 AND _right > 0")
+        .agg(
+            F.expr("greatest(count_if(_is_left), 1) AS _left"),
+            F.expr("greatest(count_if(NOT _is_left), 1) AS _right"),
+        )
         .select(*keys, slices("_left", "_right"), slices("_right", "_left"))
         .where("_left_slices * _right_slices > 1")
     )
 
 
 def _sliced(side: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Put each row into one slice of its own side, once for each slice of the other side."""
     own_slices, other_slices = (F.coalesce(f"{name}_slices", F.lit(1)) for name in (own, other))
     return (
         side.withColumn(f"{own}_slice", salt(side, 1 << 30))

@@ -3,21 +3,27 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from quadrille.plans.stages import local_table
+from quadrille.plans.stages import Batches, local_table
 
 # PyArrow's names for the object stores that Hadoop names differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BATCH_BYTES = 1 << 20
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute location that Spark means by ``path``, valid on every machine."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(location).toString()
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -48,6 +54,42 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, _empty_files(qualified(spark, folder)), columns).union(filled)
 
 
+def decode_each(
+    files: DataFrame,
+    decode: Callable[[dict], Iterator[list[pa.Array]]],
+    carried: list[str],
+    columns: str,
+) -> DataFrame:
+    """Turn each row of ``files`` into any number of rows, one file at a time.
+
+    ``decode`` is given a row and yields the new ``columns`` in pieces of bounded size. The
+    ``carried`` columns of the file are repeated in front of them.
+    """
+    schema = T.StructType([*files.select(carried).schema, *T.StructType.fromDDL(columns)])
+
+    def pieces(batches: Batches) -> Batches:
+        for batch in batches:
+            for number in range(len(batch)):
+                for decoded in decode(batch.slice(number, 1).to_pylist()[0]):
+                    owner = batch.select(carried).take(np.full(len(decoded[0]), number))
+                    yield pa.record_batch(owner.columns + decoded, names=schema.names)
+
+    return files.mapInArrow(lambda batches: _gathered(pieces(batches)), schema)
+
+
+def _gathered(pieces: Batches) -> Batches:
+    """Join small pieces, because handing a batch to Spark costs more than decoding a small file."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += piece.get_total_buffer_size()
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _empty_files(location: str) -> list[tuple]:
     """The files of length zero, which Spark's own reader passes over."""
     filesystem, root = locate(location)

@@ -4,7 +4,9 @@ The input is a table or stream with each file's content in ``file_bytes``, such
 :func:`quadrille.sources.files.read_files` gives for a folder. A bad file never fails the job.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quadrille.functions.raster import RASTER, TILE_WINDOW
+from quadrille.functions.raster import BAND, RASTER, TILE_WINDOW
 from quadrille.kernels import tiff
 from quadrille.kernels.ragged import offsets_of
 from quadrille.plans.stages import use_all_cores
+from quadrille.sources.files import decode_each
 
 TILE_SIZE = 64
 _CELLS_PER_BATCH = 1 << 20
 
-_Window = tuple[int, int, int, int]
+_Windows = Sequence[tuple[int, int, int, int]]
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -44,23 +47,21 @@ def read_tiles(
     Tiles are cut from the upper-left corner. Without a ``tile_width`` they span whole rows.
     """
 
-    def cut(raster: tiff.Raster) -> Iterator[list[_Window]]:
-        bands, height, width = raster.cells.shape
+    def cut(bands: int, height: int, width: int) -> Iterable[_Windows]:
         across = tile_width or width
-        windows = [
+        windows = (
             (left, top, min(across, width - left), min(tile_height, height - top))
             for top in range(0, height, tile_height)
             for left in range(0, width, across)
-        ]
-        step = max(1, _CELLS_PER_BATCH // (bands * across * tile_height))
-        return (windows[start : start + step] for start in range(0, len(windows), step))
+        )
+        return batched(windows, max(1, _CELLS_PER_BATCH // (bands * across * tile_height)))
 
-    return _decode(files, cut)
+    return _read(files, cut)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Like :func:`read_tiles`, but with a single tile without cells for each usable file."""
-    return _decode(files, lambda raster: [[(0, 0, 0, 0)]])
+    return _read(files, lambda *size: [[(0, 0, 0, 0)]])
 
 
 def decode_whole(contents: pa.Array) -> pa.Array:
@@ -77,23 +78,15 @@ def decode_whole(contents: pa.Array) -> pa.Array:
     return pa.concat_arrays(rasters)
 
 
-def _decode(files: DataFrame, cut) -> DataFrame:
-    carried = files.drop("file_bytes").schema
-    names = carried.names
+def _read(files: DataFrame, cut: Callable[[int, int, int], Iterable[_Windows]]) -> DataFrame:
+    def decode(file: dict) -> Iterator[list[pa.Array]]:
+        with suppress(tiff.UnusableFile):
+            raster = tiff.read(file["file_bytes"])
+            for windows in cut(*raster.cells.shape):
+                yield [_tiles(raster, windows)]
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, content in enumerate(batch["file_bytes"]):
-                try:
-                    raster = tiff.read(content.as_py())
-                except tiff.UnusableFile:
-                    continue
-                for windows in cut(raster):
-                    owner = [batch[name].take([number] * len(windows)) for name in names]
-                    yield pa.record_batch([*owner, _tiles(raster, windows)], [*names, "raster"])
-
-    schema = T.StructType([*carried, T.StructField("raster", RASTER)])
-    return use_all_cores(files).mapInArrow(decode, schema)
+    carried = [name for name in files.columns if name != "file_bytes"]
+    return decode_each(use_all_cores(files), decode, carried, f"raster {RASTER.simpleString()}")
 
 
 def _statuses(contents: pa.Array) -> pa.Array:
@@ -107,23 +100,27 @@ def _statuses(contents: pa.Array) -> pa.Array:
     return pa.array([status(content.as_py()) for content in contents], pa.string())
 
 
-def _tiles(raster: tiff.Raster, windows: list[_Window]) -> pa.Array:
+def _tiles(raster: tiff.Raster, windows: _Windows) -> pa.Array:
     bands, height, width = raster.cells.shape
-    pieces = [raster.cells[:, top : top + h, left : left + w].ravel() for left, top, w, h in windows]
-    values = np.concatenate(pieces)
+    shared = {**raster.placement, "width": width, "height": height, "srid": raster.srid}
+    fields = {name: [value] * len(windows) for name, value in shared.items()}
+    fields |= zip(TILE_WINDOW, zip(*windows))
+    band_offsets = np.arange(len(windows) + 1) * bands
+    fields["bands"] = pa.ListArray.from_arrays(band_offsets, _bands(raster, windows))
+    return pa.StructArray.from_arrays(fields.values(), list(fields)).cast(to_arrow_type(RASTER))
+
+
+def _bands(raster: tiff.Raster, windows: _Windows) -> pa.Array:
+    """All bands of the first window, then all of the second, and so on."""
+    pieces = [raster.cells[:, top : top + h, left : left + w] for left, top, w, h in windows]
+    values = np.concatenate([piece.ravel() for piece in pieces])
     missing = np.isnan(values)
     if raster.nodata is not None:
         # A Python float is compared in the cells' own precision, as the file's writer stored it.
         with np.errstate(over="ignore"):
             missing |= values == raster.nodata
-    sizes = np.repeat([w * h for _, _, w, h in windows], bands)
-    cells = pa.ListArray.from_arrays(offsets_of(sizes), pa.array(values.astype(float), mask=missing))
-    labels = pa.scalar(values.dtype.name), pa.scalar(raster.nodata, pa.float64())
-    band_fields = [*(pa.repeat(label, len(sizes)) for label in labels), cells]
-    band_rows = pa.StructArray.from_arrays(band_fields, ["cell_type", "nodata", "cells"])
-
-    shared = {**raster.placement, "width": width, "height": height, "srid": raster.srid}
-    fields = {name: [value] * len(windows) for name, value in shared.items()}
-    fields |= zip(TILE_WINDOW, zip(*windows))
-    fields["bands"] = pa.ListArray.from_arrays(np.arange(len(windows) + 1) * bands, band_rows)
-    return pa.StructArray.from_arrays(fields.values(), list(fields)).cast(to_arrow_type(RASTER))
+    offsets = offsets_of([band.size for piece in pieces for band in piece])
+    cells = pa.ListArray.from_arrays(offsets, pa.array(values.astype(float), mask=missing))
+    cell_type = pa.repeat(values.dtype.name, len(cells))
+    nodata = pa.repeat(pa.scalar(raster.nodata, pa.float64()), len(cells))
+    return pa.StructArray.from_arrays([cell_type, nodata, cells], BAND.names)

@@ -5,24 +5,29 @@ files into records; attribute values are decoded and typed by Spark.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quadrille.functions.attributes import FIELD_TYPE_SQL, attribute, typed
 from quadrille.functions.geometry import BOX, GEOMETRY, is_polygonal, polygon
-from quadrille.functions.numbers import parse_decimal, parse_double
-from quadrille.kernels.shapefile import BrokenSet, Run, TableHeader, assemble, read_run, read_runs
+from quadrille.kernels.rings import assemble
+from quadrille.kernels.shapefile import BrokenSet, Run, TableHeader, read_run, read_runs
 from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
-from quadrille.sources.files import locate, read_files
+from quadrille.sources.files import decode_each, locate, read_files
 
 RUN_BYTES = 8 << 20
+_TASK_BYTES = 64 << 20
 
+_COUNTS = ("record_count", "deleted_count", "null_shape_count")
 _AUDIT_COLUMNS = """status string, record_count int, deleted_count int, null_shape_count int,
     fields array<struct<name: string, type: string, width: int, decimals: int>>,
     runs array<struct<start: bigint, stop: bigint, first_record: int>>"""
@@ -35,64 +40,58 @@ _DECODED_ATTRIBUTES = """transform(attributes, a -> struct(
     a.type AS type,
     rtrim(IF(is_utf8, try_validate_utf8(string(a.raw)), decode(a.raw, 'ISO-8859-1'))) AS text))"""
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Shapefiles:
-    """A delivery of shapefile sets.
+    """A delivery of shapefile sets."""
+
+    files: DataFrame
+    """One row per set, with ``is_utf8`` and with ``shp`` and ``dbf`` as bytes or as locations.
 
-    ``files`` has one row per set, with ``is_utf8`` and with ``shp`` and ``dbf`` as either bytes
-    or locations. Its other columns are carried along to the audit and to every record.
+    Its other columns are carried along to the audit and to every record.
     """
 
-    files: DataFrame
-    run_bytes: int = RUN_BYTES
     checked: DataFrame | None = None
+    """The stored audit of a folder, which also says where each set's runs of records are."""
 
     @classmethod
-    def from_table(cls, table: DataFrame, keep: Sequence[str] = ("base_path",)) -> "Shapefiles":
+    def from_table(cls, table: DataFrame, keep: Sequence[str] = ("base_path",)) -> Self:
         """Sets from a table or stream with the columns ``shp``, ``dbf`` and ``cpg``."""
         return cls(use_all_cores(table.selectExpr(*keep, "shp", "dbf", _IS_UTF8)))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, run_bytes: int = RUN_BYTES):
+    def from_folder(cls, spark: SparkSession, folder: str, run_bytes: int = RUN_BYTES) -> Self:
         """The sets below a folder, named by ``base_path``.
 
         Each set is checked once, a run of records at a time. Its runs are then decoded by
         separate tasks, so no file has to fit in memory.
         """
-        files = read_files(spark, folder).selectExpr(
-            "*",
-            r"regexp_replace(file_path, r'\.[^./]*$', '') AS base_path",
-            r"lower(regexp_extract(file_path, r'\.([^./]*)$')) AS role",
-        )
-        members = files.where("role IN ('shp', 'dbf')").select("base_path", "role", "file_path")
-        sidecars = files.where("file_path RLIKE '(?i)[.](cpg|cst)$'")
         sets = (
-            members.union(sidecars.selectExpr("base_path", "'cpg'", "file_path"))
-            .groupBy("base_path")
-            .pivot("role", ["shp", "dbf", "cpg"])
-            .agg(F.min("file_path"))
+            read_files(spark, folder)
+            .groupBy(F.regexp_replace("file_path", r"\.[^./]*$", "").alias("base_path"))
+            .agg(
+                F.expr("min(file_path) FILTER (WHERE file_path ILIKE '%.shp') AS shp"),
+                F.expr("min(file_path) FILTER (WHERE file_path ILIKE '%.dbf') AS dbf"),
+                F.expr("min(file_path) FILTER (WHERE file_path ILIKE ANY ('%.cpg', '%.cst')) cpg"),
+            )
             .where("shp IS NOT NULL OR dbf IS NOT NULL")
             .repartition(spark.sparkContext.defaultParallelism)
             .withColumn("cpg", F.arrow_udf(_read_sidecars, T.StringType())("cpg"))
             .selectExpr("base_path", "shp", "dbf", _IS_UTF8)
         )
-        return cls(sets, run_bytes, materialize(cls(sets, run_bytes)._check(sets.columns)))
+        return cls(sets, materialize(_check(sets, sets.columns, run_bytes)))
 
     def audit(self) -> DataFrame:
         """One row per set, with its ``status``, and with counts and ``fields`` if that is 'ok'.
 
         The other statuses are 'missing_file', 'bad_shp', 'bad_dbf' and 'count_mismatch'.
         """
-        checked = self._check(self._carried) if self.checked is None else self.checked
+        checked = self.checked or _check(self.files, self._carried, RUN_BYTES)
         return checked.drop("shp", "dbf", "is_utf8", "runs")
 
     def skipped(self) -> DataFrame:
         """The sets that give no records, and the ``status`` that says why."""
-        broken = self.audit().where("status != 'ok'")
-        return broken.drop("record_count", "deleted_count", "null_shape_count", "fields")
+        return self.audit().where("status != 'ok'").drop(*_COUNTS, "fields")
 
     def records(self) -> DataFrame:
         """The records of the sound sets, except those marked deleted.
@@ -101,99 +100,45 @@ class Shapefiles:
         describe the stored vertices, and ``attributes`` lists (name, type, text) for each field
         that the set's own header declares.
         """
-        sets, carried, run_bytes = self.files, self._carried, self.run_bytes
-        if self.checked is not None:
-            runs = self.checked.select(*sets.columns, F.explode("runs").alias("run"))
-            volume = runs.selectExpr("coalesce(sum(run.stop - run.start), 0)").first()[0]
-            cores = sets.sparkSession.sparkContext.defaultParallelism
-            sets = runs.repartition(max(cores, volume // (8 * RUN_BYTES)))
-
-        def decode(batches: Batches) -> Batches:
-            for batch in batches:
-                for number, entry in enumerate(_entries(batch)):
-                    for columns in _decode_set(entry, run_bytes):
-                        owner = batch.select(carried).take(np.full(len(columns[0]), number))
-                        yield pa.record_batch(owner.columns + columns, names=schema.names)
-
-        schema = _extended(sets.select(carried).schema, _RECORD_COLUMNS)
-        records = sets.mapInArrow(decode, schema)
+        if self.checked is None:
+            records = decode_each(self.files, _decode_set, self._carried, _RECORD_COLUMNS)
+        else:
+            runs = self.checked.select(*self.files.columns, F.inline("runs"))
+            volume = runs.selectExpr("coalesce(sum(stop - start), 0)").first()[0]
+            tasks = max(runs.sparkSession.sparkContext.defaultParallelism, volume // _TASK_BYTES)
+            runs = runs.repartition(tasks)
+            records = decode_each(runs, _decode_run, self._carried, _RECORD_COLUMNS)
         return records.withColumn("attributes", F.expr(_DECODED_ATTRIBUTES)).drop("is_utf8")
 
     def layer(self) -> DataFrame:
-        """The records with ``geometry`` and one typed column for each field that any set has."""
+        """The records with ``geometry`` and one typed column for each field that any set has.
+
+        A field that sets declare with different types gets the type that can hold them all.
+        """
         fields = (
             self.audit()
             .select(F.inline("fields"))
             .groupBy(F.upper("name"))
-            .agg(F.min("name").alias("name"), F.expr(f"collect_set({_FIELD_TYPE}) AS types"))
+            .agg(F.min("name").alias("name"), F.expr(f"collect_set({FIELD_TYPE_SQL}) AS types"))
             .collect()
         )
-        typed = {}
-        for field in sorted(fields):
-            widest = "double" if set(field.types) == {"bigint", "double"} else "string"
-            kind = field.types[0] if len(field.types) == 1 else widest
-            typed[field.name] = attribute(field.name, kind)
-        records = self.records().withColumns(typed)
+        columns = {name: attribute(name, _widest(types)) for _, name, types in sorted(fields)}
+        records = self.records().withColumns(columns)
         return records.drop("shape_type", "vertex_count", "bounds", "attributes")
 
     @property
     def _carried(self) -> list[str]:
         return [name for name in self.files.columns if name not in ("shp", "dbf")]
 
-    def _check(self, carried: list[str]) -> DataFrame:
-        run_bytes, findings = self.run_bytes, to_arrow_schema(T.StructType.fromDDL(_AUDIT_COLUMNS))
-
-        def check(batches: Batches) -> Batches:
-            for batch in batches:
-                reports = [_audit_set(entry, run_bytes) for entry in _entries(batch)]
-                found = pa.RecordBatch.from_pylist(reports, findings)
-                columns = batch.select(carried).columns + found.columns
-                yield pa.record_batch(columns, names=carried + findings.names)
-
-        schema = _extended(self.files.select(carried).schema, _AUDIT_COLUMNS)
-        return self.files.mapInArrow(check, schema)
-
-
-_FIELD_TYPE = """CASE WHEN type = 'N' AND decimals = 0 THEN 'bigint'
-                      WHEN type IN ('N', 'F') THEN 'double'
-                      WHEN type = 'D' THEN 'date'
-                      WHEN type = 'L' THEN 'boolean'
-                      ELSE 'string' END"""
-
-
-def _as_date(text: Column) -> Column:
-    digits = r"^ *(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})$"
-    return F.when(text.rlike(digits), F.regexp_replace(text, digits, "$1-$2-$3").try_cast("date"))
-
-
-def _as_flag(text: Column) -> Column:
-    letter = F.upper(F.trim(text))
-    return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)
-
-
-_READERS = {
-    "string": lambda text: F.when(text != "", text),
-    "bigint": lambda text: parse_decimal(text, 38, 10).try_cast("bigint"),
-    "double": lambda text: parse_double(text),
-    "date": _as_date,
-    "boolean": _as_flag,
-}
-
-
-def attribute(name: str, kind: str = "string") -> Column:
-    """A record's field as string, bigint, double, date or boolean; null if blank or absent."""
-    entries = F.filter("attributes", lambda entry: F.upper(entry["name"]) == name.upper())
-    return F.get(F.transform(entries["text"], _READERS[kind]), 0)
-
 
 def attribute_values(records: DataFrame) -> DataFrame:
     """One row per record and field, with the value in the column that suits the field's type."""
     letter, text = F.col("field_type"), F.col("text")
     values = {
-        "text_value": F.when(~letter.isin("N", "F", "D", "L"), _READERS["string"](text)),
-        "number_value": F.when(letter.isin("N", "F"), parse_double(text)),
-        "date_value": F.when(letter == "D", _as_date(text)),
-        "flag_value": F.when(letter == "L", _as_flag(text)),
+        "text_value": F.when(~letter.isin("N", "F", "D", "L"), typed(text, "string")),
+        "number_value": F.when(letter.isin("N", "F"), typed(text, "double")),
+        "date_value": F.when(letter == "D", typed(text, "date")),
+        "flag_value": F.when(letter == "L", typed(text, "boolean")),
     }
     entries = records.select("*", F.inline("attributes").alias("field_name", "field_type", "text"))
     return entries.withColumns(values).drop("attributes", "text")
@@ -208,14 +153,24 @@ def single_polygons(layer: DataFrame) -> DataFrame:
     return evaluate_once(numbered, geometry=polygon("_rings")).drop("_rings")
 
 
-def _extended(schema: T.StructType, more_columns: str) -> T.StructType:
-    return T.StructType(schema.fields + T.StructType.fromDDL(more_columns).fields)
+def _widest(types: list[str]) -> str:
+    if len(types) == 1:
+        return types[0]
+    return "double" if set(types) == {"bigint", "double"} else "string"
+
+
+def _check(sets: DataFrame, carried: list[str], run_bytes: int) -> DataFrame:
+    findings = to_arrow_schema(T.StructType.fromDDL(_AUDIT_COLUMNS))
+    audit = partial(_audit_set, run_bytes=run_bytes, schema=findings)
+    return decode_each(sets, audit, carried, _AUDIT_COLUMNS)
+
 
+def _read_sidecars(locations: pa.Array) -> pa.Array:
+    def read(location: str) -> str:
+        with _open(location) as file:
+            return file.read().decode("latin-1")
 
-def _entries(batch: pa.RecordBatch) -> Iterator[dict]:
-    needed = [name for name in ("shp", "dbf", "is_utf8", "run") if name in batch.schema.names]
-    for number in range(len(batch)):
-        yield {name: batch[name][number].as_py() for name in needed}
+    return pa.array([path and read(path) for path in locations.to_pylist()], pa.string())
 
 
 def _open(source: bytes | str) -> pa.NativeFile:
@@ -226,61 +181,60 @@ def _open(source: bytes | str) -> pa.NativeFile:
 
 
 @contextmanager
-def _opened(entry: dict) -> Iterator[list[pa.NativeFile]]:
-    if entry["shp"] is None or entry["dbf"] is None:
+def _opened(row: dict) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:
+    if row["shp"] is None or row["dbf"] is None:
         raise BrokenSet("missing_file")
-    with ExitStack() as stack:
-        yield [stack.enter_context(_open(entry[role])) for role in ("shp", "dbf")]
+    with _open(row["shp"]) as shp, _open(row["dbf"]) as dbf:
+        yield shp, dbf
 
 
-def _read_sidecars(locations: pa.Array) -> pa.Array:
-    def read(location: str) -> str:
-        with _open(location) as file:
-            return file.read().decode("latin-1")
-
-    return pa.array([location and read(location) for location in locations.to_pylist()], pa.string())
+def _header(row: dict, dbf: pa.NativeFile, shape_count: int | None = None) -> TableHeader:
+    header = TableHeader.read(dbf, "utf-8" if row["is_utf8"] else "latin-1")
+    if shape_count not in (None, header.record_count):
+        raise BrokenSet("count_mismatch")
+    return header
 
 
-def _header(entry: dict, dbf: pa.NativeFile) -> TableHeader:
-    return TableHeader.read(dbf, "utf-8" if entry["is_utf8"] else "latin-1")
-
-
-def _audit_set(entry: dict, run_bytes: int) -> dict:
+def _audit_set(row: dict, run_bytes: int, schema: pa.Schema) -> Iterator[list[pa.Array]]:
     try:
-        with _opened(entry) as (shp, dbf):
-            found = [(r.start, r.stop, r.shape_type == 0) for r in read_runs(shp, run_bytes)]
-            header = _header(entry, dbf)
-            if header.record_count != sum(len(is_null) for _, _, is_null in found):
-                raise BrokenSet("count_mismatch")
-            runs, first, deleted, null_shapes = [], 0, 0, 0
-            for start, stop, is_null in found:
-                live, _ = header.records(dbf, first, len(is_null))
-                runs.append((start, stop, first))
-                first += len(live)
-                deleted += np.count_nonzero(~live)
-                null_shapes += np.count_nonzero(live & is_null)
+        with _opened(row) as (shp, dbf):
+            runs, is_null = [], []
+            for run in read_runs(shp, run_bytes):
+                runs.append((run.start, run.stop, run.first_record))
+                is_null.append(run.shape_type == 0)
+            header = _header(row, dbf, sum(map(len, is_null)))
+            counts = np.zeros(len(_COUNTS), int)
+            for (_, _, first_record), null in zip(runs, is_null):
+                live, _ = header.records(dbf, first_record, len(null))
+                counts += len(live), np.count_nonzero(~live), np.count_nonzero(live & null)
+        report = dict(zip(_COUNTS, counts), status="ok", fields=header.fields, runs=runs)
     except BrokenSet as reason:
-        return {"status": str(reason)}
-    counts = {"record_count": first, "deleted_count": deleted, "null_shape_count": null_shapes}
-    return {"status": "ok", "fields": header.fields, "runs": runs, **counts}
+        report = {"status": str(reason)}
+    yield pa.RecordBatch.from_pylist([report], schema).columns
+
+
+def _decode_set(row: dict) -> Iterator[list[pa.Array]]:
+    with suppress(BrokenSet), _opened(row) as (shp, dbf):
+        runs = list(read_runs(shp, RUN_BYTES))
+        header = _header(row, dbf, sum(len(run.shape_type) for run in runs))
+        for run in runs:
+            yield _record_columns(run, header, dbf)
 
 
-def _decode_set(entry: dict, run_bytes: int) -> Iterator[list[pa.Array]]:
-    """The record columns of the entry's one checked run, or else of all runs of a sound set."""
-    runs = [entry["run"].values()] if "run" in entry else _audit_set(entry, run_bytes).get("runs")
-    if runs:
-        with _opened(entry) as (shp, dbf):
-            header = _header(entry, dbf)
-            for start, stop, first in runs:
-                yield _record_columns(read_run(shp, start, stop), header, dbf, first)
+def _decode_run(row: dict) -> Iterator[list[pa.Array]]:
+    with _opened(row) as (shp, dbf):
+        run = read_run(shp, row["start"], row["stop"], row["first_record"])
+        yield _record_columns(run, _header(row, dbf), dbf)
 
 
-def _record_columns(run: Run, header: TableHeader, dbf: pa.NativeFile, first: int) -> list[pa.Array]:
-    live, rows = header.records(dbf, first, len(run.shape_type))
-    numbers = first + 1 + np.arange(len(live)), run.shape_type, np.diff(run.stored.shape_positions())
-    shapes = run.stored.to_arrow().flatten()[1], assemble(run.stored).to_arrow()
+def _record_columns(run: Run, header: TableHeader, dbf: pa.NativeFile) -> list[pa.Array]:
+    live, fields = header.records(dbf, run.first_record, len(run.shape_type))
+    record_no = run.first_record + 1 + np.arange(len(live))
+    numbers = record_no, run.shape_type, np.diff(run.stored.shape_positions())
+    _, bounds, _ = run.stored.to_arrow().flatten()
     return [
         *(pa.array(column[live], pa.int32()) for column in numbers),
-        *(column.filter(live) for column in shapes),
-        header.attributes(rows[live]),
+        bounds.filter(live),
+        assemble(run.stored).to_arrow().filter(live),
+        header.attributes(fields[live]),
     ]

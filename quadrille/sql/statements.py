@@ -14,16 +14,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import let
+from quadrille.functions.expressions import let, quoted
 from quadrille.functions.predicates import PREDICATES
 from quadrille.operators.spatial_join import distance_join, spatial_join
-from quadrille.plans.limits import quoted
 from quadrille.sql.functions import SQL_FUNCTIONS, register_functions
 from quadrille.sql.text import clause_end, code_only, outermost, split
 
 _JOIN_WORD = r"(?:JOIN|INNER|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL|CROSS)\b"
 _VIEW = rf"([\w.]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORD})(\w+))?"
-_JOIN = re.compile(rf"(?i)\bFROM\s+{_VIEW}(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+){_VIEW}\s+(ON|WHERE)\b")
+_JOINED_TO = r"(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+)"
+_JOIN = re.compile(rf"(?i)\bFROM\s+{_VIEW}{_JOINED_TO}{_VIEW}\s+(ON|WHERE)\b")
 _NUMBER = r"\s*(\d*\.?\d+(?:e[+-]?\d+)?)\s*"
 _SPATIAL_TERM = re.compile(
     rf"(?i)\s*ST_(\w+)\s*\(\s*([\w.]+)\s*,\s*([\w.]+)\s*(?:,{_NUMBER})?\)\s*(?:(<=?){_NUMBER})?"
@@ -78,8 +78,9 @@ def _replace_join(spark: SparkSession, statement: str, join: re.Match, name: str
     """If the join is spatial, define its pairs as the view ``name`` and read from that."""
     code, end = join.string, clause_end(join.string, join.end())
     first, first_alias, second, second_alias, keyword = join.groups()
-    is_local_name = re.search(rf"\b(?:{re.escape(first)}|{re.escape(second)})\s+AS\s*\(", code, re.I)
-    if is_local_name or re.search(r"\b(?:OR|CASE|JOIN)\b|,", outermost(code[join.end() : end]), re.I):
+    local_names = re.findall(r"(\w+)\s+as\s*\(", code.lower())
+    is_intricate = re.search(r"(?i)\b(?:OR|CASE|JOIN)\b|,", outermost(code[join.end() : end]))
+    if is_intricate or first.lower() in local_names or second.lower() in local_names:
         return statement
     views = [
         _View(alias or view.rpartition(".")[2], spark.table(view))

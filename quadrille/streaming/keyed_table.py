@@ -51,6 +51,7 @@ class KeyedTable:
     def _batches(self, spark: SparkSession, kind: str) -> dict[int, str]:
         """The folders of one kind whose write has finished, by batch."""
         filesystem, folder = locate(qualified(spark, f"{self.path}/{kind}"))
-        files = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+        everything = fs.FileSelector(folder, allow_not_found=True, recursive=True)
+        files = filesystem.get_file_info(everything)
         markers = (re.search(r"/batch-([0-9]+)/_SUCCESS$", file.path) for file in files)
         return {int(m[1]): f"{self.path}/{kind}/batch-{m[1]}" for m in markers if m}

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.operators.colocation import estimate_ripley_curve, ripley_curve
 from quadrille.operators.components import connected_components, connected_shapes
 from quadrille.operators.density_clusters import density_clusters
 from quadrille.operators.hot_spots import hot_spots
-from quadrille.operators.zones import BalancedZones, QuadZones, group_by_zone
+from quadrille.operators.layout import group_by_zone
+from quadrille.operators.quad_zones import QuadZones
 from tests.support import brute_force, zoning
 from tests.support.results import assert_same, rows
 from tests.support.shapes import layer_of, points_of, rectangle
