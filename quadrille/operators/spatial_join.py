@@ -27,13 +27,15 @@ from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
 from quadrille.plans.limits import Limits, row_bytes_sql
-from quadrille.plans.skew import balanced_join, broadcast_if_few
+from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, look_up
 from quadrille.plans.stages import Batches, materialize
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
 _BROADCAST_RATIO = 32
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 256 << 20
 _TASKS_PER_CORE = 3
+# Beyond this, the extra shuffles that remove copies cost less than slicing their cells.
+_MAX_SLICING_GROWTH = 2
 
 
 class PreparedLayer:
@@ -159,7 +161,9 @@ class _Join:
         if min(left_bytes, right_bytes) <= small:
             return self._by_broadcast(send_left=left_bytes < right_bytes)
         grid = grid.refined(rows)
-        return self._by_grid(grid, rows) if grid.overfull is None else self._by_distinct_shapes()
+        if grid.sliced_bytes() > _MAX_SLICING_GROWTH * grid.total_bytes:
+            return self._by_distinct_shapes()
+        return self._by_grid(grid, rows)
 
     def with_prepared(self, right: PreparedLayer) -> DataFrame:
         """Send the left rows to the prepared cells, unless they would overload them."""
@@ -177,16 +181,14 @@ class _Join:
         return searching.unionByName(_grid_rows(self.right, False), allowMissingColumns=True)
 
     def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
-        placed = grid.place(rows)
-        if grid.overfull is not None:
-            placed = _cut_into_blocks(placed, grid.overfull)
+        placed = grid.slice_overfull(grid.place(rows))
         return self._match_cells(_shuffled(placed, _task_count(self.spark, grid)))
 
     def _by_distinct_shapes(self) -> DataFrame:
         """Join one copy of each shape, then hand the matches to all rows that hold the shapes.
 
-        No grid can separate copies, and testing them against each other would be quadratic
-        even where none of them match.
+        No grid can separate copies. Where both layers pile them up in one place, sending every
+        slice to every other would be quadratic even if none of them match.
         """
         (lefts, left_rows), (rights, right_rows) = (
             _split_off_shapes(self.left, "_left_shape"),
@@ -196,7 +198,8 @@ class _Join:
         rows = distinct._rows()
         pairs = materialize(distinct._by_grid(Grid.over(rows).refined(rows), rows))
         if self.counting:
-            weighted = pairs.join(left_rows.groupBy("_left_shape").count(), "_left_shape")
+            copies = materialize(left_rows.groupBy("_left_shape").count())
+            weighted = look_up(pairs, copies, ["_left_shape"])
             matched = weighted.groupBy("_right_shape").agg(F.sum("count").alias("matches"))
         else:
             matched = balanced_join(pairs, left_rows, ["_left_shape"])
@@ -255,21 +258,8 @@ def _task_count(spark: SparkSession, grid: Grid) -> int:
     return max(cores, balanced, math.ceil(grid.total_bytes / _MAX_TASK_BYTES))
 
 
-def _cut_into_blocks(placed: DataFrame, overfull: DataFrame) -> DataFrame:
-    """Slice both layers within each overfull cell; every pair of slices becomes a ``_block``."""
-    slice_bytes = double(Limits.of(placed.sparkSession).cell_bytes / 2)
-    lefts, rights = (f"greatest(1, ceil(_{s}_bytes / {slice_bytes}))" for s in ("left", "right"))
-    own = f"pmod(xxhash64(geometry), IF(_left, {lefts}, {rights}))"
-    return (
-        placed.join(broadcast_if_few(overfull, overfull.count()), CELL_COLUMNS, "left")
-        .selectExpr("*", f"explode(sequence(0, IF(_left, {rights}, {lefts}) - 1)) AS _other")
-        .selectExpr("*", f"IF(_left, array({own}, _other), array(_other, {own})) AS _block")
-        .drop("_left_bytes", "_right_bytes", "_other")
-    )
-
-
 def _group_keys(placed: DataFrame) -> list[str]:
-    return [name for name in (*CELL_COLUMNS, "_block") if name in placed.columns]
+    return [name for name in CELL_COLUMNS + SLICE_COLUMNS if name in placed.columns]
 
 
 def _shuffled(placed: DataFrame, tasks: int) -> DataFrame:

@@ -76,8 +76,7 @@ class Grid:
             )
             outcome = dict(crowded.groupBy("_splits").count().collect())
             if False in outcome:
-                stuck = crowded.where("NOT _splits")
-                stuck = stuck.select(*CELL_COLUMNS, "_left_bytes", "_right_bytes")
+                stuck = _with_slice_counts(crowded.where("NOT _splits"), limit // 2)
                 overfull = stuck if overfull is None else overfull.union(stuck)
             if True not in outcome:
                 break
@@ -103,6 +102,37 @@ class Grid:
             placed = _descend(placed, *_SPLIT_COLUMNS)
         return placed
 
+    def slice_overfull(self, placed: DataFrame) -> DataFrame:
+        """Cut both layers of each overfull cell into slices, and make a group of every two."""
+        if self.overfull is None:
+            return placed
+        counts = self.overfull.select(*CELL_COLUMNS, "_left_slices", "_right_slices")
+        own = "_salt % coalesce(IF(_left, _left_slices, _right_slices), 1)"
+        others = "sequence(0, coalesce(IF(_left, _right_slices, _left_slices), 1) - 1)"
+        return (
+            placed.withColumn("_salt", salt(placed, 1 << 30))
+            .join(broadcast_if_few(counts, counts.count()), CELL_COLUMNS, "left")
+            .selectExpr("*", f"explode({others}) AS _other")
+            .selectExpr(
+                "* EXCEPT (_salt, _other, _left_slices, _right_slices)",
+                f"IF(_left, {own}, _other) AS _left_slice",
+                f"IF(_left, _other, {own}) AS _right_slice",
+            )
+        )
+
+    def sliced_bytes(self) -> float:
+        """The volume that :meth:`slice_overfull` makes of the overfull cells."""
+        volume = "sum(double(_left_bytes) * _right_slices + double(_right_bytes) * _left_slices)"
+        return 0 if self.overfull is None else self.overfull.selectExpr(volume).first()[0]
+
+
+def _with_slice_counts(cells: DataFrame, slice_bytes: int) -> DataFrame:
+    counts = (
+        f"greatest(1, ceil(_{side}_bytes / {slice_bytes})) AS _{side}_slices"
+        for side in ("left", "right")
+    )
+    return cells.selectExpr(*CELL_COLUMNS, "_left_bytes", "_right_bytes", *counts)
+
 
 def _sample(rows: DataFrame, bytes_per_sample: int) -> DataFrame:
     """Boxes drawn in proportion to their rows' sizes, each weighing what it stands for."""

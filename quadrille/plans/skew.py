@@ -10,6 +10,7 @@ from quadrille.functions.expressions import quoted
 from quadrille.plans.limits import Limits
 from quadrille.plans.stages import materialize
 
+SLICE_COLUMNS = ["_left_slice", "_right_slice"]
 _NARROW_ROW_BYTES = 128
 
 
@@ -31,11 +32,10 @@ def balanced_join(
     hot = broadcast_if_few(hot, hot_count)
     left = _sliced(left, hot, keys, own="_left", other="_right")
     right = _sliced(right, hot, keys, own="_right", other="_left")
-    slices = ["_left_slice", "_right_slice"]
     # A stated partition count keeps adaptive execution from merging the small slices again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(tasks, *keys, *slices) for side in (left, right))
-    return left.join(right, keys + slices, how).drop(*slices)
+    left, right = (side.repartition(tasks, *keys, *SLICE_COLUMNS) for side in (left, right))
+    return left.join(right, keys + SLICE_COLUMNS, how).drop(*SLICE_COLUMNS)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -61,6 +61,19 @@ def test_pairs_and_counts(spark, any_limits, make):
     assert_same(count_matches(*sides, near(2.5)), expected.items())
 
 
+@pytest.mark.parametrize(("right_copies", "sliced"), [(3, True), (900, False)])
+def test_copies_are_sliced_unless_both_layers_pile_them_up(spark, set_limits, right_copies, sliced):
+    set_limits(broadcast_bytes=0, cell_bytes=20_000, task_rows=200)
+    left = ["LINESTRING(0 0, 4 4)"] * 900 + ["LINESTRING(3 0, 3 2.5)"]
+    right = ["LINESTRING(1 0, 4 3)"] * right_copies + ["LINESTRING(0 1, 0.8 0.5)"]
+    joined = spatial_join(*layers(spark, left, right), "crosses")
+    expected = [(a, right_copies) for a in range(900)] + [(900, b) for b in range(right_copies)]
+    assert ("FlatMapGroupsInArrow" in plan_of(joined)) == sliced
+    assert_same(joined, expected)
+    counted = count_matches(*layers(spark, left, right), "crosses")
+    assert_same(counted, Counter(b for _, b in expected).items())
+
+
 def test_distance_limit_can_be_exclusive(spark):
     sides = layers(spark, ["LINESTRING(0 0, 6 8)"], ["POINT(7 1)", "POINT(6 1.75)", "POINT(3 4)"])
     assert_same(distance_join(*sides, 5), [(0, 0, 5.0), (0, 1, 3.75), (0, 2, 0.0)], tolerance=1e-12)
