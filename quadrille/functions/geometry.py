@@ -132,8 +132,7 @@ def encode_wkb(shapes: pa.Array) -> pa.Array:
 
 def from_wkb(values: ColumnOrName) -> Column:
     """Decode well-known binary of either byte order; an undecodable value gives null."""
-    # Declared non-deterministic only so that Spark does not decode again for each later filter.
-    return F.arrow_udf(decode_wkb, GEOMETRY).asNondeterministic()(values)
+    return F.arrow_udf(decode_wkb, GEOMETRY)(values)
 
 
 def to_wkb(shape: ColumnOrName) -> Column:

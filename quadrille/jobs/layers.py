@@ -10,7 +10,7 @@ from quadrille.jobs.inputs import CENSUS_LAYERS, MAP_LAYERS, Inputs, Source, Tab
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.operators import maps
 from quadrille.operators.extents import layer_extent, summarize
-from quadrille.operators.filters import relate_to_region
+from quadrille.operators.filters import relate_to_region, with_shapes
 from quadrille.operators.layout import group_by_zone, rebalance
 from quadrille.operators.quad_zones import QuadZones
 from quadrille.plans.stages import local_table, materialize
@@ -79,8 +79,7 @@ def quad_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def align_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Put each water body into the point landmarks' zones that its bounding box reaches."""
-    water = Inputs.of(spark, source).shapes("areawater", "water_id")
-    water = water.where("geometry.bbox IS NOT NULL")
+    water = with_shapes(Inputs.of(spark, source).shapes("areawater", "water_id"))
     aligned = QuadZones.fit(_point_landmarks(spark, source)).align(water)
     zones = aligned.select("water_id", "quadkey", "zone_size")
     return water.select("water_id").join(zones, "water_id", "left")
@@ -93,6 +92,6 @@ def rebalance_layer(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _point_landmarks(spark: SparkSession, source: Source) -> DataFrame:
-    located = Inputs.of(spark, source).layer("pointlm").where("geometry.bbox IS NOT NULL")
+    located = with_shapes(Inputs.of(spark, source).layer("pointlm"))
     x, y = F.col("geometry.bbox.xmin").alias("x"), F.col("geometry.bbox.ymin").alias("y")
     return materialize(located.select(F.col("id").alias("point_id"), x, y))

@@ -7,9 +7,21 @@ from quadrille.functions.raster import TILE_WINDOW, add_band, georeference, num_
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators import rasters
 from quadrille.sources import geotiff
+from quadrille.sql import register_functions
 
 IMAGE, HEIGHT = "image.tif", "height.tif"
 
+# The lateral view keeps Spark from decoding each file a second time for the filter.
+_DESCRIBE_RASTERS = """
+    SELECT file_path,
+           RS_Metadata(raster) AS metadata,
+           RS_GeoReference(raster) AS georeference,
+           RS_NumBands(raster) AS num_bands,
+           RS_NumBands(RS_AddBand(raster, raster, 1)) AS num_bands_after_adding
+    FROM raster_folder LATERAL VIEW explode(array(RS_FromGeoTiff(file_bytes))) AS raster
+    WHERE raster IS NOT NULL
+"""
+
 
 def raster_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List every file with its size and whether it is a usable GeoTIFF."""
@@ -27,6 +39,13 @@ def raster_catalog(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def raster_sql_metadata(spark: SparkSession, source: Source) -> DataFrame:
+    """Describe each raster, before and after adding a band, with the SQL functions alone."""
+    register_functions(spark)
+    _files(spark, source).createOrReplaceTempView("raster_folder")
+    return spark.sql(_DESCRIBE_RASTERS)
+
+
 def geotiff_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the rasters as a Parquet table of georeferenced tiles, and list it band by band."""
     tiles, table = geotiff.read_tiles(_files(spark, source)), output_path(spark, output, "tiles")

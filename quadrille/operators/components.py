@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import fingerprint
+from quadrille.operators.filters import with_shapes
 from quadrille.operators.spatial_join import spatial_join
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import look_up
@@ -14,7 +15,7 @@ from quadrille.plans.stages import Batches, materialize
 
 def connected_shapes(layer: DataFrame, id_column: str) -> DataFrame:
     """:func:`connected_components` of the shapes that share a position, by unique integer id."""
-    keyed = layer.where("geometry.bbox IS NOT NULL").select(
+    keyed = with_shapes(layer).select(
         F.col(id_column).alias("b"), "geometry", fingerprint("geometry").alias("shape")
     )
     # Copies of a shape are tied to one of them, because joining them would give all their pairs.

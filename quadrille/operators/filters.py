@@ -1,13 +1,25 @@
-"""Filters that compare every row of a layer with one fixed shape. Nothing is shuffled."""
+"""Filters on the shapes of a layer. Nothing is shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import double
+from quadrille.functions.expressions import double, quoted
 from quadrille.functions.geometry import each_segment_sql
 from quadrille.functions.predicates import relation, relations_of
 from quadrille.kernels.shapes import POLYGON
 from quadrille.operators.extents import Extent
+from quadrille.plans.stages import evaluate_once
+
+
+def with_shapes(layer: DataFrame) -> DataFrame:
+    """The rows whose shape is neither null nor empty.
+
+    Spark would push a plain filter below the step that decodes the shapes, and so decode them
+    twice. This one, and any later filter on the shapes, stays in place; filters on other columns
+    still reach the scan.
+    """
+    shape = "explode(IF(geometry.bbox IS NULL, NULL, array(geometry))) AS geometry"
+    return layer.selectExpr(*(shape if c == "geometry" else quoted(c) for c in layer.columns))
 
 
 def within_window(layer: DataFrame, window: Extent) -> DataFrame:
@@ -25,13 +37,13 @@ def within_window(layer: DataFrame, window: Extent) -> DataFrame:
     has_area = f"""geometry.kind % {POLYGON} = 0
         AND geometry.bbox.xmin < geometry.bbox.xmax AND geometry.bbox.ymin < geometry.bbox.ymax"""
     enters = f"{box_inside('<')} OR {has_area} OR {leaves_border}"
-    return layer.where(box_inside("<=")).where(enters)
+    return with_shapes(layer).where(box_inside("<=")).where(enters)
 
 
 def relate_to_region(layer: DataFrame, region: Column, predicate: str = "intersects") -> DataFrame:
     """The rows for which "shape ``predicate`` region" holds, with their ``relation`` to it."""
     own, other = F.col("geometry.bbox"), region["bbox"]
-    near = layer.where((own.xmax >= other.xmin) & (own.xmin <= other.xmax))
+    near = with_shapes(layer).where((own.xmax >= other.xmin) & (own.xmin <= other.xmax))
     near = near.where((own.ymax >= other.ymin) & (own.ymin <= other.ymax))
-    related = near.select("*", F.explode(F.array(relation("geometry", region))).alias("relation"))
+    related = evaluate_once(near, relation=relation("geometry", region))
     return related.where(F.col("relation").isin(*relations_of(predicate)))

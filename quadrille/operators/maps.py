@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.colors import CHANNELS
 from quadrille.functions.pixels import Canvas
 from quadrille.functions.projection import isometric_latitude
+from quadrille.operators.filters import with_shapes
 from quadrille.plans.stages import materialize
 
 PIXEL = ["px", "py"]
@@ -57,7 +58,8 @@ def box_coverage(layer: DataFrame, canvas: Canvas) -> DataFrame:
     bounds = [f"geometry.bbox.{bound}" for bound in ("xmin", "ymin", "xmax", "ymax")]
     (u0, v0), (u1, v1) = canvas.pixel(*bounds[:2]), canvas.pixel(*bounds[2:])
     steps = (
-        layer.where(canvas.meets(*bounds))
+        with_shapes(layer)
+        .where(canvas.meets(*bounds))
         .selectExpr(f"{u0} AS left", f"{v1} AS top", f"{u1} + 1 AS right", f"{v0} + 1 AS bottom")
         .selectExpr(
             """stack(4, left, top, 1, right, top, -1, left, bottom, -1, right, bottom, 1)

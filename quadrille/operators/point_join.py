@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quadrille.functions import containment
 from quadrille.functions.expressions import double, quoted
 from quadrille.functions.geometry import is_polygonal
+from quadrille.operators.filters import with_shapes
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import balanced_join
 from quadrille.plans.stages import evaluate_once, materialize
@@ -106,10 +107,10 @@ def points_in_polygons(
     Points on a ring count unless ``boundary`` is false. The layer's ``geometry`` is dropped.
     """
     indexed = {"bbox": F.col("geometry.bbox"), "_strips": containment.strips("geometry")}
-    areas = polygons.where(is_polygonal("geometry")).withColumns(indexed).drop("geometry")
+    areas = with_shapes(polygons).where(is_polygonal("geometry")).withColumns(indexed)
     own_strip = F.expr(containment.strip_at_sql("_strips", "bbox", "y"))
     pick_strip = partial(evaluate_once, _strips=own_strip)
-    candidates = points_in_boxes(points, materialize(areas), then=pick_strip)
+    candidates = points_in_boxes(points, materialize(areas.drop("geometry")), then=pick_strip)
     accepted = f"!= {containment.OUTSIDE}" if boundary else f"= {containment.INSIDE}"
     location = containment.location_sql("_strips", "x", "y")
     return candidates.where(f"{location} {accepted}").drop("bbox", "_strips")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
 from quadrille.operators.extents import Extent, measure_points
+from quadrille.operators.filters import with_shapes
 from quadrille.plans.skew import broadcast_if_few
 from quadrille.plans.stages import materialize
 
@@ -90,7 +91,8 @@ class QuadZones:
         west, south = _finest_cell("geometry.bbox.xmin", "geometry.bbox.ymin", self.extent)
         east, north = _finest_cell("geometry.bbox.xmax", "geometry.bbox.ymax", self.extent)
         return (
-            layer.where(f"geometry.bbox.xmax >= {xmin} AND geometry.bbox.xmin <= {xmax}")
+            with_shapes(layer)
+            .where(f"geometry.bbox.xmax >= {xmin} AND geometry.bbox.xmin <= {xmax}")
             .where(f"geometry.bbox.ymax >= {ymin} AND geometry.bbox.ymin <= {ymax}")
             .selectExpr("*", f"{west} _west", f"{south} _south", f"{east} _east", f"{north} _north")
             .selectExpr("*", "length(bin(greatest(_east - _west, _north - _south))) AS _own_shift")

@@ -25,6 +25,7 @@ from quadrille.functions.geometry import fingerprint
 from quadrille.functions.predicates import relations_of
 from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
+from quadrille.operators.filters import with_shapes
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, look_up
@@ -207,7 +208,7 @@ class _Join:
 
     def _by_broadcast(self, send_left: bool) -> DataFrame:
         small, large = (self.left, self.right) if send_left else (self.right, self.left)
-        shared = self.spark.sparkContext.broadcast(_with_shapes(small).toArrow())
+        shared = self.spark.sparkContext.broadcast(with_shapes(small).toArrow())
         matcher = self.matcher
 
         def match_partition(batches: Batches) -> Batches:
@@ -216,7 +217,7 @@ class _Join:
                 passing = matcher.side(pa.Table.from_batches([batch]), is_left=not send_left)
                 yield from matcher.match(*((fixed, passing) if send_left else (passing, fixed)))
 
-        return _with_shapes(large).mapInArrow(match_partition, self.schema)
+        return with_shapes(large).mapInArrow(match_partition, self.schema)
 
     def _match_cells(self, cells: DataFrame) -> DataFrame:
         matcher, names = self.matcher, cells.columns
@@ -233,13 +234,9 @@ class _Join:
         return cells.groupBy(_group_keys(cells)).applyInArrow(match_cell, self.schema)
 
 
-def _with_shapes(layer: DataFrame) -> DataFrame:
-    return layer.where("geometry.bbox IS NOT NULL")
-
-
 def _split_off_shapes(layer: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """A layer's distinct shapes, and its rows with only a ``key`` in place of their shape."""
-    keyed = _with_shapes(layer).withColumn(key, fingerprint("geometry"))
+    keyed = with_shapes(layer).withColumn(key, fingerprint("geometry"))
     shapes = keyed.select(key, "geometry").dropDuplicates([key])
     return materialize(shapes), materialize(keyed.drop("geometry"))
 
@@ -248,7 +245,7 @@ def _grid_rows(layer: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame
     margins = map(double, (-reach, -reach, reach, reach))
     box = (f"geometry.bbox.{name[1:]} + {by} AS {name}" for name, by in zip(BOX_COLUMNS, margins))
     size = f"{row_bytes_sql(layer)} AS _bytes"
-    return _with_shapes(layer).selectExpr("*", f"{is_left} AS _left", size, *box)
+    return with_shapes(layer).selectExpr("*", f"{is_left} AS _left", size, *box)
 
 
 def _task_count(spark: SparkSession, grid: Grid) -> int:

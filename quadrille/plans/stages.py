@@ -59,6 +59,19 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, scan[0])
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size_in_bytes: int) -> Batches:
+    """Within a task, join consecutive batches until each is about the given size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= size_in_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows as a table that lives in the plan, so reading it starts no Python worker."""
     schema = T.StructType.fromDDL(columns)

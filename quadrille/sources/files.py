@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quadrille.plans.stages import Batches, local_table
+from quadrille.plans.stages import Batches, gathered, local_table
 
 # PyArrow's names for the object stores that Hadoop names differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -74,20 +74,8 @@ def decode_each(
                     owner = batch.select(carried).take(np.full(len(decoded[0]), number))
                     yield pa.record_batch(owner.columns + decoded, names=schema.names)
 
-    return files.mapInArrow(lambda batches: _gathered(pieces(batches)), schema)
-
-
-def _gathered(pieces: Batches) -> Batches:
-    """Join small pieces, because handing a batch to Spark costs more than decoding a small file."""
-    held, size = [], 0
-    for piece in pieces:
-        held.append(piece)
-        size += piece.get_total_buffer_size()
-        if size >= _BATCH_BYTES:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+    # Handing a batch to Spark costs more than decoding a small file, so small pieces are joined.
+    return files.mapInArrow(lambda batches: gathered(pieces(batches), _BATCH_BYTES), schema)
 
 
 def _empty_files(location: str) -> list[tuple]:

@@ -8,7 +8,7 @@ job has ended, so a retried task never doubles its rows.
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadrille.functions.geometry import BOX, GEOMETRY, encode_wkb, from_wkb
 from quadrille.kernels.shapes import BOUNDS
+from quadrille.plans.stages import Batches, gathered
 from quadrille.sources.files import locate, qualified
 
 _PART_NAME = re.compile(r"part-([0-9]+)\.parquet")
@@ -49,7 +50,7 @@ def write_geoparquet(
         boxes = [batch[name].flatten()[1] for name in shapes]
         return pa.record_batch(columns + boxes, schema=schema)
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(batches: Batches) -> Batches:
         draft, rows = _write_draft(location, schema, map(to_stored, batches))
         receipt = {"part": TaskContext.get().partitionId(), "draft": draft, "rows": rows}
         yield pa.RecordBatch.from_pylist([receipt])
@@ -129,16 +130,16 @@ def _write_draft(
     location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> tuple[str, int]:
     filesystem, folder = locate(location)
-    draft, rows, group = f"{folder}/.draft-{uuid.uuid4().hex}", 0, []
-    with pq.ParquetWriter(draft, schema, filesystem) as writer:
-        for batch in batches:
-            group.append(batch)
-            rows += len(batch)
-            if sum(held.nbytes for held in group) >= _ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(group))
-                group = []
-        if group:
-            writer.write_table(pa.Table.from_batches(group))
+    draft, rows = f"{folder}/.draft-{uuid.uuid4().hex}", 0
+    writer = pq.ParquetWriter(draft, schema, filesystem)
+    try:
+        with writer:
+            for row_group in gathered(batches, _ROW_GROUP_BYTES):
+                writer.write_batch(row_group)
+                rows += len(row_group)
+    except BaseException:
+        filesystem.delete_file(draft)
+        raise
     return draft, rows
 
 

@@ -1,0 +1,128 @@
+"""Hands the spatial joins in a SQL statement to the spatial join operator.
+
+Spark can evaluate ``a JOIN b ON ST_Touches(..)`` only by comparing every pair of rows. Such a
+join between two views is therefore computed beforehand and put in place of the two views.
+"""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quadrille.functions.expressions import quoted
+from quadrille.functions.predicates import PREDICATES
+from quadrille.operators.spatial_join import distance_join, spatial_join
+from quadrille.sql.text import clause_end, code_only, conjuncts, outermost
+
+_JOIN_WORD = r"(?:JOIN|INNER|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL|CROSS)\b"
+_VIEW = rf"([\w.]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORD})(\w+))?"
+_JOINED_TO = r"(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+)"
+TWO_VIEW_JOIN = re.compile(rf"(?i)\bFROM\s+{_VIEW}{_JOINED_TO}{_VIEW}\s+(?:ON|WHERE)\b")
+
+_WHERE = re.compile(r"(?i)WHERE\b")
+_NUMBER = r"\s*(\d*\.?\d+(?:e[+-]?\d+)?)\s*"
+_SPATIAL_TERM = re.compile(
+    rf"(?i)\s*ST_(\w+)\s*\(\s*([\w.]+)\s*,\s*([\w.]+)\s*(?:,{_NUMBER})?\)\s*(?:(<=?){_NUMBER})?"
+)
+_OPERATOR_WORD = r"(?:AND|OR|NOT|IN|IS|NULL|LIKE|BETWEEN|TRUE|FALSE)\b"
+_COLUMN_NAME = re.compile(rf"(?i)(?<![\w.])(?!{_OPERATOR_WORD})[a-z_][\w.]*+(?!\s*\()")
+_STAR = r"(?is)(?:\bSELECT|\bDISTINCT|,)\s*(\*)"
+
+
+@dataclass
+class _View:
+    alias: str
+    rows: DataFrame
+
+    def column(self, name: str) -> str | None:
+        """The view's column that a plain or qualified name means, if any."""
+        plain = name.lower().removeprefix(f"{self.alias.lower()}.")
+        return next((column for column in self.rows.columns if column.lower() == plain), None)
+
+    def as_layer(self, shape: str, used_in: str) -> DataFrame:
+        """The named shape, and one struct with the columns that the code ``used_in`` may need."""
+        everything = ".*" in used_in or re.search(_STAR, used_in)
+        used = [quoted(c) for c in self.rows.columns if everything or c.lower() in used_in.lower()]
+        packed = F.struct(used or [F.lit(0).alias("_unused")]).alias(f"_{self.alias}")
+        return self.rows.select(packed, F.col(self.column(shape)).alias("geometry"))
+
+
+def replace_join(spark: SparkSession, statement: str, join: re.Match, name: str) -> str:
+    """If a match of TWO_VIEW_JOIN is spatial, define its pairs as a view and read from that."""
+    first, first_alias, second, second_alias = join.groups()
+    local_names = re.findall(r"(\w+)\s+as\s*\(", join.string.lower())
+    terms, end = _conditions(statement, join)
+    if not terms or first.lower() in local_names or second.lower() in local_names:
+        return statement
+    views = [
+        _View(alias or view.rpartition(".")[2], spark.table(view))
+        for view, alias in ((first, first_alias), (second, second_alias))
+    ]
+    spatial = next((term for term in terms if _joins_views(term, views)), None)
+    if spatial is None:
+        return statement
+    terms.remove(spatial)
+    remaining = " AND ".join(f"({term}\n)" for term in _push_down(terms, views)) or "TRUE"
+    head, tail = _expand_star(statement[: join.start()], views), statement[end:]
+    _pairs(spatial, views, used_in=code_only(f"{head} {remaining} {tail}")).createTempView(name)
+    unpacked = " ".join(f"LATERAL VIEW inline(array(_{v.alias})) {v.alias}" for v in views)
+    return f"{head}FROM {name} {unpacked} WHERE {remaining} {tail}"
+
+
+def _conditions(statement: str, join: re.Match) -> tuple[list[str], int]:
+    """The terms of the join's ON and WHERE clauses and their end; none if more views follow."""
+    code = join.string
+    end = clause_end(code, join.end())
+    if re.search(r"(?i)\b(?:JOIN|LATERAL)\b|,", outermost(code[join.end() : end])):
+        return [], end
+    terms = conjuncts(statement[join.end() : end])
+    if where := _WHERE.match(code, end):
+        end = clause_end(code, where.end())
+        terms += conjuncts(statement[where.end() : end])
+    return terms, end
+
+
+def _owner(name: str, views: list[_View]) -> _View | None:
+    owners = [view for view in views if view.column(name)]
+    return owners[0] if len(owners) == 1 else None
+
+
+def _joins_views(term: str, views: list[_View]) -> bool:
+    """Whether a term is a condition on a shape of each view that the operator can evaluate."""
+    if not (call := _SPATIAL_TERM.fullmatch(code_only(term))):
+        return False
+    function, a, b, reach, comparison, _ = call.groups()
+    forms = {(False, False): PREDICATES, (True, False): ["dwithin"], (False, True): ["distance"]}
+    left, right = _owner(a, views), _owner(b, views)
+    is_known = function.lower() in forms.get((bool(reach), bool(comparison)), [])
+    return is_known and left is not None and right is not None and left is not right
+
+
+def _push_down(terms: list[str], views: list[_View]) -> list[str]:
+    """Filter each view by the terms that concern it alone, and return the other terms."""
+    remaining = []
+    for term in terms:
+        owners = [_owner(name, views) for name in _COLUMN_NAME.findall(code_only(term))]
+        if owners and (view := owners[0]) and all(owner is view for owner in owners):
+            view.rows = view.rows.alias(view.alias).where(term)
+        else:
+            remaining.append(term)
+    return remaining
+
+
+def _pairs(term: str, views: list[_View], used_in: str) -> DataFrame:
+    function, a, b, reach, comparison, bound = _SPATIAL_TERM.fullmatch(code_only(term)).groups()
+    sides = [_owner(shape, views).as_layer(shape, used_in) for shape in (a, b)]
+    if not reach and not bound:
+        return spatial_join(*sides, function)
+    pairs = distance_join(*sides, float(reach or bound), inclusive=comparison != "<")
+    return pairs.drop("distance")
+
+
+def _expand_star(head: str, views: list[_View]) -> str:
+    """Spell out a ``*`` in the select list that ``head`` ends with."""
+    if not (found := re.search(rf"{_STAR}(?!.*\bSELECT\b)", outermost(code_only(head)))):
+        return head
+    columns = ", ".join(f"{view.alias}.*" for view in views)
+    return f"{head[: found.start(1)]} {columns}{head[found.end(1) :]}"

@@ -1,33 +1,17 @@
-"""Runs SQL statements that plain Spark would run badly or not at all.
-
-Spark can evaluate ``a JOIN b ON ST_Touches(..)`` only by comparing every pair of rows. Such a
-join between two views is therefore computed by the spatial join operator and put in place of
-the two views. Everything else in the statement is left to Spark.
-"""
+"""Runs SQL statements that plain Spark would run badly or not at all."""
 
 import io
 import re
 import uuid
 from contextlib import ExitStack, redirect_stdout
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quadrille.functions.expressions import let, quoted
-from quadrille.functions.predicates import PREDICATES
-from quadrille.operators.spatial_join import distance_join, spatial_join
+from quadrille.functions.expressions import let
 from quadrille.sql.functions import SQL_FUNCTIONS, register_functions
-from quadrille.sql.text import clause_end, code_only, outermost, split
+from quadrille.sql.joins import TWO_VIEW_JOIN, replace_join
+from quadrille.sql.text import arguments, clause_end, code_only
 
-_JOIN_WORD = r"(?:JOIN|INNER|LEFT|RIGHT|FULL|SEMI|ANTI|NATURAL|CROSS)\b"
-_VIEW = rf"([\w.]+)(?:\s+(?:AS\s+)?(?!{_JOIN_WORD})(\w+))?"
-_JOINED_TO = r"(?:\s*,\s*|\s+(?:INNER\s+)?JOIN\s+)"
-_JOIN = re.compile(rf"(?i)\bFROM\s+{_VIEW}{_JOINED_TO}{_VIEW}\s+(ON|WHERE)\b")
-_NUMBER = r"\s*(\d*\.?\d+(?:e[+-]?\d+)?)\s*"
-_SPATIAL_TERM = re.compile(
-    rf"(?i)\s*ST_(\w+)\s*\(\s*([\w.]+)\s*,\s*([\w.]+)\s*(?:,{_NUMBER})?\)\s*(?:(<=?){_NUMBER})?"
-)
 _ENVELOPE_CALL = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
 _EXPLODE_CALL = re.compile(r"(?i)\b(?:pos)?explode(?:_outer)?\s*\(")
 _SQL_FUNCTION_CALL = re.compile(rf"(?i)\b({'|'.join(SQL_FUNCTIONS)})\s*\(")
@@ -40,16 +24,18 @@ def spatial_sql(
 
     A join is recognised if it is an inner or comma join of two views, and one of the terms that
     AND connects in its condition is a predicate, ``ST_DWithin`` or ``ST_Distance(..) < number``
-    over a geometry column of each. A query that would still compare all pairs is refused.
+    over a geometry column of each. Terms on one view are applied before the join. A query that
+    would still compare all pairs of rows is refused.
     """
     register_functions(spark)
     statement = _inline_in_generators(_expand_envelopes(statement))
     with ExitStack() as cleanup:
         searched = 0
-        while join := _JOIN.search(code_only(statement), searched):
+        while join := TWO_VIEW_JOIN.search(code_only(statement), searched):
             name = f"spatial_pairs_{uuid.uuid4().hex}"
-            statement, searched = _replace_join(spark, statement, join, name), join.start() + 1
-            if not re.match(r"\s*CREATE\b", join.string, re.I):
+            statement, searched = replace_join(spark, statement, join, name), join.start() + 1
+            # A view is stored as text, so the pairs that it reads must stay defined.
+            if not re.match(r"(?i)\s*CREATE\b", join.string):
                 cleanup.callback(spark.catalog.dropTempView, name)
         result = spark.sql(statement)
     if not allow_cross_join and _compares_all_pairs(result):
@@ -57,79 +43,6 @@ def spatial_sql(
     return result
 
 
-class _View(NamedTuple):
-    alias: str
-    rows: DataFrame
-
-    def column(self, name: str) -> str | None:
-        """The view's column that a plain or qualified name means, if any."""
-        plain = name.lower().removeprefix(f"{self.alias.lower()}.")
-        return next((column for column in self.rows.columns if column.lower() == plain), None)
-
-    def as_layer(self, shape: str, used_in: str) -> DataFrame:
-        """The named shape, and one struct with the columns that the code ``used_in`` may need."""
-        everything = re.search(r"(?:\bSELECT|\bDISTINCT|[,.])\s*\*", used_in, re.I)
-        used = [quoted(c) for c in self.rows.columns if everything or c.lower() in used_in.lower()]
-        packed = F.struct(used or [F.lit(0).alias("_unused")]).alias(f"_{self.alias}")
-        return self.rows.select(packed, F.col(self.column(shape)).alias("geometry"))
-
-
-def _replace_join(spark: SparkSession, statement: str, join: re.Match, name: str) -> str:
-    """If the join is spatial, define its pairs as the view ``name`` and read from that."""
-    code, end = join.string, clause_end(join.string, join.end())
-    first, first_alias, second, second_alias, keyword = join.groups()
-    local_names = re.findall(r"(\w+)\s+as\s*\(", code.lower())
-    is_intricate = re.search(r"(?i)\b(?:OR|CASE|JOIN)\b|,", outermost(code[join.end() : end]))
-    if is_intricate or first.lower() in local_names or second.lower() in local_names:
-        return statement
-    views = [
-        _View(alias or view.rpartition(".")[2], spark.table(view))
-        for view, alias in ((first, first_alias), (second, second_alias))
-    ]
-    for term in split(code, join.end(), r"\bAND\b"):
-        pairs = _pairs(views, code[term], used_in=code[: term.start] + code[term.stop :])
-        if pairs is None:
-            continue
-        pairs.createTempView(name)
-        rest = statement[end:]
-        if keyword.upper() == "ON" and (where := re.compile("(?i)WHERE").match(code, end)):
-            filter_end = clause_end(code, where.end())
-            rest = f" AND ({statement[where.end() : filter_end]}\n) {statement[filter_end:]}"
-        unpacked = " ".join(f"LATERAL VIEW inline(array(_{v.alias})) {v.alias}" for v in views)
-        other_terms = f"{statement[join.end() : term.start]} TRUE {statement[term.stop : end]}"
-        head = _expand_star(statement[: join.start()], views)
-        return f"{head}FROM {name} {unpacked} WHERE {other_terms}{rest}"
-    return statement
-
-
-def _pairs(views: list[_View], term: str, used_in: str) -> DataFrame | None:
-    """The pairs of rows that satisfy a term, if that is a spatial condition between the views."""
-    if not (call := _SPATIAL_TERM.fullmatch(term)):
-        return None
-    function, a, b, reach, comparison, bound = call.groups()
-    orders = [(v, w) for v, w in (views, views[::-1]) if v.column(a) and w.column(b)]
-    if len(orders) != 1:
-        return None
-    sides = [view.as_layer(shape, used_in) for view, shape in zip(orders[0], (a, b))]
-    match function.lower(), reach, comparison:
-        case "dwithin", str(), None:
-            return distance_join(*sides, float(reach)).drop("distance")
-        case "distance", None, str():
-            return distance_join(*sides, float(bound), inclusive="=" in comparison).drop("distance")
-        case predicate, None, None if predicate in PREDICATES:
-            return spatial_join(*sides, predicate)
-    return None
-
-
-def _expand_star(head: str, views: list[_View]) -> str:
-    """Spell out a ``*`` in the select list that ``head`` ends with."""
-    star = r"(?is)(?:\bSELECT|\bDISTINCT|,)\s*(\*)(?!.*\bSELECT\b)"
-    if not (found := re.search(star, outermost(code_only(head)))):
-        return head
-    columns = ", ".join(f"{view.alias}.*" for view in views)
-    return f"{head[: found.start(1)]} {columns}{head[found.end(1) :]}"
-
-
 def _expand_envelopes(statement: str) -> str:
     """Write the bounding aggregate with min and max, which Spark combines before the shuffle."""
     while call := _ENVELOPE_CALL.search(code_only(statement)):
@@ -147,15 +60,15 @@ def _inline_in_generators(statement: str) -> str:
     for call in _SQL_FUNCTION_CALL.finditer(code):
         if any(call.start() in span for span in exploded):
             end = clause_end(code, call.end())
-            body = _inlined(call[1], [statement[at] for at in split(code, call.end(), ",")])
+            body = _inlined(call[1], arguments(statement[call.end() : end]))
             return _inline_in_generators(statement[: call.start()] + body + statement[end + 1 :])
     return statement
 
 
-def _inlined(function: str, arguments: list[str]) -> str:
+def _inlined(function: str, given: list[str]) -> str:
     body, parameters = next(f for n, f in SQL_FUNCTIONS.items() if n.lower() == function.lower())
     values = []
-    for (name, kind), argument in zip(parameters.items(), arguments, strict=True):
+    for (name, kind), argument in zip(parameters.items(), given, strict=True):
         values.append(f"CAST({argument} AS {kind}) AS {name}")
         body = let(name, f"_given.{name}", body)
     return let("_given", f"struct({', '.join(values)})", body)

@@ -4,6 +4,8 @@ The functions blank out what should not be searched, so positions stay valid in
 """
 
 import re
+from collections.abc import Iterable
+from itertools import batched
 
 _TEXT_OR_COMMENT = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/""", re.S)
 _INNERMOST_BRACKETS = re.compile(r"\([^()]*\)")
@@ -29,11 +31,23 @@ def clause_end(code: str, start: int) -> int:
     return start + _CLAUSE_END.search(outermost(code[start:])).start()
 
 
-def split(code: str, start: int, separator: str) -> list[slice]:
-    """The items of the clause or argument list at ``start``, between matches of ``separator``."""
-    clause = outermost(code[start : clause_end(code, start)])
-    items = re.finditer(rf"(?:^|{separator})(.*?)(?={separator}|\Z)", clause, re.I | re.S)
-    return [slice(start + item.start(1), start + item.end(1)) for item in items]
+def arguments(listed: str) -> list[str]:
+    """The items of an argument list."""
+    return _split(listed, re.finditer(",", outermost(code_only(listed))))
+
+
+def conjuncts(condition: str) -> list[str]:
+    """Terms that hold together exactly when the condition does; at worst, the condition itself."""
+    code = outermost(code_only(condition))
+    if re.search(r"(?i)\b(?:OR|CASE)\b", code):
+        return [condition]
+    code = re.sub(r"(?is)\bBETWEEN\b.*?\bAND\b", _blank, code)
+    return _split(condition, re.finditer(r"(?i)\bAND\b", code))
+
+
+def _split(text: str, separators: Iterable[re.Match]) -> list[str]:
+    borders = [0, *(border for separator in separators for border in separator.span()), len(text)]
+    return [text[start:stop] for start, stop in batched(borders, 2)]
 
 
 def _blank(found: re.Match) -> str:

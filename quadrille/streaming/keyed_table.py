@@ -30,28 +30,32 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of rows; this has the signature that ``foreachBatch`` expects."""
-        rows.write.mode("append").parquet(f"{self.path}/changes/batch-{batch_id}")
+        self._append(rows, "changes", batch_id)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            snapshot = f"{self.path}/snapshots/batch-{batch_id}"
-            self.read(rows.sparkSession).write.mode("append").parquet(snapshot)
+            self._append(self.read(rows.sparkSession), "snapshots", batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        snapshots, changes = (self._batches(spark, kind) for kind in ("snapshots", "changes"))
-        latest = max(snapshots, default=-1)
-        folders = [folder for batch_id, folder in changes.items() if batch_id > latest]
-        folders += [snapshots[latest]] if snapshots else []
-        return self.winners(spark.read.schema(self.schema).parquet(*folders))
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The best of the given rows for each key."""
+        latest = max(self._finished(spark, "snapshots"), default=-1)
+        folders = [self._folder("changes", k) for k in self._finished(spark, "changes", latest)]
+        if latest >= 0:
+            folders.append(self._folder("snapshots", latest))
         best = F.max_by(F.struct(*self.schema.names), F.struct(*self.rank)).alias("best")
-        return rows.groupBy(*self.keys).agg(best).select("best.*")
-
-    def _batches(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        """The folders of one kind whose write has finished, by batch."""
-        filesystem, folder = locate(qualified(spark, f"{self.path}/{kind}"))
-        everything = fs.FileSelector(folder, allow_not_found=True, recursive=True)
-        files = filesystem.get_file_info(everything)
-        markers = (re.search(r"/batch-([0-9]+)/_SUCCESS$", file.path) for file in files)
-        return {int(m[1]): f"{self.path}/{kind}/batch-{m[1]}" for m in markers if m}
+        written = spark.read.schema(self.schema).parquet(*folders)
+        return written.groupBy(*self.keys).agg(best).select("best.*")
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/batch-{batch_id}"
+
+    def _append(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("append").parquet(self._folder(kind, batch_id))
+
+    def _finished(self, spark: SparkSession, kind: str, after: int = -1) -> list[int]:
+        """The later batches for which a write of the given kind has run to its end."""
+        filesystem, parent = locate(qualified(spark, f"{self.path}/{kind}"))
+        entries = filesystem.get_file_info(fs.FileSelector(parent, allow_not_found=True))
+        names = (re.fullmatch(r"batch-([0-9]+)", entry.base_name) for entry in entries)
+        batches = [int(name[1]) for name in names if name and int(name[1]) > after]
+        markers = filesystem.get_file_info([f"{parent}/batch-{k}/_SUCCESS" for k in batches])
+        return [k for k, marker in zip(batches, markers) if marker.is_file]

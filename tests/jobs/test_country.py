@@ -43,7 +43,8 @@ def test_csv_scan(spark, folder):
     for row in tables.table(folder, "csv_lines"):
         if (row["line_text"] or "").strip(" "):
             (fields,) = csv.reader([row["line_text"]])
-            expected.append((row["line_id"], row["layer"], len(fields), [f or None for f in fields]))
+            fields = [field or None for field in fields]
+            expected.append((row["line_id"], row["layer"], len(fields), fields))
     assert_same(country_files.csv_scan(spark, folder), expected)
 
 

@@ -54,10 +54,12 @@ def test_region_relations(spark, folder):
     region = Shape(3, [[corners + corners[:1]]])
 
     def relation(shape):
-        # The region is convex, so it holds a shape whose vertices it holds.
-        inside = all(brute_force.locate(v, region) == brute_force.INTERIOR for v in shape.vertices)
-        beyond_diagonal = all(y - x > -299_999 for x, y in shape.vertices)
-        return "within" if inside else "disjoint" if beyond_diagonal else brute_force.relation(shape, region)
+        # Vertices settle a shape that is wholly in the convex region or beyond its diagonal.
+        if all(brute_force.locate(v, region) == brute_force.INTERIOR for v in shape.vertices):
+            return "within"
+        if all(y - corners[0][1] > x - corners[0][0] + 1 for x, y in shape.vertices):
+            return "disjoint"
+        return brute_force.relation(shape, region)
 
     related = [
         (name, row["id"], relation(row["shape"]))
@@ -82,7 +84,8 @@ def test_quad_zones_and_alignment(spark, folder):
 
 def test_rebalance_layer(spark, folder):
     result = rows(layers.rebalance_layer(spark, folder))
-    edges = [(e["id"], e["statefp"], e["countyfp"], e["geom"]) for e in tables.layer(folder, "edges")]
+    stored = tables.table(folder, "edges")
+    edges = [(row["id"], row["statefp"], row["countyfp"], row["geom"]) for row in stored]
     assert_same([row[:4] for row in result], edges)
     slices = Counter(row[4] for row in result)
     assert set(slices) <= set(range(1000))
@@ -97,7 +100,9 @@ def test_centroids(spark, folder):
 
 def test_geoparquet_export_twice_leaves_each_row_once(spark, folder, tmp_path):
     def described(shape):
-        return (KIND_NAMES[shape.kind - 1], len(shape.vertices), *shape.bounds) if shape else [None] * 6
+        if shape is None:
+            return [None] * 6
+        return KIND_NAMES[shape.kind - 1], len(shape.vertices), *shape.bounds
 
     features = tables.layer(folder, "map_features")
     volunteer_map.geoparquet_export(spark, folder, output=tmp_path)

@@ -4,8 +4,10 @@ import pytest
 
 from quadrille.jobs import sites, sites_sql
 from quadrille.sources.geoparquet import geo_metadata
+from quadrille.sql import spatial_sql
 from tests.support import brute_force, tables
 from tests.support.results import assert_same, rows
+from tests.support.shapes import from_struct, rectangle
 
 
 @pytest.mark.parametrize(
@@ -51,3 +53,22 @@ def test_diagonal_points_pair_with_themselves_and_their_neighbours(spark, diagon
 def test_envelope_of_the_diagonal(spark, diagonal_site):
     ring = [row[1:] for row in sorted(rows(sites.point_envelope(spark, diagonal_site)))]
     assert ring == [(1.1, 101.1), (1.1, 1100.1), (1000.1, 1100.1), (1000.1, 101.1), (1.1, 101.1)]
+
+
+def test_the_diagonal_gives_the_same_answers_in_sql(spark, diagonal_site):
+    x, y, x2, y2 = (f"CAST(_c{k} AS decimal(24, 20))" for k in range(4))
+    shapes = {
+        "site_points": f"ST_Point({x}, {y}) AS mark",
+        "site_boxes": f"ST_PolygonFromEnvelope({x}, {y}, {x2}, {y2}) AS plot",
+    }
+    for name, shape in shapes.items():
+        loaded = spatial_sql(spark, f"SELECT {shape} FROM csv.`{diagonal_site[name]}`")
+        loaded.createOrReplaceTempView(name)
+    contained = """
+        SELECT * FROM site_boxes, site_points
+        WHERE ST_Contains(plot, mark)
+          AND ST_Contains(ST_PolygonFromEnvelope(1, 101, 501, 601), plot)"""
+    close = "SELECT * FROM site_points a, site_points b WHERE ST_Distance(a.mark, b.mark) < 2"
+    assert [spatial_sql(spark, text).count() for text in (contained, close)] == [500, 2998]
+    ((bounding,),) = rows(spatial_sql(spark, "SELECT ST_Envelope_Aggr(mark) FROM site_points"))
+    assert from_struct(bounding) == rectangle(1.1, 101.1, 1000.1, 1100.1)

@@ -1,8 +1,8 @@
 """The streaming jobs against brute force, with tables that arrive in pieces and out of order."""
 
-import math
 import shutil
 from collections import Counter
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,7 +33,7 @@ def _raster_catalog(folder):
     for path, raster in rasters.rasters(folder).items():
         for band_no, band in enumerate(raster.bands, start=1):
             cells = [cell for line in band for cell in line if cell is not None]
-            summary = (min(cells), max(cells), math.fsum(cells) / len(cells)) if cells else [None] * 3
+            summary = [measure(cells) if cells else None for measure in (min, max, fmean)]
             yield path, band_no, raster.width, raster.height, raster.srid, len(cells), *summary
 
 

@@ -101,7 +101,8 @@ def centroid(shape: Shape | None):
         for ring in part:
             sign = (1 if ring is part[0] else -1) * (1 if ring_area(ring) > 0 else -1)
             for a, b in pairwise(map(_rational, ring)):
-                triangles.append((sign * _cross((0, 0), a, b), (a[0] + b[0]) / 3, (a[1] + b[1]) / 3))
+                centre = (a[0] + b[0]) / 3, (a[1] + b[1]) / 3
+                triangles.append((sign * _cross((0, 0), a, b), *centre))
     pieces = [(math.dist(a, b), (a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in shape.segments]
     for masses in (triangles, pieces, [(1, *path[0]) for path in shape.paths]):
         if total := sum(mass[0] for mass in masses):

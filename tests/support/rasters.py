@@ -35,7 +35,8 @@ def tiff_file(
         for top, left in product(range(0, height, down), range(0, width, across)):
             block = plane[:, top : top + down, left : left + across].transpose(1, 2, 0)
             if tile:
-                block = np.pad(block, [(0, down - len(block)), (0, across - block.shape[1]), (0, 0)])
+                rows, columns, _ = block.shape
+                block = np.pad(block, [(0, down - rows), (0, across - columns), (0, 0)])
             if predictor:
                 block = np.diff(block, axis=1, prepend=0)
             raw = block.astype(cells.dtype.newbyteorder(order)).tobytes()

@@ -26,10 +26,13 @@ def assert_same(actual, expected, tolerance=None):
         for difference in (actual - expected, expected - actual)
     )
     if tolerance is None or len(surplus) != len(missing):
-        assert (surplus[:5], missing[:5]) == ([], []), f"{len(surplus)} too many, {len(missing)} few"
+        assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
     for found, wanted in zip(surplus, missing):
-        roughly = (pytest.approx(v, 1e-12, tolerance) if isinstance(v, float) else v for v in wanted)
-        assert found == tuple(roughly)
+        assert found == tuple(_roughly(value, tolerance) for value in wanted)
+
+
+def _roughly(value, tolerance):
+    return pytest.approx(value, rel=1e-12, abs=tolerance) if isinstance(value, float) else value
 
 
 def _hashable(value):
@@ -37,7 +40,8 @@ def _hashable(value):
 
 
 def _sort_key(row):
-    return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    return repr(exact), [value for value in row if isinstance(value, float)]
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -2,7 +2,7 @@
 
 import struct
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from tests.support import brute_force, tables
 from tests.support.shapes import Shape, bounds_of
@@ -61,7 +61,7 @@ def _read_shp(data):
             continue
         parts, count = struct.unpack_from("<ii", content, 36)
         starts = [*struct.unpack_from(f"<{parts}i", content, 44), count]
-        vertices = [struct.unpack_from("<dd", content, 44 + 4 * parts + 16 * k) for k in range(count)]
+        vertices = list(batched(struct.unpack_from(f"<{2 * count}d", content, 44 + 4 * parts), 2))
         yield shape_type, [vertices[a:b] for a, b in zip(starts, starts[1:])]
 
 
@@ -98,7 +98,8 @@ class Record(dict):
             parts = [part for part in parts if brute_force.ring_area(part[0]) < 0]
             for hole in (ring for ring in self["paths"] if brute_force.ring_area(ring) >= 0):
                 around = [part for part in parts if _encloses(part[0], hole)]
-                max(around, key=lambda part: brute_force.ring_area(part[0]), default=[]).append(hole)
+                if around:
+                    min(around, key=lambda part: -brute_force.ring_area(part[0])).append(hole)
         kind = (self["shape_type"] + 1) // 2
         return Shape(kind + 3 * (len(parts) > 1), parts) if kind else None
 

@@ -148,7 +148,8 @@ def random_shape(rng: random.Random, extent=0, size=4):
 
     def triangle(*columns):
         (ax, ay), (bx, by), (cx, cy) = ring = [vertex(*columns) for _ in range(3)]
-        return triangle(*columns) if (bx - ax) * (cy - ay) == (by - ay) * (cx - ax) else ring + ring[:1]
+        is_flat = (bx - ax) * (cy - ay) == (by - ay) * (cx - ax)
+        return triangle(*columns) if is_flat else ring + ring[:1]
 
     frame = rectangle(x, y, x + size, y + size).paths[0]
     hole = [(x + rng.randint(0, 1), y + 1), (x + size - 1, y + 1), (x + 2, y + size - 1)]

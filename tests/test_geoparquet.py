@@ -23,9 +23,11 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
     assert write_geoparquet(layer, str(tmp_path)) == 4
     for path in tmp_path.iterdir():
         geo = json.loads(pq.read_metadata(path).metadata[b"geo"])
-        assert (geo["primary_column"], list(geo["columns"])) == ("geometry", ["geometry", "label_at"])
+        assert geo["primary_column"] == "geometry"
+        assert list(geo["columns"]) == ["geometry", "label_at"]
         assert all((c["encoding"], c["crs"]) == ("WKB", None) for c in geo["columns"].values())
-    assert pq.read_table(tmp_path).sort_by("id")["geometry"].to_pylist() == list(map(as_wkb, shapes))
+    stored = pq.read_table(tmp_path).sort_by("id")
+    assert stored["geometry"].to_pylist() == list(map(as_wkb, shapes))
     assert sorted(rows(read_geoparquet(spark, str(tmp_path)))) == sorted(rows(layer))
 
 

@@ -27,7 +27,8 @@ def layer(spark):
 @each_map
 def test_outlines(spark, frame):
     plain = brute_force.Map(*frame)
-    expected = [(key, *pixel) for key, shape in enumerate(SHAPES[:-1]) for pixel in plain.outline(shape)]
+    outlines = map(plain.outline, SHAPES[:-1])
+    expected = [(key, *pixel) for key, outline in enumerate(outlines) for pixel in outline]
     assert_same(maps.outline_pixels(layer(spark), Canvas(*frame)), expected)
 
 
@@ -60,15 +61,16 @@ def test_borders_swapped_axes_and_flat_extents(spark):
     assert_same(north_up, [(0, 0, 3), (1, 3, 0), (2, 1, 1)])
     swapped = maps.point_pixels(points, Canvas(0, 0, 8, 4, 4, 4, swap_axes=True))
     assert_same(swapped, [(0, 0, 3), (1, 3, 0), (2, 3, 3)])
-    upright = maps.outline_pixels(layer_of(spark, ["LINESTRING(5 0, 5 2)"]), Canvas(5, 0, 5, 2, 9, 2))
-    assert_same(upright, [(0, 0, 0), (0, 0, 1)])
+    upright = layer_of(spark, ["LINESTRING(5 0, 5 2)"])
+    assert_same(maps.outline_pixels(upright, Canvas(5, 0, 5, 2, 9, 2)), [(0, 0, 0), (0, 0, 1)])
 
 
 def test_overlay_blends_source_over(spark):
     def strip(pixels, colour):
         return maps.paint(spark.createDataFrame(pixels, "px int, py int"), colors.color(*colour))
 
-    back, front = strip([(0, 0), (1, 0)], (0, 0, 200, 255)), strip([(1, 0), (2, 0)], (100, 0, 0, 51))
+    back = strip([(0, 0), (1, 0)], (0, 0, 200, 255))
+    front = strip([(1, 0), (2, 0)], (100, 0, 0, 51))
     expected = [(0, 0, 0, 0, 200, 255), (1, 0, 20, 0, 160, 255), (2, 0, 100, 0, 0, 51)]
     assert_same(maps.overlay(back, front), expected)
 

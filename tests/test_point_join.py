@@ -47,7 +47,8 @@ def test_discs(spark, any_limits, radius, inclusive):
 @pytest.mark.parametrize("boundary", [True, False])
 def test_polygons(spark, any_limits, boundary):
     rng = random.Random(1)
-    comb = [(k / 4 - 3, 5 if k % 2 else k % 7 / 2) for k in range(30)] + [(5, -3), (-3, -3), (-3, 0)]
+    comb = [(k / 4 - 3, 5 if k % 2 else k % 7 / 2) for k in range(30)]
+    comb += [(5, -3), (-3, -3), (-3, 0)]
     shapes = [*(random_shape(rng, 2) for _ in range(30)), Shape(3, [[comb]]), rectangle(0, 1, 3, 1)]
     accepted = {brute_force.INTERIOR, brute_force.BOUNDARY if boundary else None}
     expected = [
@@ -86,7 +87,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, set_limits):
 
 def test_row_sizes_include_long_and_nested_values(spark):
     frame = spark.range(1).selectExpr(
-        "repeat('x', 5000) AS text", "map('k', array(struct(sequence(1, 1000)))) AS nested", "NULL n"
+        "repeat('x', 5000) AS text",
+        "map('k', array(struct(sequence(1, 1000)))) AS nested",
+        "NULL AS nothing",
     )
     ((size,),) = rows(frame.selectExpr(row_bytes_sql(frame)))
     assert 13_000 <= size < 14_000

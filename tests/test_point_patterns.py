@@ -84,7 +84,8 @@ def test_balanced_zones(spark, positions):
 @awkward_points
 def test_quad_zones(spark, positions):
     points = points_of(spark, positions)
-    zones, expected = QuadZones.fit(points, parts=8), zoning.Quadrants(dict(enumerate(positions)), 8)
+    zones = QuadZones.fit(points, parts=8)
+    expected = zoning.Quadrants(dict(enumerate(positions)), parts=8)
     assigned = zones.assign(points).select("id", "quadkey", "depth", "zone_size")
     assert_same(assigned, expected.assignments())
     centres, sides = positions[::97] + [(-1e8, 0)], (0, 1e-4, 0.3, 1e9)
@@ -108,7 +109,8 @@ def test_only_an_overfull_zone_is_shared_between_tasks(spark, set_limits):
 
 def test_ripley_curve_keeps_groups_without_pairs(spark, any_limits):
     events = points_of(spark, [(0, 0), (100, 50), (10, 10), (10, 10.25), (10, 11)])
-    sites = points_of(spark, [(10, 10), (10, 10), (70, 40)]).selectExpr("*", "nullif(id < 2, true) k")
+    sites = points_of(spark, [(10, 10), (10, 10), (70, 40)])
+    sites = sites.selectExpr("*", "nullif(id < 2, true) AS k")
     curve = ripley_curve(sites, events, by=["k"], steps=4)
     near = [(None, step, 2, pairs, "Co-located") for step, pairs in enumerate([4, 4, 4, 6], 1)]
     far = [(False, step, 1, 0, "Dispersed") for step in range(1, 5)]

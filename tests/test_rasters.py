@@ -27,8 +27,8 @@ def files(spark, **contents):
 def test_every_layout_reads_back(cell_type):
     cells, switches = CELLS.astype(cell_type), [False, True]
     for order, tile, deflate, planar, predictor in product("<>", [None, (4, 2)], *[switches] * 3):
-        layout = {"tile": tile, "deflate": deflate, "planar": planar}
-        content = tiff_file(cells, order=order, predictor=predictor and "int" in cell_type, **layout)
+        layout = {"tile": tile, "deflate": deflate, "planar": planar, "order": order}
+        content = tiff_file(cells, predictor=predictor and "int" in cell_type, **layout)
         decoded = tiff.read(content).cells
         assert decoded.dtype == cell_type and np.array_equal(decoded, cells)
 
@@ -47,7 +47,9 @@ def test_no_damage_raises_anything_but_unusable_file():
 def test_inventory(spark):
     sound = tiff_file(CELLS)
     unplaced = tiff_file(CELLS, placement=None)
-    folder = files(spark, ok=sound, empty=None, not_tiff=b"hi", damaged=sound[:40], no_georeference=unplaced)
+    folder = files(
+        spark, ok=sound, empty=None, not_tiff=b"hi", damaged=sound[:40], no_georeference=unplaced
+    )
     assert all(name == status for name, _, status in rows(geotiff.inventory(folder)))
     assert rows(geotiff.read_headers(folder).select("name")) == [("ok",)]
 
@@ -69,7 +71,7 @@ def test_tiles_cover_each_cell_once_and_hide_missing_values(spark):
 def test_metadata_and_georeference(spark):
     content = tiff_file(CELLS, srid=3857, placement=(10, 50.1234565, 0.0000125, -0.25, 0.125, -0.0))
     headers = geotiff.read_headers(files(spark, a=content))
-    ((numbers, text),) = rows(headers.select(raster.metadata("raster"), raster.georeference("raster")))
+    numbers, text = headers.select(raster.metadata("raster"), raster.georeference("raster")).first()
     assert numbers == [10, 50.1234565, 7, 5, 0.0000125, -0.25, 0.125, 0, 3857, 2]
     assert text.split("\n") == [f"{v:.6f}" for v in (0.0000125, 0, 0.125, -0.25, 10, 50.1234565)]
 
@@ -97,7 +99,8 @@ def test_lookups_follow_skew_and_projection(spark, any_limits):
         ignored=tiff_file(CELLS[:1], srid=27700, placement=(0, 0, 1, -1, 0, 0)),
     )
     tiles = geotiff.read_tiles(folder, 2, 2)
-    points = points_of(spark, [(0, 0), (6.5 + 4.5 / 2, 6.5 / 4 - 4.5), (0.1, -4), (10, 50), (0, 90)])
+    last_cell = 6.5 + 4.5 / 2, 6.5 / 4 - 4.5
+    points = points_of(spark, [(0, 0), last_cell, (0.1, -4), (10, 50), (0, 90)])
     values = rasters.values_at_points(points, tiles)
     expected = [(0, "skewed", 0, 0, 0), (1, "skewed", 6, 4, 34), (3, "projected", 3, 2, 17)]
     assert_same(values.select("id", "name", "col_no", "row_no", "cell_value"), expected)

@@ -60,7 +60,8 @@ def test_each_hole_goes_to_the_smallest_shell_around_it(spark):
 
 
 def test_broken_sets_are_named_and_skipped(spark):
-    shp, dbf = shp_file([ONE_POINT, shp_record(0), shp_record(0)]), dbf_file([], [[]] * 3, deleted=[3])
+    shp = shp_file([ONE_POINT, shp_record(0), shp_record(0)])
+    dbf = dbf_file([], [[]] * 3, deleted=[3])
     huge_counts = struct.pack("<i4dii", 5, 0, 0, 0, 0, 2**31 - 1, -1)
     sets = {
         "ok": (shp, dbf),
@@ -88,9 +89,13 @@ def test_fields_are_discovered_typed_and_decoded(spark):
     share, seen, flag = ("SHARE", "F", 8, 2), ("SEEN", "D", 8, 0), ("OPEN", "L", 1, 0)
     first = dbf_file([name, code, count], [[" Zoë ", "007", "9007199254740993"]], encoding="utf-8")
     second = dbf_file(
-        [flag, seen, share, name], [["y", "20240229", " 1.5e1", "Zoë"], ["?", "20230229", "****", ""]]
+        [flag, seen, share, name],
+        [["y", "20240229", " 1.5e1", "Zoë"], ["?", "20230229", "****", ""]],
     )
-    sets = {"a": (shp_file([ONE_POINT]), first, " utf-8\r\n"), "b": (shp_file([ONE_POINT] * 2), second)}
+    sets = {
+        "a": (shp_file([ONE_POINT]), first, " utf-8\r\n"),
+        "b": (shp_file([ONE_POINT] * 2), second),
+    }
     assert_same(
         delivery(spark, sets).layer().select("NAME", "CODE", "COUNT", "SHARE", "SEEN", "OPEN"),
         [
@@ -106,10 +111,11 @@ def test_a_file_in_a_folder_is_read_in_runs_by_several_tasks(spark, tmp_path, ru
     records = [shp_record(3, [[(k, 0)] * (2 + k % 5)]) for k in range(1, 101)]
     dbf = dbf_file([("ID", "N", 4, 0)], [[str(k)] for k in range(1, 101)], deleted=[50])
     sound = {"base_path": "a b/roads", "shp": shp_file(records), "dbf": dbf, "cpg": "UTF-8"}
-    broken_at_end = {"base_path": "late", "shp": shp_file([*records[:-1], b"\x03\0\0\0"]), "dbf": dbf}
-    write_folder(tmp_path, [sound, broken_at_end])
+    broken_at_end = shp_file([*records[:-1], records[-1][:4]])
+    write_folder(tmp_path, [sound, {"base_path": "late", "shp": broken_at_end, "dbf": dbf}])
     found = Shapefiles.from_folder(spark, str(tmp_path), run_bytes)
-    layer = rows(found.layer().selectExpr("record_no", "ID", "geometry.bbox.xmin", "spark_partition_id()"))
+    columns = "record_no", "ID", "geometry.bbox.xmin", "spark_partition_id()"
+    layer = rows(found.layer().selectExpr(*columns))
     assert_same([row[:3] for row in layer], [(k, k, k) for k in range(1, 101) if k != 50])
     assert len({row[3] for row in layer}) > 1
     assert rows(found.skipped().select("status")) == [("bad_shp",)]

@@ -83,7 +83,8 @@ def test_distance_limit_can_be_exclusive(spark):
 
 @pytest.mark.parametrize("small_first", [True, False])
 def test_a_small_layer_is_broadcast_only_within_the_limit(spark, set_limits, small_first):
-    shapes = [[rectangle(-9, -9, 9, 9), "POINT(0 0)", None], scattered(3)][:: 1 if small_first else -1]
+    small, large = [rectangle(-9, -9, 9, 9), "POINT(0 0)", None], scattered(3)
+    shapes = (small, large) if small_first else (large, small)
     expected = [(a, b) for a, b, _, distance in all_pairs(*shapes) if distance <= 1.5]
     for limit, operator in ((1 << 20, "MapInArrow"), (100, "FlatMapGroupsInArrow")):
         set_limits(broadcast_bytes=limit)

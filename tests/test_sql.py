@@ -25,7 +25,8 @@ def views(spark):
 
 def test_constructors_agree_with_the_column_functions(spark):
     from_sql = spark.sql("SELECT st_point(1.5, 2), ST_POLYGONFROMENVELOPE(3, 4, 1, 2)")
-    assert rows(from_sql) == rows(from_sql.select(geometry.point(1.5, 2), geometry.rectangle(3, 4, 1, 2)))
+    from_columns = from_sql.select(geometry.point(1.5, 2), geometry.rectangle(3, 4, 1, 2))
+    assert rows(from_sql) == rows(from_columns)
 
 
 def test_measures_and_conversions(spark):
@@ -37,7 +38,9 @@ def test_measures_and_conversions(spark):
 
 
 def test_bounding_aggregate(spark):
-    statement = "SELECT id % 2, ST_Envelope_Aggr(ST_Point(id, nullif(id % 2, 0))) FROM range(6) GROUP BY 1"
+    statement = """
+        SELECT id % 2, ST_Envelope_Aggr(ST_Point(id, nullif(id % 2, 0)))
+        FROM range(6) GROUP BY 1"""
     for result in (spark.sql(statement), spatial_sql(spark, statement)):
         found = {key: from_struct(shape) for key, shape in rows(result)}
         assert found == {0: None, 1: rectangle(1, 1, 5, 1)}
@@ -75,14 +78,16 @@ def test_map_functions(spark):
 def test_pixels_can_be_exploded_in_place(spark):
     statement = """
         SELECT pixel.px, pixel.py FROM (SELECT ST_Point(id, 1) AS extent FROM range(2))
-        LATERAL VIEW Explode(ST_Pixelize(extent, 8, 2, ST_PolygonFromEnvelope(0, 0, 4, 2))) AS pixel"""
+        LATERAL VIEW Explode(ST_Pixelize(extent, 8, 2, ST_PolygonFromEnvelope(0, 0, 4, 2)))
+            AS pixel"""
     assert_same(spatial_sql(spark, statement), [(0, 1), (2, 1)])
 
 
 @pytest.mark.parametrize(
     "statement",
     [
-        "select parks.id, paths.id from parks join paths on ST_TOUCHES(parks.geometry, paths.geometry)",
+        """select parks.id, paths.id
+           from parks join paths on ST_TOUCHES(parks.geometry, paths.geometry)""",
         "SELECT * FROM parks JOIN paths ON ST_Within(paths.geometry, parks.geometry)",
         "SELECT 1 FROM parks INNER JOIN parks AS p2 ON ST_DWithin(parks.geometry, p2.geometry, 1);",
         "SELECT a.*, b.id FROM parks a, paths b WHERE ST_Distance(a.geometry, b.geometry) < 2",
@@ -105,6 +110,19 @@ def test_a_spatial_join_gives_what_comparing_all_pairs_gives(spark, statement):
     assert sorted(map(repr, result.collect())) == sorted(map(repr, plain.collect())) != []
 
 
+def test_filters_and_column_choice_reach_the_scan_below_a_join(spark, tmp_path):
+    stored = spark.sql("SELECT id, parks_class, 'x' AS remark, ST_AsBinary(geometry) b FROM parks")
+    stored.write.parquet(str(tmp_path / "t"))
+    layer = spark.read.parquet(str(tmp_path / "t")).withColumn("shape", geometry.from_wkb("b"))
+    layer.createOrReplaceTempView("stored")
+    statement = """
+        SELECT s.id FROM stored s JOIN paths ON ST_Intersects(shape, geometry)
+        WHERE parks_class = 1"""
+    result = spatial_sql(spark, statement)
+    assert "EqualTo(parks_class,1)" in plan_of(result) and "remark" not in plan_of(result)
+    assert_same(result, spark.sql(statement))
+
+
 def test_a_spatial_join_can_define_a_view(spark):
     query = "SELECT a.id FROM parks a JOIN paths b ON ST_Intersects(a.geometry, b.geometry)"
     spatial_sql(spark, f"CREATE OR REPLACE TEMP VIEW reached AS {query}")
@@ -114,11 +132,15 @@ def test_a_spatial_join_can_define_a_view(spark):
 
 @pytest.mark.parametrize(
     "condition",
-    ["ST_Touches({0}) OR a.id = 3", "NOT ST_Touches({0})", "ST_Distance({0}) > 2", "ST_Distance({0}) < 1 + 1"],
+    [
+        "ST_Touches(a.geometry, b.geometry) AND b.id > 1 OR a.id = 3",
+        "NOT ST_Touches(a.geometry, b.geometry)",
+        "ST_Distance(a.geometry, b.geometry) > 2",
+        "ST_Distance(a.geometry, b.geometry) < 1 + 1",
+    ],
 )
 def test_other_conditions_need_permission_to_compare_all_pairs(spark, condition):
     statement = f"SELECT a.id, b.id FROM parks a, paths b WHERE {condition}"
-    statement = statement.format("a.geometry, b.geometry")
     with pytest.raises(ValueError, match="all pairs"):
         spatial_sql(spark, statement)
-    assert spatial_sql(spark, statement, allow_cross_join=True).count() == spark.sql(statement).count()
+    assert_same(spatial_sql(spark, statement, allow_cross_join=True), spark.sql(statement))
