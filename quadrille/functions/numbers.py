@@ -20,8 +20,8 @@ def parse_double(text: ColumnOrName, below: float = math.inf) -> Column:
 
 def parse_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
     """The number in ``text``, rounded half away from zero; null if it does not fit."""
-    text, decimal = as_column(text), f"decimal({precision},{scale})"
-    # Extreme exponents are settled as doubles: as decimals they would be expanded digit by digit.
-    magnitude = F.abs(parse_double(text, below=10.0 ** (precision - scale + 1)))
-    negligible = magnitude < 10.0 ** -(scale + 1)
-    return F.when(negligible, F.lit(0).cast(decimal)).when(~negligible, text.try_cast(decimal))
+    text = as_column(text)
+    # A decimal cast would write out an extreme exponent digit by digit, only to arrive at zero.
+    negligible = text.rlike("[eE]") & (F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1))
+    digits = F.when(negligible, "0").otherwise(text)
+    return F.when(text.rlike(NUMBER_PATTERN), digits.try_cast(f"decimal({precision},{scale})"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import from_wkb
@@ -44,7 +44,7 @@ class Inputs(ABC):
     @staticmethod
     def of(spark: SparkSession, source: Source) -> "Inputs":
         """Tables if ``source`` is a folder, files if it maps input names to paths."""
-        return Files(spark, source) if isinstance(source, Mapping) else Tables(spark, str(source))
+        return Files(spark, source) if isinstance(source, Mapping) else Tables(spark, source)
 
     @abstractmethod
     def layer(self, name: str) -> DataFrame:
@@ -100,6 +100,8 @@ class Tables(Inputs):
     """A folder with a ``<name>.parquet`` file or folder for each table in SCHEMAS."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if isinstance(folder, Mapping):
+            raise ValueError("this job reads a folder of tables, not raw files")
         self.spark, self.folder = spark, folder
 
     def table(self, name: str) -> DataFrame:
@@ -184,12 +186,14 @@ class Files(Inputs):
 
 
 def usable_pickups(trips: DataFrame) -> DataFrame:
-    """Turn the text in ``lon`` and ``lat`` into ``x`` and ``y``, and drop trips without a fix.
+    """Turn the text in ``lon`` and ``lat`` into ``x`` and ``y``, and drop trips without a fix."""
+    fields = trips.withColumnsRenamed({"lon": "x", "lat": "y"})
+    return csv.with_numbers(fields, "x", "y").where(has_fix())
 
-    Meters report a zero when they have no fix.
-    """
-    parsed = csv.with_numbers(trips.withColumnsRenamed({"lon": "x", "lat": "y"}), "x", "y")
-    return parsed.where("x != 0 AND y != 0").where(is_projectable("x", "y"))
+
+def has_fix() -> Column:
+    """Whether ``x`` and ``y`` are a usable position. Meters report a zero when they have none."""
+    return F.expr("x != 0 AND y != 0") & is_projectable("x", "y")
 
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:

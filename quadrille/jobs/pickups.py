@@ -14,8 +14,8 @@ from quadrille.functions import colors
 from quadrille.functions.measures import centroid
 from quadrille.functions.numbers import parse_decimal
 from quadrille.functions.pixels import Canvas
-from quadrille.functions.projection import is_projectable, mercator_x, mercator_y, to_mercator
-from quadrille.jobs.inputs import Inputs, Source, output_path
+from quadrille.functions.projection import mercator_x, mercator_y, to_mercator
+from quadrille.jobs.inputs import Inputs, Source, has_fix, output_path
 from quadrille.operators import maps
 from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.operators.colocation import estimate_ripley_curve, ripley_curve
@@ -23,7 +23,7 @@ from quadrille.operators.extents import core_extent, layer_extent, measure_point
 from quadrille.operators.hot_spots import hot_spots
 from quadrille.operators.layout import group_by_zone
 from quadrille.operators.point_join import points_in_discs, points_in_polygons
-from quadrille.plans.stages import evaluate_once, materialize
+from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
 from quadrille.sources.images import render, save_image
 
 DISC_SHARE_OF_CITY = 0.001
@@ -37,11 +37,10 @@ log = logging.getLogger(__name__)
 
 def pickup_points(spark: SparkSession, source: Source) -> DataFrame:
     """Parse every trip's coordinates as decimals, and project those that are usable."""
-    fields = Inputs.of(spark, source).fields("trips", "trip_id", "lon", "lat")
-    trips = evaluate_once(fields, **{axis: parse_decimal(axis, 24, 14) for axis in ("lon", "lat")})
-    lon, lat = F.col("lon"), F.col("lat")
-    usable = (lon != 0) & (lat != 0) & is_projectable(lon, lat)
-    x, y = F.when(usable, mercator_x(lon)), F.when(usable, mercator_y(lat))
+    fields = use_all_cores(Inputs.of(spark, source).fields("trips", "trip_id", "lon", "lat"))
+    trips = fields.withColumns({axis: parse_decimal(axis, 24, 14) for axis in ("lon", "lat")})
+    trips = evaluate_once(trips, x=F.col("lon").cast("double"), y=F.col("lat").cast("double"))
+    x, y = F.when(has_fix(), mercator_x("x")), F.when(has_fix(), mercator_y("y"))
     return trips.withColumns({"x": x, "y": y})
 
 

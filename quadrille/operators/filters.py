@@ -23,7 +23,10 @@ def with_shapes(layer: DataFrame) -> DataFrame:
 
 
 def within_window(layer: DataFrame, window: Extent) -> DataFrame:
-    """The rows whose shape has no position outside the window and some strictly inside it."""
+    """The rows whose shape has no position outside the window and some strictly inside it.
+
+    The test on the boxes is a plain filter, so a stored layer skips row groups that fail it.
+    """
     west, south, east, north = map(double, window)
 
     def box_inside(than: str) -> str:
@@ -37,13 +40,13 @@ def within_window(layer: DataFrame, window: Extent) -> DataFrame:
     has_area = f"""geometry.kind % {POLYGON} = 0
         AND geometry.bbox.xmin < geometry.bbox.xmax AND geometry.bbox.ymin < geometry.bbox.ymax"""
     enters = f"{box_inside('<')} OR {has_area} OR {leaves_border}"
-    return with_shapes(layer).where(box_inside("<=")).where(enters)
+    return layer.where(box_inside("<=")).where(enters)
 
 
 def relate_to_region(layer: DataFrame, region: Column, predicate: str = "intersects") -> DataFrame:
     """The rows for which "shape ``predicate`` region" holds, with their ``relation`` to it."""
     own, other = F.col("geometry.bbox"), region["bbox"]
-    near = with_shapes(layer).where((own.xmax >= other.xmin) & (own.xmin <= other.xmax))
+    near = layer.where((own.xmax >= other.xmin) & (own.xmin <= other.xmax))
     near = near.where((own.ymax >= other.ymin) & (own.ymin <= other.ymax))
     related = evaluate_once(near, relation=relation("geometry", region))
     return related.where(F.col("relation").isin(*relations_of(predicate)))

@@ -30,7 +30,8 @@ _SPLIT_COLUMNS = ["_new_size", "_west", "_south", "_east", "_north"]
 _MAX_SPLITS = 5
 # A split aims at cells this many times smaller than the limit, as data is never spread evenly.
 _HEADROOM = 128
-_MIN_CELLS_PER_CORE = 16
+# The first split is finer still, down to this load, until every core has this many cells.
+_MIN_CELL_BYTES, _CELLS_PER_CORE = 32 << 10, 256
 _SAMPLES_PER_FULL_CELL = 1000
 
 
@@ -49,8 +50,8 @@ class Grid:
     @classmethod
     def over(cls, rows: DataFrame) -> "Grid":
         """A uniform grid that suits the extent, volume and shape sizes of ``rows``."""
-        min_cells = _MIN_CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        return cls(_propose_splits(rows, [], min_cells).first())
+        useful_cells = _CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        return cls(_propose_splits(rows, [], useful_cells).first())
 
     @property
     def total_bytes(self) -> int:
@@ -70,7 +71,7 @@ class Grid:
         for depth in range(_MAX_SPLITS + 1):
             placed = materialize(placed)
             crowded = materialize(
-                _propose_splits(_clipped(placed), CELL_COLUMNS, min_cells=1)
+                _propose_splits(_clipped(placed), CELL_COLUMNS)
                 .where(f"_left_bytes + _right_bytes > {limit}")
                 .withColumn("_splits", F.expr(f"_new_size < _size AND {depth} < {_MAX_SPLITS}"))
             )
@@ -141,11 +142,12 @@ def _sample(rows: DataFrame, bytes_per_sample: int) -> DataFrame:
     return drawn.withColumn("_bytes", F.expr(f"greatest(_bytes, {bytes_per_sample})"))
 
 
-def _propose_splits(rows: DataFrame, cell: list[str], min_cells: int) -> DataFrame:
+def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) -> DataFrame:
     """For each cell: its load, and the size and range of the finer cells that should replace it."""
     target_bytes = Limits.of(rows.sparkSession).cell_bytes / _HEADROOM
 
     def extent(bound: str) -> str:
+        """For the whole plane only the layers' overlap, as nothing outside it is placed."""
         inner, outer = ("greatest", "min") if bound.endswith("min") else ("least", "max")
         per_layer = ", ".join(f"{outer}(IF({side}, {bound}, NULL))" for side in ("_left", "!_left"))
         return f"{outer}({bound}) AS {bound}" if cell else f"{inner}({per_layer}) AS {bound}"
@@ -153,7 +155,8 @@ def _propose_splits(rows: DataFrame, cell: list[str], min_cells: int) -> DataFra
     totals = [
         "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
         "coalesce(sum(IF(_left, 0, _bytes)), 0) AS _right_bytes",
-        f"greatest(sum(_bytes) / {double(target_bytes)}, {min_cells}) AS _cells",
+        f"""greatest(1, sum(_bytes) / {double(target_bytes)},
+                     least(sum(_bytes) / {_MIN_CELL_BYTES}, {useful_cells})) AS _cells""",
         "sum(_bytes * (_xmax - _xmin + _ymax - _ymin)) / sum(_bytes) AS _mean_span",
         "sum(_bytes * (_xmax - _xmin) * (_ymax - _ymin)) / sum(_bytes) AS _mean_area",
         *map(extent, BOX_COLUMNS),

@@ -8,7 +8,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind each column costs several JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     # Jobs run many similar stages, whose compiled code would not all fit in the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
