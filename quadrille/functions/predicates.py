@@ -12,7 +12,14 @@ from pyspark.sql import types as T
 
 from quadrille.functions.expressions import ColumnOrName
 from quadrille.kernels.shapes import Outlines, Shapes
-from quadrille.kernels.topology import DISJOINT, RELATIONS, Pairs, relate, separation
+from quadrille.kernels.topology import (
+    DISJOINT,
+    RELATIONS,
+    Pairs,
+    relate,
+    separation,
+    separation_bound,
+)
 
 # The relations under which each predicate holds.
 PREDICATES = {
@@ -87,7 +94,9 @@ def _row_pairs(a: pa.Array, b: pa.Array) -> Pairs:
 def _distances(pairs: Pairs, limits: np.ndarray | None = None) -> np.ndarray:
     apart = relate(pairs) == DISJOINT
     distances = np.zeros(len(apart))
-    distances[apart] = separation(pairs.take(apart), None if limits is None else limits[apart])
+    disjoint = pairs.take(apart)
+    reach = separation_bound(disjoint) if limits is None else limits[apart]
+    distances[apart] = separation(disjoint, reach)
     return distances
 
 

@@ -8,7 +8,7 @@ import numpy as np
 
 # Bound on the relative error of a 2 x 2 determinant of differences (Shewchuk, 1997).
 TURN_ERROR = 4 * 2.0**-53
-DISTANCE_ERROR = 2.0**-48
+_DISTANCE_ERROR = 2.0**-48
 
 
 def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -23,9 +23,7 @@ def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return sign
 
 
-def segment_distance(
-    p: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray | None
-) -> np.ndarray:
+def segment_distance(p: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """The distance from ``p`` to the segment ``a``, ``b``; it compares with ``limit`` exactly."""
     run, offset = b - a, p - a
     length = _length(run)
@@ -34,9 +32,7 @@ def segment_distance(
     k = np.flatnonzero((progress > 0) & (progress < length * length))
     east, north = run.real[k] / length[k], run.imag[k] / length[k]
     distance[k] = np.abs(offset.real[k] * north - offset.imag[k] * east)
-    if limit is None:
-        return distance
-    if len(k := np.flatnonzero(np.abs(distance - limit) <= DISTANCE_ERROR * (length + limit))):
+    if len(k := np.flatnonzero(np.abs(distance - limit) <= _DISTANCE_ERROR * (length + limit))):
         side = _compare_distance(p[k], a[k], b[k], limit[k])
         distance[k] = limit[k] + side * np.spacing(limit[k])
     return distance

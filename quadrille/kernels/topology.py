@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from quadrille.kernels.boxes import BoxGroups, grown, spanning
-from quadrille.kernels.exact import DISTANCE_ERROR, segment_distance, turn
+from quadrille.kernels.exact import segment_distance, turn
 from quadrille.kernels.ragged import expand, flags, offsets_of
 from quadrille.kernels.shapes import Outlines
 
@@ -19,6 +19,9 @@ from quadrille.kernels.shapes import Outlines
 RELATIONS = ("disjoint", "touches", "equals", "contains", "within", "crosses", "overlaps")
 DISJOINT, TOUCHES, EQUALS, CONTAINS, WITHIN, CROSSES, OVERLAPS = range(len(RELATIONS))
 
+# Widens a search by far more than floating-point error could narrow it.
+_SLACK = 1 + 1e-6
+
 
 class Pairs(NamedTuple):
     """Pair k is shape ``i[k]`` of ``left`` with shape ``j[k]`` of ``right``; neither is empty."""
@@ -68,27 +71,33 @@ def relate(pairs: Pairs) -> np.ndarray:
     return relation
 
 
-def separation(pairs: Pairs, limit: np.ndarray | float | None = None) -> np.ndarray:
-    """The least distance between disjoint shapes.
+def separation(pairs: Pairs, limit: np.ndarray | float) -> np.ndarray:
+    """The least distance between disjoint shapes that are at most ``limit`` apart.
 
-    With a ``limit``, farther pairs may come back as infinity, and every distance falls on the
-    same side of the limit as its exact value.
+    Farther pairs give some larger number. Which of the two a pair is, is decided exactly.
     """
-    left, right, i, j = pairs
-    if limit is None:
-        first_vertices = left.start[left.offsets[i]] - right.start[right.offsets[j]]
-        reach = np.abs(first_vertices) * (1 + DISTANCE_ERROR)
-    else:
-        reach = np.full(len(i), limit, float)
-    distance = np.full(len(i), np.inf)
+    left, right = pairs.left, pairs.right
+    reach, distance = np.full(len(pairs.i), limit, float), np.full(len(pairs.i), np.inf)
     for pair, s, t in _nearby_segments(pairs, reach):
         a, b, c, d = left.start[s], left.end[s], right.start[t], right.end[t]
-        limits = None if limit is None else reach[pair]
         for ends in ((a, c, d), (b, c, d), (c, a, b), (d, a, b)):
-            np.minimum.at(distance, pair, segment_distance(*ends, limits))
+            np.minimum.at(distance, pair, segment_distance(*ends, reach[pair]))
     return np.maximum(distance, np.finfo(float).smallest_subnormal)
 
 
+def separation_bound(pairs: Pairs) -> np.ndarray:
+    """An upper bound on the distance, from hopping between the shapes' nearest vertices."""
+    here = pairs.left.start[pairs.left.offsets[pairs.i]]
+    for _, other, _, shape in (pairs, pairs.swapped(), pairs):
+        counts = other.offsets[shape + 1] - other.offsets[shape]
+        pair, segment = expand(other.offsets[shape], counts)
+        gaps = np.abs(other.start[segment] - here[pair])
+        bound = np.minimum.reduceat(gaps, offsets_of(counts)[:-1])
+        nearest = gaps == bound[pair]
+        here[pair[nearest]] = other.start[segment[nearest]]
+    return bound * _SLACK
+
+
 def _identical(pairs: Pairs) -> np.ndarray:
     """Whether both shapes have the very same segments, as happens once per row in a self-join."""
     left, right, i, j = pairs
@@ -105,7 +114,13 @@ def _nearby_segments(pairs: Pairs, reach: np.ndarray) -> Iterator[tuple[np.ndarr
     """Yield (pair, left segment, right segment) where the two boxes are within ``reach``."""
     left, right, i, j = pairs
     for pair, s in left.segments.search(i, grown(right.boxes.take(j, axis=1), reach)):
-        windows = grown(spanning(left.start[s], left.end[s]), reach[pair])
+        windows = spanning(left.start[s], left.end[s])
+        if reach.any():
+            # A gap to the right shape along one axis leaves less of the reach for the other.
+            target = right.boxes.take(j[pair], axis=1)
+            gaps = np.maximum(target[:2] - windows[2:], windows[:2] - target[2:]).clip(0)
+            spare = (reach[pair] * _SLACK) ** 2 - gaps[::-1] ** 2
+            windows = grown(windows, np.sqrt(spare.clip(0)))
         for k, t in right.segments.search(j[pair], windows):
             yield pair[k], s[k], t
 

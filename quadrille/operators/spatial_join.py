@@ -208,7 +208,7 @@ class _Join:
 
     def _by_broadcast(self, send_left: bool) -> DataFrame:
         small, large = (self.left, self.right) if send_left else (self.right, self.left)
-        shared = self.spark.sparkContext.broadcast(with_shapes(small).toArrow())
+        shared = self.spark.sparkContext.broadcast(_to_arrow(with_shapes(small)))
         matcher = self.matcher
 
         def match_partition(batches: Batches) -> Batches:
@@ -234,6 +234,12 @@ class _Join:
         return cells.groupBy(_group_keys(cells)).applyInArrow(match_cell, self.schema)
 
 
+def _to_arrow(small: DataFrame) -> pa.Table:
+    # toArrow rejects a null struct whose fields are declared never to be null.
+    relaxed = F.struct("*").cast(small.schema.toNullable()).alias("row")
+    return small.select(relaxed).select("row.*").toArrow()
+
+
 def _split_off_shapes(layer: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """A layer's distinct shapes, and its rows with only a ``key`` in place of their shape."""
     keyed = with_shapes(layer).withColumn(key, fingerprint("geometry"))

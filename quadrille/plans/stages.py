@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quadrille.functions.expressions import quoted
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Batches = Iterator[pa.RecordBatch]
@@ -47,16 +49,16 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     the filter's terms. It does not push filters through a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [frame[k] for k, name in enumerate(frame.columns) if name not in columns]
+    kept = [quoted(name) for name in frame.columns if name not in columns]
     return frame.select(*kept, F.inline(F.array(values)))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Scatter the rows of a scan whose splits would leave most of the cluster idle."""
+    """Scatter a scan by its first column if its splits would leave most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, scan[0])
+    return scan.repartition(cores, quoted(scan.columns[0]))
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size_in_bytes: int) -> Batches:

@@ -121,18 +121,21 @@ def test_a_join_shuffles_once_and_a_prepared_layer_not_again(spark):
         assert plan_of(joined).partition("InMemoryTableScan")[0].count("Exchange") == 1
 
 
-def test_other_columns_pass_through_unchanged(spark, any_limits):
+@pytest.mark.parametrize(("lefts", "rights"), [(100, 20), (2, 400)])
+def test_other_columns_pass_through_unchanged(spark, any_limits, lefts, rights):
     moment = datetime.datetime(2024, 3, 1, 12, tzinfo=datetime.UTC)
     extras = {
         "at": F.lit(moment),
         "odd.name": F.create_map(F.lit("k"), F.array(F.lit(1))),
         "nothing": F.lit(None).cast("decimal(24,14)"),
+        "sometimes": F.when(F.col("a") % 2 == 0, F.struct(F.lit(1).alias("never_null"))),
         "kept_shape": point(1, 2),
     }
-    left, right = layers(spark, ["POINT(1 2)"] * 100, [rectangle(0, 0, 3, 3)] * 20)
+    left, right = layers(spark, ["POINT(1 2)"] * lefts, [rectangle(0, 0, 3, 3)] * rights)
     left = left.withColumns(extras).drop("a")
     joined = spatial_join(left, right, "within")
-    assert rows(joined.drop("b")) == rows(left.drop("geometry")) * 20
+    expected = left.drop("geometry").collect() * rights
+    assert sorted(map(repr, joined.drop("b").collect())) == sorted(map(repr, expected))
 
 
 def test_bad_requests_are_refused(spark):
