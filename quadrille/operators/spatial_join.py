@@ -142,7 +142,7 @@ class _Join:
         self.limits = Limits.of(self.spark)
         layers = self.left, self.right
         carried = [[field for field in side.schema if field.name != "geometry"] for side in layers]
-        self.schema = T.StructType([T.StructField(f.name, f.dataType) for c in carried for f in c])
+        self.schema = T.StructType(carried[0] + carried[1]).toNullable()
         if self.counting:
             self.schema.add("matches", T.LongType())
         else:

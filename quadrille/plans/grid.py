@@ -31,7 +31,7 @@ _MAX_SPLITS = 5
 # A split aims at cells this many times smaller than the limit, as data is never spread evenly.
 _HEADROOM = 128
 # The first split is finer still, down to this load, until every core has this many cells.
-_MIN_CELL_BYTES, _CELLS_PER_CORE = 32 << 10, 256
+_MIN_CELL_BYTES, _CELLS_PER_CORE = 256 << 10, 64
 _SAMPLES_PER_FULL_CELL = 1000
 
 
