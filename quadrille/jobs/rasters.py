@@ -57,7 +57,7 @@ def geotiff_ingest(spark: SparkSession, source: Source, output: str | None = Non
 
 def raster_add_band(spark: SparkSession, source: Source) -> DataFrame:
     """Append a copy of each raster's first band, and list the result row of cells by row."""
-    strips = geotiff.read_tiles(_files(spark, source), tile_width=None)
+    strips = geotiff.read_strips(_files(spark, source))
     extended = rasters.cell_rows(strips.withColumn("raster", add_band("raster", "raster")))
     return extended.select("file_path", "band_no", "row_no", "num_bands", "nodata", "cells")
 
@@ -75,7 +75,7 @@ def raster_stack_bands(spark: SparkSession, source: Source, output: str | None =
     )
     conflicts = rasters.size_conflicts(*map(geotiff.read_headers, (image, height)), on="scene")
     conflicts.write.csv(output_path(spark, output, "mismatched_scenes"), header=True)
-    image, height = (geotiff.read_tiles(files, tile_width=None) for files in (image, height))
+    image, height = map(geotiff.read_strips, (image, height))
     stacked = rasters.cell_rows(rasters.stack_band(image, height, on="scene"))
     return stacked.select("scene", "band_no", "row_no", "num_bands", "cells")
 

@@ -12,6 +12,7 @@ from quadrille.kernels.shapes import Outlines, Shapes
 from quadrille.kernels.topology import DISJOINT, RELATIONS, Pairs, relate, separation
 
 _ROWS_PER_BATCH = 10_000
+_SEGMENTS_PER_ROW = 256
 
 
 class Condition(NamedTuple):
@@ -31,6 +32,7 @@ class Side:
         self.rows, self.offsets = shapes.copies()
         self.originals = self.rows[self.offsets[:-1]]
         self.boxes = self.outlines.boxes.take(self.originals, axis=1)
+        self.segment_counts = np.diff(self.outlines.offsets)[self.originals]
         self.searchable = BoxSet(self.boxes)
         self.starts_here = np.ones((2, len(self.originals)), bool)
         if "_starts_x" in rows.column_names:
@@ -40,11 +42,11 @@ class Side:
         """The carried columns of the given rows."""
         return [column.take(rows) for column in self.columns]
 
-    def rows_of(self, shapes: np.ndarray) -> IndexPairs:
-        """Yield (k, row) in bounded batches, for each row that holds ``shapes[k]``."""
+    def rows_of(self, shapes: np.ndarray, bulk: np.ndarray | int = 1) -> IndexPairs:
+        """Yield (k, row) for each row that holds ``shapes[k]``; each fills ``bulk`` of a batch."""
         first = self.offsets[shapes]
         copies = self.offsets[shapes + 1] - first
-        for run in batches(copies, _ROWS_PER_BATCH):
+        for run in batches(copies * bulk, _ROWS_PER_BATCH):
             k, member = expand(first[run], copies[run])
             yield run.start + k, self.rows[member]
 
@@ -68,8 +70,10 @@ class Matcher(NamedTuple):
 
     def _pairs(self, left: Side, right: Side) -> Iterator[list]:
         for i, j, relation, distance in self._matching_shapes(left, right):
+            # The carried columns may include the shapes, so large ones go into shorter batches.
+            bulk = 1 + (left.segment_counts[i] + right.segment_counts[j]) // _SEGMENTS_PER_ROW
             for k, left_rows in left.rows_of(i):
-                for m, right_rows in right.rows_of(j[k]):
+                for m, right_rows in right.rows_of(j[k], bulk[k]):
                     findings = pa.array(RELATIONS).take(relation[k[m]]), distance[k[m]]
                     yield [*left.values(left_rows[m]), *right.values(right_rows), *findings]
 

@@ -1,7 +1,9 @@
 """Reads the first image of a classic GeoTIFF file: strips or tiles, plain or Deflate."""
 
+import math
 import struct
 import zlib
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ _TILE_WIDTH, _TILE_HEIGHT, _TILE_OFFSETS, _TILE_BYTES = 322, 323, 324, 325
 _SAMPLE_FORMAT, _PIXEL_SCALE, _TIE_POINT, _MATRIX = 339, 33550, 33922, 34264
 _GEO_KEYS, _NODATA = 34735, 42113
 _RASTER_TYPE_KEY, _GEOGRAPHIC_KEY, _PROJECTED_KEY = 1025, 2048, 3072
+_SEPARATE_PLANES, _PLAIN_VALUES, _DIFFERENCES = 2, 1, 2
 _PIXEL_IS_POINT, _USER_DEFINED = 2, 32767
 _FIELD_TYPES = dict(enumerate("u1 u1 u2 u4 2u4 i1 u1 i2 i4 2i4 f4 f8".split(), start=1))
 _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
@@ -47,8 +50,7 @@ def read(data: bytes | None) -> Raster:
         cells = _read_cells(data, order, tags)
     except (ValueError, TypeError, LookupError, ArithmeticError, struct.error, zlib.error) as error:
         raise UnusableFile("damaged") from error
-    entries = tags.get(_GEO_KEYS, [])
-    keys = {key: value for key, at, _, value in zip(*[iter(entries[4:])] * 4) if at == 0}
+    keys = {entry[0]: entry[-1] for entry in batched(tags.get(_GEO_KEYS, [])[4:], 4)}
     srid = keys.get(_PROJECTED_KEY) or keys.get(_GEOGRAPHIC_KEY, 0)
     placement = _placement(tags, centred=keys.get(_RASTER_TYPE_KEY) == _PIXEL_IS_POINT)
     return Raster(placement, int(srid) if 0 < srid < _USER_DEFINED else 0, _nodata(tags), cells)
@@ -67,45 +69,51 @@ def _read_tags(data: bytes, order: str) -> _Tags:
     return tags
 
 
-def _read_cells(data: bytes, order: str, tags: _Tags) -> np.ndarray:
-    def value(tag: int, default: int | None = None) -> int:
-        return tags.get(tag, [default])[0]
+def _value(tags: _Tags, tag: int, default: int | None = None) -> int:
+    return tags.get(tag, [default])[0]
+
 
-    width, height, bands = value(_WIDTH), value(_HEIGHT), value(_SAMPLES, 1)
+def _read_cells(data: bytes, order: str, tags: _Tags) -> np.ndarray:
+    """Put the strips or tiles together. They are stored row by row, for one plane after another."""
+    width, height, bands = _value(tags, _WIDTH), _value(tags, _HEIGHT), _value(tags, _SAMPLES, 1)
     if _TILE_WIDTH in tags:
-        block_width, block_height = value(_TILE_WIDTH), value(_TILE_HEIGHT)
-        spans = list(zip(tags[_TILE_OFFSETS], tags[_TILE_BYTES], strict=True))
+        block_width, block_height = _value(tags, _TILE_WIDTH), _value(tags, _TILE_HEIGHT)
+        offsets, sizes = tags[_TILE_OFFSETS], tags[_TILE_BYTES]
     else:
-        block_width, block_height = width, min(height, value(_ROWS_PER_STRIP, height))
-        spans = list(zip(tags[_STRIP_OFFSETS], tags[_STRIP_BYTES], strict=True))
-    (bits,) = set(tags[_BITS])
-    if min(width, height, bands, block_width, block_height) < 1 or bits % 8:
+        block_width, block_height = width, _value(tags, _ROWS_PER_STRIP, height)
+        offsets, sizes = tags[_STRIP_OFFSETS], tags[_STRIP_BYTES]
+    if min(width, height, bands, block_width, block_height) < 1:
         raise ValueError("impossible dimensions")
-    if value(_PREDICTOR, 1) not in (1, 2) or any(at + size > len(data) for at, size in spans):
-        raise ValueError("the cells cannot be restored")
-    dtype = np.dtype(f"{order}{_SAMPLE_KINDS[value(_SAMPLE_FORMAT, 1)]}{bits // 8}")
-    decompress = _DECOMPRESSORS[value(_COMPRESSION, 1)]
-    planes = bands if value(_PLANAR, 1) == 2 else 1
-    spans.reverse()
-
-    def next_block(rows: int) -> np.ndarray:
-        at, size = spans.pop()
-        count = rows * block_width * (bands // planes)
-        block = np.frombuffer(decompress(data[at : at + size]), dtype, count)
-        block = block.astype(dtype.newbyteorder("=")).reshape(rows, block_width, -1)
-        if value(_PREDICTOR, 1) == 2:
-            words = block.view(f"u{dtype.itemsize}")
-            block = words.cumsum(axis=1, dtype=words.dtype).view(block.dtype)
-        return block.transpose(2, 0, 1)
-
-    heights = (min(block_height, height - top) for top in range(0, height, block_height))
-    if len(spans) < planes * -(-height // block_height) * -(-width // block_width):
+    planes = bands if _value(tags, _PLANAR, 1) == _SEPARATE_PLANES else 1
+    tops, lefts = range(0, height, block_height), range(0, width, block_width)
+    if len(offsets) < planes * len(tops) * len(lefts):
         raise ValueError("blocks are missing")
-    heights, lefts = list(heights), range(0, width, block_width)
-    blocks = [[[next_block(rows) for _ in lefts] for rows in heights] for _ in range(planes)]
+    spans = zip(offsets, sizes, strict=True)
+
+    def next_block(top: int) -> np.ndarray:
+        at, size = next(spans)
+        shape = min(block_height, height - top), block_width, bands // planes
+        return _decode_block(*struct.unpack_from(f"{size}s", data, at), shape, order, tags)
+
+    blocks = [[[next_block(top) for _ in lefts] for top in tops] for _ in range(planes)]
     return np.block(blocks)[:, :, :width]
 
 
+def _decode_block(stored: bytes, shape: tuple[int, ...], order: str, tags: _Tags) -> np.ndarray:
+    """A block that is stored by row, column and band, indexed by band, row and column."""
+    (bits,) = set(tags[_BITS])
+    predictor = _value(tags, _PREDICTOR, _PLAIN_VALUES)
+    if bits % 8 or predictor not in (_PLAIN_VALUES, _DIFFERENCES):
+        raise ValueError("unsupported kind of cell")
+    cell_type = f"{_SAMPLE_KINDS[_value(tags, _SAMPLE_FORMAT, 1)]}{bits // 8}"
+    raw = _DECOMPRESSORS[_value(tags, _COMPRESSION, 1)](stored)
+    block = np.frombuffer(raw, order + cell_type, math.prod(shape)).astype(cell_type).reshape(shape)
+    if predictor == _DIFFERENCES:
+        words = block.view(f"u{block.itemsize}")
+        block = words.cumsum(axis=1, dtype=words.dtype).view(cell_type)
+    return block.transpose(2, 0, 1)
+
+
 def _placement(tags: _Tags, centred: bool) -> dict[str, float]:
     if len(tags.get(_MATRIX, ())) == 16:
         scale_x, skew_x, _, x, skew_y, scale_y, _, y = tags[_MATRIX][:8]

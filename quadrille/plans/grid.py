@@ -14,6 +14,7 @@ cell lies in exactly one coarser cell.
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class Grid:
     """Cells that stay too full because their shapes lie on top of one another."""
 
     @classmethod
-    def over(cls, rows: DataFrame) -> "Grid":
+    def over(cls, rows: DataFrame) -> Self:
         """A uniform grid that suits the extent, volume and shape sizes of ``rows``."""
         useful_cells = _CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         return cls(_propose_splits(rows, [], useful_cells).first())
@@ -58,7 +59,7 @@ class Grid:
         """The volume of the rows that the grid was made for."""
         return self.plane["_left_bytes"] + self.plane["_right_bytes"]
 
-    def refined(self, rows: DataFrame) -> "Grid":
+    def refined(self, rows: DataFrame) -> Self:
         """Split cells until none holds more of ``rows`` than the limit, or splitting is no use.
 
         Loads are judged from a sample of the boxes, so the rows are read at most once.

@@ -40,21 +40,20 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def read_tiles(
-    files: DataFrame, tile_width: int | None = TILE_SIZE, tile_height: int = TILE_SIZE
+    files: DataFrame, tile_width: int = TILE_SIZE, tile_height: int = TILE_SIZE
 ) -> DataFrame:
     """Replace each usable file by its tiles, in the column ``raster``; other files are dropped.
 
-    Tiles are cut from the upper-left corner. Without a ``tile_width`` they span whole rows.
+    Tiles are cut from the upper-left corner, so those at the right and bottom may be smaller.
     """
+    return _read(files, lambda *size: _cut(*size, tile_width, tile_height))
+
+
+def read_strips(files: DataFrame, cells: int = TILE_SIZE**2) -> DataFrame:
+    """Like :func:`read_tiles`, but each tile is as many whole rows as fit in ``cells``, or one."""
 
     def cut(bands: int, height: int, width: int) -> Iterable[_Windows]:
-        across = tile_width or width
-        windows = (
-            (left, top, min(across, width - left), min(tile_height, height - top))
-            for top in range(0, height, tile_height)
-            for left in range(0, width, across)
-        )
-        return batched(windows, max(1, _CELLS_PER_BATCH // (bands * across * tile_height)))
+        return _cut(bands, height, width, width, max(1, cells // width))
 
     return _read(files, cut)
 
@@ -78,6 +77,16 @@ def decode_whole(contents: pa.Array) -> pa.Array:
     return pa.concat_arrays(rasters)
 
 
+def _cut(bands: int, height: int, width: int, across: int, down: int) -> Iterable[_Windows]:
+    """A raster's tile windows, in batches of a bounded number of cells."""
+    windows = (
+        (left, top, min(across, width - left), min(down, height - top))
+        for top in range(0, height, down)
+        for left in range(0, width, across)
+    )
+    return batched(windows, max(1, _CELLS_PER_BATCH // (bands * across * down)))
+
+
 def _read(files: DataFrame, cut: Callable[[int, int, int], Iterable[_Windows]]) -> DataFrame:
     def decode(file: dict) -> Iterator[list[pa.Array]]:
         with suppress(tiff.UnusableFile):

@@ -19,7 +19,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")

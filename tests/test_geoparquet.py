@@ -4,6 +4,7 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -48,6 +49,18 @@ def test_a_failed_run_leaves_the_earlier_rows(spark, tmp_path):
     assert_same(read_geoparquet(spark, str(tmp_path)).select("id"), zip(range(5)))
 
 
+def test_a_retried_task_writes_its_rows_once(spark, tmp_path):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is staged by the test")
+
+    layer = diagonal(spark, 60_000, 2)
+    flaky = layer.mapInArrow(fail_after_first_attempt, layer.schema)
+    assert write_geoparquet(flaky, str(tmp_path)) == 60_000
+    assert_same(read_geoparquet(spark, str(tmp_path)).select("id"), zip(range(60_000)))
+
+
 def test_a_folder_with_other_files_is_not_touched(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -77,9 +77,9 @@ def test_metadata_and_georeference(spark):
 
 
 def test_stacking_needs_equal_sizes(spark):
-    images = geotiff.read_tiles(files(spark, a=tiff_file(CELLS), b=tiff_file(CELLS)), None, 2)
+    images = geotiff.read_strips(files(spark, a=tiff_file(CELLS), b=tiff_file(CELLS)), cells=14)
     sources = files(spark, a=tiff_file(CELLS + 0.5, srid=3857), b=tiff_file(CELLS[:, :4]))
-    sources = geotiff.read_tiles(sources, None, 2)
+    sources = geotiff.read_strips(sources, cells=14)
     stacked = rasters.cell_rows(rasters.stack_band(images, sources, "name", band_no=2))
     bands = [*CELLS.tolist(), (CELLS[1] + 0.5).tolist()]
     expected = [("a", 4326, b + 1, r, bands[b][r]) for b, r in product(range(3), range(5))]
