@@ -15,6 +15,7 @@ from quadrille.operators.spatial_join import (
     distance_join,
     list_matches,
     relation_join,
+    self_join,
     spatial_join,
 )
 from quadrille.plans.stages import materialize
@@ -31,8 +32,12 @@ _ID_NAMES = {
 
 
 def _two(spark: SparkSession, source: Source, left: str, right: str) -> list[DataFrame]:
-    ids = ("left_id", "right_id") if left == right else (_ID_NAMES[left], _ID_NAMES[right])
-    return list(map(Inputs.of(spark, source).shapes, (left, right), ids))
+    return [Inputs.of(spark, source).shapes(name, _ID_NAMES[name]) for name in (left, right)]
+
+
+def _among_themselves(spark: SparkSession, source: Source, name: str, predicate: str) -> DataFrame:
+    pairs = self_join(Inputs.of(spark, source).shapes(name, "id"), predicate)
+    return pairs.select("left_id", "right_id")
 
 
 def edges_intersect_landmarks(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,7 +57,7 @@ def edges_cross_landmarks(spark: SparkSession, source: Source) -> DataFrame:
 
 def edges_cross_edges(spark: SparkSession, source: Source) -> DataFrame:
     """Find edges that cross away from their ends, as overpasses do; both orders are listed."""
-    return spatial_join(*_two(spark, source, "edges", "edges"), "crosses")
+    return _among_themselves(spark, source, "edges", "crosses")
 
 
 def edges_cross_water(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,12 +67,12 @@ def edges_cross_water(spark: SparkSession, source: Source) -> DataFrame:
 
 def water_overlaps_water(spark: SparkSession, source: Source) -> DataFrame:
     """Find water bodies that partly overlap; both orders are listed."""
-    return spatial_join(*_two(spark, source, "areawater", "areawater"), "overlaps")
+    return _among_themselves(spark, source, "areawater", "overlaps")
 
 
 def landmarks_overlap_landmarks(spark: SparkSession, source: Source) -> DataFrame:
     """Find area landmarks that partly overlap; both orders are listed."""
-    return spatial_join(*_two(spark, source, "arealm", "arealm"), "overlaps")
+    return _among_themselves(spark, source, "arealm", "overlaps")
 
 
 def points_within_water(spark: SparkSession, source: Source) -> DataFrame:

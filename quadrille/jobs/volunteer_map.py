@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.geometry import kind_name, vertex_count
 from quadrille.functions.measures import centroid
 from quadrille.jobs.inputs import Inputs, Source, output_path
-from quadrille.operators.spatial_join import distance_join, relation_join, spatial_join
+from quadrille.operators.spatial_join import distance_join, self_join, spatial_join
 from quadrille.plans.stages import materialize
 from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
 
@@ -51,9 +51,8 @@ def buildings_overlap_areas(spark: SparkSession, source: Source) -> DataFrame:
 
 def road_relations(spark: SparkSession, source: Source) -> DataFrame:
     """Classify each two roads that meet: a junction, a crossing or a doubled stretch."""
-    roads = _once_each(Inputs.of(spark, source).shapes("road", "left_id"))
-    pairs = relation_join(roads, roads.withColumnRenamed("left_id", "right_id"))
-    return pairs.where("left_id < right_id")
+    roads = _once_each(Inputs.of(spark, source).shapes("road", "id"))
+    return self_join(roads, "intersects").where("left_id < right_id").drop("distance")
 
 
 def nearest_road(spark: SparkSession, source: Source) -> DataFrame:

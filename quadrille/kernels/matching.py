@@ -9,7 +9,7 @@ import pyarrow as pa
 from quadrille.kernels.boxes import BoxSet, IndexPairs, grown
 from quadrille.kernels.ragged import batches, expand
 from quadrille.kernels.shapes import Outlines, Shapes
-from quadrille.kernels.topology import DISJOINT, RELATIONS, Pairs, relate, separation
+from quadrille.kernels.topology import CONVERSE, DISJOINT, RELATIONS, Pairs, relate, separation
 
 _ROWS_PER_BATCH = 10_000
 _SEGMENTS_PER_ROW = 256
@@ -59,10 +59,21 @@ class Matcher(NamedTuple):
     left_columns: list[str]
     right_columns: list[str]
     schema: pa.Schema
+    one_layer: bool = False
 
     def side(self, rows: pa.Table, is_left: bool) -> Side:
         return Side(rows, self.left_columns if is_left else self.right_columns)
 
+    def match_cell(self, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Match the rows of one cell, whose column ``_left`` tells the layers apart."""
+        is_left = rows["_left"].to_numpy()
+        if self.one_layer:
+            both = self.side(rows, is_left=True)
+            yield from self.match(both, both)
+        elif is_left.any() and not is_left.all():
+            left = self.side(rows.filter(is_left), is_left=True)
+            yield from self.match(left, self.side(rows.filter(~is_left), is_left=False))
+
     def match(self, left: Side, right: Side) -> Iterator[pa.RecordBatch]:
         """Yield pairs of rows with their relation and distance, or right rows with a count."""
         for columns in (self._counts if self.counting else self._pairs)(left, right):
@@ -93,6 +104,8 @@ class Matcher(NamedTuple):
             if wanted[DISJOINT]:
                 apart = relation == DISJOINT
                 distance[apart] = separation(pairs.take(apart), reach)
+            if left is right:
+                i, j, relation, distance = _in_both_orders(i, j, relation, distance)
             k = np.flatnonzero(wanted[relation] & (distance <= reach))
             yield i[k], j[k], relation[k], distance[k]
 
@@ -109,4 +122,13 @@ def _candidates(left: Side, right: Side, reach: float) -> IndexPairs:
         found = (hit[::-1] for hit in left.searchable.search(grown(right.boxes, reach)))
     for i, j in found:
         owned = (left.starts_here.take(i, axis=1) | right.starts_here.take(j, axis=1)).all(axis=0)
+        if left is right:
+            owned &= i <= j
         yield i[owned], j[owned]
+
+
+def _in_both_orders(
+    i: np.ndarray, j: np.ndarray, relation: np.ndarray, distance: np.ndarray
+) -> list[np.ndarray]:
+    forward, backward = (i, j, relation, distance), (j, i, CONVERSE[relation], distance)
+    return [np.append(column, mirrored[i != j]) for column, mirrored in zip(forward, backward)]

@@ -18,6 +18,8 @@ from quadrille.kernels.shapes import Outlines
 # Any two shapes stand in exactly one of these relations.
 RELATIONS = ("disjoint", "touches", "equals", "contains", "within", "crosses", "overlaps")
 DISJOINT, TOUCHES, EQUALS, CONTAINS, WITHIN, CROSSES, OVERLAPS = range(len(RELATIONS))
+# What each relation becomes when the two shapes change places.
+CONVERSE = np.array([DISJOINT, TOUCHES, EQUALS, WITHIN, CONTAINS, CROSSES, OVERLAPS])
 
 # Widens a search by far more than floating-point error could narrow it.
 _SLACK = 1 + 1e-6

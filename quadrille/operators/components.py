@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import fingerprint
 from quadrille.operators.filters import with_shapes
-from quadrille.operators.spatial_join import spatial_join
+from quadrille.operators.spatial_join import self_join
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import look_up
 from quadrille.plans.stages import Batches, materialize
@@ -23,8 +23,8 @@ def connected_shapes(layer: DataFrame, id_column: str) -> DataFrame:
         keyed.groupBy("shape").agg(F.min("b").alias("a"), F.first("geometry").alias("geometry"))
     )
     copies = look_up(keyed.select("shape", "b"), originals.select("shape", "a"), ["shape"])
-    shapes = originals.select("a", "geometry")
-    touching = spatial_join(shapes, shapes.withColumnRenamed("a", "b"), "intersects")
+    touching = self_join(originals.select("a", "geometry"), "intersects")
+    touching = touching.selectExpr("left_a AS a", "right_a AS b").where("a <= b")
     return connected_components(touching.unionByName(copies.where("a != b").drop("shape")))
 
 

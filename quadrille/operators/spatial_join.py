@@ -92,6 +92,19 @@ def distance_join(
     return pairs if inclusive else pairs.where(F.col("distance") < limit)
 
 
+def self_join(layer: DataFrame, predicate: str | Condition) -> DataFrame:
+    """Join a layer with itself, reading and shuffling it once and testing each two shapes once.
+
+    The result has every ordered pair, including a row with itself if that matches. Its columns
+    are the layer's under the prefixes ``left_`` and ``right_``, ``relation`` and ``distance``.
+    """
+    left, right = (
+        layer.withColumnsRenamed({c: prefix + c for c in layer.columns if c != "geometry"})
+        for prefix in ("left_", "right_")
+    )
+    return _Join(left, right, _condition(predicate)).with_itself()
+
+
 def count_matches(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
     """The number of pairs, as ``matches``, grouped by the right layer's other columns.
 
@@ -119,13 +132,16 @@ def list_matches(left: DataFrame, right: Layer, predicate: str | Condition, of:
     )
 
 
+def _condition(predicate: str | Condition) -> Condition:
+    return Condition(relations_of(predicate)) if isinstance(predicate, str) else predicate
+
+
 def _join(
     left: DataFrame, right: Layer, predicate: str | Condition, counting: bool = False
 ) -> DataFrame:
-    condition = Condition(relations_of(predicate)) if isinstance(predicate, str) else predicate
     if isinstance(right, PreparedLayer):
-        return _Join(left, right.layer, condition, counting).with_prepared(right)
-    return _Join(left, right, condition, counting).run()
+        return _Join(left, right.layer, _condition(predicate), counting).with_prepared(right)
+    return _Join(left, right, _condition(predicate), counting).run()
 
 
 @dataclass
@@ -177,6 +193,15 @@ class _Join:
         visitors = _shuffled(visitors, right.tasks)
         return self._match_cells(visitors.unionByName(right.cells, allowMissingColumns=True))
 
+    def with_itself(self) -> DataFrame:
+        """Let the left rows stand for both layers, unless some cell must be sliced."""
+        rows = _grid_rows(self.left, True, self.condition.reach)
+        grid = Grid.over(rows).refined(rows)
+        if grid.overfull is not None:
+            return self.run()
+        self.matcher = self.matcher._replace(one_layer=True)
+        return self._by_grid(grid, rows)
+
     def _rows(self) -> DataFrame:
         searching = _grid_rows(self.left, True, self.condition.reach)
         return searching.unionByName(_grid_rows(self.right, False), allowMissingColumns=True)
@@ -223,11 +248,7 @@ class _Join:
         matcher, names = self.matcher, cells.columns
 
         def match_cell(batches: Batches) -> Batches:
-            rows = pa.Table.from_batches(batches).rename_columns(names)
-            is_left = rows["_left"].to_numpy()
-            if is_left.any() and not is_left.all():
-                left = matcher.side(rows.filter(is_left), is_left=True)
-                yield from matcher.match(left, matcher.side(rows.filter(~is_left), is_left=False))
+            yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
 
         # applyInArrow would read a dot in a column's name as field access.
         cells = cells.withColumnsRenamed({n: f"_c{k}" for k, n in enumerate(names) if "." in n})

@@ -18,6 +18,7 @@ from quadrille.operators.spatial_join import (
     distance_join,
     near,
     relation_join,
+    self_join,
     spatial_join,
 )
 from quadrille.plans.grid import CELL_COLUMNS, Grid
@@ -61,6 +62,14 @@ def test_pairs_and_counts(spark, any_limits, make):
     assert_same(count_matches(*sides, near(2.5)), expected.items())
 
 
+@pytest.mark.parametrize("make", [scattered, piled])
+def test_self_join(spark, any_limits, make):
+    shapes = make(3)
+    pairs, layer = all_pairs(shapes, shapes), layer_of(spark, shapes)
+    assert_same(self_join(layer, near(1.5)), [p for p in pairs if p[3] <= 1.5], tolerance=1e-12)
+    assert_same(self_join(layer, "within"), [p for p in pairs if p[2] in ("within", "equals")])
+
+
 @pytest.mark.parametrize(("right_copies", "sliced"), [(3, True), (900, False)])
 def test_copies_are_sliced_unless_both_layers_pile_them_up(spark, set_limits, right_copies, sliced):
     set_limits(broadcast_bytes=0, cell_bytes=20_000, task_rows=200)
