@@ -35,6 +35,7 @@ def _sort_into_strips(polygons: pa.Array) -> pa.Array:
     rising = rings.start.imag <= rings.end.imag
     low, high = np.where(rising, rings.start, rings.end), np.where(rising, rings.end, rings.start)
     south, height = rings.boxes[1, owner], rings.boxes[3, owner] - rings.boxes[1, owner]
+    # How far up its polygon each edge starts and ends. strip_at_sql computes the same share.
     shares = [(end.imag - south) / np.where(height > 0, height, 1) for end in (low, high)]
     # An edge is listed in every strip that it reaches. Dividing by the mean number of edges on
     # a horizontal line keeps all strips together within twice the size of the polygon.
@@ -72,6 +73,7 @@ def _quick_location(edges: str, x: str, y: str) -> str:
 
 
 def _exact_location(edges: str, x: str, y: str) -> str:
+    """Each edge to the east flips OUTSIDE and INSIDE, until one has the point on it."""
     passed = f"state ^ int({y} < e.y1)"
     return f"""aggregate({edges}, {OUTSIDE}, (state, e) -> CASE
         WHEN {y} < e.y0 OR {y} > e.y1 OR {x} > greatest(e.x0, e.x1) OR state = {ON_BOUNDARY}

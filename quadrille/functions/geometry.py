@@ -39,6 +39,12 @@ def box(*bounds: ColumnOrName | float) -> Column:
     return record(**dict(zip(BOUNDS, map(as_column, bounds), strict=True)))
 
 
+def boxes_meet(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Whether two boxes share a position."""
+    a, b = as_column(a), as_column(b)
+    return (a.xmax >= b.xmin) & (a.xmin <= b.xmax) & (a.ymax >= b.ymin) & (a.ymin <= b.ymax)
+
+
 def assemble(kind: Column | int, bbox: Column, coords: Column) -> Column:
     """A geometry from its three fields."""
     return record(kind=F.lit(kind).cast("tinyint"), bbox=bbox, coords=coords)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double, quoted
-from quadrille.functions.geometry import each_segment_sql
+from quadrille.functions.geometry import boxes_meet, each_segment_sql
 from quadrille.functions.predicates import relation, relations_of
 from quadrille.kernels.shapes import POLYGON
 from quadrille.operators.extents import Extent
@@ -45,8 +45,6 @@ def within_window(layer: DataFrame, window: Extent) -> DataFrame:
 
 def relate_to_region(layer: DataFrame, region: Column, predicate: str = "intersects") -> DataFrame:
     """The rows for which "shape ``predicate`` region" holds, with their ``relation`` to it."""
-    own, other = F.col("geometry.bbox"), region["bbox"]
-    near = layer.where((own.xmax >= other.xmin) & (own.xmin <= other.xmax))
-    near = near.where((own.ymax >= other.ymin) & (own.ymin <= other.ymax))
+    near = layer.where(boxes_meet("geometry.bbox", region["bbox"]))
     related = evaluate_once(near, relation=relation("geometry", region))
     return related.where(F.col("relation").isin(*relations_of(predicate)))

@@ -35,7 +35,9 @@ def outline_pixels(layer: DataFrame, canvas: Canvas) -> DataFrame:
 
 def filled_pixels(polygons: DataFrame, canvas: Canvas) -> DataFrame:
     """One row for each polygon and each pixel whose centre is inside it or on it."""
-    return _unrolled(_filled_runs(polygons, canvas))
+    runs = polygons.selectExpr("* EXCEPT (geometry)", f"inline({canvas.fill('geometry')})")
+    each_px = "explode(sequence(first_px, last_px)) AS px"
+    return runs.selectExpr("* EXCEPT (py, first_px, last_px)", each_px, "py")
 
 
 def count_per_pixel(pixels: DataFrame) -> DataFrame:
@@ -158,15 +160,6 @@ def web_pyramid(points: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
     )
 
 
-def _filled_runs(polygons: DataFrame, canvas: Canvas) -> DataFrame:
-    return polygons.selectExpr("* EXCEPT (geometry)", f"inline({canvas.fill('geometry')})")
-
-
-def _unrolled(runs: DataFrame) -> DataFrame:
-    pixels = runs.selectExpr("*", "explode(sequence(first_px, last_px)) AS px")
-    return pixels.drop("first_px", "last_px")
-
-
 def _running_sum(steps: DataFrame, along: str, within: str) -> DataFrame:
     """Turn steps in ``weight`` along one axis into the positive totals of the pixels between."""
     line = Window.partitionBy(within).orderBy(along)

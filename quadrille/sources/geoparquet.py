@@ -16,11 +16,10 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quadrille.functions.geometry import BOX, GEOMETRY, encode_wkb, from_wkb
+from quadrille.functions.geometry import BOX, GEOMETRY, box, boxes_meet, encode_wkb, from_wkb
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import Batches, gathered
 from quadrille.sources.files import locate, qualified
@@ -36,7 +35,8 @@ def write_geoparquet(
     """Write every column of ``layer`` and return the number of rows written.
 
     ``crs`` is the coordinate system as PROJJSON; without it the system is declared unknown.
-    With ``overwrite``, each part file of an earlier run is replaced and other files are left.
+    With ``overwrite``, the part files of an earlier run are replaced one by one once all new
+    ones are complete. A folder that holds any other file is refused.
     """
     shapes = [f.name for f in layer.schema if f.dataType.simpleString() == GEOMETRY.simpleString()]
     if not shapes:
@@ -77,17 +77,11 @@ def read_geoparquet(
         if "covering" in about
     }
 
-    def inside_window(frame: DataFrame, bbox: str) -> DataFrame:
-        box, (xmin, ymin, xmax, ymax) = F.col(bbox), window
-        return frame.where((box.xmax >= xmin) & (box.xmin <= xmax)).where(
-            (box.ymax >= ymin) & (box.ymin <= ymax)
-        )
-
     if window and primary in boxes:
-        rows = inside_window(rows, boxes[primary])
+        rows = rows.where(boxes_meet(boxes[primary], box(*window)))
     layer = rows.withColumns({name: from_wkb(name) for name in geo["columns"]})
     if window and primary not in boxes:
-        layer = inside_window(layer, f"{primary}.bbox")
+        layer = layer.where(boxes_meet(f"{primary}.bbox", box(*window)))
     return layer.drop(*boxes.values())
 
 
