@@ -198,9 +198,7 @@ def has_fix() -> Column:
 
 def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     """The place for a job's output: the one given, or else a new one that ends in ``name``."""
-    path = fresh_path(spark, name) if output is None else str(output)
-    log.info("writing %s", path)
-    return path
+    return fresh_path(spark, name) if output is None else str(output)
 
 
 def _decoded(table: DataFrame) -> DataFrame:

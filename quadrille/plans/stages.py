@@ -1,6 +1,6 @@
 """Control over when and how often Spark evaluates a step."""
 
-import tempfile
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -13,27 +13,37 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quadrille.functions.expressions import quoted
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 Batches = Iterator[pa.RecordBatch]
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which all executors reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then uses a folder in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quadrille-"))
+        context.setCheckpointDir(folder or f"{spark.conf.get(_WAREHOUSE_SETTING)}/checkpoints")
     return context.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused shared path that ends in ``name``, for files that only this run needs."""
+    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex[:12]}/{name}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """An unused shared path that ends in ``name``, for output that was given no place."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex[:12]}/{name}"
+    """An unused path in the warehouse that ends in ``name``, for results that were given no place."""
+    path = f"{spark.conf.get(_WAREHOUSE_SETTING)}/results/{uuid.uuid4().hex[:12]}/{name}"
+    log.info("writing %s", path)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import numpy as np
@@ -32,17 +33,24 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def replace_file(location: str, content: bytes) -> None:
-    """Write a file so that readers see either its old content or all of the new."""
+@contextmanager
+def replacing(location: str) -> Iterator[pa.NativeFile]:
+    """A stream into a file, of which readers see either the old content or all of the new."""
     filesystem, path = locate(location)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        yield stream
     filesystem.move(draft, path)
 
 
+def replace_file(location: str, content: bytes) -> None:
+    """Write a whole file by :func:`replacing` it."""
+    with replacing(location) as stream:
+        stream.write(content)
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` as ``file_path``, ``modified_at`` and ``file_bytes``.
 
