@@ -183,7 +183,8 @@ def _confirmed_links(cells: DataFrame, docs: DataFrame, similarity: Similarity)
     crowded = crowded.join(groups, "doc_id", "left").fillna(1, "size")
     crowded = settle(crowded.withColumn("group", F.coalesce("component", "doc_id")))
     largest = crowded.groupBy("cell").agg(F.expr("max(struct(size, group)).group AS largest"))
-    strays = settle(look_up(crowded, settle(largest), ["cell"]).where("group != largest"))
+    strays = look_up(crowded, settle(largest), ["cell"]).where("group != largest")
+    strays = settle(strays.drop("largest"))
     rounds = _slice_counts(strays, "rounds")
     guests = look_up(strays, rounds, ["cell"]).withColumn("round", _slice_of("rounds"))
     hosts = look_up(crowded, rounds, ["cell"]).withColumn("slice", _slice_of("slices"))
