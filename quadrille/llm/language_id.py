@@ -88,10 +88,13 @@ class LanguageModel:
         ]
 
     def _word_scores(self, spelling: "_Spelling") -> np.ndarray:
-        """Each word's score in each language, relative to the best of those that use its script."""
+        """Each word's score in each language, relative to the best of those that use its script.
+
+        A word in a script that no language uses scores the same in all.
+        """
         per_character = sum(self.gram_scores.take(grams, axis=0) for grams in spelling.grams)
         scores = arrays.sums(per_character, spelling.bounds) * (_UNITS / _LONGEST_GRAM)
-        scores[~self.uses_script[spelling.scripts]] = -np.inf
+        scores[~self.uses_script[spelling.scripts]] = np.finfo(scores.dtype).min
         return np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT).astype(np.int32)
 
 
@@ -132,7 +135,6 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     gram_scores = np.log(shares + _SMOOTHING * background)
     gram_scores[0] = 0
     uses_script = letters >= _LEAST_SCRIPT_SHARE * letters.sum(axis=0)
-    uses_script[~uses_script.any(axis=1)] = True
     return LanguageModel(tuple(profiles["lang"].to_pylist()), gram_scores, uses_script, scripts)
 
 
