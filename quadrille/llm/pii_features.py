@@ -11,7 +11,7 @@ from quadrille.llm.arrays import group_of, scramble
 from quadrille.llm.semi_crf import FEATURE_BITS, Segments
 from quadrille.llm.texts import LETTERS_AND_DIGITS, NOT_SPACE, Texts, byte_class
 
-MAX_ENTITY_TOKENS = 14
+MAX_ENTITY_TOKENS = 16
 
 # Words that announce a name, and the word that spells out an e-mail address.
 _TITLES = ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sr", "sra")

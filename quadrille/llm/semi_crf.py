@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from quadrille.llm.arrays import changes
+
 FEATURE_BITS = 17
 
 _PLAIN = -1
-_IMPOSSIBLE = -1e4
+_NEGLIGIBLE = 1e-4
 
 
 class Segments(NamedTuple):
@@ -46,26 +48,26 @@ class SemiMarkovCRF:
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Segments, np.ndarray]], kinds: int, epochs: int = 4
+        cls, batches: Sequence[tuple[Segments, np.ndarray]], kinds: int, epochs: int = 3
     ) -> "SemiMarkovCRF":
         """Maximise the likelihood by AdaGrad, given each candidate's true kind or -1 for none."""
         model = cls(np.zeros((1 << FEATURE_BITS, kinds), np.float32), np.zeros((kinds + 1,) * 2))
         weight_squares = np.ones_like(model.weights)
         transition_squares = np.ones_like(model.transitions)
         for segments, truth in [batch for batch in batches if len(batch[1])] * epochs:
-            labelled = truth[:, None] == np.arange(kinds)
             chances, steps = model.marginals(segments, model.scores(segments))
-            true_steps = model.marginals(segments, np.where(labelled, 50, _IMPOSSIBLE))[1]
-            errors = (labelled - chances).astype(np.float32)
-            wrong = np.abs(errors).max(axis=1) > 1e-5
+            errors = (truth[:, None] == np.arange(kinds)) - chances
+            wrong = np.abs(errors).max(axis=1) > _NEGLIGIBLE
             touched, places = np.unique(segments.features[wrong], return_inverse=True)
-            spread = np.repeat(errors[wrong], segments.features.shape[1], axis=0)
-            gradient = np.column_stack([np.bincount(places.ravel(), kind) for kind in spread.T])
+            spread = np.repeat(errors[wrong].T, segments.features.shape[1], axis=1)
+            gradient = np.column_stack([np.bincount(places.ravel(), kind) for kind in spread])
             weight_squares[touched] += gradient**2
             model.weights[touched] += gradient / np.sqrt(weight_squares[touched])
-            transition_squares += (true_steps - steps) ** 2
-            model.transitions[:] += (true_steps - steps) / np.sqrt(transition_squares)
-            model.transitions[_PLAIN, _PLAIN] = 0
+
+            gradient = _true_steps(segments, truth, kinds) - steps
+            gradient[_PLAIN, _PLAIN] = 0
+            transition_squares += gradient**2
+            model.transitions[:] += gradient / np.sqrt(transition_squares)
         return model
 
     def scores(self, segments: Segments) -> np.ndarray:
@@ -75,28 +77,14 @@ class SemiMarkovCRF:
     def marginals(self, segments: Segments, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each candidate's chance as each kind, and the expected transitions."""
         texts, starts, ends, _ = segments
-        size, longest = ends.max() + 1, (ends - starts).max()
-        shape = texts.max() + 1, len(self.transitions)
-        lattice = np.full((size, longest, *shape), _IMPOSSIBLE)
-        lattice[:, 0, :, _PLAIN] = 0
-        lattice[starts, ends - starts - 1, texts, :_PLAIN] = scores
-
-        # The weights of all that precedes and follows a border at which a kind ends or begins.
-        ended, entered, leaving, begun = np.full((4, size + 1, *shape), _IMPOSSIBLE)
-        ended[0, :, _PLAIN], leaving[size, :, _PLAIN] = 0, 0
-        for at in range(size):
-            entered[at] = _log_sum(ended[at][:, :, None] + self.transitions, axis=1)
-            back = np.arange(min(longest, at + 1))
-            ended[at + 1] = _log_sum(entered[at - back] + lattice[at - back, back], axis=0)
-        for at in reversed(range(size)):
-            ahead = leaving[at + 1 : at + 1 + longest]
-            begun[at] = _log_sum(lattice[at, : len(ahead)] + ahead, axis=0)
-            leaving[at] = _log_sum(begun[at][:, None, :] + self.transitions, axis=2)
-
+        scores, size, factors = scores.astype(np.float64), ends.max() + 1, np.exp(self.transitions)
+        ended, entered = _sweep(texts, starts, ends, scores, factors, size)
+        backwards = _sweep(texts, size - ends, size - starts, scores, factors.T, size)
+        begun, leaving = (weights[::-1] for weights in backwards)
         total = ended[size, :, _PLAIN, None]
-        chances = np.exp(entered[starts, texts] + leaving[ends, texts] - total[texts] + _pad(scores))
+        around = entered[starts, texts] + leaving[ends, texts] - total[texts]
         steps = np.exp((ended - total)[..., None] + self.transitions + begun[..., None, :])
-        return chances[:, :_PLAIN], steps.sum(axis=(0, 1))
+        return np.exp(around[:, :_PLAIN] + scores), steps.sum(axis=(0, 1))
 
     def contenders(self, segments: Segments) -> list[Entity]:
         """The candidates that could beat plain tokens, given the most favourable neighbours."""
@@ -127,10 +115,34 @@ class SemiMarkovCRF:
         return chosen[::-1]
 
 
-def _pad(scores: np.ndarray) -> np.ndarray:
-    return np.pad(scores, ((0, 0), (0, 1)), constant_values=_IMPOSSIBLE)
-
-
-def _log_sum(logs: np.ndarray, axis: int) -> np.ndarray:
-    top = logs.max(axis=axis, keepdims=True)
-    return np.log(np.exp(np.maximum(logs - top, -50)).sum(axis=axis)) + top.squeeze(axis)
+def _sweep(
+    texts: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    scores: np.ndarray,
+    factors: np.ndarray,
+    size: int,
+) -> np.ndarray:
+    """By border, text and kind: the log weight of all paths that end in that kind, or enter it."""
+    ended, entered = weights = np.full((2, size + 1, texts.max() + 1, len(factors)), -np.inf)
+    order = np.lexsort((texts, ends))
+    ending = np.split(order, np.searchsorted(ends[order], np.arange(1, size + 1)))
+    for at, own in enumerate(ending):
+        ended[at, :, _PLAIN] = entered[at - 1, :, _PLAIN] if at else 0
+        paths = entered[starts[own], texts[own], :_PLAIN] + scores[own]
+        firsts = np.flatnonzero(changes(texts[own]))
+        ended[at, texts[own][firsts], :_PLAIN] = np.logaddexp.reduceat(paths, firsts)
+        top = ended[at].max(axis=1, keepdims=True)
+        entered[at] = np.log(np.exp(ended[at] - top) @ factors) + top
+    return weights
+
+
+def _true_steps(segments: Segments, truth: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each kind follows each other in the labels, apart from plain after plain."""
+    labelled = list(zip(*(column[truth >= 0] for column in (*segments[:3], truth))))
+    beginning = {(text, start): kind for text, start, _, kind in labelled}
+    ending = {(text, end): kind for text, _, end, kind in labelled}
+    steps = np.zeros((kinds + 1,) * 2)
+    for border in beginning | ending:
+        steps[ending.get(border, _PLAIN), beginning.get(border, _PLAIN)] += 1
+    return steps
