@@ -9,6 +9,7 @@ A geometry is a plain struct, so Spark can filter on its box and prune its verti
 A *layer* is any DataFrame with such a column named ``geometry``.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -136,6 +137,17 @@ def encode_wkb(shapes: pa.Array) -> pa.Array:
     return wkb.encode(Shapes.from_arrow(shapes))
 
 
+def measure_wkb(values: pa.Array) -> pa.Array:
+    """Arrow function from WKB to the shape's box."""
+    boxes = wkb.decode(values).boxes()
+    return pa.StructArray.from_arrays(list(boxes), BOUNDS, mask=pa.array(np.isnan(boxes[0])))
+
+
+def box_of_wkb(values: ColumnOrName) -> Column:
+    """The box of :func:`from_wkb`, without handing the vertices to Spark."""
+    return F.arrow_udf(measure_wkb, BOX)(values)
+
+
 def from_wkb(values: ColumnOrName) -> Column:
     """Decode well-known binary of either byte order; an undecodable value gives null."""
     return F.arrow_udf(decode_wkb, GEOMETRY)(values)

@@ -31,12 +31,16 @@ _ID_NAMES = {
 }
 
 
+def _shapes(inputs: Inputs, name: str) -> DataFrame:
+    return inputs.joinable(name).selectExpr(f"id AS {_ID_NAMES[name]}", "geometry")
+
+
 def _two(spark: SparkSession, source: Source, left: str, right: str) -> list[DataFrame]:
-    return [Inputs.of(spark, source).shapes(name, _ID_NAMES[name]) for name in (left, right)]
+    return [_shapes(Inputs.of(spark, source), name) for name in (left, right)]
 
 
 def _among_themselves(spark: SparkSession, source: Source, name: str, predicate: str) -> DataFrame:
-    pairs = self_join(Inputs.of(spark, source).shapes(name, "id"), predicate)
+    pairs = self_join(Inputs.of(spark, source).joinable(name).select("id", "geometry"), predicate)
     return pairs.select("left_id", "right_id")
 
 
@@ -110,7 +114,7 @@ def landmarks_contain_shapes(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs.of(spark, source)
     shapes = inputs.layers("pointlm", "edges", "areawater")
     shapes = shapes.selectExpr("layer", "id AS shape_id", "geometry")
-    return spatial_join(inputs.shapes("arealm", "landmark_id"), shapes, "contains")
+    return spatial_join(_shapes(inputs, "arealm"), shapes, "contains")
 
 
 def edges_by_landmark(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,8 +126,8 @@ def edges_by_landmark(spark: SparkSession, source: Source) -> DataFrame:
 def water_crossings_by_county(spark: SparkSession, source: Source) -> DataFrame:
     """Count for each county its edges, those that cross water, and the waters crossed."""
     inputs = Inputs.of(spark, source)
-    edges = inputs.layer("edges").select("statefp", "countyfp", "id", "geometry")
-    crossings = spatial_join(edges, inputs.shapes("areawater", "water_id"), "crosses")
+    edges = inputs.joinable("edges").select("statefp", "countyfp", "id", "geometry")
+    crossings = spatial_join(edges, _shapes(inputs, "areawater"), "crosses")
     return (
         crossings.unionByName(edges.drop("geometry"), allowMissingColumns=True)
         .groupBy("statefp", "countyfp")
@@ -141,7 +145,7 @@ def water_profile(spark: SparkSession, source: Source) -> DataFrame:
     The water layer is prepared once and serves all three joins.
     """
     inputs = Inputs.of(spark, source)
-    water = inputs.shapes("areawater", "water_id")
+    water = _shapes(inputs, "areawater")
     questions = {
         "points_within": ("pointlm", "within"),
         "edges_crossing": ("edges", "crosses"),
@@ -150,7 +154,7 @@ def water_profile(spark: SparkSession, source: Source) -> DataFrame:
     counts = water.select("water_id")
     with PreparedLayer(water) as prepared:
         for question, (layer, predicate) in questions.items():
-            found = count_matches(inputs.layer(layer), prepared, predicate)
+            found = count_matches(inputs.joinable(layer), prepared, predicate)
             counts = counts.unionByName(found.toDF("water_id", question), allowMissingColumns=True)
         totals = (F.sum(question).alias(question) for question in questions)
         return materialize(counts.fillna(0).groupBy("water_id").agg(*totals))
@@ -165,5 +169,5 @@ def connected_waters(spark: SparkSession, source: Source) -> DataFrame:
 def join_size_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many pairs the edges would give with landmarks, water and themselves."""
     inputs = Inputs.of(spark, source)
-    others = {name: inputs.layer(name) for name in ("arealm", "areawater", "edges")}
-    return estimate_join_sizes(inputs.layer("edges"), others)
+    others = {name: inputs.joinable(name) for name in ("arealm", "areawater", "edges")}
+    return estimate_join_sizes(others["edges"], others)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import from_wkb
 from quadrille.functions.projection import is_projectable
-from quadrille.plans.stages import fresh_path, use_all_cores
-from quadrille.sources import csv
+from quadrille.plans.stages import fresh_path, materialize, use_all_cores
+from quadrille.sources import csv, geotiff
 from quadrille.sources.files import locate, qualified, read_files
 from quadrille.sources.shapefile import Shapefiles
 
@@ -35,6 +35,8 @@ SCHEMAS = {
     "raster_files": "file_path string, modified_at timestamp, file_bytes binary",
 }
 
+_NAMED_IN_A_WARNING = 20
+
 log = logging.getLogger(__name__)
 
 
@@ -59,13 +61,20 @@ class Inputs(ABC):
         """``line_id``, ``layer`` and ``line_text`` of the named CSV layers, or of all."""
 
     @abstractmethod
-    def shapefiles(self, layer: str | None = None) -> Shapefiles:
-        """The shapefile sets of one layer, or the whole delivery."""
+    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
+        """The shapefile sets of one layer, or the whole delivery.
+
+        With ``in_degrees``, a folder whose sets declare any other coordinates is refused.
+        """
 
     @abstractmethod
     def raster_files(self) -> DataFrame:
         """``file_path``, ``modified_at`` and ``file_bytes`` of the raster folder."""
 
+    def joinable(self, name: str) -> DataFrame:
+        """A :meth:`layer` for the spatial joins; a ``geometry`` that is stored as WKB stays so."""
+        return self.layer(name)
+
     def shapes(self, name: str, id_as: str) -> DataFrame:
         """A layer's ``geometry``, and its id under the name that a join should give it."""
         return self.layer(name).selectExpr(f"id AS {id_as}", "geometry")
@@ -118,14 +127,17 @@ class Tables(Inputs):
         return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.{extension}")
 
     def layer(self, name: str) -> DataFrame:
+        return _decoded(self.joinable(name))
+
+    def joinable(self, name: str) -> DataFrame:
         if name in MAP_LAYERS:
-            return _decoded(self.table("map_features").where(F.col("layer") == name).drop("layer"))
+            return _renamed(self.table("map_features").where(F.col("layer") == name).drop("layer"))
         if name not in (*CENSUS_LAYERS, "city_landmarks"):
             raise ValueError(f"there is no layer named {name!r}")
-        return _decoded(self.table(name))
+        return _renamed(self.table(name))
 
     def map_features(self) -> DataFrame:
-        return _decoded(use_all_cores(self.table("map_features")))
+        return _decoded(_renamed(use_all_cores(self.table("map_features"))))
 
     def fields(self, name: str, id_column: str, *columns: str) -> DataFrame:
         return self.table(name).select(id_column, *columns)
@@ -134,7 +146,7 @@ class Tables(Inputs):
         lines = self.table("csv_lines")
         return lines.where(F.col("layer").isin(*layers)) if layers else lines
 
-    def shapefiles(self, layer: str | None = None) -> Shapefiles:
+    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
         sets = self.table("shape_files")
         return Shapefiles.from_table(sets.where(F.col("layer") == layer) if layer else sets)
 
@@ -146,8 +158,8 @@ class Files(Inputs):
     """Raw files, under the names of the inputs that they stand for.
 
     Headerless CSV: points, rectangles, polygons, trips, site_points, site_boxes.
-    Shapefile folders: the census and map layers, city_landmarks, districts, routes, shapefiles.
-    A GeoTIFF folder: rasters.
+    Shapefile folders: the census and map layers, city_landmarks, districts, routes, places and
+    shapefiles. A GeoTIFF folder: rasters. A GeoParquet folder: stored_layer.
     """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str]):
@@ -160,7 +172,7 @@ class Files(Inputs):
         return str(self.paths[name])
 
     def layer(self, name: str) -> DataFrame:
-        layer = self.shapefiles(name).layer()
+        layer = self.shapefiles(name, in_degrees=name == "city_landmarks").layer()
         layer = layer.toDF(*(column.lower() for column in layer.columns))
         stand_ins = {"id": F.xxhash64("base_path", "record_no")}
         for column in ("statefp", "countyfp", "fclass", "fullname"):
@@ -173,16 +185,22 @@ class Files(Inputs):
 
     def lines(self, *layers: str) -> DataFrame:
         files = (
-            csv.read_lines(self.spark, self.path(layer)).withColumn("layer", F.lit(layer))
+            csv.read_lines(self.spark, self.path(layer)).select(F.lit(layer), "line_text")
             for layer in layers or self.paths
         )
-        return reduce(DataFrame.union, files).select("line_id", "layer", "line_text")
+        numbered = reduce(DataFrame.union, files).select(F.monotonically_increasing_id(), "*")
+        return numbered.toDF("line_id", "layer", "line_text")
 
-    def shapefiles(self, layer: str | None = None) -> Shapefiles:
-        return Shapefiles.from_folder(self.spark, self.path(layer or "shapefiles"))
+    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
+        folder = self.path(layer or "shapefiles")
+        delivery = Shapefiles.from_folder(self.spark, folder, in_degrees=in_degrees)
+        _warn_of("broken shapefile sets", delivery.skipped())
+        return delivery
 
     def raster_files(self) -> DataFrame:
-        return read_files(self.spark, self.path("rasters"))
+        files = read_files(self.spark, self.path("rasters"))
+        _warn_of("unsupported TIFF files", geotiff.unsupported(files).select("file_path"))
+        return files
 
 
 def usable_pickups(trips: DataFrame) -> DataFrame:
@@ -201,6 +219,15 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return fresh_path(spark, name) if output is None else str(output)
 
 
-def _decoded(table: DataFrame) -> DataFrame:
-    key, *attributes, shape = table.columns
-    return table.select(F.col(key).alias("id"), *attributes, from_wkb(shape).alias("geometry"))
+def _renamed(table: DataFrame) -> DataFrame:
+    return table.toDF("id", *table.columns[1:-1], "geometry")
+
+
+def _decoded(layer: DataFrame) -> DataFrame:
+    return layer.withColumn("geometry", from_wkb("geometry"))
+
+
+def _warn_of(what: str, left_out: DataFrame) -> None:
+    left_out = materialize(left_out)
+    if examples := [": ".join(row) for row in left_out.take(_NAMED_IN_A_WARNING)]:
+        log.warning("leaving out %d %s, such as %s", left_out.count(), what, ", ".join(examples))

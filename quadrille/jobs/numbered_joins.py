@@ -35,7 +35,8 @@ class Join(NamedTuple):
         return self._matches(inputs, "id").agg(F.count("*").alias("group_count"))
 
     def _matches(self, inputs: Inputs, *per: str) -> DataFrame:
-        first, second = inputs.layer(self.first), inputs.layer(self.second).select(*per, "geometry")
+        second = inputs.joinable(self.second).select(*per, "geometry")
+        first = second if self.first == self.second else inputs.joinable(self.first)
         predicate = near(NEAR) if self.predicate == "near" else self.predicate
         return count_matches(first, second, predicate)
 

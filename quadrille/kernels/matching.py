@@ -6,9 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from quadrille.kernels import wkb
 from quadrille.kernels.boxes import BoxSet, IndexPairs, grown
 from quadrille.kernels.ragged import batches, expand
-from quadrille.kernels.shapes import Outlines, Shapes
+from quadrille.kernels.shapes import Outlines
 from quadrille.kernels.topology import CONVERSE, DISJOINT, RELATIONS, Pairs, relate, separation
 
 _ROWS_PER_BATCH = 10_000
@@ -23,10 +24,10 @@ class Condition(NamedTuple):
 
 
 class Side:
-    """One layer's rows. Copies of a shape are tested once, through their first row."""
+    """One layer's rows, as WKB. Copies of a shape are tested once, through their first row."""
 
     def __init__(self, rows: pa.Table, columns: list[str]):
-        shapes = Shapes.from_arrow(rows["geometry"])
+        shapes = wkb.decode(rows["geometry"].combine_chunks())
         self.columns = [rows[name].combine_chunks() for name in columns]
         self.outlines = Outlines(shapes)
         self.rows, self.offsets = shapes.copies()
@@ -68,7 +69,7 @@ class Matcher(NamedTuple):
         """Match the rows of one cell, whose column ``_left`` tells the layers apart."""
         is_left = rows["_left"].to_numpy()
         if self.one_layer:
-            both = self.side(rows, is_left=True)
+            both = self.side(rows, is_left=False)
             yield from self.match(both, both)
         elif is_left.any() and not is_left.all():
             left = self.side(rows.filter(is_left), is_left=True)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadrille.functions.expressions import double, quoted
-from quadrille.functions.geometry import boxes_meet, each_segment_sql
+from quadrille.functions.geometry import box_of_wkb, boxes_meet, each_segment_sql, to_wkb
 from quadrille.functions.predicates import relation, relations_of
 from quadrille.kernels.shapes import POLYGON
 from quadrille.operators.extents import Extent
@@ -22,6 +23,17 @@ def with_shapes(layer: DataFrame) -> DataFrame:
     return layer.selectExpr(*(shape if c == "geometry" else quoted(c) for c in layer.columns))
 
 
+def with_boxed_wkb(layer: DataFrame, box: str = "bbox") -> DataFrame:
+    """Like :func:`with_shapes`, but with ``geometry`` as WKB and its box in a column of its own.
+
+    That takes about a third of the space. The given ``geometry`` may be WKB already.
+    """
+    if layer.schema["geometry"].dataType != T.BinaryType():
+        layer = evaluate_once(layer, geometry=to_wkb("geometry"))
+    boxed = layer.withColumn(box, box_of_wkb("geometry"))
+    return boxed.withColumn(box, F.expr(f"explode(IF({box} IS NULL, NULL, array({box})))"))
+
+
 def within_window(layer: DataFrame, window: Extent) -> DataFrame:
     """The rows whose shape has no position outside the window and some strictly inside it.
 

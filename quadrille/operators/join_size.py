@@ -1,14 +1,14 @@
 """Estimates the size of spatial joins from a sample of the plane, before paying for them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
-from quadrille.functions.geometry import fingerprint
-from quadrille.operators.spatial_join import count_matches, spatial_join
+from quadrille.operators.filters import with_boxed_wkb
+from quadrille.operators.spatial_join import spatial_join
 from quadrille.plans import sampling
 from quadrille.plans.skew import broadcast_if_few
 from quadrille.plans.stages import local_table, materialize
@@ -22,7 +22,6 @@ def estimate_join_sizes(
     others: Mapping[str, DataFrame],
     tolerance: float = 0.15,
     sample_size: int = 20_000,
-    exact_up_to: int = 2_000_000,
 ) -> DataFrame:
     """For each ``other_layer``, the ``estimated_pairs`` of its rows and ``layer``'s that intersect.
 
@@ -30,16 +29,15 @@ def estimate_join_sizes(
     them. A square is drawn in proportion to the most pairs that it could hold, so crowded places
     and huge shapes cannot be missed. Beyond counting rows per square, the work does not grow
     with the layers. The sample is enlarged until the estimates are within ``tolerance``.
-
-    Such a sample would cover most of ``exact_up_to`` rows, so that few are simply counted.
     """
-    shapes = layer.select("geometry")
-    tagged = (rows.select(F.lit(k).alias("other_layer"), "geometry") for k, rows in others.items())
+
+    @cache
+    def boxed(rows: DataFrame) -> DataFrame:
+        return materialize(with_boxed_wkb(rows.select("geometry")))
+
+    tagged = (boxed(rows).withColumn("other_layer", F.lit(name)) for name, rows in others.items())
     partners = reduce(DataFrame.union, tagged)
-    if shapes.union(partners.select("geometry")).count() <= exact_up_to:
-        totals = count_matches(shapes, partners, "intersects").toDF("other_layer", "pairs")
-    else:
-        totals = _sample_until_precise(shapes, partners, tolerance, sample_size)
+    totals = _sample_until_precise(boxed(layer), partners, tolerance, sample_size)
     names = local_table(layer.sparkSession, [(name,) for name in others], "other_layer string")
     estimate = "bigint(rint(coalesce(pairs, 0))) AS estimated_pairs"
     return names.join(totals, "other_layer", "left").selectExpr("other_layer", estimate)
@@ -48,7 +46,7 @@ def estimate_join_sizes(
 def _sample_until_precise(
     shapes: DataFrame, partners: DataFrame, tolerance: float, sample_size: int
 ) -> DataFrame:
-    side = _square_side(shapes.union(partners.select("geometry")))
+    side = _square_side(shapes.union(partners.drop("other_layer")))
     own = _in_squares(shapes, side).groupBy(_SQUARE).agg(F.count("*").alias("own"))
     crowds = _in_squares(partners, side).groupBy("other_layer", *_SQUARE).count().join(own, _SQUARE)
     bounds = materialize(crowds.selectExpr("other_layer", *_SQUARE, "double(own) * count AS bound"))
@@ -68,7 +66,7 @@ def _sample_until_precise(
 
 def _square_side(shapes: DataFrame) -> str:
     """A side at which the average box reaches only a few squares, as a SQL literal."""
-    boxes = shapes.select("geometry.bbox.*")
+    boxes = shapes.select("bbox.*")
     typical = f"""greatest(avg(xmax - xmin + ymax - ymin) / 2,
                            sqrt(avg((xmax - xmin) * (ymax - ymin))),
                            max(greatest(abs(xmin), abs(ymin))) / {2**40})"""
@@ -77,7 +75,7 @@ def _square_side(shapes: DataFrame) -> str:
 
 def _in_squares(shapes: DataFrame, side: str) -> DataFrame:
     for axis in _SQUARE:
-        first, last = (f"floor(geometry.bbox.{axis}{end} / {side})" for end in ("min", "max"))
+        first, last = (f"floor(bbox.{axis}{end} / {side})" for end in ("min", "max"))
         shapes = shapes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
     return shapes
 
@@ -98,15 +96,13 @@ def _sampled_pairs(
 
     def reaching_squares(rows: DataFrame, name: str) -> DataFrame:
         """Each distinct shape once, with its box and its number of copies in a struct."""
-        keys = [*rows.drop("geometry").columns, "shape"]
-        return materialize(
+        return (
             _in_squares(rows, side)
             .join(squares, _SQUARE, "semi")
-            .withColumn("shape", fingerprint("geometry"))
-            .groupBy(*keys, *_SQUARE)
-            .agg(F.count("*").alias("copies"), F.first("geometry").alias("geometry"))
-            .dropDuplicates(keys)
-            .selectExpr(*rows.columns, f"struct(geometry.bbox.*, copies) AS {name}")
+            .groupBy(*rows.columns, *_SQUARE)
+            .agg(F.count("*").alias("copies"))
+            .dropDuplicates(rows.columns)
+            .selectExpr(*rows.drop("bbox").columns, f"struct(bbox.*, copies) AS {name}")
         )
 
     left, right = reaching_squares(shapes, "a"), reaching_squares(partners, "b")

@@ -5,6 +5,9 @@ pairs that it owns. A shape therefore travels once per cell rather than once per
 ``distinct`` is needed, and repeated rows repeat their pairs. A layer that is measured to be
 small is broadcast instead, and the other one is not shuffled at all.
 
+Each layer is read once, into WKB and bounding boxes. Planning looks only at the boxes, and the
+shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with.
+
 The result has every column of both layers except ``geometry``; copy that column under another
 name to keep it. Columns cannot be pruned afterwards, so select what you need beforehand. Null
 and empty shapes match nothing.
@@ -21,11 +24,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadrille.functions.expressions import double, quoted
-from quadrille.functions.geometry import fingerprint
 from quadrille.functions.predicates import relations_of
 from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
-from quadrille.operators.filters import with_shapes
+from quadrille.operators.filters import with_boxed_wkb
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, look_up
@@ -33,24 +35,25 @@ from quadrille.plans.stages import Batches, materialize
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
 _BROADCAST_RATIO = 32
-_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 << 20, 256 << 20
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2 << 20, 128 << 20
 _TASKS_PER_CORE = 3
 # Beyond this, the extra shuffles that remove copies cost less than slicing their cells.
 _MAX_SLICING_GROWTH = 2
 
 
 class PreparedLayer:
-    """A layer that is decoded, gridded, shuffled and cached once, to be joined many times.
+    """A layer that is read, gridded, shuffled and cached once, to be joined many times.
 
-    Pass it as the right side of any join in this module; only the left side is then shuffled.
-    Call :meth:`release`, or use it as a context manager, once the results have been computed.
+    Pass it as the right side of any join in this module. Every such join is served from the
+    cached cells, however large or skewed its left side is. Call :meth:`release`, or use it as a
+    context manager, once the results have been computed.
     """
 
     def __init__(self, layer: DataFrame):
-        rows = _grid_rows(layer, is_left=False)
+        rows = _as_side(materialize(_boxed(layer)), is_left=False)
         self.layer = layer
         self.grid = Grid.over(rows).refined(rows)
-        self.tasks = _task_count(layer.sparkSession, self.grid)
+        self.tasks = _task_count(layer.sparkSession, self.grid.total_bytes)
         self.cells = _shuffled(self.grid.place(rows), self.tasks).persist()
 
     def release(self) -> None:
@@ -98,19 +101,20 @@ def self_join(layer: DataFrame, predicate: str | Condition) -> DataFrame:
     The result has every ordered pair, including a row with itself if that matches. Its columns
     are the layer's under the prefixes ``left_`` and ``right_``, ``relation`` and ``distance``.
     """
-    left, right = (
-        layer.withColumnsRenamed({c: prefix + c for c in layer.columns if c != "geometry"})
-        for prefix in ("left_", "right_")
-    )
+    left, right = with_prefix(layer, "left_"), with_prefix(layer, "right_")
     return _Join(left, right, _condition(predicate)).with_itself()
 
 
 def count_matches(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
     """The number of pairs, as ``matches``, grouped by the right layer's other columns.
 
-    The pairs are counted where they are found and never become rows.
+    The pairs are counted where they are found and never become rows. If both sides are the same
+    DataFrame, it is read and shuffled once.
     """
-    counts = _join(left.select("geometry"), right, predicate, counting=True)
+    if left is right:
+        counts = _Join(left.select("geometry"), right, _condition(predicate), True).with_itself()
+    else:
+        counts = _join(left.select("geometry"), right, predicate, counting=True)
     total = F.coalesce(F.sum("matches"), F.lit(0)).alias("matches")
     return counts.groupBy(*map(quoted, counts.columns[:-1])).agg(total)
 
@@ -132,6 +136,11 @@ def list_matches(left: DataFrame, right: Layer, predicate: str | Condition, of:
     )
 
 
+def with_prefix(layer: DataFrame, prefix: str) -> DataFrame:
+    """Rename all columns but ``geometry``, so that they do not clash in a join."""
+    return layer.withColumnsRenamed({c: prefix + c for c in layer.columns if c != "geometry"})
+
+
 def _condition(predicate: str | Condition) -> Condition:
     return Condition(relations_of(predicate)) if isinstance(predicate, str) else predicate
 
@@ -171,58 +180,68 @@ class _Join:
         self.matcher = Matcher(self.condition, self.counting, *columns, layout)
 
     def run(self) -> DataFrame:
-        rows = self._rows()
-        grid = Grid.over(rows)
-        left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
-        small = min(self.limits.broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
-        if min(left_bytes, right_bytes) <= small:
-            return self._by_broadcast(send_left=left_bytes < right_bytes)
-        grid = grid.refined(rows)
-        if grid.sliced_bytes() > _MAX_SLICING_GROWTH * grid.total_bytes:
-            return self._by_distinct_shapes()
-        return self._by_grid(grid, rows)
+        return self._by_size(materialize(self._together(_boxed(self.left), _boxed(self.right))))
 
     def with_prepared(self, right: PreparedLayer) -> DataFrame:
-        """Send the left rows to the prepared cells, unless they would overload them."""
-        visitors = right.grid.place(_grid_rows(self.left, True, self.condition.reach))
-        loads = visitors.groupBy(CELL_COLUMNS).agg(F.sum("_bytes").alias("load"))
-        fullest, total = (load or 0 for load in loads.selectExpr("max(load)", "sum(load)").first())
-        fits = fullest <= self.limits.cell_bytes and total <= right.tasks * _MAX_TASK_BYTES
-        if not fits or right.grid.overfull is not None:
-            return self.run()
+        """Send the left rows to the prepared cells.
+
+        If they overload a cell, it is sliced and the cached rows are repeated for each slice. If
+        they overload the prepared tasks, the cached cells are dealt out to more.
+        """
+        arriving = _as_side(materialize(_boxed(self.left)), True, self.condition.reach)
+        visitors = right.grid.place(arriving)
+        everyone = visitors.unionByName(right.cells, allowMissingColumns=True)
+        grid, volume = right.grid.loaded_with(everyone)
+        if grid.overfull is not None or volume > right.tasks * _MAX_TASK_BYTES:
+            sliced = grid.slice_overfull(everyone)
+            return self._match_cells(_shuffled(sliced, _task_count(self.spark, volume)))
         visitors = _shuffled(visitors, right.tasks)
         return self._match_cells(visitors.unionByName(right.cells, allowMissingColumns=True))
 
     def with_itself(self) -> DataFrame:
-        """Let the left rows stand for both layers, unless some cell must be sliced."""
-        rows = _grid_rows(self.left, True, self.condition.reach)
+        """Let the right rows stand for both layers, unless some cell must be sliced."""
+        boxed = materialize(_boxed(self.right))
+        rows = _as_side(boxed, True, self.condition.reach)
         grid = Grid.over(rows).refined(rows)
-        if grid.overfull is not None:
-            return self.run()
-        self.matcher = self.matcher._replace(one_layer=True)
-        return self._by_grid(grid, rows)
+        if grid.overfull is None:
+            self.matcher = self.matcher._replace(one_layer=True)
+            return self._by_grid(grid, rows)
+        as_left = dict(zip(self.matcher.right_columns, self.matcher.left_columns))
+        return self._by_size(self._together(boxed.withColumnsRenamed(as_left), boxed))
 
-    def _rows(self) -> DataFrame:
-        searching = _grid_rows(self.left, True, self.condition.reach)
-        return searching.unionByName(_grid_rows(self.right, False), allowMissingColumns=True)
+    def _together(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        searching = _as_side(left, True, self.condition.reach)
+        return searching.unionByName(_as_side(right, False), allowMissingColumns=True)
+
+    def _by_size(self, rows: DataFrame) -> DataFrame:
+        grid = Grid.over(rows)
+        left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
+        small = min(self.limits.broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
+        if min(left_bytes, right_bytes) <= small:
+            return self._by_broadcast(rows, send_left=left_bytes < right_bytes)
+        grid = grid.refined(rows)
+        if grid.sliced_bytes() > _MAX_SLICING_GROWTH * grid.total_bytes:
+            return self._by_distinct_shapes(rows)
+        return self._by_grid(grid, rows)
 
     def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
         placed = grid.slice_overfull(grid.place(rows))
-        return self._match_cells(_shuffled(placed, _task_count(self.spark, grid)))
+        return self._match_cells(_shuffled(placed, _task_count(self.spark, grid.total_bytes)))
 
-    def _by_distinct_shapes(self) -> DataFrame:
+    def _by_distinct_shapes(self, rows: DataFrame) -> DataFrame:
         """Join one copy of each shape, then hand the matches to all rows that hold the shapes.
 
         No grid can separate copies. Where both layers pile them up in one place, sending every
         slice to every other would be quadratic even if none of them match.
         """
         (lefts, left_rows), (rights, right_rows) = (
-            _split_off_shapes(self.left, "_left_shape"),
-            _split_off_shapes(self.right, "_right_shape"),
+            _split_off_shapes(rows.where("_left"), self.matcher.left_columns, "_left_shape"),
+            _split_off_shapes(rows.where("NOT _left"), self.matcher.right_columns, "_right_shape"),
         )
-        distinct = _Join(lefts, rights, self.condition)
-        rows = distinct._rows()
-        pairs = materialize(distinct._by_grid(Grid.over(rows).refined(rows), rows))
+        keyed = lefts.select("_left_shape", "geometry"), rights.select("_right_shape", "geometry")
+        rows = lefts.unionByName(rights, allowMissingColumns=True)
+        grid = Grid.over(rows).refined(rows)
+        pairs = materialize(_Join(*keyed, self.condition)._by_grid(grid, rows))
         if self.counting:
             copies = materialize(left_rows.groupBy("_left_shape").count())
             weighted = look_up(pairs, copies, ["_left_shape"])
@@ -231,18 +250,18 @@ class _Join:
             matched = balanced_join(pairs, left_rows, ["_left_shape"])
         return balanced_join(materialize(matched), right_rows, ["_right_shape"]).to(self.schema)
 
-    def _by_broadcast(self, send_left: bool) -> DataFrame:
-        small, large = (self.left, self.right) if send_left else (self.right, self.left)
-        shared = self.spark.sparkContext.broadcast(_to_arrow(with_shapes(small)))
-        matcher = self.matcher
+    def _by_broadcast(self, rows: DataFrame, send_left: bool) -> DataFrame:
+        rows, is_small = rows.drop(*BOX_COLUMNS), F.col("_left") == send_left
+        shared = self.spark.sparkContext.broadcast(_to_arrow(rows.where(is_small)))
+        matcher, names = self.matcher, rows.columns
 
         def match_partition(batches: Batches) -> Batches:
             fixed = matcher.side(shared.value, is_left=send_left)
             for batch in batches:
-                passing = matcher.side(pa.Table.from_batches([batch]), is_left=not send_left)
+                passing = matcher.side(pa.table(batch.columns, names), is_left=not send_left)
                 yield from matcher.match(*((fixed, passing) if send_left else (passing, fixed)))
 
-        return with_shapes(large).mapInArrow(match_partition, self.schema)
+        return _without_dots(rows.where(~is_small)).mapInArrow(match_partition, self.schema)
 
     def _match_cells(self, cells: DataFrame) -> DataFrame:
         matcher, names = self.matcher, cells.columns
@@ -250,9 +269,13 @@ class _Join:
         def match_cell(batches: Batches) -> Batches:
             yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
 
-        # applyInArrow would read a dot in a column's name as field access.
-        cells = cells.withColumnsRenamed({n: f"_c{k}" for k, n in enumerate(names) if "." in n})
-        return cells.groupBy(_group_keys(cells)).applyInArrow(match_cell, self.schema)
+        groups = _without_dots(cells).groupBy(_group_keys(cells))
+        return groups.applyInArrow(match_cell, self.schema)
+
+
+def _without_dots(rows: DataFrame) -> DataFrame:
+    # The Arrow methods would read a dot in a column's name as field access.
+    return rows.withColumnsRenamed({n: f"_c{k}" for k, n in enumerate(rows.columns) if "." in n})
 
 
 def _to_arrow(small: DataFrame) -> pa.Table:
@@ -261,25 +284,29 @@ def _to_arrow(small: DataFrame) -> pa.Table:
     return small.select(relaxed).select("row.*").toArrow()
 
 
-def _split_off_shapes(layer: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """A layer's distinct shapes, and its rows with only a ``key`` in place of their shape."""
-    keyed = with_shapes(layer).withColumn(key, fingerprint("geometry"))
-    shapes = keyed.select(key, "geometry").dropDuplicates([key])
-    return materialize(shapes), materialize(keyed.drop("geometry"))
+def _split_off_shapes(rows: DataFrame, carried: list[str], key: str) -> tuple[DataFrame, DataFrame]:
+    """A side's distinct shapes, and its ``carried`` columns with a ``key`` for the shape."""
+    keyed = rows.withColumn(key, F.unhex(F.sha2("geometry", 256)))
+    shapes = keyed.select(key, "geometry", "_left", "_bytes", *BOX_COLUMNS).dropDuplicates([key])
+    return materialize(shapes), materialize(keyed.select(key, *map(quoted, carried)))
+
+
+def _boxed(layer: DataFrame) -> DataFrame:
+    boxed = with_boxed_wkb(layer, "_box")
+    return boxed.selectExpr("*", f"{row_bytes_sql(boxed)} AS _bytes")
 
 
-def _grid_rows(layer: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
+def _as_side(boxed: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
     margins = map(double, (-reach, -reach, reach, reach))
-    box = (f"geometry.bbox.{name[1:]} + {by} AS {name}" for name, by in zip(BOX_COLUMNS, margins))
-    size = f"{row_bytes_sql(layer)} AS _bytes"
-    return with_shapes(layer).selectExpr("*", f"{is_left} AS _left", size, *box)
+    box = (f"_box.{name[1:]} + {by} AS {name}" for name, by in zip(BOX_COLUMNS, margins))
+    return boxed.selectExpr("* EXCEPT (_box)", f"{is_left} AS _left", *box)
 
 
-def _task_count(spark: SparkSession, grid: Grid) -> int:
+def _task_count(spark: SparkSession, volume: int) -> int:
     """A few tasks per core to even out unequal cells, and more when the volume needs them."""
     cores = spark.sparkContext.defaultParallelism
-    balanced = min(_TASKS_PER_CORE * cores, grid.total_bytes // _MIN_TASK_BYTES)
-    return max(cores, balanced, math.ceil(grid.total_bytes / _MAX_TASK_BYTES))
+    balanced = min(_TASKS_PER_CORE * cores, volume // _MIN_TASK_BYTES)
+    return max(cores, balanced, math.ceil(volume / _MAX_TASK_BYTES))
 
 
 def _group_keys(placed: DataFrame) -> list[str]:
@@ -290,4 +317,4 @@ def _shuffled(placed: DataFrame, tasks: int) -> DataFrame:
     # The cell size is left out because it may be a constant, and Spark would then no longer
     # recognise two layers as being partitioned alike.
     keys = [name for name in _group_keys(placed) if name != "_size"]
-    return placed.drop("_bytes", *BOX_COLUMNS).repartition(tasks, *keys)
+    return placed.drop(*BOX_COLUMNS).repartition(tasks, *keys)

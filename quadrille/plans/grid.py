@@ -27,12 +27,16 @@ from quadrille.plans.stages import materialize
 BOX_COLUMNS = ["_xmin", "_ymin", "_xmax", "_ymax"]
 CELL_COLUMNS = ["_size", "_column", "_row"]
 _SPLIT_COLUMNS = ["_new_size", "_west", "_south", "_east", "_north"]
+_LAYER_VOLUMES = [
+    "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
+    "coalesce(sum(IF(_left, 0, _bytes)), 0) AS _right_bytes",
+]
 
 _MAX_SPLITS = 5
 # A split aims at cells this many times smaller than the limit, as data is never spread evenly.
 _HEADROOM = 128
 # The first split is finer still, down to this load, until every core has this many cells.
-_MIN_CELL_BYTES, _CELLS_PER_CORE = 256 << 10, 64
+_MIN_CELL_BYTES, _CELLS_PER_CORE = 128 << 10, 64
 _SAMPLES_PER_FULL_CELL = 1000
 
 
@@ -86,6 +90,15 @@ class Grid:
             placed = _descend(placed.join(splits[-1], CELL_COLUMNS), *_SPLIT_COLUMNS)
         return replace(self, splits=splits, overfull=overfull)
 
+    def loaded_with(self, placed: DataFrame) -> tuple[Self, int]:
+        """This grid with the cells that other ``placed`` rows overfill, and those rows' volume."""
+        limit = Limits.of(placed.sparkSession).cell_bytes
+        loads = materialize(placed.groupBy(CELL_COLUMNS).agg(*map(F.expr, _LAYER_VOLUMES)))
+        load = F.col("_left_bytes") + F.col("_right_bytes")
+        fullest, total = (size or 0 for size in loads.agg(F.max(load), F.sum(load)).first())
+        overfull = _with_slice_counts(loads.where(load > limit), limit // 2)
+        return replace(self, overfull=overfull if fullest > limit else None), total
+
     def place(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for each cell that it reaches, with the CELL_COLUMNS added.
 
@@ -154,8 +167,7 @@ def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) ->
         return f"{outer}({bound}) AS {bound}" if cell else f"{inner}({per_layer}) AS {bound}"
 
     totals = [
-        "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
-        "coalesce(sum(IF(_left, 0, _bytes)), 0) AS _right_bytes",
+        *_LAYER_VOLUMES,
         f"""greatest(1, sum(_bytes) / {double(target_bytes)},
                      least(sum(_bytes) / {_MIN_CELL_BYTES}, {useful_cells})) AS _cells""",
         "sum(_bytes * (_xmax - _xmin + _ymax - _ymin)) / sum(_bytes) AS _mean_span",

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from quadrille.functions.expressions import quoted
 
 _WORD_BYTES = 8
+_HEADROOM = 8
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class Limits:
     broadcast_bytes: int = 64 << 20
     """Most data that is copied to every executor."""
 
-    cell_bytes: int = 128 << 20
+    cell_bytes: int = 64 << 20
     """Most data in one cell of a spatial join; fuller cells are split."""
 
     task_rows: int = 2_000_000
@@ -29,6 +30,9 @@ class Limits:
     task_pairs: int = 50_000_000
     """Most pairs of rows that one join key makes one task compare."""
 
+    stream_slices: int = 16
+    """Tasks over which a stream spreads every join key, as it cannot know the hot ones ahead."""
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
         """The limits in force on a session."""
@@ -36,6 +40,12 @@ class Limits:
         return cls(**{name: int(value) for name, value in given.items() if value is not None})
 
 
+def tasks_for(spark: SparkSession, narrow_rows: int) -> int:
+    """Enough tasks to use every core, and to keep each well under the limit on its rows."""
+    needed = _HEADROOM * narrow_rows // Limits.of(spark).task_rows
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def row_bytes_sql(frame: DataFrame) -> str:
     """SQL for the memory that a row of ``frame`` takes, nested and long values included."""
     return " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in frame.schema)

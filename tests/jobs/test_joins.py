@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quadrille.jobs import census, custom_sql, numbered_joins, volunteer_map
+from quadrille.operators.spatial_join import count_matches
 from tests.support import brute_force, jts, tables
 from tests.support.results import assert_same, plan_of, rows
 
@@ -36,15 +37,23 @@ def test_pair_jobs(spark, folder, job, sentence):
 
 
 def test_numbered_join_counts(spark, folder):
-    joins = numbered_joins.PAIR_JOINS.items()
+    sentences = """edges intersects arealm, areawater touches arealm, edges crosses arealm,
+        edges crosses edges, edges crosses areawater, areawater overlaps areawater,
+        arealm overlaps arealm, pointlm within areawater, edges near arealm, areawater near pointlm,
+        building touches road, area crosses road, poi within area, building overlaps area"""
+    joins = enumerate(map(str.split, sentences.split(",")), start=1)
     expected = [(number, len(jts.matching(spark, folder, *join))) for number, join in joins]
     assert_same(numbered_joins.numbered_join_counts(spark, folder), expected)
 
 
 def test_numbered_group_counts(spark, folder):
+    sentences = """edges intersects arealm, arealm touches areawater, edges crosses arealm,
+        edges crosses edges, edges crosses areawater, areawater overlaps areawater,
+        arealm overlaps arealm, pointlm within areawater, road touches building,
+        road crosses area, poi within area, building overlaps area"""
     expected = [
         (number, len({pair.right["id"] for pair in jts.matching(spark, folder, *join)}))
-        for number, join in numbered_joins.GROUP_JOINS.items()
+        for number, join in enumerate(map(str.split, sentences.split(",")), start=1)
     ]
     assert_same(numbered_joins.numbered_group_counts(spark, folder), expected)
 
@@ -109,7 +118,16 @@ def test_water_crossings_by_county(spark, folder):
     assert_same(census.water_crossings_by_county(spark, folder), expected)
 
 
-def test_water_profile(spark, folder):
+@pytest.mark.parametrize("cell_bytes", [30_000, 64 << 20])
+def test_water_profile(spark, folder, set_limits, monkeypatch, cell_bytes):
+    set_limits(cell_bytes=cell_bytes)
+    plans = []
+
+    def observed(*arguments):
+        plans.append(plan_of(counts := count_matches(*arguments)))
+        return counts
+
+    monkeypatch.setattr(census, "count_matches", observed)
     counts = [
         Counter(pair.right["id"] for pair in jts.matching(spark, folder, *question, "areawater"))
         for question in (("pointlm", "within"), ("edges", "crosses"), ("arealm", "touches"))
@@ -117,6 +135,7 @@ def test_water_profile(spark, folder):
     waters = (row["id"] for row in tables.layer(folder, "areawater"))
     expected = [(water, *(count[water] for count in counts)) for water in waters]
     assert_same(census.water_profile(spark, folder), expected)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True] * 3
 
 
 def test_connected_waters(spark, folder):

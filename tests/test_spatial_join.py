@@ -68,6 +68,8 @@ def test_self_join(spark, any_limits, make):
     pairs, layer = all_pairs(shapes, shapes), layer_of(spark, shapes)
     assert_same(self_join(layer, near(1.5)), [p for p in pairs if p[3] <= 1.5], tolerance=1e-12)
     assert_same(self_join(layer, "within"), [p for p in pairs if p[2] in ("within", "equals")])
+    inside = Counter(b for _, b, relation, _ in pairs if relation in ("within", "equals"))
+    assert_same(count_matches(layer, layer, "within"), inside.items())
 
 
 @pytest.mark.parametrize(("right_copies", "sliced"), [(3, True), (900, False)])
@@ -116,11 +118,38 @@ def test_a_prepared_layer_changes_no_answer(spark, any_limits):
     with PreparedLayer(layer_of(spark, fixed, "b")) as prepared:
         for visitors in (scattered(5, 60, extent=40), piled(6)):
             expected = [(a, b) for a, b, _, gap in all_pairs(visitors, fixed) if gap <= 3.5]
-            assert_same(spatial_join(layer_of(spark, visitors, "a"), prepared, near(3.5)), expected)
+            joined = spatial_join(layer_of(spark, visitors, "a"), prepared, near(3.5))
+            assert "InMemoryTableScan" in plan_of(joined)
+            assert_same(joined, expected)
         assert prepared.cells.storageLevel.useMemory
     assert not prepared.cells.storageLevel.useMemory
 
 
+def test_a_prepared_layer_is_dealt_out_to_more_tasks_for_many_visitors(spark, monkeypatch):
+    fixed, visitors = scattered(4, 30), scattered(5, 600)
+    with PreparedLayer(layer_of(spark, fixed, "b")) as prepared:
+        monkeypatch.setattr("quadrille.operators.spatial_join._MAX_TASK_BYTES", 5000)
+        joined = spatial_join(layer_of(spark, visitors, "a"), prepared, "intersects")
+        assert "InMemoryTableScan" in plan_of(joined)
+        assert joined.rdd.getNumPartitions() > prepared.tasks
+        assert_same(joined, [(a, b) for a, b, _, gap in all_pairs(visitors, fixed) if gap == 0])
+
+
+def test_each_layer_is_read_once_and_may_be_wkb(spark, any_limits):
+    shapes, seen = scattered(1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    stored = spark.createDataFrame(enumerate(map(as_wkb, shapes)), "a long, geometry binary")
+    watched = stored.mapInArrow(counted, stored.schema)
+    joined = spatial_join(watched, layer_of(spark, shapes), "equals")
+    assert_same(joined, [pair[:2] for pair in all_pairs(shapes, shapes) if pair[2] == "equals"])
+    assert seen.value == len(shapes)
+
+
 def test_a_join_shuffles_once_and_a_prepared_layer_not_again(spark):
     left, right = layers(spark, scattered(1), scattered(2))
     assert plan_of(spatial_join(left, right, "touches")).count("Exchange") == 1
@@ -178,9 +207,9 @@ def test_size_estimates_from_a_sample(spark):
         "huge": layer_of(spark, [rectangle(-150, -150, 150, 150), *scattered(8, 50)]),
         "nothing": layer_of(spark, ODD_SHAPES),
     }
-    estimates = dict(rows(estimate_join_sizes(layer, others, sample_size=400, exact_up_to=0)))
+    estimates = dict(rows(estimate_join_sizes(layer, others, sample_size=400)))
     for name, other in others.items():
         ((truth,),) = rows(count_matches(layer, other.drop("id"), "intersects"))
         assert estimates[name] == pytest.approx(truth, rel=0.15)
-    again = estimate_join_sizes(layer.repartition(3), others, sample_size=400, exact_up_to=0)
+    again = estimate_join_sizes(layer.repartition(3), others, sample_size=400)
     assert dict(rows(again)) == estimates
