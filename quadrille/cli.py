@@ -13,6 +13,7 @@ from quadrille import jobs
 from quadrille.jobs import custom_sql, numbered_joins, pickups
 from quadrille.jobs.inputs import Source
 from quadrille.session import session_builder
+from quadrille.sql import Pairing
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,7 +72,8 @@ def _joins(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     views = dict(options.view or [(name, name) for name, _ in options.file or ()])
-    sizes = custom_sql.custom_spatial_sql(_spark(), _source(options), [options.statement], views)
+    given = [options.statement], views, dict(options.pairs or ())
+    sizes = custom_sql.custom_spatial_sql(_spark(), _source(options), *given)
     print(sizes.first().row_count)
 
 
@@ -111,6 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument(
         "--view", metavar="VIEW=LAYER", type=_pair, action="append", help="default: each --file"
     )
+    sql.add_argument(
+        "--pairs",
+        metavar="VIEW=LEFT,PREDICATE,RIGHT[,DISTANCE]",
+        type=_named_pairing,
+        action="append",
+        help="a view of the pairs of two other views, such as bridges=roads,crosses,lakes",
+    )
 
     reading_command("colocation", _colocation, "print the co-location curve as CSV")
     return parser
@@ -123,6 +132,12 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _named_pairing(text: str) -> tuple[str, Pairing]:
+    view, sentence = _pair(text)
+    left, predicate, right, *distance = sentence.split(",")
+    return view, Pairing(left, predicate, right, *map(float, distance))
+
+
 def _parameters(job: Callable) -> list[str]:
     return list(inspect.signature(job).parameters)
 

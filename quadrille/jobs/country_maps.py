@@ -40,7 +40,11 @@ _IMAGE_VIEWS = {
         SELECT *, ST_Colorize(weight, max_weight, 'red') AS color
         FROM (SELECT *, (SELECT max(weight) FROM density_weights) AS max_weight
               FROM density_weights)""",
-    "density_image": "SELECT ST_Render(pixel, color) AS png FROM density_colors",
+    "density_image": f"""
+        SELECT ST_Render(pixel, color) AS png
+        FROM (SELECT pixel, color FROM density_colors
+              UNION ALL
+              SELECT struct(0 px, 0 py, {SQL_MAP_PIXELS} width, {SQL_MAP_PIXELS} height), NULL)""",
     "density_image_text": "SELECT ST_EncodeImage(png) AS png_base64 FROM density_image",
 }
 
@@ -94,13 +98,11 @@ def sql_density_map(spark: SparkSession, source: Source, output: str | None = No
     _define_views(spark, _POINT_VIEWS)
     materialize(spark.sql(_PIXEL_WEIGHTS)).createOrReplaceTempView("density_weights")
     _define_views(spark, _IMAGE_VIEWS)
+    save_image(spark.table("density_image"), output_path(spark, output, "density.png"))
     intensity = colors.intensity("weight", "max_weight").alias("intensity")
-    pixels = spark.table("density_colors").select(
+    return spark.table("density_colors").select(
         "pixel.px", "pixel.py", "weight", "max_weight", intensity, "color.*"
     )
-    image = render(pixels, SQL_MAP_PIXELS, SQL_MAP_PIXELS)
-    save_image(image, output_path(spark, output, "density.png"))
-    return pixels
 
 
 def pixelize_shapes(spark: SparkSession, source: Source) -> DataFrame:

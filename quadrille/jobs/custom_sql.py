@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.jobs.inputs import Inputs, Source
-from quadrille.sql import spatial_sql
+from quadrille.sql import Pairing, register_pairs, spatial_sql
 
 EXAMPLE_VIEWS = {
     "streets": "edges",
@@ -17,10 +17,15 @@ EXAMPLE_VIEWS = {
     "buildings": "building",
     "roads": "road",
 }
+EXAMPLE_PAIRS = {
+    "crossings": Pairing("streets", "crosses", "landmarks"),
+    "waterside": Pairing("water", "dwithin", "spots", distance=1),
+    "frontages": Pairing("buildings", "touches", "roads"),
+}
 EXAMPLE_STATEMENTS = (
-    "SELECT s.id, l.id FROM streets s JOIN landmarks l ON ST_Crosses(s.geometry, l.geometry)",
-    "SELECT w.id, s.id FROM water w, spots s WHERE ST_Distance(w.geometry, s.geometry) <= 1",
-    "SELECT DISTINCT b.id FROM buildings b JOIN roads r ON ST_Touches(b.geometry, r.geometry)",
+    "SELECT left_id, right_id FROM crossings",
+    "SELECT left_id, right_id, distance FROM waterside",
+    "SELECT DISTINCT left_id FROM frontages",
 )
 
 
@@ -29,10 +34,16 @@ def custom_spatial_sql(
     source: Source,
     statements: Sequence[str] = EXAMPLE_STATEMENTS,
     views: Mapping[str, str] = EXAMPLE_VIEWS,
+    pairs: Mapping[str, Pairing] = EXAMPLE_PAIRS,
 ) -> DataFrame:
-    """Load layers under the names in ``views``, and report each statement's ``row_count``."""
+    """Load layers under the names in ``views``, and report each statement's ``row_count``.
+
+    Each entry of ``pairs`` becomes a further view, which holds the spatial join of two of them.
+    """
     inputs = Inputs.of(spark, source)
     for view, layer in views.items():
         inputs.layer(layer).createOrReplaceTempView(view)
+    for view, pairing in pairs.items():
+        register_pairs(spark, view, pairing)
     sizes = (spatial_sql(spark, text).agg(F.lit(text), F.count("*")) for text in statements)
     return reduce(DataFrame.union, sizes).toDF("statement", "row_count")

@@ -53,8 +53,10 @@ def window_contains_join(
     """
     plots = evaluate_once(_plots(spark, source), geometry=rectangle(*_CORNERS))
     boxes = within_window(plots, WINDOW).select("box_id", "geometry.bbox")
+    west, south, east, north = WINDOW
+    in_window = F.col("x").between(west, east) & F.col("y").between(south, north)
     pairs = (
-        points_in_boxes(_marks(spark, source), boxes)
+        points_in_boxes(_marks(spark, source).where(in_window), boxes)
         .where("x NOT IN (bbox.xmin, bbox.xmax) AND y NOT IN (bbox.ymin, bbox.ymax)")
         .select("box_id", "point_id", envelope("bbox").alias("box"), point("x", "y").alias("point"))
     )

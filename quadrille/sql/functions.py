@@ -1,10 +1,11 @@
 """Makes the geometry, raster and map operations callable from SQL.
 
 Where possible they are SQL functions, which Spark inlines and optimises like any other
-expression. The rest are Arrow functions.
+expression. The rest are Arrow functions. Predicates start with a test on the boxes, which
+reaches the scan of a stored layer, and hand to Python only the pairs that boxes cannot settle.
 
-Spark 4.1 restricts SQL functions: they cannot stand in ``ORDER BY``, nor inside ``explode``
-(``spatial_sql`` lifts that), and a subquery that is passed to one must read a view, not a CTE.
+Spark 4.1 restricts SQL functions: they cannot stand in ``ORDER BY``, nor inside ``explode``, and a
+subquery that is passed to one must read a view, not a CTE.
 """
 
 from typing import NamedTuple
@@ -20,8 +21,9 @@ from quadrille.functions import geometry, measures, predicates, raster
 from quadrille.functions.colors import CHANNELS, NAMED_COLORS
 from quadrille.functions.pixels import Canvas
 from quadrille.kernels.shapes import BOUNDS, POINT, POLYGON
-from quadrille.sources.geotiff import decode_whole
+from quadrille.sources.geotiff import decode_header, decode_whole
 from quadrille.sources.images import BASE64_SQL, encode_png
+from quadrille.sql import boxes
 
 _SHAPE, _RASTER = geometry.GEOMETRY.simpleString(), raster.RASTER.simpleString()
 
@@ -63,9 +65,22 @@ def _rectangle() -> SqlFunction:
     return _constructor(POLYGON, bounds, geometry.ring_around(*bounds), "x1", "y1", "x2", "y2")
 
 
+def _by_boxes_or(settled: str, exact: str, *more: str) -> str:
+    """What the boxes settle, or else an Arrow function, which sees nulls for the settled pairs."""
+    unsettled = (f"IF(({settled}) IS NULL, {shape}, NULL)" for shape in "ab")
+    return f"coalesce({settled}, {exact}({', '.join([*unsettled, *more])}))"
+
+
 def _predicate(name: str) -> SqlFunction:
     relations = ", ".join(f"'{relation}'" for relation in predicates.relations_of(name))
-    return _function(f"ST_Relation(a, b) IN ({relations})", a=_SHAPE, b=_SHAPE)
+    enclosing = {"contains": boxes.covers("a", "b"), "within": boxes.covers("b", "a")}
+    body = f"{enclosing.get(name, boxes.meet())} AND ST_Relation(a, b) IN ({relations})"
+    return _function(body, a=_SHAPE, b=_SHAPE)
+
+
+def _within_distance() -> SqlFunction:
+    near = _by_boxes_or(f"{boxes.DISTANCE} <= reach", "_ST_ExactDWithin", "reach")
+    return _function(f"{boxes.meet(reach='reach')} AND {near}", a=_SHAPE, b=_SHAPE, reach="double")
 
 
 def _add_band() -> SqlFunction:
@@ -111,12 +126,17 @@ def _envelope_of_group(shapes: pa.Array) -> dict:
 
 
 def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
-    """A PNG from one row per pixel, which bounds the group by the size of the image."""
-    drawn = pa.table([*pixels.flatten(), *colors.flatten()], ["px", "py", "w", "h", *CHANNELS])
-    px, py, width, height, *channels = map(np.array, drawn.drop_null().columns)
-    if not len(px):
+    """A PNG from one row per pixel, which bounds the group by the size of the image.
+
+    A pixel without a colour is not drawn, but gives even a blank image its size.
+    """
+    px, py, *sizes = pixels.flatten()
+    width, height = (pc.max(size).as_py() for size in sizes)
+    if width is None:
         return None
-    image = np.zeros((height[0], width[0], len(CHANNELS)), np.uint8)
+    drawn = pa.table([px, py, *colors.flatten()], ["px", "py", *CHANNELS])
+    px, py, *channels = map(np.array, drawn.drop_null().columns)
+    image = np.zeros((height, width, len(CHANNELS)), np.uint8)
     image[py, px] = np.column_stack(channels)
     return encode_png(image)
 
@@ -126,17 +146,21 @@ ARROW_FUNCTIONS = {
     "ST_AsBinary": (geometry.encode_wkb, T.BinaryType()),
     "ST_Area": (measures.measure_areas, T.DoubleType()),
     "ST_CentroidXY": (measures.find_centroids, geometry.POSITION),
-    "ST_Relation": (predicates.relate_rows, T.StringType()),
-    "ST_Distance": (predicates.measure_rows, T.DoubleType()),
-    "ST_DWithin": (predicates.rows_within, T.BooleanType()),
+    "_ST_ExactRelation": (predicates.relate_rows, T.StringType()),
+    "_ST_ExactDistance": (predicates.measure_rows, T.DoubleType()),
+    "_ST_ExactDWithin": (predicates.rows_within, T.BooleanType()),
     "ST_Envelope_Aggr": (_envelope_of_group, geometry.GEOMETRY),
     "RS_FromGeoTiff": (decode_whole, raster.RASTER),
+    "RS_HeaderFromGeoTiff": (decode_header, raster.RASTER),
     "ST_Render": (_image_of_group, T.BinaryType()),
 }
 
 SQL_FUNCTIONS = {
     "ST_Point": _constructor(POINT, ["x", "y", "x", "y"], [("x", "y")], "x", "y"),
     "ST_PolygonFromEnvelope": _rectangle(),
+    "ST_Relation": _function(_by_boxes_or(boxes.RELATION, "_ST_ExactRelation"), a=_SHAPE, b=_SHAPE),
+    "ST_Distance": _function(_by_boxes_or(boxes.DISTANCE, "_ST_ExactDistance"), a=_SHAPE, b=_SHAPE),
+    "ST_DWithin": _within_distance(),
     **{f"ST_{name.title()}": _predicate(name) for name in predicates.PREDICATES},
     "ST_Centroid": _function("ST_Point(ST_CentroidXY(a).x, ST_CentroidXY(a).y)", a=_SHAPE),
     "ST_AsText": _function(geometry.WKT_SQL, shape=_SHAPE),

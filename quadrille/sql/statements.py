@@ -1,80 +1,100 @@
-"""Runs SQL statements that plain Spark would run badly or not at all."""
+"""Spatial joins as views, and a guard against statements that would compare all pairs of rows."""
 
-import io
 import re
-import uuid
-from contextlib import ExitStack, redirect_stdout
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.functions.expressions import let
-from quadrille.sql.functions import SQL_FUNCTIONS, register_functions
-from quadrille.sql.joins import TWO_VIEW_JOIN, replace_join
-from quadrille.sql.text import arguments, clause_end, code_only
+from quadrille.kernels.shapes import BOUNDS
+from quadrille.operators.spatial_join import distance_join, spatial_join, with_prefix
+from quadrille.sql.functions import register_functions
 
-_ENVELOPE_CALL = re.compile(r"(?i)\bST_Envelope_Aggr\s*\(")
-_EXPLODE_CALL = re.compile(r"(?i)\b(?:pos)?explode(?:_outer)?\s*\(")
-_SQL_FUNCTION_CALL = re.compile(rf"(?i)\b({'|'.join(SQL_FUNCTIONS)})\s*\(")
+_ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
+_QUOTED_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_BRACKETS = re.compile(rf"(?is)({_QUOTED_OR_COMMENT}|(?:\bST_Envelope_Aggr\s*)?\(|\))")
+
+
+class Pairing(NamedTuple):
+    """Two views with a ``geometry`` and what must hold between them: roads, 'crosses', lakes.
+
+    The predicate 'dwithin' means at most ``distance`` apart.
+    """
+
+    left: str
+    predicate: str
+    right: str
+    distance: float = 0.0
+
+
+def register_pairs(spark: SparkSession, view: str, pairing: Pairing) -> None:
+    """Define ``view`` as the spatial join of two views, for any statement to build on.
+
+    It has their columns, other than ``geometry``, under the prefixes ``left_`` and ``right_``,
+    and for 'dwithin' also the ``distance``. Filter and narrow the two views beforehand, because
+    nothing is pushed through the join.
+    """
+    left, right = (
+        with_prefix(spark.table(pairing.left), "left_"),
+        with_prefix(spark.table(pairing.right), "right_"),
+    )
+    if pairing.predicate.lower() == "dwithin":
+        pairs = distance_join(left, right, pairing.distance)
+    else:
+        pairs = spatial_join(left, right, pairing.predicate)
+    pairs.createOrReplaceTempView(view)
 
 
 def spatial_sql(
     spark: SparkSession, statement: str, *, allow_cross_join: bool = False
 ) -> DataFrame:
-    """Like ``spark.sql``, with the spatial functions defined and spatial joins that scale.
+    """Like ``spark.sql``, with the spatial functions defined and all-pairs joins refused.
 
-    A join is recognised if it is an inner or comma join of two views, and one of the terms that
-    AND connects in its condition is a predicate, ``ST_DWithin`` or ``ST_Distance(..) < number``
-    over a geometry column of each. Terms on one view are applied before the join. A query that
-    would still compare all pairs of rows is refused.
+    Spark tests a spatial predicate in a join condition on every pair of rows. Such a statement
+    is refused before any of it runs; let it read a view of :func:`register_pairs` instead.
     """
     register_functions(spark)
-    statement = _inline_in_generators(_expand_envelopes(statement))
-    with ExitStack() as cleanup:
-        searched = 0
-        while join := TWO_VIEW_JOIN.search(code_only(statement), searched):
-            name = f"spatial_pairs_{uuid.uuid4().hex}"
-            statement, searched = replace_join(spark, statement, join, name), join.start() + 1
-            # A view is stored as text, so the pairs that it reads must stay defined.
-            if not re.match(r"(?i)\s*CREATE\b", join.string):
-                cleanup.callback(spark.catalog.dropTempView, name)
-        result = spark.sql(statement)
-    if not allow_cross_join and _compares_all_pairs(result):
-        raise ValueError("this statement would compare all pairs of rows; see spatial_sql")
-    return result
-
-
-def _expand_envelopes(statement: str) -> str:
-    """Write the bounding aggregate with min and max, which Spark combines before the shuffle."""
-    while call := _ENVELOPE_CALL.search(code_only(statement)):
-        end = clause_end(call.string, call.end())
-        bbox = f"({statement[call.end() : end]}).bbox"
-        bounds = f"min({bbox}.xmin), min({bbox}.ymin), max({bbox}.xmax), max({bbox}.ymax)"
-        statement = f"{statement[: call.start()]}ST_PolygonFromEnvelope({bounds}{statement[end:]}"
-    return statement
-
-
-def _inline_in_generators(statement: str) -> str:
-    """Write out the SQL functions inside ``explode``, where Spark does not accept them."""
-    code = code_only(statement)
-    exploded = [range(g.end(), clause_end(code, g.end())) for g in _EXPLODE_CALL.finditer(code)]
-    for call in _SQL_FUNCTION_CALL.finditer(code):
-        if any(call.start() in span for span in exploded):
-            end = clause_end(code, call.end())
-            body = _inlined(call[1], arguments(statement[call.end() : end]))
-            return _inline_in_generators(statement[: call.start()] + body + statement[end + 1 :])
-    return statement
-
-
-def _inlined(function: str, given: list[str]) -> str:
-    body, parameters = next(f for n, f in SQL_FUNCTIONS.items() if n.lower() == function.lower())
-    values = []
-    for (name, kind), argument in zip(parameters.items(), given, strict=True):
-        values.append(f"CAST({argument} AS {kind}) AS {name}")
-        body = let(name, f"_given.{name}", body)
-    return let("_given", f"struct({', '.join(values)})", body)
-
-
-def _compares_all_pairs(query: DataFrame) -> bool:
-    with redirect_stdout(io.StringIO()) as plan:
-        query.explain()
-    return re.search("CartesianProduct|BroadcastNestedLoopJoin", plan.getvalue()) is not None
+    statement = _with_native_envelopes(statement)
+    if not allow_cross_join and _compares_all_pairs(spark, statement):
+        raise ValueError("this statement would compare all pairs of rows; see register_pairs")
+    return spark.sql(statement)
+
+
+def _compares_all_pairs(spark: SparkSession, statement: str) -> bool:
+    """Have Spark plan the statement without running it.
+
+    ``EXPLAIN`` would not do, as it leaves the query inside a command such as ``INSERT`` unplanned.
+    """
+    state, sql = spark._jsparkSession.sessionState(), spark._jvm.org.apache.spark.sql
+
+    def has_loop(plan) -> bool:
+        planned = state.executePlan(plan, sql.execution.CommandExecutionMode.SKIP())
+        inner = planned.analyzed().innerChildren()
+        queries = (inner.apply(number) for number in range(inner.size()))
+        own = _ALL_PAIRS.search(planned.executedPlan().toString())
+        return own is not None or any(map(has_loop, queries))
+
+    parsed = state.sqlParser().parsePlan(statement)
+    if parsed.nodeName() == "CompoundBody":
+        raise ValueError("a script cannot be checked before it runs; pass one statement at a time")
+    return has_loop(parsed)
+
+
+def _with_native_envelopes(statement: str) -> str:
+    """Spell ``ST_Envelope_Aggr`` out as min and max, which Spark combines before the shuffle.
+
+    PySpark has no way to define such an aggregate. Nothing else in the statement is touched.
+    """
+    open_brackets = [[""]]
+    for piece in _BRACKETS.split(statement):
+        if piece.endswith("(") and not piece.startswith("--"):
+            open_brackets.append([piece])
+        elif piece == ")" and len(open_brackets) > 1:
+            opener, *inside = open_brackets.pop()
+            content = f"({''.join(inside)})"
+            if opener != "(":
+                bounds = (f"{bound[1:]}({content}.bbox.{bound})" for bound in BOUNDS)
+                content = f"ST_PolygonFromEnvelope({', '.join(bounds)})"
+            open_brackets[-1].append(content)
+        else:
+            open_brackets[-1].append(piece)
+    return "".join(piece for pieces in open_brackets for piece in pieces)

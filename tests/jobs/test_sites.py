@@ -1,10 +1,12 @@
 """The site jobs against SQL on whole tables, and on a small site whose answers are known."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from quadrille.jobs import sites, sites_sql
 from quadrille.sources.geoparquet import geo_metadata
-from quadrille.sql import spatial_sql
+from quadrille.sql import Pairing, register_pairs, spatial_sql
 from tests.support import brute_force, tables
 from tests.support.results import assert_same, rows
 from tests.support.shapes import from_struct, rectangle
@@ -58,17 +60,40 @@ def test_envelope_of_the_diagonal(spark, diagonal_site):
 def test_the_diagonal_gives_the_same_answers_in_sql(spark, diagonal_site):
     x, y, x2, y2 = (f"CAST(_c{k} AS decimal(24, 20))" for k in range(4))
     shapes = {
-        "site_points": f"ST_Point({x}, {y}) AS mark",
-        "site_boxes": f"ST_PolygonFromEnvelope({x}, {y}, {x2}, {y2}) AS plot",
+        "site_points": f"ST_Point({x}, {y}) AS geometry",
+        "site_boxes": f"ST_PolygonFromEnvelope({x}, {y}, {x2}, {y2}) AS geometry",
     }
     for name, shape in shapes.items():
         loaded = spatial_sql(spark, f"SELECT {shape} FROM csv.`{diagonal_site[name]}`")
         loaded.createOrReplaceTempView(name)
-    contained = """
-        SELECT * FROM site_boxes, site_points
-        WHERE ST_Contains(plot, mark)
-          AND ST_Contains(ST_PolygonFromEnvelope(1, 101, 501, 601), plot)"""
-    close = "SELECT * FROM site_points a, site_points b WHERE ST_Distance(a.mark, b.mark) < 2"
-    assert [spatial_sql(spark, text).count() for text in (contained, close)] == [500, 2998]
-    ((bounding,),) = rows(spatial_sql(spark, "SELECT ST_Envelope_Aggr(mark) FROM site_points"))
+    in_window = "ST_Contains(ST_PolygonFromEnvelope(1, 101, 501, 601), geometry)"
+    spatial_sql(spark, f"CREATE OR REPLACE TEMP VIEW plots AS FROM site_boxes WHERE {in_window}")
+    register_pairs(spark, "contained", Pairing("plots", "contains", "site_points"))
+    register_pairs(spark, "close", Pairing("site_points", "dwithin", "site_points", 2))
+    statements = "SELECT * FROM contained", "SELECT * FROM close WHERE distance < 2"
+    assert [spatial_sql(spark, text).count() for text in statements] == [500, 2998]
+    ((bounding,),) = rows(spatial_sql(spark, "SELECT ST_Envelope_Aggr(geometry) FROM site_points"))
     assert from_struct(bounding) == rectangle(1.1, 101.1, 1000.1, 1100.1)
+
+
+def test_only_the_points_in_the_window_are_joined(spark, diagonal_site, monkeypatch):
+    join = Mock(wraps=sites.points_in_boxes)
+    monkeypatch.setattr(sites, "points_in_boxes", join)
+    sites.window_contains_join(spark, diagonal_site)
+    assert join.call_args.args[0].count() == 500
+
+
+def test_relations_to_the_window_worked_by_hand(spark, tmp_path):
+    # Intersecting, within, containing, touching, overlapping, the distance, and near.
+    cases = {
+        "2,102,3,103": (True, True, False, False, False, 0, True),
+        "501,601,1,101": (True, True, True, False, False, 0, True),
+        "0,0,900,900": (True, False, True, False, False, 0, True),
+        "501,601,502,602": (True, False, False, True, False, 0, True),
+        "500,0,502,102": (True, False, False, False, True, 0, True),
+        "502,200,503,201": (False, False, False, False, False, 1, True),
+        "504,605,600,700": (False, False, False, False, False, 5, False),
+    }
+    (tmp_path / "plots.csv").write_text("\n".join([*cases, "5,105,5,200"]))
+    found = sites.box_window_relations(spark, {"site_boxes": tmp_path / "plots.csv"})
+    assert [row[1:] for row in sorted(rows(found))] == list(cases.values())

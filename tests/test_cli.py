@@ -35,8 +35,8 @@ def test_numbered_joins_on_shapefile_folders(lake_files, capsys):
 
 
 def test_own_statement_over_named_views(lake_files, capsys):
-    statement = "SELECT 1 FROM w JOIN p ON ST_Contains(w.geometry, p.geometry)"
-    main(["sql", statement, "--view=w=areawater", "--view=p=pointlm", *lake_files])
+    views = "--view=w=areawater", "--view=p=pointlm", "--pairs=afloat=w,contains,p"
+    main(["sql", "SELECT 1 FROM afloat", *views, *lake_files])
     assert capsys.readouterr().out == "2\n"
 
 

@@ -2,15 +2,16 @@
 
 import base64
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 
-from quadrille.functions import geometry
-from quadrille.sql import register_functions, spatial_sql
+from quadrille.functions import geometry, predicates
+from quadrille.sql import Pairing, register_functions, register_pairs, spatial_sql
 from tests.support.rasters import tiff_file
 from tests.support.results import assert_same, plan_of, read_png, rows
-from tests.support.shapes import from_struct, layer_of, random_shape, rectangle
+from tests.support.shapes import as_wkb, from_struct, layer_of, random_shape, rectangle
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -75,72 +76,65 @@ def test_map_functions(spark):
     assert read_png(base64.b64decode(text, validate=True)) == ((4, 2), expected)
 
 
-def test_pixels_can_be_exploded_in_place(spark):
-    statement = """
-        SELECT pixel.px, pixel.py FROM (SELECT ST_Point(id, 1) AS extent FROM range(2))
-        LATERAL VIEW Explode(ST_Pixelize(extent, 8, 2, ST_PolygonFromEnvelope(0, 0, 4, 2)))
-            AS pixel"""
-    assert_same(spatial_sql(spark, statement), [(0, 1), (2, 1)])
+def test_boxes_settle_points_and_rectangles_as_the_exact_test_does(spark):
+    corners = product([0, 2], [0, 3], [0, 1, 2, 5], [1, 3])
+    shapes = [rectangle(min(a, c), min(b, d), max(a, c), max(b, d)) for a, b, c, d in corners]
+    shapes += [f"POINT({x} {y})" for x, y in product([0, 1, 2, 6], [0, 2, 3])]
+    shapes += ["POLYGON((0 0, 0 3, 2 3, 0 0))", "LINESTRING(0 0, 2 3)", "POINT EMPTY", None]
+    pairs = spark.createDataFrame(product(map(as_wkb, shapes), repeat=2), "a binary, b binary")
+    pairs = pairs.withColumns({side: geometry.from_wkb(side) for side in "ab"})
+    names = "Relation", "Distance", *predicates.PREDICATES
+    in_sql = pairs.selectExpr(*(f"ST_{name}(a, b)" for name in names), "ST_DWithin(a, b, 1)")
+    exact = [predicates.relation("a", "b"), predicates.distance("a", "b")]
+    exact += [predicates.holds("a", name, "b") for name in predicates.PREDICATES]
+    assert rows(in_sql) == rows(pairs.select(*exact, predicates.dwithin("a", "b", 1)))
+
+
+@pytest.mark.parametrize("test", ["ST_Contains({}, geometry)", "ST_DWithin(geometry, {}, 1)"])
+def test_a_window_filter_reaches_the_scan(spark, tmp_path, test):
+    spark.table("parks").write.parquet(str(tmp_path / "t"))
+    condition = test.format("ST_PolygonFromEnvelope(-5, -5, 8, 8)")
+    result = spark.sql(f"SELECT id FROM parquet.`{tmp_path}/t` WHERE {condition}")
+    assert "geometry.bbox.xmin" in plan_of(result).partition("PushedFilters")[2]
+    assert_same(result, spark.table("parks").where(condition).select("id"))
 
 
 @pytest.mark.parametrize(
     "statement",
     [
-        """select parks.id, paths.id
-           from parks join paths on ST_TOUCHES(parks.geometry, paths.geometry)""",
-        "SELECT * FROM parks JOIN paths ON ST_Within(paths.geometry, parks.geometry)",
-        "SELECT 1 FROM parks INNER JOIN parks AS p2 ON ST_DWithin(parks.geometry, p2.geometry, 1);",
-        "SELECT a.*, b.id FROM parks a, paths b WHERE ST_Distance(a.geometry, b.geometry) < 2",
-        """SELECT parks_class, count(*) -- FROM a JOIN b ON nothing
-           FROM parks a JOIN paths b
-             ON a.id BETWEEN 2 AND 20 AND ST_Distance(a.geometry, b.geometry) <= 2
-            AND (paths_class = 1 OR 'x AND y' = '')
-           WHERE a.id < 9 OR b.id > 15 GROUP BY 1""",
-        """SELECT a.id, b.id FROM parks a, paths b WHERE ST_Contains(a.geometry, b.geometry)
-           AND ST_Contains(ST_PolygonFromEnvelope(-5, -5, 8, 8), a.geometry)""",
-        """SELECT count(*) FROM (SELECT a.id FROM parks a, paths b
-                                 WHERE ST_Crosses(a.geometry, b.geometry))
-           UNION ALL
-           SELECT count(*) FROM paths a JOIN paths b ON ST_Overlaps(a.geometry, b.geometry)""",
+        "SELECT * EXCEPT (left_parks_class) FROM {pairs}",
+        "WITH m AS (SELECT * FROM {pairs} WHERE (left_id > 3)) SELECT DISTINCT left_id FROM m",
+        "SELECT id, count(right_id) FROM parks LEFT JOIN {pairs} ON (id = left_id) GROUP BY id",
     ],
 )
-def test_a_spatial_join_gives_what_comparing_all_pairs_gives(spark, statement):
-    result, plain = spatial_sql(spark, statement), spark.sql(statement)
-    assert result.columns == plain.columns
-    assert sorted(map(repr, result.collect())) == sorted(map(repr, plain.collect())) != []
-
-
-def test_filters_and_column_choice_reach_the_scan_below_a_join(spark, tmp_path):
-    stored = spark.sql("SELECT id, parks_class, 'x' AS remark, ST_AsBinary(geometry) b FROM parks")
-    stored.write.parquet(str(tmp_path / "t"))
-    layer = spark.read.parquet(str(tmp_path / "t")).withColumn("shape", geometry.from_wkb("b"))
-    layer.createOrReplaceTempView("stored")
-    statement = """
-        SELECT s.id FROM stored s JOIN paths ON ST_Intersects(shape, geometry)
-        WHERE parks_class = 1"""
-    result = spatial_sql(spark, statement)
-    assert "EqualTo(parks_class,1)" in plan_of(result) and "remark" not in plan_of(result)
-    assert_same(result, spark.sql(statement))
-
-
-def test_a_spatial_join_can_define_a_view(spark):
-    query = "SELECT a.id FROM parks a JOIN paths b ON ST_Intersects(a.geometry, b.geometry)"
-    spatial_sql(spark, f"CREATE OR REPLACE TEMP VIEW reached AS {query}")
-    assert_same(spark.table("reached"), spark.sql(query))
-    assert "NestedLoop" not in plan_of(spark.table("reached"))
+def test_a_view_of_pairs_gives_what_comparing_all_pairs_gives(spark, statement):
+    register_pairs(spark, "meetings", Pairing("parks", "Intersects", "paths"))
+    all_pairs = """(
+        SELECT a.id left_id, parks_class left_parks_class, b.id right_id, paths_class
+        FROM parks a JOIN paths b ON ST_Intersects(a.geometry, b.geometry))"""
+    expected = rows(spatial_sql(spark, statement.format(pairs=all_pairs), allow_cross_join=True))
+    assert_same(spatial_sql(spark, statement.format(pairs="meetings")), expected)
+    assert expected
 
 
 @pytest.mark.parametrize(
-    "condition",
+    "lead",
     [
-        "ST_Touches(a.geometry, b.geometry) AND b.id > 1 OR a.id = 3",
-        "NOT ST_Touches(a.geometry, b.geometry)",
-        "ST_Distance(a.geometry, b.geometry) > 2",
-        "ST_Distance(a.geometry, b.geometry) < 1 + 1",
+        "",
+        "CREATE TEMP VIEW refused AS",
+        "INSERT OVERWRITE DIRECTORY '{}' USING parquet",
+        "CREATE TABLE refused USING parquet LOCATION '{}' AS",
+        "CACHE TABLE refused AS",
     ],
 )
-def test_other_conditions_need_permission_to_compare_all_pairs(spark, condition):
-    statement = f"SELECT a.id, b.id FROM parks a, paths b WHERE {condition}"
+def test_a_statement_over_all_pairs_is_refused_before_it_runs(spark, tmp_path, lead):
+    query = "SELECT a.id FROM parks a, paths b WHERE ST_Touches(a.geometry, b.geometry)"
     with pytest.raises(ValueError, match="all pairs"):
-        spatial_sql(spark, statement)
-    assert_same(spatial_sql(spark, statement, allow_cross_join=True), spark.sql(statement))
+        spatial_sql(spark, f"{lead.format(tmp_path / 'out')} {query}")
+    assert not any(tmp_path.iterdir()) and not spark.catalog.tableExists("refused")
+
+
+def test_an_accepted_command_runs_once(spark, tmp_path):
+    spatial_sql(spark, f"CREATE TABLE accepted (id long) USING parquet LOCATION '{tmp_path}'")
+    spatial_sql(spark, "INSERT INTO accepted SELECT id FROM parks -- ST_Envelope_Aggr(")
+    assert spark.table("accepted").count() == spark.table("parks").count()
