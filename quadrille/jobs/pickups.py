@@ -25,6 +25,7 @@ from quadrille.operators.layout import group_by_zone
 from quadrille.operators.point_join import points_in_discs, points_in_polygons
 from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
 from quadrille.sources.images import render, save_image
+from quadrille.sources.tables import replace_table
 
 DISC_SHARE_OF_CITY = 0.001
 MAP_PIXELS = 1000
@@ -125,7 +126,7 @@ def balanced_zones(spark: SparkSession, source: Source, output: str | None = Non
     pickups = Inputs.of(spark, source).pickups()
     zones = BalancedZones.fit(pickups)
     grouped = group_by_zone(zones.assign(pickups), "zone_id").drop("zone_size")
-    grouped.write.partitionBy("zone_id").parquet(output_path(spark, output, "pickups_by_zone"))
+    replace_table(grouped, output_path(spark, output, "pickups_by_zone"), partition_by=["zone_id"])
     return zones.table.withColumnRenamed("zone_size", "pickup_count")
 
 

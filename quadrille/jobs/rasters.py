@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quadrille.functions.raster import TILE_WINDOW, add_band, georeference, num_bands
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators import rasters
+from quadrille.plans.stages import materialize
 from quadrille.sources import geotiff
+from quadrille.sources.tables import replace_table
 from quadrille.sql import register_functions
 
 IMAGE, HEIGHT = "image.tif", "height.tif"
@@ -18,7 +20,7 @@ _DESCRIBE_RASTERS = """
            RS_GeoReference(raster) AS georeference,
            RS_NumBands(raster) AS num_bands,
            RS_NumBands(RS_AddBand(raster, raster, 1)) AS num_bands_after_adding
-    FROM raster_folder LATERAL VIEW explode(array(RS_FromGeoTiff(file_bytes))) AS raster
+    FROM raster_folder LATERAL VIEW explode(array(RS_HeaderFromGeoTiff(file_bytes))) AS raster
     WHERE raster IS NOT NULL
 """
 
@@ -49,7 +51,7 @@ def raster_sql_metadata(spark: SparkSession, source: Source) -> DataFrame:
 def geotiff_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the rasters as a Parquet table of georeferenced tiles, and list it band by band."""
     tiles, table = geotiff.read_tiles(_files(spark, source)), output_path(spark, output, "tiles")
-    tiles.write.parquet(table)
+    replace_table(tiles, table)
     return rasters.bands(spark.read.schema(tiles.schema).parquet(table)).select(
         "file_path", "band_no", *(f"raster.{name}" for name in TILE_WINDOW), "cell_type", "cells"
     )
@@ -73,10 +75,10 @@ def raster_stack_bands(spark: SparkSession, source: Source, output: str | None =
         )
         for name in (IMAGE, HEIGHT)
     )
-    conflicts = rasters.size_conflicts(*map(geotiff.read_headers, (image, height)), on="scene")
-    conflicts.write.csv(output_path(spark, output, "mismatched_scenes"), header=True)
-    image, height = map(geotiff.read_strips, (image, height))
-    stacked = rasters.cell_rows(rasters.stack_band(image, height, on="scene"))
+    pairs = materialize(image.join(height.toDF("scene", "source_bytes"), "scene"))
+    report = output_path(spark, output, "mismatched_scenes")
+    replace_table(geotiff.unequal_pairs(pairs), report, kind="csv")
+    stacked = rasters.cell_rows(geotiff.read_stacked(pairs))
     return stacked.select("scene", "band_no", "row_no", "num_bands", "cells")
 
 

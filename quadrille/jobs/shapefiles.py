@@ -1,17 +1,53 @@
 """Jobs on deliveries of shapefile sets."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import to_wkb, vertex_count
+from quadrille.functions.geometry import vertex_count
 from quadrille.functions.measures import area
 from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators.point_join import points_in_polygons
 from quadrille.operators.spatial_join import spatial_join
 from quadrille.sources.shapefile import Shapefiles, attribute, attribute_values, single_polygons
+from quadrille.sources.tables import replace_table
+from quadrille.sql import Pairing, register_pairs, spatial_sql
 
 LAYER_VIEW = "shapefile_layer"
 
+# The fields that a profile reads, with the types that stand in if no set of a layer has them.
+_PROFILE_FIELDS = {
+    "districts": {"ID": "bigint", "NAME": "string", "POP": "bigint"},
+    "places": {"STAFFED": "boolean", "SURVEYED": "date"},
+    "routes": {"SPEED": "double"},
+}
+_PROFILE = """
+    WITH inside AS (
+        SELECT left_base_path AS base_path, left_record_no AS record_no, count(*) AS places,
+               count_if(try_cast(right_staffed AS boolean)) AS staffed,
+               max(try_cast(right_surveyed AS date)) AS last_surveyed
+        FROM district_places GROUP BY ALL
+    ), meeting AS (
+        SELECT left_base_path AS base_path, left_record_no AS record_no, count(*) AS routes,
+               max(try_cast(right_speed AS double)) AS top_speed
+        FROM district_routes GROUP BY ALL
+    )
+    SELECT base_path, record_no,
+           try_cast(id AS bigint) AS district_id,
+           string(name) AS district_name,
+           try_cast(pop AS bigint) AS population,
+           coalesce(inside.places, 0) AS place_count,
+           coalesce(inside.staffed, 0) AS staffed_count,
+           inside.last_surveyed,
+           coalesce(meeting.routes, 0) AS route_count,
+           meeting.top_speed
+    FROM districts
+    LEFT JOIN inside USING (base_path, record_no)
+    LEFT JOIN meeting USING (base_path, record_no)
+"""
+
 
 def shapefile_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Say for each set whether it can be loaded, and if not, why."""
@@ -21,16 +57,17 @@ def shapefile_audit(spark: SparkSession, source: Source) -> DataFrame:
 def shapefile_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load all records as WKB with their state and county codes.
 
-    The records, with all their attributes, also become the view ``shapefile_layer``. The sets
-    that were skipped are reported as CSV in ``output``.
+    The records, with a typed column for every field that any set has, also become the view
+    ``shapefile_layer``. The sets that were skipped are reported as CSV in ``output``.
     """
-    delivery = Inputs.of(spark, source).shapefiles()
-    _report_skipped(delivery.skipped(), output)
-    delivery.records().withColumns(_county_codes()).createOrReplaceTempView(LAYER_VIEW)
-    return spark.table(LAYER_VIEW).select(
+    delivery = Inputs.of(spark, source).shapefiles().stored()
+    _report_skipped([delivery], output)
+    columns = {name.lower(): field for name, field in delivery.field_columns().items()}
+    records = delivery.records()
+    records.withColumns(columns | _county_codes()).createOrReplaceTempView(LAYER_VIEW)
+    return records.withColumns(_county_codes()).selectExpr(
         *("base_path", "record_no", "statefp", "countyfp", "shape_type", "vertex_count"),
-        "bounds.*",
-        to_wkb("geometry").alias("geom"),
+        *("bounds.*", "wkb AS geom"),
     )
 
 
@@ -59,8 +96,9 @@ def routes_cross_districts(
 
     The sets that were skipped are reported as CSV in ``output``.
     """
-    routes, districts = map(Inputs.of(spark, source).shapefiles, ("routes", "districts"))
-    _report_skipped(routes.skipped().union(districts.skipped()), output)
+    inputs = Inputs.of(spark, source)
+    routes, districts = (inputs.shapefiles(name).stored() for name in ("routes", "districts"))
+    _report_skipped([routes, districts], output)
     pairs = spatial_join(_named(routes, "route"), _named(districts, "district"), "crosses")
     return pairs.selectExpr("* EXCEPT (route_id, district_id)", "route_id", "district_id")
 
@@ -69,12 +107,31 @@ def points_to_districts(spark: SparkSession, source: Source) -> DataFrame:
     """Tag each CSV point with the id and codes of the districts that hold it, or with nulls."""
     inputs = Inputs.of(spark, source)
     codes = {"district_id": attribute("ID", "bigint"), **_county_codes()}
-    districts = inputs.shapefiles("districts").records().withColumns(codes)
+    districts = inputs.shapefiles("districts", in_degrees=True).records().withColumns(codes)
     points = inputs.points()
     tags = points_in_polygons(points, districts.select(*codes, "geometry")).drop("x", "y")
     return points.select("line_id").join(tags.distinct(), "line_id", "left")
 
 
+def district_profile(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Describe each district by the places inside it and the routes that meet it.
+
+    The layers become the views ``districts``, ``places`` and ``routes``, with a typed column for
+    every field that their sets have. The skipped sets are reported as CSV in ``output``.
+    """
+    inputs = Inputs.of(spark, source)
+    deliveries = {name: inputs.shapefiles(name).stored() for name in _PROFILE_FIELDS}
+    _report_skipped(deliveries.values(), output)
+    for name, fields in _PROFILE_FIELDS.items():
+        layer = deliveries[name].layer()
+        absent = fields.keys() - map(str.upper, layer.columns)
+        layer = layer.withColumns({field: F.lit(None).cast(fields[field]) for field in absent})
+        layer.createOrReplaceTempView(name)
+    register_pairs(spark, "district_places", Pairing("districts", "contains", "places"))
+    register_pairs(spark, "district_routes", Pairing("districts", "intersects", "routes"))
+    return spatial_sql(spark, _PROFILE)
+
+
 def _county_codes() -> dict:
     return {"statefp": attribute("STATEFP"), "countyfp": attribute("COUNTYFP")}
 
@@ -84,9 +141,10 @@ def _named(delivery: Shapefiles, role: str) -> DataFrame:
         F.col("base_path").alias(f"{role}_path"),
         F.col("record_no").alias(f"{role}_record"),
         attribute("ID", "bigint").alias(f"{role}_id"),
-        "geometry",
+        F.col("wkb").alias("geometry"),
     )
 
 
-def _report_skipped(skipped: DataFrame, output: str | None) -> None:
-    skipped.write.csv(output_path(skipped.sparkSession, output, "skipped_sets"), header=True)
+def _report_skipped(deliveries: Iterable[Shapefiles], output: str | None) -> None:
+    skipped = reduce(DataFrame.union, (delivery.skipped() for delivery in deliveries))
+    replace_table(skipped, output_path(skipped.sparkSession, output, "skipped_sets"), kind="csv")

@@ -1,13 +1,12 @@
 """Reads runs of records from a shapefile's main file (.shp) and attribute table (.dbf)."""
 
 import struct
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from quadrille.kernels.ragged import expand, offsets_of
+from quadrille.kernels.ragged import batches, expand, offsets_of
 from quadrille.kernels.shapes import LINE, MULTI_POINT, POINT, POLYGON, Shapes
 from quadrille.kernels.wkb import unaligned
 
@@ -69,46 +68,71 @@ class TableHeader(NamedTuple):
 
 
 class Run(NamedTuple):
-    """Consecutive records of a .shp file: where they are, their types and their paths."""
+    """Consecutive records of a .shp file, which lie between two byte offsets."""
 
     start: int
     stop: int
     first_record: int
-    shape_type: np.ndarray
-    stored: Shapes
+    records: int
 
 
-def read_runs(shp: pa.NativeFile, run_bytes: int) -> Iterator[Run]:
-    """All records of a .shp file, in runs of about ``run_bytes``."""
+def cut_runs(shp: pa.NativeFile, run_bytes: int, shx: bytes | None = None) -> list[Run]:
+    """All records of a .shp file, in runs of about ``run_bytes``. No record is decoded.
+
+    The cuts come from the index file if it fits, and otherwise from the record headers.
+    """
     if shp.size() < _SHP_HEADER_BYTES:
         raise BrokenSet("bad_shp")
     code, words = struct.unpack(">i20xI", shp.read_at(28, 0))
-    at, end, records = _SHP_HEADER_BYTES, 2 * words, 0
+    at, end, runs, records = _SHP_HEADER_BYTES, 2 * words, [], 0
     if code != _FILE_CODE or not at <= end <= shp.size():
         raise BrokenSet("bad_shp")
+    if indexed := _indexed_runs(shp, end, run_bytes, shx or b""):
+        return indexed
     while at < end:
         if end - at < _RECORD_HEADER_BYTES:
             raise BrokenSet("bad_shp")
         next_bytes = _RECORD_HEADER_BYTES + 2 * int.from_bytes(shp.read_at(4, at + 4), "big")
         if at + next_bytes > end:
             raise BrokenSet("bad_shp")
-        run = read_run(shp, at, min(end, at + max(run_bytes, next_bytes)), records)
-        yield run
-        at, records = run.stop, records + len(run.shape_type)
+        borders = _borders(shp.read_at(min(end - at, max(run_bytes, next_bytes)), at))
+        runs.append(Run(at, at + borders[-1], records, len(borders) - 1))
+        at, records = runs[-1].stop, records + runs[-1].records
+    return runs
+
 
+def read_run(shp: pa.NativeFile, run: Run) -> tuple[np.ndarray, Shapes]:
+    """The type and the stored paths of each record."""
+    data = shp.read_at(run.stop - run.start, run.start)
+    borders = np.array(_borders(data))
+    if (borders[-1], len(borders) - 1) != (len(data), run.records):
+        raise BrokenSet("bad_shp")
+    # The padding lets counts be read from records that then turn out to be too short for them.
+    padded = np.frombuffer(data + bytes(48), np.uint8)
+    return _decode_records(padded, borders[:-1] + _RECORD_HEADER_BYTES, borders[1:])
 
-def read_run(shp: pa.NativeFile, start: int, stop: int, first_record: int) -> Run:
-    """The whole records that lie between two byte offsets."""
-    data, borders = shp.read_at(stop - start, start), [0]
+
+def _indexed_runs(shp: pa.NativeFile, end: int, run_bytes: int, shx: bytes) -> list[Run]:
+    entries = shx[_SHP_HEADER_BYTES:]
+    words = np.frombuffer(entries, ">u4", len(entries) // 8 * 2)[1::2]
+    sizes = _RECORD_HEADER_BYTES + 2 * words.astype(np.int64)
+    borders = _SHP_HEADER_BYTES + offsets_of(sizes)
+    cuts = ((cut.start, cut.stop) for cut in batches(sizes, run_bytes))
+    runs = [Run(int(borders[a]), int(borders[b]), a, b - a) for a, b in cuts]
+    headers = (struct.pack(">II", run.first_record + 1, words[run.first_record]) for run in runs)
+    fits = borders[-1] == end and all(shp.read_at(8, r.start) == h for r, h in zip(runs, headers))
+    return runs if fits else []
+
+
+def _borders(data: bytes) -> list[int]:
+    """The offsets between the whole records at the start of ``data``."""
+    borders = [0]
     while (content := borders[-1] + _RECORD_HEADER_BYTES) <= len(data):
         end = content + 2 * int.from_bytes(data[content - 4 : content], "big")
         if end > len(data):
             break
         borders.append(end)
-    at, end = np.array(borders[:-1]) + _RECORD_HEADER_BYTES, np.array(borders[1:])
-    # The padding lets counts be read from records that then turn out to be too short for them.
-    padded = np.frombuffer(data + bytes(48), np.uint8)
-    return Run(start, start + borders[-1], first_record, *_decode_records(padded, at, end))
+    return borders
 
 
 def _decode_records(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, Shapes]:

@@ -22,6 +22,7 @@ _FIELD_TYPES = dict(enumerate("u1 u1 u2 u4 2u4 i1 u1 i2 i4 2i4 f4 f8".split(), s
 _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 _BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
 _DECOMPRESSORS = {1: bytes, 8: zlib.decompress, 32946: zlib.decompress}
+_FAULTS = (ValueError, TypeError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 _Tags = dict[int, list]
 
@@ -40,15 +41,11 @@ class Raster(NamedTuple):
 
 
 def read(data: bytes | None) -> Raster:
-    """Decode a file, or say that it is 'empty', 'not_tiff', 'damaged' or has 'no_georeference'."""
-    if not data:
-        raise UnusableFile("empty")
-    if (order := _BYTE_ORDERS.get(data[:4])) is None:
-        raise UnusableFile("not_tiff")
+    """Decode a file, or give the reason of :func:`read_size`, 'damaged' or 'no_georeference'."""
+    order, tags = _open(data)
     try:
-        tags = _read_tags(data, order)
         cells = _read_cells(data, order, tags)
-    except (ValueError, TypeError, LookupError, ArithmeticError, struct.error, zlib.error) as error:
+    except _FAULTS as error:
         raise UnusableFile("damaged") from error
     keys = {entry[0]: entry[-1] for entry in batched(tags.get(_GEO_KEYS, [])[4:], 4)}
     srid = keys.get(_PROJECTED_KEY) or keys.get(_GEOGRAPHIC_KEY, 0)
@@ -56,6 +53,31 @@ def read(data: bytes | None) -> Raster:
     return Raster(placement, int(srid) if 0 < srid < _USER_DEFINED else 0, _nodata(tags), cells)
 
 
+def read_size(data: bytes | None) -> tuple[int, int]:
+    """Width and height from the tags, unless the file is 'empty', 'not_tiff' or 'unsupported'."""
+    _, tags = _open(data)
+    return _value(tags, _WIDTH), _value(tags, _HEIGHT)
+
+
+def _open(data: bytes | None) -> tuple[str, _Tags]:
+    if not data:
+        raise UnusableFile("empty")
+    if (order := _BYTE_ORDERS.get(data[:4])) is None:
+        raise UnusableFile("not_tiff")
+    try:
+        tags = _read_tags(data, order)
+    except _FAULTS as error:
+        raise UnusableFile("damaged") from error
+    if (
+        _value(tags, _COMPRESSION, 1) not in _DECOMPRESSORS
+        or _value(tags, _PREDICTOR, _PLAIN_VALUES) not in (_PLAIN_VALUES, _DIFFERENCES)
+        or _value(tags, _SAMPLE_FORMAT, 1) not in _SAMPLE_KINDS
+        or _value(tags, _BITS, 8) % 8
+    ):
+        raise UnusableFile("unsupported")
+    return order, tags
+
+
 def _read_tags(data: bytes, order: str) -> _Tags:
     (directory,) = struct.unpack_from(f"{order}I", data, 4)
     (entries,) = struct.unpack_from(f"{order}H", data, directory)
@@ -70,7 +92,7 @@ def _read_tags(data: bytes, order: str) -> _Tags:
 
 
 def _value(tags: _Tags, tag: int, default: int | None = None) -> int:
-    return tags.get(tag, [default])[0]
+    return (tags.get(tag) or [default])[0]
 
 
 def _read_cells(data: bytes, order: str, tags: _Tags) -> np.ndarray:
@@ -102,13 +124,10 @@ def _read_cells(data: bytes, order: str, tags: _Tags) -> np.ndarray:
 def _decode_block(stored: bytes, shape: tuple[int, ...], order: str, tags: _Tags) -> np.ndarray:
     """A block that is stored by row, column and band, indexed by band, row and column."""
     (bits,) = set(tags[_BITS])
-    predictor = _value(tags, _PREDICTOR, _PLAIN_VALUES)
-    if bits % 8 or predictor not in (_PLAIN_VALUES, _DIFFERENCES):
-        raise ValueError("unsupported kind of cell")
     cell_type = f"{_SAMPLE_KINDS[_value(tags, _SAMPLE_FORMAT, 1)]}{bits // 8}"
     raw = _DECOMPRESSORS[_value(tags, _COMPRESSION, 1)](stored)
     block = np.frombuffer(raw, order + cell_type, math.prod(shape)).astype(cell_type).reshape(shape)
-    if predictor == _DIFFERENCES:
+    if _value(tags, _PREDICTOR) == _DIFFERENCES:
         words = block.view(f"u{block.itemsize}")
         block = words.cumsum(axis=1, dtype=words.dtype).view(cell_type)
     return block.transpose(2, 0, 1)

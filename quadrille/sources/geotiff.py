@@ -10,12 +10,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quadrille.functions.raster import BAND, RASTER, TILE_WINDOW
+from quadrille.functions.raster import BAND, RASTER, TILE_WINDOW, add_band
 from quadrille.kernels import tiff
 from quadrille.kernels.ragged import offsets_of
 from quadrille.plans.stages import use_all_cores
@@ -23,6 +23,7 @@ from quadrille.sources.files import decode_each
 
 TILE_SIZE = 64
 _CELLS_PER_BATCH = 1 << 20
+_PAIR = ("file_bytes", "source_bytes")
 
 _Windows = Sequence[tuple[int, int, int, int]]
 
@@ -30,15 +31,21 @@ _Windows = Sequence[tuple[int, int, int, int]]
 def inventory(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by its ``byte_count`` and a ``status``.
 
-    The status is 'ok', 'empty', 'not_tiff', 'damaged' or 'no_georeference'.
+    The status is 'ok', 'empty', 'not_tiff', 'damaged', 'no_georeference', or 'unsupported' for a
+    compression or a kind of cell that is not read here.
     """
     findings = {
         "byte_count": F.expr("coalesce(octet_length(file_bytes), 0L)"),
-        "status": F.arrow_udf(_statuses, T.StringType())("file_bytes"),
+        "status": _status(tiff.read),
     }
     return use_all_cores(files).withColumns(findings).drop("file_bytes")
 
 
+def unsupported(files: DataFrame) -> DataFrame:
+    """The files that may well be sound but that the readers here drop. Only their tags are read."""
+    return files.where(_status(tiff.read_size) == "unsupported").drop("file_bytes")
+
+
 def read_tiles(
     files: DataFrame, tile_width: int = TILE_SIZE, tile_height: int = TILE_SIZE
 ) -> DataFrame:
@@ -63,8 +70,50 @@ def read_headers(files: DataFrame) -> DataFrame:
     return _read(files, lambda *size: [[(0, 0, 0, 0)]])
 
 
+def read_stacked(pairs: DataFrame, band_no: int = 1, cells: int = TILE_SIZE**2) -> DataFrame:
+    """Like :func:`read_strips`, with a band of the file in ``source_bytes`` appended to each.
+
+    Pairs with an unusable file, and those of :func:`unequal_pairs`, are dropped.
+    """
+
+    def decode(pair: dict) -> Iterator[list[pa.Array]]:
+        with suppress(tiff.UnusableFile):
+            if _are_equal_in_size(pair):
+                raster, source = (tiff.read(pair[name]) for name in _PAIR)
+                source = source._replace(cells=source.cells[[band_no - 1]])
+                bands, height, width = raster.cells.shape
+                for windows in _cut(bands + 1, height, width, width, max(1, cells // width)):
+                    yield [_tiles(raster, windows), _tiles(source, windows)]
+
+    columns = f"raster {RASTER.simpleString()}, _source {RASTER.simpleString()}"
+    strips = decode_each(use_all_cores(pairs), decode, pairs.drop(*_PAIR).columns, columns)
+    return strips.withColumn("raster", add_band("raster", "_source")).drop("_source")
+
+
+def unequal_pairs(pairs: DataFrame) -> DataFrame:
+    """``size`` and ``source_size`` where two usable files differ. Only those pairs are decoded."""
+
+    def compare(pair: dict) -> Iterator[list[pa.Array]]:
+        with suppress(tiff.UnusableFile):
+            if not _are_equal_in_size(pair):
+                shapes = [tiff.read(pair[name]).cells.shape for name in _PAIR]
+                yield [pa.array([f"{width} x {height}"]) for _, height, width in shapes]
+
+    sizes = "size string, source_size string"
+    return decode_each(pairs, compare, pairs.drop(*_PAIR).columns, sizes)
+
+
 def decode_whole(contents: pa.Array) -> pa.Array:
     """Arrow function from file contents to rasters of one tile each; null for unusable files."""
+    return _one_tile_each(contents, lambda _, height, width: (0, 0, width, height))
+
+
+def decode_header(contents: pa.Array) -> pa.Array:
+    """Like :func:`decode_whole`, but the tile has no cells, so a batch of them stays small."""
+    return _one_tile_each(contents, lambda *size: (0, 0, 0, 0))
+
+
+def _one_tile_each(contents: pa.Array, window: Callable[..., tuple[int, ...]]) -> pa.Array:
     rasters = [pa.nulls(0, to_arrow_type(RASTER))]
     for content in contents:
         try:
@@ -72,11 +121,14 @@ def decode_whole(contents: pa.Array) -> pa.Array:
         except tiff.UnusableFile:
             rasters.append(pa.nulls(1, rasters[0].type))
         else:
-            _, height, width = raster.cells.shape
-            rasters.append(_tiles(raster, [(0, 0, width, height)]))
+            rasters.append(_tiles(raster, [window(*raster.cells.shape)]))
     return pa.concat_arrays(rasters)
 
 
+def _are_equal_in_size(pair: dict) -> bool:
+    return len({tiff.read_size(pair[name]) for name in _PAIR}) == 1
+
+
 def _cut(bands: int, height: int, width: int, across: int, down: int) -> Iterable[_Windows]:
     """A raster's tile windows, in batches of a bounded number of cells."""
     windows = (
@@ -98,15 +150,18 @@ def _read(files: DataFrame, cut: Callable[[int, int, int], Iterable[_Windows]])
     return decode_each(use_all_cores(files), decode, carried, f"raster {RASTER.simpleString()}")
 
 
-def _statuses(contents: pa.Array) -> pa.Array:
+def _status(read: Callable[[bytes | None], object]) -> Column:
     def status(content: bytes | None) -> str:
         try:
-            tiff.read(content)
+            read(content)
         except tiff.UnusableFile as reason:
             return str(reason)
         return "ok"
 
-    return pa.array([status(content.as_py()) for content in contents], pa.string())
+    def statuses(contents: pa.Array) -> pa.Array:
+        return pa.array([status(content.as_py()) for content in contents], pa.string())
+
+    return F.arrow_udf(statuses, T.StringType())("file_bytes")
 
 
 def _tiles(raster: tiff.Raster, windows: _Windows) -> pa.Array:

@@ -5,22 +5,24 @@ files into records; attribute values are decoded and typed by Spark.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadrille.functions.attributes import FIELD_TYPE_SQL, attribute, typed
-from quadrille.functions.geometry import BOX, GEOMETRY, is_polygonal, polygon
+from quadrille.functions.geometry import BOX, from_wkb, is_polygonal, polygon
+from quadrille.kernels import wkb
 from quadrille.kernels.rings import assemble
-from quadrille.kernels.shapefile import BrokenSet, Run, TableHeader, read_run, read_runs
+from quadrille.kernels.shapefile import BrokenSet, Run, TableHeader, cut_runs, read_run
+from quadrille.kernels.shapes import Shapes
+from quadrille.plans.skew import broadcast_if_few
 from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
 from quadrille.sources.files import decode_each, locate, read_files
 
@@ -28,12 +30,15 @@ RUN_BYTES = 8 << 20
 _TASK_BYTES = 64 << 20
 
 _COUNTS = ("record_count", "deleted_count", "null_shape_count")
-_AUDIT_COLUMNS = """status string, record_count int, deleted_count int, null_shape_count int,
+_REPORT = ("status", *_COUNTS, "fields")
+_RECORD = ("record_no", "shape_type", "vertex_count", "bounds", "wkb", "attributes")
+_DECODED_COLUMNS = f"""status string, record_count int, deleted_count int, null_shape_count int,
     fields array<struct<name: string, type: string, width: int, decimals: int>>,
-    runs array<struct<start: bigint, stop: bigint, first_record: int>>"""
-_RECORD_COLUMNS = f"""record_no int, shape_type int, vertex_count int, bounds {BOX.simpleString()},
-    geometry {GEOMETRY.simpleString()},
+    record_no int, shape_type int, vertex_count int, bounds {BOX.simpleString()}, wkb binary,
     attributes array<struct<name: string, type: string, raw: binary>>"""
+_RUN_COLUMNS = "run struct<start: long, stop: long, first_record: long, records: long>, total long"
+_BEST_TO_WORST = "array('ok', 'count_mismatch', 'bad_dbf', 'bad_shp', 'missing_file')"
+_IS_IN_DEGREES = r"""prj RLIKE r'(?is)^\s*GEO(GCS|GCRS|DCRS)\b.*UNIT\s*\[\s*"degree"'"""
 _IS_UTF8 = r"coalesce(cpg RLIKE r'(?i)^\s*UTF-?8\s*$', false) AS is_utf8"
 _DECODED_ATTRIBUTES = """transform(attributes, a -> struct(
     a.name AS name,
@@ -45,49 +50,62 @@ _DECODED_ATTRIBUTES = """transform(attributes, a -> struct(
 class Shapefiles:
     """A delivery of shapefile sets."""
 
-    files: DataFrame
-    """One row per set, with ``is_utf8`` and with ``shp`` and ``dbf`` as bytes or as locations.
+    decoded: DataFrame
+    """The records of the sound sets, among rows of reports, which have a ``status``."""
 
-    Its other columns are carried along to the audit and to every record.
-    """
-
-    checked: DataFrame | None = None
-    """The stored audit of a folder, which also says where each set's runs of records are."""
+    reports: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame, keep: Sequence[str] = ("base_path",)) -> Self:
-        """Sets from a table or stream with the columns ``shp``, ``dbf`` and ``cpg``."""
-        return cls(use_all_cores(table.selectExpr(*keep, "shp", "dbf", _IS_UTF8)))
+        """Sets from a table or stream with the columns ``shp``, ``dbf`` and ``cpg``.
+
+        The columns to ``keep`` are carried along to the audit and to every record.
+        """
+        sets = use_all_cores(table.selectExpr(*keep, "shp", "dbf", _IS_UTF8))
+        return cls(_decode(sets, keep), _reports(_decode(sets, keep, with_records=False)))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, run_bytes: int = RUN_BYTES) -> Self:
-        """The sets below a folder, named by ``base_path``.
+    def from_folder(
+        cls, spark: SparkSession, folder: str, run_bytes: int = RUN_BYTES, in_degrees: bool = False
+    ) -> Self:
+        """The sets below a folder, named by ``base_path``, and already :meth:`stored`.
 
-        Each set is checked once, a run of records at a time. Its runs are then decoded by
-        separate tasks, so no file has to fit in memory.
+        Each file is cut into runs of records, which separate tasks check and decode, so no file
+        has to fit in memory. With ``in_degrees``, a .prj file that says otherwise is an error.
         """
-        sets = (
-            read_files(spark, folder)
-            .groupBy(F.regexp_replace("file_path", r"\.[^./]*$", "").alias("base_path"))
-            .agg(
-                F.expr("min(file_path) FILTER (WHERE file_path ILIKE '%.shp') AS shp"),
-                F.expr("min(file_path) FILTER (WHERE file_path ILIKE '%.dbf') AS dbf"),
-                F.expr("min(file_path) FILTER (WHERE file_path ILIKE ANY ('%.cpg', '%.cst')) cpg"),
-            )
-            .where("shp IS NOT NULL OR dbf IS NOT NULL")
-            .repartition(spark.sparkContext.defaultParallelism)
-            .withColumn("cpg", F.arrow_udf(_read_sidecars, T.StringType())("cpg"))
-            .selectExpr("base_path", "shp", "dbf", _IS_UTF8)
-        )
-        return cls(sets, materialize(_check(sets, sets.columns, run_bytes)))
+        sets = _find_sets(spark, folder)
+        other = in_degrees and sets.where(f"trim(prj) != '' AND NOT {_IS_IN_DEGREES}").first()
+        if other:
+            raise ValueError(f"{other.base_path} is not in degrees, but in {other.prj[:60]}")
+        sets = sets.drop("prj")
+        runs = materialize(decode_each(sets, partial(_cut, run_bytes), sets.columns, _RUN_COLUMNS))
+        volume = runs.selectExpr("coalesce(sum(run.stop - run.start), 0)").first()[0]
+        tasks = max(spark.sparkContext.defaultParallelism, volume // _TASK_BYTES)
+        decoded = materialize(_decode(runs.repartition(tasks), ["base_path"]))
+
+        worst = f"max_by(status, array_position({_BEST_TO_WORST}, status))"
+        totals = {name: f"int(sum({name}))" for name in _COUNTS} | {"fields": "first(fields)"}
+        if_sound = (F.expr(f"IF({worst} = 'ok', {total}, NULL) {n}") for n, total in totals.items())
+        reports = _reports(decoded).groupBy("base_path").agg(F.expr(f"{worst} status"), *if_sound)
+        reports = materialize(reports)
+        broken = reports.where("status != 'ok'").select("base_path")
+        sound = decoded.join(broadcast_if_few(broken, broken.count()), "base_path", "anti")
+        return cls(sound, reports, is_stored=True)
+
+    def stored(self) -> Self:
+        """Decode every set now, once, for a job that needs both the audit and the records."""
+        if self.is_stored:
+            return self
+        decoded = materialize(self.decoded)
+        return type(self)(decoded, _reports(decoded), is_stored=True)
 
     def audit(self) -> DataFrame:
         """One row per set, with its ``status``, and with counts and ``fields`` if that is 'ok'.
 
         The other statuses are 'missing_file', 'bad_shp', 'bad_dbf' and 'count_mismatch'.
         """
-        checked = self.checked or _check(self.files, self._carried, RUN_BYTES)
-        return checked.drop("shp", "dbf", "is_utf8", "runs")
+        return self.reports
 
     def skipped(self) -> DataFrame:
         """The sets that give no records, and the ``status`` that says why."""
@@ -98,20 +116,20 @@ class Shapefiles:
 
         ``record_no`` counts from 1, deleted records included. ``vertex_count`` and ``bounds``
         describe the stored vertices, and ``attributes`` lists (name, type, text) for each field
-        that the set's own header declares.
+        that the set's own header declares. The shape is given as ``geometry`` and as ``wkb``.
         """
-        if self.checked is None:
-            records = decode_each(self.files, _decode_set, self._carried, _RECORD_COLUMNS)
-        else:
-            runs = self.checked.select(*self.files.columns, F.inline("runs"))
-            volume = runs.selectExpr("coalesce(sum(stop - start), 0)").first()[0]
-            tasks = max(runs.sparkSession.sparkContext.defaultParallelism, volume // _TASK_BYTES)
-            runs = runs.repartition(tasks)
-            records = decode_each(runs, _decode_run, self._carried, _RECORD_COLUMNS)
-        return records.withColumn("attributes", F.expr(_DECODED_ATTRIBUTES)).drop("is_utf8")
+        records = self.decoded.where("status IS NULL").drop(*_REPORT)
+        columns = {"attributes": F.expr(_DECODED_ATTRIBUTES), "geometry": from_wkb("wkb")}
+        return records.withColumns(columns).drop("is_utf8")
 
     def layer(self) -> DataFrame:
-        """The records with ``geometry`` and one typed column for each field that any set has.
+        """The records with ``geometry`` and one typed column for each field that any set has."""
+        columns = self.field_columns()
+        records = self.records().drop("shape_type", "vertex_count", "bounds", "wkb")
+        return records.withColumns(columns).drop("attributes")
+
+    def field_columns(self) -> dict[str, Column]:
+        """For each field that any set has, its typed value in a row of :meth:`records`.
 
         A field that sets declare with different types gets the type that can hold them all.
         """
@@ -122,13 +140,7 @@ class Shapefiles:
             .agg(F.min("name").alias("name"), F.expr(f"collect_set({FIELD_TYPE_SQL}) AS types"))
             .collect()
         )
-        columns = {name: attribute(name, _widest(types)) for _, name, types in sorted(fields)}
-        records = self.records().withColumns(columns)
-        return records.drop("shape_type", "vertex_count", "bounds", "attributes")
-
-    @property
-    def _carried(self) -> list[str]:
-        return [name for name in self.files.columns if name not in ("shp", "dbf")]
+        return {name: attribute(name, _widest(types)) for _, name, types in sorted(fields)}
 
 
 def attribute_values(records: DataFrame) -> DataFrame:
@@ -159,18 +171,50 @@ def _widest(types: list[str]) -> str:
     return "double" if set(types) == {"bigint", "double"} else "string"
 
 
-def _check(sets: DataFrame, carried: list[str], run_bytes: int) -> DataFrame:
-    findings = to_arrow_schema(T.StructType.fromDDL(_AUDIT_COLUMNS))
-    audit = partial(_audit_set, run_bytes=run_bytes, schema=findings)
-    return decode_each(sets, audit, carried, _AUDIT_COLUMNS)
+def _find_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The locations of each set's files, and what its sidecars say."""
+    endings = {name: f"'%.{name}'" for name in ("shp", "shx", "dbf", "prj")}
+    locations = (
+        F.expr(f"min(file_path) FILTER (WHERE file_path ILIKE ANY ({ending})) AS {name}")
+        for name, ending in (endings | {"cpg": "'%.cpg', '%.cst'"}).items()
+    )
+    read = F.arrow_udf(_read_sidecars, T.StringType())
+    return (
+        read_files(spark, folder)
+        .groupBy(F.regexp_replace("file_path", r"\.[^./]*$", "").alias("base_path"))
+        .agg(*locations)
+        .where("shp IS NOT NULL OR dbf IS NOT NULL")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .withColumns({"cpg": read("cpg"), "prj": read("prj")})
+        .selectExpr("* EXCEPT (cpg)", _IS_UTF8)
+    )
+
+
+def _decode(sets: DataFrame, carried: Sequence[str], with_records: bool = True) -> DataFrame:
+    schema = to_arrow_schema(T.StructType.fromDDL(_DECODED_COLUMNS))
+
+    def decode(row: dict) -> Iterator[list[pa.Array]]:
+        for part in _read_set(row, with_records):
+            size = len(next(iter(part.values())))
+            yield [pa.array(part.get(f.name, pa.nulls(size, f.type)), f.type) for f in schema]
+
+    return decode_each(sets, decode, [*carried, "is_utf8"], _DECODED_COLUMNS)
+
+
+def _reports(decoded: DataFrame) -> DataFrame:
+    return decoded.where("status IS NOT NULL").drop("is_utf8", *_RECORD)
 
 
 def _read_sidecars(locations: pa.Array) -> pa.Array:
-    def read(location: str) -> str:
-        with _open(location) as file:
-            return file.read().decode("latin-1")
+    contents = map(_read_whole, locations.to_pylist())
+    return pa.array([content and content.decode("latin-1") for content in contents], pa.string())
+
 
-    return pa.array([path and read(path) for path in locations.to_pylist()], pa.string())
+def _read_whole(location: str | None) -> bytes | None:
+    if location is None:
+        return None
+    with _open(location) as file:
+        return file.read()
 
 
 def _open(source: bytes | str) -> pa.NativeFile:
@@ -180,61 +224,46 @@ def _open(source: bytes | str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-@contextmanager
-def _opened(row: dict) -> Iterator[tuple[pa.NativeFile, pa.NativeFile]]:
-    if row["shp"] is None or row["dbf"] is None:
-        raise BrokenSet("missing_file")
-    with _open(row["shp"]) as shp, _open(row["dbf"]) as dbf:
-        yield shp, dbf
-
-
-def _header(row: dict, dbf: pa.NativeFile, shape_count: int | None = None) -> TableHeader:
-    header = TableHeader.read(dbf, "utf-8" if row["is_utf8"] else "latin-1")
-    if shape_count not in (None, header.record_count):
-        raise BrokenSet("count_mismatch")
-    return header
+def _cut(run_bytes: int, row: dict) -> Iterator[list[pa.Array]]:
+    """A set's runs, or one null if none can be found, each beside the set's number of records."""
+    try:
+        with _open(row["shp"] or b"") as shp:
+            runs = cut_runs(shp, run_bytes, _read_whole(row["shx"]))
+    except BrokenSet:
+        runs = []
+    total = sum(run.records for run in runs)
+    fields = pa.struct(dict.fromkeys(Run._fields, pa.int64()))
+    yield [pa.array(runs or [None], fields), pa.repeat(total, len(runs) or 1)]
 
 
-def _audit_set(row: dict, run_bytes: int, schema: pa.Schema) -> Iterator[list[pa.Array]]:
+def _read_set(row: dict, with_records: bool) -> Iterator[dict]:
+    """The columns of the records in a set, or in one ``run`` of it, and then those of a report."""
     try:
-        with _opened(row) as (shp, dbf):
-            runs, is_null = [], []
-            for run in read_runs(shp, run_bytes):
-                runs.append((run.start, run.stop, run.first_record))
-                is_null.append(run.shape_type == 0)
-            header = _header(row, dbf, sum(map(len, is_null)))
-            counts = np.zeros(len(_COUNTS), int)
-            for (_, _, first_record), null in zip(runs, is_null):
-                live, _ = header.records(dbf, first_record, len(null))
-                counts += len(live), np.count_nonzero(~live), np.count_nonzero(live & null)
-        report = dict(zip(_COUNTS, counts), status="ok", fields=header.fields, runs=runs)
+        if row["shp"] is None or row["dbf"] is None:
+            raise BrokenSet("missing_file")
+        with _open(row["shp"]) as shp, _open(row["dbf"]) as dbf:
+            runs = [Run(**row["run"])] if row.get("run") else cut_runs(shp, RUN_BYTES)
+            total = row["total"] if row.get("run") else sum(run.records for run in runs)
+            shapes = [read_run(shp, run) for run in runs]
+            header = TableHeader.read(dbf, "utf-8" if row["is_utf8"] else "latin-1")
+            if header.record_count != total:
+                raise BrokenSet("count_mismatch")
+            counts = np.zeros((len(_COUNTS), 1), np.int32)
+            for run, (shape_type, stored) in zip(runs, shapes):
+                live, fields = header.records(dbf, run.first_record, run.records)
+                counts[:, 0] += len(live), (~live).sum(), (live & (shape_type == 0)).sum()
+                if with_records:
+                    described = _shape_columns(run, shape_type, stored)
+                    columns = {name: column.filter(live) for name, column in described}
+                    yield columns | {"attributes": header.attributes(fields[live])}
+        yield dict(zip(_COUNTS, counts), status=["ok"], fields=[header.fields])
     except BrokenSet as reason:
-        report = {"status": str(reason)}
-    yield pa.RecordBatch.from_pylist([report], schema).columns
-
-
-def _decode_set(row: dict) -> Iterator[list[pa.Array]]:
-    with suppress(BrokenSet), _opened(row) as (shp, dbf):
-        runs = list(read_runs(shp, RUN_BYTES))
-        header = _header(row, dbf, sum(len(run.shape_type) for run in runs))
-        for run in runs:
-            yield _record_columns(run, header, dbf)
-
-
-def _decode_run(row: dict) -> Iterator[list[pa.Array]]:
-    with _opened(row) as (shp, dbf):
-        run = read_run(shp, row["start"], row["stop"], row["first_record"])
-        yield _record_columns(run, _header(row, dbf), dbf)
-
-
-def _record_columns(run: Run, header: TableHeader, dbf: pa.NativeFile) -> list[pa.Array]:
-    live, fields = header.records(dbf, run.first_record, len(run.shape_type))
-    record_no = run.first_record + 1 + np.arange(len(live))
-    numbers = record_no, run.shape_type, np.diff(run.stored.shape_positions())
-    _, bounds, _ = run.stored.to_arrow().flatten()
-    return [
-        *(pa.array(column[live], pa.int32()) for column in numbers),
-        bounds.filter(live),
-        assemble(run.stored).to_arrow().filter(live),
-        header.attributes(fields[live]),
-    ]
+        yield {"status": [str(reason)]}
+
+
+def _shape_columns(run: Run, shape_type: np.ndarray, stored: Shapes) -> Iterator[tuple]:
+    yield "record_no", pa.array(run.first_record + 1 + np.arange(run.records))
+    yield "shape_type", pa.array(shape_type)
+    yield "vertex_count", pa.array(np.diff(stored.shape_positions()))
+    yield "bounds", stored.to_arrow().flatten()[1]
+    yield "wkb", wkb.encode(assemble(stored))

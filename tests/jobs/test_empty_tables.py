@@ -1,8 +1,21 @@
 """Jobs whose result has a fixed shape must keep it when there is no input."""
 
+import base64
+
 import pytest
 
-from quadrille.jobs import census, country_maps, layers, numbered_joins, pickups, sites
+from quadrille.jobs import (
+    census,
+    country_files,
+    country_maps,
+    layers,
+    numbered_joins,
+    pickups,
+    rasters,
+    shapefiles,
+    sites,
+    volunteer_map,
+)
 from quadrille.jobs.inputs import SCHEMAS
 from tests.support.results import assert_same, read_png, rows
 
@@ -31,6 +44,30 @@ def test_maps_are_blank(spark, empty, tmp_path):
     assert read_png(tmp_path / "map.png") == ((1000, 1000), {})
 
 
+def test_a_blank_map_is_still_given_as_text(spark, empty, tmp_path):
+    assert country_maps.sql_density_map(spark, empty, tmp_path / "map.png").isEmpty()
+    ((text,),) = rows(spark.table("density_image_text"))
+    assert base64.b64decode(text) == (tmp_path / "map.png").read_bytes()
+    assert read_png(tmp_path / "map.png") == ((256, 256), {})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        country_files.balanced_zone_join,
+        pickups.balanced_zones,
+        rasters.geotiff_ingest,
+        rasters.raster_stack_bands,
+        shapefiles.district_profile,
+        shapefiles.routes_cross_districts,
+        shapefiles.shapefile_ingest,
+        volunteer_map.geoparquet_window_scan,
+    ],
+)
+def test_a_job_can_run_again_with_the_same_output(spark, empty, tmp_path, job):
+    assert [job(spark, empty, tmp_path / "output").count() for _ in range(2)] == [0, 0]
+
+
 def test_a_missing_input_is_named(spark):
     with pytest.raises(ValueError, match="'rectangles'"):
         country_maps.heat_map(spark, {"points": "points.csv"})

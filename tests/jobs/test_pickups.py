@@ -154,3 +154,12 @@ def test_colocation_from_a_shapefile_and_a_csv_file(spark, tmp_path):
     pixels = rows(pickups.colocation_map(spark, source, tmp_path / "map.png"))
     assert sum(row[2] for row in pixels) == 2 * 16
     assert bounds_of([row[:2] for row in pixels]) == (0, 0, 999, 999)
+
+
+def test_density_pyramid_worked_by_hand(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("90.0001,0.0001\n90.0001,0.0001\n90.0005,0.0001\n")
+    found = pickups.density_pyramid(spark, {"trips": tmp_path / "trips.csv"})
+    # All lie just east of three quarters of the world, in the last pixel row above the equator.
+    # A pixel is 0.00034 degrees wide at zoom 12, so only there does the third get its own.
+    shared = [(zoom, 3 * 2 ** (zoom - 2), 2 ** (zoom - 1) - 1, 0, 255, 3) for zoom in range(6, 12)]
+    assert_same(found, [*shared, (12, 3072, 2047, 0, 255, 2), (12, 3072, 2047, 1, 255, 1)])

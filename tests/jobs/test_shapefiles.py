@@ -14,6 +14,13 @@ def _key(record):
     return record["base_path"], record["record_no"]
 
 
+def _date(text):
+    try:
+        return datetime.date.fromisoformat(text or "")
+    except ValueError:
+        return None
+
+
 def _statuses(folder):
     sets = tables.table(folder, "shape_files")
     return {row["base_path"]: shapefiles.read_set(row) for row in sets}
@@ -36,23 +43,18 @@ def test_shapefile_ingest(spark, folder, tmp_path):
     ]
     result = rows(jobs.shapefile_ingest(spark, folder, tmp_path / "skipped"))
     assert_same([(*row[:-1], parse_wkb(row[-1])) for row in result], expected)
-    assert spark.table(jobs.LAYER_VIEW).count() == len(expected)
+    fields = [(r.text("NAME"), tables.number(r.text("POP"))) for r in shapefiles.records(folder)]
+    assert_same(spark.sql("SELECT NAME, POP FROM shapefile_layer"), fields)
     skipped = [(path, status) for path, (status, _) in _statuses(folder).items() if status != "ok"]
     assert_same(spark.read.csv(str(tmp_path / "skipped"), header=True), skipped)
 
 
 def test_shapefile_attributes(spark, folder):
-    def date(text):
-        try:
-            return datetime.date.fromisoformat(text)
-        except ValueError:
-            return None
-
     def values(letter, text):
         flag = {"T": True, "Y": True, "F": False, "N": False}.get(text.upper())
         yield None if letter in "NFDL" else text or None
         yield tables.number(text) if letter in "NF" else None
-        yield date(text) if letter == "D" else None
+        yield _date(text) if letter == "D" else None
         yield flag if letter == "L" else None
 
     expected = [
@@ -89,6 +91,40 @@ def test_routes_cross_districts(spark, folder):
     assert_same(jobs.routes_cross_districts(spark, folder), expected)
 
 
+def test_district_profile(spark, folder):
+    reader = spark._jvm.org.locationtech.jts.io.WKBReader()
+    places, routes = (
+        [(r, bounds_of(r.vertices), reader.read(write_wkb(r.shape))) for r in records if r.vertices]
+        for records in (shapefiles.records(folder, name) for name in ("places", "routes"))
+    )
+
+    def matching(district, predicate, others):
+        if not district.vertices:
+            return []
+        a = bounds_of(district.vertices)
+        holds = getattr(reader.read(write_wkb(district.shape)), predicate)
+        return [
+            record
+            for record, b, shape in others
+            if a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3] and holds(shape)
+        ]
+
+    def greatest(values):
+        return max((value for value in values if value is not None), default=None)
+
+    expected = []
+    for district in shapefiles.records(folder, "districts"):
+        inside = matching(district, "contains", places)
+        meeting = matching(district, "intersects", routes)
+        population = tables.number(district.text("POP"))
+        own = *_key(district), district.id, district.text("NAME"), population
+        staffed = sum(place.text("STAFFED") in ("T", "t", "Y", "y") for place in inside)
+        surveyed = greatest(_date(place.text("SURVEYED")) for place in inside)
+        speed = greatest(tables.number(route.text("SPEED")) for route in meeting)
+        expected.append((*own, len(inside), staffed, surveyed, len(meeting), speed))
+    assert_same(jobs.district_profile(spark, folder), expected)
+
+
 def test_points_to_districts(spark, folder):
     points = tables.csv_points(folder)
     keys = list(points)

@@ -1,6 +1,7 @@
 """GeoTIFF files that the tests write themselves; the damage to them is deliberate."""
 
 import random
+import struct
 from itertools import product
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from quadrille.functions import raster
+from quadrille.jobs.inputs import Files
 from quadrille.kernels import tiff
 from quadrille.operators import rasters
 from quadrille.sources import geotiff
@@ -54,6 +56,15 @@ def test_inventory(spark):
     assert rows(geotiff.read_headers(folder).select("name")) == [("ok",)]
 
 
+def test_another_compression_is_reported_as_unsupported(spark, tmp_path, caplog):
+    plain, packed = (struct.pack("<HHIH", 259, 3, 1, method) for method in (1, 32773))
+    (tmp_path / "plain.tif").write_bytes(tiff_file(CELLS))
+    (tmp_path / "packed.tif").write_bytes(tiff_file(CELLS).replace(plain, packed))
+    found = geotiff.inventory(Files(spark, {"rasters": tmp_path}).raster_files())
+    assert_same(found.select("status"), [("ok",), ("unsupported",)])
+    assert "packed.tif" in caplog.text and "plain.tif" not in caplog.text
+
+
 def test_tiles_cover_each_cell_once_and_hide_missing_values(spark):
     cells = CELLS.astype("float32")
     cells[0, 0, :2] = np.nan, -9999.9

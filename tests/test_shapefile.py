@@ -2,9 +2,13 @@
 
 import datetime
 import struct
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
+from quadrille.jobs.inputs import Files
+from quadrille.kernels.shapefile import cut_runs
 from quadrille.sources.shapefile import Shapefiles, single_polygons
 from tests.support.results import assert_same, rows
 from tests.support.shapefiles import dbf_file, shp_file, shp_record, write_folder
@@ -119,3 +123,26 @@ def test_a_file_in_a_folder_is_read_in_runs_by_several_tasks(spark, tmp_path, ru
     assert_same([row[:3] for row in layer], [(k, k, k) for k in range(1, 101) if k != 50])
     assert len({row[3] for row in layer}) > 1
     assert rows(found.skipped().select("status")) == [("bad_shp",)]
+
+
+@pytest.mark.parametrize("index_of", [range(100), range(99), range(99, -1, -1)])
+def test_runs_are_cut_by_the_index_only_if_it_fits(index_of):
+    records = [shp_record(3, [[(k, 0)] * (2 + k % 7)]) for k in range(100)]
+    shx = bytes(100) + b"".join(struct.pack(">ii", 0, len(records[k]) // 2) for k in index_of)
+    shp = Mock(wraps=pa.BufferReader(shp_file(records)))
+    runs = cut_runs(shp, 1000, shx)
+    bytes_read = sum(call.args[0] for call in shp.read_at.call_args_list)
+    assert (bytes_read < 200) == (index_of == range(100))
+    assert runs == cut_runs(shp, 1000) and sum(run.records for run in runs) == 100
+
+
+def test_a_job_names_broken_sets_and_refuses_projected_landmarks(spark, tmp_path, caplog):
+    degrees = 'GEOGCS["WGS 84",DATUM["WGS_1984"],UNIT["Degree",0.0174532925199433]]'
+    files = {"shp": shp_file([ONE_POINT]), "dbf": dbf_file([], [[]]), "prj": degrees}
+    write_folder(tmp_path, [{**files, "base_path": "a"}, {**files, "base_path": "b", "dbf": None}])
+    inputs = Files(spark, {"city_landmarks": tmp_path, "pointlm": tmp_path})
+    assert inputs.layer("city_landmarks").count() == 1 and "/b: missing_file" in caplog.text
+    (tmp_path / "a.prj").write_text(f'PROJCS["Pseudo-Mercator",{degrees},UNIT["Meter",1]]')
+    assert inputs.layer("pointlm").count() == 1
+    with pytest.raises(ValueError, match="not in degrees"):
+        inputs.layer("city_landmarks")
