@@ -33,15 +33,16 @@ def ripley_curve(
     steps: int = 10,
 ) -> DataFrame:
     """Exact pair counts and L for each group of sites, from one join at the largest distance."""
-    event_count, extent = measure_points(events)
+    places = _places(events)
+    event_count, extent = measure_points(places, weight="events")
     radii = _radii(extent, reach, steps)
     # Pairs are counted under the site's position, which is cheaper to hash than its group.
     sites = materialize(sites.groupBy(*by, "x", "y").agg(F.count("*").alias("sites")))
     rings = (
-        points_in_discs(events.select("x", "y"), sites.select("x", "y").distinct(), radii[-1])
+        points_in_discs(use_all_cores(places), sites.select("x", "y").distinct(), radii[-1])
         .selectExpr("centre_x AS x", "centre_y AS y", _first_step(radii))
         .groupBy("x", "y", "first_step")
-        .count()
+        .agg(F.sum("events").alias("count"))
     )
     # Each site adds one more row, which counts it and keeps groups without pairs.
     return (
@@ -74,7 +75,7 @@ def estimate_ripley_curve(
     count is within ``tolerance``, and ends up as all events if nothing less will do.
     """
     sites = materialize(sites.select("x", "y"))
-    places = materialize(events.groupBy("x", "y").agg(F.count("*").alias("events")))
+    places = _places(events)
     site_count, (event_count, extent) = sites.count(), measure_points(places, weight="events")
     radii = _radii(extent, reach, steps)
     pairs, unsettled, quota = [0] * steps, steps, max(1, event_count // sample_size)
@@ -94,6 +95,11 @@ def estimate_ripley_curve(
     )
 
 
+def _places(events: DataFrame) -> DataFrame:
+    """The number of ``events`` at each position, so that a pile of them is tested once."""
+    return materialize(events.groupBy("x", "y").agg(F.count("*").alias("events")))
+
+
 def _sampled_pairs(
     sites: DataFrame, places: DataFrame, radii: list[float], quota: int
 ) -> DataFrame:

@@ -1,105 +1,99 @@
 """Repeatable k-means over points with ``x`` and ``y``."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
 from quadrille.operators.extents import Extent, measure_points
+from quadrille.plans.stages import materialize, use_all_cores
 
-_SUMMARY_CELLS_PER_SEED = 32
-_SUMMARY_ITERATIONS = 50
-_FIXED_POINT_STEPS = 2**48
+_FIXED_POINT_STEPS = 2**58
 
 Centre = tuple[float, float]
 
 
-def hot_spots(points: DataFrame, per_side: int = 4, passes: int = 1) -> DataFrame:
+def hot_spots(points: DataFrame, per_side: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Summarise points by ``per_side`` squared centres, or by each position if there are fewer.
 
     The result has ``spot_id``, ``x``, ``y``, ``point_count`` and ``squared_error``. The centres
-    start as the means of a ``per_side`` by ``per_side`` grid, and no later step raises the error:
-    they settle on a small summary of the points and are then moved in ``passes`` full passes.
+    start as the means of a ``per_side`` by ``per_side`` grid, and no later step raises the error.
+    Each pass over the weighted positions moves them to their points' means, and splits the worst
+    groups while centres are missing, until a pass gains less than the share ``tolerance``.
     """
-    points = points.select("x", "y").persist()
-    try:
-        count, extent = measure_points(points)
-        centres = [(0.0, 0.0)]
-        if count:
-            centres = _settle_on_summary(points, extent, per_side)
-            centres = _refine(points, extent, centres, per_side**2, passes)
-    finally:
-        points.unpersist()
+    places = materialize(points.groupBy("x", "y").agg(F.count("*").alias("weight")))
+    count, extent = measure_points(places, "weight")
+    centres = _fit(use_all_cores(places), extent, per_side, tolerance) if count else [(0.0, 0.0)]
     xs, ys = (F.element_at(F.lit(list(axis)), F.col("spot_id")) for axis in zip(*centres))
     return (
-        _nearest(points, centres)
+        _nearest(places, centres)
         .groupBy("spot_id")
-        .agg(F.count("*").alias("point_count"), F.sum("error").alias("squared_error"))
+        .agg(F.expr("sum(weight) AS point_count"), F.expr("sum(weight * error) AS squared_error"))
         .select("spot_id", xs.alias("x"), ys.alias("y"), "point_count", "squared_error")
     )
 
 
-def _nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the nearest centre's ``spot_id``, the lower one on a tie, and the squared ``error``."""
-    offsets = [(f"(x - {double(x)})", f"(y - {double(y)})") for x, y in centres]
-    errors = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
-    return (
-        points.selectExpr("x", "y", f"array({errors}) AS errors")
-        .selectExpr("*", "array_min(errors) AS error")
-        .selectExpr("x", "y", "error", "int(array_position(errors, error)) AS spot_id")
-    )
-
-
-def _means(extent: Extent) -> list[Column]:
-    """Mean x and y, summed as integers so that the order of the rows cannot change them."""
-    unit = double(extent.longer_side / _FIXED_POINT_STEPS or 1)
-
-    def mean(axis: str, origin: str) -> Column:
-        total = f"sum(CAST(bigint(({axis} - {origin}) / {unit}) AS decimal(18, 0)))"
-        inexact = f"{origin} + double({total}) / count(*) * {unit}"
-        return F.expr(f"IF(min({axis}) = max({axis}), min({axis}), {inexact}) AS {axis}")
-
-    return [mean("x", double(extent.xmin)), mean("y", double(extent.ymin))]
+def _fit(places: DataFrame, extent: Extent, per_side: int, tolerance: float) -> list[Centre]:
+    def cell(axis: str, low: float, high: float) -> Column:
+        index = F.floor((F.col(axis) - low) * per_side / (high - low or 1))
+        return F.least(index, F.lit(per_side - 1))
+
+    side, wanted = extent.longer_side, per_side**2
+    means = _mean("x", extent.xmin, side), _mean("y", extent.ymin, side)
+    cells = places.groupBy(cell("x", extent.xmin, extent.xmax), cell("y", extent.ymin, extent.ymax))
+    centres = sorted({(group.x, group.y) for group in cells.agg(*means).collect()})
+    findings = [
+        *means,
+        _mean("error", 0, 2 * side**2),
+        F.sum("weight").alias("weight"),
+        F.max(F.struct("error", "x", "y")).alias("farthest"),
+    ]
+    previous, is_settled = math.inf, False
+    while True:
+        groups = _nearest(places, centres).groupBy("spot_id").agg(*findings).collect()
+        error = math.fsum(group.weight * group.error for group in groups)
+        is_settled |= error >= previous * (1 - tolerance * (len(groups) == wanted))
+        improved = _completed(groups, centres, wanted) if is_settled else _moved(groups, wanted)
+        if is_settled and improved == centres:
+            return centres
+        centres, previous = improved, error
 
 
-def _summary(points: DataFrame, extent: Extent, cells: int) -> list[np.ndarray]:
-    """Column, row, weight and mean x and y of each occupied cell of a ``cells``-wide grid."""
+def _moved(groups: list[Row], wanted: int) -> list[Centre]:
+    """The groups' means, and beside those of the worst groups a second centre."""
+    centres = {(group.x, group.y) for group in groups}
+    groups = sorted(groups, key=lambda group: (-group.weight * group.error, group.spot_id))
+    for group in groups[: wanted - len(centres)]:
+        dx, dy = group.farthest.x - group.x, group.farthest.y - group.y
+        if (dx or dy) and 2 * group.weight * group.error >= groups[0].weight * groups[0].error:
+            step = min(math.sqrt(group.error) / math.hypot(dx, dy), 1)
+            centres.add((group.x + step * dx, group.y + step * dy))
+    return sorted(centres)
 
-    def index(axis: str, low: float, high: float) -> Column:
-        return F.least(F.floor((F.col(axis) - low) * cells / (high - low or 1)), F.lit(cells - 1))
 
-    column, row = index("x", extent.xmin, extent.xmax), index("y", extent.ymin, extent.ymax)
-    grouped = points.groupBy(column.alias("column"), row.alias("row"))
-    summary = grouped.agg(F.count("*"), *_means(extent)).toArrow()
-    return list(map(np.array, summary.sort_by("row").sort_by("column").columns))
+def _completed(groups: list[Row], centres: list[Centre], wanted: int) -> list[Centre]:
+    """The centres that are in use, and the worst-served points in place of the others."""
+    used = {centres[group.spot_id - 1] for group in groups}
+    outliers = sorted((g.farthest for g in groups if g.farthest.error > 0), reverse=True)
+    return sorted(used | {(point.x, point.y) for point in outliers[: wanted - len(used)]})
 
 
-def _settle_on_summary(points: DataFrame, extent: Extent, per_side: int) -> list[Centre]:
-    """Lloyd's algorithm on a summary whose size does not depend on the number of points."""
-    column, row, weight, x, y = _summary(points, extent, per_side * _SUMMARY_CELLS_PER_SEED)
-    owner = column // _SUMMARY_CELLS_PER_SEED * per_side + row // _SUMMARY_CELLS_PER_SEED
-    for _ in range(_SUMMARY_ITERATIONS):
-        owner = np.unique(owner, return_inverse=True)[1]
-        cx, cy = (np.bincount(owner, weight * v) / np.bincount(owner, weight) for v in (x, y))
-        errors = (x[:, None] - cx) ** 2 + (y[:, None] - cy) ** 2
-        previous, owner = owner, errors.argmin(axis=1)
-        if len(cx) < per_side**2:
-            owner[(weight * errors.min(axis=1)).argmax()] = len(cx)
-        if (owner == previous).all():
-            break
-    return sorted(set(zip(cx.tolist(), cy.tolist())))
+def _nearest(places: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the nearest centre's ``spot_id``, the lower one on a tie, and the squared ``error``."""
+    offsets = [(f"(x - {double(x)})", f"(y - {double(y)})") for x, y in centres]
+    errors = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
+    return (
+        places.selectExpr("*", f"array({errors}) AS errors")
+        .selectExpr("*", "array_min(errors) AS error")
+        .selectExpr("* EXCEPT (errors)", "int(array_position(errors, error)) AS spot_id")
+    )
 
 
-def _refine(
-    points: DataFrame, extent: Extent, centres: list[Centre], wanted: int, passes: int
-) -> list[Centre]:
-    """Move centres to their points' means, and replace unused ones by the worst-served points."""
-    findings = [*_means(extent), F.max(F.struct("error", "x", "y")).alias("farthest")]
-    while True:
-        groups = _nearest(points, centres).groupBy("spot_id").agg(*findings).collect()
-        kept = {(g.x, g.y) if passes else centres[g.spot_id - 1] for g in groups}
-        outliers = sorted((g.farthest for g in groups if g.farthest.error > 0), reverse=True)
-        improved = sorted(kept | {(p.x, p.y) for p in outliers[: wanted - len(kept)]})
-        if improved == centres:
-            return centres
-        centres, passes = improved, max(0, passes - 1)
+def _mean(value: str, least: float, span: float) -> Column:
+    """A weighted mean, summed as integers so that the order of the rows cannot change it."""
+    origin, unit = double(least), double(span / _FIXED_POINT_STEPS or 1)
+    steps = f"CAST(bigint(({value} - {origin}) / {unit}) AS decimal(18, 0))"
+    total = f"sum({steps} * CAST(weight AS decimal(15, 0)))"
+    inexact = f"{origin} + double({total}) / sum(weight) * {unit}"
+    return F.expr(f"IF(min({value}) = max({value}), min({value}), {inexact}) AS {value}")

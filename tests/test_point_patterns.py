@@ -72,6 +72,15 @@ def test_hot_spots_are_good_and_repeatable(spark, positions):
     assert_same(again.select("spot_id", "x", "y"), [spot[:3] for spot in spots])
 
 
+def test_a_far_stray_point_hardly_changes_the_hot_spots(spark):
+    towns = np.random.default_rng(0).uniform(-20, 20, (30, 2))
+    city = [(x + towns[n % 30][0], y + towns[n % 30][1]) for n, (x, y) in enumerate(cloud(3000, 3))]
+    alone = rows(hot_spots(points_of(spark, city)))
+    disturbed = rows(hot_spots(points_of(spark, [*city, (1e7, 1e6)])))
+    assert sum(spot[4] for spot in disturbed) < 1.25 * sum(spot[4] for spot in alone)
+    assert len(disturbed) == 16 and max(spot[3] for spot in disturbed) < len(city) / 5
+
+
 @awkward_points
 def test_balanced_zones(spark, positions):
     points = points_of(spark, positions)
