@@ -23,19 +23,21 @@ def balanced_join(
     side make billions of pairs. Here each side of such a key is cut into slices, and every
     left slice meets every right slice under a key of its own. The join is an inner one; it may
     be a left one if the right keys are unique.
+
+    The left side may be a stream. Any of its keys can turn hot, so all of them are sliced.
     """
-    if left.isStreaming or right.isStreaming:
-        return left.join(right, keys, how)
+    if left.isStreaming:
+        slices = Limits.of(left.sparkSession).stream_slices
+        left = left.withColumn("_slice", salt(left, slices))
+        right = right.withColumn("_slice", F.explode(F.expr(f"sequence(0L, {slices - 1})")))
+        return _join_slices(left, right, keys, ["_slice"], how)
     hot = materialize(_hot_keys(left, right, keys))
     if not (hot_count := hot.count()):
         return left.join(right, keys, how)
     hot = broadcast_if_few(hot, hot_count)
     left = _sliced(left, hot, keys, own="_left", other="_right")
     right = _sliced(right, hot, keys, own="_right", other="_left")
-    # A stated partition count keeps adaptive execution from merging the small slices again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(tasks, *keys, *SLICE_COLUMNS) for side in (left, right))
-    return left.join(right, keys + SLICE_COLUMNS, how).drop(*SLICE_COLUMNS)
+    return _join_slices(left, right, keys, SLICE_COLUMNS, how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -59,6 +61,15 @@ def salt(frame: DataFrame, buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(buckets))
 
 
+def _join_slices(
+    left: DataFrame, right: DataFrame, keys: list[str], slices: list[str], how: str
+) -> DataFrame:
+    # A stated partition count keeps adaptive execution from merging the small slices again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *keys, *slices) for side in (left, right))
+    return left.join(right, keys + slices, how).drop(*slices)
+
+
 def _fits_broadcast(narrow: DataFrame, rows: int) -> bool:
     return rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
 

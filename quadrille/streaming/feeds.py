@@ -1,13 +1,14 @@
 """Streams of points, rasters and shapefiles, each feeding a stored table.
 
 Every feed keeps its table and its progress under one folder. Started again on that folder, it
-carries on where it stopped and neither loses nor doubles rows.
+carries on where it stopped and neither loses nor doubles rows. Its state is kept on disk, in
+RocksDB, unless the session names another state store.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,23 +19,38 @@ from quadrille.operators.rasters import band_statistics
 from quadrille.sources import geotiff
 from quadrille.streaming.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A streaming query that has not been started, and a way to read what it has stored."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     table: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.table()
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer, settings = self.writer.trigger(**trigger), self.spark.conf
+        if settings.get(_STATE_STORE, None) is not None:
+            return writer.start()
+        # A query copies the session's settings when it starts.
+        settings.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_STATE_STORE)
+
 
 def density_map(points: DataFrame, canvas: Canvas, folder: str) -> Feed:
     """The number of points in each pixel. The state has at most one row per pixel."""
@@ -99,4 +115,4 @@ def upserts(
         .outputMode("update")
         .foreachBatch(lambda batch, batch_id: table.upsert(per_batch(batch), batch_id))
     )
-    return Feed(writer, lambda: table.read(rows.sparkSession))
+    return Feed(rows.sparkSession, writer, lambda: table.read(rows.sparkSession))

@@ -76,3 +76,19 @@ def test_resumes_after_a_stop_and_after_a_crash(spark, folder, tmp_path, job, ta
     for record in (output / "progress" / "commits").glob("*1*"):
         record.unlink()
     assert_same(job(spark, str(source), output), expected(folder), tolerance=1e-7)
+
+
+def test_hours_resume_with_a_hot_position_and_no_broadcast(spark, folder, tmp_path, set_limits):
+    set_limits(broadcast_bytes=0)
+    rank = tables.pickups_in_landmarks(folder)[0][0]
+    trips = pq.read_table(f"{folder}/trips.parquet")
+    for axis in ("lon", "lat"):
+        moved = [rank[axis] if n % 3 == 0 else v for n, v in enumerate(trips[axis].to_pylist())]
+        trips = trips.drop_columns(axis).append_column(axis, [moved])
+    (tmp_path / "trips.parquet").mkdir()
+    shutil.copy(f"{folder}/city_landmarks.parquet", tmp_path)
+    for piece in range(2):
+        pq.write_table(trips[piece::2], tmp_path / "trips.parquet" / f"{piece}.parquet")
+        hours = streams.stream_landmark_hours(spark, str(tmp_path), tmp_path / "output")
+    assert_same(hours, _landmark_hours(str(tmp_path)))
+    assert any((tmp_path / "output").rglob("*.zip")), "the state should be kept by RocksDB"

@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from quadrille.plans.skew import balanced_join
 from quadrille.streaming import feeds
 from quadrille.streaming.keyed_table import KeyedTable
 from tests.support.results import assert_same
@@ -40,3 +41,13 @@ def test_late_visits_count_unless_a_delay_is_set(spark, tmp_path, max_delay, fir
         feed = feeds.hourly_visits(stream, park, "who", "at", str(tmp_path / "feed"), max_delay)
         table = feed.catch_up()
     assert_same(table, [(0, noon, first_hour), (0, next_week, 1)])
+
+
+def test_a_stream_spreads_one_key_over_many_tasks(spark, tmp_path):
+    spark.range(4000).selectExpr("1L AS key", "id").write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema("key long, id long").parquet(str(tmp_path / "inbox"))
+    joined = balanced_join(stream, spark.range(3).toDF("key").hint("merge"), ["key"])
+    placed = joined.selectExpr("id", "spark_partition_id() AS task")
+    stored = feeds.upserts(placed, str(tmp_path / "feed"), ["id"], ["task"]).catch_up()
+    loads = [load for _, load in stored.groupBy("task").count().collect()]
+    assert sum(loads) == 4000 and max(loads) < 2000
