@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.geometry import point, to_wkb, vertex_count, vertices
 from quadrille.functions.projection import to_mercator
-from quadrille.jobs.inputs import Inputs, Source
+from quadrille.jobs.inputs import Inputs, Source, output_path
+from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.operators.extents import Extent
 from quadrille.operators.filters import within_window
-from quadrille.operators.point_join import count_points
-from quadrille.plans.stages import evaluate_once
+from quadrille.operators.layout import group_by_zone
+from quadrille.operators.point_join import count_points, points_in_polygons
+from quadrille.plans.stages import evaluate_once, materialize
 from quadrille.sources import csv
+from quadrille.sources.tables import replace_table
 
 # West, south, east and north of the mainland, in degrees.
 MAINLAND = Extent(-126.790180, 24.863836, -64.630926, 50.0)
@@ -71,3 +74,29 @@ def _described(shapes: DataFrame) -> DataFrame:
         "geometry.bbox.*",
         to_wkb("geometry").alias("geom"),
     )
+
+
+def balanced_zone_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Put the polygons into the balanced zones of the points, and count their points per zone.
+
+    Both layers are written grouped by zone, to ``points`` and ``polygons`` under ``output``.
+    """
+    inputs, folder = Inputs.of(spark, source), output_path(spark, output, "zoned_layers")
+    points, polygons = materialize(inputs.points()), materialize(inputs.polygons())
+    polygons = polygons.withColumnRenamed("line_id", "polygon_id")
+    zones = BalancedZones.fit(points)
+    zoned = {"points": zones.assign(points), "polygons": zones.align(polygons)}
+    for name, layer in zoned.items():
+        grouped = group_by_zone(layer, "zone_id").drop("zone_size")
+        replace_table(grouped, f"{folder}/{name}", partition_by=["zone_id"])
+
+    piles = zoned["points"].groupBy("zone_id", "x", "y").count()
+    counts = (
+        points_in_polygons(piles, polygons)
+        .select("zone_id", "polygon_id", "count")
+        .union(zoned["polygons"].select("zone_id", "polygon_id", F.lit(0)))
+        .groupBy("zone_id", "polygon_id")
+        .agg(F.sum("count").alias("point_count"))
+    )
+    per_zone = zones.table.join(counts, "zone_id", "left").fillna(0, "point_count")
+    return per_zone.selectExpr("zone_id", "polygon_id", "* EXCEPT (zone_id, polygon_id)")

@@ -1,22 +1,39 @@
 """Jobs on the volunteer map's layers: buildings, green areas, roads and points of interest."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.expressions import double
 from quadrille.functions.geometry import kind_name, vertex_count
 from quadrille.functions.measures import centroid
 from quadrille.jobs.inputs import Inputs, Source, output_path
+from quadrille.operators.extents import Extent
+from quadrille.operators.layout import in_zone_order
 from quadrille.operators.spatial_join import distance_join, self_join, spatial_join
 from quadrille.plans.stages import materialize
-from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
+from quadrille.sources.geoparquet import (
+    count_row_groups,
+    read_geoparquet,
+    register_geoparquet,
+    write_geoparquet,
+)
+from quadrille.sql import spatial_sql
 
 ROADSIDE = 50.0
+STUDY_WINDOW = Extent(500_070, 200_210, 520_400, 200_560)
+STORED_VIEW = "stored_layer"
 
 _ATTRIBUTES = ("feature_id", "layer", "fclass", "fullname")
 
+log = logging.getLogger(__name__)
+
 
 def _two(spark: SparkSession, source: Source, *layers: str) -> list[DataFrame]:
-    return [Inputs.of(spark, source).shapes(layer, f"{layer}_id") for layer in layers]
+    inputs = Inputs.of(spark, source)
+    return [inputs.joinable(name).selectExpr(f"id AS {name}_id", "geometry") for name in layers]
 
 
 def _once_each(shapes: DataFrame) -> DataFrame:
@@ -84,3 +101,28 @@ def geoparquet_export(spark: SparkSession, source: Source, output: str | None =
         vertex_count("geometry").alias("vertex_count"),
         "geometry.bbox.*",
     )
+
+
+def geoparquet_window_scan(
+    spark: SparkSession, source: Source, output: str | None = None, window: Extent = STUDY_WINDOW
+) -> DataFrame:
+    """Store the map as GeoParquet in zone order, and read back the shapes that meet a window.
+
+    A layer that is already stored can be given as the input ``stored_layer`` instead. It becomes
+    the view of that name, and the numbers of its stored and skipped row groups are logged.
+    """
+    if isinstance(source, Mapping) and STORED_VIEW in source:
+        folder = str(source[STORED_VIEW])
+    else:
+        folder = output_path(spark, output, "zoned_map")
+        zoned = in_zone_order(materialize(_features(spark, source)))
+        write_geoparquet(zoned, folder, overwrite=True, row_groups_by="zone_id")
+    stored, skipped = count_row_groups(spark, folder, window)
+    log.info("%s has %d row groups, of which the window skips %d", folder, stored, skipped)
+    register_geoparquet(spark, STORED_VIEW, folder)
+    frame = f"ST_PolygonFromEnvelope({', '.join(map(double, window))})"
+    statement = f"""
+        SELECT * EXCEPT (geometry), geometry.bbox.*, ST_Contains({frame}, geometry) AS is_contained
+        FROM {STORED_VIEW}
+        WHERE ST_Intersects({frame}, geometry)"""
+    return spatial_sql(spark, statement)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
+from quadrille.functions.geometry import boxes_meet
+from quadrille.operators.filters import with_shapes
 from quadrille.plans.stages import local_table
 
 _ZONE_COLUMNS = "zone_id int, xmin double, ymin double, xmax double, ymax double, zone_size long"
@@ -57,6 +59,20 @@ class BalancedZones:
         sizes = F.broadcast(self.table.select("zone_id", "zone_size"))
         return points.withColumn("zone_id", F.expr(self.zone_sql)).join(sizes, "zone_id")
 
+    def align(self, layer: DataFrame) -> DataFrame:
+        """A row with ``zone_id`` and ``zone_size`` for each zone that the box of a shape meets.
+
+        Borders count, so a point in a shape always shares a zone with it. Nothing is shuffled.
+        """
+        zones = self.table.agg(F.collect_list(F.struct("*"))).scalar()
+        reached = F.filter("_zones", lambda zone: boxes_meet(zone, "geometry.bbox"))
+        return (
+            with_shapes(layer)
+            .withColumn("_zones", zones)
+            .withColumn("_zones", F.explode(reached))
+            .selectExpr("* EXCEPT (_zones)", "_zones.zone_id", "_zones.zone_size")
+        )
+
 
 class _Block:
     """A rectangle of histogram bins: the bin edges along x and y, and the bins' loads.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import salt
 
@@ -13,6 +14,20 @@ def group_by_zone(rows: DataFrame, zone: str) -> DataFrame:
     return rows.repartition(zone, salt(rows, tasks)).sortWithinPartitions(zone)
 
 
+def in_zone_order(layer: DataFrame, zones: int = 64) -> DataFrame:
+    """Sort a layer by the balanced ``zone_id`` of each box's centre, and then from south to north.
+
+    A large zone is spread over several tasks. Rows without a box have no zone and come first.
+    """
+    centre = {a: F.expr(f"(geometry.bbox.{a}min + geometry.bbox.{a}max) / 2") for a in "xy"}
+    centred = layer.select(F.struct("*").alias("row"), *(c.alias(a) for a, c in centre.items()))
+    zone = BalancedZones.fit(centred.where("x IS NOT NULL"), zones).zone_sql
+    zoned = centred.selectExpr("*", f"IF(x IS NULL, NULL, {zone}) AS zone_id")
+    salted = zoned.withColumn("salt", salt(zoned, 1 << 30))
+    spread = salted.repartitionByRange("zone_id", "y", "salt")
+    return spread.sortWithinPartitions("zone_id", "y").select("row.*", "zone_id")
+
+
 def rebalance(rows: DataFrame, slices: int) -> DataFrame:
     """Deal rows evenly over ``slices`` partitions, whatever they hold, and add ``slice_no``."""
     return rows.repartition(slices).withColumn("slice_no", F.spark_partition_id())

@@ -8,21 +8,32 @@ job has ended, so a retried task never doubles its rows.
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quadrille.functions.geometry import BOX, GEOMETRY, box, boxes_meet, encode_wkb, from_wkb
+from quadrille.functions.geometry import (
+    BOX,
+    GEOMETRY,
+    assemble,
+    box,
+    boxes_meet,
+    encode_wkb,
+    from_wkb,
+)
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import Batches, gathered
-from quadrille.sources.files import locate, qualified
+from quadrille.sources.files import decode_each, locate, qualified
 
 _PART_NAME = re.compile(r"part-([0-9]+)\.parquet")
 _ROW_GROUP_BYTES = 64 << 20
@@ -30,28 +41,38 @@ _RENAMING_THREADS = 16
 
 
 def write_geoparquet(
-    layer: DataFrame, folder: str, *, crs: dict | None = None, overwrite: bool = False
+    layer: DataFrame,
+    folder: str,
+    *,
+    crs: dict | None = None,
+    overwrite: bool = False,
+    row_groups_by: str | None = None,
 ) -> int:
     """Write every column of ``layer`` and return the number of rows written.
 
     ``crs`` is the coordinate system as PROJJSON; without it the system is declared unknown.
     With ``overwrite``, the part files of an earlier run are replaced one by one once all new
-    ones are complete. A folder that holds any other file is refused.
+    ones are complete. A folder that holds any other file is refused. A new row group starts
+    wherever the column ``row_groups_by`` changes; that column is not stored.
     """
     shapes = [f.name for f in layer.schema if f.dataType.simpleString() == GEOMETRY.simpleString()]
     if not shapes:
         raise ValueError("GeoParquet needs at least one geometry column")
     location = qualified(layer.sparkSession, folder)
     earlier = _earlier_parts(location, overwrite)
-    schema = _file_schema(layer.schema, shapes, crs)
+    stored = T.StructType([field for field in layer.schema if field.name != row_groups_by])
+    schema, names = _file_schema(stored, shapes, crs), stored.names
 
     def to_stored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = [encode_wkb(batch[n]) if n in shapes else batch[n] for n in batch.schema.names]
+        columns = [encode_wkb(batch[n]) if n in shapes else batch[n] for n in names]
         boxes = [batch[name].flatten()[1] for name in shapes]
         return pa.record_batch(columns + boxes, schema=schema)
 
     def write_partition(batches: Batches) -> Batches:
-        draft, rows = _write_draft(location, schema, map(to_stored, batches))
+        runs = _runs_of_equal(batches, row_groups_by) if row_groups_by else [batches]
+        stored_runs = (map(to_stored, run) for run in runs)
+        groups = (group for run in stored_runs for group in gathered(run, _ROW_GROUP_BYTES))
+        draft, rows = _write_draft(location, schema, groups)
         receipt = {"part": TaskContext.get().partitionId(), "draft": draft, "rows": rows}
         yield pa.RecordBatch.from_pylist([receipt])
 
@@ -70,13 +91,7 @@ def read_geoparquet(
     """
     rows = spark.read.parquet(folder)
     geo = geo_metadata(spark, folder)
-    primary = geo["primary_column"]
-    boxes = {
-        name: about["covering"]["bbox"]["xmin"][0]
-        for name, about in geo["columns"].items()
-        if "covering" in about
-    }
-
+    primary, boxes = geo["primary_column"], _box_columns(geo)
     if window and primary in boxes:
         rows = rows.where(boxes_meet(boxes[primary], box(*window)))
     layer = rows.withColumns({name: from_wkb(name) for name in geo["columns"]})
@@ -85,6 +100,51 @@ def read_geoparquet(
     return layer.drop(*boxes.values())
 
 
+def register_geoparquet(spark: SparkSession, view: str, folder: str) -> None:
+    """Define a view of :func:`read_geoparquet` whose primary shape is named ``geometry``.
+
+    Its box is the stored one, so a spatial predicate in SQL skips the row groups that it rules out.
+    """
+    geo = geo_metadata(spark, folder)
+    primary, boxes = geo["primary_column"], _box_columns(geo)
+    layer = spark.read.parquet(folder).withColumns({n: from_wkb(n) for n in geo["columns"]})
+    if primary in boxes and layer.schema[boxes[primary]].dataType == BOX:
+        # Spark looks into a struct only if it is never null, so rows without a box stay apart.
+        shape, stored = F.col(primary), F.col(boxes[primary])
+        placed = layer.withColumn(primary, assemble(shape.kind, stored, shape.coords))
+        layer = placed.where(stored.xmin.isNotNull()).union(layer.where(stored.xmin.isNull()))
+    layer.drop(*boxes.values()).withColumnRenamed(primary, "geometry").createOrReplaceTempView(view)
+
+
+def count_row_groups(
+    spark: SparkSession, folder: str, window: tuple[float, float, float, float]
+) -> tuple[int, int]:
+    """How many row groups are stored, and how many their statistics rule out for a window."""
+    geo = geo_metadata(spark, folder)
+    paths = [f"{_box_columns(geo).get(geo['primary_column'])}.{bound}" for bound in BOUNDS]
+
+    def is_skipped(group: pq.RowGroupMetaData) -> bool:
+        chunks = map(group.column, range(group.num_columns))
+        columns = {chunk.path_in_schema: chunk.statistics for chunk in chunks}
+        west, south, east, north = bounds = [columns.get(path) for path in paths]
+        if any(bound is None for bound in bounds):
+            return False
+        if not west.has_min_max:
+            return west.null_count == group.num_rows
+        xmin, ymin, xmax, ymax = window
+        return west.min > xmax or south.min > ymax or east.max < xmin or north.max < ymin
+
+    def read_footer(file: dict) -> Iterator[list[pa.Array]]:
+        filesystem, path = locate(file["path"])
+        footer = pq.read_metadata(path, filesystem=filesystem)
+        groups = map(footer.row_group, range(footer.num_row_groups))
+        yield [pa.array(map(is_skipped, groups), pa.bool_())]
+
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    groups = decode_each(files, read_footer, ["path"], "is_skipped boolean")
+    return tuple(groups.selectExpr("count(*)", "count_if(is_skipped)").first())
+
+
 def geo_metadata(spark: SparkSession, folder: str) -> dict:
     """The ``geo`` metadata of a GeoParquet file, or of the first such file in a folder."""
     filesystem, path = locate(qualified(spark, folder))
@@ -94,6 +154,20 @@ def geo_metadata(spark: SparkSession, folder: str) -> dict:
     return json.loads(metadata[b"geo"])
 
 
+def _box_columns(geo: dict) -> dict[str, str]:
+    covered = {name: about for name, about in geo["columns"].items() if "covering" in about}
+    return {name: about["covering"]["bbox"]["xmin"][0] for name, about in covered.items()}
+
+
+def _runs_of_equal(batches: Batches, column: str) -> Iterator[Batches]:
+    def pieces() -> Batches:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    return (run for _, run in groupby(pieces(), lambda piece: piece[column][0].as_py()))
+
+
 def _file_schema(schema: T.StructType, shapes: list[str], crs: dict | None) -> pa.Schema:
     stored = T.StructType()
     for field in schema:
@@ -121,14 +195,14 @@ def _earlier_parts(location: str, overwrite: bool) -> set[int]:
 
 
 def _write_draft(
-    location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    location: str, schema: pa.Schema, row_groups: Iterable[pa.RecordBatch]
 ) -> tuple[str, int]:
     filesystem, folder = locate(location)
     draft, rows = f"{folder}/.draft-{uuid.uuid4().hex}", 0
     writer = pq.ParquetWriter(draft, schema, filesystem)
     try:
         with writer:
-            for row_group in gathered(batches, _ROW_GROUP_BYTES):
+            for row_group in row_groups:
                 writer.write_batch(row_group)
                 rows += len(row_group)
     except BaseException:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrille.jobs import country_files, country_maps, country_sql, layers
-from tests.support import brute_force, tables
+from tests.support import brute_force, tables, zoning
 from tests.support.results import assert_png_shows, assert_same, read_png, rows
 from tests.support.shapes import bounds_of, rectangle, write_wkb
 
@@ -48,6 +48,40 @@ def test_csv_scan(spark, folder):
     assert_same(country_files.csv_scan(spark, folder), expected)
 
 
+def test_the_lines_of_two_files_get_different_ids(spark, tmp_path):
+    files = {name: tmp_path / name for name in ("points", "rectangles")}
+    for path in files.values():
+        path.write_text("1,2\n3,4\n")
+    assert len({row[0] for row in rows(country_files.csv_scan(spark, files))}) == 4
+
+
+def test_balanced_zone_join(spark, folder, tmp_path):
+    found = rows(country_files.balanced_zone_join(spark, folder, tmp_path))
+    points, polygons = tables.csv_points(folder), tables.csv_polygons(folder)
+    zones = {(zone, *described) for zone, _, *described, _ in found}
+    zoning.assert_balanced(sorted(zones), list(points.values()))
+
+    stored = rows(spark.read.parquet(f"{tmp_path}/points").select("line_id", "zone_id"))
+    assert sorted(key for key, _ in stored) == sorted(points)
+    zone_of, keys = list(map(dict(stored).get, points)), list(polygons)
+    covered = tables.covering(points.values(), polygons.values())
+    counts = Counter((zone_of[i], keys[j]) for i, j in covered)
+    expected, boxes = [], {key: shape.bounds for key, shape in polygons.items()}
+    for zone, west, south, east, north, size in zones:
+        own = [at for at, home in zip(points.values(), zone_of) if home == zone]
+        assert len(own) == size and all(west <= x <= east and south <= y <= north for x, y in own)
+        meeting = [
+            key
+            for key, (xmin, ymin, xmax, ymax) in boxes.items()
+            if xmin <= east and west <= xmax and ymin <= north and south <= ymax
+        ]
+        described = west, south, east, north, size
+        expected += [(zone, key, *described, counts[zone, key]) for key in meeting or [None]]
+    assert_same(found, expected)
+    aligned = spark.read.parquet(f"{tmp_path}/polygons").select("zone_id", "polygon_id")
+    assert_same(aligned, [row[:2] for row in expected if row[1] is not None])
+
+
 def test_csv_rectangles(spark, folder):
     def described(numbers):
         if len(numbers) < 4 or None in numbers[:4]:
