@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.geometry import fingerprint
 from quadrille.operators.filters import with_shapes
 from quadrille.operators.spatial_join import self_join
-from quadrille.plans.limits import Limits
+from quadrille.plans.limits import Limits, tasks_for
 from quadrille.plans.skew import look_up
 from quadrille.plans.stages import Batches, materialize
 
@@ -37,28 +37,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     the size of the graph however long its chains are.
     """
     pieces = materialize(_merge_within_partitions(links))
-    labels = pieces.groupBy("node").agg(F.min("label").alias("label"))
+    # No later table is larger, so none needs more tasks, however many the session would start.
+    tasks = tasks_for(links.sparkSession, pieces.count())
+    labels = materialize(pieces.groupBy("node").agg(F.min("label").alias("label")).coalesce(tasks))
     seams = pieces.toDF("node", "a").join(labels.toDF("node", "b"), "node")
-    labels = materialize(_merge_labels(labels, seams, seed=0))
+    labels = materialize(_merge_labels(labels, seams, tasks, seed=0))
     totals = labels.groupBy("label").agg(F.expr("min(node) component"), F.expr("count(*) size"))
-    return look_up(labels, materialize(totals), ["label"]).select("node", "component", "size")
+    labelled = look_up(labels, materialize(totals.coalesce(tasks)), ["label"])
+    return labelled.select("node", "component", "size")
 
 
-def _merge_labels(labels: DataFrame, links: DataFrame, seed: int) -> DataFrame:
+def _merge_labels(labels: DataFrame, links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Relabel the nodes so that labels which are linked, directly or not, become one."""
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links = materialize(ordered.distinct())
+    links = materialize(ordered.distinct().coalesce(tasks))
     if (remaining := links.count()) == 0:
         return labels
     if remaining <= Limits.of(links.sparkSession).task_rows:
         merged = _merge_within_partitions(links.coalesce(1))
     else:
-        merged = _contract(links, seed)
+        merged = _contract(links, tasks, seed)
     renamed = look_up(labels, materialize(merged.toDF("label", "merged")), ["label"], "left")
     return renamed.select("node", F.coalesce("merged", "label").alias("label"))
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
+def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Label a large graph by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
     Every node joins whichever of its neighbours, or itself, hashes lowest. That removes a
@@ -70,7 +73,7 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     for end in "ab":
         links = look_up(links, leaders.toDF(end, "leader"), [end])
         links = links.drop(end).withColumnRenamed("leader", end)
-    return _merge_labels(leaders, links, seed + 1)
+    return _merge_labels(leaders, links, tasks, seed + 1)
 
 
 def _merge_within_partitions(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +24,15 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``, which all executors reach.
 
-    Only a local session may leave that setting out; it then uses a folder in its warehouse.
+    Only a local session may leave that setting out; it then uses Spark's own scratch folder,
+    which Spark removes when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or f"{spark.conf.get(_WAREHOUSE_SETTING)}/checkpoints")
+        context.setCheckpointDir(folder or f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -40,7 +42,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the warehouse that ends in ``name``, for results that were given no place."""
+    """An unused path in the warehouse that ends in ``name``, for results given no place."""
     path = f"{spark.conf.get(_WAREHOUSE_SETTING)}/results/{uuid.uuid4().hex[:12]}/{name}"
     log.info("writing %s", path)
     return path
