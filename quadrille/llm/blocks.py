@@ -130,7 +130,7 @@ class Blocks:
     def finish(
         self, replies: DataFrame, use: Callable[[pa.Table, Columns], pa.Table], columns: str
     ) -> DataFrame:
-        """What ``use`` makes of each block and its answers; these have no columns if it asked nothing."""
+        """What ``use`` makes of each block and the answers to its questions."""
 
         def receive(block: pa.Table, inbox: pa.Table) -> pa.Table:
             return use(block, stacked(map(unpack, inbox.sort_by("sender").to_pylist())))

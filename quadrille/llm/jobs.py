@@ -38,6 +38,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The number of pattern matches of each kind, a digest of them, and all spans as text."""
     docs = id_and_text(_documents(spark, folder))
 
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}')))"
+
     def as_text(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
@@ -46,7 +49,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         .tag(docs)
         .selectExpr(
             "doc_id",
-            *(f"bigint(size(filter(pattern_spans, s -> s.kind = '{k}'))) n_{k}" for k in PATTERN_KINDS),
+            *(f"{count(kind)} AS n_{kind}" for kind in PATTERN_KINDS),
             f"sha2({as_text('pattern_spans')}, 256) AS base_sha256",
             f"{as_text('spans')} AS spans",
         )
@@ -66,7 +69,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses with the 50-byte strings of earlier ones, and a digest of the rest."""
+    """What each document loses to 50-byte repeats of earlier ones, and a digest of the rest."""
     return remove_repeats(id_and_text(read_table(spark, folder, "documents"))).selectExpr(
         "doc_id",
         "n_bytes",
@@ -97,8 +100,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts behind the quality rules, and whether each document passes those of its language."""
-    measured = settle(measure_quality(_documents(spark, folder).select("doc_id", "lang", "text")).drop("text"))
+    """The counts behind the quality rules, and each document's verdict within its language."""
+    docs = _documents(spark, folder).select("doc_id", "lang", "text")
+    measured = settle(measure_quality(docs).drop("text"))
     cutoffs = calibrate_cutoffs(measured, read_table(spark, folder, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = apply_cutoffs(measured, cutoffs)
@@ -125,7 +129,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn and two passes at most."""
+    """150% of the corpus, with sources weighing 3, 1, 2 in turn and two passes at most."""
     return mix_sources(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 

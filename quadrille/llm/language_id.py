@@ -75,7 +75,8 @@ class LanguageModel:
         totals = np.add.reduceat(scores, firsts, dtype=np.float64) / _UNITS
         chances = np.exp(totals[np.arange(len(labels)), labels] - np.logaddexp.reduce(totals, 1))
         support = np.zeros((len(texts), len(self.languages)))
-        np.add.at(support, (owners, labels), chances * arrays.sums(spelling.letters[numbers], spans))
+        sure_letters = chances * arrays.sums(spelling.letters[numbers], spans)
+        np.add.at(support, (owners, labels), sure_letters)
         letters = arrays.sums(spelling.letters[numbers], bounds)
         names = pa.array([*self.languages, UNDETERMINED])
         edges = np.stack((words.starts[worded[firsts]], words.ends[worded[spans[1:] - 1]]))
@@ -138,7 +139,9 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     return LanguageModel(tuple(profiles["lang"].to_pylist()), gram_scores, uses_script, scripts)
 
 
-def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    scores: np.ndarray, bounds: np.ndarray, penalty: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of every span on the Viterbi paths through several texts."""
     firsts, lasts = (edge[np.diff(bounds) > 0] for edge in (bounds[:-1], bounds[1:] - 1))
     opens = flags(len(scores), firsts)

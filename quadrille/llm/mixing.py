@@ -52,12 +52,15 @@ class Mix:
         wanted = F.collect_list(F.struct("shard", "slot", "epoch", "offset", "start", "end"))
         texts = self.docs.select(_row_key(), F.col("text").cast("string")).dropDuplicates(["row"])
         pieces = self._pieces().groupBy("row").agg(wanted.alias("pieces")).join(texts, "row")
-        cut = "transform(pieces, p -> (p, slice(words, int(p.start + 1), int(p.end - p.start)) AS w))"
-        ordered = F.expr("sort_array(collect_list(struct(p.offset, row.doc_id, w))) AS parts")
+        own_words = "slice(words, int(p.start + 1), int(p.end - p.start))"
+        cut = f"transform(pieces, p -> named_struct('p', p, 'w', {own_words}))"
+        ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, w))) AS parts")
         return (
             evaluate_once(pieces, words=F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
-            .selectExpr("row", f"inline({cut})")
-            .groupBy("p.shard", "p.slot", "row.source", "p.epoch")
+            .selectExpr("row.doc_id", "row.source", f"{cut} AS pieces")
+            .selectExpr("doc_id", "source", "inline(pieces)")
+            .select("doc_id", "source", "p.*", "w")
+            .groupBy("shard", "slot", "source", "epoch")
             .agg(ordered)
             .withColumns({"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.w")})
             .drop("parts")

@@ -67,9 +67,11 @@ class Lattice:
         horizon = np.minimum(np.arange(len(self.tokens)) + MAX_ENTITY_TOKENS, len(self.tokens))
         opens = np.flatnonzero(self.can_open & (self.cues_before[horizon] > self.cues_before[:-1]))
         for at in range(0, len(opens), _STARTS_AT_ONCE):
-            first, last, *patterns = map(np.concatenate, zip(*self._grow(opens[at:][:_STARTS_AT_ONCE])))
+            grown = self._grow(opens[at : at + _STARTS_AT_ONCE])
+            first, last, *patterns = map(np.concatenate, zip(*grown))
             texts = group_of(first, self.tokens.bounds)
-            hashes = [_hash(n, *parts) for n, parts in enumerate(self._describe(first, last, *patterns))]
+            described = self._describe(first, last, *patterns)
+            hashes = [_hash(template, *parts) for template, parts in enumerate(described)]
             features = np.stack(hashes).T
             origin = self.tokens.bounds[texts]
             yield Segments(texts, first - origin, last + 1 - origin, features)

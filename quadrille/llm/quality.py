@@ -121,7 +121,8 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     limits = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
     by_stratum = settle(cutoffs.groupBy(_stratum("stratum")).agg(limits))
     shares = F.create_map(*(c for rule in RULES for c in (F.lit(rule), _level(rule) / _LEVELS)))
-    rows = measured.select(_stratum(stratum), "doc_id", shares.alias("shares"), F.expr("struct(*) row"))
+    whole = F.struct("*").alias("row")
+    rows = measured.select(_stratum(stratum), "doc_id", shares.alias("shares"), whole)
     broken = F.expr("map_keys(map_filter(shares, (rule, share) -> share > limits[rule]))")
     row = F.col("row").withField("broken_rules", broken).alias("row")
     judged = look_up(rows, by_stratum, ["stratum"], "left").select(row).select("row.*")
@@ -164,7 +165,7 @@ def _level(rule: str) -> Column:
 
 
 def _allowed_rejections(rate: float, significance: float) -> Column:
-    """The greatest k with P(Binomial(n_good, rate) <= k) <= significance, or -1 if there is none."""
+    """The greatest k with P(Binomial(n_good, rate) <= k) <= significance, or else -1."""
     start = f"""named_struct(
         'log_chance', n_good * {double(math.log1p(-rate))}, 'below', 0D, 'allowed', -1L
     )"""
@@ -173,4 +174,5 @@ def _allowed_rejections(rate: float, significance: float) -> Column:
         'below', s.below + exp(s.log_chance),
         'allowed', IF(s.below + exp(s.log_chance) <= {double(significance)}, k, s.allowed)
     )"""
-    return F.expr(f"aggregate(sequence(0L, floor(n_good * {double(rate)})), {start}, (s, k) -> {step}).allowed")
+    counts = f"sequence(0L, floor(n_good * {double(rate)}))"
+    return F.expr(f"aggregate({counts}, {start}, (s, k) -> {step}).allowed")

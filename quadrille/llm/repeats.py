@@ -190,7 +190,7 @@ def _first_places(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _covered(pieces: DataFrame, width: int, finer: Sequence[Callable]) -> DataFrame:
-    """``holder``, ``start`` and ``end`` of the spans in which an earlier document repeats a piece."""
+    """``holder``, ``start`` and ``end`` of the parts of pieces that an earlier document has."""
     limit = max(block_bytes(pieces.sparkSession) // _SHARDS_PER_BLOCK, width)
     key = F.unhex(F.sha1("piece"))
     pieces = settle(pieces)
@@ -204,7 +204,8 @@ def _covered(pieces: DataFrame, width: int, finer: Sequence[Callable]) -> DataFr
         inner = _match_in_shards(unique, width, shards)
     else:
         loaded = look_up(unique, loads.where(F.col("load") > limit), ["route"], "left")
-        recut = loaded.where("load IS NOT NULL").mapInArrow(partial(_recut, finer[0], width), _PIECES)
+        cutter = partial(_recut, finer[0], width)
+        recut = loaded.where("load IS NOT NULL").mapInArrow(cutter, _PIECES)
         inner = _match_in_shards(loaded.where("load IS NULL"), width, shards)
         inner = inner.union(_covered(recut, width, finer[1:]))
 

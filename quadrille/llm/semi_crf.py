@@ -21,7 +21,7 @@ _NEGLIGIBLE = 1e-4
 
 
 class Segments(NamedTuple):
-    """Candidate entities: tokens ``starts`` to ``ends`` of ``texts``, and a row of features each."""
+    """Candidate entities: tokens ``starts`` to ``ends`` of ``texts``, each with its features."""
 
     texts: np.ndarray
     starts: np.ndarray
@@ -96,7 +96,7 @@ class SemiMarkovCRF:
         return list(map(Entity, *(c.tolist() for c in (*places, kinds, scores[rows, kinds]))))
 
     def best_segmentation(self, contenders: list[Entity]) -> list[Entity]:
-        """Viterbi over the sorted :meth:`contenders` of one text; runs of plain tokens cost nothing."""
+        """Viterbi over the sorted :meth:`contenders` of one text, which skips plain tokens."""
         step, ends = self.transitions.tolist(), [entity.end for entity in contenders]
         # The best path that ends in each entity, and the best that leaves any of the first so many.
         paths, closed = [], [(0.0, -1)]

@@ -16,7 +16,7 @@ def joined(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def suffix_array(sequence: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, by prefix doubling on those that are still tied."""
+    """The starts of the suffixes in sorted order, by prefix doubling on those still tied."""
     size, width = len(sequence), max(int(sequence.max()).bit_length(), 1)
     depth = max((63 - size.bit_length()) // width, 1)
     keys = np.zeros(size, np.int64)

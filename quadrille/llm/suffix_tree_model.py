@@ -74,7 +74,7 @@ class ContextTree:
         return chances + left * self.root_chances(counts.find(rows, _ROOT) - less)
 
     def root_chances(self, counts: np.ndarray) -> np.ndarray:
-        """The chances, without context, of tokens with these counts. Unknown tokens count as one."""
+        """The chances, without context, of tokens with these counts; all unknown ones are one."""
         mass = self.totals[_ROOT] + _ROOT_PSEUDOCOUNT * (self.types[_ROOT] + 1)
         return (counts + _ROOT_PSEUDOCOUNT) / mass
 
@@ -223,7 +223,8 @@ def _candidate_tree(docs: DataFrame, max_depth: int, min_share: float) -> Contex
                 contexts.keep(common[numbers])
             yield pa.record_batch(blocks.stacked(found), ["depth", "key", "parent", "count"])
 
-    reports = docs.select("text").mapInArrow(report, "depth long, key long, parent long, count long")
+    columns = "depth long, key long, parent long, count long"
+    reports = docs.select("text").mapInArrow(report, columns)
     totals = settle(reports.groupBy("depth", "key", "parent").agg(F.sum("count").alias("count")))
     tokens = totals.agg(F.max("count")).first()[0] or 0
     nodes = totals.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
@@ -258,7 +259,7 @@ class _Counts:
 
     def columns(self) -> Columns:
         rows, states = np.divmod(self.cells, self.nodes)
-        narrow = (column.astype(np.min_scalar_type(column.max())) for column in (states, self.counts))
+        narrow = (part.astype(np.min_scalar_type(part.max())) for part in (states, self.counts))
         return [self.tokens[rows], *narrow]
 
     def buckets(self, count: int) -> np.ndarray:
