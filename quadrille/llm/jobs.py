@@ -101,7 +101,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules, and each document's verdict within its language."""
-    docs = _documents(spark, folder).select("doc_id", "lang", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     measured = settle(measure_quality(docs).drop("text"))
     cutoffs = calibrate_cutoffs(measured, read_table(spark, folder, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -111,7 +111,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the :func:`training_mix` takes from each document."""
-    return training_mix(_documents(spark, folder)).taken()
+    return training_mix(read_table(spark, folder, "documents")).taken()
 
 
 def token_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
