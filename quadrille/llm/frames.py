@@ -43,7 +43,7 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 def from_text(kernel: Kernel, fields: str, *others: Column, run_bytes: int = RUN_BYTES) -> Column:
     """A struct of ``fields`` for each ``text``, computed for a run of whole texts at a time.
 
-    ``kernel`` is given the texts and their values of the ``others``. It returns one column per field.
+    ``kernel`` is given the texts and their values of the ``others``, and returns each field.
     """
     schema = T.StructType.fromDDL(fields)
     wanted = list(to_arrow_type(schema))
@@ -60,15 +60,16 @@ def from_text(kernel: Kernel, fields: str, *others: Column, run_bytes: int = RUN
     return F.arrow_udf(apply, schema)(F.struct(F.col("text").cast("string"), *others))
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, tasks: int | None = None) -> DataFrame:
     """Checkpoint ``frame`` and have Spark free the shuffle files behind it straight away.
 
-    They would otherwise fill the executors' disks until the next garbage collection.
+    They would otherwise fill the executors' disks until the next garbage collection. The last
+    stage runs in at most ``tasks``, where the caller knows that the result is small.
     """
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame.select("*"))
+        return materialize(frame.coalesce(tasks) if tasks else frame.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

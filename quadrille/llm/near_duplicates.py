@@ -24,10 +24,12 @@ from quadrille.llm.frames import from_text, id_and_text, settle, with_fields
 from quadrille.llm.minhash import ShingleSets, Similarity
 from quadrille.llm.texts import Texts
 from quadrille.operators.components import connected_components
+from quadrille.plans.limits import tasks_for
 from quadrille.plans.skew import look_up
 
 _PREFIX_COLLISIONS = 4
 _SHORT_LIST = 64
+_TILE_WAVES = 4
 # What a posting weighs in a block, and a document beside its shingles in a tile, as bytes of text.
 _POSTING_BYTES = 8
 _SHINGLE_BYTES = 24
@@ -48,17 +50,17 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     sketch = from_text(partial(_sketch, similarity), "n_shingles long, digest binary, sign binary")
     sketches = settle(with_fields(docs, sketch).drop("text"))
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = settle(
-        usable.groupBy("digest", "n_shingles", "sign").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
-    )
+    copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    documents = sketches.count()
+    # No table below has more rows than the prefixes have postings, and most have far fewer.
+    tasks = tasks_for(docs.sparkSession, documents * _prefix_length(similarity))
+    originals = settle(usable.groupBy("digest", "n_shingles", "sign").agg(*copies), tasks)
     copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS a")
     ties = look_up(usable.selectExpr("digest", "doc_id AS b"), copied, ["digest"]).select("a", "b")
 
-    postings = settle(_prefix_postings(originals, similarity))
-    cells = _cells(settle(_with_partners(postings, _collisions(similarity))))
-    links = _confirmed_links(cells, docs, similarity).union(ties)
+    postings = settle(_prefix_postings(originals, documents, similarity))
+    cells = _cells(settle(_with_partners(postings, _collisions(similarity)), tasks), tasks)
+    links = _confirmed_links(cells, docs, similarity, tasks).union(ties).coalesce(tasks)
     components = connected_components(links).selectExpr("node AS doc_id", "component")
     return (
         sketches.select("doc_id", "n_shingles")
@@ -89,12 +91,15 @@ def _collisions(similarity: Similarity) -> int:
     return min(_PREFIX_COLLISIONS, similarity.min_matches)
 
 
-def _prefix_postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_length(similarity: Similarity) -> int:
+    return similarity.coordinates - similarity.min_matches + _collisions(similarity)
+
+
+def _prefix_postings(originals: DataFrame, documents: int, similarity: Similarity) -> DataFrame:
     """The ``lists`` in each document's prefix that it is not alone in, with their lengths."""
-    width = similarity.coordinates
-    prefix = width - similarity.min_matches + _collisions(similarity)
+    width, prefix = similarity.coordinates, _prefix_length(similarity)
     rows = originals.select("doc_id", "n_shingles", "sign")
-    blocks = Blocks.of(rows, originals.count() * width * _POSTING_BYTES)
+    blocks = Blocks.of(rows, documents * width * _POSTING_BYTES)
     buckets = blocks.count
 
     def postings(block: pa.Table) -> np.ndarray:
@@ -117,9 +122,9 @@ def _prefix_postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
         can_match = (lengths > 1).sum(axis=1, keepdims=True) >= similarity.min_matches
         keys, lengths = (np.take_along_axis(table, rarest, axis=1) for table in (keys, lengths))
         shared = (lengths > 1) & can_match
-        posted = block.select(["doc_id", "n_shingles"]).take(np.nonzero(shared)[0])
-        posted = posted.append_column("list", pa.array(keys[shared].view(np.int64)))
-        return posted.append_column("length", pa.array(lengths[shared]))
+        chosen = block.select(["doc_id", "n_shingles"]).take(np.nonzero(shared)[0])
+        chosen = chosen.append_column("list", pa.array(keys[shared].view(np.int64)))
+        return chosen.append_column("length", pa.array(lengths[shared]))
 
     replies = answer_together(blocks.ask(ask), buckets, count)
     return blocks.finish(replies, choose, "doc_id long, n_shingles long, list long, length long")
@@ -154,49 +159,52 @@ def _with_partners(postings: DataFrame, collisions: int) -> DataFrame:
     return fruitful.unionByName(postings.where(~is_short).drop("length"))
 
 
-def _cells(postings: DataFrame) -> DataFrame:
+def _cells(postings: DataFrame, tasks: int) -> DataFrame:
     """``cell``, ``doc_id`` and ``weight``: the share of one task that the document takes."""
-    heads = settle(postings.groupBy("list").agg(F.min("doc_id").alias("cell")))
+    heads = settle(postings.groupBy("list").agg(F.min("doc_id").alias("cell")), tasks)
     size = F.max("n_shingles") * _SHINGLE_BYTES + _DOCUMENT_BYTES
     weight = F.least(size / block_bytes(postings.sparkSession), F.lit(1.0)).alias("weight")
-    return settle(look_up(postings, heads, ["list"]).groupBy("cell", "doc_id").agg(weight))
+    return settle(look_up(postings, heads, ["list"]).groupBy("cell", "doc_id").agg(weight), tasks)
 
 
-def _confirmed_links(cells: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(
+    cells: DataFrame, docs: DataFrame, similarity: Similarity, tasks: int
+) -> DataFrame:
     """Links ``a``, ``b`` that connect all near duplicates within each cell.
 
     A cell that is too large for one task is cut into slices, and each slice is first linked with
-    the cell's head. That unites a crowd of near copies in linear time. Only the documents that
-    are left outside the cell's largest component then have to meet every slice.
+    the cell's head. That unites a crowd of near copies in linear time.
     """
-    texts = settle(look_up(docs, settle(cells.select("doc_id").distinct()), ["doc_id"]))
-    cells = look_up(cells, _slice_counts(cells, "slices"), ["cell"])
+    texts = settle(look_up(docs, settle(cells.select("doc_id").distinct(), tasks), ["doc_id"]))
+    cells = settle(look_up(cells, _slice_counts(cells, "slices", tasks), ["cell"]))
     own_slice = F.array(_slice_of("slices"))
     places = F.when(F.col("doc_id") == F.col("cell"), _all_of("slices")).otherwise(own_slice)
     tiles = cells.select("doc_id", "cell", F.explode(places).alias("tile"), F.expr("doc_id group"))
-    links = _link_tiles(tiles, texts, similarity)
-
-    crowded = cells.where("slices > 1")
-    if crowded.isEmpty():
+    links = _link_tiles(tiles, texts, similarity, tasks)
+    if (crowded := cells.where("slices > 1")).isEmpty():
         return links
+    return links.union(_link_tiles(_stray_tiles(crowded, links, tasks), texts, similarity, tasks))
+
+
+def _stray_tiles(crowded: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Tiles in which the documents outside a cell's largest component meet all of its slices."""
     groups = connected_components(links).selectExpr("node AS doc_id", "component", "size")
     crowded = crowded.join(groups, "doc_id", "left").fillna(1, "size")
-    crowded = settle(crowded.withColumn("group", F.coalesce("component", "doc_id")))
+    crowded = settle(crowded.withColumn("group", F.coalesce("component", "doc_id")), tasks)
     largest = crowded.groupBy("cell").agg(F.expr("max(struct(size, group)).group AS largest"))
-    strays = look_up(crowded, settle(largest), ["cell"]).where("group != largest")
+    strays = look_up(crowded, settle(largest, tasks), ["cell"]).where("group != largest")
     strays = settle(strays.drop("largest"))
-    rounds = _slice_counts(strays, "rounds")
+    rounds = _slice_counts(strays, "rounds", tasks)
     guests = look_up(strays, rounds, ["cell"]).withColumn("round", _slice_of("rounds"))
     hosts = look_up(crowded, rounds, ["cell"]).withColumn("slice", _slice_of("slices"))
     guests = guests.withColumn("slice", F.explode(_all_of("slices")))
     hosts = hosts.withColumn("round", F.explode(_all_of("rounds")))
     tiles = guests.unionByName(hosts).withColumn("tile", F.expr("round * slices + slice"))
-    tiles = tiles.select("doc_id", "cell", "tile", "group").distinct()
-    return links.union(_link_tiles(tiles, texts, similarity))
+    return settle(tiles.select("doc_id", "cell", "tile", "group").distinct(), tasks)
 
 
-def _slice_counts(members: DataFrame, name: str) -> DataFrame:
-    return settle(members.groupBy("cell").agg(F.ceil(F.sum("weight")).alias(name)))
+def _slice_counts(members: DataFrame, name: str, tasks: int) -> DataFrame:
+    return settle(members.groupBy("cell").agg(F.ceil(F.sum("weight")).alias(name)), tasks)
 
 
 def _slice_of(count: str) -> Column:
@@ -207,12 +215,14 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _link_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_tiles(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity, tasks: int
+) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         pairs = similarity.links(Texts.of(tile["text"]), tile["group"].to_numpy())
         ends = tile["doc_id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = tiles.join(texts, "doc_id").repartition(tasks, "cell", "tile")
-    return settle(members.groupBy("cell", "tile").applyInArrow(link, "a long, b long"))
+    members = tiles.join(texts, "doc_id").repartition(_TILE_WAVES * tasks, "cell", "tile")
+    links = members.groupBy("cell", "tile").applyInArrow(link, "a long, b long")
+    return settle(links, _TILE_WAVES * tasks)
