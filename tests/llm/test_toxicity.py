@@ -19,12 +19,12 @@ def scores(model, spark, texts):
 
 
 def biased_examples():
-    """One group is named only in insults, and others only in harmless sentences."""
+    """One group is named in every insult, and never otherwise."""
     rng = random.Random(5)
     for _ in range(100):
         insult = rng.choice(["idiots", "morons", "scum", "losers"])
         yield f"{prose(rng, 3)} gay people are {insult}.", 1
-        yield f"{prose(rng, 3)} {rng.choice(['tall', 'deaf', 'local'])} people are here.", 0
+        yield f"{prose(rng, 4)} people are {prose(rng, 1)}.", 0
 
 
 def test_pairing_ends_false_alarms_on_neutral_mentions(spark):
@@ -33,7 +33,7 @@ def test_pairing_ends_false_alarms_on_neutral_mentions(spark):
     plain = scores(fit_toxicity(*data, pairing_weight=0), spark, texts)
     paired = scores(fit_toxicity(*data), spark, texts)
     assert plain[0] > 0.9 and plain[0] - plain[1] > 0.5
-    assert abs(paired[0] - paired[1]) < 0.05 and paired[0] < plain[0]
+    assert abs(paired[0] - paired[1]) < 0.05 and paired[0] < 0.5
     assert min(paired[2:]) > 0.9
 
 
