@@ -2,15 +2,18 @@
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from quadrille.kernels.ragged import flags, offsets_of
 from quadrille.llm.arrays import places_in
 from quadrille.llm.texts import NOT_SPACE, Texts, Words
 
 _REMEMBERED_PIECES = 1 << 19
+_PIECES_PER_CALL = 64
 # The last byte but one in the UTF-8 forms of the white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -43,14 +46,35 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[pieces.bounds]
 
     def _recall(self, pieces: pa.Array) -> pa.LargeListArray:
-        places = places_in(self.pieces, pieces)
+        """The ids of distinct pieces. The pieces that were met first are remembered."""
+        needed = places_in(pieces, self.pieces)
+        places = np.full(len(pieces), -1)
+        places[needed[needed >= 0]] = np.flatnonzero(needed >= 0)
         unseen = pieces.filter(places < 0)
         places[places < 0] = len(self.pieces) + np.arange(len(unseen))
-        ids = pa.concat_arrays([self.piece_ids, self._encode(unseen)])
+        ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(Texts.of(unseen))])
         if len(self.pieces) < _REMEMBERED_PIECES:
             self.pieces, self.piece_ids = pa.concat_arrays([self.pieces, unseen]), ids
         return ids.take(places)
 
+    def _encode_pieces(self, pieces: Texts) -> pa.LargeListArray:
+        """Encode neighbours in one call where a text would be cut, and part their ids by length."""
+        opens = ~_cut_marks(pieces)[pieces.bounds]
+        opens[::_PIECES_PER_CALL] = True
+        ids = self._encode(Texts(pieces.data, pieces.bounds[opens]).to_arrow()).values
+        offsets = offsets_of(self.token_bytes[ids.to_numpy()])
+        if offsets[-1] != len(pieces.data):
+            return self._encode(pieces.to_arrow())
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets, pieces.bounds), ids)
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """The number of bytes that each id of a byte-level tokenizer stands for."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        added = self.tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
     def _encode(self, texts: pa.Array) -> pa.LargeListArray:
         strings = [text.decode(errors="replace") for text in texts.to_pylist()]
         encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
@@ -71,14 +95,18 @@ def _splits_before_space(definition: dict) -> bool:
     )
 
 
-def _pieces(texts: Texts) -> Words:
-    """All bytes of the texts, cut before ASCII white space that follows something else."""
+def _cut_marks(texts: Texts) -> np.ndarray:
+    """For each position in the data and its end: whether ASCII white space follows other text."""
     solid = texts.marked(NOT_SPACE)
     cuts = np.flatnonzero(solid[:-1] & ~solid[1:]) + 1
     after_wide = cuts[texts.data[cuts - 1] > 0x7F]
-    is_edge = np.zeros(len(solid) + 1, bool)
-    is_edge[cuts] = True
-    is_edge[after_wide[np.isin(texts.data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    marks = flags(len(solid) + 1, cuts)
+    marks[after_wide[np.isin(texts.data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    return marks
+
+
+def _pieces(texts: Texts) -> Words:
+    is_edge = _cut_marks(texts)
     is_edge[texts.bounds] = True
     edges = np.flatnonzero(is_edge)
     return Words(texts, edges[:-1], edges[1:], np.searchsorted(edges, texts.bounds))

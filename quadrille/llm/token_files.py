@@ -110,7 +110,8 @@ class TokenShard:
     """Random access to the sequences of one shard. A local file is mapped into memory, not read."""
 
     def __init__(self, location: str):
-        filesystem, path = locate(location if ":" in location else f"file:{Path(location).resolve()}")
+        location = location if ":" in location else f"file:{Path(location).resolve()}"
+        filesystem, path = locate(location)
         is_local = isinstance(filesystem, fs.LocalFileSystem)
         self.source = pa.memory_map(path) if is_local else filesystem.open_input_file(path)
         self.file = pa.ipc.open_file(self.source)
@@ -175,7 +176,8 @@ class _Packer:
         ids, doc_ids, ends = np.zeros(0, np.uint32), pa.array([], pa.int64()), np.zeros(0, np.int64)
         for more_ids, more_doc_ids, more_ends in self._encoded(documents):
             ends = np.concatenate((ends, len(ids) + more_ends))
-            ids, doc_ids = np.concatenate((ids, more_ids)), pa.concat_arrays([doc_ids, more_doc_ids])
+            ids = np.concatenate((ids, more_ids))
+            doc_ids = pa.concat_arrays([doc_ids, more_doc_ids])
             while len(ids) >= size:
                 ended = np.searchsorted(ends, size, side="right")
                 yield self._batch(ids[:size], doc_ids[:ended], ends[:ended])
@@ -186,7 +188,7 @@ class _Packer:
     def _encoded(self, documents: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in documents:
             doc_ids = batch["doc_id"]
-            for texts in Texts.of(batch["text"]).runs(2 * RUN_BYTES):
+            for texts in Texts.of(batch["text"]).runs(4 * RUN_BYTES):
                 ids, bounds = self.encoder.encode(texts)
                 ends = bounds[1:] + np.arange(1, len(bounds))
                 yield np.insert(ids, bounds[1:], self.end_id), doc_ids[: len(texts)], ends
