@@ -40,7 +40,7 @@ def ripley_curve(
     sites = materialize(sites.groupBy(*by, "x", "y").agg(F.count("*").alias("sites")))
     rings = (
         points_in_discs(use_all_cores(places), sites.select("x", "y").distinct(), radii[-1])
-        .selectExpr("centre_x AS x", "centre_y AS y", _first_step(radii))
+        .selectExpr("centre_x AS x", "centre_y AS y", "events", _first_step(radii))
         .groupBy("x", "y", "first_step")
         .agg(F.sum("events").alias("count"))
     )

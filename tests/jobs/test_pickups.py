@@ -161,5 +161,5 @@ def test_density_pyramid_worked_by_hand(spark, tmp_path):
     found = pickups.density_pyramid(spark, {"trips": tmp_path / "trips.csv"})
     # All lie just east of three quarters of the world, in the last pixel row above the equator.
     # A pixel is 0.00034 degrees wide at zoom 12, so only there does the third get its own.
-    shared = [(zoom, 3 * 2 ** (zoom - 2), 2 ** (zoom - 1) - 1, 0, 255, 3) for zoom in range(6, 12)]
-    assert_same(found, [*shared, (12, 3072, 2047, 0, 255, 2), (12, 3072, 2047, 1, 255, 1)])
+    shared = [(zoom, 3 * 2**zoom // 4, 2**zoom // 2 - 1, 0, 255, 3, 3) for zoom in range(6, 12)]
+    assert_same(found, [*shared, (12, 3072, 2047, 0, 255, 2, 2), (12, 3072, 2047, 1, 255, 1, 2)])

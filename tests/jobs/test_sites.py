@@ -67,7 +67,8 @@ def test_the_diagonal_gives_the_same_answers_in_sql(spark, diagonal_site):
         loaded = spatial_sql(spark, f"SELECT {shape} FROM csv.`{diagonal_site[name]}`")
         loaded.createOrReplaceTempView(name)
     in_window = "ST_Contains(ST_PolygonFromEnvelope(1, 101, 501, 601), geometry)"
-    spatial_sql(spark, f"CREATE OR REPLACE TEMP VIEW plots AS FROM site_boxes WHERE {in_window}")
+    plots = spatial_sql(spark, f"SELECT * FROM site_boxes WHERE {in_window}")
+    plots.createOrReplaceTempView("plots")
     register_pairs(spark, "contained", Pairing("plots", "contains", "site_points"))
     register_pairs(spark, "close", Pairing("site_points", "dwithin", "site_points", 2))
     statements = "SELECT * FROM contained", "SELECT * FROM close WHERE distance < 2"
