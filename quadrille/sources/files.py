@@ -40,8 +40,13 @@ def replacing(location: str) -> Iterator[pa.NativeFile]:
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        yield stream
+    stream = filesystem.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        filesystem.delete_file(draft)
+        raise
     filesystem.move(draft, path)
 
 
