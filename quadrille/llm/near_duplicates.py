@@ -194,12 +194,12 @@ def _stray_tiles(crowded: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     largest = crowded.groupBy("cell").agg(F.expr("max(struct(size, group)).group AS largest"))
     strays = look_up(crowded, settle(largest, tasks), ["cell"]).where("group != largest")
     strays = settle(strays.drop("largest"))
-    rounds = _slice_counts(strays, "rounds", tasks)
-    guests = look_up(strays, rounds, ["cell"]).withColumn("round", _slice_of("rounds"))
-    hosts = look_up(crowded, rounds, ["cell"]).withColumn("slice", _slice_of("slices"))
+    visits = _slice_counts(strays, "visits", tasks)
+    guests = look_up(strays, visits, ["cell"]).withColumn("visit", _slice_of("visits"))
+    hosts = look_up(crowded, visits, ["cell"]).withColumn("slice", _slice_of("slices"))
     guests = guests.withColumn("slice", F.explode(_all_of("slices")))
-    hosts = hosts.withColumn("round", F.explode(_all_of("rounds")))
-    tiles = guests.unionByName(hosts).withColumn("tile", F.expr("round * slices + slice"))
+    hosts = hosts.withColumn("visit", F.explode(_all_of("visits")))
+    tiles = guests.unionByName(hosts).withColumn("tile", F.expr("visit * slices + slice"))
     return settle(tiles.select("doc_id", "cell", "tile", "group").distinct(), tasks)
 
 

@@ -20,7 +20,7 @@ COLUMNS = "doc_id long, source string, text string"
 def corpus():
     """Every word names its document and its place, and one source holds most of them."""
     rng = random.Random(14)
-    sources = ["big"] * 60 + ["Z", "a", "a", "～", "\U0001f600", None] * 8
+    sources = ["big"] * 60 + ["Z", "a", "a", "\uff5e", "\U0001f600", None] * 8
     sizes = [rng.randint(0, 150) for _ in sources]
     texts = (" ".join(f"{n}:{at}" for at in range(size)) for n, size in enumerate(sizes))
     return [(number, *row) for number, row in enumerate(zip(sources, texts))]
@@ -41,7 +41,7 @@ def test_each_source_gives_its_target(mix, corpus):
         assert row["size"] == len(words_of(text)) and 0 <= row["taken"] <= 2 * row["size"]
         sizes[source] += row["size"]
         taken[source] += row["taken"]
-    weights = dict(zip(["Z", "a", "big", "～", "\U0001f600", None], [3, 1, 2] * 2))
+    weights = dict(zip(["Z", "a", "big", "\uff5e", "\U0001f600", None], [3, 1, 2] * 2))
     targets = brute_force.mix_targets(sizes, weights)
     assert {row["source"]: row["target"] for row in found} == pytest.approx(targets)
     assert {row["source"]: row["source_size"] for row in found} == sizes

@@ -9,14 +9,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from quadrille.llm import token_files
 from quadrille.llm.encoding import Encoder
 from quadrille.llm.texts import Texts
 from quadrille.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
 
-SPACES = " \n\t\r\x0b\x1c\x85\xa0 ᠎   　"
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000"
 FRAGMENTS = [*SPACES, " ", " ", "a", "It", "'s", "'", "à", "é", "12", "!", "猫", "<|endoftext|>"]
 
 
@@ -72,6 +74,20 @@ def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
             assert ids[mask.to_pylist()].tolist() == expected[2048 * number :][:2048]
 
 
+def test_a_task_that_fails_midway_leaves_no_trace(spark, tmp_path, monkeypatch):
+    sequences = token_files._Packer.sequences
+
+    def failing_at_first(packer, rows):
+        yield from sequences(packer, rows)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is staged by the test")
+
+    monkeypatch.setattr(token_files._Packer, "sequences", failing_at_first)
+    manifest = write_token_files(documents(spark, "abc"), str(tmp_path), tokenizer_file(), 2)
+    assert [row["start"] for row in records(read_token_files(spark, str(tmp_path)))] == [0, 2, 4]
+    assert len(list(tmp_path.iterdir())) == manifest.count() + 1
+
+
 def test_a_rerun_replaces_the_content_even_by_nothing(spark, tmp_path):
     for texts in (["a", "b", "c"], ["d"], []):
         write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(), 2)
