@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,6 +17,7 @@ from quadrille.plans.stages import materialize
 
 RUN_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Kernel = Callable[..., Sequence[np.ndarray | pa.Array | list]]
@@ -56,10 +59,28 @@ def from_text(kernel: Kernel, fields: str, *others: Column, run_bytes: int = RUN
                 beside = [other[len(texts) :] for other in beside]
                 values = [pa.array(value, field.type) for value, field in zip(found, wanted)]
                 yield pa.StructArray.from_arrays(values, fields=wanted)
+        release_memory()
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, schema)(F.struct(F.col("text").cast("string"), *others))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the batches that Spark hands to Python, unless the session sets its own bound.
+
+    By default they reach 64 MiB of text, of which several copies lie outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(7 * RUN_BYTES // 2))
+
+
+def release_memory() -> None:
+    """Give a task's freed memory back to the system, as its Python worker lives on for the next."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def settle(frame: DataFrame, tasks: int | None = None) -> DataFrame:
     """Checkpoint ``frame`` and have Spark free the shuffle files behind it straight away.
 

@@ -29,7 +29,6 @@ from quadrille.plans.skew import look_up
 
 _PREFIX_COLLISIONS = 4
 _SHORT_LIST = 64
-_TILE_WAVES = 4
 # What a posting weighs in a block, and a document beside its shingles in a tile, as bytes of text.
 _POSTING_BYTES = 8
 _SHINGLE_BYTES = 24
@@ -60,7 +59,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     postings = settle(_prefix_postings(originals, documents, similarity))
     cells = _cells(settle(_with_partners(postings, _collisions(similarity)), tasks), tasks)
-    links = _confirmed_links(cells, docs, similarity, tasks).union(ties).coalesce(tasks)
+    links = _confirmed_links(cells, docs, similarity, tasks).union(ties)
+    links = links.coalesce(tasks_for(docs.sparkSession, documents))
     components = connected_components(links).selectExpr("node AS doc_id", "component")
     return (
         sketches.select("doc_id", "n_shingles")
@@ -223,6 +223,6 @@ def _link_tiles(
         ends = tile["doc_id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    members = tiles.join(texts, "doc_id").repartition(_TILE_WAVES * tasks, "cell", "tile")
-    links = members.groupBy("cell", "tile").applyInArrow(link, "a long, b long")
-    return settle(links, _TILE_WAVES * tasks)
+    members = tiles.join(texts, "doc_id").repartition(tasks, "cell", "tile")
+    links = settle(members.groupBy("cell", "tile").applyInArrow(link, "a long, b long"), tasks)
+    return links.coalesce(tasks_for(links.sparkSession, links.count()))

@@ -30,7 +30,13 @@ from quadrille.kernels.ragged import offsets_of
 from quadrille.llm import arrays
 from quadrille.llm.blocks import block_bytes
 from quadrille.llm.encoding import Encoder
-from quadrille.llm.frames import RUN_BYTES, id_and_text, text_bytes
+from quadrille.llm.frames import (
+    RUN_BYTES,
+    id_and_text,
+    keep_batches_small,
+    release_memory,
+    text_bytes,
+)
 from quadrille.llm.texts import Texts
 from quadrille.plans.stages import Batches
 from quadrille.sources.files import locate, qualified, replacing
@@ -74,7 +80,10 @@ def write_token_files(
                 tokens += batch["attention_mask"].values.true_count
         receipt = {"shard": shard, "file": name, "n_sequences": sequences, "n_tokens": tokens}
         yield pa.RecordBatch.from_pylist([receipt])
+        del packer
+        release_memory()
 
+    keep_batches_small(spark)
     shards = math.ceil(text_bytes(docs) / (_BLOCKS_PER_SHARD * block_bytes(spark)))
     by_id = F.asc_nulls_last("doc_id")
     ordered = docs.repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), by_id)
