@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.expressions import quoted
 from quadrille.llm.frames import settle
 from quadrille.llm.texts import WORD_PATTERN
-from quadrille.plans.limits import Limits
+from quadrille.plans.limits import Limits, tasks_for
 from quadrille.plans.skew import look_up
 from quadrille.plans.stages import evaluate_once
 
@@ -227,6 +227,8 @@ def _draw_turns(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .withColumn("first", _before("count", Window.partitionBy("origin").orderBy("shard")))
         .withColumn("count", F.least("count", F.col("quota") - F.col("first")))
         .where("count > 0")
+        # The runs are few, but each becomes many slots.
+        .repartition(tasks_for(quotas.sparkSession, total), "shard")
         .withColumn("ahead", _before("count", Window.partitionBy("shard").orderBy("origin")))
         .withColumn("turn", F.explode(F.expr("sequence(first, first + count - 1)")))
     )
