@@ -1,5 +1,7 @@
 """Typed values from the ``attributes`` of shapefile records, a list of (name, type, text)."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ _DATE = r"^ *(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})$"
 
 def attribute(name: str, kind: str = "string") -> Column:
     """A record's field, named in any case and read by :func:`typed`; null if it is absent."""
-    entries = F.filter("attributes", lambda entry: F.upper(entry["name"]) == name.upper())
+    # A pattern, because the first call of Spark's upper takes an executor several seconds.
+    entries = F.filter("attributes", lambda entry: entry["name"].rlike(f"(?iu)^{re.escape(name)}$"))
     return F.get(F.transform(entries["text"], lambda text: typed(text, kind)), 0)
 
 
@@ -34,6 +37,6 @@ def typed(text: Column, kind: str) -> Column:
             dashed = F.regexp_replace(text, _DATE, "$1-$2-$3")
             return F.when(text.rlike(_DATE), dashed.try_cast("date"))
         case "boolean":
-            letter = F.upper(F.trim(text))
-            return F.when(letter.isin("T", "Y"), True).when(letter.isin("F", "N"), False)
+            letter = F.trim(text)
+            return F.when(letter.isin(*"TtYy"), True).when(letter.isin(*"FfNn"), False)
     raise ValueError(f"a shapefile field cannot be read as {kind}")

@@ -4,6 +4,7 @@ A set is loaded whole or not at all, and a broken one never fails the job. Tasks
 files into records; attribute values are decoded and typed by Spark.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -133,14 +134,11 @@ class Shapefiles:
 
         A field that sets declare with different types gets the type that can hold them all.
         """
-        fields = (
-            self.audit()
-            .select(F.inline("fields"))
-            .groupBy(F.upper("name"))
-            .agg(F.min("name").alias("name"), F.expr(f"collect_set({FIELD_TYPE_SQL}) AS types"))
-            .collect()
-        )
-        return {name: attribute(name, _widest(types)) for _, name, types in sorted(fields)}
+        declared = self.audit().select(F.inline("fields")).selectExpr("name", FIELD_TYPE_SQL)
+        spellings, types = {}, defaultdict(set)
+        for name, kind in sorted(declared.distinct().collect()):
+            types[spellings.setdefault(name.upper(), name)].add(kind)
+        return {name: attribute(name, _widest(kinds)) for name, kinds in types.items()}
 
 
 def attribute_values(records: DataFrame) -> DataFrame:
@@ -165,10 +163,10 @@ def single_polygons(layer: DataFrame) -> DataFrame:
     return evaluate_once(numbered, geometry=polygon("_rings")).drop("_rings")
 
 
-def _widest(types: list[str]) -> str:
+def _widest(types: set[str]) -> str:
     if len(types) == 1:
-        return types[0]
-    return "double" if set(types) == {"bigint", "double"} else "string"
+        return min(types)
+    return "double" if types == {"bigint", "double"} else "string"
 
 
 def _find_sets(spark: SparkSession, folder: str) -> DataFrame:
