@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 
 from quadrille.kernels.ragged import offsets_of
 from quadrille.llm.arrays import changes
+from quadrille.llm.frames import settle
+from quadrille.plans.skew import look_up
 from quadrille.plans.stages import Batches, gathered
 
 PARCELS = "receiver long, sender long, records long, types string, payload binary"
 
 _BLOCK_SETTING = "spark.quadrille.block_bytes"
 _BATCH_BYTES = 1 << 20
+_ROW_BYTES = 16
+_PILE_SHARE = 1 / 8
+_COPIES_PER_RUN = 1 << 12
 
 Columns = Sequence[np.ndarray]
 Inbox = Iterator[tuple[int, Columns]]
@@ -119,6 +124,29 @@ class Blocks:
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
         return cls(_dealt(rows.withColumn("block", block), "block", count), count)
 
+    @classmethod
+    def of_texts(cls, rows: DataFrame) -> "Blocks":
+        """Blocks of rows with a ``text``, each of which stands for a number of ``copies``.
+
+        No dealing by content can part equal rows. A *pile* of them that would fill more than an
+        eighth of a block is therefore counted where it is read, and travels as one row.
+        """
+        keyed = rows.withColumn("pile", F.xxhash64(*rows.columns))
+        size = F.expr(f"coalesce(max(octet_length(text)), 0) + {_ROW_BYTES}L AS size")
+        equal = keyed.groupBy("pile").agg(size, F.count("*").alias("copies"))
+        is_pile = F.expr("(copies - 1) * size") > _PILE_SHARE * block_bytes(rows.sparkSession)
+        load = F.sum(F.when(is_pile, 1).otherwise(F.col("copies")) * F.col("size")).alias("load")
+        loads = settle(equal.groupBy(F.when(is_pile, F.col("pile")).alias("pile")).agg(load))
+        total, piles = loads.selectExpr("coalesce(sum(load), 0)", "count(pile)").first()
+
+        once = F.lit(1).cast("long").alias("copies")
+        if not piles:
+            return cls.of(rows.select("*", once), total)
+        marked = look_up(keyed, loads, ["pile"], "left")
+        loose = marked.where("load IS NULL").select(*rows.columns, once)
+        piled = marked.where("load IS NOT NULL").groupBy(*rows.columns).count()
+        return cls.of(loose.union(piled), total)
+
     def ask(self, questions: Callable[[pa.Table], tuple[np.ndarray, Columns]]) -> DataFrame:
         """Parcels of each block's ``questions``: their buckets, ascending, and their columns."""
 
@@ -138,6 +166,14 @@ class Blocks:
         inboxes = _dealt(replies, "receiver", self.count).groupBy("receiver")
         return self.rows.groupBy("block").cogroup(inboxes).applyInArrow(receive, columns)
 
+    def unpile(self, results: DataFrame) -> DataFrame:
+        """Each row as often as its ``copies`` say. The copies of a pile are made by many tasks."""
+        firsts = F.explode(F.expr(f"sequence(0L, copies - 1, {_COPIES_PER_RUN})"))
+        runs = results.withColumn("first", firsts)
+        run = F.explode(F.expr(f"sequence(1L, least(copies - first, {_COPIES_PER_RUN}))"))
+        copied = runs.repartition(self.count, *runs.columns).withColumn("copy", run)
+        return copied.drop("copies", "first", "copy")
+
 
 def _dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
     """One partition for each value of a column that runs from 0 to below ``count``."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quadrille.llm import blocks
 from quadrille.llm.arrays import distinct, places_in, scramble, sums
 from quadrille.llm.blocks import Blocks, Columns, Inbox
-from quadrille.llm.frames import RUN_BYTES, id_and_text, settle, text_bytes
+from quadrille.llm.frames import RUN_BYTES, id_and_text, settle
 from quadrille.llm.texts import Texts
 from quadrille.plans.stages import Batches
 
@@ -94,8 +94,7 @@ class SuffixTreeModel:
         root alone. ``n_known`` counts the tokens that occurred in training. A null or empty text
         is just the end token. Every row is scored, whatever its id; other columns are ignored.
         """
-        docs, tree, buckets = id_and_text(docs), self.tree, self.buckets
-        dealt = Blocks.of(docs, text_bytes(docs))
+        dealt, tree, buckets = Blocks.of_texts(id_and_text(docs)), self.tree, self.buckets
 
         def ask(block: pa.Table) -> tuple[np.ndarray, Columns]:
             counts = _count_block(tree, block)[0]
@@ -124,12 +123,14 @@ class SuffixTreeModel:
                     "train_tokens": np.full(len(block), tree.totals[_ROOT]),
                     "base_score": sums(np.log10(tree.root_chances(seen))[asked], bounds),
                     "score": sums(logs.astype(np.float64)[asked], bounds),
+                    "copies": block["copies"],
                 }
             )
 
         replies = blocks.deliver(self.counts.union(dealt.ask(ask)), buckets, answer)
         counts = "doc_id long, n_tokens long, n_known long, train_tokens long"
-        return dealt.finish(replies, add_up, f"{counts}, base_score double, score double")
+        columns = f"{counts}, base_score double, score double, copies long"
+        return dealt.unpile(dealt.finish(replies, add_up, columns))
 
 
 def fit_suffix_tree(
@@ -152,7 +153,7 @@ def fit_suffix_tree(
     """
     docs = id_and_text(docs)
     tree = _candidate_tree(docs, max_depth, min_share)
-    dealt = Blocks.of(docs, text_bytes(docs))
+    dealt = Blocks.of_texts(docs)
     buckets, most_held = dealt.count, blocks.block_bytes(docs.sparkSession) // _RECORD_BYTES
 
     def count(block: pa.Table) -> tuple[np.ndarray, Columns]:
@@ -278,7 +279,9 @@ class _Counts:
 def _count_block(tree: ContextTree, block: pa.Table) -> tuple[_Counts, np.ndarray, np.ndarray]:
     """A block's counts by longest context, the cell of every token, and the bounds of the texts."""
     tokens, bounds = _tokens(Texts.of(block["text"]))
-    return *_Counts.of(tree, tokens, tree.states(tokens), None), bounds
+    copies = block["copies"].to_numpy()
+    weights = np.repeat(copies, np.diff(bounds)) if copies.max() > 1 else None
+    return *_Counts.of(tree, tokens, tree.states(tokens), weights), bounds
 
 
 def _merge(tree: ContextTree, most_held: int, bucket: int, inbox: Inbox) -> Batches:

@@ -75,6 +75,17 @@ def test_scores_equal_a_plain_tree(spark, set_limits, block_bytes):
     assert all(row["score"] > row["base_score"] for row in found[:30])
 
 
+def test_a_pile_of_equal_rows_counts_and_is_scored_each_time(spark, set_limits):
+    set_limits(block_bytes=8000)
+    texts = list(sayings(random.Random(20), 100))
+    rows = [(0, texts[0])] * 50 + list(enumerate(texts))
+    docs, texts = documents(spark, rows), [text for _, text in rows]
+    plain = PlainTree(texts, max_depth=4, min_share=0.002)
+    found = records(fit_suffix_tree(docs, min_share=0.002).score(docs))
+    for row, text, base in zip(found, texts, brute_force.unigram_scores(texts, texts), strict=True):
+        assert list(row.values())[1:] == pytest.approx([*base, plain.score(text)], rel=1e-6)
+
+
 def test_chances_after_any_context_add_up_to_one():
     plain = PlainTree(list(sayings(random.Random(8), 50)), max_depth=3, min_share=0.002)
     for context in plain.kept:
