@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quadrille.llm import arrays
 from quadrille.llm.blocks import Blocks, Columns, answer_together, block_bytes, bucket_of
-from quadrille.llm.frames import RUN_BYTES, from_text, id_and_text, settle, text_bytes, with_fields
+from quadrille.llm.frames import RUN_BYTES, from_text, id_and_text, settle, with_fields
 from quadrille.llm.run_length_index import RunLengthIndex
 from quadrille.llm.succinct import joined
 from quadrille.llm.texts import Texts
@@ -149,7 +149,7 @@ def _shared_pieces(docs: DataFrame, width: int) -> DataFrame:
 
     A place is a document, or a stretch of a long one.
     """
-    blocks = Blocks.of(docs, text_bytes(docs))
+    blocks = Blocks.of_texts(docs)
     buckets = blocks.count
     # Short keys may be equal by chance. That sends a little more text on, and loses none.
     spare_bits = max(32 - buckets.bit_length() + 1, 0)
@@ -221,7 +221,8 @@ def _covered(pieces: DataFrame, width: int, finer: Sequence[Callable]) -> DataFr
 
 
 def _gathered(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("holder").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """The ``spans`` of each holder, each once however often its row is repeated."""
+    return spans.groupBy("holder").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _recut(cutter: Callable[[Texts, int], _Cuts], width: int, batches: Batches) -> Batches:

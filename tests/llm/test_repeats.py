@@ -51,6 +51,23 @@ def test_a_line_in_a_third_of_all_texts_overfills_no_shard(spark, set_limits, mo
     assert len(heaviest) == 3 and max(heaviest) <= 2000
 
 
+def test_a_repeated_row_gets_each_of_its_spans_once(spark, set_limits, monkeypatch):
+    set_limits(block_bytes=160_000)
+    cut_out = repeats._cut_out
+
+    def guarded(texts, spans):
+        if any(len(own or ()) > 10 for own in spans.to_pylist()):
+            raise ValueError("a row was given the spans of its copies")
+        return cut_out(texts, spans)
+
+    monkeypatch.setattr(repeats, "_cut_out", guarded)
+    text = "The same sixty bytes stand in every one of these documents. "
+    rows = [(1, text)] * 1000 + [(2, text)] * 100 + [(3, text + "More")] * 1000
+    found = records(remove_repeats(documents(spark, rows)))
+    expected = [text.encode()] * 1000 + [b""] * 100 + [b"More"] * 1000
+    assert [row["kept_bytes"] for row in found] == expected
+
+
 def test_repeated_and_null_ids_clashing_columns_and_empty_tables(spark):
     text = "The same sixty bytes stand in every one of these documents. "
     rows = [(None, text), (1, text), (1, text + text), (2, text), (2, text), (2, "short")]
