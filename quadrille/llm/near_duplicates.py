@@ -173,9 +173,11 @@ def _confirmed_links(
     """Links ``a``, ``b`` that connect all near duplicates within each cell.
 
     A cell that is too large for one task is cut into slices, and each slice is first linked with
-    the cell's head. That unites a crowd of near copies in linear time.
+    the cell's head. That unites a crowd of near copies in linear time. A repeated row enters its
+    tiles once.
     """
-    texts = settle(look_up(docs, settle(cells.select("doc_id").distinct(), tasks), ["doc_id"]))
+    members = settle(cells.select("doc_id").distinct(), tasks)
+    texts = settle(look_up(docs, members, ["doc_id"]).distinct())
     cells = settle(look_up(cells, _slice_counts(cells, "slices", tasks), ["cell"]))
     own_slice = F.array(_slice_of("slices"))
     places = F.when(F.col("doc_id") == F.col("cell"), _all_of("slices")).otherwise(own_slice)

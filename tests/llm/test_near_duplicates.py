@@ -50,6 +50,20 @@ def test_a_crowd_of_near_copies_is_sliced_and_loses_no_link(spark, set_limits):
     assert assert_exact(spark, texts, 2) > 20
 
 
+def test_a_repeated_row_is_compared_once(spark):
+    class Guarded(Similarity):
+        def links(self, texts, groups):
+            if len(texts) > 2:
+                raise ValueError("a tile was given the repeats of a row")
+            return Similarity.links(self, texts, groups)
+
+    rng = random.Random(21)
+    page = prose(rng, 200)
+    docs = documents(spark, [(1, edited(rng, page, 1))] + [(2, page)] * 500)
+    found = records(group_near_duplicates(docs, Guarded()))
+    assert [row["component_id"] for row in found] == [1] * 501
+
+
 def test_signatures_agree_as_often_as_independent_permutations_would():
     texts = [numbered_words(pair, 0, size) for pair in range(3000) for size in (20, 16)]
     signatures = ShingleSets.of(Texts.of(pa.array(texts)), 1).signatures(128)
