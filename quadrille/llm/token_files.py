@@ -45,6 +45,7 @@ _MANIFEST = "manifest.parquet"
 _RECEIPT = "shard long, file string, n_sequences long, n_tokens long"
 _BLOCKS_PER_SHARD = 6
 _BATCH_TOKENS = 1 << 19
+_OPENING_CHARACTERS = 32
 
 
 def write_token_files(
@@ -59,8 +60,8 @@ def write_token_files(
     manifest; it deletes nothing.
 
     A null or empty text gives just ``end_id``, and no text is cut short. Rows with the same id
-    are all written, ordered by text; rows without an id come last. Other columns are ignored.
-    An empty table gives an empty manifest.
+    are all written, ordered by how their texts open and then by a hash of them; rows without an
+    id come last. Other columns are ignored. An empty table gives an empty manifest.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
     location, run = qualified(spark, folder), uuid.uuid4().hex[:12]
@@ -85,9 +86,8 @@ def write_token_files(
 
     keep_batches_small(spark)
     shards = math.ceil(text_bytes(docs) / (_BLOCKS_PER_SHARD * block_bytes(spark)))
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = docs.repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), by_id)
-    receipts = ordered.sortWithinPartitions(by_id, "text").mapInArrow(write, _RECEIPT)
+    ordered = _in_shards(docs, max(shards, spark.sparkContext.defaultParallelism))
+    receipts = ordered.mapInArrow(write, _RECEIPT)
     _publish(receipts.toArrow().sort_by("shard"), location)
     return read_manifest(spark, folder)
 
@@ -214,6 +214,15 @@ class _Packer:
         return pa.record_batch(columns, self.schema.names).cast(self.schema)
 
 
+def _in_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """The rows in order, as even ranges. A range may end among rows with one id, or equal rows."""
+    opening = F.substring("text", 1, _OPENING_CHARACTERS)
+    tie = F.struct(opening, F.xxhash64("text"), F.spark_partition_id())
+    order = F.asc_nulls_last("doc_id"), "tie"
+    ranges = docs.withColumn("tie", tie).repartitionByRange(shards, *order)
+    return ranges.sortWithinPartitions(*order).drop("tie")
+
+
 def _publish(receipts: pa.Table, location: str) -> None:
     """Write the manifest, which makes the shards in it the content of the folder."""
     for total, count in (("first_sequence", "n_sequences"), ("first_token", "n_tokens")):

@@ -59,6 +59,19 @@ def test_documents_come_back_in_order_of_id(spark, tmp_path, length, end_id):
     assert [row.start + row.n_tokens for row in found] == list(accumulate(map(len, expected)))
 
 
+def test_rows_with_one_id_or_none_spread_over_shards(spark, tmp_path, set_limits):
+    set_limits(block_bytes=1500)
+    text = "IF(id % 2 = 0, 'the very same text', concat('text number ', 100000 + id)) AS text"
+    docs = spark.range(0, 4000, 1, 16).selectExpr("IF(id % 2 = 0, 7, NULL) AS doc_id", text)
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(), 2)
+    sizes = [entry.n_tokens for entry in manifest.collect()]
+    assert max(sizes) < sum(sizes) / 4
+    found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    texts = ["the very same text"] * 2000 + [f"text number {n}" for n in range(100_001, 104_000, 2)]
+    stored = [np.frombuffer(row.token_ids, "<u4").tolist() for row in found]
+    assert stored == [ids_of(text) + [2] for text in texts]
+
+
 def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     text = "one 2 " * 300_000
     manifest = write_token_files(documents(spark, [text]), str(tmp_path), tokenizer_file(), 2)
