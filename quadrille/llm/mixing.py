@@ -128,10 +128,11 @@ def mix_sources(
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN))
     sized = settle(docs.select(_row_key(), F.coalesce(words, F.lit(0)).cast("long").alias("size")))
     sized = sized.withColumn("origin", F.struct("row.source"))
-    sources = settle(_targets(_weighted_sources(sized, weights), budget, max_epochs))
+    sources = _targets(settle(_weighted_sources(sized, weights)), budget, max_epochs)
     quotas = settle(_quotas(sources, block_words))
     slots = _assign_blocks(_draw_turns(quotas, shard_blocks, seed), block_words, seed)
-    return Mix(docs, sources, settle(_lay_out(sized, seed)), settle(slots), block_words)
+    layout = settle(_lay_out(sized, seed))
+    return Mix(docs, sources.drop("lot"), layout, settle(slots), block_words)
 
 
 def _row_key() -> Column:
@@ -145,15 +146,45 @@ def _before(value: str, window: Window) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
 
 
+def _in_lots(stored: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a ``lot`` that rises with the given order, and that few enough rows share for a task."""
+    ranges = stored.repartitionByRange(tasks_for(stored.sparkSession, stored.count()), *order)
+    return settle(ranges.withColumn("lot", F.spark_partition_id()))
+
+
+def _with_sums_before(
+    rows: DataFrame, groups: list[str], order: list[Column | str], **summed: str
+) -> DataFrame:
+    """Add the sums of columns over the earlier rows of each group, however large the group is.
+
+    The rows have a ``lot`` that rises with their order. One running sum goes through each lot, and
+    another through the totals of the lots.
+    """
+    lot = [*groups, "lot"]
+    across, within = Window.partitionBy(*groups).orderBy("lot"), Window.partitionBy(*lot)
+    totals = rows.groupBy(*lot).agg(*(F.sum(part).alias(name) for name, part in summed.items()))
+    firsts = totals.select(*lot, *(_before(name, across).alias(name) for name in summed))
+    return rows.join(firsts, lot).withColumns(
+        {name: F.col(name) + _before(part, within.orderBy(*order)) for name, part in summed.items()}
+    )
+
+
 def _weighted_sources(sized: DataFrame, weights: Mapping | Sequence) -> DataFrame:
+    """``origin``, ``source_size`` and ``weight`` of every source, in lots by name."""
+    sources = settle(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
+    sources = _in_lots(sources, _by_name())
     if isinstance(weights, Mapping):
         named = (F.when(F.col("origin.source").eqNullSafe(s), w) for s, w in weights.items())
         weight = F.coalesce(*named, F.lit(0))
     else:
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))) - 1
-        weight = F.lit(list(weights))[turn % len(weights)]
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    return sources.withColumn("weight", weight.cast("double"))
+        counted = sources.withColumn("one", F.lit(1))
+        sources = _with_sums_before(counted, [], [_by_name()], turn="one")
+        weight = F.lit(list(weights))[(F.col("turn") % len(weights)).cast("int")]
+    return sources.select("origin", "lot", "source_size", weight.cast("double").alias("weight"))
+
+
+def _by_name() -> Column:
+    return F.asc_nulls_last("origin.source")
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -162,45 +193,39 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     Suppose that just the sources before a given one, in the order in which they run out, are at
     their caps. The level that follows is too low unless that is true, so the highest one holds.
     """
-    everything = Window.partitionBy()
-    running_out = Window.orderBy(F.try_divide("cap", "weight"), "origin")
-    left = budget * F.sum("source_size").over(everything) - _before("cap", running_out)
-    sharing = F.sum("weight").over(running_out.rowsBetween(0, Window.unboundedFollowing))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0))
-    return (
-        sources.withColumn("cap", (max_epochs * F.col("source_size")).cast("double"))
-        .withColumn("cap", F.when(F.col("weight") > 0, F.col("cap")).otherwise(0.0))
-        .withColumn("level", F.try_divide(left, sharing))
-        .withColumn("target", F.least("cap", level * F.col("weight")))
-        .drop("cap", "level")
-    )
+    sizes = "sum(source_size)", "sum(source_size) FILTER (WHERE weight > 0)"
+    words, usable = (total or 0 for total in sources.selectExpr(*sizes).first())
+    cap = (max_epochs * F.col("source_size")).cast("double")
+    last_first = [F.desc(F.col("cap") / F.col("weight")), "origin"]
+    weighted = _in_lots(sources.where("weight > 0").withColumn("cap", cap), *last_first)
+    weighted = _with_sums_before(weighted, [], last_first, later_caps="cap", later_weights="weight")
+    left = budget * words - (max_epochs * usable - F.expr("cap + later_caps"))
+    level = weighted.agg(F.max(left / F.expr("weight + later_weights"))).first()[0] or 0
+    return sources.withColumn("target", F.least(cap, level * F.col("weight")))
 
 
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``offset``, by a running sum within lots of rows and one across lots."""
+    """Add each document's ``offset`` among the words of its source, in a pseudorandom order."""
     spark = sized.sparkSession
     needed = sized.count() // Limits.of(spark).task_rows
     # Lots are ranges of the hash that orders the rows, so their number does not change the order.
     bits = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length() + 2
     placed = sized.withColumn("place", F.xxhash64("row", F.lit(seed)))
     placed = placed.withColumn("lot", F.shiftright("place", 64 - bits))
-    lots = placed.groupBy("origin", "lot").agg(F.sum("size").alias("size"))
-    first = _before("size", Window.partitionBy("origin").orderBy("lot"))
-    within = _before("size", Window.partitionBy("origin", "lot").orderBy("place", "row"))
-    joined = placed.join(lots.select("origin", "lot", first.alias("first")), ["origin", "lot"])
-    return joined.select("origin", "row", "size", (F.col("first") + within).alias("offset"))
+    laid = _with_sums_before(placed, ["origin"], ["place", "row"], offset="size")
+    return laid.select("origin", "row", "size", "offset")
 
 
 def _quotas(sources: DataFrame, width: int) -> DataFrame:
     """The ``quota`` of slots that gives each source its ``words``, and its range of tickets."""
     rest = f"(words % source_size + {width - 1}) DIV {width}"
-    return (
-        sources.selectExpr("origin", "source_size", "bigint(round(target)) AS words")
+    quotas = (
+        sources.selectExpr("origin", "lot", "source_size", "bigint(round(target)) AS words")
         .where("words > 0")
         .withColumn("blocks", F.expr(f"(source_size + {width - 1}) DIV {width}"))
         .withColumn("quota", F.expr(f"words DIV source_size * blocks + {rest}"))
-        .withColumn("first_ticket", _before("quota", Window.orderBy("origin")))
     )
+    return _with_sums_before(quotas, [], [_by_name()], first_ticket="quota")
 
 
 def _draw_turns(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -227,12 +252,14 @@ def _draw_turns(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .withColumn("first", _before("count", Window.partitionBy("origin").orderBy("shard")))
         .withColumn("count", F.least("count", F.col("quota") - F.col("first")))
         .where("count > 0")
+    )
+    return (
+        _with_sums_before(settle(runs), ["shard"], [_by_name()], ahead="count")
         # The runs are few, but each becomes many slots.
-        .repartition(tasks_for(quotas.sparkSession, total), "shard")
-        .withColumn("ahead", _before("count", Window.partitionBy("shard").orderBy("origin")))
+        .repartition(tasks_for(quotas.sparkSession, total), "shard", "origin")
         .withColumn("turn", F.explode(F.expr("sequence(first, first + count - 1)")))
+        .withColumn("shard", F.expr(f"shard + (ahead + turn - first) DIV {shard_blocks}"))
     )
-    return runs.withColumn("shard", F.expr(f"shard + (ahead + turn - first) DIV {shard_blocks}"))
 
 
 def _assign_blocks(turns: DataFrame, width: int, seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -69,6 +70,26 @@ def test_only_the_seed_changes_the_mix(spark, mix, corpus, set_limits):
     assert_same(planned(docs).taken(), mix.taken())
 
 
+def test_more_sources_than_a_task_may_hold(spark, set_limits):
+    set_limits(task_rows=400, broadcast_bytes=0)
+    rng = random.Random(22)
+    sizes = {f"site-{number}": rng.randint(0, 60) for number in range(1000)}
+    rows = [(number, name, "w " * size) for number, (name, size) in enumerate(sizes.items())]
+    mix = planned(local_table(spark, rows, COLUMNS))
+    targets = brute_force.mix_targets(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))))
+    found = records(mix.taken())
+    assert {row["source"]: row["target"] for row in found} == pytest.approx(targets)
+    assert all(abs(row["taken"] - row["target"]) <= 0.5 for row in found)
+    places = mix.slots.select("shard", "slot").collect()
+    assert len(set(places)) == len(places) and max(slot for _, slot in places) == 49
+
+
+def test_a_tiny_weight_gets_what_the_others_cannot_supply(spark):
+    docs = local_table(spark, [(n, name, "w " * 100) for n, name in enumerate("abcd")], COLUMNS)
+    mix = mix_sources(docs, {"a": 0.1, "b": 0.7, "c": 1e-20}, budget=0.6)
+    assert [row["taken"] for row in records(mix.taken())] == [100, 100, 40, 0]
+
+
 def test_the_counts_of_a_shard_are_multinomial(spark):
     docs = local_table(spark, [(n, name, "w " * 20_000) for n, name in enumerate("abc")], COLUMNS)
     mix = mix_sources(docs, {"a": 3, "b": 1}, budget=1 / 3, block_words=1, shard_blocks=100)
