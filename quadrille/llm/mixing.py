@@ -3,6 +3,9 @@
 The words of each source are laid end to end and cut into blocks of one length. Every output shard
 draws how many of its slots go to each source. A source's slots, counted through all shards, visit
 its blocks in a pseudorandom order that is new in every pass, and are joined to them by index.
+
+No key can part the repeats of one row. They are counted where they are read and laid out as one,
+and then dealt into *runs* that each fit a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +21,7 @@ from quadrille.plans.limits import Limits, tasks_for
 from quadrille.plans.skew import look_up
 from quadrille.plans.stages import evaluate_once
 
+_RUN = ["row", "run"]
 _SHUFFLE_ROUNDS = 48
 _WORD_AND_SPACE = rf"{WORD_PATTERN}[\x20\x09-\x0D]*"
 
@@ -32,7 +36,10 @@ class Mix:
     """``origin``, ``weight``, ``source_size`` and ``target`` of every source."""
 
     layout: DataFrame
-    """``origin``, ``row``, ``size`` and the ``offset`` of every document in its source's words."""
+    """``origin``, ``row``, ``run``, ``size`` and the ``offset`` of every document in its source."""
+
+    piles: DataFrame
+    """Every ``row`` whose repeats fill several runs, and the ``last_run`` of those."""
 
     slots: DataFrame
     """``shard``, ``slot``, ``origin``, ``epoch``, ``block`` and its ``length`` for every slot."""
@@ -42,16 +49,17 @@ class Mix:
     def taken(self) -> DataFrame:
         """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words of every row."""
         words = F.sum(F.col("end") - F.col("start")).alias("taken")
-        totals = self._pieces().groupBy("origin", "offset", "size").agg(words)
-        counted = self.layout.join(totals, ["origin", "offset", "size"], "left").fillna(0, "taken")
+        document = ["origin", "offset", "size", "run"]
+        totals = self._pieces().groupBy(document).agg(words)
+        counted = self.layout.join(totals, document, "left").fillna(0, "taken")
         described = look_up(counted, self.sources, ["origin"])
         return described.select("row.doc_id", "size", "source_size", "target", "taken", "origin.*")
 
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard``, ``slot``, ``source``, ``epoch``, ``doc_ids`` and ``words``."""
         wanted = F.collect_list(F.struct("shard", "slot", "epoch", "offset", "start", "end"))
-        texts = self.docs.select(_row_key(), F.col("text").cast("string")).dropDuplicates(["row"])
-        pieces = self._pieces().groupBy("row").agg(wanted.alias("pieces")).join(texts, "row")
+        texts = self._one_per_run(F.col("text").cast("string"))
+        pieces = self._pieces().groupBy(_RUN).agg(wanted.alias("pieces")).join(texts, _RUN)
         own_words = "slice(words, int(p.start + 1), int(p.end - p.start))"
         cut = f"transform(pieces, p -> named_struct('p', p, 'w', {own_words}))"
         ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, w))) AS parts")
@@ -72,10 +80,9 @@ class Mix:
         Where a pass takes only some of its words, ``text`` is cut down to those.
         """
         spans = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
-        passes = self._pieces().groupBy("row", "offset", "size", "epoch")
+        passes = self._pieces().groupBy(*_RUN, "offset", "size", "epoch")
         passes = passes.agg(spans, F.expr("sum(end - start) = size AS is_whole"))
-        rows = self.docs.select(_row_key(), F.struct("*").alias("doc"))
-        joined = rows.repartition("row").dropDuplicates(["row"]).join(passes, "row")
+        joined = self._one_per_run(F.struct("*").alias("doc")).join(passes, _RUN)
         text = F.col("doc.text").cast("string")
         words = F.when(~F.col("is_whole"), F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0))
         cut = "flatten(transform(spans, s -> slice(words, int(s.start + 1), int(s.end - s.start))))"
@@ -86,6 +93,16 @@ class Mix:
         )
         return evaluate_once(joined, words=words).select(*columns)
 
+    def _one_per_run(self, content: Column) -> DataFrame:
+        """``row``, ``run`` and the row's ``content``. A pile is thinned out before any shuffle."""
+        rows = self.docs.select(_row_key(), content, F.lit(0).cast("long").alias("run"))
+        if not self.piles.isEmpty():
+            marked = look_up(rows, self.piles, ["row"], "left")
+            piled = marked.where("last_run IS NOT NULL").dropDuplicates(["row"])
+            piled = piled.withColumn("run", F.explode(F.expr("sequence(0L, last_run)")))
+            rows = marked.where("last_run IS NULL").unionByName(piled).drop("last_run")
+        return rows.repartition(*_RUN).dropDuplicates(_RUN)
+
     def _pieces(self) -> DataFrame:
         """Each slot's words from ``start`` to ``end`` of each document that its block overlaps."""
         width = self.block_words
@@ -126,13 +143,15 @@ def mix_sources(
     if min(given, default=-1) < 0 or budget < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("weights and budget must not be negative, and sizes must be positive")
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN))
-    sized = settle(docs.select(_row_key(), F.coalesce(words, F.lit(0)).cast("long").alias("size")))
-    sized = sized.withColumn("origin", F.struct("row.source"))
+    sized = docs.select(_row_key(), F.coalesce(words, F.lit(0)).cast("long").alias("size"))
+    sized = settle(sized.groupBy("row", "size").agg(F.count("*").alias("copies")))
+    sized = sized.withColumns({"origin": F.struct("row.source"), "words": F.expr("size * copies")})
     sources = _targets(settle(_weighted_sources(sized, weights)), budget, max_epochs)
     quotas = settle(_quotas(sources, block_words))
     slots = _assign_blocks(_draw_turns(quotas, shard_blocks, seed), block_words, seed)
     layout = settle(_lay_out(sized, seed))
-    return Mix(docs, sources.drop("lot"), layout, settle(slots), block_words)
+    piles = settle(layout.where("run > 0").groupBy("row").agg(F.max("run").alias("last_run")))
+    return Mix(docs, sources.drop("lot"), layout, piles, settle(slots), block_words)
 
 
 def _row_key() -> Column:
@@ -171,7 +190,7 @@ def _with_sums_before(
 
 def _weighted_sources(sized: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     """``origin``, ``source_size`` and ``weight`` of every source, in lots by name."""
-    sources = settle(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
+    sources = settle(sized.groupBy("origin").agg(F.sum("words").alias("source_size")))
     sources = _in_lots(sources, _by_name())
     if isinstance(weights, Mapping):
         named = (F.when(F.col("origin.source").eqNullSafe(s), w) for s, w in weights.items())
@@ -205,15 +224,26 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``offset`` among the words of its source, in a pseudorandom order."""
+    """Each document's ``offset`` among the words of its source, in a pseudorandom order.
+
+    The ``copies`` of a row lie side by side, and as many share a ``run`` as a task has room for.
+    """
     spark = sized.sparkSession
-    needed = sized.count() // Limits.of(spark).task_rows
+    task_rows, documents = Limits.of(spark).task_rows, sized.agg(F.sum("copies")).first()[0] or 0
+    needed = documents // task_rows
     # Lots are ranges of the hash that orders the rows, so their number does not change the order.
     bits = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length() + 2
     placed = sized.withColumn("place", F.xxhash64("row", F.lit(seed)))
     placed = placed.withColumn("lot", F.shiftright("place", 64 - bits))
-    laid = _with_sums_before(placed, ["origin"], ["place", "row"], offset="size")
-    return laid.select("origin", "row", "size", "offset")
+    own_copies = F.expr("sequence(run * per_run, least((run + 1) * per_run, copies) - 1)")
+    return (
+        _with_sums_before(placed, ["origin"], ["place", "row"], first="words")
+        .withColumn("per_run", F.expr(f"greatest({task_rows} DIV greatest(size, 1), 1)"))
+        .withColumn("run", F.explode(F.expr("sequence(0L, (copies - 1) DIV per_run)")))
+        .repartition(tasks_for(spark, documents), *_RUN)
+        .withColumn("copy", F.explode(own_copies))
+        .selectExpr("origin", *_RUN, "size", "first + copy * size AS offset")
+    )
 
 
 def _quotas(sources: DataFrame, width: int) -> DataFrame:

@@ -70,6 +70,22 @@ def test_only_the_seed_changes_the_mix(spark, mix, corpus, set_limits):
     assert_same(planned(docs).taken(), mix.taken())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_piles_of_one_row_are_split_and_mixed_as_before(spark, corpus, set_limits, broadcast_bytes):
+    piles = [(None, "big", "the same five words again")] * 60 + [(-1, None, None)] * 60
+    docs = local_table(spark, corpus + piles, COLUMNS)
+    whole = planned(docs)
+    set_limits(task_rows=40, broadcast_bytes=broadcast_bytes)
+    split = planned(docs)
+    assert whole.piles.isEmpty() and {pile.last_run for pile in split.piles.collect()} == {1, 7}
+    assert max(Counter(split.layout.select("row", "run").collect()).values()) == 40
+    assert split.taken().count() == len(corpus + piles)
+    assert_same(split.taken(), whole.taken())
+    assert_same(split.documents(), whole.documents())
+    words = Counter(word for block in split.blocks().collect() for word in block.words)
+    assert words == Counter(w for row in whole.documents().collect() for w in row.text.split())
+
+
 def test_more_sources_than_a_task_may_hold(spark, set_limits):
     set_limits(task_rows=400, broadcast_bytes=0)
     rng = random.Random(22)
