@@ -58,8 +58,8 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard``, ``slot``, ``source``, ``epoch``, ``doc_ids`` and ``words``."""
         wanted = F.collect_list(F.struct("shard", "slot", "epoch", "offset", "start", "end"))
-        texts = self._one_per_run(F.col("text").cast("string"))
-        pieces = self._pieces().groupBy(_RUN).agg(wanted.alias("pieces")).join(texts, _RUN)
+        pieces = self._pieces().groupBy(_RUN).agg(wanted.alias("pieces"))
+        pieces = self._with_content(pieces, F.col("text").cast("string"))
         own_words = "slice(words, int(p.start + 1), int(p.end - p.start))"
         cut = f"transform(pieces, p -> named_struct('p', p, 'w', {own_words}))"
         ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, w))) AS parts")
@@ -82,7 +82,7 @@ class Mix:
         spans = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
         passes = self._pieces().groupBy(*_RUN, "offset", "size", "epoch")
         passes = passes.agg(spans, F.expr("sum(end - start) = size AS is_whole"))
-        joined = self._one_per_run(F.struct("*").alias("doc")).join(passes, _RUN)
+        joined = self._with_content(passes, F.struct("*").alias("doc"))
         text = F.col("doc.text").cast("string")
         words = F.when(~F.col("is_whole"), F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0))
         cut = "flatten(transform(spans, s -> slice(words, int(s.start + 1), int(s.end - s.start))))"
@@ -93,15 +93,16 @@ class Mix:
         )
         return evaluate_once(joined, words=words).select(*columns)
 
-    def _one_per_run(self, content: Column) -> DataFrame:
-        """``row``, ``run`` and the row's ``content``. A pile is thinned out before any shuffle."""
-        rows = self.docs.select(_row_key(), content, F.lit(0).cast("long").alias("run"))
+    def _with_content(self, wanted: DataFrame, content: Column) -> DataFrame:
+        """Add each row's ``content``, shuffled once. Piles are thinned out and joined by run."""
+        rows, keys = self.docs.select(_row_key(), content), ["row"]
         if not self.piles.isEmpty():
-            marked = look_up(rows, self.piles, ["row"], "left")
-            piled = marked.where("last_run IS NOT NULL").dropDuplicates(["row"])
-            piled = piled.withColumn("run", F.explode(F.expr("sequence(0L, last_run)")))
-            rows = marked.where("last_run IS NULL").unionByName(piled).drop("last_run")
-        return rows.repartition(*_RUN).dropDuplicates(_RUN)
+            marked = look_up(rows, self.piles, keys, "left")
+            piled = marked.where("last_run IS NOT NULL").dropDuplicates(keys)
+            thinned = marked.where("last_run IS NULL").unionByName(piled)
+            runs = F.explode(F.expr("sequence(0L, coalesce(last_run, 0L))"))
+            rows, keys = thinned.withColumn("run", runs).drop("last_run"), _RUN
+        return rows.repartition(*keys).dropDuplicates(keys).join(wanted, keys)
 
     def _pieces(self) -> DataFrame:
         """Each slot's words from ``start`` to ``end`` of each document that its block overlaps."""
