@@ -4,88 +4,53 @@ A node is a *context*, the last few tokens before a position, and its parent lac
 them. A context is kept if it is frequent and the tokens after it diverge from those after its
 parent. Each token is scored in the longest context that is kept.
 
-Frequency bounds the number of nodes, so the tree itself goes to every task. The counts of the
-tokens after each context grow with the corpus. They stay spread over buckets, by token, and
-scoring looks them up there.
+The tree grows with the corpus, so it is a set of tables that are keyed by hash and joined one depth
+at a time. A *step* is a row with a token and those before it, and a *gram* is a context together
+with a token that follows it.
 """
 
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm import blocks
-from quadrille.llm.arrays import distinct, places_in, scramble, sums
-from quadrille.llm.blocks import Blocks, Columns, Inbox
-from quadrille.llm.frames import RUN_BYTES, id_and_text, settle
+from quadrille.llm.frames import from_text, id_and_text, settle
 from quadrille.llm.texts import Texts
-from quadrille.plans.stages import Batches
+from quadrille.plans.skew import broadcast_if_few
+from quadrille.plans.stages import use_all_cores
 
-_END = np.uint64(0)
-_ROOT = 0
+_END = 0
 _DISCOUNT = 0.8
 _ROOT_PSEUDOCOUNT = 0.1
-_STORED = -1
-_RECORD_BYTES = 12
+# Decimals add up to the same in any order, so equal texts get equal scores.
+_LOGARITHM = "decimal(18, 15)"
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """Nodes, with the root first and every parent before its children.
+class Level(NamedTuple):
+    """The kept ``contexts`` of one depth, and the ``grams`` that they were seen in.
 
-    ``totals`` and ``types`` count the tokens, and the distinct tokens, after each context.
+    Every context takes a fixed discount off each count and leaves that mass to its parent. Its
+    ``weight`` is the log10 of that mass, and a gram's is what its own count adds. A token's log10
+    chance is thus that under the root, plus the weights of all its contexts and grams.
     """
 
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    kept: np.ndarray
-    totals: np.ndarray | None = None
-    types: np.ndarray | None = None
-
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest kept context before each token."""
-        nodes, states = np.flatnonzero(self.kept), np.zeros(len(tokens), np.int32)
-        contexts = _Contexts(tokens)
-        for _ in range(self.depths[nodes].max()):
-            found = places_in(self.keys[nodes], contexts.lengthen())
-            contexts.keep(found >= 0)
-            states[contexts.positions] = nodes[found[found >= 0]]
-        return states
-
-    def chances(self, counts: "_Counts", rows: np.ndarray, states: np.ndarray, less: int = 0):
-        """The chance of the token in each of the ``rows`` of ``counts``, given its state.
-
-        Every context takes a fixed discount off each count and leaves that mass to its parent.
-        ``less`` is 1 to leave the occurrence in question out of the counts.
-        """
-        chances, left = np.zeros(len(rows)), np.ones(len(rows))
-        at, states = np.flatnonzero(states != _ROOT), states[states != _ROOT]
-        while len(at):
-            seen, total = counts.find(rows[at], states) - less, self.totals[states] - less
-            types = self.types[states] - less * (seen == 0)
-            chances[at] += left[at] * np.maximum(seen - _DISCOUNT, 0) / total
-            left[at] *= _DISCOUNT * types / total
-            states = self.parents[states]
-            at, states = at[states != _ROOT], states[states != _ROOT]
-        return chances + left * self.root_chances(counts.find(rows, _ROOT) - less)
-
-    def root_chances(self, counts: np.ndarray) -> np.ndarray:
-        """The chances, without context, of tokens with these counts; all unknown ones are one."""
-        mass = self.totals[_ROOT] + _ROOT_PSEUDOCOUNT * (self.types[_ROOT] + 1)
-        return (counts + _ROOT_PSEUDOCOUNT) / mass
+    contexts: DataFrame
+    grams: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, and one parcel of token counts for each of ``buckets`` that has any."""
+    """The log10 chances of the ``vocabulary`` and of any ``unknown`` token, and a level a depth."""
 
-    tree: ContextTree
-    counts: DataFrame
-    buckets: int
+    vocabulary: DataFrame
+    unknown: float
+    train_tokens: int
+    levels: tuple[Level, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -94,243 +59,163 @@ class SuffixTreeModel:
         root alone. ``n_known`` counts the tokens that occurred in training. A null or empty text
         is just the end token. Every row is scored, whatever its id; other columns are ignored.
         """
-        dealt, tree, buckets = Blocks.of_texts(id_and_text(docs)), self.tree, self.buckets
-
-        def ask(block: pa.Table) -> tuple[np.ndarray, Columns]:
-            counts = _count_block(tree, block)[0]
-            return counts.buckets(buckets), counts.columns()[:2]
-
-        def answer(bucket: int, inbox: Inbox) -> Batches:
-            counts = _Counts.none(tree)
-            for sender, columns in inbox:
-                if sender == _STORED:
-                    counts = _Counts.of(tree, *columns)[0]
-                    continue
-                tokens, states = columns
-                rows = counts.rows_of(tokens)
-                logs = np.log10(tree.chances(counts, rows, states)).astype(np.float32)
-                replies = [counts.find(rows, _ROOT), logs]
-                yield blocks.pack(bucket, np.full(len(rows), sender), replies)
-
-        def add_up(block: pa.Table, answers: Columns) -> pa.Table:
-            _, asked, bounds = _count_block(tree, block)
-            seen, logs = answers
-            return pa.table(
-                {
-                    "doc_id": block["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "n_known": sums((seen > 0).astype(np.int64)[asked], bounds),
-                    "train_tokens": np.full(len(block), tree.totals[_ROOT]),
-                    "base_score": sums(np.log10(tree.root_chances(seen))[asked], bounds),
-                    "score": sums(logs.astype(np.float64)[asked], bounds),
-                    "copies": block["copies"],
-                }
-            )
-
-        replies = blocks.deliver(self.counts.union(dealt.ask(ask)), buckets, answer)
-        counts = "doc_id long, n_tokens long, n_known long, train_tokens long"
-        columns = f"{counts}, base_score double, score double, copies long"
-        return dealt.unpile(dealt.finish(replies, add_up, columns))
+        texts = settle(_tokenized(docs).withColumn("row", F.monotonically_increasing_id()))
+        steps = _steps(texts, len(self.levels), "row")
+        rooted = _matched(steps, self.vocabulary, _gram(0), "left")
+        known = F.isnotnull("base").alias("known")
+        base = F.coalesce("base", F.lit(self.unknown).cast(_LOGARITHM))
+        terms = [rooted.select("row", known, base.alias("base"), base.alias("weight"))]
+        for depth, level in enumerate(self.levels, 1):
+            reached = _matched(steps, level.contexts, _context(depth))
+            # A context of one token rules out too few steps to be worth storing the others.
+            if depth > 1:
+                reached = settle(reached)
+                steps = reached.drop("weight")
+            seen = _matched(steps, level.grams, _gram(depth))
+            terms += [found.select("row", "weight") for found in (reached, seen)]
+
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
+        totals = together.groupBy("row").agg(
+            F.count_if("known").alias("n_known"),
+            F.lit(self.train_tokens).cast("long").alias("train_tokens"),
+            F.sum("base").cast("double").alias("base_score"),
+            F.sum("weight").cast("double").alias("score"),
+        )
+        sizes = texts.selectExpr("row", "doc_id", "bigint(size(tokens)) AS n_tokens")
+        return sizes.join(totals, "row").drop("row")
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 4,
-    min_share: float = 1e-4,
-    min_count: int = 5,
-    min_divergence: float = 0.02,
+    docs: DataFrame, max_depth: int = 4, *, min_count: int = 5, min_divergence: float = 0.02
 ) -> SuffixTreeModel:
     """Count all of ``docs``, whose tokens are their words, with A-Z in lower case, and an end.
 
-    A context of up to ``max_depth`` tokens is tested if it precedes ``min_share`` of all tokens
-    and at least ``min_count`` of them; there are at most ``2 * max_depth / min_share`` nodes. It
-    is kept, with its ancestors, if the Kullback-Leibler divergence from its parent reaches
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested. It is
+    kept, with its ancestors, if the Kullback-Leibler divergence from its parent reaches
     ``min_divergence`` nats. The divergence is estimated by leaving each occurrence out, because
-    with a large vocabulary any two samples differ. Tokens are told apart by 64-bit hashes.
+    with a large vocabulary any two samples differ. Tokens, contexts and grams are told apart by
+    64-bit hashes.
 
     Null and empty texts count as one end token, and repeated rows count each time. A model of no
     documents knows only the unknown token, to which it gives the probability 1.
     """
-    docs = id_and_text(docs)
-    tree = _candidate_tree(docs, max_depth, min_share)
-    dealt = Blocks.of_texts(docs)
-    buckets, most_held = dealt.count, blocks.block_bytes(docs.sparkSession) // _RECORD_BYTES
-
-    def count(block: pa.Table) -> tuple[np.ndarray, Columns]:
-        counts = _count_block(tree, block)[0]
-        return counts.buckets(buckets), counts.columns()
-
-    counts = settle(blocks.deliver(dealt.ask(count), buckets, partial(_merge, tree, most_held)))
-    totals, types = _per_node(counts, tree, _sizes).astype(np.int64)
-    frequent = totals >= max(min_share * totals[_ROOT], min_count, 2)
-    counted = replace(tree, kept=frequent, totals=totals, types=types)
-    with_own, with_parent = _per_node(counts, counted, _held_out_likelihoods)
-    kept = frequent & (with_own - with_parent >= min_divergence * totals)
-    kept[_ROOT] = True
-    for _ in range(max_depth):
-        kept[tree.parents[kept]] = True
-    return SuffixTreeModel(replace(counted, kept=kept), counts, buckets)
-
-
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts in a row, and the bounds of each text among them."""
-    tokens, lengths = [], [[0]]
-    for run in texts.runs(RUN_BYTES):
-        words = run.lowered().words()
-        tokens.append(np.insert(words.hashes(), words.bounds[1:], _END))
-        lengths.append(np.diff(words.bounds) + 1)
-    return np.concatenate(tokens), np.cumsum(np.concatenate(lengths))
-
-
-class _Contexts:
-    """The contexts before some ``positions``, as hashes that take in one older token at a time.
-
-    The end token of the text before stands for the start of a text, and nothing precedes it.
+    steps, count, least = _steps(_tokenized(docs), max_depth), F.col("count"), max(min_count, 2)
+    words = settle(steps.groupBy(_tokens(0)).count())
+    tokens, types = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    mass = tokens + _ROOT_PSEUDOCOUNT * (types + 1)
+    chance, held_out = ((count - less + _ROOT_PSEUDOCOUNT) / mass for less in (0, 1))
+
+    estimates = [words.withColumns({"chance": chance, "held_out": held_out})]
+    for depth in range(1, max_depth + 1):
+        if depth > 1:
+            # A context occurs as often as the gram of the same tokens, which is counted by now.
+            frequent = estimates[-1].where(count >= least).select(_gram(depth - 1))
+            steps = settle(_matched(steps, frequent, _context(depth)))
+        estimates.append(_estimate(steps, depth, least, estimates[-1]))
+
+    levels, children = [], None
+    for depth in range(max_depth, 0, -1):
+        level, children = _prune(estimates.pop(), depth, min_divergence, children)
+        levels.insert(0, level)
+    vocabulary = words.select(_gram(0), _logarithm(chance).alias("base"))
+    return SuffixTreeModel(vocabulary, math.log10(_ROOT_PSEUDOCOUNT / mass), tokens, tuple(levels))
+
+
+def _estimate(steps: DataFrame, depth: int, least: int, shorter: DataFrame) -> DataFrame:
+    """The grams of all contexts with ``least`` occurrences, given the next ``shorter`` ones.
+
+    ``chance`` is that of the token in its context, and ``held_out`` the same with the occurrence in
+    question left out of the counts. ``gain`` is the log ratio of the latter to the parent's.
     """
-
-    def __init__(self, tokens: np.ndarray):
-        self.tokens, self.depth = tokens, 0
-        self.positions, self.keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-
-    def lengthen(self) -> np.ndarray:
-        if self.depth:
-            self.keep(self.tokens[self.positions - self.depth] != _END)
-        self.depth, self.shorter = self.depth + 1, self.keys
-        self.keys = scramble(self.keys + self.tokens[self.positions - self.depth])
-        return self.keys
-
-    def keep(self, chosen: np.ndarray) -> None:
-        self.positions, self.keys = self.positions[chosen], self.keys[chosen]
-
-
-def _candidate_tree(docs: DataFrame, max_depth: int, min_share: float) -> ContextTree:
-    """A bounded tree that has every context with ``min_share`` of the tokens.
-
-    Each run of texts reports the contexts with half that share of its own tokens. What goes
-    unreported is less than half the share, so a frequent context is left with more than half.
-    """
-
-    def report(batches: Batches) -> Batches:
-        for texts in (run for batch in batches for run in Texts.of(batch[0]).runs(4 * RUN_BYTES)):
-            tokens = _tokens(texts)[0]
-            contexts, found = _Contexts(tokens), [([0], [0], [0], [len(tokens)])]
-            for depth in range(1, max_depth + 1):
-                keys, numbers = distinct(contexts.lengthen())
-                counts, parents = np.bincount(numbers), np.empty_like(keys)
-                parents[numbers] = contexts.shorter
-                common = counts >= min_share / 2 * len(tokens)
-                links = (column[common].view(np.int64) for column in (keys, parents, counts))
-                found.append((np.full(common.sum(), depth), *links))
-                contexts.keep(common[numbers])
-            yield pa.record_batch(blocks.stacked(found), ["depth", "key", "parent", "count"])
-
-    columns = "depth long, key long, parent long, count long"
-    reports = docs.select("text").mapInArrow(report, columns)
-    totals = settle(reports.groupBy("depth", "key", "parent").agg(F.sum("count").alias("count")))
-    tokens = totals.agg(F.max("count")).first()[0] or 0
-    nodes = totals.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
-    nodes = nodes.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    depths, keys, parents = (np.append(0, column.to_numpy()) for column in nodes.columns[:3])
-    everything = np.ones(len(keys), bool)
-    return ContextTree(keys.view(np.uint64), places_in(keys, parents), depths, everything)
-
-
-@dataclass(frozen=True)
-class _Counts:
-    """A sparse table with a row for each of ``tokens`` and a column for each of ``nodes``."""
-
-    tokens: np.ndarray
-    nodes: int
-    cells: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(
-        cls, tree: ContextTree, tokens: np.ndarray, states: np.ndarray, counts: np.ndarray | None
-    ) -> tuple["_Counts", np.ndarray]:
-        """The table of some records, and the place of each record among its cells."""
-        tokens, rows = distinct(tokens)
-        cells, places = distinct(rows * len(tree.keys) + states)
-        totals = np.bincount(places, counts).astype(np.int64)
-        return cls(tokens, len(tree.keys), cells, totals), places
-
-    @classmethod
-    def none(cls, tree: ContextTree) -> "_Counts":
-        return cls(np.zeros(1, np.uint64), len(tree.keys), *np.zeros((2, 1), np.int64))
-
-    def columns(self) -> Columns:
-        rows, states = np.divmod(self.cells, self.nodes)
-        narrow = (part.astype(np.min_scalar_type(part.max())) for part in (states, self.counts))
-        return [self.tokens[rows], *narrow]
-
-    def buckets(self, count: int) -> np.ndarray:
-        return blocks.bucket_of(self.tokens, count)[self.cells // self.nodes]
-
-    def rows_of(self, tokens: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.tokens, tokens)
-        return np.where(self.tokens.take(rows, mode="clip") == tokens, rows, -1)
-
-    def find(self, rows: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        cells = rows * self.nodes + states
-        places = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
-        return self.counts[places] * (self.cells[places] == cells)
-
-
-def _count_block(tree: ContextTree, block: pa.Table) -> tuple[_Counts, np.ndarray, np.ndarray]:
-    """A block's counts by longest context, the cell of every token, and the bounds of the texts."""
-    tokens, bounds = _tokens(Texts.of(block["text"]))
-    copies = block["copies"].to_numpy()
-    weights = np.repeat(copies, np.diff(bounds)) if copies.max() > 1 else None
-    return *_Counts.of(tree, tokens, tree.states(tokens), weights), bounds
-
-
-def _merge(tree: ContextTree, most_held: int, bucket: int, inbox: Inbox) -> Batches:
-    """Add up a bucket's counts as they stream in, and then add each to all shorter contexts."""
-
-    def added(parts: list[Columns]) -> Columns:
-        return _Counts.of(tree, *blocks.stacked(parts))[0].columns()
-
-    parts, held = [], 0
-    for _, part in inbox:
-        parts.append(part)
-        if (held := held + len(part[0])) > most_held:
-            parts, held = [added(parts)], 0
-    parts = [added(parts)]
-    while (deeper := parts[-1][1] != _ROOT).any():
-        tokens, states, counts = (column[deeper] for column in parts[-1])
-        parts.append([tokens, tree.parents[states], counts])
-    columns = added(parts)
-    yield blocks.pack(_STORED, np.full(len(columns[0]), bucket), columns)
-
-
-def _per_node(parcels: DataFrame, tree: ContextTree, measure) -> np.ndarray:
-    """For every node, the sums of the two values that ``measure`` gives each of its counts."""
-
-    def add_up(batches: Batches) -> Batches:
-        totals = np.zeros((2, len(tree.keys)))
-        for parcel in (row for batch in batches for row in batch.to_pylist()):
-            counts = _Counts.of(tree, *blocks.unpack(parcel))[0]
-            for total, values in zip(totals, measure(tree, counts)):
-                total += np.bincount(counts.cells % counts.nodes, values, counts.nodes)
-        nodes = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([nodes, *totals[:, nodes]], ["node", "first", "second"])
-
-    parts = parcels.mapInArrow(add_up, "node long, first double, second double")
-    nodes, *columns = parts.groupBy("node").sum("first", "second").toArrow().columns
-    totals = np.zeros((2, len(tree.keys)))
-    totals[:, nodes.to_numpy()] = columns
-    return totals
-
-
-def _sizes(_: ContextTree, counts: _Counts) -> Columns:
-    return counts.counts, np.ones_like(counts.counts)
-
-
-def _held_out_likelihoods(tree: ContextTree, counts: _Counts) -> Columns:
-    """The log-likelihood of each count's occurrences, in its context and in the parent of that."""
-    rows, states = np.divmod(counts.cells, counts.nodes)
-    tested = tree.kept[states] & (states != _ROOT)
-    likelihoods = np.zeros((2, len(rows)))
-    for likelihood, given in zip(likelihoods, (states[tested], tree.parents[states[tested]])):
-        likelihood[tested] = np.log(tree.chances(counts, rows[tested], given, less=1))
-    return likelihoods * counts.counts
+    count, total, types = map(F.col, ("count", "total", "types"))
+    counts = settle(steps.groupBy(_tokens(depth)).count())
+    sizes = counts.groupBy(_context(depth)).agg(
+        F.sum(count).alias("total"), F.count("*").alias("types")
+    )
+    sized = _matched(counts, settle(sizes.where(total >= least)), _context(depth))
+    in_parent = _gram(depth - 1)
+    grams = _matched(sized, shorter.select(in_parent, "chance", "held_out"), in_parent)
+
+    spare = _DISCOUNT * types / total
+    inherited = spare * F.col("chance")
+    chance = (count - _DISCOUNT) / total + inherited
+    own = F.greatest(count - 1 - _DISCOUNT, F.lit(0.0))
+    other_types = types - (count == 1).cast("long")
+    held_out = (own + _DISCOUNT * other_types * F.col("held_out")) / (total - 1)
+    estimated = grams.select(
+        *counts.columns,
+        chance.alias("chance"),
+        held_out.alias("held_out"),
+        F.ln(held_out / F.col("held_out")).alias("gain"),
+        spare.alias("spare"),
+        (chance / inherited).alias("lift"),
+    )
+    return settle(estimated)
+
+
+def _prune(
+    grams: DataFrame, depth: int, min_divergence: float, children: DataFrame | None
+) -> tuple[Level, DataFrame]:
+    """The level of the contexts that diverge or have kept ``children``, and their ``parent``s."""
+    parent = F.xxhash64(*_tokens(depth - 1)[1:]) if depth > 1 else F.lit(0)
+    tested = grams.groupBy(_context(depth)).agg(
+        F.first(parent).alias("parent"),
+        _logarithm(F.first("spare")).alias("weight"),
+        (F.expr("sum(count * gain)") >= min_divergence * F.sum("count")).alias("kept"),
+    )
+    if children is not None:
+        needed = children.selectExpr("parent AS key", "true AS needed").distinct()
+        tested = tested.join(needed, "key", "left").withColumn("kept", F.expr("kept OR needed"))
+    kept = settle(tested.where("kept").select("key", "parent", "weight"))
+    seen = _matched(grams, kept.select("key"), _context(depth))
+    weights = settle(seen.select(_gram(depth), _logarithm(F.col("lift")).alias("weight")))
+    return Level(kept.drop("parent"), weights), kept.select("parent")
+
+
+def _tokenized(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the hashes of the text's ``tokens``."""
+
+    def tokenize(texts: Texts) -> list[pa.Array]:
+        words = texts.lowered().words()
+        tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END)
+        return [pa.ListArray.from_arrays(words.bounds + np.arange(len(texts) + 1), tokens)]
+
+    tokens = from_text(tokenize, "tokens array<long>")["tokens"]
+    return use_all_cores(id_and_text(docs)).select("doc_id", tokens.alias("tokens"))
+
+
+def _steps(texts: DataFrame, max_depth: int, *kept: str) -> DataFrame:
+    """A row for every token. An end token stands for the start of a text, and nulls precede it."""
+    token, *earlier = _tokens(max_depth)
+    before = (
+        f"IF(place = {back - 1}, {_END}L, get(tokens, place - {back})) AS {name}"
+        for back, name in enumerate(earlier, 1)
+    )
+    # For a plain posexplode, Spark would tokenize a second time to filter out empty arrays.
+    places = texts.selectExpr(*kept, "tokens", f"posexplode_outer(tokens) AS (place, {token})")
+    return places.selectExpr(*kept, token, *before)
+
+
+def _tokens(depth: int) -> list[str]:
+    """The columns of a token and its context, from the latest back."""
+    return [f"token_{back}" for back in range(depth + 1)]
+
+
+def _gram(depth: int) -> Column:
+    return F.xxhash64(*_tokens(depth)).alias("key")
+
+
+def _context(depth: int) -> Column:
+    """Null where the text has no context of that depth."""
+    tokens = _tokens(depth)[1:]
+    return F.when(F.isnotnull(tokens[-1]), F.xxhash64(*tokens)).alias("key")
+
+
+def _matched(rows: DataFrame, table: DataFrame, key: Column, how: str = "inner") -> DataFrame:
+    """Join to a stored table. Its keys are unique, so Spark's own skew handling suffices."""
+    table = broadcast_if_few(table, table.count())
+    return rows.select("*", key).join(table, "key", how).drop("key")
+
+
+def _logarithm(value: Column) -> Column:
+    return F.log10(value).cast(_LOGARITHM)

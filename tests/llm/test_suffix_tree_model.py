@@ -12,14 +12,13 @@ from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashin
 class PlainTree:
     """The same model in dictionaries. A context lists its tokens from the latest back."""
 
-    def __init__(self, texts, max_depth, min_share):
+    def __init__(self, texts, max_depth):
         self.max_depth, self.after = max_depth, defaultdict(Counter)
         for history, token in (step for text in texts for step in self.steps(text)):
             for depth in range(len(history) + 1):
                 self.after[history[:depth]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        least = max(5, min_share * self.totals[()])
-        tested = (context for context, total in self.totals.items() if context and total >= least)
+        tested = (context for context, total in self.totals.items() if context and total >= 5)
         passed = [context for context in tested if self.divergence(context) >= 0.02]
         self.kept = {(), *(context[: n + 1] for context in passed for n in range(len(context)))}
 
@@ -56,15 +55,14 @@ def sayings(rng, count):
         yield " ".join(rng.choice([*fixed, prose(rng, 4), prose(rng, 4)]) for _ in range(8))
 
 
-@pytest.mark.parametrize("block_bytes", [3000, 8 << 20])
-def test_scores_equal_a_plain_tree(spark, set_limits, block_bytes):
-    set_limits(block_bytes=block_bytes)
+def test_scores_equal_a_plain_tree(spark, any_limits):
     rng = random.Random(7)
     training = [*sayings(rng, 200), None, "", "ab " * 2000]
     texts = [*sayings(rng, 30), *training[:5], *ODD_TEXTS]
-    plain = PlainTree(training, max_depth=4, min_share=0.002)
-    model = fit_suffix_tree(documents(spark, training), min_share=0.002)
-    assert sorted(model.tree.depths[model.tree.kept]) == sorted(map(len, plain.kept))
+    plain = PlainTree(training, max_depth=4)
+    model = fit_suffix_tree(documents(spark, training))
+    sizes = [1, *(level.contexts.count() for level in model.levels)]
+    assert Counter(dict(enumerate(sizes))) == Counter(map(len, plain.kept))
     assert ("the", "on", "sat", "cat") in plain.kept and ("cat", "the") not in plain.kept
 
     found = records(model.score(documents(spark, texts)))
@@ -75,19 +73,29 @@ def test_scores_equal_a_plain_tree(spark, set_limits, block_bytes):
     assert all(row["score"] > row["base_score"] for row in found[:30])
 
 
-def test_a_pile_of_equal_rows_counts_and_is_scored_each_time(spark, set_limits):
-    set_limits(block_bytes=8000)
+def test_a_rare_context_is_kept_however_large_the_corpus(spark):
+    rare = ["red one two three apple", "blue one two three plum"]
+    training = [*["ab cd " * 500] * 100, *rare * 5, *["green one two three pear"] * 4]
+    plain = PlainTree(training, max_depth=4)
+    assert ("three", "two", "one", "red") in plain.kept
+    assert ("three", "two", "one", "green") not in plain.kept
+    texts = [*rare, training[-1], "red one two three plum"]
+    found = records(fit_suffix_tree(documents(spark, training)).score(documents(spark, texts)))
+    assert [row["score"] for row in found] == pytest.approx(list(map(plain.score, texts)), rel=1e-6)
+
+
+def test_a_pile_of_equal_rows_counts_and_is_scored_each_time(spark):
     texts = list(sayings(random.Random(20), 100))
     rows = [(0, texts[0])] * 50 + list(enumerate(texts))
     docs, texts = documents(spark, rows), [text for _, text in rows]
-    plain = PlainTree(texts, max_depth=4, min_share=0.002)
-    found = records(fit_suffix_tree(docs, min_share=0.002).score(docs))
+    plain = PlainTree(texts, max_depth=4)
+    found = records(fit_suffix_tree(docs).score(docs))
     for row, text, base in zip(found, texts, brute_force.unigram_scores(texts, texts), strict=True):
         assert list(row.values())[1:] == pytest.approx([*base, plain.score(text)], rel=1e-6)
 
 
 def test_chances_after_any_context_add_up_to_one():
-    plain = PlainTree(list(sayings(random.Random(8), 50)), max_depth=3, min_share=0.002)
+    plain = PlainTree(list(sayings(random.Random(8), 50)), max_depth=3)
     for context in plain.kept:
         chances = (plain.chance(context, token) for token in [*plain.after[()], "unknown"])
         assert sum(chances) == pytest.approx(1)
