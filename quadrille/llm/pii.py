@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.frames import from_text, with_fields
-from quadrille.llm.pii_features import Lattice
+from quadrille.llm.pii_features import Cues, Lattice
 from quadrille.llm.pii_patterns import Span, apart_from, pattern_spans
 from quadrille.llm.pii_surrogates import planted
 from quadrille.llm.semi_crf import Segments, SemiMarkovCRF
@@ -26,10 +26,11 @@ _SENTENCES_PER_STEP = 48
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """A CRF and the names of its kinds."""
+    """A CRF, the names of its kinds, and the cues that its labels call for."""
 
     crf: SemiMarkovCRF
     kinds: tuple[str, ...]
+    cues: Cues
 
     def tag(self, docs: DataFrame) -> DataFrame:
         """Add ``pattern_spans``, ``spans`` and ``masked_text``, without a shuffle.
@@ -48,7 +49,7 @@ class PiiTagger:
 
     def entities(self, texts: Texts) -> list[list[Span]]:
         """The entities of the most likely segmentation of each text."""
-        lattice, found = Lattice(texts), [[] for _ in range(len(texts))]
+        lattice, found = Lattice(texts, self.cues), [[] for _ in range(len(texts))]
         contenders = sorted(c for part in lattice.candidates() for c in self.crf.contenders(part))
         chosen = [
             entity
@@ -77,14 +78,16 @@ def fit_pii_tagger(
 
     The fit sees at most ``max_sentences`` rows of at most ``max_characters``, drawn by a hash of
     the text. Null texts are ignored, and null spans count as none. Without any spans the tagger
-    adds nothing to the fixed patterns.
+    adds nothing to the fixed patterns. Labelled forms become candidates wherever they occur, so
+    labels on plain lower-case words make tagging score nearly every segment.
     """
     short = sentences.where(F.length("text") <= max_characters).select("text", "spans")
     drawn = short.orderBy(F.xxhash64("text")).take(max_sentences)
     examples = [(text, {(s.start, s.end): s.kind for s in spans or ()}) for text, spans in drawn]
     kinds = tuple(sorted({kind for _, truth in examples for kind in truth.values()}))
-    steps = [s for batch in batched(examples, _SENTENCES_PER_STEP) for s in _steps(batch, kinds)]
-    return PiiTagger(SemiMarkovCRF.fit(steps if kinds else [], len(kinds)), kinds)
+    cues, batches = _learn_cues(examples), batched(examples, _SENTENCES_PER_STEP)
+    steps = [step for batch in batches for step in _steps(batch, kinds, cues)]
+    return PiiTagger(SemiMarkovCRF.fit(steps if kinds else [], len(kinds)), kinds, cues)
 
 
 def surrogate_sentences(docs: DataFrame, sentences: int = 2400, seed: int = 0) -> DataFrame:
@@ -102,9 +105,34 @@ def surrogate_sentences(docs: DataFrame, sentences: int = 2400, seed: int = 0) -
     return local_table(docs.sparkSession, rows, f"text string, spans {SPANS}")
 
 
-def _steps(examples: Sequence[tuple], kinds: tuple[str, ...]) -> list[tuple[Segments, np.ndarray]]:
+def _learn_cues(examples: Sequence[tuple]) -> Cues:
+    """The cues for all labelled spans that begin and end with a token."""
+    lattice = _lattice_of(examples, Cues())
+    bounds = lattice.tokens.bounds
+    texts = np.repeat(np.arange(len(examples)), np.diff(bounds))
+    places = np.arange(len(texts)) - bounds[texts]
+    starting, ending = (
+        {edge: token for token, edge in enumerate(zip(texts.tolist(), edges))}
+        for edges in _code_points(lattice, texts, places, places + 1)
+    )
+    spans = [
+        (starting[text, start], ending[text, end])
+        for text, (_, truth) in enumerate(examples)
+        for start, end in truth
+        if (text, start) in starting and (text, end) in ending and start < end
+    ]
+    return lattice.cues_for(*np.array(spans, np.int64).reshape(-1, 2).T)
+
+
+def _lattice_of(examples: Sequence[tuple], cues: Cues) -> Lattice:
+    return Lattice(Texts.of(pa.array([text for text, _ in examples], pa.string())), cues)
+
+
+def _steps(
+    examples: Sequence[tuple], kinds: tuple[str, ...], cues: Cues
+) -> list[tuple[Segments, np.ndarray]]:
     """The candidates of some examples, if they have any, and the true kind of each."""
-    lattice = Lattice(Texts.of(pa.array([text for text, _ in examples])))
+    lattice = _lattice_of(examples, cues)
     if not (parts := list(lattice.candidates())):
         return []
     segments = Segments(*map(np.concatenate, zip(*parts)))

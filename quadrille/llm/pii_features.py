@@ -2,12 +2,13 @@
 
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from quadrille.kernels.ragged import flags, offsets_of
-from quadrille.llm.arrays import group_of, scramble
+from quadrille.llm.arrays import distinct, group_of, ranges, scramble
 from quadrille.llm.semi_crf import FEATURE_BITS, Segments
 from quadrille.llm.texts import LETTERS_AND_DIGITS, NOT_SPACE, Texts, byte_class
 
@@ -26,36 +27,55 @@ _CLASSES = bytes(
 _STARTS_AT_ONCE = 1 << 13
 
 
+class Cues(NamedTuple):
+    """What labelled spans add to the fixed rules for candidates.
+
+    A token is a cue if it has one of the ``shapes`` or follows one of the words in ``lead_ins``.
+    ``openers`` and ``closers`` are shapes with which an entity may begin and end.
+    """
+
+    shapes: tuple[int, ...] = ()
+    lead_ins: tuple[int, ...] = ()
+    openers: tuple[int, ...] = ()
+    closers: tuple[int, ...] = ()
+
+
 class Lattice:
     """Texts as tokens: runs of letters and digits, and single signs.
 
     A candidate is up to MAX_ENTITY_TOKENS tokens of one line that begin and end like an entity and
-    hold a *cue*: a digit, an at sign, the word "dot", or a capitalised word that follows another
-    or a title. Segments without a cue can only be plain text.
+    hold a *cue*: a digit, an at sign, the word "dot", a word with a capital initial of any script
+    that follows another or a title, or a ``learned`` one. Segments without a cue are plain text.
     """
 
-    def __init__(self, texts: Texts):
+    def __init__(self, texts: Texts, learned: Cues):
         self.tokens = texts.lowered().tokens(
             texts.marked(NOT_SPACE), texts.marked(LETTERS_AND_DIGITS)
         )
         starts, ends = self.tokens.starts, self.tokens.ends
-        byte_classes = np.frombuffer(texts.data.tobytes().translate(_CLASSES), np.uint8)
+        byte_classes = _byte_classes(texts)
         classes, initials = np.bitwise_or.reduceat(byte_classes, starts), texts.data[starts]
         breaks = np.searchsorted(starts, np.flatnonzero(texts.data == ord("\n")))
         self.opens_line = flags(len(starts) + 1, np.append(breaks, self.tokens.bounds))
         self.lines = np.cumsum(self.opens_line)
         self.words = self.tokens.hashes()
         self.is_word = classes > 0
-        self.can_open = self.is_word | (initials == ord("+")) | (initials == ord("("))
         self.spaced = (starts > np.roll(ends, 1)) | self.opens_line[:-1]
 
-        capitalised = (classes == _LOWER | _UPPER) & (byte_classes[starts] == _UPPER)
+        has_capital = byte_classes[starts] == _UPPER
+        capitalised = (classes == _LOWER | _UPPER) & has_capital
         self.shapes = np.where(self.is_word, 256 + classes.astype(int) + 8 * capitalised, initials)
+        self.can_open = self.is_word | np.isin(self.shapes, (*b"+(", *learned.openers))
+        self.can_close = self.is_word | np.isin(self.shapes, learned.closers)
         self.widths = np.where(classes & _DIGIT, np.minimum(ends - starts, 20), 0)
         titles = _among(self.words, _TITLES)
-        announced = np.roll(capitalised | titles, 1) | np.roll(titles, 2)
+        announced = np.roll(has_capital | titles, 1) | np.roll(titles, 2)
         spelled = (initials == ord("@")) | _among(self.words, _SPELLED_DOT)
-        self.cues_before = offsets_of((self.widths > 0) | spelled | capitalised & announced)
+        cues = (self.widths > 0) | spelled | has_capital & announced
+        cues |= np.isin(self.shapes, learned.shapes)
+        if learned.lead_ins:
+            cues |= np.isin(self._lead_ins(), np.array(learned.lead_ins, np.uint64))
+        self.cues_before = offsets_of(cues)
 
         self.digit_places = np.flatnonzero(texts.marked(_DIGITS))
         plain = texts.data[self.digit_places] - ord("0")
@@ -76,6 +96,20 @@ class Lattice:
             origin = self.tokens.bounds[texts]
             yield Segments(texts, first - origin, last + 1 - origin, features)
 
+    def cues_for(self, first: np.ndarray, last: np.ndarray) -> Cues:
+        """The cues that admit the spans between these tokens, and all others of the same form."""
+        missed = self.cues_before[last + 1] == self.cues_before[first]
+        inside = ranges(first[missed], (last + 1 - first)[missed])
+        lead_ins = self._lead_ins()[first[missed]]
+        found = self.shapes[inside], lead_ins[lead_ins != 0], self.shapes[first], self.shapes[last]
+        return Cues(*(tuple(np.unique(values).tolist()) for values in found))
+
+    def _lead_ins(self) -> np.ndarray:
+        """The last word before each token in its line, whatever signs lie between; 0 for none."""
+        places = np.where(self.is_word, np.arange(len(self.tokens)), -1)
+        before = np.maximum.accumulate(np.append(-1, places))[:-1]
+        return self.words[before] * ((before >= 0) & (self.lines[before] == self.lines[:-1]))
+
     def _grow(self, first: np.ndarray) -> Iterator[list[np.ndarray]]:
         """For each length: first and last tokens, and three summaries of the tokens between."""
         rough, exact, classes = np.zeros((3, len(first)), np.uint64)
@@ -88,7 +122,7 @@ class Lattice:
             rough = scramble(rough + shape)
             exact = scramble(exact + 32 * shape + self.widths[last].view(np.uint64))
             classes = classes | np.uint64(1) << (scramble(shape) >> 58)
-            fits = self.is_word[last] & (self.cues_before[last + 1] > self.cues_before[first])
+            fits = self.can_close[last] & (self.cues_before[last + 1] > self.cues_before[first])
             yield [column[fits] for column in (first, last, rough, exact, classes)]
 
     def _describe(
@@ -132,6 +166,18 @@ class Lattice:
         ]
 
 
+def _byte_classes(texts: Texts) -> np.ndarray:
+    """The class of each byte. All bytes of a capital letter are upper case, in any script."""
+    classes = np.frombuffer(texts.data.tobytes().translate(_CLASSES), np.uint8).copy()
+    leads = np.flatnonzero(texts.data >= 0xC0)
+    sizes = 2 + (texts.data[leads] >= 0xE0) + (texts.data[leads] >= 0xF0)
+    codes, places = distinct(texts.octets()[leads].view(np.int64) & ((1 << 8 * sizes) - 1))
+    letters = (code.to_bytes(4, "little").decode(errors="replace")[0] for code in codes.tolist())
+    capital = np.array([letter.istitle() for letter in letters], bool)[places]
+    classes[ranges(leads[capital], sizes[capital])] = _UPPER
+    return classes
+
+
 def _among(hashes: np.ndarray, words: tuple[str, ...]) -> np.ndarray:
     return np.isin(hashes, Texts.of(pa.array(words)).words().hashes())
 

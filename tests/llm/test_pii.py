@@ -102,6 +102,34 @@ def test_own_annotations_teach_new_kinds(spark):
     assert records(tagged)[0]["masked_text"] == "on page 870, badge [BADGE] is due"
 
 
+def test_capitals_of_any_script_begin_a_name(tagger):
+    names = ["Özdemir", "Émile Zola", "Жуков"]
+    found = tagger.entities(Texts.of(pa.array([f"ask Dr. {name} about it" for name in names])))
+    assert found == [[("name", 8, 8 + len(name))] for name in names]
+
+
+@pytest.mark.parametrize(
+    "lead_in, form",
+    [
+        ("signed ", lambda word: f"É{word} Ø{word}"),
+        ("signed ", lambda word: f"{word} {word[::-1]}".upper()),
+        ("password: ", lambda word: word),
+        ("", lambda word: f"#{word}!"),
+    ],
+    ids=["accented", "all capitals", "lower case", "between signs"],
+)
+def test_every_labelled_form_can_be_found(spark, lead_in, form):
+    rng, rows = random.Random(21), []
+    for _ in range(320):
+        before = f"{prose(rng, 3)} {lead_in}"
+        entity = form("".join(rng.choices("bcdfghjqwx", k=7)))
+        span = ("private", len(before), len(before + entity))
+        rows.append((f"{before}{entity} {prose(rng, 3)}", [span]))
+    tagger = fit_pii_tagger(local_table(spark, rows[20:], f"text string, spans {SPANS}"))
+    texts, spans = map(list, zip(*rows[:20]))
+    assert tagger.entities(Texts.of(pa.array(texts))) == spans
+
+
 def test_odd_rows_and_empty_tables(spark, tagger):
     long = "ab " * 100_000 + "jo@example.org"
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, (None, long), (None, long)], 8))
