@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrille.functions.expressions import ColumnOrName, double, let
+from quadrille.functions.geometry import each_segment_sql
 from quadrille.kernels.exact import TURN_ERROR
 from quadrille.kernels.ragged import expand, offsets_of
 from quadrille.kernels.shapes import Outlines, Shapes
@@ -61,6 +62,31 @@ def location_sql(edges: str, x: str, y: str) -> str:
     return f"coalesce({_quick_location(edges, x, y)}, {_exact_location(edges, x, y)})"
 
 
+def edges_sql(polygon: str) -> str:
+    """SQL for all edges of a polygon as a single strip."""
+    north, south = (
+        f"named_struct('x0', {low}.x, 'y0', {low}.y, 'x1', {high}.x, 'y1', {high}.y)"
+        for low, high in ("ab", "ba")
+    )
+    edges = each_segment_sql("ring", f"IF(a.y <= b.y, {north}, {south})")
+    return f"flatten(transform(flatten({polygon}.coords), ring -> {edges}))"
+
+
+def clear_of_sql(edges: str, bbox: str) -> str:
+    """SQL for whether no edge meets a box. Where rounding leaves a doubt, it is false."""
+
+    def side(x: str, y: str) -> str:
+        first, second = f"(e.x0 - {x}) * (e.y1 - {y})", f"(e.y0 - {y}) * (e.x1 - {x})"
+        certain = f"abs({first} - {second}) > {double(TURN_ERROR)} * abs({first} + {second})"
+        return f"IF({certain}, signum({first} - {second}), 0)"
+
+    ends = ("min", "max")
+    sides = " + ".join(side(f"{bbox}.x{x}", f"{bbox}.y{y}") for x in ends for y in ends)
+    return f"""forall({edges}, e -> {bbox}.ymax < e.y0 OR {bbox}.ymin > e.y1
+        OR {bbox}.xmax < least(e.x0, e.x1) OR {bbox}.xmin > greatest(e.x0, e.x1)
+        OR abs({sides}) = 4)"""
+
+
 def _quick_location(edges: str, x: str, y: str) -> str:
     """The usual case without a loop, so that Spark compiles it; null if that cannot decide."""
     passed = []

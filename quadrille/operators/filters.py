@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrille.functions.expressions import double, quoted
+from quadrille.functions import containment
+from quadrille.functions.expressions import apply_formula, double, let, quoted, record
 from quadrille.functions.geometry import box_of_wkb, boxes_meet, each_segment_sql, to_wkb
 from quadrille.functions.predicates import relation, relations_of
-from quadrille.kernels.shapes import POLYGON
+from quadrille.kernels.shapes import POINT, POLYGON
 from quadrille.operators.extents import Extent
 from quadrille.plans.stages import evaluate_once
 
@@ -56,7 +57,29 @@ def within_window(layer: DataFrame, window: Extent) -> DataFrame:
 
 
 def relate_to_region(layer: DataFrame, region: Column, predicate: str = "intersects") -> DataFrame:
-    """The rows for which "shape ``predicate`` region" holds, with their ``relation`` to it."""
+    """The rows for which "shape ``predicate`` region" holds, with their ``relation`` to it.
+
+    Against a polygon, only lines, polygons and multipoints whose box reaches its border are handed
+    to Python, which sees nulls for the others.
+    """
+    found = F.col("relation")
+    wanted = found.isin(*relations_of(predicate))
     near = layer.where(boxes_meet("geometry.bbox", region["bbox"]))
-    related = evaluate_once(near, relation=relation("geometry", region))
-    return related.where(F.col("relation").isin(*relations_of(predicate)))
+    settled = evaluate_once(near, relation=_relation_by_box(region)).where(found.isNull() | wanted)
+    exact = relation(*(F.when(found.isNull(), shape) for shape in (F.col("geometry"), region)))
+    return evaluate_once(settled, relation=F.coalesce(found, exact)).where(wanted)
+
+
+def _relation_by_box(region: Column) -> Column:
+    """How a point, or a shape whose box is clear of the border, relates to a polygon; else null."""
+    box, extent = "pair.bbox", "pair.region.bbox"
+    has_area = f"""pair.region.kind % {POLYGON} = 0
+        AND {extent}.xmin < {extent}.xmax AND {extent}.ymin < {extent}.ymax"""
+    corner_decides = f"pair.kind = {POINT} OR {containment.clear_of_sql('edges', box)}"
+    by_corner = f"""CASE {containment.location_sql("edges", f"{box}.xmin", f"{box}.ymin")}
+        WHEN {containment.INSIDE} THEN 'within'
+        WHEN {containment.OUTSIDE} THEN 'disjoint' ELSE 'touches' END"""
+    edges = containment.edges_sql("pair.region")
+    settled = let("edges", edges, f"IF({corner_decides}, {by_corner}, NULL)")
+    pair = record(kind=F.col("geometry.kind"), bbox=F.col("geometry.bbox"), region=region)
+    return apply_formula(f"IF({has_area}, {settled}, NULL)", pair=pair)
