@@ -116,15 +116,6 @@ def _colorize() -> SqlFunction:
     return _function(body, weight="double", max_weight="double", color="string")
 
 
-def _envelope_of_group(shapes: pa.Array) -> dict:
-    """Spark gives a Python aggregate its whole group; ``spatial_sql`` uses min and max instead."""
-    extremes = (pc.min, pc.min, pc.max, pc.max)
-    bounds = [f(column).as_py() for f, column in zip(extremes, shapes.flatten()[1].flatten())]
-    ring = [{"x": x, "y": y} for x, y in geometry.ring_around(*bounds)]
-    shape = {"kind": POLYGON, "bbox": dict(zip(BOUNDS, bounds)), "coords": [[ring]]}
-    return None if None in bounds else shape
-
-
 def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
     """A PNG from one row per pixel, which bounds the group by the size of the image.
 
@@ -149,7 +140,6 @@ ARROW_FUNCTIONS = {
     "_ST_ExactRelation": (predicates.relate_rows, T.StringType()),
     "_ST_ExactDistance": (predicates.measure_rows, T.DoubleType()),
     "_ST_ExactDWithin": (predicates.rows_within, T.BooleanType()),
-    "ST_Envelope_Aggr": (_envelope_of_group, geometry.GEOMETRY),
     "RS_FromGeoTiff": (decode_whole, raster.RASTER),
     "RS_HeaderFromGeoTiff": (decode_header, raster.RASTER),
     "ST_Render": (_image_of_group, T.BinaryType()),

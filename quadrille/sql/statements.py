@@ -5,13 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.kernels.shapes import BOUNDS
 from quadrille.operators.spatial_join import distance_join, spatial_join, with_prefix
 from quadrille.sql.functions import register_functions
 
 _ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
-_QUOTED_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
-_BRACKETS = re.compile(rf"(?is)({_QUOTED_OR_COMMENT}|(?:\bST_Envelope_Aggr\s*)?\(|\))")
 
 
 class Pairing(NamedTuple):
@@ -53,7 +50,6 @@ def spatial_sql(
     is refused before any of it runs; let it read a view of :func:`register_pairs` instead.
     """
     register_functions(spark)
-    statement = _with_native_envelopes(statement)
     if not allow_cross_join and _compares_all_pairs(spark, statement):
         raise ValueError("this statement would compare all pairs of rows; see register_pairs")
     return spark.sql(statement)
@@ -77,24 +73,3 @@ def _compares_all_pairs(spark: SparkSession, statement: str) -> bool:
     if parsed.nodeName() == "CompoundBody":
         raise ValueError("a script cannot be checked before it runs; pass one statement at a time")
     return has_loop(parsed)
-
-
-def _with_native_envelopes(statement: str) -> str:
-    """Spell ``ST_Envelope_Aggr`` out as min and max, which Spark combines before the shuffle.
-
-    PySpark has no way to define such an aggregate. Nothing else in the statement is touched.
-    """
-    open_brackets = [[""]]
-    for piece in _BRACKETS.split(statement):
-        if piece.endswith("(") and not piece.startswith("--"):
-            open_brackets.append([piece])
-        elif piece == ")" and len(open_brackets) > 1:
-            opener, *inside = open_brackets.pop()
-            content = f"({''.join(inside)})"
-            if opener != "(":
-                bounds = (f"{bound[1:]}({content}.bbox.{bound})" for bound in BOUNDS)
-                content = f"ST_PolygonFromEnvelope({', '.join(bounds)})"
-            open_brackets[-1].append(content)
-        else:
-            open_brackets[-1].append(piece)
-    return "".join(piece for pieces in open_brackets for piece in pieces)

@@ -73,7 +73,9 @@ def test_the_diagonal_gives_the_same_answers_in_sql(spark, diagonal_site):
     register_pairs(spark, "close", Pairing("site_points", "dwithin", "site_points", 2))
     statements = "SELECT * FROM contained", "SELECT * FROM close WHERE distance < 2"
     assert [spatial_sql(spark, text).count() for text in statements] == [500, 2998]
-    ((bounding,),) = rows(spatial_sql(spark, "SELECT ST_Envelope_Aggr(geometry) FROM site_points"))
+    envelope = """SELECT ST_PolygonFromEnvelope(min(xmin), min(ymin), max(xmax), max(ymax))
+                  FROM (SELECT geometry.bbox.* FROM site_points)"""
+    ((bounding,),) = rows(spatial_sql(spark, envelope))
     assert from_struct(bounding) == rectangle(1.1, 101.1, 1000.1, 1100.1)
 
 

@@ -40,12 +40,17 @@ def test_measures_and_conversions(spark):
 
 def test_bounding_aggregate(spark):
     statement = """
-        SELECT id % 2, ST_Envelope_Aggr(ST_Point(id, nullif(id % 2, 0)))
-        FROM range(6) GROUP BY 1"""
+        SELECT id % 2, ST_PolygonFromEnvelope(min(b.xmin), min(b.ymin), max(b.xmax), max(b.ymax))
+        FROM (SELECT id, ST_Point(id, nullif(id % 2, 0)).bbox AS b FROM range(6)) GROUP BY 1"""
     for result in (spark.sql(statement), spatial_sql(spark, statement)):
         found = {key: from_struct(shape) for key, shape in rows(result)}
         assert found == {0: None, 1: rectangle(1, 1, 5, 1)}
-    assert "partial_min" in plan_of(result)
+        assert "partial_min" in plan_of(result)
+
+
+def test_no_aggregate_gathers_the_shapes_of_a_group(spark):
+    assert spark.catalog.functionExists("ST_PolygonFromEnvelope")
+    assert not spark.catalog.functionExists("ST_Envelope_Aggr")
 
 
 def test_raster_functions(spark):
