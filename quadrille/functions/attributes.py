@@ -1,22 +1,40 @@
 """Typed values from the ``attributes`` of shapefile records, a list of (name, type, text)."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quadrille.functions.numbers import parse_decimal, parse_double
 
-# The Spark type that suits a field with a given type letter and number of decimals.
-FIELD_TYPE_SQL = """CASE WHEN type = 'N' AND decimals = 0 THEN 'bigint'
-                         WHEN type IN ('N', 'F') THEN 'double'
-                         WHEN type = 'D' THEN 'date'
-                         WHEN type = 'L' THEN 'boolean'
-                         ELSE 'string' END"""
+# The Spark type for each type letter of a field. Any other letter is read as text.
+TYPES_BY_LETTER = {"N": "double", "F": "double", "D": "date", "L": "boolean"}
 
 _DATE = r"^ *(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})$"
 
 
+def field_type(letter: str, decimals: int) -> str:
+    """The Spark type that suits a field with a given type letter and number of decimals."""
+    return "bigint" if (letter, decimals) == ("N", 0) else TYPES_BY_LETTER.get(letter, "string")
+
+
+def widest(types: set[str]) -> str:
+    """The type that can hold the values of all the given ones."""
+    if len(types) == 1:
+        return min(types)
+    return "double" if types == {"bigint", "double"} else "string"
+
+
+def widest_types(declared: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """One name and type for each field, from declarations that may differ in case and in type."""
+    spellings, types = {}, defaultdict(set)
+    for name, kind in sorted(declared):
+        types[spellings.setdefault(name.upper(), name)].add(kind)
+    return {name: widest(kinds) for name, kinds in types.items()}
+
+
 def attribute(name: str, kind: str = "string") -> Column:
     """A record's field, named in any case and read by :func:`typed`; null if it is absent."""
     # A pattern, because the first call of Spark's upper takes an executor several seconds.

@@ -30,6 +30,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A SQL literal that reads back as exactly this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once and uses it in ``body`` under ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quadrille.functions.expressions import ColumnOrName, as_column
 
 # Spark's own cast would also take "NaN", "Infinity", "1d" and hexadecimal.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = rf"^ *{NUMBER} *\z"
 
 
 def parse_double(text: ColumnOrName, below: float = math.inf) -> Column:

@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quadrille.functions.crs import DEGREES, WEB_MERCATOR, with_srid
 from quadrille.functions.expressions import ColumnOrName, as_column
-from quadrille.functions.geometry import assemble, box, position
+from quadrille.functions.geometry import assemble, box, from_wkb, position
 
-DEGREES, WEB_MERCATOR = 4326, 3857
 EARTH_RADIUS = 6378137.0
 MAX_LONGITUDE, MAX_LATITUDE = 180, 85
 
@@ -58,3 +59,23 @@ def to_mercator(shape: ColumnOrName) -> Column:
     in_range = is_projectable(bbox.xmin, bbox.ymin) & is_projectable(bbox.xmax, bbox.ymax)
     projected = assemble(shape["kind"], projected_box, coords)
     return F.when(in_range, projected).when(bbox.isNull(), shape)
+
+
+def reproject(layer: DataFrame, source: int, target: int) -> DataFrame:
+    """Move a layer, or a table of points, from the system ``source`` to ``target``.
+
+    A layer that is known to be in another system than ``source`` is refused, so that nothing is
+    projected twice. The result carries ``target``, and its shapes are null where out of range.
+    """
+    layer = with_srid(layer, source)
+    if source == target:
+        return layer
+    if (source, target) != (DEGREES, WEB_MERCATOR):
+        raise ValueError(f"there is no projection from EPSG:{source} to EPSG:{target}")
+    if "geometry" not in layer.columns:
+        in_range = is_projectable("x", "y")
+        moved = {"x": F.when(in_range, mercator_x("x")), "y": F.when(in_range, mercator_y("y"))}
+        return with_srid(layer.withColumns(moved), target)
+    if layer.schema["geometry"].dataType == T.BinaryType():
+        layer = layer.withColumn("geometry", from_wkb("geometry"))
+    return with_srid(layer.withColumn("geometry", to_mercator("geometry")), target)

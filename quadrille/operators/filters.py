@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrille.functions import containment
+from quadrille.functions.crs import srid_of, with_srid
 from quadrille.functions.expressions import apply_formula, double, let, quoted, record
 from quadrille.functions.geometry import box_of_wkb, boxes_meet, each_segment_sql, to_wkb
 from quadrille.functions.predicates import relation, relations_of
@@ -21,7 +22,8 @@ def with_shapes(layer: DataFrame) -> DataFrame:
     still reach the scan.
     """
     shape = "explode(IF(geometry.bbox IS NULL, NULL, array(geometry))) AS geometry"
-    return layer.selectExpr(*(shape if c == "geometry" else quoted(c) for c in layer.columns))
+    shaped = layer.selectExpr(*(shape if c == "geometry" else quoted(c) for c in layer.columns))
+    return with_srid(shaped, srid_of(layer))
 
 
 def with_boxed_wkb(layer: DataFrame, box: str = "bbox") -> DataFrame:
@@ -30,7 +32,7 @@ def with_boxed_wkb(layer: DataFrame, box: str = "bbox") -> DataFrame:
     That takes about a third of the space. The given ``geometry`` may be WKB already.
     """
     if layer.schema["geometry"].dataType != T.BinaryType():
-        layer = evaluate_once(layer, geometry=to_wkb("geometry"))
+        layer = with_srid(evaluate_once(layer, geometry=to_wkb("geometry")), srid_of(layer))
     boxed = layer.withColumn(box, box_of_wkb("geometry"))
     return boxed.withColumn(box, F.expr(f"explode(IF({box} IS NULL, NULL, array({box})))"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions import containment
+from quadrille.functions.crs import require_same_system
 from quadrille.functions.expressions import double, quoted
 from quadrille.functions.geometry import is_polygonal
 from quadrille.operators.filters import with_shapes
@@ -79,6 +80,7 @@ def points_in_discs(
 
     Both inputs have ``x`` and ``y``; a centre's become ``centre_x`` and ``centre_y``.
     """
+    require_same_system(points, centres)
     distance = "sqrt((x - centre_x) * (x - centre_x) + (y - centre_y) * (y - centre_y))"
     return (
         points_in_boxes(points, search_discs(centres, radius))
@@ -106,6 +108,7 @@ def points_in_polygons(
 
     Points on a ring count unless ``boundary`` is false. The layer's ``geometry`` is dropped.
     """
+    require_same_system(points, polygons)
     indexed = {"bbox": F.col("geometry.bbox"), "_strips": containment.strips("geometry")}
     areas = with_shapes(polygons).where(is_polygonal("geometry")).withColumns(indexed)
     own_strip = F.expr(containment.strip_at_sql("_strips", "bbox", "y"))

@@ -142,6 +142,31 @@ def mercator(lon, lat):
     return 6378137 * math.radians(lon), 6378137 * y
 
 
+def exact_outline(shape, bounds, width, height):
+    """The pixels of a shape's paths, with every position in fractions. An axis may be flat."""
+    xmin, ymin, xmax, ymax = map(Fraction, bounds)
+    lengths, sizes = (xmax - xmin, ymax - ymin), (width, height)
+    limits = [size if length else 0 for size, length in zip(sizes, lengths)]
+
+    def place(vertex):
+        offsets = Fraction(vertex[0]) - xmin, ymax - Fraction(vertex[1])
+        return [at * size / (length or 1) for at, size, length in zip(offsets, sizes, lengths)]
+
+    found = set()
+    for a, b in (map(place, ends) for ends in shape.segments):
+        stops = {Fraction(0), Fraction(1)} | {
+            (line - p) / (q - p)
+            for p, q, limit in zip(a, b, limits)
+            for line in range(max(math.ceil(min(p, q)), 0), min(math.floor(max(p, q)), limit) + 1)
+            if p != q
+        }
+        for share in stops | {(p + q) / 2 for p, q in pairwise(sorted(stops))}:
+            at = _between(a, b, share)
+            if all(0 <= value <= limit for value, limit in zip(at, limits)):
+                found.add(tuple(min(size - 1, math.floor(value)) for value, size in zip(at, sizes)))
+    return found
+
+
 class Map:
     """Pixels of a north-up map."""
 

@@ -36,6 +36,8 @@ def _roughly(value, tolerance):
 
 
 def _hashable(value):
+    if isinstance(value, dict):
+        value = list(value.items())
     return tuple(map(_hashable, value)) if isinstance(value, list | tuple) else value
 
 

@@ -7,6 +7,13 @@ from itertools import accumulate, batched
 from tests.support import brute_force, tables
 from tests.support.shapes import Shape, bounds_of
 
+# The texts of .prj files for EPSG:4326 and EPSG:3857.
+WGS_84 = (
+    'GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137,298.257223563]],'
+    'PRIMEM["Greenwich",0],UNIT["Degree",0.0174532925199433]]'
+)
+MERCATOR = f'PROJCS["WGS_1984_Web_Mercator_Auxiliary_Sphere",{WGS_84},UNIT["Meter",1.0]]'
+
 
 def shp_record(shape_type, paths=()):
     vertices = [vertex for path in paths for vertex in path]
@@ -19,9 +26,10 @@ def shp_record(shape_type, paths=()):
     return struct.pack(f"<i4d{len(counts)}i", shape_type, *box, *counts) + coordinates
 
 
-def shp_file(records):
+def shp_file(records, box=(0, 0, 0, 0)):
     body = b"".join(struct.pack(">ii", k, len(r) // 2) + r for k, r in enumerate(records, start=1))
-    return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<i68x", 1000) + body
+    header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<i4x4d32x", 1000, *box)
+    return header + body
 
 
 def dbf_file(fields, rows, deleted=(), encoding="latin-1"):
