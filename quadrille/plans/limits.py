@@ -30,6 +30,9 @@ class Limits:
     task_pairs: int = 50_000_000
     """Most pairs of rows that one join key makes one task compare."""
 
+    raster_cells: int = 1 << 22
+    """About the most cells of a raster file that one task decodes at once."""
+
     stream_slices: int = 16
     """Tasks over which a stream spreads every join key, as it cannot know the hot ones ahead."""
 

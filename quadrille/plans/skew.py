@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrille.functions.expressions import quoted
-from quadrille.plans.limits import Limits
+from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.stages import materialize
 
 SLICE_COLUMNS = ["_left_slice", "_right_slice"]
@@ -52,6 +52,13 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if _fits_broadcast(narrow, rows) else narrow
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table with rows of any size, and mark it for broadcasting if it fits."""
+    volume = stored.selectExpr(f"coalesce(sum({row_bytes_sql(stored)}), 0)").first()[0]
+    fits = volume <= Limits.of(stored.sparkSession).broadcast_bytes
+    return F.broadcast(stored) if fits else stored
+
+
 def salt(frame: DataFrame, buckets: Column | int) -> Column:
     """A number below ``buckets`` that scatters rows and is the same when a task runs again.
 

@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -54,6 +55,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``frame`` as Parquet in a new shared folder, which is removed at the end of the block."""
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    frame.write.parquet(path, partitionBy=list(partition_by))
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that later filters reuse them.
 

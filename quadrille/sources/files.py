@@ -1,10 +1,13 @@
 """File access for the formats that tasks read or write themselves."""
 
+import datetime
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import numpy as np
@@ -12,12 +15,34 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource
 
 from quadrille.plans.stages import Batches, gathered, local_table
 
+Entry = tuple[str, datetime.datetime | None, int | None]
+"""The location of a file, when it was last changed, and its size. A folder has no size."""
+
 # PyArrow's names for the object stores that Hadoop names differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 1 << 20
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY_COLUMNS = "file_path string, modified_at timestamp, byte_count long"
+_SPREAD_LEVELS = 2
+
+
+class FolderSource(DataSource):
+    """A data source whose ``path`` means what it would mean to Spark's own sources."""
+
+    working_folder = "file:/"
+
+    def location(self) -> str:
+        """:func:`qualified` for the option ``path``, in a process that has no JVM."""
+        if not (path := self.options.get("path")):
+            raise ValueError(f"the format {self.name()} needs one path")
+        if re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path):
+            return path.rstrip("/")
+        store, folder = re.fullmatch("([^:]+:(?://[^/]*)?)(.*)", self.working_folder).groups()
+        return store + posixpath.normpath(posixpath.join(folder, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -33,6 +58,27 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def open_file(source: bytes | str) -> pa.NativeFile:
+    """Random access to a file that is given by its content or by its qualified location."""
+    if isinstance(source, bytes):
+        return pa.BufferReader(source)
+    filesystem, path = locate(source)
+    return filesystem.open_input_file(path)
+
+
+def read_whole(source: bytes | str | None) -> bytes | None:
+    """The content of a small file that may be absent."""
+    if source is None:
+        return None
+    with open_file(source) as file:
+        return file.read()
+
+
+def read_text(location: str | None) -> str | None:
+    """:func:`read_whole` as text, with one character per byte."""
+    return location and read_whole(location).decode("latin-1")
+
+
 @contextmanager
 def replacing(location: str) -> Iterator[pa.NativeFile]:
     """A stream into a file, of which readers see either the old content or all of the new."""
@@ -56,15 +102,51 @@ def replace_file(location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def entries_of(location: str) -> Iterator[Entry]:
+    """What lies directly in one folder, except hidden names, which start with '.' or '_'."""
+    filesystem, folder = locate(location)
+    for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+        if entry.type != fs.FileType.NotFound and not entry.base_name.startswith((".", "_")):
+            yield f"{location}/{entry.base_name}", entry.mtime, entry.size
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``byte_count`` of every file below ``folder``, lazily.
+
+    Tasks list one folder at a time, and the tree is never held in one place. The folders on the
+    first two levels are dealt out to all tasks, each of which then walks those below its own.
+    Empty files are listed, and hidden ones are not.
+    """
+    location = qualified(spark, folder)
+    if (root := _describe(location)).type == fs.FileType.NotFound:
+        raise FileNotFoundError(location)
+    entries = local_table(spark, [(location, root.mtime, root.size)], _ENTRY_COLUMNS)
+    for level in range(_SPREAD_LEVELS + 1):
+        look_inside = partial(_open_folders, to_the_bottom=level == _SPREAD_LEVELS)
+        entries = deal_out(entries.mapInArrow(look_inside, _ENTRY_COLUMNS), "file_path")
+    return entries
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder`` as ``file_path``, ``modified_at`` and ``file_bytes``.
 
     The bytes are fetched only if a later step uses them.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = files.select("path", "modificationTime", "content")
-    columns = "file_path string, modified_at timestamp, file_bytes binary"
-    return local_table(spark, _empty_files(qualified(spark, folder)), columns).union(filled)
+    names = "file_path", "modified_at", "file_bytes"
+    filled = files.select("path", "modificationTime", "content").toDF(*names)
+    if _describe(qualified(spark, folder)).type != fs.FileType.Directory:
+        return filled
+    # Spark's own reader passes over the files of length zero.
+    empty = list_files(spark, folder).where("byte_count = 0")
+    return filled.union(empty.selectExpr("file_path", "modified_at", "X''"))
+
+
+def deal_out(work: DataFrame, *keys: str) -> DataFrame:
+    """Scatter short rows that each stand for much reading, which Spark would pack into one task."""
+    spark = work.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return work.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def decode_each(
@@ -91,13 +173,21 @@ def decode_each(
     return files.mapInArrow(lambda batches: gathered(pieces(batches), _BATCH_BYTES), schema)
 
 
-def _empty_files(location: str) -> list[tuple]:
-    """The files of length zero, which Spark's own reader passes over."""
-    filesystem, root = locate(location)
-    if filesystem.get_file_info(root).type != fs.FileType.Directory:
-        return []
-    return [
-        (location + below, entry.mtime, b"")
-        for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-        if entry.size == 0 and not re.search("/[._]", below := entry.path.removeprefix(root))
-    ]
+def _describe(location: str) -> fs.FileInfo:
+    filesystem, path = locate(location)
+    return filesystem.get_file_info(path)
+
+
+def _open_folders(batches: Batches, to_the_bottom: bool) -> Batches:
+    """Replace each folder among some entries by what lies in it."""
+
+    def opened(entries: Iterable[Entry]) -> Iterator[Entry]:
+        for path, changed, size in entries:
+            if size is not None:
+                yield path, changed, size
+            else:
+                yield from opened(entries_of(path)) if to_the_bottom else entries_of(path)
+
+    for batch in batches:
+        for found in batched(opened(zip(*batch.to_pydict().values())), _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*found))), schema=batch.schema)
