@@ -4,31 +4,35 @@ A set is loaded whole or not at all, and a broken one never fails the job. Tasks
 files into records; attribute values are decoded and typed by Spark.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quadrille.functions.attributes import FIELD_TYPE_SQL, attribute, typed
+from quadrille.functions.attributes import attribute, field_type, typed, widest_types
+from quadrille.functions.crs import UNKNOWN, declared_srid, single_srid, srid_of, with_srid
 from quadrille.functions.geometry import BOX, from_wkb, is_polygonal, polygon
 from quadrille.kernels import wkb
 from quadrille.kernels.rings import assemble
-from quadrille.kernels.shapefile import BrokenSet, Run, TableHeader, cut_runs, read_run
-from quadrille.kernels.shapes import Shapes
-from quadrille.plans.skew import broadcast_if_few
+from quadrille.kernels.shapefile import BrokenSet, Run
 from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
-from quadrille.sources.files import decode_each, locate, read_files
-
-RUN_BYTES = 8 << 20
-_TASK_BYTES = 64 << 20
+from quadrille.sources.files import deal_out, decode_each, list_files, qualified, read_text
+from quadrille.sources.shapefile_sets import (
+    OUTSIDE_WINDOW,
+    ROLES,
+    RUN_BYTES,
+    UTF8_PATTERN,
+    Records,
+    Selection,
+    SetFiles,
+)
 
 _COUNTS = ("record_count", "deleted_count", "null_shape_count")
 _REPORT = ("status", *_COUNTS, "fields")
@@ -38,9 +42,8 @@ _DECODED_COLUMNS = f"""status string, record_count int, deleted_count int, null_
     record_no int, shape_type int, vertex_count int, bounds {BOX.simpleString()}, wkb binary,
     attributes array<struct<name: string, type: string, raw: binary>>"""
 _RUN_COLUMNS = "run struct<start: long, stop: long, first_record: long, records: long>, total long"
-_BEST_TO_WORST = "array('ok', 'count_mismatch', 'bad_dbf', 'bad_shp', 'missing_file')"
+_BEST_TO_WORST = ("ok", "count_mismatch", "bad_dbf", "bad_shp", "missing_file", OUTSIDE_WINDOW)
 _IS_IN_DEGREES = r"""prj RLIKE r'(?is)^\s*GEO(GCS|GCRS|DCRS)\b.*UNIT\s*\[\s*"degree"'"""
-_IS_UTF8 = r"coalesce(cpg RLIKE r'(?i)^\s*UTF-?8\s*$', false) AS is_utf8"
 _DECODED_ATTRIBUTES = """transform(attributes, a -> struct(
     a.name AS name,
     a.type AS type,
@@ -49,96 +52,138 @@ _DECODED_ATTRIBUTES = """transform(attributes, a -> struct(
 
 @dataclass(frozen=True)
 class Shapefiles:
-    """A delivery of shapefile sets."""
+    """A delivery of shapefile sets, which is read anew for each use unless it is :meth:`stored`."""
 
     decoded: DataFrame
     """The records of the sound sets, among rows of reports, which have a ``status``."""
 
     reports: DataFrame
+    """A report on each set, or on each run of it if the sets are ``in_runs``."""
+
+    in_runs: bool = False
+    is_audited: bool = False
     is_stored: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame, keep: Sequence[str] = ("base_path",)) -> Self:
-        """Sets from a table or stream with the columns ``shp``, ``dbf`` and ``cpg``.
+    def from_table(
+        cls,
+        table: DataFrame,
+        keep: Sequence[str] = ("base_path",),
+        selection: Selection = Selection(),
+    ) -> Self:
+        """Sets from a table or stream with ``shp``, ``dbf``, ``cpg`` and perhaps ``prj``.
 
         The columns to ``keep`` are carried along to the audit and to every record.
         """
-        sets = use_all_cores(table.selectExpr(*keep, "shp", "dbf", _IS_UTF8))
-        return cls(_decode(sets, keep), _reports(_decode(sets, keep, with_records=False)))
+        prj = F.col("prj") if "prj" in table.columns else F.lit("")
+        sets = use_all_cores(table.select(*keep, "shp", "dbf", *_declarations(prj)))
+        checked = _decode(sets, keep, selection, with_records=False)
+        return cls(_decode(sets, keep, selection), _reports(checked))
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, run_bytes: int = RUN_BYTES, in_degrees: bool = False
+        cls,
+        spark: SparkSession,
+        folder: str,
+        run_bytes: int = RUN_BYTES,
+        in_degrees: bool = False,
+        keep: Sequence[str] = ("base_path",),
+        selection: Selection = Selection(),
     ) -> Self:
-        """The sets below a folder, named by ``base_path``, and already :meth:`stored`.
+        """The sets below a folder, named by ``base_path``. They are read in place, and lazily.
 
-        Each file is cut into runs of records, which separate tasks check and decode, so no file
-        has to fit in memory. With ``in_degrees``, a .prj file that says otherwise is an error.
+        Tasks find the sets and cut them into runs of records, which further tasks decode, so no
+        file has to fit in memory. All runs of a large set are checked before any is decoded.
+        One may also ``keep`` the ``layer``, which is the name of a set's own folder. With
+        ``in_degrees``, a .prj file that says otherwise is an error.
         """
         sets = _find_sets(spark, folder)
         other = in_degrees and sets.where(f"trim(prj) != '' AND NOT {_IS_IN_DEGREES}").first()
         if other:
             raise ValueError(f"{other.base_path} is not in degrees, but in {other.prj[:60]}")
-        sets = sets.drop("prj")
-        runs = materialize(decode_each(sets, partial(_cut, run_bytes), sets.columns, _RUN_COLUMNS))
-        volume = runs.selectExpr("coalesce(sum(run.stop - run.start), 0)").first()[0]
-        tasks = max(spark.sparkContext.defaultParallelism, volume // _TASK_BYTES)
-        decoded = materialize(_decode(runs.repartition(tasks), ["base_path"]))
-
-        worst = f"max_by(status, array_position({_BEST_TO_WORST}, status))"
-        totals = {name: f"int(sum({name}))" for name in _COUNTS} | {"fields": "first(fields)"}
-        if_sound = (F.expr(f"IF({worst} = 'ok', {total}, NULL) {n}") for n, total in totals.items())
-        reports = _reports(decoded).groupBy("base_path").agg(F.expr(f"{worst} status"), *if_sound)
-        reports = materialize(reports)
-        broken = reports.where("status != 'ok'").select("base_path")
-        sound = decoded.join(broadcast_if_few(broken, broken.count()), "base_path", "anti")
-        return cls(sound, reports, is_stored=True)
+        sets = sets.select("*", *_declarations(F.col("prj"))).drop("prj", "cpg")
+        runs = decode_each(sets, partial(_cut, selection, run_bytes), sets.columns, _RUN_COLUMNS)
+        runs = deal_out(runs, "base_path", "run")
+
+        checked = _decode(runs.where("run IS NOT NULL"), ["base_path"], selection, False)
+        faults = _one_per_set(_reports(checked)).where("status != 'ok'")
+        judged = runs.join(faults.selectExpr("base_path", "status AS fault"), "base_path", "left")
+        decoded = _decode(deal_out(judged, "base_path", "run"), keep, selection)
+        return cls(decoded, _reports(_decode(runs, keep, selection, False)), in_runs=True)
+
+    def audited(self) -> Self:
+        """Check every set now, once, and keep the reports. No record is stored."""
+        if self.is_audited:
+            return self
+        return replace(self, reports=materialize(self.reports), is_audited=True)
 
     def stored(self) -> Self:
-        """Decode every set now, once, for a job that needs both the audit and the records."""
+        """Decode every set now, once, for a job that reads the records several times."""
         if self.is_stored:
             return self
         decoded = materialize(self.decoded)
-        return type(self)(decoded, _reports(decoded), is_stored=True)
+        reports = self.reports if self.is_audited else _reports(decoded)
+        return replace(self, decoded=decoded, reports=reports, is_audited=True, is_stored=True)
 
     def audit(self) -> DataFrame:
         """One row per set, with its ``status``, and with counts and ``fields`` if that is 'ok'.
 
-        The other statuses are 'missing_file', 'bad_shp', 'bad_dbf' and 'count_mismatch'.
+        The other statuses are 'missing_file', 'bad_shp', 'bad_dbf', 'count_mismatch' and, for a
+        set whose header says that it misses the selected window, 'outside_window'.
         """
-        return self.reports
+        return self._per_set().drop("srid")
 
     def skipped(self) -> DataFrame:
         """The sets that give no records, and the ``status`` that says why."""
         return self.audit().where("status != 'ok'").drop(*_COUNTS, "fields")
 
     def records(self) -> DataFrame:
-        """The records of the sound sets, except those marked deleted.
+        """The selected records of the sound sets, except those marked deleted.
 
         ``record_no`` counts from 1, deleted records included. ``vertex_count`` and ``bounds``
-        describe the stored vertices, and ``attributes`` lists (name, type, text) for each field
-        that the set's own header declares. The shape is given as ``geometry`` and as ``wkb``.
+        describe the stored vertices, and ``attributes`` lists (name, type, text) for each selected
+        field that the set's own header declares. The shape is given as ``geometry`` and as ``wkb``,
+        and ``srid`` is the system that the set declares.
         """
         records = self.decoded.where("status IS NULL").drop(*_REPORT)
         columns = {"attributes": F.expr(_DECODED_ATTRIBUTES), "geometry": from_wkb("wkb")}
         return records.withColumns(columns).drop("is_utf8")
 
-    def layer(self) -> DataFrame:
-        """The records with ``geometry`` and one typed column for each field that any set has."""
-        columns = self.field_columns()
-        records = self.records().drop("shape_type", "vertex_count", "bounds", "wkb")
-        return records.withColumns(columns).drop("attributes")
+    def srid(self, assume: int = UNKNOWN) -> int:
+        """The system of the sound sets, where those that declare none are in ``assume``.
+
+        Sets in different systems cannot form one layer, and are an error.
+        """
+        return single_srid({row.srid or assume for row in self._declared} or {assume})
+
+    def shapes(self, *columns: str | Column, assume: int = UNKNOWN) -> DataFrame:
+        """Some columns of the records, and ``geometry`` as WKB, ready for the shape joins."""
+        shapes = self.records().select(*columns, F.col("wkb").alias("geometry"))
+        return with_srid(shapes, self.srid(assume))
+
+    def layer(self, assume: int = UNKNOWN) -> DataFrame:
+        """The records with one typed column for each field, and ``geometry`` in :meth:`srid`."""
+        records = self.records().drop("shape_type", "vertex_count", "bounds", "wkb", "srid")
+        layer = records.withColumns(self.field_columns()).drop("attributes")
+        return with_srid(layer, self.srid(assume))
 
     def field_columns(self) -> dict[str, Column]:
-        """For each field that any set has, its typed value in a row of :meth:`records`.
+        """For each selected field that any set has, its typed value in a row of :meth:`records`.
 
         A field that sets declare with different types gets the type that can hold them all.
         """
-        declared = self.audit().select(F.inline("fields")).selectExpr("name", FIELD_TYPE_SQL)
-        spellings, types = {}, defaultdict(set)
-        for name, kind in sorted(declared.distinct().collect()):
-            types[spellings.setdefault(name.upper(), name)].add(kind)
-        return {name: attribute(name, _widest(kinds)) for name, kinds in types.items()}
+        fields = (row for row in self._declared if row.name is not None)
+        types = widest_types((row.name, field_type(row.type, row.decimals)) for row in fields)
+        return {name: attribute(name, kind) for name, kind in types.items()}
+
+    @cached_property
+    def _declared(self) -> list[Row]:
+        """The distinct systems and fields of the sound sets."""
+        sound = self._per_set().where("status = 'ok'")
+        return sound.select("srid", F.inline_outer("fields")).drop("width").distinct().collect()
+
+    def _per_set(self) -> DataFrame:
+        return _one_per_set(self.reports) if self.in_runs else self.reports
 
 
 def attribute_values(records: DataFrame) -> DataFrame:
@@ -160,108 +205,105 @@ def single_polygons(layer: DataFrame) -> DataFrame:
         "*", F.posexplode("geometry.coords").alias("polygon_no", "_rings")
     )
     numbered = parts.withColumn("polygon_no", F.col("polygon_no") + 1)
-    return evaluate_once(numbered, geometry=polygon("_rings")).drop("_rings")
+    polygons = evaluate_once(numbered, geometry=polygon("_rings")).drop("_rings")
+    return with_srid(polygons, srid_of(layer))
 
 
-def _widest(types: set[str]) -> str:
-    if len(types) == 1:
-        return min(types)
-    return "double" if types == {"bigint", "double"} else "string"
+def _declarations(prj: Column) -> list[Column]:
+    """What a set's sidecars say."""
+    is_utf8 = F.coalesce(F.col("cpg").rlike(UTF8_PATTERN), F.lit(False))
+    return [is_utf8.alias("is_utf8"), declared_srid(prj).alias("srid")]
 
 
 def _find_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The locations of each set's files, and what its sidecars say."""
-    endings = {name: f"'%.{name}'" for name in ("shp", "shx", "dbf", "prj")}
-    locations = (
-        F.expr(f"min(file_path) FILTER (WHERE file_path ILIKE ANY ({ending})) AS {name}")
-        for name, ending in (endings | {"cpg": "'%.cpg', '%.cst'"}).items()
-    )
-    read = F.arrow_udf(_read_sidecars, T.StringType())
+    """The locations of each set's files, their size, and the text of its sidecars."""
+
+    def location(role: str) -> Column:
+        endings = ", ".join(f"'%.{ending}'" for ending, own in ROLES.items() if own == role)
+        return F.expr(f"min(file_path) FILTER (WHERE file_path ILIKE ANY ({endings})) AS {role}")
+
+    def read_sidecars(locations: pa.Array) -> pa.Array:
+        return pa.array(map(read_text, locations.to_pylist()), pa.string())
+
+    root, read = qualified(spark, folder), F.arrow_udf(read_sidecars, T.StringType())
+    below = F.regexp_extract(F.substr("base_path", F.lit(len(root) + 2)), "(?s)^(.*)/", 1)
+    layer = F.when(below != "", below).otherwise(root.rpartition("/")[2])
+    base_path = F.regexp_replace("file_path", r"\.[^./]*$", "")
     return (
-        read_files(spark, folder)
-        .groupBy(F.regexp_replace("file_path", r"\.[^./]*$", "").alias("base_path"))
-        .agg(*locations)
+        deal_out(list_files(spark, folder).withColumn("base_path", base_path), "base_path")
+        .groupBy("base_path")
+        .agg(*map(location, dict.fromkeys(ROLES.values())), F.sum("byte_count").alias("size"))
         .where("shp IS NOT NULL OR dbf IS NOT NULL")
-        .repartition(spark.sparkContext.defaultParallelism)
-        .withColumns({"cpg": read("cpg"), "prj": read("prj")})
-        .selectExpr("* EXCEPT (cpg)", _IS_UTF8)
+        .withColumns({"cpg": read("cpg"), "prj": read("prj"), "layer": layer})
     )
 
 
-def _decode(sets: DataFrame, carried: Sequence[str], with_records: bool = True) -> DataFrame:
+def _decode(
+    sets: DataFrame, carried: Sequence[str], selection: Selection, with_records: bool = True
+) -> DataFrame:
     schema = to_arrow_schema(T.StructType.fromDDL(_DECODED_COLUMNS))
 
     def decode(row: dict) -> Iterator[list[pa.Array]]:
-        for part in _read_set(row, with_records):
+        for part in _read_set(row, selection, with_records):
             size = len(next(iter(part.values())))
             yield [pa.array(part.get(f.name, pa.nulls(size, f.type)), f.type) for f in schema]
 
-    return decode_each(sets, decode, [*carried, "is_utf8"], _DECODED_COLUMNS)
+    return decode_each(sets, decode, [*carried, "is_utf8", "srid"], _DECODED_COLUMNS)
 
 
 def _reports(decoded: DataFrame) -> DataFrame:
     return decoded.where("status IS NOT NULL").drop("is_utf8", *_RECORD)
 
 
-def _read_sidecars(locations: pa.Array) -> pa.Array:
-    contents = map(_read_whole, locations.to_pylist())
-    return pa.array([content and content.decode("latin-1") for content in contents], pa.string())
-
+def _one_per_set(reports: DataFrame) -> DataFrame:
+    """Add up the reports on the runs of each set. The worst status counts."""
+    worst = f"max_by(status, array_position(array{_BEST_TO_WORST}, status))"
+    totals = {name: f"int(sum({name}))" for name in _COUNTS} | {"fields": "first(fields)"}
+    if_sound = (F.expr(f"IF({worst} = 'ok', {total}, NULL) {n}") for n, total in totals.items())
+    return reports.groupBy(reports.drop(*_REPORT).columns).agg(F.expr(f"{worst} status"), *if_sound)
 
-def _read_whole(location: str | None) -> bytes | None:
-    if location is None:
-        return None
-    with _open(location) as file:
-        return file.read()
 
+def _files_of(row: dict) -> SetFiles:
+    return SetFiles(row["shp"], row["dbf"], row.get("shx"), row["is_utf8"])
 
-def _open(source: bytes | str) -> pa.NativeFile:
-    if isinstance(source, bytes):
-        return pa.BufferReader(source)
-    filesystem, path = locate(source)
-    return filesystem.open_input_file(path)
 
-
-def _cut(run_bytes: int, row: dict) -> Iterator[list[pa.Array]]:
-    """A set's runs, or one null if none can be found, each beside the set's number of records."""
+def _cut(selection: Selection, run_bytes: int, row: dict) -> Iterator[list[pa.Array]]:
+    """A large set's runs, each beside its number of records. One null stands for any other set."""
     try:
-        with _open(row["shp"] or b"") as shp:
-            runs = cut_runs(shp, run_bytes, _read_whole(row["shx"]))
+        runs = _files_of(row).runs(selection, run_bytes) if row["size"] > run_bytes else []
     except BrokenSet:
         runs = []
     total = sum(run.records for run in runs)
+    runs = runs if len(runs) > 1 else [None]
     fields = pa.struct(dict.fromkeys(Run._fields, pa.int64()))
-    yield [pa.array(runs or [None], fields), pa.repeat(total, len(runs) or 1)]
+    yield [pa.array(runs, fields), pa.repeat(total, len(runs))]
 
 
-def _read_set(row: dict, with_records: bool) -> Iterator[dict]:
+def _read_set(row: dict, selection: Selection, with_records: bool) -> Iterator[dict]:
     """The columns of the records in a set, or in one ``run`` of it, and then those of a report."""
+    files, counts = _files_of(row), np.zeros((len(_COUNTS), 1), np.int32)
     try:
-        if row["shp"] is None or row["dbf"] is None:
-            raise BrokenSet("missing_file")
-        with _open(row["shp"]) as shp, _open(row["dbf"]) as dbf:
-            runs = [Run(**row["run"])] if row.get("run") else cut_runs(shp, RUN_BYTES)
-            total = row["total"] if row.get("run") else sum(run.records for run in runs)
-            shapes = [read_run(shp, run) for run in runs]
-            header = TableHeader.read(dbf, "utf-8" if row["is_utf8"] else "latin-1")
-            if header.record_count != total:
-                raise BrokenSet("count_mismatch")
-            counts = np.zeros((len(_COUNTS), 1), np.int32)
-            for run, (shape_type, stored) in zip(runs, shapes):
-                live, fields = header.records(dbf, run.first_record, run.records)
-                counts[:, 0] += len(live), (~live).sum(), (live & (shape_type == 0)).sum()
-                if with_records:
-                    described = _shape_columns(run, shape_type, stored)
-                    columns = {name: column.filter(live) for name, column in described}
-                    yield columns | {"attributes": header.attributes(fields[live])}
-        yield dict(zip(_COUNTS, counts), status=["ok"], fields=[header.fields])
+        if row.get("fault"):
+            raise BrokenSet(row["fault"])
+        runs = [Run(**row["run"])] if row.get("run") else files.runs(selection)
+        total = row["total"] if row.get("run") else sum(run.records for run in runs)
+        for records in files.read(runs, total, selection):
+            live = records.live
+            counts[:, 0] += len(live), (~live).sum(), (live & (records.shape_types == 0)).sum()
+            if with_records and records.kept.any():
+                yield _record_columns(records)
+        yield dict(zip(_COUNTS, counts), status=["ok"], fields=[records.header.fields])
     except BrokenSet as reason:
         yield {"status": [str(reason)]}
 
 
-def _shape_columns(run: Run, shape_type: np.ndarray, stored: Shapes) -> Iterator[tuple]:
-    yield "record_no", pa.array(run.first_record + 1 + np.arange(run.records))
-    yield "shape_type", pa.array(shape_type)
-    yield "vertex_count", pa.array(np.diff(stored.shape_positions()))
-    yield "bounds", stored.to_arrow().flatten()[1]
-    yield "wkb", wkb.encode(assemble(stored))
+def _record_columns(records: Records) -> dict[str, pa.Array]:
+    described = {
+        "record_no": pa.array(records.numbers),
+        "shape_type": pa.array(records.shape_types),
+        "vertex_count": pa.array(np.diff(records.shapes.shape_positions())),
+        "bounds": records.shapes.to_arrow().flatten()[1],
+        "wkb": wkb.encode(assemble(records.shapes)),
+    }
+    columns = {name: column.filter(records.kept) for name, column in described.items()}
+    return columns | {"attributes": records.header.attributes(records.field_bytes)}
