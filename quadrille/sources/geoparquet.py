@@ -1,43 +1,31 @@
-"""Layers as GeoParquet 1.1: WKB columns, a box column for each, and ``geo`` file metadata.
-
-Spark's Parquet writer cannot add that metadata, so each task writes its file with PyArrow under
-a hidden name. Only the files of successful tasks are given their final names, after the whole
-job has ended, so a retried task never doubles its rows.
-"""
+"""Writes, reads and describes layers that are stored as GeoParquet."""
 
 import json
-import re
-import uuid
-from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby, pairwise
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from quadrille.functions.geometry import (
-    BOX,
-    GEOMETRY,
-    assemble,
-    box,
-    boxes_meet,
-    encode_wkb,
-    from_wkb,
-)
+
+from quadrille.functions.crs import DEGREES, from_projjson, with_srid
+from quadrille.functions.expressions import ColumnOrName, quoted
+from quadrille.functions.geometry import BOX, assemble, box, box_of_wkb, boxes_meet, from_wkb
 from quadrille.kernels.shapes import BOUNDS
-from quadrille.plans.stages import Batches, gathered
-from quadrille.sources.files import decode_each, locate, qualified
+from quadrille.plans.stages import Batches, evaluate_once
+from quadrille.sources.drafts import current_parts, summary_of
+from quadrille.sources.files import decode_each, open_file, qualified
+from quadrille.sources.geoparquet_format import LayerWriter, Receipt
 
-_PART_NAME = re.compile(r"part-([0-9]+)\.parquet")
-_ROW_GROUP_BYTES = 64 << 20
-_RENAMING_THREADS = 16
+Window = tuple[float, float, float, float]
+
+_BOUNDS_COLUMNS = ", ".join(f"{bound} double" for bound in BOUNDS)
+_ROW_GROUP_COLUMNS = f"row_count long, byte_count long, shape_count long, {_BOUNDS_COLUMNS}"
+_EXTREMES = [f"{bound[1:]}({bound})" for bound in BOUNDS]
 
 
 def write_geoparquet(
@@ -48,56 +36,170 @@ def write_geoparquet(
     overwrite: bool = False,
     row_groups_by: str | None = None,
 ) -> int:
-    """Write every column of ``layer`` and return the number of rows written.
+    """Write ``layer`` as the format ``geoparquet`` does, and return the number of rows written.
 
-    ``crs`` is the coordinate system as PROJJSON; without it the system is declared unknown.
-    With ``overwrite``, the part files of an earlier run are replaced one by one once all new
-    ones are complete. A folder that holds any other file is refused. A new row group starts
-    wherever the column ``row_groups_by`` changes; that column is not stored.
+    ``crs`` is PROJJSON that stands in for the system that the layer carries. Without ``overwrite``,
+    a folder that holds a layer is refused; one that holds any other file always is.
+    """
+    options = {"crs": crs, "row_groups_by": row_groups_by}
+    return write_layers({folder: layer}, overwrite=overwrite, **options)[folder]
+
+
+def write_layers(
+    layers: Mapping[str, DataFrame], *, overwrite: bool = False, **options
+) -> dict[str, int]:
+    """:func:`write_geoparquet` for several folders. None changes until all layers are drafted."""
+    mode, written = "overwrite" if overwrite else "error", {}
+    with ExitStack() as drafts:
+        for folder, layer in layers.items():
+            location = qualified(layer.sparkSession, folder)
+            writer = LayerWriter(location, layer.schema, mode, **options)
+            drafts.callback(writer.abort)
+            written[folder] = writer, _draft(layer, writer)
+        for writer, receipts in written.values():
+            writer.commit(receipts)
+    return {folder: sum(r.rows for r in receipts) for folder, (_, receipts) in written.items()}
+
+
+class LayerStats(NamedTuple):
+    """The size of a stored layer. ``byte_count`` is its volume before compression."""
+
+    row_count: int
+    byte_count: int
+    shape_count: int
+    extent: Window | None
+
+
+class LayerFiles:
+    """The files of a GeoParquet layer, which is a folder or a single file."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        summary = summary_of(qualified(spark, folder))
+        self.spark, self.folder, self.pattern = spark, folder, current_parts(summary)
+        if summary is None and (first := self._paths().first()):
+            with open_file(first.path) as file:
+                summary = pq.read_schema(file)
+        if summary is None or b"geo" not in (summary.metadata or {}):
+            raise ValueError(f"{folder} is not GeoParquet: it has no geo metadata")
+        self.geo = json.loads(summary.metadata[b"geo"])
+        self.primary, self.srids, self.boxes = self.geo["primary_column"], {}, {}
+        for name, about in self.geo["columns"].items():
+            # The format takes a column that says nothing of its system to be in degrees.
+            self.srids[name] = from_projjson(about["crs"]) if "crs" in about else DEGREES
+            if "covering" in about:
+                self.boxes[name] = about["covering"]["bbox"]["xmin"][0]
+
+    def scan(self) -> DataFrame:
+        """The columns as they are stored."""
+        return self.spark.read.parquet(self.folder, pathGlobFilter=self.pattern)
+
+    def decode(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Turn the named WKB columns, or all, into geometries in their declared systems."""
+        for name in names or self.srids:
+            rows = with_srid(rows.withColumn(name, from_wkb(quoted(name))), self.srids[name], name)
+        return rows
+
+    def stored_box(self) -> Column | None:
+        """The box of the primary shape, if the files have a column for it."""
+        return F.col(quoted(self.boxes[self.primary])) if self.primary in self.boxes else None
+
+    def row_groups(self) -> DataFrame:
+        """What the footers say of each row group: its counts, and the bounds of its shapes.
+
+        ``shape_count`` is null where a footer has no statistics of the boxes.
+        """
+        paths = [f"{self.boxes.get(self.primary)}.{bound}" for bound in BOUNDS]
+
+        def read_footer(row: dict) -> Iterator[list[pa.Array]]:
+            with open_file(row["path"]) as file:
+                footer = pq.read_metadata(file)
+            for group in map(footer.row_group, range(footer.num_row_groups)):
+                shapes, bounds = _box_statistics(group, paths)
+                counts = group.num_rows, group.total_byte_size, shapes
+                found = [pa.array([count], pa.int64()) for count in counts]
+                yield found + [pa.array([bound], pa.float64()) for bound in bounds]
+
+        return decode_each(self._paths(), read_footer, ["path"], _ROW_GROUP_COLUMNS)
+
+    @cached_property
+    def stats(self) -> LayerStats:
+        """The layer's size from its footers, or else from its box column.
+
+        Shapes are decoded only if the files have neither.
+        """
+        totals = (f"coalesce(sum({name}), 0)" for name in LayerStats._fields[:3])
+        silent = "count_if(shape_count IS NULL)"
+        measured = self.row_groups().selectExpr(silent, *totals, *_EXTREMES).first()
+        silent_groups, rows, volume, shapes, *bounds = measured
+        if silent_groups:
+            boxes = StoredLayer.of(self).rows.select("_box.*")
+            shapes, *bounds = boxes.selectExpr("count(*)", *_EXTREMES).first()
+        return LayerStats(rows, volume, shapes, tuple(bounds) if shapes else None)
+
+    def _paths(self) -> DataFrame:
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", self.pattern)
+        return files.load(self.folder).select("path")
+
+
+@dataclass(frozen=True)
+class StoredLayer:
+    """A GeoParquet layer that the shape joins take as either side, and read where it lies.
+
+    Such a join is planned from the footers and the stored boxes. It makes no copy of the layer,
+    and skips the row groups that lie outside the other side. Select and filter beforehand, with
+    expressions that give the same each time they are evaluated.
     """
-    shapes = [f.name for f in layer.schema if f.dataType.simpleString() == GEOMETRY.simpleString()]
-    if not shapes:
-        raise ValueError("GeoParquet needs at least one geometry column")
-    location = qualified(layer.sparkSession, folder)
-    earlier = _earlier_parts(location, overwrite)
-    stored = T.StructType([field for field in layer.schema if field.name != row_groups_by])
-    schema, names = _file_schema(stored, shapes, crs), stored.names
-
-    def to_stored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = [encode_wkb(batch[n]) if n in shapes else batch[n] for n in names]
-        boxes = [batch[name].flatten()[1] for name in shapes]
-        return pa.record_batch(columns + boxes, schema=schema)
 
-    def write_partition(batches: Batches) -> Batches:
-        runs = _runs_of_equal(batches, row_groups_by) if row_groups_by else [batches]
-        stored_runs = (map(to_stored, run) for run in runs)
-        groups = (group for run in stored_runs for group in gathered(run, _ROW_GROUP_BYTES))
-        draft, rows = _write_draft(location, schema, groups)
-        receipt = {"part": TaskContext.get().partitionId(), "draft": draft, "rows": rows}
-        yield pa.RecordBatch.from_pylist([receipt])
+    files: LayerFiles
+
+    rows: DataFrame
+    """The rows that have a shape, with ``geometry`` as WKB and its box in ``_box``."""
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The layer in a folder or file. Its primary shape is named ``geometry``."""
+        return cls.of(LayerFiles(spark, folder))
 
-    receipts = layer.mapInArrow(write_partition, "part long, draft string, rows long").collect()
-    _publish(location, schema, {receipt.part: receipt.draft for receipt in receipts}, earlier)
-    return sum(receipt.rows for receipt in receipts)
+    @classmethod
+    def of(cls, files: LayerFiles) -> Self:
+        rows, stored = files.scan(), files.stored_box()
+        if others := files.srids.keys() - {files.primary}:
+            rows = files.decode(rows, *others)
+        if stored is None:
+            rows = evaluate_once(rows, _box=box_of_wkb(quoted(files.primary)))
+        else:
+            rows = rows.withColumn("_box", box(*(stored[b].cast("double") for b in BOUNDS)))
+        rows = rows.drop(*files.boxes.values()).withColumnRenamed(files.primary, "geometry")
+        shaped = rows.where("_box.xmin <= _box.xmax AND NOT isnan(_box.xmax)")
+        return cls(files, with_srid(shaped, files.srids[files.primary]))
 
+    def select(self, *columns: ColumnOrName) -> Self:
+        """The same shapes with only these columns beside them."""
+        return replace(self, rows=self.rows.select(*columns, "geometry", "_box"))
 
-def read_geoparquet(
-    spark: SparkSession, folder: str, window: tuple[float, float, float, float] | None = None
-) -> DataFrame:
-    """Read GeoParquet with its WKB columns decoded.
+    def where(self, condition: ColumnOrName) -> Self:
+        """The rows that pass a filter, which reaches the scan."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def meeting(self, window: Window) -> Self:
+        """The rows whose box shares a position with a window."""
+        return self.where(boxes_meet("_box", box(*window)))
+
+
+def read_geoparquet(spark: SparkSession, folder: str, window: Window | None = None) -> DataFrame:
+    """Read GeoParquet with its WKB columns decoded, each in the system that the files declare.
 
     A ``window`` of xmin, ymin, xmax and ymax keeps the rows whose primary shape has a box that
     meets it. Where the files carry box columns, other row groups are not even read.
     """
-    rows = spark.read.parquet(folder)
-    geo = geo_metadata(spark, folder)
-    primary, boxes = geo["primary_column"], _box_columns(geo)
-    if window and primary in boxes:
-        rows = rows.where(boxes_meet(boxes[primary], box(*window)))
-    layer = rows.withColumns({name: from_wkb(name) for name in geo["columns"]})
-    if window and primary not in boxes:
-        layer = layer.where(boxes_meet(f"{primary}.bbox", box(*window)))
-    return layer.drop(*boxes.values())
+    files = LayerFiles(spark, folder)
+    rows, stored = files.scan(), files.stored_box()
+    if window and stored is not None:
+        rows = rows.where(boxes_meet(stored, box(*window)))
+    layer = files.decode(rows)
+    if window and stored is None:
+        layer = layer.where(boxes_meet(f"{quoted(files.primary)}.bbox", box(*window)))
+    return layer.drop(*files.boxes.values())
 
 
 def register_geoparquet(spark: SparkSession, view: str, folder: str) -> None:
@@ -105,119 +207,50 @@ def register_geoparquet(spark: SparkSession, view: str, folder: str) -> None:
 
     Its box is the stored one, so a spatial predicate in SQL skips the row groups that it rules out.
     """
-    geo = geo_metadata(spark, folder)
-    primary, boxes = geo["primary_column"], _box_columns(geo)
-    layer = spark.read.parquet(folder).withColumns({n: from_wkb(n) for n in geo["columns"]})
-    if primary in boxes and layer.schema[boxes[primary]].dataType == BOX:
+    files = LayerFiles(spark, folder)
+    layer, primary, stored = files.decode(files.scan()), files.primary, files.stored_box()
+    if stored is not None and layer.schema[files.boxes[primary]].dataType == BOX:
         # Spark looks into a struct only if it is never null, so rows without a box stay apart.
-        shape, stored = F.col(primary), F.col(boxes[primary])
+        shape = F.col(quoted(primary))
         placed = layer.withColumn(primary, assemble(shape.kind, stored, shape.coords))
         layer = placed.where(stored.xmin.isNotNull()).union(layer.where(stored.xmin.isNull()))
-    layer.drop(*boxes.values()).withColumnRenamed(primary, "geometry").createOrReplaceTempView(view)
+    layer = layer.drop(*files.boxes.values()).withColumnRenamed(primary, "geometry")
+    with_srid(layer, files.srids[primary]).createOrReplaceTempView(view)
 
 
-def count_row_groups(
-    spark: SparkSession, folder: str, window: tuple[float, float, float, float]
-) -> tuple[int, int]:
+def count_row_groups(spark: SparkSession, folder: str, window: Window) -> tuple[int, int]:
     """How many row groups are stored, and how many their statistics rule out for a window."""
-    geo = geo_metadata(spark, folder)
-    paths = [f"{_box_columns(geo).get(geo['primary_column'])}.{bound}" for bound in BOUNDS]
-
-    def is_skipped(group: pq.RowGroupMetaData) -> bool:
-        chunks = map(group.column, range(group.num_columns))
-        columns = {chunk.path_in_schema: chunk.statistics for chunk in chunks}
-        west, south, east, north = bounds = [columns.get(path) for path in paths]
-        if any(bound is None for bound in bounds):
-            return False
-        if not west.has_min_max:
-            return west.null_count == group.num_rows
-        xmin, ymin, xmax, ymax = window
-        return west.min > xmax or south.min > ymax or east.max < xmin or north.max < ymin
-
-    def read_footer(file: dict) -> Iterator[list[pa.Array]]:
-        filesystem, path = locate(file["path"])
-        footer = pq.read_metadata(path, filesystem=filesystem)
-        groups = map(footer.row_group, range(footer.num_row_groups))
-        yield [pa.array(map(is_skipped, groups), pa.bool_())]
-
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    groups = decode_each(files, read_footer, ["path"], "is_skipped boolean")
-    return tuple(groups.selectExpr("count(*)", "count_if(is_skipped)").first())
+    is_skipped = (F.col("shape_count") == 0) | ~boxes_meet(box(*BOUNDS), box(*window))
+    groups = LayerFiles(spark, folder).row_groups()
+    return tuple(groups.agg(F.count("*"), F.count_if(is_skipped)).first())
 
 
 def geo_metadata(spark: SparkSession, folder: str) -> dict:
-    """The ``geo`` metadata of a GeoParquet file, or of the first such file in a folder."""
-    filesystem, path = locate(qualified(spark, folder))
-    metadata = pq.ParquetDataset(path, filesystem).schema.metadata or {}
-    if b"geo" not in metadata:
-        raise ValueError(f"{folder} is not GeoParquet: it has no geo metadata")
-    return json.loads(metadata[b"geo"])
-
-
-def _box_columns(geo: dict) -> dict[str, str]:
-    covered = {name: about for name, about in geo["columns"].items() if "covering" in about}
-    return {name: about["covering"]["bbox"]["xmin"][0] for name, about in covered.items()}
-
-
-def _runs_of_equal(batches: Batches, column: str) -> Iterator[Batches]:
-    def pieces() -> Batches:
-        for batch in batches:
-            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
-            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
-
-    return (run for _, run in groupby(pieces(), lambda piece: piece[column][0].as_py()))
-
-
-def _file_schema(schema: T.StructType, shapes: list[str], crs: dict | None) -> pa.Schema:
-    stored = T.StructType()
-    for field in schema:
-        stored.add(field.name, T.BinaryType() if field.name in shapes else field.dataType)
-    columns = {}
-    for name in shapes:
-        stored.add(f"{name}_bbox", BOX)
-        covering = {"bbox": {bound: [f"{name}_bbox", bound] for bound in BOUNDS}}
-        columns[name] = {"encoding": "WKB", "geometry_types": [], "crs": crs, "covering": covering}
-    geo = {"version": "1.1.0", "primary_column": shapes[0], "columns": columns}
-    return to_arrow_schema(stored).with_metadata({"geo": json.dumps(geo)})
-
-
-def _earlier_parts(location: str, overwrite: bool) -> set[int]:
-    """The part numbers in use, after making sure that the folder may be written to."""
-    filesystem, folder = locate(location)
-    filesystem.create_dir(folder)
-    names = [entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(folder))]
-    matches = [_PART_NAME.fullmatch(name) for name in names if not name.startswith((".", "_"))]
-    if not all(matches):
-        raise FileExistsError(f"{location} holds files that are not GeoParquet parts")
-    if matches and not overwrite:
-        raise FileExistsError(f"{location} already holds a layer")
-    return {int(match[1]) for match in matches}
-
-
-def _write_draft(
-    location: str, schema: pa.Schema, row_groups: Iterable[pa.RecordBatch]
-) -> tuple[str, int]:
-    filesystem, folder = locate(location)
-    draft, rows = f"{folder}/.draft-{uuid.uuid4().hex}", 0
-    writer = pq.ParquetWriter(draft, schema, filesystem)
-    try:
-        with writer:
-            for row_group in row_groups:
-                writer.write_batch(row_group)
-                rows += len(row_group)
-    except BaseException:
-        filesystem.delete_file(draft)
-        raise
-    return draft, rows
-
-
-def _publish(location: str, schema: pa.Schema, drafts: dict[int, str], earlier: set[int]) -> None:
-    """Name the drafts. A part that only an earlier run filled is replaced by an empty one."""
-    filesystem, folder = locate(location)
-
-    def publish(part: int) -> None:
-        draft = drafts[part] if part in drafts else _write_draft(location, schema, [])[0]
-        filesystem.move(draft, f"{folder}/part-{part:05d}.parquet")
-
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        list(pool.map(publish, {0, *drafts, *earlier}))
+    """The ``geo`` metadata of a GeoParquet file or folder."""
+    return LayerFiles(spark, folder).geo
+
+
+def _draft(layer: DataFrame, writer: LayerWriter) -> list[Receipt]:
+    """Run the writer's tasks directly, as Spark takes seconds to start a Python data source."""
+    names, receipt = layer.columns, pa.schema({"name": pa.string(), "rows": pa.int64()})
+
+    def write_partition(batches: Batches) -> Batches:
+        written = writer.write(batch.rename_columns(names) for batch in batches)
+        yield pa.RecordBatch.from_pylist([asdict(written)], receipt)
+
+    plainly_named = layer.toDF(*(f"_{number}" for number in range(len(names))))
+    receipts = plainly_named.mapInArrow(write_partition, "name string, rows long").collect()
+    return [Receipt(*row) for row in receipts]
+
+
+def _box_statistics(group: pq.RowGroupMetaData, paths: list[str]) -> tuple[int | None, list]:
+    """The number of boxes in a row group and the box around them, as far as its footer tells."""
+    chunks = map(group.column, range(group.num_columns))
+    columns = {chunk.path_in_schema: chunk.statistics for chunk in chunks}
+    west, south, east, north = bounds = [columns.get(path) for path in paths]
+    if all(bound is not None and bound.has_null_count for bound in bounds):
+        if west.null_count == group.num_rows:
+            return 0, [None] * 4
+        if all(bound.has_min_max for bound in bounds):
+            return group.num_rows - west.null_count, [west.min, south.min, east.max, north.max]
+    return None, [None] * 4

@@ -1,14 +1,19 @@
 """Writing and reading GeoParquet."""
 
 import json
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.crs import DEGREES, WEB_MERCATOR, srid_of, with_srid
 from quadrille.functions.geometry import point
+from quadrille.sources import drafts
+from quadrille.sources.formats import register_formats
 from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
 from tests.support.results import assert_same, plan_of, rows
 from tests.support.shapes import as_wkb, layer_of
@@ -73,3 +78,63 @@ def test_a_window_is_pushed_into_the_scan(spark, tmp_path):
     found = read_geoparquet(spark, str(tmp_path), window=(10, 0, 99, 12))
     assert_same(found.select("id"), [(10,), (11,), (12,)])
     assert "geometry_bbox" in plan_of(found).partition("PushedFilters")[2]
+
+
+def test_the_format_overwrites_and_appends(spark, tmp_path):
+    register_formats(spark)
+    folder = str(tmp_path / "a layer")
+    for count, mode in ((50, "append"), (4, "overwrite"), (2, "append")):
+        with_srid(diagonal(spark, count, 3), DEGREES).write.save(folder, "geoparquet", mode)
+    stored = read_geoparquet(spark, folder)
+    assert_same(stored.select("id", "geometry.bbox.ymax"), [(k, k) for k in (0, 1, 2, 3, 0, 1)])
+    assert srid_of(stored) == DEGREES and len(pq.read_table(folder)) == 6
+    with pytest.raises(Exception, match="other columns or coordinate systems"):
+        with_srid(diagonal(spark, 1, 1), WEB_MERCATOR).write.save(folder, "geoparquet", "append")
+
+
+def test_a_job_that_fails_after_some_tasks_leaves_the_old_layer_and_no_drafts(spark, tmp_path):
+    def fail_once_others_have_written(batches):
+        deadline = time.monotonic() + 20
+        while TaskContext.get().partitionId() == 3:
+            if len(list(tmp_path.glob("_draft-*/*"))) == 3 or time.monotonic() > deadline:
+                raise OSError("this failure is staged by the test")
+            time.sleep(0.05)
+        yield from batches
+
+    register_formats(spark)
+    write_geoparquet(diagonal(spark, 5, 2), str(tmp_path))
+    before, layer = {path: path.read_bytes() for path in tmp_path.iterdir()}, diagonal(spark, 99, 4)
+    failing = layer.mapInArrow(fail_once_others_have_written, layer.schema)
+    with pytest.raises(Exception, match="staged by the test"):
+        failing.write.save(str(tmp_path), "geoparquet", "overwrite")
+    with pytest.raises(Exception, match="staged by the test"):
+        write_geoparquet(failing, str(tmp_path), overwrite=True)
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
+def test_a_reader_sees_one_whole_layer_at_every_step_of_a_rerun(spark, tmp_path, monkeypatch):
+    def one_at_a_time(move, parts):
+        for part in parts:
+            move(part)
+            seen.append(read_geoparquet(SparkSession.active(), str(tmp_path)).count())
+
+    seen = []
+    write_geoparquet(diagonal(spark, 10, 2), str(tmp_path))
+    monkeypatch.setattr(drafts, "_for_each", one_at_a_time)
+    write_geoparquet(diagonal(spark, 33, 3), str(tmp_path), overwrite=True)
+    assert seen == [10, 10, 10, 33, 33]
+    assert sum(len(pq.read_table(part)) for part in tmp_path.glob("_replaced/*/*")) == 10
+
+
+def test_a_commit_that_fails_midway_takes_its_parts_back(spark, tmp_path, monkeypatch):
+    def fail_after_the_first(move, parts):
+        monkeypatch.undo()
+        move(min(parts))
+        raise OSError("this failure is staged by the test")
+
+    write_geoparquet(diagonal(spark, 10, 2), str(tmp_path))
+    before = sorted(tmp_path.iterdir())
+    monkeypatch.setattr(drafts, "_for_each", fail_after_the_first)
+    with pytest.raises(OSError, match="staged"):
+        write_geoparquet(diagonal(spark, 33, 3), str(tmp_path), overwrite=True)
+    assert sorted(tmp_path.iterdir()) == before and len(pq.read_table(tmp_path)) == 10
