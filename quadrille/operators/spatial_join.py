@@ -3,10 +3,13 @@
 Both layers are shuffled once, by the cells of a grid fitted to them, and each cell reports the
 pairs that it owns. A shape therefore travels once per cell rather than once per partner, no
 ``distinct`` is needed, and repeated rows repeat their pairs. A layer that is measured to be
-small is broadcast instead, and the other one is not shuffled at all.
+small is broadcast instead, and the other one is not shuffled at all. A few shapes that are far
+larger than the rest are joined on a level of their own.
 
 Each layer is read once, into WKB and bounding boxes. Planning looks only at the boxes, and the
-shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with.
+shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with, and
+a :class:`quadrille.sources.geoparquet.StoredLayer` is used as it lies. Layers that are known to be
+in different coordinate systems are refused.
 
 The result has every column of both layers except ``geometry``; copy that column under another
 name to keep it. Columns cannot be pruned afterwards, so select what you need beforehand. Null
@@ -15,23 +18,26 @@ and empty shapes match nothing.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quadrille.functions.crs import require_same_system
 from quadrille.functions.expressions import double, quoted
 from quadrille.functions.predicates import relations_of
 from quadrille.kernels.matching import Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
 from quadrille.operators.filters import with_boxed_wkb
-from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid
+from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid, overfull_groups, slice_groups
 from quadrille.plans.limits import Limits, row_bytes_sql
-from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, look_up
+from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, broadcast_if_few, look_up
 from quadrille.plans.stages import Batches, materialize
+from quadrille.sources.geoparquet import StoredLayer
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
 _BROADCAST_RATIO = 32
@@ -40,6 +46,8 @@ _TASKS_PER_CORE = 3
 # Beyond this, the extra shuffles that remove copies cost less than slicing their cells.
 _MAX_SLICING_GROWTH = 2
 
+Side = DataFrame | StoredLayer
+
 
 class PreparedLayer:
     """A layer that is read, gridded, shuffled and cached once, to be joined many times.
@@ -49,11 +57,14 @@ class PreparedLayer:
     context manager, once the results have been computed.
     """
 
-    def __init__(self, layer: DataFrame):
-        rows = _as_side(materialize(_boxed(layer)), is_left=False)
-        self.layer = layer
-        self.grid = Grid.over(rows).refined(rows)
-        self.tasks = _task_count(layer.sparkSession, self.grid.total_bytes)
+    def __init__(self, layer: Side):
+        rows = _as_side(_rereadable(layer), is_left=False)
+        grid, self.layer, self.oversized = Grid.over(rows), layer, None
+        if levels := grid.without_oversized(rows):
+            is_oversized, grid = levels
+            self.oversized, rows = rows.where(is_oversized), rows.where(f"NOT {is_oversized}")
+        self.grid = grid.refined(rows)
+        self.tasks = _task_count(rows.sparkSession, self.grid.total_bytes)
         self.cells = _shuffled(self.grid.place(rows), self.tasks).persist()
 
     def release(self) -> None:
@@ -67,7 +78,7 @@ class PreparedLayer:
         self.release()
 
 
-Layer = DataFrame | PreparedLayer
+Layer = Side | PreparedLayer
 
 
 def near(limit: float) -> Condition:
@@ -77,25 +88,25 @@ def near(limit: float) -> Condition:
     return Condition(RELATIONS, float(limit))
 
 
-def spatial_join(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
+def spatial_join(left: Side, right: Layer, predicate: str | Condition) -> DataFrame:
     """The pairs of rows for which "left ``predicate`` right" holds, as in "left crosses right"."""
     return _join(left, right, predicate).drop("relation", "distance")
 
 
-def relation_join(left: DataFrame, right: Layer) -> DataFrame:
+def relation_join(left: Side, right: Layer) -> DataFrame:
     """All pairs of rows that share a position, with the ``relation`` of left to right."""
     return _join(left, right, "intersects").drop("distance")
 
 
 def distance_join(
-    left: DataFrame, right: Layer, limit: float, *, inclusive: bool = True
+    left: Side, right: Layer, limit: float, *, inclusive: bool = True
 ) -> DataFrame:
     """The pairs of rows within ``limit`` of each other, with their least planar ``distance``."""
     pairs = _join(left, right, near(limit)).drop("relation")
     return pairs if inclusive else pairs.where(F.col("distance") < limit)
 
 
-def self_join(layer: DataFrame, predicate: str | Condition) -> DataFrame:
+def self_join(layer: Side, predicate: str | Condition) -> DataFrame:
     """Join a layer with itself, reading and shuffling it once and testing each two shapes once.
 
     The result has every ordered pair, including a row with itself if that matches. Its columns
@@ -105,26 +116,26 @@ def self_join(layer: DataFrame, predicate: str | Condition) -> DataFrame:
     return _Join(left, right, _condition(predicate)).with_itself()
 
 
-def count_matches(left: DataFrame, right: Layer, predicate: str | Condition) -> DataFrame:
+def count_matches(left: Side, right: Layer, predicate: str | Condition) -> DataFrame:
     """The number of pairs, as ``matches``, grouped by the right layer's other columns.
 
     The pairs are counted where they are found and never become rows. If both sides are the same
     DataFrame, it is read and shuffled once.
     """
     if left is right:
-        counts = _Join(left.select("geometry"), right, _condition(predicate), True).with_itself()
+        counts = _Join(_narrowed(left), right, _condition(predicate), True).with_itself()
     else:
-        counts = _join(left.select("geometry"), right, predicate, counting=True)
+        counts = _join(_narrowed(left), right, predicate, counting=True)
     total = F.coalesce(F.sum("matches"), F.lit(0)).alias("matches")
     return counts.groupBy(*map(quoted, counts.columns[:-1])).agg(total)
 
 
-def list_matches(left: DataFrame, right: Layer, predicate: str | Condition, of: str) -> DataFrame:
+def list_matches(left: Side, right: Layer, predicate: str | Condition, of: str) -> DataFrame:
     """Like :func:`count_matches`, and also the sorted ``values`` of the left column ``of``.
 
     Equal values are counted before the shuffle and only written out again in the finished list.
     """
-    pairs = spatial_join(left.select(F.col(of).alias("_value"), "geometry"), right, predicate)
+    pairs = spatial_join(_narrowed(left, F.col(of).alias("_value")), right, predicate)
     value, *keys = map(quoted, pairs.columns)
     counted = f"sort_array(collect_list(struct({value}, _times)))"
     values = f"flatten(transform({counted}, v -> array_repeat(v.{value}, int(v._times))))"
@@ -136,9 +147,40 @@ def list_matches(left: DataFrame, right: Layer, predicate: str | Condition, of:
     )
 
 
-def with_prefix(layer: DataFrame, prefix: str) -> DataFrame:
+def join_groups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    predicate: str | Condition,
+    counting: bool = False,
+) -> DataFrame:
+    """Match only the rows with equal ``keys``, in two stored layers whose ``geometry`` is WKB.
+
+    Layers in the same buckets of those keys are not shuffled, except for groups that are too large
+    for one task. The result has the pairs with their ``relation`` and ``distance``, or with
+    ``counting`` the right rows with partial counts of their ``matches``.
+    """
+    join = _Join(left.drop(*keys), right, _condition(predicate), counting)
+    sides = (
+        side.selectExpr("*", f"{is_left} AS _left", f"{row_bytes_sql(side)} AS _bytes")
+        for side, is_left in ((left, True), (right, False))
+    )
+    rows = _stacked(*sides)
+    overfull = materialize(overfull_groups(rows, keys))
+    if not (count := overfull.count()):
+        return join.match_groups(rows.drop("_bytes"), keys)
+    listed = broadcast_if_few(overfull.select(keys), count)
+    others, crowded = (rows.drop("_bytes").join(listed, keys, how) for how in ("anti", "semi"))
+    sliced = join.match_groups(slice_groups(crowded, overfull, keys), keys + SLICE_COLUMNS)
+    return join.match_groups(others, keys).union(sliced)
+
+
+def with_prefix[L: Side](layer: L, prefix: str) -> L:
     """Rename all columns but ``geometry``, so that they do not clash in a join."""
-    return layer.withColumnsRenamed({c: prefix + c for c in layer.columns if c != "geometry"})
+    names = _columns_of(layer).drop("geometry").columns
+    if isinstance(layer, StoredLayer):
+        return layer.select(*(F.col(quoted(name)).alias(prefix + name) for name in names))
+    return layer.withColumnsRenamed({name: prefix + name for name in names})
 
 
 def _condition(predicate: str | Condition) -> Condition:
@@ -146,7 +188,7 @@ def _condition(predicate: str | Condition) -> Condition:
 
 
 def _join(
-    left: DataFrame, right: Layer, predicate: str | Condition, counting: bool = False
+    left: Side, right: Layer, predicate: str | Condition, counting: bool = False
 ) -> DataFrame:
     if isinstance(right, PreparedLayer):
         return _Join(left, right.layer, _condition(predicate), counting).with_prepared(right)
@@ -157,15 +199,16 @@ def _join(
 class _Join:
     """One join, and the ways in which its rows can be brought together."""
 
-    left: DataFrame
-    right: DataFrame
+    left: Side
+    right: Side
     condition: Condition
     counting: bool = False
 
     def __post_init__(self) -> None:
-        self.spark = self.left.sparkSession
+        layers = _columns_of(self.left), _columns_of(self.right)
+        require_same_system(*layers)
+        self.spark = layers[0].sparkSession
         self.limits = Limits.of(self.spark)
-        layers = self.left, self.right
         carried = [[field for field in side.schema if field.name != "geometry"] for side in layers]
         self.schema = T.StructType(carried[0] + carried[1]).toNullable()
         if self.counting:
@@ -180,50 +223,85 @@ class _Join:
         self.matcher = Matcher(self.condition, self.counting, *columns, layout)
 
     def run(self) -> DataFrame:
-        return self._by_size(materialize(self._together(_boxed(self.left), _boxed(self.right))))
+        sides = self.left, self.right
+        if not any(isinstance(side, StoredLayer) for side in sides):
+            return self._by_size(materialize(self._together(*map(_boxed, sides))))
+        boxed = list(map(_rereadable, sides))
+        return self._by_size(self._together(*boxed), self._together(*map(_outline, sides, boxed)))
 
     def with_prepared(self, right: PreparedLayer) -> DataFrame:
+        arriving = _as_side(_rereadable(self.left), True, self.condition.reach)
+        found = self._in_prepared_cells(arriving, right)
+        if right.oversized is None:
+            return found
+        return found.union(self._by_size(_stacked(arriving, right.oversized), by_levels=False))
+
+    def with_itself(self) -> DataFrame:
+        """Let the right rows stand for both layers, unless one grid cannot take them all."""
+        boxed = _rereadable(self.right)
+        planned = boxed, _outline(self.right, boxed)
+        rows, outline = (_as_side(side, True, self.condition.reach) for side in planned)
+        grid = Grid.over(outline)
+        if not grid.without_oversized(outline) and (grid := grid.refined(rows)).overfull is None:
+            self.matcher = self.matcher._replace(one_layer=True)
+            return self._by_grid(grid, rows)
+        as_left = dict(zip(self.matcher.right_columns, self.matcher.left_columns))
+        return self._by_size(*(self._together(s.withColumnsRenamed(as_left), s) for s in planned))
+
+    def match_groups(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Match the rows of each group, which must fit in a task."""
+        matcher, names = self.matcher, rows.columns
+
+        def match_group(batches: Batches) -> Batches:
+            yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
+
+        return _without_dots(rows).groupBy(keys).applyInArrow(match_group, self.schema)
+
+    def _in_prepared_cells(self, arriving: DataFrame, right: PreparedLayer) -> DataFrame:
         """Send the left rows to the prepared cells.
 
         If they overload a cell, it is sliced and the cached rows are repeated for each slice. If
         they overload the prepared tasks, the cached cells are dealt out to more.
         """
-        arriving = _as_side(materialize(_boxed(self.left)), True, self.condition.reach)
         visitors = right.grid.place(arriving)
-        everyone = visitors.unionByName(right.cells, allowMissingColumns=True)
+        everyone = _stacked(visitors, right.cells)
         grid, volume = right.grid.loaded_with(everyone)
         if grid.overfull is not None or volume > right.tasks * _MAX_TASK_BYTES:
             sliced = grid.slice_overfull(everyone)
             return self._match_cells(_shuffled(sliced, _task_count(self.spark, volume)))
-        visitors = _shuffled(visitors, right.tasks)
-        return self._match_cells(visitors.unionByName(right.cells, allowMissingColumns=True))
-
-    def with_itself(self) -> DataFrame:
-        """Let the right rows stand for both layers, unless some cell must be sliced."""
-        boxed = materialize(_boxed(self.right))
-        rows = _as_side(boxed, True, self.condition.reach)
-        grid = Grid.over(rows).refined(rows)
-        if grid.overfull is None:
-            self.matcher = self.matcher._replace(one_layer=True)
-            return self._by_grid(grid, rows)
-        as_left = dict(zip(self.matcher.right_columns, self.matcher.left_columns))
-        return self._by_size(self._together(boxed.withColumnsRenamed(as_left), boxed))
+        return self._match_cells(_stacked(_shuffled(visitors, right.tasks), right.cells))
 
     def _together(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        searching = _as_side(left, True, self.condition.reach)
-        return searching.unionByName(_as_side(right, False), allowMissingColumns=True)
-
-    def _by_size(self, rows: DataFrame) -> DataFrame:
-        grid = Grid.over(rows)
+        return _stacked(_as_side(left, True, self.condition.reach), _as_side(right, False))
+
+    def _by_size(
+        self, rows: DataFrame, outline: DataFrame | None = None, by_levels: bool = True
+    ) -> DataFrame:
+        """Join ``rows`` as suits them, or an ``outline`` of them that is cheaper to read."""
+        outline = outline or rows
+        grid = Grid.over(outline)
         left_bytes, right_bytes = grid.plane["_left_bytes"], grid.plane["_right_bytes"]
         small = min(self.limits.broadcast_bytes, grid.total_bytes / _BROADCAST_RATIO)
         if min(left_bytes, right_bytes) <= small:
-            return self._by_broadcast(rows, send_left=left_bytes < right_bytes)
+            relevant = grid.in_overlap(rows) if left_bytes and right_bytes else rows.limit(0)
+            return self._by_broadcast(relevant, send_left=left_bytes < right_bytes)
+        if by_levels and (levels := grid.without_oversized(outline)):
+            return self._by_levels(rows, levels[0])
         grid = grid.refined(rows)
         if grid.sliced_bytes() > _MAX_SLICING_GROWTH * grid.total_bytes:
             return self._by_distinct_shapes(rows)
         return self._by_grid(grid, rows)
 
+    def _by_levels(self, rows: DataFrame, large: str) -> DataFrame:
+        """Join the ordinary shapes on a fine grid, and the ``large`` ones of each side apart.
+
+        Each level is measured exactly, since a mean size says little of either.
+        """
+        found = [self._by_size(rows.where(f"NOT {large}"))]
+        for level in (f"NOT _left OR {large}", f"_left != ({large})"):
+            found.append(self._by_size(rows.where(level), by_levels=False))
+        return reduce(DataFrame.union, found)
+
     def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
         placed = grid.slice_overfull(grid.place(rows))
         return self._match_cells(_shuffled(placed, _task_count(self.spark, grid.total_bytes)))
@@ -264,13 +342,11 @@ class _Join:
         return _without_dots(rows.where(~is_small)).mapInArrow(match_partition, self.schema)
 
     def _match_cells(self, cells: DataFrame) -> DataFrame:
-        matcher, names = self.matcher, cells.columns
+        return self.match_groups(cells, _group_keys(cells))
 
-        def match_cell(batches: Batches) -> Batches:
-            yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
 
-        groups = _without_dots(cells).groupBy(_group_keys(cells))
-        return groups.applyInArrow(match_cell, self.schema)
+def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def _without_dots(rows: DataFrame) -> DataFrame:
@@ -291,14 +367,42 @@ def _split_off_shapes(rows: DataFrame, carried: list[str], key: str) -> tuple[Da
     return materialize(shapes), materialize(keyed.select(key, *map(quoted, carried)))
 
 
-def _boxed(layer: DataFrame) -> DataFrame:
-    boxed = with_boxed_wkb(layer, "_box")
+def _columns_of(side: Side) -> DataFrame:
+    return side.rows.drop("_box") if isinstance(side, StoredLayer) else side
+
+
+def _narrowed(side: Side, *columns: Column) -> Side:
+    is_stored = isinstance(side, StoredLayer)
+    return side.select(*columns) if is_stored else side.select(*columns, "geometry")
+
+
+def _boxed(side: Side) -> DataFrame:
+    boxed = side.rows if isinstance(side, StoredLayer) else with_boxed_wkb(side, "_box")
     return boxed.selectExpr("*", f"{row_bytes_sql(boxed)} AS _bytes")
 
 
+def _rereadable(side: Side) -> DataFrame:
+    return _boxed(side) if isinstance(side, StoredLayer) else materialize(_boxed(side))
+
+
+def _outline(side: Side, boxed: DataFrame) -> DataFrame:
+    """``boxed`` for planning. Each row of a large stored layer has the mean size in its footers.
+
+    A layer that might fit in one broadcast or cell is measured exactly, so those limits still hold.
+    """
+    if not isinstance(side, StoredLayer):
+        return boxed
+    stats, limits = side.files.stats, Limits.of(boxed.sparkSession)
+    mean = math.ceil(stats.byte_count / max(stats.row_count, 1))
+    if mean * boxed.count() <= max(limits.broadcast_bytes, limits.cell_bytes):
+        return boxed
+    return boxed.withColumn("_bytes", F.lit(mean).cast("long"))
+
+
 def _as_side(boxed: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
-    margins = map(double, (-reach, -reach, reach, reach))
-    box = (f"_box.{name[1:]} + {by} AS {name}" for name, by in zip(BOX_COLUMNS, margins))
+    # Without a reach the bounds stay plain fields, on which filters are pushed into a scan.
+    margins = (f" + {double(by)}" if by else "" for by in (-reach, -reach, reach, reach))
+    box = (f"_box.{name[1:]}{margin} AS {name}" for name, margin in zip(BOX_COLUMNS, margins))
     return boxed.selectExpr("* EXCEPT (_box)", f"{is_left} AS _left", *box)
 
 

@@ -10,7 +10,8 @@ It places rows that have these columns:
     the size of the row
 
 A row is copied into every cell that its box reaches. Cell sizes are powers of two, so a finer
-cell lies in exactly one coarser cell.
+cell lies in exactly one coarser cell. Cells are kept large enough for the copies to stay few, so
+shapes that would make them too large for all the others are set apart, for a grid of their own.
 """
 
 from dataclasses import dataclass, replace
@@ -27,6 +28,7 @@ from quadrille.plans.stages import materialize
 BOX_COLUMNS = ["_xmin", "_ymin", "_xmax", "_ymax"]
 CELL_COLUMNS = ["_size", "_column", "_row"]
 _SPLIT_COLUMNS = ["_new_size", "_west", "_south", "_east", "_north"]
+_LONGER_SIDE = "greatest(_xmax - _xmin, _ymax - _ymin)"
 _LAYER_VOLUMES = [
     "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
     "coalesce(sum(IF(_left, 0, _bytes)), 0) AS _right_bytes",
@@ -38,6 +40,8 @@ _HEADROOM = 128
 # The first split is finer still, down to this load, until every core has this many cells.
 _MIN_CELL_BYTES, _CELLS_PER_CORE = 128 << 10, 64
 _SAMPLES_PER_FULL_CELL = 1000
+# Large shapes are set apart if they are this rare, and the others then get cells this much finer.
+_OVERSIZED_SHARE, _LEVEL_RATIO = 0.1, 4
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,26 @@ class Grid:
         """The volume of the rows that the grid was made for."""
         return self.plane["_left_bytes"] + self.plane["_right_bytes"]
 
+    def without_oversized(self, rows: DataFrame) -> tuple[str, Self] | None:
+        """SQL for the few shapes that make this grid coarse, and the grid for the other ``rows``.
+
+        None if the size of the cells is what their load, or most of the shapes, call for.
+        """
+        if not self.plane["_has_large_shapes"]:
+            return None
+        size = self.plane["_new_size"]
+        oversized = f"{_LONGER_SIDE} > {double(size / _LEVEL_RATIO**2)}"
+        finer = self.over(rows.where(f"NOT {oversized}"))
+        are_few = finer.plane["_rows"] >= (1 - _OVERSIZED_SHARE) * self.plane["_rows"]
+        pays = are_few and finer.plane["_new_size"] * _LEVEL_RATIO <= size
+        return (oversized, finer) if pays else None
+
+    def in_overlap(self, rows: DataFrame) -> DataFrame:
+        """The rows that reach the other layer's extent. A stored layer reads few others."""
+        west, south, east, north = (double(self.plane[name] or 0) for name in BOX_COLUMNS)
+        across = f"_xmax >= {west} AND _xmin <= {east}"
+        return rows.where(f"{across} AND _ymax >= {south} AND _ymin <= {north}")
+
     def refined(self, rows: DataFrame) -> Self:
         """Split cells until none holds more of ``rows`` than the limit, or splitting is no use.
 
@@ -105,10 +129,8 @@ class Grid:
         ``_starts_x`` and ``_starts_y`` say whether the cell holds the box's west and south side.
         Rows that lie wholly outside the other layer's extent are left out.
         """
-        west, south, east, north = (double(self.plane[name] or 0) for name in BOX_COLUMNS)
         size, *limits = (self.plane[name] or 0 for name in _SPLIT_COLUMNS)
-        relevant = f"_xmax >= {west} AND _ymax >= {south} AND _xmin <= {east} AND _ymin <= {north}"
-        placed = rows.where(relevant).selectExpr("*", "true AS _starts_x", "true AS _starts_y")
+        placed = self.in_overlap(rows).selectExpr("*", "true AS _starts_x", "true AS _starts_y")
         placed = _descend(placed, double(size or 1), *(f"{limit}L" for limit in limits))
         unsplit = ["_size", "_column", "_row", "_column", "_row"]
         for split in self.splits:
@@ -121,19 +143,7 @@ class Grid:
         """Cut both layers of each overfull cell into slices, and make a group of every two."""
         if self.overfull is None:
             return placed
-        counts = self.overfull.select(*CELL_COLUMNS, "_left_slices", "_right_slices")
-        own = "_salt % coalesce(IF(_left, _left_slices, _right_slices), 1)"
-        others = "sequence(0, coalesce(IF(_left, _right_slices, _left_slices), 1) - 1)"
-        return (
-            placed.withColumn("_salt", salt(placed, 1 << 30))
-            .join(broadcast_if_few(counts, counts.count()), CELL_COLUMNS, "left")
-            .selectExpr("*", f"explode({others}) AS _other")
-            .selectExpr(
-                "* EXCEPT (_salt, _other, _left_slices, _right_slices)",
-                f"IF(_left, {own}, _other) AS _left_slice",
-                f"IF(_left, _other, {own}) AS _right_slice",
-            )
-        )
+        return slice_groups(placed, self.overfull, CELL_COLUMNS)
 
     def sliced_bytes(self) -> float:
         """The volume that :meth:`slice_overfull` makes of the overfull cells."""
@@ -141,12 +151,39 @@ class Grid:
         return 0 if self.overfull is None else self.overfull.selectExpr(volume).first()[0]
 
 
-def _with_slice_counts(cells: DataFrame, slice_bytes: int) -> DataFrame:
+def overfull_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The groups of ``rows`` that exceed the limit on a cell, with the slices that they need."""
+    limit = Limits.of(rows.sparkSession).cell_bytes
+    loads = rows.groupBy(keys).agg(*map(F.expr, _LAYER_VOLUMES))
+    crowded = loads.where(f"_left_bytes + _right_bytes > {limit}")
+    return _with_slice_counts(crowded, limit // 2, keys)
+
+
+def slice_groups(rows: DataFrame, overfull: DataFrame, keys: list[str]) -> DataFrame:
+    """Put each row into one slice of its own side, once for each slice of the other side."""
+    counts = overfull.select(*keys, "_left_slices", "_right_slices")
+    own = "_salt % coalesce(IF(_left, _left_slices, _right_slices), 1)"
+    others = "sequence(0, coalesce(IF(_left, _right_slices, _left_slices), 1) - 1)"
+    return (
+        rows.withColumn("_salt", salt(rows, 1 << 30))
+        .join(broadcast_if_few(counts, counts.count()), keys, "left")
+        .selectExpr("*", f"explode({others}) AS _other")
+        .selectExpr(
+            "* EXCEPT (_salt, _other, _left_slices, _right_slices)",
+            f"IF(_left, {own}, _other) AS _left_slice",
+            f"IF(_left, _other, {own}) AS _right_slice",
+        )
+    )
+
+
+def _with_slice_counts(
+    cells: DataFrame, slice_bytes: int, keys: list[str] = CELL_COLUMNS
+) -> DataFrame:
     counts = (
         f"greatest(1, ceil(_{side}_bytes / {slice_bytes})) AS _{side}_slices"
         for side in ("left", "right")
     )
-    return cells.selectExpr(*CELL_COLUMNS, "_left_bytes", "_right_bytes", *counts)
+    return cells.selectExpr(*keys, "_left_bytes", "_right_bytes", *counts)
 
 
 def _sample(rows: DataFrame, bytes_per_sample: int) -> DataFrame:
@@ -168,6 +205,8 @@ def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) ->
 
     totals = [
         *_LAYER_VOLUMES,
+        "count(*) AS _rows",
+        f"max({_LONGER_SIDE}) AS _longest",
         f"""greatest(1, sum(_bytes) / {double(target_bytes)},
                      least(sum(_bytes) / {_MIN_CELL_BYTES}, {useful_cells})) AS _cells""",
         "sum(_bytes * (_xmax - _xmin + _ymax - _ymin)) / sum(_bytes) AS _mean_span",
@@ -175,10 +214,10 @@ def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) ->
         *map(extent, BOX_COLUMNS),
     ]
     width, height = "greatest(_xmax - _xmin, 0)", "greatest(_ymax - _ymin, 0)"
+    # No more cells than the load calls for, whether the extent is compact or a thin band.
+    for_load = f"greatest(sqrt({width} * {height} / _cells), greatest({width}, {height}) / _cells)"
     smallest_sizes = [
-        # No more cells than the load calls for, whether the extent is compact or a thin band.
-        f"sqrt({width} * {height} / _cells)",
-        f"greatest({width}, {height}) / _cells",
+        for_load,
         # A w x h box is copied about (1 + w / size) * (1 + h / size) times. At this size the
         # copies double the volume.
         "(_mean_span + sqrt(_mean_span * _mean_span + 4 * _mean_area)) / 2",
@@ -188,7 +227,10 @@ def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) ->
     size = f"power(2, least(1000, ceil(log2(greatest({', '.join(smallest_sizes)})))))"
     limits = (f"floor({b} / _new_size) {name}" for b, name in zip(BOX_COLUMNS, _SPLIT_COLUMNS[1:]))
     measured = rows.groupBy(cell).agg(*map(F.expr, totals))
-    return measured.selectExpr("*", f"{size} AS _new_size", *limits)
+    # Large shapes make cells coarse through their copies, or through the extent that they span.
+    suspect = f"""_cells >= {_LEVEL_RATIO**2} AND (_new_size >= {_LEVEL_RATIO} * {for_load}
+        OR 2 * _longest >= {_LONGER_SIDE}) AS _has_large_shapes"""
+    return measured.selectExpr("*", f"{size} AS _new_size", *limits, suspect)
 
 
 def _clipped(placed: DataFrame) -> DataFrame:
