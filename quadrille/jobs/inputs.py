@@ -9,17 +9,24 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.crs import require_same_system
 from quadrille.functions.geometry import from_wkb
 from quadrille.functions.projection import is_projectable
 from quadrille.plans.stages import fresh_path, materialize, use_all_cores
 from quadrille.sources import csv, geotiff
-from quadrille.sources.files import locate, qualified, read_files
+from quadrille.sources.files import list_files, locate, qualified, read_files
 from quadrille.sources.shapefile import Shapefiles
+from quadrille.sources.shapefile_sets import OUTSIDE_WINDOW, Selection
 
 Source = str | Mapping[str, str]
 
 CENSUS_LAYERS = ("edges", "arealm", "areawater", "pointlm")
 MAP_LAYERS = ("building", "area", "road", "poi")
+CSV_FIELDS = {
+    "trips": ("trip_id", "lon", "lat"),
+    "site_points": ("point_id", "x", "y"),
+    "site_boxes": ("box_id", "x1", "y1", "x2", "y2"),
+}
 
 _FEATURE = "fclass string, fullname string, geom binary"
 SCHEMAS = {
@@ -31,11 +38,12 @@ SCHEMAS = {
     "site_boxes": "box_id bigint, x1 string, y1 string, x2 string, y2 string",
     "csv_lines": "line_id bigint, layer string, line_text string",
     "shape_files": "base_path string, layer string, modified_at timestamp,"
-    " shp binary, dbf binary, cpg string",
+    " shp binary, dbf binary, prj string, cpg string",
     "raster_files": "file_path string, modified_at timestamp, file_bytes binary",
 }
 
 _NAMED_IN_A_WARNING = 20
+_TEXT_FIELDS = ("statefp", "countyfp", "fclass", "fullname")
 
 log = logging.getLogger(__name__)
 
@@ -61,19 +69,32 @@ class Inputs(ABC):
         """``line_id``, ``layer`` and ``line_text`` of the named CSV layers, or of all."""
 
     @abstractmethod
-    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
+    def shapefiles(
+        self, layer: str | None = None, *, in_degrees: bool = False, **reading
+    ) -> Shapefiles:
         """The shapefile sets of one layer, or the whole delivery.
 
+        ``reading`` is what to ``keep`` and the ``selection``, as :class:`Shapefiles` takes them.
         With ``in_degrees``, a folder whose sets declare any other coordinates is refused.
         """
 
     @abstractmethod
-    def raster_files(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``file_bytes`` of the raster folder."""
+    def raster_files(self, with_bytes: bool = False) -> DataFrame:
+        """The raster folder, as :mod:`quadrille.sources.geotiff` takes it, with ``modified_at``.
+
+        Files are read in place where they can be, unless a job needs them ``with_bytes``.
+        """
 
+    def named(self, name: str) -> DataFrame:
+        """Any layer or CSV input by its name, as it is loaded into a view."""
+        parsed = {"points": self.points, "rectangles": self.rectangles, "polygons": self.polygons}
+        if name in CSV_FIELDS:
+            return self.fields(name, *CSV_FIELDS[name])
+        return parsed[name]() if name in parsed else self.layer(name)
+
+    @abstractmethod
     def joinable(self, name: str) -> DataFrame:
-        """A :meth:`layer` for the spatial joins; a ``geometry`` that is stored as WKB stays so."""
-        return self.layer(name)
+        """A :meth:`layer` for the spatial joins: its usual columns, and ``geometry`` as WKB."""
 
     def shapes(self, name: str, id_as: str) -> DataFrame:
         """A layer's ``geometry``, and its id under the name that a join should give it."""
@@ -81,7 +102,8 @@ class Inputs(ABC):
 
     def layers(self, *names: str) -> DataFrame:
         """Several layers in one table, told apart by the column ``layer``."""
-        tagged = (self.layer(name).withColumn("layer", F.lit(name)) for name in names)
+        tagged = [self.layer(name).withColumn("layer", F.lit(name)) for name in names]
+        require_same_system(*tagged)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
     def map_features(self) -> DataFrame:
@@ -146,11 +168,14 @@ class Tables(Inputs):
         lines = self.table("csv_lines")
         return lines.where(F.col("layer").isin(*layers)) if layers else lines
 
-    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
+    def shapefiles(
+        self, layer: str | None = None, *, in_degrees: bool = False, **reading
+    ) -> Shapefiles:
         sets = self.table("shape_files")
-        return Shapefiles.from_table(sets.where(F.col("layer") == layer) if layer else sets)
+        own = sets.where(F.col("layer") == layer) if layer else sets
+        return Shapefiles.from_table(own, **reading)
 
-    def raster_files(self) -> DataFrame:
+    def raster_files(self, with_bytes: bool = False) -> DataFrame:
         return self.table("raster_files")
 
 
@@ -172,12 +197,13 @@ class Files(Inputs):
         return str(self.paths[name])
 
     def layer(self, name: str) -> DataFrame:
-        layer = self.shapefiles(name, in_degrees=name == "city_landmarks").layer()
-        layer = layer.toDF(*(column.lower() for column in layer.columns))
-        stand_ins = {"id": F.xxhash64("base_path", "record_no")}
-        for column in ("statefp", "countyfp", "fclass", "fullname"):
-            stand_ins[column] = F.lit(None).cast("string")
-        return layer.withColumns({k: v for k, v in stand_ins.items() if k not in layer.columns})
+        return _as_usual(self.shapefiles(name, in_degrees=name == "city_landmarks").layer())
+
+    def joinable(self, name: str) -> DataFrame:
+        usual = Selection(fields=("id", *_TEXT_FIELDS))
+        delivery = self.shapefiles(name, in_degrees=name == "city_landmarks", selection=usual)
+        fields = (value.alias(field) for field, value in delivery.field_columns().items())
+        return _as_usual(delivery.shapes("base_path", "record_no", *fields))
 
     def fields(self, name: str, id_column: str, *columns: str) -> DataFrame:
         lines = csv.read_lines(self.spark, self.path(name))
@@ -191,16 +217,17 @@ class Files(Inputs):
         numbered = reduce(DataFrame.union, files).select(F.monotonically_increasing_id(), "*")
         return numbered.toDF("line_id", "layer", "line_text")
 
-    def shapefiles(self, layer: str | None = None, *, in_degrees: bool = False) -> Shapefiles:
+    def shapefiles(self, layer: str | None = None, **reading) -> Shapefiles:
         folder = self.path(layer or "shapefiles")
-        delivery = Shapefiles.from_folder(self.spark, folder, in_degrees=in_degrees)
-        _warn_of("broken shapefile sets", delivery.skipped())
+        delivery = Shapefiles.from_folder(self.spark, folder, **reading).audited()
+        broken = delivery.skipped().where(F.col("status") != OUTSIDE_WINDOW)
+        _warn_of("broken shapefile sets", broken.select("base_path", "status"))
         return delivery
 
-    def raster_files(self) -> DataFrame:
-        files = read_files(self.spark, self.path("rasters"))
-        _warn_of("unsupported TIFF files", geotiff.unsupported(files).select("file_path"))
-        return files
+    def raster_files(self, with_bytes: bool = False) -> DataFrame:
+        listed = materialize(list_files(self.spark, self.path("rasters")))
+        _warn_of("unsupported TIFF files", geotiff.unsupported(listed).select("file_path"))
+        return read_files(self.spark, self.path("rasters")) if with_bytes else listed
 
 
 def usable_pickups(trips: DataFrame) -> DataFrame:
@@ -223,6 +250,14 @@ def _renamed(table: DataFrame) -> DataFrame:
     return table.toDF("id", *table.columns[1:-1], "geometry")
 
 
+def _as_usual(records: DataFrame) -> DataFrame:
+    """Shapefile records with names in lower case, and stand-ins for the fields that they lack."""
+    layer = records.toDF(*(column.lower() for column in records.columns))
+    stand_ins = {"id": F.xxhash64("base_path", "record_no")}
+    stand_ins |= dict.fromkeys(_TEXT_FIELDS, F.lit(None).cast("string"))
+    return layer.withColumns({k: v for k, v in stand_ins.items() if k not in layer.columns})
+
+
 def _decoded(layer: DataFrame) -> DataFrame:
     return layer.withColumn("geometry", from_wkb("geometry"))
 

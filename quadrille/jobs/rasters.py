@@ -44,7 +44,7 @@ def raster_catalog(spark: SparkSession, source: Source) -> DataFrame:
 def raster_sql_metadata(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each raster, before and after adding a band, with the SQL functions alone."""
     register_functions(spark)
-    _files(spark, source).createOrReplaceTempView("raster_folder")
+    _files(spark, source, with_bytes=True).createOrReplaceTempView("raster_folder")
     return spark.sql(_DESCRIBE_RASTERS)
 
 
@@ -70,7 +70,7 @@ def raster_stack_bands(spark: SparkSession, source: Source, output: str | None =
     Scenes whose two rasters differ in size are left out and reported as CSV in ``output``.
     """
     image, height = (
-        _files(spark, source, name).selectExpr(
+        _files(spark, source, name, with_bytes=True).selectExpr(
             "regexp_replace(file_path, '/[^/]*$', '') AS scene", "file_bytes"
         )
         for name in (IMAGE, HEIGHT)
@@ -96,6 +96,8 @@ def raster_zonal_stats(spark: SparkSession, source: Source) -> DataFrame:
     return summary.toDF("polygon_id", "cell_count", "min_height", "max_height", "mean_height")
 
 
-def _files(spark: SparkSession, source: Source, name: str | None = None) -> DataFrame:
-    files = Inputs.of(spark, source).raster_files().drop("modified_at")
+def _files(
+    spark: SparkSession, source: Source, name: str | None = None, with_bytes: bool = False
+) -> DataFrame:
+    files = Inputs.of(spark, source).raster_files(with_bytes).drop("modified_at", "byte_count")
     return files.where(F.col("file_path").endswith(f"/{name}")) if name else files

@@ -1,12 +1,15 @@
 """Reads the first image of a classic GeoTIFF file: strips or tiles, plain or Deflate."""
 
-import math
 import struct
 import zlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched
+from operator import index
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Tag numbers, field types and geo keys of the TIFF 6.0 and GeoTIFF 1.1 specifications.
 _WIDTH, _HEIGHT, _BITS, _COMPRESSION = 256, 257, 258, 259
@@ -21,7 +24,7 @@ _PIXEL_IS_POINT, _USER_DEFINED = 2, 32767
 _FIELD_TYPES = dict(enumerate("u1 u1 u2 u4 2u4 i1 u1 i2 i4 2i4 f4 f8".split(), start=1))
 _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 _BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
-_DECOMPRESSORS = {1: bytes, 8: zlib.decompress, 32946: zlib.decompress}
+_UNCOMPRESSED, _DEFLATE = 1, (8, 32946)
 _FAULTS = (ValueError, TypeError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 _Tags = dict[int, list]
@@ -32,107 +35,128 @@ class UnusableFile(Exception):
 
 
 class Raster(NamedTuple):
-    """A decoded file. ``cells`` is indexed by band, row and column."""
+    """A file's ``cells``, indexed by band, row and column, from the column and row ``origin``."""
 
     placement: dict[str, float]
     srid: int
     nodata: float | None
+    size: tuple[int, int]
+    origin: tuple[int, int]
     cells: np.ndarray
 
 
 def read(data: bytes | None) -> Raster:
-    """Decode a file, or give the reason of :func:`read_size`, 'damaged' or 'no_georeference'."""
-    order, tags = _open(data)
+    """Decode a whole file from its content."""
+    return Image(pa.BufferReader(data or b"")).read()
+
+
+class Image:
+    """A file whose tags have been read, unless it is 'empty', 'not_tiff' or 'unsupported'.
+
+    Its strips or tiles, here called blocks, are stored row by row, for one plane after another.
+    """
+
+    def __init__(self, file: pa.NativeFile):
+        if not file.size():
+            raise UnusableFile("empty")
+        self.file, self.order = file, _BYTE_ORDERS.get(file.read_at(4, 0))
+        if self.order is None:
+            raise UnusableFile("not_tiff")
+        with _reporting_damage():
+            self.tags = tags = dict(self._read_tags())
+            self.is_plain = _value(tags, _COMPRESSION, _UNCOMPRESSED) == _UNCOMPRESSED
+            if (
+                not (self.is_plain or _value(tags, _COMPRESSION) in _DEFLATE)
+                or _value(tags, _PREDICTOR, _PLAIN_VALUES) not in (_PLAIN_VALUES, _DIFFERENCES)
+                or _value(tags, _SAMPLE_FORMAT, 1) not in _SAMPLE_KINDS
+                or _value(tags, _BITS, 8) % 8
+            ):
+                raise UnusableFile("unsupported")
+            self.size = width, height = _value(tags, _WIDTH), _value(tags, _HEIGHT)
+            self.bands, self.is_tiled = _value(tags, _SAMPLES, 1), _TILE_WIDTH in tags
+            rows = _value(tags, _TILE_HEIGHT if self.is_tiled else _ROWS_PER_STRIP, height)
+            self.block_size = _value(tags, _TILE_WIDTH, width), rows
+            if min(map(index, (*self.size, *self.block_size, self.bands))) < 1:
+                raise ValueError("impossible dimensions")
+
+    def read(self, window: Sequence[int] | None = None) -> Raster:
+        """Decode the cells within left, top, right and bottom, fetching only their blocks.
+
+        The file may turn out to be 'damaged' there, or to have 'no_georeference'.
+        """
+        tags, window = self.tags, window or (0, 0, *self.size)
+        with _reporting_damage():
+            cells = self._read_cells(*window)
+        keys = {entry[0]: entry[-1] for entry in batched(tags.get(_GEO_KEYS, [])[4:], 4)}
+        srid = keys.get(_PROJECTED_KEY) or keys.get(_GEOGRAPHIC_KEY, 0)
+        srid = int(srid) if 0 < srid < _USER_DEFINED else 0
+        placement = _placement(tags, centred=keys.get(_RASTER_TYPE_KEY) == _PIXEL_IS_POINT)
+        return Raster(placement, srid, _nodata(tags), self.size, tuple(window[:2]), cells)
+
+    def _fetch(self, at: int, size: int) -> bytes:
+        if not 0 <= at <= at + size <= self.file.size():
+            raise ValueError("the file is cut short")
+        return self.file.read_at(index(size), index(at))
+
+    def _read_tags(self) -> Iterator[tuple[int, list]]:
+        (directory,) = struct.unpack(f"{self.order}I", self._fetch(4, 4))
+        (entries,) = struct.unpack(f"{self.order}H", self._fetch(directory, 2))
+        listed = self._fetch(directory + 2, 12 * entries)
+        for tag, field_type, count, data in struct.iter_unpack(f"{self.order}HHI4s", listed):
+            if field_type in _FIELD_TYPES:
+                dtype = np.dtype(self.order + _FIELD_TYPES[field_type])
+                if (size := count * dtype.itemsize) > len(data):
+                    data = self._fetch(*struct.unpack(f"{self.order}I", data), size)
+                yield tag, np.frombuffer(data, dtype, count).ravel().tolist()
+
+    def _read_cells(self, left: int, top: int, right: int, bottom: int) -> np.ndarray:
+        across, down = self.block_size
+        columns, rows = (-(-side // step) for side, step in zip(self.size, self.block_size))
+        planes = self.bands if _value(self.tags, _PLANAR, 1) == _SEPARATE_PLANES else 1
+        listed = (_TILE_OFFSETS, _TILE_BYTES) if self.is_tiled else (_STRIP_OFFSETS, _STRIP_BYTES)
+        spans = list(zip(*(self.tags[tag] for tag in listed), strict=True))
+        if len(spans) < planes * rows * columns:
+            raise ValueError("blocks are missing")
+
+        def row_of_blocks(plane: int, row: int) -> list[np.ndarray]:
+            lines = range(max(top - row * down, 0), min(bottom - row * down, down))
+            first = (plane * rows + row) * columns
+            own = spans[first + left // across : first + (right - 1) // across + 1]
+            return [self._read_block(*span, lines, self.bands // planes) for span in own]
+
+        reached = range(top // down, (bottom - 1) // down + 1)
+        blocks = [[row_of_blocks(plane, row) for row in reached] for plane in range(planes)]
+        return np.block(blocks)[:, :, left % across :][:, :, : right - left]
+
+    def _read_block(self, at: int, size: int, lines: range, bands: int) -> np.ndarray:
+        """Some lines of a block that is stored by row, column and band, indexed by band first."""
+        (bits,), width = set(self.tags[_BITS]), self.block_size[0]
+        cell_type = f"{_SAMPLE_KINDS[_value(self.tags, _SAMPLE_FORMAT, 1)]}{bits // 8}"
+        start, stop = (line * width * bands * bits // 8 for line in (lines.start, lines.stop))
+        if self.is_plain and stop <= size <= self.file.size() - at:
+            raw = self._fetch(at + start, stop - start)
+        else:
+            raw = zlib.decompress(self._fetch(at, size))[start:stop]
+        block = np.frombuffer(raw, self.order + cell_type).astype(cell_type)
+        block = block.reshape(len(lines), width, bands)
+        if _value(self.tags, _PREDICTOR) == _DIFFERENCES:
+            words = block.view(f"u{block.itemsize}")
+            block = words.cumsum(axis=1, dtype=words.dtype).view(cell_type)
+        return block.transpose(2, 0, 1)
+
+
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
     try:
-        cells = _read_cells(data, order, tags)
+        yield
     except _FAULTS as error:
         raise UnusableFile("damaged") from error
-    keys = {entry[0]: entry[-1] for entry in batched(tags.get(_GEO_KEYS, [])[4:], 4)}
-    srid = keys.get(_PROJECTED_KEY) or keys.get(_GEOGRAPHIC_KEY, 0)
-    placement = _placement(tags, centred=keys.get(_RASTER_TYPE_KEY) == _PIXEL_IS_POINT)
-    return Raster(placement, int(srid) if 0 < srid < _USER_DEFINED else 0, _nodata(tags), cells)
-
-
-def read_size(data: bytes | None) -> tuple[int, int]:
-    """Width and height from the tags, unless the file is 'empty', 'not_tiff' or 'unsupported'."""
-    _, tags = _open(data)
-    return _value(tags, _WIDTH), _value(tags, _HEIGHT)
-
-
-def _open(data: bytes | None) -> tuple[str, _Tags]:
-    if not data:
-        raise UnusableFile("empty")
-    if (order := _BYTE_ORDERS.get(data[:4])) is None:
-        raise UnusableFile("not_tiff")
-    try:
-        tags = _read_tags(data, order)
-    except _FAULTS as error:
-        raise UnusableFile("damaged") from error
-    if (
-        _value(tags, _COMPRESSION, 1) not in _DECOMPRESSORS
-        or _value(tags, _PREDICTOR, _PLAIN_VALUES) not in (_PLAIN_VALUES, _DIFFERENCES)
-        or _value(tags, _SAMPLE_FORMAT, 1) not in _SAMPLE_KINDS
-        or _value(tags, _BITS, 8) % 8
-    ):
-        raise UnusableFile("unsupported")
-    return order, tags
-
-
-def _read_tags(data: bytes, order: str) -> _Tags:
-    (directory,) = struct.unpack_from(f"{order}I", data, 4)
-    (entries,) = struct.unpack_from(f"{order}H", data, directory)
-    tags = {}
-    for at in range(directory + 2, directory + 2 + 12 * entries, 12):
-        tag, field_type, count, offset = struct.unpack_from(f"{order}HHII", data, at)
-        if field_type in _FIELD_TYPES:
-            dtype = np.dtype(order + _FIELD_TYPES[field_type])
-            start = at + 8 if count * dtype.itemsize <= 4 else offset
-            tags[tag] = np.frombuffer(data, dtype, count, start).ravel().tolist()
-    return tags
 
 
 def _value(tags: _Tags, tag: int, default: int | None = None) -> int:
     return (tags.get(tag) or [default])[0]
 
 
-def _read_cells(data: bytes, order: str, tags: _Tags) -> np.ndarray:
-    """Put the strips or tiles together. They are stored row by row, for one plane after another."""
-    width, height, bands = _value(tags, _WIDTH), _value(tags, _HEIGHT), _value(tags, _SAMPLES, 1)
-    if _TILE_WIDTH in tags:
-        block_width, block_height = _value(tags, _TILE_WIDTH), _value(tags, _TILE_HEIGHT)
-        offsets, sizes = tags[_TILE_OFFSETS], tags[_TILE_BYTES]
-    else:
-        block_width, block_height = width, _value(tags, _ROWS_PER_STRIP, height)
-        offsets, sizes = tags[_STRIP_OFFSETS], tags[_STRIP_BYTES]
-    if min(width, height, bands, block_width, block_height) < 1:
-        raise ValueError("impossible dimensions")
-    planes = bands if _value(tags, _PLANAR, 1) == _SEPARATE_PLANES else 1
-    tops, lefts = range(0, height, block_height), range(0, width, block_width)
-    if len(offsets) < planes * len(tops) * len(lefts):
-        raise ValueError("blocks are missing")
-    spans = zip(offsets, sizes, strict=True)
-
-    def next_block(top: int) -> np.ndarray:
-        at, size = next(spans)
-        shape = min(block_height, height - top), block_width, bands // planes
-        return _decode_block(*struct.unpack_from(f"{size}s", data, at), shape, order, tags)
-
-    blocks = [[[next_block(top) for _ in lefts] for top in tops] for _ in range(planes)]
-    return np.block(blocks)[:, :, :width]
-
-
-def _decode_block(stored: bytes, shape: tuple[int, ...], order: str, tags: _Tags) -> np.ndarray:
-    """A block that is stored by row, column and band, indexed by band, row and column."""
-    (bits,) = set(tags[_BITS])
-    cell_type = f"{_SAMPLE_KINDS[_value(tags, _SAMPLE_FORMAT, 1)]}{bits // 8}"
-    raw = _DECOMPRESSORS[_value(tags, _COMPRESSION, 1)](stored)
-    block = np.frombuffer(raw, order + cell_type, math.prod(shape)).astype(cell_type).reshape(shape)
-    if _value(tags, _PREDICTOR) == _DIFFERENCES:
-        words = block.view(f"u{block.itemsize}")
-        block = words.cumsum(axis=1, dtype=words.dtype).view(cell_type)
-    return block.transpose(2, 0, 1)
-
-
 def _placement(tags: _Tags, centred: bool) -> dict[str, float]:
     if len(tags.get(_MATRIX, ())) == 16:
         scale_x, skew_x, _, x, skew_y, scale_y, _, y = tags[_MATRIX][:8]

@@ -1,15 +1,17 @@
 """Operations on tables of raster tiles, which hold their tiles in the column ``raster``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions import projection
-from quadrille.functions.geometry import box
-from quadrille.functions.projection import DEGREES, WEB_MERCATOR
+from quadrille.functions.crs import DEGREES, WEB_MERCATOR, with_srid
+from quadrille.functions.geometry import box, polygon, position, ring_around
 from quadrille.functions.raster import TILE_WINDOW, add_band, grid_position, world_position
 from quadrille.operators.point_join import points_in_boxes, points_in_polygons
+from quadrille.operators.spatial_join import relation_join
 from quadrille.plans.stages import materialize
 
 _HAS_KNOWN_SYSTEM = f"raster.srid IN ({DEGREES}, {WEB_MERCATOR})"
@@ -72,6 +74,30 @@ def size_conflicts(tiles: DataFrame, source: DataFrame, on: str) -> DataFrame:
     return sizes(tiles, "size").join(sizes(source, "source_size"), on).where("size != source_size")
 
 
+def footprints(headers: DataFrame, srid: int) -> DataFrame:
+    """The rasters in one system as a layer, each as the parallelogram of its outer corners."""
+    own, raster = headers.where(F.col("raster.srid") == srid), F.col("raster")
+    corners = ring_around(F.lit(0), F.lit(0), raster.width, raster.height)
+    ring = F.array([position(*world_position(raster, *corner)) for corner in corners])
+    outlined = own.withColumns({"srid": raster.srid, "geometry": polygon(F.array(ring))})
+    return with_srid(outlined.drop("raster"), srid)
+
+
+def rasters_over(layer: DataFrame, headers: DataFrame) -> DataFrame:
+    """Pair a layer in degrees with the rasters whose footprints share a position with its shapes.
+
+    Each raster, given as one row, is met in its own system: degrees or Web Mercator. Others are
+    left out. ``is_covered`` says that no part of the shape is outside the footprint. Both inputs
+    are read once per system.
+    """
+    pairs = (
+        relation_join(projection.reproject(layer, DEGREES, srid), footprints(headers, srid))
+        for srid in (DEGREES, WEB_MERCATOR)
+    )
+    is_covered = "relation IN ('within', 'equals') AS is_covered"
+    return reduce(DataFrame.union, pairs).selectExpr("* EXCEPT (relation)", is_covered)
+
+
 def values_at_points(points: DataFrame, tiles: DataFrame) -> DataFrame:
     """Look up points, given in degrees, in every raster in degrees or Web Mercator.
 
@@ -96,7 +122,7 @@ def values_at_points(points: DataFrame, tiles: DataFrame) -> DataFrame:
             .withColumns({name: F.col(name).cast("int") for name in ("col_no", "row_no")})
         )
 
-    return points_in_boxes(points, located, then=look_up)
+    return points_in_boxes(with_srid(points, DEGREES, "x"), located, then=look_up)
 
 
 def cell_centres(tiles: DataFrame, band_no: int = 1) -> DataFrame:
@@ -110,7 +136,7 @@ def cell_centres(tiles: DataFrame, band_no: int = 1) -> DataFrame:
     column = F.expr("raster.col_off + offset % raster.tile_width + 0.5D")
     row = F.expr("raster.row_off + offset DIV raster.tile_width + 0.5D")
     x, y = _in_degrees(*world_position("raster", column, row))
-    return cells.select(x.alias("x"), y.alias("y"), "value")
+    return with_srid(cells.select(x.alias("x"), y.alias("y"), "value"), DEGREES)
 
 
 def zonal_statistics(polygons: DataFrame, tiles: DataFrame, band_no: int = 1) -> DataFrame:

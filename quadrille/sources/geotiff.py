@@ -1,11 +1,14 @@
-"""GeoTIFF files as a table of raster tiles.
+"""GeoTIFF files as a table of raster tiles. A bad file never fails the job.
 
-The input is a table or stream with each file's content in ``file_bytes``, such as
-:func:`quadrille.sources.files.read_files` gives for a folder. A bad file never fails the job.
+The input is a table or stream with each file's content in ``file_bytes``, or else a table of files
+that are read in place by their ``file_path``, such as :func:`quadrille.sources.files.list_files`
+gives for a folder. A large file that is read in place is cut into *sections*, and each task fetches
+only the strips or tiles of its own. All sections are checked before any of them gives a tile.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from itertools import batched
 
 import numpy as np
@@ -18,32 +21,38 @@ from pyspark.sql.pandas.types import to_arrow_type
 from quadrille.functions.raster import BAND, RASTER, TILE_WINDOW, add_band
 from quadrille.kernels import tiff
 from quadrille.kernels.ragged import offsets_of
+from quadrille.plans.limits import Limits
 from quadrille.plans.stages import use_all_cores
-from quadrille.sources.files import decode_each
+from quadrille.sources.files import deal_out, decode_each, open_file
 
 TILE_SIZE = 64
 _CELLS_PER_BATCH = 1 << 20
 _PAIR = ("file_bytes", "source_bytes")
+_NO_CELLS = (0, 0, 0, 0)
 
 _Windows = Sequence[tuple[int, int, int, int]]
+_Tiling = Callable[[int], tuple[int, int]]
+"""The width and height of the tiles for a raster of a given width."""
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by its ``byte_count`` and a ``status``.
+    """Give each file its ``byte_count`` and a ``status``, in place of ``file_bytes``.
 
     The status is 'ok', 'empty', 'not_tiff', 'damaged', 'no_georeference', or 'unsupported' for a
     compression or a kind of cell that is not read here.
     """
-    findings = {
-        "byte_count": F.expr("coalesce(octet_length(file_bytes), 0L)"),
-        "status": _status(tiff.read),
-    }
-    return use_all_cores(files).withColumns(findings).drop("file_bytes")
+    if _holds_bytes(files):
+        size = F.expr("coalesce(octet_length(file_bytes), 0L)")
+        findings = {"byte_count": size, "status": _status(files)}
+        return use_all_cores(files).withColumns(findings).drop("file_bytes")
+    sections = _sections(files, lambda width: (1, 1))
+    worst = F.expr("max_by(status, status = 'damaged') AS status")
+    return sections.withColumn("status", _status(sections)).groupBy(files.columns).agg(worst)
 
 
 def unsupported(files: DataFrame) -> DataFrame:
     """The files that may well be sound but that the readers here drop. Only their tags are read."""
-    return files.where(_status(tiff.read_size) == "unsupported").drop("file_bytes")
+    return files.where(_status(files, with_cells=False) == "unsupported").drop("file_bytes")
 
 
 def read_tiles(
@@ -53,21 +62,17 @@ def read_tiles(
 
     Tiles are cut from the upper-left corner, so those at the right and bottom may be smaller.
     """
-    return _read(files, lambda *size: _cut(*size, tile_width, tile_height))
+    return _read(files, lambda width: (tile_width, tile_height))
 
 
 def read_strips(files: DataFrame, cells: int = TILE_SIZE**2) -> DataFrame:
     """Like :func:`read_tiles`, but each tile is as many whole rows as fit in ``cells``, or one."""
-
-    def cut(bands: int, height: int, width: int) -> Iterable[_Windows]:
-        return _cut(bands, height, width, width, max(1, cells // width))
-
-    return _read(files, cut)
+    return _read(files, _strips_of(cells))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Like :func:`read_tiles`, but with a single tile without cells for each usable file."""
-    return _read(files, lambda *size: [[(0, 0, 0, 0)]])
+    return _read(files, lambda width: (1, 1), with_cells=False)
 
 
 def read_stacked(pairs: DataFrame, band_no: int = 1, cells: int = TILE_SIZE**2) -> DataFrame:
@@ -81,8 +86,7 @@ def read_stacked(pairs: DataFrame, band_no: int = 1, cells: int = TILE_SIZE**2)
             if _are_equal_in_size(pair):
                 raster, source = (tiff.read(pair[name]) for name in _PAIR)
                 source = source._replace(cells=source.cells[[band_no - 1]])
-                bands, height, width = raster.cells.shape
-                for windows in _cut(bands + 1, height, width, width, max(1, cells // width)):
+                for windows in _cut(raster, _strips_of(cells)):
                     yield [_tiles(raster, windows), _tiles(source, windows)]
 
     columns = f"raster {RASTER.simpleString()}, _source {RASTER.simpleString()}"
@@ -110,7 +114,7 @@ def decode_whole(contents: pa.Array) -> pa.Array:
 
 def decode_header(contents: pa.Array) -> pa.Array:
     """Like :func:`decode_whole`, but the tile has no cells, so a batch of them stays small."""
-    return _one_tile_each(contents, lambda *size: (0, 0, 0, 0))
+    return _one_tile_each(contents, lambda *size: _NO_CELLS)
 
 
 def _one_tile_each(contents: pa.Array, window: Callable[..., tuple[int, ...]]) -> pa.Array:
@@ -126,46 +130,106 @@ def _one_tile_each(contents: pa.Array, window: Callable[..., tuple[int, ...]]) -
 
 
 def _are_equal_in_size(pair: dict) -> bool:
-    return len({tiff.read_size(pair[name]) for name in _PAIR}) == 1
+    return len({tiff.Image(open_file(pair[name] or b"")).size for name in _PAIR}) == 1
+
+
+def _holds_bytes(files: DataFrame) -> bool:
+    return "file_bytes" in files.columns
+
+
+@contextmanager
+def _image(file: dict) -> Iterator[tiff.Image]:
+    source = (file["file_bytes"] or b"") if "file_bytes" in file else file["file_path"]
+    with open_file(source) as opened:
+        yield tiff.Image(opened)
+
 
+def _strips_of(cells: int) -> _Tiling:
+    return lambda width: (width, max(1, cells // width))
 
-def _cut(bands: int, height: int, width: int, across: int, down: int) -> Iterable[_Windows]:
-    """A raster's tile windows, in batches of a bounded number of cells."""
-    windows = (
-        (left, top, min(across, width - left), min(down, height - top))
-        for top in range(0, height, down)
-        for left in range(0, width, across)
-    )
+
+def _windows(origin: Sequence[int], size: Sequence[int], across: int, down: int) -> Iterator[tuple]:
+    """The left, top, width and height of the pieces into which a rectangle of cells is cut."""
+    for top in range(0, size[1], down):
+        for left in range(0, size[0], across):
+            extent = min(across, size[0] - left), min(down, size[1] - top)
+            yield origin[0] + left, origin[1] + top, *extent
+
+
+def _cut(raster: tiff.Raster, tiling: _Tiling) -> Iterable[_Windows]:
+    """The tile windows of the decoded cells, in batches of a bounded number of cells."""
+    (bands, height, width), (across, down) = raster.cells.shape, tiling(raster.size[0])
+    windows = _windows(raster.origin, (width, height), across, down)
     return batched(windows, max(1, _CELLS_PER_BATCH // (bands * across * down)))
 
 
-def _read(files: DataFrame, cut: Callable[[int, int, int], Iterable[_Windows]]) -> DataFrame:
+def _read(files: DataFrame, tiling: _Tiling, with_cells: bool = True) -> DataFrame:
     def decode(file: dict) -> Iterator[list[pa.Array]]:
-        with suppress(tiff.UnusableFile):
-            raster = tiff.read(file["file_bytes"])
-            for windows in cut(*raster.cells.shape):
+        with suppress(tiff.UnusableFile), _image(file) as image:
+            raster = image.read(file.get("_section"))
+            for windows in _cut(raster, tiling) if with_cells else [[_NO_CELLS]]:
                 yield [_tiles(raster, windows)]
 
-    carried = [name for name in files.columns if name != "file_bytes"]
-    return decode_each(use_all_cores(files), decode, carried, f"raster {RASTER.simpleString()}")
-
-
-def _status(read: Callable[[bytes | None], object]) -> Column:
-    def status(content: bytes | None) -> str:
+    if _holds_bytes(files):
+        work = use_all_cores(files)
+    else:
+        work = _sections(files, tiling)
+        faulty = work.where("_section IS NOT NULL").where(_status(work) != "ok")
+        if not with_cells:
+            work = work.where("_section IS NULL OR _section[0] + _section[1] = 0")
+        sound = work.join(faulty.select("file_path"), "file_path", "anti")
+        work = deal_out(sound, "file_path", "_section")
+    carried = files.drop("file_bytes").columns
+    return decode_each(work, decode, carried, f"raster {RASTER.simpleString()}")
+
+
+def _sections(files: DataFrame, tiling: _Tiling) -> DataFrame:
+    """A row for each ``_section`` of a file: left, top, right and bottom, or null for the whole."""
+    cells = Limits.of(files.sparkSession).raster_cells
+
+    def cut(file: dict) -> Iterator[list[pa.Array]]:
+        found = []
+        with suppress(tiff.UnusableFile), _image(file) as image:
+            steps = _section_size(image, tiling, cells // image.bands)
+            if any(step < side for step, side in zip(steps, image.size)):
+                # Only a file that really has its last cell is believed to be that large.
+                image.read([side - 1 for side in image.size] + list(image.size))
+                windows = _windows((0, 0), image.size, *steps)
+                found = [[x, y, x + width, y + height] for x, y, width, height in windows]
+        yield [pa.array(found or [None], pa.list_(pa.int64()))]
+
+    sections = decode_each(files, cut, files.columns, "_section array<long>")
+    return deal_out(sections, "file_path", "_section")
+
+
+def _section_size(image: tiff.Image, tiling: _Tiling, cells: int) -> tuple[int, int]:
+    """Whole tiles that make about so many ``cells``, but no less than a compressed block."""
+    (across, down), (block_width, block_height) = tiling(image.size[0]), image.block_size
+    width = across * math.ceil(min(max(block_width, math.isqrt(cells)), image.size[0]) / across)
+    height = max(cells // width, 1 if image.is_plain else block_height)
+    return width, down * math.ceil(height / down)
+
+
+def _status(files: DataFrame, with_cells: bool = True) -> Column:
+    def status(file: dict) -> str:
         try:
-            read(content)
+            with _image(file) as image:
+                if with_cells:
+                    image.read(file.get("_section"))
         except tiff.UnusableFile as reason:
             return str(reason)
         return "ok"
 
-    def statuses(contents: pa.Array) -> pa.Array:
-        return pa.array([status(content.as_py()) for content in contents], pa.string())
+    def statuses(batch: pa.Array) -> pa.Array:
+        return pa.array([status(file.as_py()) for file in batch], pa.string())
 
-    return F.arrow_udf(statuses, T.StringType())("file_bytes")
+    needed = {"file_bytes"} if _holds_bytes(files) else {"file_path", "_section"}
+    file = F.struct(*(name for name in files.columns if name in needed))
+    return F.arrow_udf(statuses, T.StringType())(file)
 
 
 def _tiles(raster: tiff.Raster, windows: _Windows) -> pa.Array:
-    bands, height, width = raster.cells.shape
+    bands, (width, height) = len(raster.cells), raster.size
     shared = {**raster.placement, "width": width, "height": height, "srid": raster.srid}
     fields = {name: [value] * len(windows) for name, value in shared.items()}
     fields |= zip(TILE_WINDOW, zip(*windows))
@@ -176,7 +240,8 @@ def _tiles(raster: tiff.Raster, windows: _Windows) -> pa.Array:
 
 def _bands(raster: tiff.Raster, windows: _Windows) -> pa.Array:
     """All bands of the first window, then all of the second, and so on."""
-    pieces = [raster.cells[:, top : top + h, left : left + w] for left, top, w, h in windows]
+    x, y = raster.origin
+    pieces = [raster.cells[:, top - y :, left - x :][:, :h, :w] for left, top, w, h in windows]
     values = np.concatenate([piece.ravel() for piece in pieces])
     missing = np.isnan(values)
     if raster.nodata is not None:

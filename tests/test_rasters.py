@@ -3,8 +3,10 @@
 import random
 import struct
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -13,6 +15,7 @@ from quadrille.jobs.inputs import Files
 from quadrille.kernels import tiff
 from quadrille.operators import rasters
 from quadrille.sources import geotiff
+from quadrille.sources.files import list_files, read_files
 from tests.support import brute_force
 from tests.support.rasters import tiff_file
 from tests.support.results import assert_same, rows
@@ -119,3 +122,40 @@ def test_lookups_follow_skew_and_projection(spark, any_limits):
     zones = [rectangle(9.9999, 49.9999, 10.0001, 50.0001), rectangle(-9, -9, 9, 9), None]
     summary = rasters.zonal_statistics(layer_of(spark, zones), tiles)
     assert_same(summary, [(0, 1, 17, 17, 17), (1, 35, 0, 34, 17)])
+
+
+LARGE = np.random.default_rng(0).integers(0, 1000, (2, 90, 70), "uint16")
+LAYOUTS = {
+    "strips": {"strip_rows": 7, "deflate": True, "predictor": True},
+    "one strip": {"strip_rows": 90, "order": ">"},
+    "tiles": {"tile": (16, 16), "deflate": True, "planar": True},
+    "plain tiles": {"tile": (32, 16)},
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_window_fetches_only_its_own_blocks(layout):
+    content = tiff_file(LARGE, **LAYOUTS[layout])
+    file = Mock(wraps=pa.BufferReader(content))
+    assert np.array_equal(tiff.Image(file).read((20, 45, 69, 50)).cells, LARGE[:, 45:50, 20:69])
+    assert sum(call.args[0] for call in file.read_at.call_args_list) < 0.4 * len(content)
+
+
+def test_a_large_file_is_decoded_by_several_tasks_into_equal_tiles(spark, tmp_path, set_limits):
+    set_limits(raster_cells=1500)
+    contents = {name: tiff_file(LARGE, **layout) for name, layout in LAYOUTS.items()}
+    contents["damaged"] = contents["strips"][:300] + bytes(30) + contents["strips"][330:]
+    contents |= {"small": tiff_file(CELLS), "unplaced": tiff_file(LARGE, placement=None)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    in_place = list_files(spark, str(tmp_path)).drop("modified_at")
+    whole = read_files(spark, str(tmp_path)).drop("modified_at")
+    assert_same(geotiff.inventory(in_place), statuses := rows(geotiff.inventory(whole)))
+    assert sorted(row[2] for row in statuses) == ["damaged", "no_georeference", *["ok"] * 5]
+    for read in (geotiff.read_headers, lambda files: geotiff.read_strips(files, 300)):
+        assert_same(read(in_place.drop("byte_count")), read(whole))
+    tiles = geotiff.read_tiles(in_place.drop("byte_count"), 10, 12)
+    found = rows(tiles.selectExpr("*", "spark_partition_id()"))
+    assert_same([row[:2] for row in found], geotiff.read_tiles(whole, 10, 12))
+    for name in LAYOUTS:
+        assert len({task for path, _, task in found if path.endswith(f"/{name}")}) > 1
