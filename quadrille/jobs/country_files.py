@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.crs import DEGREES, WEB_MERCATOR
 from quadrille.functions.geometry import point, to_wkb, vertex_count, vertices
-from quadrille.functions.projection import to_mercator
+from quadrille.functions.projection import reproject
 from quadrille.jobs.inputs import Inputs, Source, output_path
-from quadrille.operators.balanced_zones import BalancedZones
 from quadrille.operators.extents import Extent
 from quadrille.operators.filters import within_window
-from quadrille.operators.layout import group_by_zone
-from quadrille.operators.point_join import count_points, points_in_polygons
+from quadrille.operators.point_join import count_points
+from quadrille.operators.zone_join import ZonedPoints
 from quadrille.plans.stages import evaluate_once, materialize
 from quadrille.sources import csv
-from quadrille.sources.tables import replace_table
 
 # West, south, east and north of the mainland, in degrees.
 MAINLAND = Extent(-126.790180, 24.863836, -64.630926, 50.0)
@@ -55,8 +54,8 @@ def range_filter(spark: SparkSession, source: Source) -> DataFrame:
 
 def reproject_layer(spark: SparkSession, source: Source) -> DataFrame:
     """Project the polygons from degrees to Web Mercator, one row per vertex."""
-    polygons = Inputs.of(spark, source).polygons()
-    numbered = polygons.select("line_id", F.posexplode(vertices(to_mercator("geometry"))))
+    polygons = reproject(Inputs.of(spark, source).polygons(), DEGREES, WEB_MERCATOR)
+    numbered = polygons.select("line_id", F.posexplode(vertices("geometry")))
     return numbered.selectExpr("line_id", "pos + 1 AS vertex_no", "col.x", "col.y")
 
 
@@ -79,24 +78,18 @@ def _described(shapes: DataFrame) -> DataFrame:
 def balanced_zone_join(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Put the polygons into the balanced zones of the points, and count their points per zone.
 
-    Both layers are written grouped by zone, to ``points`` and ``polygons`` under ``output``.
+    Both layers are stored in the same buckets by zone, as ``points`` and ``polygons`` under
+    ``output``. The counts come from a join of those two tables that shuffles neither.
     """
     inputs, folder = Inputs.of(spark, source), output_path(spark, output, "zoned_layers")
-    points, polygons = materialize(inputs.points()), materialize(inputs.polygons())
-    polygons = polygons.withColumnRenamed("line_id", "polygon_id")
-    zones = BalancedZones.fit(points)
-    zoned = {"points": zones.assign(points), "polygons": zones.align(polygons)}
-    for name, layer in zoned.items():
-        grouped = group_by_zone(layer, "zone_id").drop("zone_size")
-        replace_table(grouped, f"{folder}/{name}", partition_by=["zone_id"])
-
-    piles = zoned["points"].groupBy("zone_id", "x", "y").count()
+    zoned = ZonedPoints.store(materialize(inputs.points()), f"{folder}/points")
+    polygons = inputs.polygons().withColumnRenamed("line_id", "polygon_id")
+    aligned = zoned.align(polygons, f"{folder}/polygons")
     counts = (
-        points_in_polygons(piles, polygons)
-        .select("zone_id", "polygon_id", "count")
-        .union(zoned["polygons"].select("zone_id", "polygon_id", F.lit(0)))
+        zoned.count(aligned)
+        .unionByName(aligned.selectExpr("zone_id", "polygon_id", "0 AS point_count"))
         .groupBy("zone_id", "polygon_id")
-        .agg(F.sum("count").alias("point_count"))
+        .agg(F.sum("point_count").alias("point_count"))
     )
-    per_zone = zones.table.join(counts, "zone_id", "left").fillna(0, "point_count")
+    per_zone = zoned.zones.table.join(counts, "zone_id", "left").fillna(0, "point_count")
     return per_zone.selectExpr("zone_id", "polygon_id", "* EXCEPT (zone_id, polygon_id)")

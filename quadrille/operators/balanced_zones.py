@@ -64,11 +64,14 @@ class BalancedZones:
 
         Borders count, so a point in a shape always shares a zone with it. Nothing is shuffled.
         """
+        return self.reached_by(with_shapes(layer), "geometry.bbox")
+
+    def reached_by(self, rows: DataFrame, bbox: str) -> DataFrame:
+        """Like :meth:`align`, for the boxes in a given column."""
         zones = self.table.agg(F.collect_list(F.struct("*"))).scalar()
-        reached = F.filter("_zones", lambda zone: boxes_meet(zone, "geometry.bbox"))
+        reached = F.filter("_zones", lambda zone: boxes_meet(zone, bbox))
         return (
-            with_shapes(layer)
-            .withColumn("_zones", zones)
+            rows.withColumn("_zones", zones)
             .withColumn("_zones", F.explode(reached))
             .selectExpr("* EXCEPT (_zones)", "_zones.zone_id", "_zones.zone_size")
         )
