@@ -30,9 +30,8 @@ _POINT_VIEWS = {
         WHERE x > {MAINLAND.xmin} AND x < {MAINLAND.xmax}
           AND y > {MAINLAND.ymin} AND y < {MAINLAND.ymax}""",
     "density_pixels": f"""
-        SELECT explode_outer(pixels) AS pixel, shape
-        FROM (SELECT shape, ST_Pixelize(shape, {SQL_MAP_PIXELS}, {SQL_MAP_PIXELS}, {_WINDOW}) pixels
-              FROM density_points)""",
+        SELECT ST_PointPixel(shape, {SQL_MAP_PIXELS}, {SQL_MAP_PIXELS}, {_WINDOW}) AS pixel, shape
+        FROM density_points""",
 }
 _PIXEL_WEIGHTS = "SELECT pixel, count(*) AS weight FROM density_pixels GROUP BY pixel"
 _IMAGE_VIEWS = {

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from quadrille.jobs.inputs import Inputs, Source
 from quadrille.sql import Pairing, register_pairs, spatial_sql
+from quadrille.sql.statements import is_query
+
+_IDS_OF = "SELECT id, geometry FROM {}".format
 
 EXAMPLE_VIEWS = {
     "streets": "edges",
@@ -18,9 +21,9 @@ EXAMPLE_VIEWS = {
     "roads": "road",
 }
 EXAMPLE_PAIRS = {
-    "crossings": Pairing("streets", "crosses", "landmarks"),
-    "waterside": Pairing("water", "dwithin", "spots", distance=1),
-    "frontages": Pairing("buildings", "touches", "roads"),
+    "crossings": Pairing(_IDS_OF("streets"), "crosses", _IDS_OF("landmarks")),
+    "waterside": Pairing(_IDS_OF("water"), "dwithin", _IDS_OF("spots"), distance=1),
+    "frontages": Pairing(_IDS_OF("buildings"), "touches", "SELECT geometry FROM roads"),
 }
 EXAMPLE_STATEMENTS = (
     "SELECT left_id, right_id FROM crossings",
@@ -38,11 +41,14 @@ def custom_spatial_sql(
 ) -> DataFrame:
     """Load layers under the names in ``views``, and report each statement's ``row_count``.
 
-    Each entry of ``pairs`` becomes a further view, which holds the spatial join of two of them.
+    A view is an input, or a query over the views before it. Each entry of ``pairs`` becomes a
+    further view, which holds a spatial join. Whatever such queries filter or leave out is never
+    read into a join.
     """
     inputs = Inputs.of(spark, source)
-    for view, layer in views.items():
-        inputs.layer(layer).createOrReplaceTempView(view)
+    for view, content in views.items():
+        loaded = spatial_sql(spark, content) if is_query(content) else inputs.named(content)
+        loaded.createOrReplaceTempView(view)
     for view, pairing in pairs.items():
         register_pairs(spark, view, pairing)
     sizes = (spatial_sql(spark, text).agg(F.lit(text), F.count("*")) for text in statements)

@@ -6,6 +6,10 @@ reaches the scan of a stored layer, and hand to Python only the pairs that boxes
 
 Spark 4.1 restricts SQL functions: they cannot stand in ``ORDER BY``, nor inside ``explode``, and a
 subquery that is passed to one must read a view, not a CTE.
+
+``ST_Pixelize`` gives an array, for ``LATERAL VIEW explode(ST_Pixelize(..))``. It is also a table
+function, for ``FROM shapes, LATERAL ST_Pixelize(..)``, whose column is named ``pixel``. With plain
+``spark.sql``, its shape and extent must be columns or subqueries.
 """
 
 from typing import NamedTuple
@@ -24,6 +28,7 @@ from quadrille.kernels.shapes import BOUNDS, POINT, POLYGON
 from quadrille.sources.geotiff import decode_header, decode_whole
 from quadrille.sources.images import BASE64_SQL, encode_png
 from quadrille.sql import boxes
+from quadrille.sql.pixelize import PIXEL, pixelize
 
 _SHAPE, _RASTER = geometry.GEOMETRY.simpleString(), raster.RASTER.simpleString()
 
@@ -39,6 +44,7 @@ def register_functions(spark: SparkSession) -> None:
     """Define the ``ST_`` and ``RS_`` functions on a session. Their names work in any case."""
     if spark.catalog.functionExists(next(reversed(SQL_FUNCTIONS))):
         return
+    _register_pixelize(spark)
     for name, (function, result) in ARROW_FUNCTIONS.items():
         spark.udf.register(name, F.arrow_udf(function, result))
     for name, (body, parameters) in SQL_FUNCTIONS.items():
@@ -46,6 +52,19 @@ def register_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({declared}) RETURN {body}")
 
 
+def _register_pixelize(spark: SparkSession) -> None:
+    """Spark lets a table function and a scalar one share a name only if the former comes first."""
+    pixels = F.arrow_udf(pixelize, f"array<{PIXEL}>")
+    spark.udf.register("_ST_Pixels", pixels)
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION
+            ST_Pixelize(shape {_SHAPE}, width int, height int, extent {_SHAPE})
+            RETURNS TABLE(pixel {PIXEL})
+            RETURN SELECT * FROM explode(_ST_Pixels(shape, width, height, extent))"""
+    )
+    spark.udf.register("ST_Pixelize", pixels)
+
+
 def _function(body: str, **parameters: str) -> SqlFunction:
     return SqlFunction(body, parameters)
 
@@ -93,16 +112,13 @@ def _add_band() -> SqlFunction:
     return _function(body, raster=_RASTER, source=_RASTER, band_no="int")
 
 
-def _pixelize() -> SqlFunction:
-    def pixel(px: str, py: str) -> str:
-        return f"named_struct('px', {px}, 'py', {py}, 'width', width, 'height', height)"
-
+def _point_pixel() -> SqlFunction:
+    """The one pixel of a point, in floating point and within the JVM; null if it is off the map."""
     canvas = Canvas(*(f"extent.bbox.{bound}" for bound in BOUNDS), "width", "height")
     corner = "shape.bbox.xmin", "shape.bbox.ymin"
-    numbered = pixel("int(n % width)", "int(n DIV width)")
-    body = f"""IF(shape.kind = {POINT} AND {canvas.shows(*corner)},
-                  array({pixel(*canvas.pixel(*corner))}),
-                  transform({canvas.outline("shape")}, n -> {numbered}))"""
+    px, py = canvas.pixel(*corner)
+    pixel = f"named_struct('px', {px}, 'py', {py}, 'width', width, 'height', height)"
+    body = f"IF(shape.kind = {POINT} AND {canvas.shows(*corner)}, {pixel}, NULL)"
     return _function(body, shape=_SHAPE, width="int", height="int", extent=_SHAPE)
 
 
@@ -134,6 +150,7 @@ def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
 
 ARROW_FUNCTIONS = {
     "ST_GeomFromWKB": (geometry.decode_wkb, geometry.GEOMETRY),
+    "ST_BoxOfWKB": (geometry.measure_wkb, geometry.BOX),
     "ST_AsBinary": (geometry.encode_wkb, T.BinaryType()),
     "ST_Area": (measures.measure_areas, T.DoubleType()),
     "ST_CentroidXY": (measures.find_centroids, geometry.POSITION),
@@ -158,7 +175,7 @@ SQL_FUNCTIONS = {
     "RS_GeoReference": _function(raster.GEOREFERENCE_SQL, raster=_RASTER),
     "RS_NumBands": _function("array_size(raster.bands)", raster=_RASTER),
     "RS_AddBand": _add_band(),
-    "ST_Pixelize": _pixelize(),
+    "ST_PointPixel": _point_pixel(),
     "ST_Colorize": _colorize(),
     "ST_EncodeImage": _function(BASE64_SQL, image="binary"),
 }

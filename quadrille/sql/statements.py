@@ -1,20 +1,25 @@
 """Spatial joins as views, and a guard against statements that would compare all pairs of rows."""
 
-import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject, is_instance_of
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.operators.spatial_join import distance_join, spatial_join, with_prefix
 from quadrille.sql.functions import register_functions
 
-_ALL_PAIRS = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
+_LOOPING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+_MISPLACED_CALL = "UNSUPPORTED_SQL_UDF_USAGE"
+_COMMAND = "org.apache.spark.sql.catalyst.plans.logical.Command"
 
 
 class Pairing(NamedTuple):
-    """Two views with a ``geometry`` and what must hold between them: roads, 'crosses', lakes.
+    """Two layers and what must hold between them: roads, 'crosses', lakes.
 
-    The predicate 'dwithin' means at most ``distance`` apart.
+    Each is the name of a view, or a query, with a ``geometry``. The predicate 'dwithin' means at
+    most ``distance`` apart.
     """
 
     left: str
@@ -23,16 +28,21 @@ class Pairing(NamedTuple):
     distance: float = 0.0
 
 
+def is_query(text: str) -> bool:
+    """Whether a text is a query rather than a single name."""
+    return len(text.split()) > 1
+
+
 def register_pairs(spark: SparkSession, view: str, pairing: Pairing) -> None:
-    """Define ``view`` as the spatial join of two views, for any statement to build on.
+    """Define ``view`` as the spatial join of two layers, for any statement to build on.
 
     It has their columns, other than ``geometry``, under the prefixes ``left_`` and ``right_``,
-    and for 'dwithin' also the ``distance``. Filter and narrow the two views beforehand, because
-    nothing is pushed through the join.
+    and for 'dwithin' also the ``distance``. Nothing is pushed through the join, so give a layer as
+    a query to have its filters and its choice of columns reach the scan.
     """
     left, right = (
-        with_prefix(spark.table(pairing.left), "left_"),
-        with_prefix(spark.table(pairing.right), "right_"),
+        with_prefix(spatial_sql(spark, side) if is_query(side) else spark.table(side), prefix)
+        for side, prefix in ((pairing.left, "left_"), (pairing.right, "right_"))
     )
     if pairing.predicate.lower() == "dwithin":
         pairs = distance_join(left, right, pairing.distance)
@@ -47,29 +57,62 @@ def spatial_sql(
     """Like ``spark.sql``, with the spatial functions defined and all-pairs joins refused.
 
     Spark tests a spatial predicate in a join condition on every pair of rows. Such a statement
-    is refused before any of it runs; let it read a view of :func:`register_pairs` instead.
+    is refused before any of it runs; let it read a view of :func:`register_pairs` instead. A join
+    with a side that can have only one row, such as a window or a total, is accepted.
+
+    A constant shape may be built inside a lateral call, where plain Spark needs it as a subquery.
     """
     register_functions(spark)
-    if not allow_cross_join and _compares_all_pairs(spark, statement):
+    try:
+        if not allow_cross_join:
+            _refuse_all_pairs(spark, statement)
+        return spark.sql(statement)
+    except AnalysisException as error:
+        for call in error.getQueryContext() if error.getCondition() == _MISPLACED_CALL else ():
+            before, after = statement[: call.startIndex()], statement[call.stopIndex() + 1 :]
+            if statement == before + call.fragment() + after and not before.endswith("(SELECT "):
+                enclosed = f"{before}(SELECT {call.fragment()}){after}"
+                return spatial_sql(spark, enclosed, allow_cross_join=allow_cross_join)
+        raise
+
+
+def _refuse_all_pairs(spark: SparkSession, statement: str) -> None:
+    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+    if parsed.nodeName() == "CompoundBody":
+        raise ValueError("a script cannot be checked before it runs; pass one statement at a time")
+    if _compares_all_pairs(spark, parsed):
         raise ValueError("this statement would compare all pairs of rows; see register_pairs")
-    return spark.sql(statement)
 
 
-def _compares_all_pairs(spark: SparkSession, statement: str) -> bool:
-    """Have Spark plan the statement without running it.
+def _compares_all_pairs(spark: SparkSession, plan: JavaObject) -> bool:
+    """Have Spark plan a statement without running it, and look at the joins that it chose.
 
     ``EXPLAIN`` would not do, as it leaves the query inside a command such as ``INSERT`` unplanned.
     """
-    state, sql = spark._jsparkSession.sessionState(), spark._jvm.org.apache.spark.sql
-
-    def has_loop(plan) -> bool:
-        planned = state.executePlan(plan, sql.execution.CommandExecutionMode.SKIP())
+    without_running = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+    planned = spark._jsparkSession.sessionState().executePlan(plan, without_running)
+    if is_instance_of(spark.sparkContext._gateway, planned.analyzed(), _COMMAND):
         inner = planned.analyzed().innerChildren()
-        queries = (inner.apply(number) for number in range(inner.size()))
-        own = _ALL_PAIRS.search(planned.executedPlan().toString())
-        return own is not None or any(map(has_loop, queries))
+    else:
+        inner = planned.optimizedPlan().subqueriesAll()
+    own = any(map(_pairs_many_with_many, _nodes(planned.sparkPlan())))
+    return own or any(_compares_all_pairs(spark, query) for query in _items(inner))
 
-    parsed = state.sqlParser().parsePlan(statement)
-    if parsed.nodeName() == "CompoundBody":
-        raise ValueError("a script cannot be checked before it runs; pass one statement at a time")
-    return has_loop(parsed)
+
+def _pairs_many_with_many(node: JavaObject) -> bool:
+    if node.nodeName() not in _LOOPING_JOINS:
+        return False
+    bounds = (side.maxRows() for side in _items(node.logicalLink().get().children()))
+    return not any(bound.isDefined() and bound.get() <= 1 for bound in bounds)
+
+
+def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
+    yield plan
+    for child in _items(plan.children()):
+        yield from _nodes(child)
+
+
+def _items(sequence: JavaObject) -> Iterator[JavaObject]:
+    members = sequence.iterator()
+    while members.hasNext():
+        yield members.next()

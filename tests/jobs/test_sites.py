@@ -4,9 +4,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from quadrille.jobs import sites, sites_sql
+from quadrille.jobs import custom_sql, sites, sites_sql
 from quadrille.sources.geoparquet import geo_metadata
-from quadrille.sql import Pairing, register_pairs, spatial_sql
+from quadrille.sql import Pairing, register_pairs, spatial_sql, statements
 from tests.support import brute_force, tables
 from tests.support.results import assert_same, rows
 from tests.support.shapes import from_struct, rectangle
@@ -71,14 +71,31 @@ def test_the_diagonal_gives_the_same_answers_in_sql(spark, diagonal_site):
     plots.createOrReplaceTempView("plots")
     register_pairs(spark, "contained", Pairing("plots", "contains", "site_points"))
     register_pairs(spark, "close", Pairing("site_points", "dwithin", "site_points", 2))
-    statements = "SELECT * FROM contained", "SELECT * FROM close WHERE distance < 2"
-    assert [spatial_sql(spark, text).count() for text in statements] == [500, 2998]
+    texts = "SELECT * FROM contained", "SELECT * FROM close WHERE distance < 2"
+    assert [spatial_sql(spark, text).count() for text in texts] == [500, 2998]
     envelope = """SELECT ST_PolygonFromEnvelope(min(xmin), min(ymin), max(xmax), max(ymax))
                   FROM (SELECT geometry.bbox.* FROM site_points)"""
     ((bounding,),) = rows(spatial_sql(spark, envelope))
     assert from_struct(bounding) == rectangle(1.1, 101.1, 1000.1, 1100.1)
 
 
+def test_a_users_window_and_columns_come_before_the_join(spark, diagonal_site, monkeypatch):
+    join = Mock(wraps=statements.spatial_join)
+    monkeypatch.setattr(statements, "spatial_join", join)
+    views = {
+        "corners": "site_boxes",
+        "marks": "site_points",
+        "plots": "SELECT *, ST_PolygonFromEnvelope(x1, y1, x2, y2) AS geometry FROM corners",
+    }
+    in_window = "ST_Contains(ST_PolygonFromEnvelope(1, 101, 501, 601), geometry)"
+    plots = f"SELECT box_id, geometry FROM plots WHERE {in_window}"
+    pairs = {"held": Pairing(plots, "contains", "SELECT ST_Point(x, y) AS geometry FROM marks")}
+    sizes = custom_sql.custom_spatial_sql(spark, diagonal_site, ["FROM held"], views, pairs)
+    joined = join.call_args.args[0]
+    assert (sizes.first().row_count, joined.count()) == (500, 500)
+    assert joined.columns == ["left_box_id", "geometry"]
+
+
 def test_only_the_points_in_the_window_are_joined(spark, diagonal_site, monkeypatch):
     join = Mock(wraps=sites.points_in_boxes)
     monkeypatch.setattr(sites, "points_in_boxes", join)

@@ -143,3 +143,34 @@ def test_an_accepted_command_runs_once(spark, tmp_path):
     spatial_sql(spark, f"CREATE TABLE accepted (id long) USING parquet LOCATION '{tmp_path}'")
     spatial_sql(spark, "INSERT INTO accepted SELECT id FROM parks -- ST_Envelope_Aggr(")
     assert spark.table("accepted").count() == spark.table("parks").count()
+
+
+@pytest.mark.parametrize(
+    ("statement", "count"),
+    [
+        ("SELECT * FROM parks CROSS JOIN (SELECT max(id) AS most FROM paths)", 26),
+        ("SELECT * FROM parks, (SELECT min(id) AS low FROM paths) WHERE id > low", 25),
+        ("SELECT * FROM parks WHERE string(id) != 'CartesianProduct'", 26),
+        ("SELECT * FROM parks a WHERE EXISTS (SELECT 1 FROM paths b WHERE b.id = 2 * a.id)", 13),
+        (
+            """SELECT id FROM parks JOIN (SELECT geometry AS other FROM paths ORDER BY id LIMIT 1)
+               ON ST_DWithin(geometry, other, 99)""",
+            25,
+        ),
+    ],
+)
+def test_harmless_statements_are_accepted(spark, statement, count):
+    assert spatial_sql(spark, statement).count() == count
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT (SELECT count(*) FROM parks a JOIN paths b ON ST_Touches(a.geometry, b.geometry))",
+        "SELECT * FROM parks CROSS JOIN (SELECT max(id) AS most FROM paths GROUP BY paths_class)",
+        "SELECT * FROM parks a WHERE EXISTS (SELECT 1 FROM paths b WHERE b.id > a.id)",
+    ],
+)
+def test_all_pairs_are_also_found_in_subqueries(spark, statement):
+    with pytest.raises(ValueError, match="all pairs"):
+        spatial_sql(spark, statement)
