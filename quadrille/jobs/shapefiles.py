@@ -1,21 +1,29 @@
 """Jobs on deliveries of shapefile sets."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import vertex_count
+from quadrille.functions.crs import DEGREES
+from quadrille.functions.geometry import rectangle, vertex_count
 from quadrille.functions.measures import area
 from quadrille.jobs.inputs import Inputs, Source, output_path
+from quadrille.operators.extents import Extent
+from quadrille.operators.filters import relate_to_region, with_shapes
 from quadrille.operators.point_join import points_in_polygons
+from quadrille.operators.rasters import rasters_over
 from quadrille.operators.spatial_join import spatial_join
+from quadrille.plans.stages import materialize
+from quadrille.sources.geotiff import read_headers
 from quadrille.sources.shapefile import Shapefiles, attribute, attribute_values, single_polygons
+from quadrille.sources.shapefile_sets import Selection
 from quadrille.sources.tables import replace_table
 from quadrille.sql import Pairing, register_pairs, spatial_sql
 
 LAYER_VIEW = "shapefile_layer"
+STUDY_REGION = Extent(-106.0, 28.55, -83.21, 42.65)
 
 # The fields that a profile reads, with the types that stand in if no set of a layer has them.
 _PROFILE_FIELDS = {
@@ -89,6 +97,46 @@ def shapefile_polygons(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def shapefile_window_scan(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    window: Extent = STUDY_REGION,
+    fields: Sequence[str] = ("STATEFP", "COUNTYFP"),
+    with_geometry: bool = False,
+) -> DataFrame:
+    """List the districts that share a position with a window, with some fields and their bounds.
+
+    The sets are read in place, and no copy is stored. Only the chosen ``fields`` are decoded, as
+    text, and a set whose header says that it misses the window is not read any further. Those
+    sets, and the broken ones among the others, are reported as CSV in ``output``.
+    """
+    chosen = Selection(fields, window)
+    districts = Inputs.of(spark, source).shapefiles("districts", selection=chosen)
+    _report_skipped([districts], output)
+    values = (attribute(name).alias(name.lower()) for name in fields)
+    shape = ["geometry.bbox.*", "geometry"] if with_geometry else ["geometry.bbox.*"]
+    meeting = relate_to_region(with_shapes(districts.records()), rectangle(*window))
+    return meeting.select("base_path", "record_no", *values, *shape)
+
+
+def district_raster_index(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """List the rasters that reach each district, and say which of them cover it wholly.
+
+    Districts are in degrees, and are projected to meet the rasters in Web Mercator. A set that
+    declares another known system is an error. A district that no raster reaches gets one row of
+    nulls. The sets that were skipped are reported as CSV in ``output``.
+    """
+    inputs, key = Inputs.of(spark, source), ["base_path", "record_no"]
+    delivery = inputs.shapefiles("districts", selection=Selection(fields=())).stored()
+    _report_skipped([delivery], output)
+    districts = delivery.shapes(*key, assume=DEGREES)
+    headers = materialize(read_headers(inputs.raster_files()).select("file_path", "raster"))
+    return districts.select(key).join(rasters_over(districts, headers), key, "left")
+
+
 def routes_cross_districts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -97,7 +145,10 @@ def routes_cross_districts(
     The sets that were skipped are reported as CSV in ``output``.
     """
     inputs = Inputs.of(spark, source)
-    routes, districts = (inputs.shapefiles(name).stored() for name in ("routes", "districts"))
+    routes, districts = (
+        inputs.shapefiles(name, selection=Selection(fields=["ID"])).audited()
+        for name in ("routes", "districts")
+    )
     _report_skipped([routes, districts], output)
     pairs = spatial_join(_named(routes, "route"), _named(districts, "district"), "crosses")
     return pairs.selectExpr("* EXCEPT (route_id, district_id)", "route_id", "district_id")
@@ -107,8 +158,9 @@ def points_to_districts(spark: SparkSession, source: Source) -> DataFrame:
     """Tag each CSV point with the id and codes of the districts that hold it, or with nulls."""
     inputs = Inputs.of(spark, source)
     codes = {"district_id": attribute("ID", "bigint"), **_county_codes()}
-    districts = inputs.shapefiles("districts", in_degrees=True).records().withColumns(codes)
-    points = inputs.points()
+    chosen = Selection(fields=["ID", "STATEFP", "COUNTYFP"])
+    delivery = inputs.shapefiles("districts", in_degrees=True, selection=chosen)
+    points, districts = inputs.points(), delivery.records().withColumns(codes)
     tags = points_in_polygons(points, districts.select(*codes, "geometry")).drop("x", "y")
     return points.select("line_id").join(tags.distinct(), "line_id", "left")
 
@@ -137,11 +189,10 @@ def _county_codes() -> dict:
 
 
 def _named(delivery: Shapefiles, role: str) -> DataFrame:
-    return delivery.records().select(
+    return delivery.shapes(
         F.col("base_path").alias(f"{role}_path"),
         F.col("record_no").alias(f"{role}_record"),
         attribute("ID", "bigint").alias(f"{role}_id"),
-        F.col("wkb").alias("geometry"),
     )
 
 

@@ -63,8 +63,12 @@ def save_image(image: DataFrame, path: str) -> None:
 
 def save_tiles(tiles: DataFrame, folder: str) -> None:
     """Write each tile to ``folder/tile-<tile_x>-<tile_y>.png``, replacing earlier ones."""
-    folder = F.lit(qualified(tiles.sparkSession, folder))
-    _save(tiles, F.format_string("%s/tile-%d-%d.png", folder, "tile_x", "tile_y"))
+    save_images(tiles, folder, F.format_string("tile-%d-%d", "tile_x", "tile_y"))
+
+
+def save_images(images: DataFrame, folder: str, name: Column) -> None:
+    """Write each row's ``png`` to ``folder/<name>.png``, replacing earlier ones."""
+    _save(images, F.format_string("%s/%s.png", F.lit(qualified(images.sparkSession, folder)), name))
 
 
 def to_base64(image: ColumnOrName) -> Column:

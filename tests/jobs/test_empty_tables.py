@@ -5,7 +5,9 @@ import base64
 import pytest
 
 from quadrille.jobs import (
+    atlas,
     census,
+    conversions,
     country_files,
     country_maps,
     layers,
@@ -14,6 +16,7 @@ from quadrille.jobs import (
     rasters,
     shapefiles,
     sites,
+    stored_layers,
     volunteer_map,
 )
 from quadrille.jobs.inputs import SCHEMAS
@@ -54,13 +57,18 @@ def test_a_blank_map_is_still_given_as_text(spark, empty, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        atlas.county_atlas,
+        conversions.shapefile_to_geoparquet,
         country_files.balanced_zone_join,
         pickups.balanced_zones,
         rasters.geotiff_ingest,
         rasters.raster_stack_bands,
         shapefiles.district_profile,
+        shapefiles.district_raster_index,
         shapefiles.routes_cross_districts,
         shapefiles.shapefile_ingest,
+        shapefiles.shapefile_window_scan,
+        stored_layers.stored_edges_cross_water,
         volunteer_map.geoparquet_window_scan,
     ],
 )

@@ -2,12 +2,15 @@
 
 import datetime
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quadrille.jobs import shapefiles as jobs
-from tests.support import brute_force, shapefiles, tables
+from quadrille.operators.extents import Extent
+from tests.support import brute_force, rasters, shapefiles, tables
 from tests.support.results import assert_same, rows
-from tests.support.shapes import bounds_of, parse_wkb, write_wkb
+from tests.support.shapes import Shape, bounds_of, from_struct, parse_wkb, rectangle, write_wkb
 
 
 def _key(record):
@@ -145,3 +148,75 @@ def test_folders_of_files_give_the_same_as_the_table(spark, folder, tmp_path):
         paths = (name for name in result.columns if name.endswith("path"))
         relative = {name: F.substring_index(name, f"{tmp_path}/", -1) for name in paths}
         assert_same(result.withColumns(relative), job(spark, folder))
+
+
+def _in_jts(spark, shape):
+    return spark._jvm.org.locationtech.jts.io.WKBReader().read(write_wkb(shape))
+
+
+def _districts_meeting(spark, folder, window):
+    frame = _in_jts(spark, rectangle(*window))
+    shaped = (r for r in shapefiles.records(folder, "districts") if r.shape and r.shape.parts)
+    return [record for record in shaped if frame.intersects(_in_jts(spark, record.shape))]
+
+
+def test_window_scan(spark, folder, tmp_path):
+    meeting = _districts_meeting(spark, folder, (-106, 28.55, -83.21, 42.65))
+    expected = [(*_key(r), r.text("STATEFP"), r.text("COUNTYFP"), *r.shape.bounds) for r in meeting]
+    assert_same(jobs.shapefile_window_scan(spark, folder, tmp_path), expected)
+    skipped = dict(rows(spark.read.csv(str(tmp_path), header=True)))
+    assert "outside_window" in skipped.values()
+    assert not skipped.keys() & {record["base_path"] for record in meeting}
+
+
+def test_window_scan_of_a_folder_with_any_window_and_fields(spark, folder, tmp_path):
+    shapefiles.write_folder(tmp_path, tables.table(folder, "shape_files"))
+    first = next(r.shape for r in shapefiles.records(folder, "districts") if r.shape)
+    window = Extent(first.bounds[0] - 1, first.bounds[1] - 1, *min(first.vertices))
+    source = {"districts": tmp_path / "districts"}
+    found = jobs.shapefile_window_scan(spark, source, None, window, ["Name"], with_geometry=True)
+    listed = rows(found.select("record_no", "name", "geometry"))
+    meeting = _districts_meeting(spark, folder, window)
+    expected = [(record["record_no"], record.text("NAME"), record.shape) for record in meeting]
+    assert_same([(*row, from_struct(shape)) for *row, shape in listed], expected)
+    assert expected
+
+
+def test_district_raster_index(spark, folder):
+    footprints, expected = [], []
+    for path, raster in rasters.rasters(folder).items():
+        x, y, scale_x, scale_y, skew_x, skew_y = raster.placement
+        corners = rectangle(0, 0, raster.width, raster.height).vertices
+        ring = [(x + c * scale_x + r * skew_x, y + c * skew_y + r * scale_y) for c, r in corners]
+        footprints.append((path, raster.srid, _in_jts(spark, Shape(3, [[ring]]))))
+    for record in shapefiles.records(folder, "districts"):
+        found = []
+        if (shape := record.shape) and shape.parts:
+            parts = [[[brute_force.mercator(*v) for v in ring] for ring in p] for p in shape.parts]
+            drawn = {4326: _in_jts(spark, shape), 3857: _in_jts(spark, shape._replace(parts=parts))}
+            found = [
+                (path, srid, footprint.covers(drawn[srid]))
+                for path, srid, footprint in footprints
+                if footprint.intersects(drawn[srid])
+            ]
+        expected += [(*_key(record), *match) for match in found or [(None,) * 3]]
+    assert_same(jobs.district_raster_index(spark, folder), expected)
+
+
+def test_raster_index_of_folders_projects_districts_and_refuses_projected_ones(spark, tmp_path):
+    squares = rectangle(1, 1, 2, 2), rectangle(5, 1, 6, 2), rectangle(50, 1, 51, 2)
+    records = [shapefiles.shp_record(5, square.paths) for square in squares]
+    files = {"shp": shapefiles.shp_file(records), "dbf": shapefiles.dbf_file([], [[]] * 3)}
+    shapefiles.write_folder(tmp_path, [{"base_path": "districts/a", **files}])
+    (tmp_path / "rasters").mkdir()
+    for srid, side in ((4326, 5), (3857, 700_000)):
+        placed = {"srid": srid, "placement": (0, side, side, -side, 0, 0)}
+        content = rasters.tiff_file(np.zeros((1, 1, 1), "uint8"), **placed)
+        (tmp_path / f"rasters/{srid}.tif").write_bytes(content)
+    source = {name: tmp_path / name for name in ("districts", "rasters")}
+    found = jobs.district_raster_index(spark, source).select("record_no", "srid", "is_covered")
+    covered = [(1, 4326, True), (1, 3857, True), (2, 4326, False), (2, 3857, True)]
+    assert_same(found, [*covered, (3, None, None)])
+    (tmp_path / "districts/a.prj").write_text(shapefiles.MERCATOR)
+    with pytest.raises(ValueError, match="is in EPSG:3857"):
+        jobs.district_raster_index(spark, source)
