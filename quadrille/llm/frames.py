@@ -2,6 +2,7 @@
 
 import ctypes
 import platform
+import string
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -28,6 +29,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def ascii_lower(text: str) -> Column:
+    """A column with A-Z in lower case, and every other character as it is."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most words have no capital.
+    return F.when(F.col(text).rlike("[A-Z]"), lowered).otherwise(F.col(text))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
