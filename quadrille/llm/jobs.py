@@ -1,8 +1,9 @@
-"""Each corpus operator applied to a folder of tables, with one row of results per document.
+"""Each corpus operator applied to a folder of tables.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source), and for the jobs that need
-them ``labels.parquet`` (doc_id, quality, toxic) and ``benchmark.parquet`` (item_id, text). Jobs
-that learn keep one fold of the documents out of training and mark it as ``held_out``.
+them ``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text) and
+``conversations.parquet`` (conv_id, turn, role, text). Jobs that learn keep one fold of the
+documents out of training and mark it as ``held_out``.
 """
 
 import os
@@ -10,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.llm.chats import format_chats
 from quadrille.llm.decontamination import find_contamination
 from quadrille.llm.frames import id_and_text, settle
 from quadrille.llm.language_id import fit_languages
@@ -20,6 +22,8 @@ from quadrille.llm.pii import fit_pii_tagger, surrogate_sentences
 from quadrille.llm.pii_patterns import PATTERN_KINDS
 from quadrille.llm.quality import apply_cutoffs, calibrate_cutoffs, measure_quality
 from quadrille.llm.repeats import remove_repeats
+from quadrille.llm.search import rank_documents
+from quadrille.llm.spelling import count_words, group_spellings, word_occurrences
 from quadrille.llm.suffix_tree_model import fit_suffix_tree
 from quadrille.llm.token_files import read_token_files, write_token_files
 from quadrille.llm.toxicity import fit_toxicity
@@ -128,6 +132,22 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, folder: str, min_length: int = 6) -> DataFrame:
+    """Each word that occurs five times, with the more common word that it may be a slip for."""
+    occurrences = word_occurrences(_documents(spark, folder), min_length)
+    return group_spellings(count_words(occurrences, min_length))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with a loss mask over what the assistant says."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """150% of the corpus, with sources weighing 3, 1, 2 in turn and two passes at most."""
     return mix_sources(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)

@@ -8,11 +8,13 @@ from itertools import cycle
 
 import pytest
 
-from quadrille.llm import jobs
+from quadrille.llm import jobs, jobs_sql
+from quadrille.llm.chats import parse_chats
 from tests.llm import brute_force
 from tests.llm.support import records, words_of
 from tests.llm.test_token_files import ids_of
-from tests.support.tables import table
+from tests.support.results import assert_same
+from tests.support.tables import run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,17 @@ def test_languages(run, docs):
     assert all(row["held_out"] == (fold(row, 4) == 2) and 0 <= row["score"] <= 1 for row in found)
     tested = [(d, r) for d, r in zip(docs, found) if r["held_out"] and d["lang"] and d["text"]]
     assert sum(doc["lang"] == row["lang_pred"] for doc, row in tested) >= 0.97 * len(tested)
+
+
+def test_best_matches(spark, folder):
+    assert_same(jobs.best_matches(spark, folder), run_sql(folder, jobs_sql.BEST_DOCUMENTS_PER_ITEM))
+
+
+def test_spelling_variants(spark, folder):
+    assert_same(jobs.spelling_variants(spark, folder), run_sql(folder, jobs_sql.SPELLING_GROUPS))
+
+
+def test_formatted_chats(spark, folder):
+    found = parse_chats(jobs.formatted_chats(spark, folder)).selectExpr("conv_id", "inline(turns)")
+    said = table(folder, "conversations")
+    assert_same(found, [(row["conv_id"], row["role"] or "", row["text"] or "") for row in said])
