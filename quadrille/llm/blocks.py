@@ -35,12 +35,13 @@ Columns = Sequence[np.ndarray]
 Inbox = Iterator[tuple[int, Columns]]
 
 
-def block_bytes(spark: SparkSession) -> int:
+def block_bytes(spark: SparkSession, corpus_bytes: int = 0) -> int:
     """The size of a block, of which a task holds some twenty times as much. It changes no result.
 
-    Parcels stay worth packing while it is above about 30 times the square root of the corpus size.
+    Every block sends something to every other, so unless the session sets it, the size grows as
+    the square root of a corpus that is larger than about 80 GB.
     """
-    return int(spark.conf.get(_BLOCK_SETTING, str(8 << 20)))
+    return int(spark.conf.get(_BLOCK_SETTING, str(max(8 << 20, 30 * math.isqrt(corpus_bytes)))))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -119,7 +120,7 @@ class Blocks:
     def of(cls, rows: DataFrame, size_in_bytes: int) -> "Blocks":
         """Blocks of at most about :func:`block_bytes`, for rows of the given total size."""
         spark = rows.sparkSession
-        needed = math.ceil(size_in_bytes / block_bytes(spark))
+        needed = math.ceil(size_in_bytes / block_bytes(spark, size_in_bytes))
         count = max(needed, spark.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
         return cls(_dealt(rows.withColumn("block", block), "block", count), count)

@@ -4,6 +4,7 @@ import ctypes
 import platform
 import string
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +103,15 @@ def settle(frame: DataFrame, tasks: int | None = None) -> DataFrame:
         return materialize(frame.coalesce(tasks) if tasks else frame.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def settled(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`settle` for the length of a block, at whose end that new checkpoint is removed."""
+    stored = settle(frame)
+    try:
+        yield stored
+    finally:
+        spark, rdd = frame.sparkSession, stored._jdf.queryExecution().analyzed().rdd()
+        made = spark._jvm.org.apache.hadoop.fs.Path(rdd.getCheckpointFile().get())
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

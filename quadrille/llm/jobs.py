@@ -99,7 +99,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document under a suffix tree of nine folds in ten."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, folds=10)
-    scores = fit_suffix_tree(docs.where(~held_out)).score(docs)
+    scores = fit_suffix_tree(docs, held_out=held_out).score()
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

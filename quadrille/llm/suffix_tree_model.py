@@ -4,218 +4,290 @@ A node is a *context*, the last few tokens before a position, and its parent lac
 them. A context is kept if it is frequent and the tokens after it diverge from those after its
 parent. Each token is scored in the longest context that is kept.
 
-The tree grows with the corpus, so it is a set of tables that are keyed by hash and joined one depth
-at a time. A *step* is a row with a token and those before it, and a *gram* is a context together
-with a token that follows it.
+The tree grows with the corpus, so it is never held or stored as a whole. The tokens of the training
+texts and of the scored ones are shuffled once, with their contexts, into equal ranges of those
+contexts. Each task grows the subtrees of its range, and sends back what they add to each text's
+score. Only the few contexts at the ends of a range, such as the commonest words, are counted by
+groups and joins; see :mod:`quadrille.llm.subtrees`.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from quadrille.llm.frames import from_text, id_and_text, settle
-from quadrille.llm.texts import Texts
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quadrille.kernels.ragged import expand, offsets_of
+from quadrille.llm import arrays
+from quadrille.llm.blocks import block_bytes
+from quadrille.llm.frames import release_memory, settle, text_bytes
+from quadrille.llm.subtrees import NOTHING, Borders, Root, Shared, count_shared, grow, surely_kept
+from quadrille.llm.token_blocks import TokenBlocks, numbered, packed, token_blocks, unpacked
 from quadrille.plans.skew import broadcast_if_few
-from quadrille.plans.stages import use_all_cores
+from quadrille.plans.stages import Batches, use_all_cores
 
-_END = 0
-_DISCOUNT = 0.8
-_ROOT_PSEUDOCOUNT = 0.1
-# Decimals add up to the same in any order, so equal texts get equal scores.
-_LOGARITHM = "decimal(18, 15)"
+# What a step weighs in the task of its range, as bytes of text.
+_STEP_BYTES = 8
+_SAMPLES_PER_RANGE = 100
 
+_LONG, _LONGS, _DOUBLE = pa.int64(), pa.list_(pa.int64()), pa.float64()
+_SHIPMENT = pa.schema({"range": pa.int32(), "block": _LONG, "steps": pa.binary()})
+_SHARED_COUNTS = pa.schema({"asker": pa.int32(), "name": _LONG, "token": _LONG, "count": _LONG})
+# A finding is either what a range adds to the texts of one block, or its evidence on some contexts.
+# Under the ``name`` of a shared context, it holds only if that context turns out to be kept.
+_ADDITIONS = {"sender": _LONG, "texts": pa.list_(pa.int32()), "weights": pa.list_(_DOUBLE)}
+_EVIDENCE = {"depth": _LONG, "tested": _LONG, "kept": _LONG, "lineage": _LONGS, "gain": _DOUBLE}
+_FINDINGS = pa.schema({"name": _LONG} | _ADDITIONS | _EVIDENCE)
+_CONTEXT_SIZES = ("sum(count) AS total", "count_if(count > 0) AS types")
+_SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long,
+    base_score double, score double"""
 
-class Level(NamedTuple):
-    """The kept ``contexts`` of one depth, and the ``grams`` that they were seen in.
 
-    Every context takes a fixed discount off each count and leaves that mass to its parent. Its
-    ``weight`` is the log10 of that mass, and a gram's is what its own count adds. A token's log10
-    chance is thus that under the root, plus the weights of all its contexts and grams.
-    """
+class LevelSize(NamedTuple):
+    """How many contexts of one depth were frequent enough to be tested, and how many are kept."""
 
-    contexts: DataFrame
-    grams: DataFrame
+    tested: int
+    kept: int
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The log10 chances of the ``vocabulary`` and of any ``unknown`` token, and a level a depth."""
+    """The tree of the ``texts`` that train it. It is grown anew for each use."""
 
-    vocabulary: DataFrame
-    unknown: float
-    train_tokens: int
-    levels: tuple[Level, ...]
+    texts: DataFrame
+    max_depth: int
+    min_count: int
+    min_divergence: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-        ``score`` is the log10 probability of the whole text, and ``base_score`` that under the
-        root alone. ``n_known`` counts the tokens that occurred in training. A null or empty text
-        is just the end token. Every row is scored, whatever its id; other columns are ignored.
+        Without ``docs``, the rows that the model was made from are scored, held-out ones included.
+        That takes half the work of passing them in again.
+
+        ``score`` is the log10 probability of the whole text, however long, and ``base_score`` that
+        under the root alone. ``n_known`` counts the tokens that occurred in training. A null or
+        empty text is just the end token. Every row is scored, whatever its id, and an empty table
+        gives an empty result. Other columns are ignored.
         """
-        texts = settle(_tokenized(docs).withColumn("row", F.monotonically_increasing_id()))
-        steps = _steps(texts, len(self.levels), "row")
-        rooted = _matched(steps, self.vocabulary, _gram(0), "left")
-        known = F.isnotnull("base").alias("known")
-        base = F.coalesce("base", F.lit(self.unknown).cast(_LOGARITHM))
-        terms = [rooted.select("row", known, base.alias("base"), base.alias("weight"))]
-        for depth, level in enumerate(self.levels, 1):
-            reached = _matched(steps, level.contexts, _context(depth))
-            # A context of one token rules out too few steps to be worth storing the others.
-            if depth > 1:
-                reached = settle(reached)
-                steps = reached.drop("weight")
-            seen = _matched(steps, level.grams, _gram(depth))
-            terms += [found.select("row", "weight") for found in (reached, seen)]
-
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), terms)
-        totals = together.groupBy("row").agg(
-            F.count_if("known").alias("n_known"),
-            F.lit(self.train_tokens).cast("long").alias("train_tokens"),
-            F.sum("base").cast("double").alias("base_score"),
-            F.sum("weight").cast("double").alias("score"),
-        )
-        sizes = texts.selectExpr("row", "doc_id", "bigint(size(tokens)) AS n_tokens")
-        return sizes.join(totals, "row").drop("row")
+        texts = self.texts
+        if docs is not None:
+            unwanted = texts.where("trains").withColumn("is_wanted", F.lit(False))
+            texts = unwanted.union(_texts(docs, trains=F.lit(False)))
+        size = block_bytes(texts.sparkSession, text_bytes(texts))
+        with token_blocks(texts, size) as blocks:
+            findings, tasks, root = self._findings(blocks, size), blocks.tasks, blocks.root
+            additions = self._judged(findings, findings.where("sender IS NOT NULL")).where("holds")
+            additions = additions.select(*_ADDITIONS).repartition(tasks, "sender").groupBy("sender")
+            together = blocks.rows.repartition(tasks, "block").groupBy("block").cogroup(additions)
+            return settle(together.applyInArrow(lambda a, b: _totals(root, a, b), _SCORES))
+
+    @cached_property
+    def levels(self) -> list[LevelSize]:
+        """The size of the tree at each depth from 1."""
+        texts = self.texts.where("trains")
+        size = block_bytes(texts.sparkSession, text_bytes(texts))
+        with token_blocks(texts, size) as blocks:
+            findings = self._findings(blocks, size)
+        evidence = self._judged(findings, findings.where("depth IS NOT NULL")).groupBy("depth")
+        tested = "sum(IF(name IS NULL, tested, 0)) + count(DISTINCT name)"
+        kept = "sum(IF(name IS NULL, kept, 0)) + count(DISTINCT name) FILTER (WHERE holds)"
+        sizes = {row[0]: row[1:] for row in evidence.agg(F.expr(tested), F.expr(kept)).collect()}
+        return [LevelSize(*sizes.get(depth + 1, (0, 0))) for depth in range(self.max_depth)]
+
+    def _findings(self, blocks: TokenBlocks, size_in_bytes: int) -> DataFrame:
+        stepper = _Stepper(self.max_depth)
+        borders = stepper.borders(blocks.rows, max(size_in_bytes // _STEP_BYTES, 1))
+        grower = _Grower(stepper, borders, blocks.root, self.min_count, self.min_divergence)
+        shipments = blocks.rows.mapInArrow(grower.ship, from_arrow_schema(_SHIPMENT))
+        ranges = shipments.repartitionById(len(borders) + 1, "range").groupBy("range")
+
+        asked = ranges.applyInArrow(lambda own: grower.ask(own), from_arrow_schema(_SHARED_COUNTS))
+        grams = asked.groupBy("name", "token").agg(F.sum("count").alias("count"))
+        sizes = grams.groupBy("name").agg(*map(F.expr, _CONTEXT_SIZES))
+        answers = asked.drop("count").join(grams, ["name", "token"]).join(sizes, "name")
+        answers = answers.repartitionById(len(borders) + 1, "asker").groupBy("asker")
+        together, columns = ranges.cogroup(answers), from_arrow_schema(_FINDINGS)
+        return settle(together.applyInArrow(lambda own, known: grower.finish(own, known), columns))
+
+    def _judged(self, findings: DataFrame, rows: DataFrame) -> DataFrame:
+        """Say whether each of some findings ``holds``, by the evidence of all ranges."""
+        passes = F.expr("sum(kept) > 0") | (F.sum("gain") >= self.min_divergence)
+        shared = findings.where("lineage IS NOT NULL").groupBy("lineage").agg(passes.alias("holds"))
+        names = shared.where("holds").selectExpr("explode(lineage) AS name", "holds")
+        kept = settle(names.distinct())
+        conditional = rows.where("name IS NOT NULL")
+        judged = conditional.join(broadcast_if_few(kept, kept.count()), "name", "left")
+        return judged.unionByName(rows.where("name IS NULL").withColumn("holds", F.lit(True)))
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 4, *, min_count: int = 5, min_divergence: float = 0.02
+    docs: DataFrame,
+    max_depth: int = 4,
+    *,
+    min_count: int = 5,
+    min_divergence: float = 0.02,
+    held_out: Column | None = None,
 ) -> SuffixTreeModel:
-    """Count all of ``docs``, whose tokens are their words, with A-Z in lower case, and an end.
+    """The model of ``docs``, whose tokens are their words, with A-Z in lower case, and an end.
 
     Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested. It is
     kept, with its ancestors, if the Kullback-Leibler divergence from its parent reaches
     ``min_divergence`` nats. The divergence is estimated by leaving each occurrence out, because
-    with a large vocabulary any two samples differ. Tokens, contexts and grams are told apart by
-    64-bit hashes.
+    with a large vocabulary any two samples differ. Rows that are ``held_out`` teach nothing.
 
-    Null and empty texts count as one end token, and repeated rows count each time. A model of no
-    documents knows only the unknown token, to which it gives the probability 1.
-    """
-    steps, count, least = _steps(_tokenized(docs), max_depth), F.col("count"), max(min_count, 2)
-    words = settle(steps.groupBy(_tokens(0)).count())
-    tokens, types = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    mass = tokens + _ROOT_PSEUDOCOUNT * (types + 1)
-    chance, held_out = ((count - less + _ROOT_PSEUDOCOUNT) / mass for less in (0, 1))
-
-    estimates = [words.withColumns({"chance": chance, "held_out": held_out})]
-    for depth in range(1, max_depth + 1):
-        if depth > 1:
-            # A context occurs as often as the gram of the same tokens, which is counted by now.
-            frequent = estimates[-1].where(count >= least).select(_gram(depth - 1))
-            steps = settle(_matched(steps, frequent, _context(depth)))
-        estimates.append(_estimate(steps, depth, least, estimates[-1]))
-
-    levels, children = [], None
-    for depth in range(max_depth, 0, -1):
-        level, children = _prune(estimates.pop(), depth, min_divergence, children)
-        levels.insert(0, level)
-    vocabulary = words.select(_gram(0), _logarithm(chance).alias("base"))
-    return SuffixTreeModel(vocabulary, math.log10(_ROOT_PSEUDOCOUNT / mass), tokens, tuple(levels))
-
-
-def _estimate(steps: DataFrame, depth: int, least: int, shorter: DataFrame) -> DataFrame:
-    """The grams of all contexts with ``least`` occurrences, given the next ``shorter`` ones.
-
-    ``chance`` is that of the token in its context, and ``held_out`` the same with the occurrence in
-    question left out of the counts. ``gain`` is the log ratio of the latter to the parent's.
+    Null and empty texts count as one end token, long ones count whole, and repeated rows count each
+    time. A model of no documents knows only the unknown token, to which it gives the probability 1.
     """
-    count, total, types = map(F.col, ("count", "total", "types"))
-    counts = settle(steps.groupBy(_tokens(depth)).count())
-    sizes = counts.groupBy(_context(depth)).agg(
-        F.sum(count).alias("total"), F.count("*").alias("types")
-    )
-    sized = _matched(counts, settle(sizes.where(total >= least)), _context(depth))
-    in_parent = _gram(depth - 1)
-    grams = _matched(sized, shorter.select(in_parent, "chance", "held_out"), in_parent)
-
-    spare = _DISCOUNT * types / total
-    inherited = spare * F.col("chance")
-    chance = (count - _DISCOUNT) / total + inherited
-    own = F.greatest(count - 1 - _DISCOUNT, F.lit(0.0))
-    other_types = types - (count == 1).cast("long")
-    held_out = (own + _DISCOUNT * other_types * F.col("held_out")) / (total - 1)
-    estimated = grams.select(
-        *counts.columns,
-        chance.alias("chance"),
-        held_out.alias("held_out"),
-        F.ln(held_out / F.col("held_out")).alias("gain"),
-        spare.alias("spare"),
-        (chance / inherited).alias("lift"),
-    )
-    return settle(estimated)
-
-
-def _prune(
-    grams: DataFrame, depth: int, min_divergence: float, children: DataFrame | None
-) -> tuple[Level, DataFrame]:
-    """The level of the contexts that diverge or have kept ``children``, and their ``parent``s."""
-    parent = F.xxhash64(*_tokens(depth - 1)[1:]) if depth > 1 else F.lit(0)
-    tested = grams.groupBy(_context(depth)).agg(
-        F.first(parent).alias("parent"),
-        _logarithm(F.first("spare")).alias("weight"),
-        (F.expr("sum(count * gain)") >= min_divergence * F.sum("count")).alias("kept"),
-    )
-    if children is not None:
-        needed = children.selectExpr("parent AS key", "true AS needed").distinct()
-        tested = tested.join(needed, "key", "left").withColumn("kept", F.expr("kept OR needed"))
-    kept = settle(tested.where("kept").select("key", "parent", "weight"))
-    seen = _matched(grams, kept.select("key"), _context(depth))
-    weights = settle(seen.select(_gram(depth), _logarithm(F.col("lift")).alias("weight")))
-    return Level(kept.drop("parent"), weights), kept.select("parent")
-
-
-def _tokenized(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the hashes of the text's ``tokens``."""
-
-    def tokenize(texts: Texts) -> list[pa.Array]:
-        words = texts.lowered().words()
-        tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END)
-        return [pa.ListArray.from_arrays(words.bounds + np.arange(len(texts) + 1), tokens)]
-
-    tokens = from_text(tokenize, "tokens array<long>")["tokens"]
-    return use_all_cores(id_and_text(docs)).select("doc_id", tokens.alias("tokens"))
-
-
-def _steps(texts: DataFrame, max_depth: int, *kept: str) -> DataFrame:
-    """A row for every token. An end token stands for the start of a text, and nulls precede it."""
-    token, *earlier = _tokens(max_depth)
-    before = (
-        f"IF(place = {back - 1}, {_END}L, get(tokens, place - {back})) AS {name}"
-        for back, name in enumerate(earlier, 1)
-    )
-    # For a plain posexplode, Spark would tokenize a second time to filter out empty arrays.
-    places = texts.selectExpr(*kept, "tokens", f"posexplode_outer(tokens) AS (place, {token})")
-    return places.selectExpr(*kept, token, *before)
-
-
-def _tokens(depth: int) -> list[str]:
-    """The columns of a token and its context, from the latest back."""
-    return [f"token_{back}" for back in range(depth + 1)]
-
-
-def _gram(depth: int) -> Column:
-    return F.xxhash64(*_tokens(depth)).alias("key")
-
-
-def _context(depth: int) -> Column:
-    """Null where the text has no context of that depth."""
-    tokens = _tokens(depth)[1:]
-    return F.when(F.isnotnull(tokens[-1]), F.xxhash64(*tokens)).alias("key")
-
-
-def _matched(rows: DataFrame, table: DataFrame, key: Column, how: str = "inner") -> DataFrame:
-    """Join to a stored table. Its keys are unique, so Spark's own skew handling suffices."""
-    table = broadcast_if_few(table, table.count())
-    return rows.select("*", key).join(table, "key", how).drop("key")
-
-
-def _logarithm(value: Column) -> Column:
-    return F.log10(value).cast(_LOGARITHM)
+    trains = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
+    return SuffixTreeModel(_texts(docs, trains), max_depth, max(min_count, 2), min_divergence)
+
+
+def _texts(docs: DataFrame, trains: Column) -> DataFrame:
+    marks = trains.alias("trains"), F.lit(True).alias("is_wanted")
+    own = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return use_all_cores(docs.select(*own, *marks))
+
+
+class _Stepper(NamedTuple):
+    """Turns blocks into steps. Their last row is twice the text's number, plus one if it trains."""
+
+    depth: int
+
+    def steps(self, block: dict) -> np.ndarray:
+        """The end of the text before stands for the start of a text, and NOTHING precedes it."""
+        (tokens,), lengths = unpacked(block["tokens"]), np.array(block["n_tokens"])
+        steps = np.empty((self.depth + 2, len(tokens)), tokens.dtype)
+        for back, row in enumerate(steps[: self.depth], 1):
+            row[:] = np.roll(tokens, back)
+            row[expand(offsets_of(lengths)[:-1], np.minimum(lengths, back - 1))[1]] = NOTHING
+        steps[-2] = tokens
+        steps[-1] = (2 * np.arange(len(lengths)) + block["trains"]).repeat(lengths)
+        return steps
+
+    def sort_keys(self, block: dict, steps: np.ndarray) -> list[np.ndarray]:
+        """Equal steps are ordered by a hash of their block, so that a border can part them."""
+        tie = int(arrays.scramble(np.array([block["block"]], np.uint64))[0]) >> 40
+        return [*steps[:-1], np.broadcast_to(tie, steps.shape[1])]
+
+    def borders(self, blocks: DataFrame, capacity: int) -> Borders:
+        """Borders from a sample of the steps. They decide only how even the ranges are."""
+        total = blocks.selectExpr("explode(n_tokens) AS n").agg(F.sum("n")).first()[0] or 0
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        ranges = max(math.ceil(total / capacity), cores)
+        stride = max(total // (ranges * _SAMPLES_PER_RANGE), 1)
+
+        def sample(batches: Batches) -> Batches:
+            for block in _each_row(batches):
+                steps, rng = self.steps(block), np.random.default_rng(block["block"])
+                drawn = rng.integers(steps.shape[1], size=rng.binomial(steps.shape[1], 1 / stride))
+                keys = np.column_stack(self.sort_keys(block, steps[:, drawn]))
+                yield pa.record_batch([pa.array(keys.tolist(), _LONGS)], ["step"])
+
+        drawn = numbered(settle(blocks.mapInArrow(sample, "step array<long>")), "step", first=1)
+        spacing = max(math.ceil(total / (ranges * stride)), 1)
+        chosen = drawn.where(F.col("number") % spacing == 0).select("step").toArrow()["step"]
+        listed = pc.list_flatten(chosen).to_numpy().reshape(-1, self.depth + 2)
+        return Borders(np.unique(listed, axis=0).T, self.depth)
+
+
+class _Grower(NamedTuple):
+    """What the tasks do: ship each block's steps, ask about shared contexts, and finish a range."""
+
+    stepper: _Stepper
+    borders: Borders
+    root: Root
+    min_count: int
+    min_divergence: float
+
+    def ship(self, batches: Batches) -> Batches:
+        for block in _each_row(batches):
+            steps = self.stepper.steps(block)
+            ranges = self.borders.range_of(self.stepper.sort_keys(block, steps))
+            # Within a range the order is free, and this one compresses well.
+            order = arrays.sort_order(steps[0] * np.int64(len(self.borders) + 1) + ranges)
+            steps, ranges = steps.take(order, axis=1), ranges[order]
+            firsts = np.flatnonzero(arrays.changes(ranges))
+            loads = [packed(steps[:, a:b]) for a, b in pairwise([*firsts, len(ranges)])]
+            senders = [block["block"]] * len(loads)
+            yield pa.record_batch([ranges[firsts], senders, loads], _SHIPMENT)
+        release_memory()
+
+    def ask(self, shipments: pa.Table) -> pa.Table:
+        (steps, _), number = _received(shipments), shipments["range"][0].as_py()
+        asked = [
+            pa.table([np.full(len(ids), number), np.full(len(ids), name), ids, n], _SHARED_COUNTS)
+            for name, ids, n in count_shared(steps, steps[-1] & 1, self.borders, number)
+        ]
+        return pa.concat_tables([_SHARED_COUNTS.empty_table(), *asked])
+
+    def finish(self, shipments: pa.Table, answers: pa.Table) -> pa.Table:
+        findings = pa.Table.from_pylist(list(self._findings(shipments, answers)), _FINDINGS)
+        release_memory()
+        return findings
+
+    def _findings(self, shipments: pa.Table, answers: pa.Table) -> Iterator[dict]:
+        (steps, bounds), senders = _received(shipments), shipments["block"].to_pylist()
+
+        def additions(places: np.ndarray, weights: np.ndarray, name: int | None) -> Iterator[dict]:
+            for sender, (a, b) in zip(senders, pairwise(np.searchsorted(places, bounds))):
+                if a < b:
+                    texts, own = arrays.distinct((steps[-1, places[a:b]] >> 1).astype(np.int32))
+                    added = sender, texts, np.bincount(own, weights[a:b])
+                    yield dict(zip(_ADDITIONS, added), name=name)
+
+        shared = list(self._shared(shipments["range"][0].as_py(), answers))
+        levels = list(grow(steps[:-2], steps[-2], steps[-1] & 1, self.root, shared, self.min_count))
+        sure, verdicts = np.zeros(steps.shape[1]), surely_kept(levels, self.min_divergence)
+        for depth, (level, kept) in enumerate(zip(levels, verdicts), 1):
+            sure[level.steps] += level.weights * kept[level.contexts]
+            own = np.delete(kept, list(level.shared.values()))
+            yield {"depth": depth, "tested": len(own), "kept": own.sum()}
+            for lineage, context in level.shared.items():
+                gain, name = level.gains[context] / level.totals[context], lineage[-1]
+                yield dict(zip(_EVIDENCE, (depth, 1, int(kept[context]), lineage, gain)), name=name)
+                if not kept[context]:
+                    within = level.contexts == context
+                    yield from additions(level.steps[within], level.weights[within], name)
+        yield from additions(np.flatnonzero(sure), sure[sure != 0], None)
+
+    def _shared(self, number: int, answers: pa.Table) -> Iterator[Shared]:
+        for lineage, context in self.borders.shared_by(number).items():
+            if len(own := answers.filter(pc.equal(answers["name"], lineage[-1]))):
+                sizes = own["total"][0].as_py(), own["types"][0].as_py()
+                following = own["token"].to_numpy(), own["count"].to_numpy()
+                yield Shared(lineage, context, *sizes, *following)
+
+
+def _each_row(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _received(shipments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of a range, and the bounds of each shipment among them."""
+    parts = [unpacked(load.as_py()) for load in shipments["steps"]]
+    return np.hstack(parts), offsets_of([part.shape[1] for part in parts])
+
+
+def _totals(root: Root, block: pa.Table, additions: pa.Table) -> pa.Table:
+    (own,) = block.to_pylist()
+    counts, bounds = root.count(unpacked(own["tokens"])[0]), offsets_of(own["n_tokens"])
+    base = arrays.sums(np.log10(root.chance(counts)), bounds)
+    texts, weights = (pc.list_flatten(additions[name]).to_numpy() for name in ("texts", "weights"))
+    scores = {
+        "doc_id": pa.array(own["doc_ids"], _LONG),
+        "n_tokens": np.diff(bounds),
+        "n_known": np.diff(offsets_of(counts > 0)[bounds]),
+        "train_tokens": np.full(len(base), root.tokens),
+        "base_score": base,
+        "score": base + np.bincount(texts, weights, len(base)),
+    }
+    return pa.table(scores).filter(pa.array(own["is_wanted"]))

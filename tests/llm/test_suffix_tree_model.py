@@ -55,14 +55,18 @@ def sayings(rng, count):
         yield " ".join(rng.choice([*fixed, prose(rng, 4), prose(rng, 4)]) for _ in range(8))
 
 
-def test_scores_equal_a_plain_tree(spark, any_limits):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 12_000], ids=["few ranges", "many ranges"])
+def test_scores_equal_a_plain_tree(spark, set_limits, block_bytes):
+    set_limits(block_bytes=block_bytes, broadcast_bytes=block_bytes // 100)
     rng = random.Random(7)
     training = [*sayings(rng, 200), None, "", "ab " * 2000]
     texts = [*sayings(rng, 30), *training[:5], *ODD_TEXTS]
     plain = PlainTree(training, max_depth=4)
     model = fit_suffix_tree(documents(spark, training))
-    sizes = [1, *(level.contexts.count() for level in model.levels)]
+    sizes = [1, *(level.kept for level in model.levels)]
     assert Counter(dict(enumerate(sizes))) == Counter(map(len, plain.kept))
+    frequent = sum(total >= 5 for context, total in plain.totals.items() if context)
+    assert sum(level.tested for level in model.levels) == frequent
     assert ("the", "on", "sat", "cat") in plain.kept and ("cat", "the") not in plain.kept
 
     found = records(model.score(documents(spark, texts)))
