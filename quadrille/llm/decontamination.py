@@ -1,6 +1,7 @@
 """Finds passages of test sets in training documents, with an FM-index per shard of documents."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,20 +9,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quadrille.kernels.ragged import expand, flags, offsets_of
 from quadrille.llm import arrays
 from quadrille.llm.fm_index import NO_SYMBOL, FMIndex
 from quadrille.llm.frames import from_text, text_bytes, with_fields
+from quadrille.llm.side_tables import SideTable
 from quadrille.llm.succinct import FIRST_SYMBOL, joined
 from quadrille.llm.texts import LETTERS_AND_DIGITS, Texts, Words
 from quadrille.plans.limits import Limits
-from quadrille.plans.stages import materialize
+from quadrille.plans.stages import Batches, gathered
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = (
     f"n_words long, n_hit long, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS},"
     " clean_text string"
 )
+_LISTS = {"ids": pa.string(), "words": pa.binary(), "symbols": pa.int32(), "sizes": pa.int64()}
+_ITEMS = pa.schema({name: pa.list_(kind) for name, kind in _LISTS.items()})
 _SMALLEST_BLOCK_BYTES = 1 << 16
 
 
@@ -41,26 +47,16 @@ def find_contamination(
     ``spans`` (in code points), ``clean_text`` without them, and ``contaminated``: some words,
     and at least ``min_percent`` of them, are hit.
 
-    Documents are indexed where they are read, ``shard_bytes`` at a time, and never shuffled. The
-    benchmark is measured and sent to the tasks in blocks that fit the broadcast limit; each
-    further block costs a further pass.
+    Documents are indexed once, where they are read, ``shard_bytes`` at a time. They are never
+    shuffled or stored. The benchmark, of any size, is streamed through each index in blocks.
 
     A null or empty text has no words, and its ``clean_text`` is unchanged. Every row is judged
-    alone and whole, whatever its id. Benchmark rows with one ``item_id`` are listed once; an
-    item without an id hits words but is not listed. An empty benchmark hits nothing.
+    alone and whole, whatever its id, and an empty table stays empty. Columns with the names of the
+    added ones are replaced. Benchmark rows with one ``item_id`` are listed once; an item without an
+    id hits words but is not listed. An empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    # A word takes two bytes at least, and gives a window of four bytes per word and two offsets.
-    size = text_bytes(items) * (2 * window_words + 8)
-    limit = max(Limits.of(docs.sparkSession).broadcast_bytes, _SMALLEST_BLOCK_BYTES)
-    blocks = max(math.ceil(size / limit), 1)
-    earlier = F.array().cast(_SPANS), F.array().cast("array<string>")
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        search = partial(_search_shard, _Windows.of(own.toArrow(), window_words))
-        found = from_text(search, _FINDINGS, *earlier, run_bytes=shard_bytes)
-        docs = with_fields(materialize(docs) if block else docs, found)
-        earlier = F.col("word_spans"), F.col("item_ids")
+    search = partial(_search_shard, _in_blocks(benchmark, window_words), window_words)
+    docs = with_fields(docs, from_text(search, _FINDINGS, run_bytes=shard_bytes))
     return docs.withColumns(
         {
             "clean_text": F.coalesce("clean_text", F.col("text").cast("string")),
@@ -73,60 +69,86 @@ def _is_contaminated(min_percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
+def _in_blocks(benchmark: DataFrame, window_words: int) -> SideTable:
+    """A row per block of items, with their words as places in the block's own vocabulary."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    memory = max(Limits.of(items.sparkSession).broadcast_bytes, _SMALLEST_BLOCK_BYTES)
+    # A word takes two bytes at least, and gives a window of four bytes per word and two offsets.
+    size = max(memory // (2 * window_words + 8), 1)
+
+    def encode(batches: Batches) -> Batches:
+        for batch in gathered(batches, size):
+            words = _words(Texts.of(batch["text"]))
+            lists = batch["item_id"], *words.encoded(), np.diff(words.bounds)
+            yield pa.record_batch([pa.ListArray.from_arrays([0, len(x)], x) for x in lists], _ITEMS)
+
+    dealt = items.repartition(max(math.ceil(text_bytes(items) / size), 1), *items.columns)
+    return SideTable.of(dealt.distinct().mapInArrow(encode, from_arrow_schema(_ITEMS)))
+
+
 @dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of some items, as rows of places in a vocabulary."""
+class _Shard:
+    """The index of some texts, its vocabulary, and where each text lies in its sequence."""
 
+    index: FMIndex
     vocabulary: pa.Array
-    rows: np.ndarray
-    items: pa.ListArray
-    item_ids: list[str | None]
+    bounds: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, width: int) -> "_Windows":
-        words = _words(Texts.of(items["text"]))
-        vocabulary, symbols = words.encoded()
-        lengths = np.diff(words.bounds)
-        counts = np.maximum(lengths - width + 1, lengths > 0)
-        owners = np.repeat(np.arange(len(items)), counts)
-        places = arrays.ranges(words.bounds[:-1], counts)[:, None] + np.arange(width)
-        inside = places < words.bounds[owners + 1, None]
-        windows = np.where(inside, symbols[places * inside], NO_SYMBOL)
-        rows, numbers = np.unique(windows, axis=0, return_inverse=True)
-        order = arrays.sort_order(numbers)
-        holders = arrays.listed(numbers[order], len(rows), pa.array(owners[order]))
-        return cls(vocabulary, rows, holders, items["item_id"].to_pylist())
-
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The window, the text and the first word within that text of every occurrence."""
+    def of(cls, words: Words) -> "_Shard":
         vocabulary, symbols = words.encoded()
         sequence, bounds = joined(symbols, words.bounds)
-        places = arrays.places_in(vocabulary, self.vocabulary)
-        possible = np.flatnonzero(np.append(places >= 0, True)[self.rows].all(axis=1))
-        phrases = np.append(places + FIRST_SYMBOL, NO_SYMBOL)[self.rows[possible]]
-        found, starts = FMIndex(sequence).find(phrases)
-        texts = arrays.group_of(starts, bounds)
-        return possible[found], texts, starts - bounds[texts]
+        return cls(FMIndex(sequence), vocabulary, bounds)
+
+    def windows(
+        self, words: pa.Array, symbols: np.ndarray, sizes: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The items and the phrases of those windows in a block that may occur here.
+
+        Every window holds an *anchor* of half its width that starts at a multiple of that half. A
+        search for the anchors thus rules out several windows with each miss.
+        """
+        places = arrays.places_in(self.vocabulary, words).astype(np.int32)[symbols]
+        unknown_before, half = offsets_of(places < 0), (width + 1) // 2
+
+        def phrases(starts: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
+            own = places.take(starts[:, None] + np.arange(longest), mode="clip") + FIRST_SYMBOL
+            return np.where(np.arange(longest) < lengths[:, None], own, NO_SYMBOL)
+
+        items, starts = expand(offsets_of(sizes)[:-1], np.maximum(sizes - width + 1, sizes > 0))
+        lengths = np.minimum(sizes, width)[items]
+        known = np.flatnonzero(unknown_before[starts + lengths] == unknown_before[starts])
+        full, short = known[lengths[known] == width], known[lengths[known] < width]
+        anchors, held = arrays.distinct(-(-starts[full] // half) * half)
+        found, _ = self.index.search(phrases(anchors, np.full(len(anchors), half), half))
+        likely = np.append(full[flags(len(anchors), found)[held]], short)
+        return items[likely], phrases(starts[likely], lengths[likely], width)
+
+    def hits(self, block: pa.Table, width: int, item_ids: list[set]) -> Iterator[tuple]:
+        """The texts, starts and ends of a block's hits. Each text's ``item_ids`` are added to."""
+        for ids, words, symbols, sizes in zip(*((row.values for row in c) for c in block.columns)):
+            items, phrases = self.windows(words, symbols.to_numpy(), sizes.to_numpy(), width)
+            phrases, numbers = np.unique(phrases, axis=0, return_inverse=True)
+            order = arrays.sort_order(numbers)
+            holders = arrays.listed(numbers[order], len(phrases), ids.take(items[order]))
+            found, starts = self.index.find(phrases)
+            texts = arrays.group_of(starts, self.bounds)
+            for text, phrase in set(zip(texts.tolist(), found.tolist())):
+                item_ids[text].update(holders[phrase].as_py())
+            starts, lengths = starts - self.bounds[texts], (phrases != NO_SYMBOL).sum(axis=1)
+            yield arrays.merge_spans(texts, starts, starts + lengths[found])
 
 
 def _words(texts: Texts) -> Words:
     return texts.lowered().words(LETTERS_AND_DIGITS)
 
 
-def _search_shard(
-    windows: _Windows, texts: Texts, earlier_spans: pa.ListArray, earlier_ids: pa.ListArray
-) -> list:
-    """The findings of one block of windows, merged with those of the blocks before it."""
-    words = _words(texts)
-    found, owners, starts = windows.occurrences(words)
-    ends = starts + (windows.rows != NO_SYMBOL).sum(axis=1)[found]
-
-    item_ids = [set(ids) for ids in earlier_ids.to_pylist()]
-    for owner, window in set(zip(owners.tolist(), found.tolist())):
-        item_ids[owner].update(windows.item_ids[item] for item in windows.items[window].as_py())
-
-    spans = zip((owners, starts, ends), arrays.unlisted(earlier_spans))
-    owners, starts, ends = arrays.merge_spans(*map(np.concatenate, spans))
+def _search_shard(benchmark: SideTable, width: int, texts: Texts) -> list:
+    words, item_ids = _words(texts), [set() for _ in range(len(texts))]
+    shard, spans = _Shard.of(words), [np.zeros((3, 0), np.int64)]
+    for block in benchmark.blocks():
+        spans += shard.hits(block, width, item_ids)
+    owners, starts, ends = arrays.merge_spans(*np.concatenate(spans, axis=1))
     first_bytes = words.starts[words.bounds[owners] + starts]
     end_bytes = words.ends[words.bounds[owners] + ends - 1]
     first_points, end_points = texts.code_points_before(owners, np.stack((first_bytes, end_bytes)))

@@ -59,6 +59,12 @@ class FMIndex:
 
         A phrase is a row of symbols that the sequence has, with NO_SYMBOL after a short one.
         """
+        found, rows = self.search(phrases)
+        counts = rows[1] - rows[0]
+        return np.repeat(found, counts), self._locate(ranges(rows[0], counts))
+
+    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that occur, and the first and end rows of the suffixes that they begin."""
         alive = np.arange(len(phrases))
         rows = np.tile([[0], [self.first_rows[-1]]], len(phrases))
         for column in phrases.T[::-1]:
@@ -68,8 +74,7 @@ class FMIndex:
             rows[:, longer] = self.first_rows[symbols] + ranks
             occurs = rows[0] < rows[1]
             alive, rows = alive[occurs], rows[:, occurs]
-        counts = rows[1] - rows[0]
-        return np.repeat(alive, counts), self._locate(ranges(rows[0], counts))
+        return alive, rows
 
     def _locate(self, rows: np.ndarray) -> np.ndarray:
         """Step back through the sequence from each row until a sampled position is met."""

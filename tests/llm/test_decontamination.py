@@ -1,7 +1,10 @@
 import random
+import uuid
+from pathlib import Path
 
+from quadrille.llm import decontamination
 from quadrille.llm.decontamination import find_contamination
-from quadrille.plans.stages import local_table
+from quadrille.plans.stages import local_table, shared_folder
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.support.results import plan_of
@@ -48,3 +51,25 @@ def test_empty_tables_null_ids_and_clashing_columns(spark):
     assert [row["n_hit"] for row in records(find_contamination(docs, items.limit(0)))] == [0, 0]
     assert records(find_contamination(documents(spark, [None]), items))[0]["n_words"] == 0
     assert find_contamination(docs.limit(0), items).isEmpty()
+
+
+def test_a_shard_is_indexed_once_for_a_benchmark_of_many_blocks(
+    spark, set_limits, tmp_path, monkeypatch
+):
+    class Counted(decontamination.FMIndex):
+        def __init__(self, sequence):
+            (tmp_path / uuid.uuid4().hex).touch()
+            super().__init__(sequence)
+
+    def checkpoints():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("rdd-*"))
+
+    set_limits(broadcast_bytes=0)
+    monkeypatch.setattr(decontamination, "FMIndex", Counted)
+    rng, before = random.Random(2), checkpoints()
+    items = [(n, prose(rng, 20 + n % 9)) for n in range(200)]
+    texts = [" ".join(item.split()[n % 8 :][: 12 + n % 3]) for n, item in items[::3]]
+    found = records(find_contamination(documents(spark, texts, 2), benchmark(spark, items)))
+    expected = [(len(hit), ids) for _, hit, ids in brute_force.contamination(texts, items)]
+    assert [(row["n_hit"], row["item_ids"]) for row in found] == expected
+    assert len(list(tmp_path.iterdir())) == 2 and checkpoints() <= before
