@@ -4,7 +4,8 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +14,7 @@ from quadrille.llm.arrays import changes, distinct, ranges, scramble, sums
 from quadrille.llm.texts import Texts
 
 _CACHED_HASHES = 1 << 15
+_BITS_PER_SHINGLE = 2
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,18 @@ class ShingleSets:
         parts = (self.hashes, scramble(self.hashes))
         return np.column_stack([sums(part, self.bounds) for part in parts])
 
+    def bitmaps(self, words: np.ndarray) -> np.ndarray:
+        """Each set in so many 64-bit ``words``, one after the other. Every shingle flips one bit.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro
+        and Melo, 2020). A bitmap can be folded onto any width that divides its own.
+        """
+        bounds, owners = offsets_of(words), np.arange(len(words)).repeat(self.sizes)
+        flipped = np.zeros(bounds[-1], np.uint64)
+        places = bounds[owners] + (self.hashes >> 6).view(np.int64) % words[owners]
+        np.bitwise_xor.at(flipped, places, np.uint64(1) << (self.hashes & 63))
+        return flipped
+
     def signatures(self, coordinates: int) -> np.ndarray:
         """For each set and each of ``coordinates`` permutations, 32 bits of its first shingle."""
         factors = scramble(np.arange(coordinates, dtype=np.uint64)) | 1
@@ -66,6 +80,25 @@ class ShingleSets:
         return scramble(firsts).astype(np.uint32)
 
 
+def bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    """The power of two that suits the bitmaps of sets with these sizes."""
+    return 1 << np.ceil(np.log2(np.maximum(_BITS_PER_SHINGLE * sizes / 64, 1))).astype(np.int64)
+
+
+class Bitmaps(NamedTuple):
+    """The sizes of some sets, their connected groups, and bitmaps of :func:`bitmap_words` each."""
+
+    sizes: np.ndarray
+    groups: np.ndarray
+    bits: np.ndarray
+
+    def folded(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        """Some bitmaps of one width as the columns of a table with ``width`` rows."""
+        words = bitmap_words(self.sizes)
+        own = self.bits[ranges(offsets_of(words)[chosen], words[chosen])]
+        return np.bitwise_xor.reduce(own.reshape(len(chosen), -1, width), axis=1).T.copy()
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near duplicates, and how surely the signatures must reveal it."""
@@ -92,21 +125,56 @@ class Similarity:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_chance for chance in at_most)
 
+    @cached_property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
+    def may_link(self, sizes: np.ndarray, others: np.ndarray, flipped: np.ndarray) -> np.ndarray:
+        """Whether two sets can reach the threshold if their bitmaps differ in so many bits."""
+        share, whole = self._ratio
+        differing = np.maximum(flipped, np.abs(sizes - others))
+        return (whole + share) * differing <= (whole - share) * (sizes + others)
+
+    def with_prospects(self, guests: Bitmaps, hosts: Bitmaps) -> list[np.ndarray]:
+        """Which sets on either side may be linked with one on the other, in another group."""
+        found = [np.zeros(len(side.sizes), bool) for side in (guests, hosts)]
+        widths = [bitmap_words(side.sizes) for side in (guests, hosts)]
+        for pair in product(*map(np.unique, widths)):
+            rows, columns = (np.flatnonzero(own == width) for own, width in zip(widths, pair))
+            ours, theirs = guests.folded(rows, min(pair)), hosts.folded(columns, min(pair))
+            largest = guests.sizes[rows].max() + hosts.sizes[columns].max()
+            most = math.ceil(largest * (1 - self.threshold) / (1 + self.threshold))
+            for run in batches(np.full(len(rows), len(columns)), _CACHED_HASHES):
+                flipped = np.zeros((run.stop - run.start, len(columns)), np.int32)
+                for our_word, their_word in zip(ours[:, run, None], theirs):
+                    flipped += np.bitwise_count(our_word ^ their_word)
+                i, j = np.nonzero(flipped <= most)
+                a, b = rows[run][i], columns[j]
+                possible = self.may_link(guests.sizes[a], hosts.sizes[b], flipped[i, j])
+                possible &= guests.groups[a] != hosts.groups[b]
+                found[0][a[possible]] = found[1][b[possible]] = True
+        return found
+
     def links(self, texts: Texts, groups: np.ndarray) -> list[tuple[int, int]]:
         """Enough pairs of near duplicates to connect all that can be, given connected ``groups``.
 
-        Each text counts its matching coordinates with the earlier texts outside its own group.
-        Candidates are confirmed on the full sets, best first, and every link lets the rest of
-        the partner's group be skipped. Near copies thus cost one confirmation each.
+        Each text counts its matching coordinates with the earlier texts outside its own group,
+        unless their bitmaps rule them out. Candidates are confirmed on the full sets, best first,
+        and every link lets the rest of the partner's group be skipped. Near copies thus cost one
+        confirmation each.
         """
         sets = ShingleSets.of(texts, self.shingle_words)
         signatures, sizes = sets.signatures(self.coordinates), sets.sizes
         shingles, members = distinct(sets.hashes)
         in_probe = np.zeros(len(shingles), np.int32)
-        share, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        share, whole = self._ratio
+        width = bitmap_words(sizes.mean())
+        bitmaps = sets.bitmaps(np.full(len(sizes), width)).reshape(-1, width)
         groups, found = groups.copy(), []
         for probe in np.flatnonzero(sizes)[1:]:
             others = np.flatnonzero(groups[:probe] != groups[probe])
+            flipped = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+            others = others[self.may_link(sizes[probe], sizes[others], flipped)]
             matches = np.count_nonzero(signatures[others] == signatures[probe], axis=1)
             waiting = others[np.argsort(-matches)[: (matches >= self.min_matches).sum()]]
             own, at_once = members[sets.bounds[probe] : sets.bounds[probe + 1]], 1

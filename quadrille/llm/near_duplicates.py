@@ -9,6 +9,8 @@
    in the merge and all kept.
 4. The lists that start with the same document form a *cell*. Within it, pairs with ``t`` matches
    are confirmed on their full sets until everything that can be connected is. No pairs are listed.
+5. In a cell that is too large for one task, the documents that a first round leaves unconnected are
+   compared as short bitmaps. Only those that may still have a partner meet as texts.
 """
 
 from functools import partial
@@ -18,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.kernels.ragged import offsets_of
 from quadrille.llm.arrays import distinct
 from quadrille.llm.blocks import Blocks, Columns, answer_together, block_bytes, bucket_of
 from quadrille.llm.frames import from_text, id_and_text, settle, with_fields
-from quadrille.llm.minhash import ShingleSets, Similarity
+from quadrille.llm.minhash import Bitmaps, ShingleSets, Similarity, bitmap_words
 from quadrille.llm.texts import Texts
 from quadrille.operators.components import connected_components
 from quadrille.plans.limits import tasks_for
@@ -41,9 +44,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A component is all that chains of near duplicates connect, and is named by its smallest
     ``doc_id``, which is the one that is kept. Every link is confirmed on the full shingle sets.
 
-    A null, empty or blank text has no shingles and is linked to nothing. Rows with the same
-    ``doc_id`` are one document, linked through any of their texts. A row without an id is kept,
-    in no component. Other columns are ignored, and an empty table gives an empty result.
+    A null, empty or blank text has no shingles and is linked to nothing, and a long one is compared
+    whole. Rows with the same ``doc_id`` are one document, linked through any of their texts. A row
+    without an id is kept, in no component. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     docs = id_and_text(docs)
     sketch = from_text(partial(_sketch, similarity), "n_shingles long, digest binary, sign binary")
@@ -185,24 +189,65 @@ def _confirmed_links(
     links = _link_tiles(tiles, texts, similarity, tasks)
     if (crowded := cells.where("slices > 1")).isEmpty():
         return links
-    return links.union(_link_tiles(_stray_tiles(crowded, links, tasks), texts, similarity, tasks))
+    members = _with_prospects(_with_strays(crowded, links, tasks), texts, similarity, tasks)
+    if members.isEmpty():
+        return links
+    tiles = _meetings(members, tasks).select("doc_id", "cell", "tile", "group").distinct()
+    return links.union(_link_tiles(settle(tiles, tasks), texts, similarity, tasks))
 
 
-def _stray_tiles(crowded: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
-    """Tiles in which the documents outside a cell's largest component meet all of its slices."""
+def _with_strays(crowded: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """Add each document's ``group``, and ``is_stray`` if that is not the largest of its cell."""
     groups = connected_components(links).selectExpr("node AS doc_id", "component", "size")
     crowded = crowded.join(groups, "doc_id", "left").fillna(1, "size")
     crowded = settle(crowded.withColumn("group", F.coalesce("component", "doc_id")), tasks)
     largest = crowded.groupBy("cell").agg(F.expr("max(struct(size, group)).group AS largest"))
-    strays = look_up(crowded, settle(largest, tasks), ["cell"]).where("group != largest")
-    strays = settle(strays.drop("largest"))
-    visits = _slice_counts(strays, "visits", tasks)
-    guests = look_up(strays, visits, ["cell"]).withColumn("visit", _slice_of("visits"))
-    hosts = look_up(crowded, visits, ["cell"]).withColumn("slice", _slice_of("slices"))
-    guests = guests.withColumn("slice", F.explode(_all_of("slices")))
-    hosts = hosts.withColumn("visit", F.explode(_all_of("visits")))
+    marked = look_up(crowded, settle(largest, tasks), ["cell"])
+    return marked.selectExpr("cell", "doc_id", "weight", "group", "group != largest AS is_stray")
+
+
+def _with_prospects(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tasks: int
+) -> DataFrame:
+    """The members for which the bitmaps leave a link to another group of their cell possible."""
+
+    def fold(own: Texts) -> list:
+        sets = ShingleSets.of(own, similarity.shingle_words)
+        words = bitmap_words(sets.sizes)
+        bitmaps = np.split(sets.bitmaps(words), offsets_of(words)[1:-1])
+        return [sets.sizes, [bitmap.tobytes() for bitmap in bitmaps]]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        is_guest = tile["is_guest"].to_numpy()
+        sides = tile.filter(is_guest), tile.filter(~is_guest)
+        found = similarity.with_prospects(*map(_bitmaps_in, sides))
+        return pa.concat_tables(map(pa.Table.filter, sides, found)).select(["cell", "doc_id"])
+
+    needed = texts.join(members.select("doc_id"), "doc_id", "semi")
+    folded = settle(with_fields(needed, from_text(fold, "size long, bits binary")).drop("text"))
+    size = (F.octet_length("bits") + _DOCUMENT_BYTES) / block_bytes(texts.sparkSession)
+    light = members.join(folded, "doc_id").withColumn("weight", F.least(size, F.lit(1.0)))
+    tiles = _meetings(settle(light, tasks), tasks).repartition(tasks, "cell", "tile")
+    hopeful = tiles.groupBy("cell", "tile").applyInArrow(compare, "cell long, doc_id long")
+    return settle(members.join(hopeful.distinct(), ["cell", "doc_id"], "semi"), tasks)
+
+
+def _bitmaps_in(rows: pa.Table) -> Bitmaps:
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64)
+    return Bitmaps(rows["size"].to_numpy(), rows["group"].to_numpy(), bits)
+
+
+def _meetings(members: DataFrame, tasks: int) -> DataFrame:
+    """Tiles in which the strays of each cell, as guests, meet all of its members."""
+    sizes = "ceil(sum(weight)) AS slices", "ceil(sum(IF(is_stray, weight, 0))) AS visits"
+    counts = members.groupBy("cell").agg(*map(F.expr, sizes)).where("visits > 0")
+    members = look_up(members, settle(counts, tasks), ["cell"])
+    guests = members.where("is_stray").withColumn("visit", _slice_of("visits"))
+    hosts = members.withColumn("slice", _slice_of("slices"))
+    guests = guests.withColumns({"slice": F.explode(_all_of("slices")), "is_guest": F.lit(True)})
+    hosts = hosts.withColumns({"visit": F.explode(_all_of("visits")), "is_guest": F.lit(False)})
     tiles = guests.unionByName(hosts).withColumn("tile", F.expr("visit * slices + slice"))
-    return settle(tiles.select("doc_id", "cell", "tile", "group").distinct(), tasks)
+    return tiles.drop("weight", "is_stray", "slice", "slices", "visit", "visits")
 
 
 def _slice_counts(members: DataFrame, name: str, tasks: int) -> DataFrame:

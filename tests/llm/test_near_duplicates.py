@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadrille.llm.minhash import ShingleSets, Similarity
+from quadrille.llm.minhash import Bitmaps, ShingleSets, Similarity, bitmap_words
 from quadrille.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from quadrille.llm.texts import Texts
 from tests.llm import brute_force
@@ -73,6 +73,18 @@ def test_signatures_agree_as_often_as_independent_permutations_would():
     assert matches.min() >= Similarity().min_matches
 
 
+def test_bitmaps_rule_out_pages_of_one_template_but_no_pair_at_the_threshold():
+    rng = random.Random(22)
+    template = prose(rng, 200)
+    pages = [edited(rng, template, 10) for _ in range(500)]
+    # These pairs share exactly four fifths, and some have bitmaps of different widths.
+    pairs = [numbered_words(k, 0, share * k + 1) for k in range(1, 80) for share in (4, 5)]
+    sets = ShingleSets.of(Texts.of(pa.array(pages + pairs)), 2)
+    crowd = Bitmaps(sets.sizes, np.arange(len(sets.sizes)), sets.bitmaps(bitmap_words(sets.sizes)))
+    for found in Similarity(2).with_prospects(crowd, crowd):
+        assert found[len(pages) :].all() and found[: len(pages)].mean() < 0.2
+
+
 def test_near_copies_give_one_link_each():
     rng = random.Random(4)
     page = prose(rng, 200)
