@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee, with DataFrame operations alone.
 
 Each rule rejects a document if some share of it, such as that of symbols, is too high. Cutoffs are
-chosen per stratum on labelled documents, as in Learn-then-Test (Angelopoulos et al., 2021). A
-cutoff is *certified* if an exact binomial test shows that it rejects few good documents. The
-cutoffs of one rule are tested in a fixed sequence from lenient to strict, and a Bonferroni
-correction covers all rules and strata, so any certified cutoff may be picked.
+chosen per stratum on labelled documents, as in Learn-then-Test (Angelopoulos et al., 2021). The
+candidates are fixed beforehand: at each *level*, every rule's cutoff is that many thousandths of
+its customary limit. A level is *certified* if an exact binomial test shows that all rules together
+reject few good documents. Levels are tested in sequence from lenient to strict, and a Bonferroni
+correction covers the strata, so any certified level may be picked.
 """
 
 import math
@@ -21,13 +22,13 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
-# What each rule counts, and what it takes that as a share of.
+# What each rule counts, what it takes that as a share of, and its customary limit in percent.
 RULES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "non_letters": ("n_non_letters", "word_chars"),
-    "capitals": ("n_capitals", "word_chars"),
-    "duplicate_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
+    "symbols": ("n_symbols", "word_chars", 10),
+    "non_letters": ("n_non_letters", "word_chars", 30),
+    "capitals": ("n_capitals", "word_chars", 30),
+    "duplicate_lines": ("n_dup_lines", "n_lines", 30),
+    "repeated_words": ("n_repeat_words", "n_words", MAX_REPEAT_PERCENT),
 }
 
 _LEVELS = 1000
@@ -75,52 +76,56 @@ def calibrate_cutoffs(
     """``stratum``, ``rule``, ``cutoff`` and its evidence, from ``labels`` with ``quality`` 0 or 1.
 
     With the given ``confidence``, the rules together reject at most ``max_false_rejection`` of
-    the good documents that pass the base test, in every stratum at once. Of a rule's certified
-    cutoffs, the one with the fewest errors on the labels is taken, midway to the next lower share.
-    A rule gets no row if the labels are too few to certify a cutoff, or if none would help.
+    the good documents that pass the base test, in every stratum at once. Of the certified levels,
+    the one with the fewest errors on the labels is taken, and of tied ones the most lenient. It is
+    then moved midway to the next lower labelled document. A stratum gets no rows if its labels are
+    too few to certify a level, or if none would help; nor does an empty table.
 
     All labelled documents are used. Null labels and ids are ignored, an id with several labels is
     good if any says so, and a repeated row counts once. A null stratum is a stratum of its own.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("int") > 0).alias("good"))
-    holdout = (
+    histogram = settle(
         measured.where(~F.col("base_failed"))
-        .select("doc_id", _stratum(stratum), *(_level(rule).alias(rule) for rule in RULES))
+        .select("doc_id", _stratum(stratum), _passing_level().alias("level"))
         .join(verdicts.where("good IS NOT NULL"), "doc_id")
         .distinct()
-    )
-    histogram = settle(
-        holdout.unpivot(["stratum", "good"], list(RULES), "rule", "level")
-        .groupBy("stratum", "rule", "level")
+        .groupBy("stratum", "level")
         .agg(F.expr("count_if(good) AS good"), F.expr("count_if(NOT good) AS bad"))
     )
-    tests = max(histogram.select("stratum", "rule").distinct().count(), 1)
-    allowance = _allowed_rejections(max_false_rejection / len(RULES), (1 - confidence) / tests)
-    sizes = histogram.groupBy("stratum", "rule").agg(F.sum("good").alias("n_good"))
-    downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
+    sizes = histogram.groupBy("stratum").agg(F.sum("good").alias("n_good"))
+    allowance = _allowed_rejections(max_false_rejection, (1 - confidence) / max(sizes.count(), 1))
+    downwards = Window.partitionBy("stratum").orderBy(F.desc("level"))
     lower = F.lead("level", default=-1).over(downwards)
-    evidence = F.struct("cutoff", "n_good", "allowed", "good_rejected", "bad_rejected")
+    evidence = F.struct("chosen", "n_good", "allowed", "good_rejected", "bad_rejected")
+    cutoffs = (f"'{rule}', chosen * {RULES[rule][-1]} / {100 * _LEVELS}" for rule in RULES)
     return (
-        histogram.join(sizes.withColumn("allowed", allowance), ["stratum", "rule"])
+        histogram.join(sizes.withColumn("allowed", allowance), "stratum")
         .withColumn("good_rejected", F.sum("good").over(downwards))
         .withColumn("bad_rejected", F.sum("bad").over(downwards))
-        .withColumn("cutoff", F.floor((F.col("level") + lower) / 2) / _LEVELS)
+        .withColumn("chosen", F.floor((F.col("level") + lower) / 2))
         .where("good_rejected <= allowed AND bad_rejected > good_rejected")
-        .groupBy("stratum", "rule")
+        .groupBy("stratum")
         .agg(F.max_by(evidence, F.expr("(bad_rejected - good_rejected, level)")).alias("best"))
-        .select("stratum.*", "rule", "best.*")
+        .select("stratum.*", "best.*")
+        .selectExpr(
+            "stratum",
+            f"explode(map({', '.join(cutoffs)})) AS (rule, cutoff)",
+            "* EXCEPT (stratum, chosen)",
+        )
     )
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``broken_rules``, whose shares exceed their cutoffs, and ``kept``.
 
-    A document is kept if it passes the base test and breaks no rule. In a stratum without
-    cutoffs, the base test decides alone.
+    A document is kept if it passes the base test and breaks no rule; a share equal to its cutoff
+    breaks none. In a stratum without cutoffs, the base test decides alone. Columns with the names
+    of the added ones are replaced, and an empty table stays empty.
     """
     limits = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
     by_stratum = settle(cutoffs.groupBy(_stratum("stratum")).agg(limits))
-    shares = F.create_map(*(c for rule in RULES for c in (F.lit(rule), _level(rule) / _LEVELS)))
+    shares = F.create_map(*(c for rule in RULES for c in (F.lit(rule), _share(rule))))
     whole = F.struct("*").alias("row")
     rows = measured.select(_stratum(stratum), "doc_id", shares.alias("shares"), whole)
     broken = F.expr("map_keys(map_filter(shares, (rule, share) -> share > limits[rule]))")
@@ -158,10 +163,18 @@ def _stratum(column: str) -> Column:
     return F.struct(F.col(quoted(column)).cast("string").alias("stratum")).alias("stratum")
 
 
-def _level(rule: str) -> Column:
-    """A rule's share in thousandths, rounded up. These are the cutoffs that are tested."""
-    part, whole = RULES[rule]
-    return F.ceil(_LEVELS * F.col(part) / F.greatest(F.col(whole), F.lit(1)))
+def _share(rule: str) -> Column:
+    part, whole, _ = RULES[rule]
+    return F.expr(f"{part} / greatest({whole}, 1)")
+
+
+def _passing_level() -> Column:
+    """The strictest level at which a document breaks no rule."""
+    levels = (
+        F.expr(f"ceil({100 * _LEVELS} * {part} / ({limit} * greatest({whole}, 1)))")
+        for part, whole, limit in RULES.values()
+    )
+    return F.greatest(*levels)
 
 
 def _allowed_rejections(rate: float, significance: float) -> Column:

@@ -3,7 +3,8 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, pairwise
 
 from tests.llm.support import lowered, words_of
 
@@ -114,6 +115,39 @@ def quality_counts(text):
     }
 
 
+def quality_level(text):
+    """The least thousandths of the customary limits that a text stays within."""
+    counts, letters = quality_counts(text), "".join(words_of(text))
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    shares = [
+        Fraction(counts["n_symbols"], len(letters)) / 10,
+        Fraction(sum(not letter.isalpha() for letter in letters), len(letters)) / 30,
+        Fraction(sum(map(str.isupper, letters)), len(letters)) / 30,
+        Fraction(counts["n_dup_lines"], lines) / 30,
+        Fraction(counts["n_repeat_words"], counts["n_words"]) / 20,
+    ]
+    return math.ceil(100_000 * max(shares))
+
+
+def certified_levels(examples, rate=Fraction(1, 20)):
+    """The chosen level of each stratum, from (stratum, text, is good), by testing in sequence."""
+    strata, chosen = defaultdict(list), {}
+    for stratum, text, good in examples:
+        if not quality_counts(text)["base_failed"]:
+            strata[stratum].append((quality_level(text), good))
+    for stratum, own in strata.items():
+        n, best = sum(good for _, good in own), 0
+        for level, lower in pairwise([*sorted({level for level, _ in own}, reverse=True), -1]):
+            rejected = Counter(good for other, good in own if other >= level)
+            as_few = range(rejected[1] + 1)
+            chance = sum(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in as_few)
+            if chance > Fraction(1, 20) / len(strata):
+                break
+            if rejected[0] - rejected[1] > best:
+                best, chosen[stratum] = rejected[0] - rejected[1], (level + lower) // 2
+    return chosen
+
+
 def mix_targets(sizes, weights, budget=1.5, max_epochs=2):
     """Share out, cap, and share the excess out again until nothing is over."""
     capped = {}

@@ -12,6 +12,7 @@ from quadrille.llm import jobs, jobs_sql
 from quadrille.llm.chats import parse_chats
 from tests.llm import brute_force
 from tests.llm.support import records, words_of
+from tests.llm.test_suffix_tree_model import PlainTree
 from tests.llm.test_token_files import ids_of
 from tests.support.results import assert_same
 from tests.support.tables import run_sql, table
@@ -57,6 +58,8 @@ def test_personal_data(run, texts):
         assert row["base_sha256"] == digest(",".join(written))
         assert set(written) <= set(row["spans"].split(","))
     assert sum("name" in row["spans"] for row in found) < 0.01 * len(found)
+    kinds = {span.partition(":")[0] for row in found for span in row["spans"].split(",")}
+    assert "secret" in kinds
 
 
 def test_near_duplicates(run, texts):
@@ -94,15 +97,25 @@ def test_language_model_scores(run, docs, texts):
         assert row["held_out"] == (fold(row, 10) == 0)
         assert list(row.values())[2:6] == pytest.approx(base, rel=1e-10)
     assert sum(row["score"] - row["base_score"] for row in found if row["held_out"]) > 0
+    expected = list(map(PlainTree(training, max_depth=4).score, texts.values()))
+    assert [row["score"] for row in found] == pytest.approx(expected, rel=1e-9)
 
 
-def test_quality_verdicts(run, texts, folder):
+def test_quality_verdicts(run, docs, texts, folder):
     found, good = run(jobs.quality_verdicts), labels(folder, "quality")
     for row, text in zip(found, texts.values()):
         assert brute_force.quality_counts(text).items() <= row.items()
         assert row["kept"] == (not row["base_failed"] and not row["broken_rules"])
     passing = [row["kept"] for row in found if good.get(row["doc_id"]) and not row["base_failed"]]
     assert sum(passing) >= 0.95 * len(passing)
+    examples = [(doc["lang"], doc["text"], good.get(doc["doc_id"])) for doc in docs]
+    levels = brute_force.certified_levels(one for one in examples if one[2] is not None)
+    judged = [(doc, row) for doc, row in zip(docs, found) if not row["base_failed"]]
+    for doc, row in judged:
+        level = brute_force.quality_level(doc["text"])
+        assert row["kept"] == (level <= levels.get(doc["lang"], level))
+    bad = [r["kept"] for d, r in judged if good.get(d["doc_id"]) == 0 and d["lang"] in levels]
+    assert bad and sum(bad) < len(bad) / 2
 
 
 def test_source_mix(run, docs):
