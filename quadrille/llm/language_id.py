@@ -22,8 +22,7 @@ from quadrille.plans.stages import Batches
 
 UNDETERMINED = "und"
 
-_FEATURE_BITS = 16
-_FEATURES = 1 << _FEATURE_BITS
+_FEATURE_BITS = range(1, 17)
 _LONGEST_GRAM = 4
 _SMOOTHING = 0.01
 _LEAST_SCRIPT_SHARE = 0.02
@@ -63,7 +62,7 @@ class LanguageModel:
     def _label(self, texts: Texts, penalty: int) -> list:
         words = texts.words(LETTERS)
         vocabulary, numbers = words.encoded()
-        spelling = _Spelling.of(vocabulary, self.scripts)
+        spelling = _Spelling.of(vocabulary, self.scripts, len(self.gram_scores))
         worded = np.flatnonzero(spelling.letters[numbers])
         if not len(worded) or not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
@@ -99,16 +98,17 @@ class LanguageModel:
         return np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT).astype(np.int32)
 
 
-def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
-    """Count the n-grams and scripts of every ``text`` under its ``lang``.
+def fit_languages(docs: DataFrame, model_bytes: int = 64 << 20) -> LanguageModel:
+    """Count the n-grams and scripts of every ``text`` under its ``lang``, however many there are.
 
-    Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time.
-    The model takes 256 KiB per language; more than ``max_languages`` of them are refused.
+    N-grams are hashed into 65,536 features per language, or into as many as keep the model, which
+    every task holds, within ``model_bytes``. Rows with a null ``lang`` or without letters teach
+    nothing, and repeated rows count each time.
     """
     rows = docs.selectExpr("string(lang)", "string(text)").where("lang IS NOT NULL")
-    if (found := rows.select("lang").distinct().count()) > max_languages:
-        raise ValueError(f"there are {found} languages, and max_languages is {max_languages}")
-    scripts, slots = script_table(), _FEATURES + len(SCRIPTS)
+    room = model_bytes // (4 * max(rows.select("lang").distinct().count(), 1))
+    features = max((1 << bits for bits in _FEATURE_BITS if 1 << bits <= room), default=2)
+    scripts, slots = script_table(), features + len(SCRIPTS)
 
     def count(batches: Batches) -> Batches:
         tallies = defaultdict(lambda: np.zeros(slots))
@@ -116,7 +116,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
             for language in batch["lang"].unique():
                 own = batch["text"].filter(pc.equal(batch["lang"], language))
                 for texts in Texts.of(own).runs(4 * RUN_BYTES):
-                    tallies[language.as_py()] += _tally(texts, scripts)
+                    tallies[language.as_py()] += _tally(texts, scripts, features)
         for language, tally in tallies.items():
             seen = np.flatnonzero(tally)
             names = pa.repeat(language, len(seen))
@@ -130,9 +130,9 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     table = np.zeros((slots, len(profiles)), np.float32)
     table[seen, languages] = amounts
 
-    grams, letters = table[:_FEATURES], table[_FEATURES:]
+    grams, letters = table[:features], table[features:]
     shares = grams / grams.sum(axis=0)
-    background = shares.sum(axis=1, keepdims=True) / max(len(profiles), 1) + 1 / _FEATURES
+    background = shares.sum(axis=1, keepdims=True) / max(len(profiles), 1) + 1 / features
     gram_scores = np.log(shares + _SMOOTHING * background)
     gram_scores[0] = 0
     uses_script = letters >= _LEAST_SCRIPT_SHARE * letters.sum(axis=0)
@@ -197,7 +197,7 @@ class _Spelling:
     scripts: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array, script_of: np.ndarray) -> "_Spelling":
+    def of(cls, vocabulary: pa.Array, script_of: np.ndarray, features: int) -> "_Spelling":
         words = Texts.of(vocabulary)
         spaced = np.insert(words.data, words.bounds[1:], ord(" ")).tobytes()
         points = np.frombuffer(spaced.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
@@ -212,16 +212,16 @@ class _Spelling:
         for back, row in enumerate(grams):
             older = np.roll(points, back)
             hashes = arrays.scramble(hashes + older)
-            row[:] = np.maximum(hashes >> (64 - _FEATURE_BITS), 1) * within
+            row[:] = np.maximum(hashes >> (65 - features.bit_length()), 1) * within
             within &= (older != ord(" ")) | (back == 0)
         return cls(bounds, grams, np.diff(letters_before), first_scripts)
 
 
-def _tally(texts: Texts, script_of: np.ndarray) -> np.ndarray:
+def _tally(texts: Texts, script_of: np.ndarray, features: int) -> np.ndarray:
     """The count of every feature, followed by the number of letters in every script."""
     vocabulary, numbers = texts.words(LETTERS).encoded()
-    spelling = _Spelling.of(vocabulary, script_of)
+    spelling = _Spelling.of(vocabulary, script_of, features)
     uses = np.bincount(numbers) * (spelling.letters > 0)
     per_character = np.repeat(uses, np.diff(spelling.bounds))
-    grams = sum(np.bincount(row, per_character * (row > 0), _FEATURES) for row in spelling.grams)
+    grams = sum(np.bincount(row, per_character * (row > 0), features) for row in spelling.grams)
     return np.append(grams, np.bincount(spelling.scripts, uses * spelling.letters, len(SCRIPTS)))
