@@ -25,9 +25,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Kernel = Callable[..., Sequence[np.ndarray | pa.Array | list]]
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` as a long and ``text`` as a string."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
+    """Only ``doc_id`` as a long, ``text`` as a string, and any ``others``."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
 
 
 def ascii_lower(text: str) -> Column:

@@ -74,14 +74,16 @@ class Mix:
             .drop("parts")
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, place: str | None = None) -> DataFrame:
         """The mix in the columns of the input: a row for each pass that takes from a document.
 
-        Where a pass takes only some of its words, ``text`` is cut down to those.
+        Where a pass takes only some of its words, ``text`` is cut down to those. If a ``place`` is
+        named, that column is added, and sorts each pass to the shard and slot of its first words.
         """
         spans = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
         passes = self._pieces().groupBy(*_RUN, "offset", "size", "epoch")
-        passes = passes.agg(spans, F.expr("sum(end - start) = size AS is_whole"))
+        first_slot = F.expr("min_by(struct(shard, slot, offset), start) AS place")
+        passes = passes.agg(spans, F.expr("sum(end - start) = size AS is_whole"), first_slot)
         joined = self._with_content(passes, F.struct("*").alias("doc"))
         text = F.col("doc.text").cast("string")
         words = F.when(~F.col("is_whole"), F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0))
@@ -90,8 +92,10 @@ class Mix:
         columns = (
             (mixed if name.lower() == "text" else F.col(f"doc.{quoted(name)}")).alias(name)
             for name in self.docs.columns
+            if name != place
         )
-        return evaluate_once(joined, words=words).select(*columns)
+        added = [F.col("place").alias(place)] if place else []
+        return evaluate_once(joined, words=words).select(*columns, *added)
 
     def _with_content(self, wanted: DataFrame, content: Column) -> DataFrame:
         """Add each row's ``content``, shuffled once. Piles are thinned out and joined by run."""

@@ -49,9 +49,14 @@ _OPENING_CHARACTERS = 32
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    order_by: str = "doc_id",
 ) -> DataFrame:
-    """Encode ``docs`` in ascending ``doc_id`` order into ``folder``, and return the manifest.
+    """Encode ``docs`` into ``folder``, in ascending order of ``order_by``, and return the manifest.
 
     Every text is followed by ``end_id``. Documents run on from one sequence to the next, but not
     across shards. The manifest has ``shard``, ``file``, ``n_sequences``, ``n_tokens`` and the
@@ -63,7 +68,7 @@ def write_token_files(
     are all written, ordered by how their texts open and then by a hash of them; rows without an
     id come last. Other columns are ignored. An empty table gives an empty manifest.
     """
-    spark, docs = docs.sparkSession, id_and_text(docs)
+    spark = docs.sparkSession
     location, run = qualified(spark, folder), uuid.uuid4().hex[:12]
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -86,7 +91,7 @@ def write_token_files(
 
     keep_batches_small(spark)
     shards = math.ceil(text_bytes(docs) / (_BLOCKS_PER_SHARD * block_bytes(spark)))
-    ordered = _in_shards(docs, max(shards, spark.sparkContext.defaultParallelism))
+    ordered = _in_shards(docs, max(shards, spark.sparkContext.defaultParallelism), order_by)
     receipts = ordered.mapInArrow(write, _RECEIPT)
     _publish(receipts.toArrow().sort_by("shard"), location)
     return read_manifest(spark, folder)
@@ -214,13 +219,14 @@ class _Packer:
         return pa.record_batch(columns, self.schema.names).cast(self.schema)
 
 
-def _in_shards(docs: DataFrame, shards: int) -> DataFrame:
+def _in_shards(docs: DataFrame, shards: int, order_by: str) -> DataFrame:
     """The rows in order, as even ranges. A range may end among rows with one id, or equal rows."""
     opening = F.substring("text", 1, _OPENING_CHARACTERS)
     tie = F.struct(opening, F.xxhash64("text"), F.spark_partition_id())
-    order = F.asc_nulls_last("doc_id"), "tie"
-    ranges = docs.withColumn("tie", tie).repartitionByRange(shards, *order)
-    return ranges.sortWithinPartitions(*order).drop("tie")
+    rows = id_and_text(docs, F.col(order_by).alias("place")).withColumn("tie", tie)
+    order = F.asc_nulls_last("doc_id" if order_by == "doc_id" else "place"), "tie"
+    ranges = rows.repartitionByRange(shards, *order)
+    return ranges.sortWithinPartitions(*order).drop("place", "tie")
 
 
 def _publish(receipts: pa.Table, location: str) -> None:

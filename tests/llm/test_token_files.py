@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 from quadrille.llm import token_files
 from quadrille.llm.encoding import Encoder
+from quadrille.llm.frames import settle
+from quadrille.llm.mixing import mix_sources
 from quadrille.llm.texts import Texts
 from quadrille.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
@@ -105,3 +107,16 @@ def test_a_rerun_replaces_the_content_even_by_nothing(spark, tmp_path):
     for texts in (["a", "b", "c"], ["d"], []):
         write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(), 2)
         assert len(records(read_token_files(spark, str(tmp_path)))) == len(texts)
+
+
+def test_a_mix_is_written_in_its_own_order_with_every_source_in_every_shard(spark, tmp_path):
+    rng = random.Random(40)
+    docs = documents(spark, [prose(rng, 8) for _ in range(900)])
+    docs = docs.selectExpr("*", "string(doc_id DIV 300) AS source")
+    mix = mix_sources(docs, [1], budget=2, max_epochs=2, block_words=8).documents(place="place")
+    manifest = write_token_files(settle(mix), str(tmp_path), tokenizer_file(), 2, order_by="place")
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").toArrow()
+    ids, firsts = stored["doc_id"].to_numpy(), sorted(row.first_token for row in manifest.collect())
+    shards = np.split(ids, np.searchsorted(stored["start"], firsts[1:]))
+    assert sorted(ids) == sorted([*range(900)] * 2) and np.mean(ids[1:] == ids[:-1]) < 0.01
+    assert len(shards) > 1 and all(set(shard // 300) == {0, 1, 2} for shard in shards)
