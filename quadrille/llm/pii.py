@@ -37,7 +37,8 @@ class PiiTagger:
 
         ``pattern_spans`` are the checked matches of the fixed patterns. ``spans`` are all of
         those, and the entities of the CRF that overlap none of them, by start. In ``masked_text``
-        each is replaced by its kind, as in ``[EMAIL]``.
+        each is replaced by its kind, as in ``[EMAIL]``. Of overlapping entities that score alike,
+        the one that ends later is taken.
 
         A null or empty text has no spans and stays as it is. Texts of any length are read whole.
         Each row is judged alone, so repeats agree; other columns are kept unless they have the

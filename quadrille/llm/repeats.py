@@ -49,9 +49,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     added columns are ``n_bytes``, ``n_removed``, ``removed_spans`` (the longest runs, as byte
     ``start`` and ``end``) and ``kept_bytes``, which may begin or end a run within a character.
 
-    A null or empty text has no bytes. Repeats within one document stay, and so do those between
-    rows with the same id. A row without an id is left whole and removes nothing elsewhere. Other
-    columns are kept, unless they have the name of an added one. An empty table stays empty.
+    A null or empty text has no bytes, and a long one is searched whole. Repeats within one document
+    stay, and so do those between rows with the same id. A row without an id is left whole and
+    removes nothing elsewhere. Other columns are kept, unless they have the name of an added one. An
+    empty table stays empty.
     """
     if min_bytes < _SHORTEST_MATCH:
         raise ValueError(f"matches must be at least {_SHORTEST_MATCH} bytes long")

@@ -52,7 +52,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of one half.
 
         Only the text is read, all of it and without a shuffle, so equal texts score alike. A null
-        or empty text, or one without words, scores 0.
+        or empty text, or one without words, scores 0. Columns with the names of the added ones are
+        replaced, and an empty table stays empty.
         """
 
         def kernel(texts: Texts) -> list[np.ndarray]:

@@ -72,6 +72,13 @@ def test_inference_equals_listing_all_segmentations(seed):
     assert chances == pytest.approx(np.array(expected) / weights.sum())
 
 
+def test_of_tied_entities_the_later_is_taken():
+    segments = Segments(np.zeros(2, int), np.array([0, 1]), np.array([2, 3]), np.zeros((2, 1), int))
+    model = SemiMarkovCRF(np.ones((1, 1)), np.zeros((2, 2)))
+    (taken,) = model.best_segmentation(sorted(model.contenders(segments)))
+    assert (taken.start, taken.end) == (1, 3)
+
+
 def test_held_out_entities_are_found_and_plain_text_is_left_alone(tagger):
     rng = random.Random(10)
     examples = [planted(prose(rng, 12), rng) for _ in range(300)] + [(prose(rng, 5000), [])]

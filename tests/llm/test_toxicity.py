@@ -1,8 +1,16 @@
 """The insults and all other sentences here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pytest
 
 from quadrille.llm import toxicity
+from quadrille.llm.texts import Texts
 from quadrille.llm.toxicity import fit_toxicity
 from quadrille.plans.stages import local_table
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashing_columns
@@ -66,3 +74,36 @@ def test_odd_rows_and_missing_labels(spark):
     untaught = fit_toxicity(docs, labels.limit(0))
     assert scores(untaught, spark, ["scum", None]) == [0, 0]
     assert fit_toxicity(docs.limit(0), labels).score(docs.limit(0)).isEmpty()
+
+
+def test_features_equal_plain_counts_of_words_and_their_beginnings():
+    def plain(text):
+        words, vector = Counter(re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())), Counter()
+        for word, count in words.items():
+            beginnings = (word[:n] + b"-" for n in (3, 4, 5, 6, 7, 8, 10, 12) if n <= len(word))
+            for feature in (word, *beginnings):
+                vector[feature] += (1 + math.log(count)) / math.sqrt(len(words) + 10)
+        return vector
+
+    rng = random.Random(41)
+    texts = [f"{prose(rng, 12)}, Ka ka" for _ in range(10)]
+    bags = toxicity._bags_of(Texts.of(pa.array(texts)))
+    features = np.setdiff1d(bags[0].features, [0])
+    matrix = toxicity._Matrix.of(bags, features, np.ones(len(features)))
+    # The products of all pairs of texts do not depend on how the features are numbered.
+    products = [matrix.times(matrix.transposed_times(row)) for row in np.eye(len(texts))]
+    vectors = list(map(plain, texts))
+    assert np.allclose(products, [[sum(a[f] * b[f] for f in a) for b in vectors] for a in vectors])
+
+
+def test_the_gradient_is_that_of_the_loss_and_is_small_at_the_fit(spark, monkeypatch):
+    def checking(objective, start, minimize=toxicity._minimize):
+        point, step = np.random.default_rng(0).normal(size=(2, len(start))) * [[0.1], [1e-6]]
+        slope = (objective(point + step)[0] - objective(point - step)[0]) / 2
+        assert slope == pytest.approx(objective(point)[1] @ step, rel=1e-5)
+        best = minimize(objective, start)
+        assert np.linalg.norm(objective(best)[1]) < 0.01 * np.linalg.norm(objective(start)[1])
+        return best
+
+    monkeypatch.setattr(toxicity, "_minimize", checking)
+    assert len(fit_toxicity(*labelled(spark, list(biased_examples()))).weights) > 0
