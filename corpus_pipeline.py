@@ -4,6 +4,11 @@ Every stage takes a session, the documents that the stage before it kept, and th
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
 their names. An empty table passes through every stage. A document without text is neither toxic,
 a duplicate nor contaminated; it leaves at the mix, which takes only words.
+
+Every stage reads texts of any length whole. Repeated rows become one among the near duplicates, and
+count each time in all other stages. A toxicity of exactly one half, a similarity of exactly four
+fifths and exactly a twentieth of contaminated words all count against a document. Of equal
+documents the one with the smallest id stays, and rows with one id are written in a fixed order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
