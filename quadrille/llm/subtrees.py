@@ -65,6 +65,11 @@ class Borders:
             tied = tied[np.append(keys, -1)[place] == own]
         return ranges
 
+    def span(self, name: int) -> int:
+        """The number of ranges that share a context."""
+        first, row = divmod(name, self.depth)
+        return int(np.searchsorted(self.keys[row], self.keys[row][first], "right")) - first + 1
+
     def shared_by(self, number: int) -> dict[tuple[int, ...], tuple[int, ...]]:
         """The tokens of each context that a range shares, by its names from the root down."""
         return {

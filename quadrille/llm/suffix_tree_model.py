@@ -7,8 +7,8 @@ parent. Each token is scored in the longest context that is kept.
 The tree grows with the corpus, so it is never held or stored as a whole. The tokens of the training
 texts and of the scored ones are shuffled once, with their contexts, into equal ranges of those
 contexts. Each task grows the subtrees of its range, and sends back what they add to each text's
-score. Only the few contexts at the ends of a range, such as the commonest words, are counted by
-groups and joins; see :mod:`quadrille.llm.subtrees`.
+score. Only the few contexts at the ends of a range, such as the commonest words, are added up
+across tasks; see :mod:`quadrille.llm.subtrees`.
 """
 
 import math
@@ -40,13 +40,15 @@ _SAMPLES_PER_RANGE = 100
 
 _LONG, _LONGS, _DOUBLE = pa.int64(), pa.list_(pa.int64()), pa.float64()
 _SHIPMENT = pa.schema({"range": pa.int32(), "block": _LONG, "steps": pa.binary()})
-_SHARED_COUNTS = pa.schema({"asker": pa.int32(), "name": _LONG, "token": _LONG, "count": _LONG})
+# The tokens after a shared context are added up in as many slices as there are ranges that ask.
+_COUNTS = {"asker": pa.int32(), "name": _LONG, "tokens": _LONGS, "counts": _LONGS}
+_QUESTIONS = pa.schema(_COUNTS | {"slice": _LONG})
+_ANSWERS = pa.schema(_COUNTS | {"total": _LONG, "types": _LONG})
 # A finding is either what a range adds to the texts of one block, or its evidence on some contexts.
 # Under the ``name`` of a shared context, it holds only if that context turns out to be kept.
 _ADDITIONS = {"sender": _LONG, "texts": pa.list_(pa.int32()), "weights": pa.list_(_DOUBLE)}
 _EVIDENCE = {"depth": _LONG, "tested": _LONG, "kept": _LONG, "lineage": _LONGS, "gain": _DOUBLE}
 _FINDINGS = pa.schema({"name": _LONG} | _ADDITIONS | _EVIDENCE)
-_CONTEXT_SIZES = ("sum(count) AS total", "count_if(count > 0) AS types")
 _SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
@@ -110,10 +112,9 @@ class SuffixTreeModel:
         shipments = blocks.rows.mapInArrow(grower.ship, from_arrow_schema(_SHIPMENT))
         ranges = shipments.repartitionById(len(borders) + 1, "range").groupBy("range")
 
-        asked = ranges.applyInArrow(lambda own: grower.ask(own), from_arrow_schema(_SHARED_COUNTS))
-        grams = asked.groupBy("name", "token").agg(F.sum("count").alias("count"))
-        sizes = grams.groupBy("name").agg(*map(F.expr, _CONTEXT_SIZES))
-        answers = asked.drop("count").join(grams, ["name", "token"]).join(sizes, "name")
+        asked = ranges.applyInArrow(lambda own: grower.ask(own), from_arrow_schema(_QUESTIONS))
+        slices = asked.repartition(len(borders) + 1, "name", "slice").groupBy("name", "slice")
+        answers = slices.applyInArrow(_added_up, from_arrow_schema(_ANSWERS))
         answers = answers.repartitionById(len(borders) + 1, "asker").groupBy("asker")
         together, columns = ranges.cogroup(answers), from_arrow_schema(_FINDINGS)
         return settle(together.applyInArrow(lambda own, known: grower.finish(own, known), columns))
@@ -223,11 +224,14 @@ class _Grower(NamedTuple):
 
     def ask(self, shipments: pa.Table) -> pa.Table:
         (steps, _), number = _received(shipments), shipments["range"][0].as_py()
-        asked = [
-            pa.table([np.full(len(ids), number), np.full(len(ids), name), ids, n], _SHARED_COUNTS)
-            for name, ids, n in count_shared(steps, steps[-1] & 1, self.borders, number)
-        ]
-        return pa.concat_tables([_SHARED_COUNTS.empty_table(), *asked])
+        asked = []
+        for name, tokens, counts in count_shared(steps, steps[-1] & 1, self.borders, number):
+            span = self.borders.span(name)
+            order = arrays.sort_order(tokens % span)
+            lists = (arrays.listed(tokens[order] % span, span, x[order]) for x in (tokens, counts))
+            columns = [[number] * span, [name] * span, *lists, np.arange(span)]
+            asked.append(pa.table(columns, _QUESTIONS))
+        return pa.concat_tables([_QUESTIONS.empty_table(), *asked])
 
     def finish(self, shipments: pa.Table, answers: pa.Table) -> pa.Table:
         findings = pa.Table.from_pylist(list(self._findings(shipments, answers)), _FINDINGS)
@@ -261,10 +265,26 @@ class _Grower(NamedTuple):
 
     def _shared(self, number: int, answers: pa.Table) -> Iterator[Shared]:
         for lineage, context in self.borders.shared_by(number).items():
-            if len(own := answers.filter(pc.equal(answers["name"], lineage[-1]))):
-                sizes = own["total"][0].as_py(), own["types"][0].as_py()
-                following = own["token"].to_numpy(), own["count"].to_numpy()
-                yield Shared(lineage, context, *sizes, *following)
+            own = answers.filter(pc.equal(answers["name"], lineage[-1]))
+            tokens, counts = _flat(own, "tokens", "counts")
+            if len(tokens):
+                sizes = (pc.sum(own[name]).as_py() for name in ("total", "types"))
+                yield Shared(lineage, context, *sizes, tokens, counts)
+
+
+def _added_up(questions: pa.Table) -> pa.Table:
+    """The same lists with the counts of all askers together, and the sizes of the whole slice."""
+    tokens, counts = _flat(questions, "tokens", "counts")
+    places = arrays.distinct(tokens)[1]
+    sums = np.bincount(places, counts).astype(np.int64)
+    bounds = offsets_of(pc.list_value_length(questions["tokens"]).to_numpy())
+    sizes = (np.full(len(questions), size) for size in (sums.sum(), np.count_nonzero(sums)))
+    asked = questions.select(["asker", "name", "tokens"]).columns
+    return pa.table([*asked, pa.ListArray.from_arrays(bounds, sums[places]), *sizes], _ANSWERS)
+
+
+def _flat(rows: pa.Table, *lists: str) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in lists]
 
 
 def _each_row(batches: Batches) -> Iterator[dict]:
@@ -281,7 +301,7 @@ def _totals(root: Root, block: pa.Table, additions: pa.Table) -> pa.Table:
     (own,) = block.to_pylist()
     counts, bounds = root.count(unpacked(own["tokens"])[0]), offsets_of(own["n_tokens"])
     base = arrays.sums(np.log10(root.chance(counts)), bounds)
-    texts, weights = (pc.list_flatten(additions[name]).to_numpy() for name in ("texts", "weights"))
+    texts, weights = _flat(additions, "texts", "weights")
     scores = {
         "doc_id": pa.array(own["doc_ids"], _LONG),
         "n_tokens": np.diff(bounds),
