@@ -2,5 +2,5 @@
 
 A source is a folder of Parquet tables or a mapping from input names to raw files; see
 :mod:`quadrille.jobs.inputs`. Jobs that also write something take an ``output`` path, and
-without one write to a new folder under ``spark.checkpoint.dir`` and log where that is.
+without one write to a new folder in Spark's warehouse and log where that is.
 """
