@@ -7,7 +7,6 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from quadrille.functions.crs import DEGREES, srid_of
 from quadrille.functions.geometry import point
