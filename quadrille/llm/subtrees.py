@@ -102,7 +102,7 @@ class Level(NamedTuple):
     parents: np.ndarray
     totals: np.ndarray
     gains: np.ndarray
-    """For each context: how much better than its parent it predicts left-out occurrences."""
+    """For each context: how much better than its parent it predicts this range's occurrences."""
 
     shared: dict[tuple[int, ...], int]
     """The shared ones among the contexts, by their lineage."""
@@ -144,8 +144,8 @@ def grow(
         numbers, reached = np.cumsum(is_tested, dtype=np.int32) - 1, np.flatnonzero(is_tested[own])
         steps, own, totals = steps[reached], numbers[own[reached]], totals[is_tested]
         gram_keys, longer = _dense(_paired(own, tokens[steps]))
-        owners, counts = gram_keys >> _ID_BITS, np.bincount(longer, trains[steps])
-        types = np.bincount(owners, counts > 0)
+        owners, in_range = gram_keys >> _ID_BITS, np.bincount(longer, trains[steps])
+        counts, types = in_range.copy(), np.bincount(owners, in_range > 0)
         for place, known in zip(numbers[places], given):
             following = np.flatnonzero(owners == place)
             listed = places_in(known.tokens, gram_keys[following] % (1 << _ID_BITS))
@@ -156,7 +156,7 @@ def grow(
         inherited = chance[shorter], held_out[shorter]
         chance, held_out = _smoothed(counts, totals[owners], types[owners], inherited)
         weights = np.rint(np.log10(chance / inherited[0]) / _GRAIN) * _GRAIN
-        gains = np.bincount(owners, counts * np.log(held_out / inherited[1]))
+        gains = np.bincount(owners, in_range * np.log(held_out / inherited[1]))
         above = {known.lineage: int(place) for place, known in zip(numbers[places], given)}
         yield Level(steps, own, weights[longer], keys[is_tested] >> _ID_BITS, totals, gains, above)
         parents, grams = own, longer
