@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from quadrille.jobs.census import NEAR
 from quadrille.jobs.inputs import Inputs, Source
-from quadrille.operators.spatial_join import count_matches, near
+from quadrille.operators.spatial_join import box_once, count_matches, near
 from quadrille.plans.stages import materialize
+from quadrille.sources.boxed import BoxedLayer
+
+Layers = Mapping[str, BoxedLayer]
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +29,17 @@ class Join(NamedTuple):
     predicate: str
     second: str
 
-    def count_pairs(self, inputs: Inputs) -> DataFrame:
+    def count_pairs(self, layers: Layers) -> DataFrame:
         """One row with the number of matching pairs of rows."""
-        return self._matches(inputs).toDF("pair_count")
+        return self._matches(layers).toDF("pair_count")
 
-    def count_groups(self, inputs: Inputs) -> DataFrame:
+    def count_groups(self, layers: Layers) -> DataFrame:
         """One row with the number of ids of the second layer that have a match."""
-        return self._matches(inputs, "id").agg(F.count("*").alias("group_count"))
+        return self._matches(layers, "id").agg(F.count("*").alias("group_count"))
 
-    def _matches(self, inputs: Inputs, *per: str) -> DataFrame:
-        second = inputs.joinable(self.second).select(*per, "geometry")
-        first = second if self.first == self.second else inputs.joinable(self.first)
+    def _matches(self, layers: Layers, *per: str) -> DataFrame:
+        second = layers[self.second].select(*per)
+        first = second if self.first == self.second else layers[self.first]
         predicate = near(NEAR) if self.predicate == "near" else self.predicate
         return count_matches(first, second, predicate)
 
@@ -102,18 +105,24 @@ def _run(
     spark: SparkSession,
     source: Source,
     joins: dict[int, Join],
-    measure: Callable[[Join, Inputs], DataFrame],
+    measure: Callable[[Join, Layers], DataFrame],
 ) -> DataFrame:
-    """Run a few joins at a time, and log each one's size as soon as it is known."""
+    """Read each layer once, run a few joins at a time, and log each size as soon as it is known."""
     inputs = Inputs.of(spark, source)
+    names = sorted({name for join in joins.values() for name in (join.first, join.second)})
+
+    @inheritable_thread_target(spark)
+    def load(name: str) -> BoxedLayer:
+        return box_once(inputs.joinable(name).select("id", "geometry"))
 
     @inheritable_thread_target(spark)
     def run_one(number: int) -> DataFrame:
         join, started = joins[number], time.monotonic()
-        result = materialize(measure(join, inputs).selectExpr(f"{number} AS join_no", "*"))
+        result = materialize(measure(join, layers).selectExpr(f"{number} AS join_no", "*"))
         size, seconds = result.first()[1], time.monotonic() - started
         log.info("join %d, %s: %d in %.1f s", number, " ".join(join), size, seconds)
         return result
 
     with ThreadPoolExecutor(_JOINS_AT_ONCE) as pool:
+        layers = dict(zip(names, pool.map(load, names)))
         return reduce(DataFrame.union, pool.map(run_one, joins))

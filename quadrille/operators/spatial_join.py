@@ -7,9 +7,9 @@ small is broadcast instead, and the other one is not shuffled at all. A few shap
 larger than the rest are joined on a level of their own.
 
 Each layer is read once, into WKB and bounding boxes. Planning looks only at the boxes, and the
-shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with, and
-a :class:`quadrille.sources.geoparquet.StoredLayer` is used as it lies. Layers that are known to be
-in different coordinate systems are refused.
+shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with. A
+:class:`quadrille.sources.geoparquet.StoredLayer` is used as it lies, and so is a layer from
+:func:`box_once`. Layers that are known to be in different coordinate systems are refused.
 
 The result has every column of both layers except ``geometry``; copy that column under another
 name to keep it. Columns cannot be pruned afterwards, so select what you need beforehand. Null
@@ -37,6 +37,7 @@ from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid, overfull_group
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, broadcast_if_few, look_up
 from quadrille.plans.stages import Batches, materialize
+from quadrille.sources.boxed import BoxedLayer
 from quadrille.sources.geoparquet import StoredLayer
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
@@ -46,7 +47,7 @@ _TASKS_PER_CORE = 3
 # Beyond this, the extra shuffles that remove copies cost less than slicing their cells.
 _MAX_SLICING_GROWTH = 2
 
-Side = DataFrame | StoredLayer
+Side = DataFrame | BoxedLayer
 
 
 class PreparedLayer:
@@ -81,6 +82,14 @@ class PreparedLayer:
 Layer = Side | PreparedLayer
 
 
+def box_once(layer: DataFrame) -> BoxedLayer:
+    """Read and box a layer now, to take either side in any number of joins.
+
+    Unlike a :class:`PreparedLayer` it is tied to no grid, so each join still fits its own.
+    """
+    return BoxedLayer(materialize(with_boxed_wkb(layer, "_box")))
+
+
 def near(limit: float) -> Condition:
     """The predicate "is at most ``limit`` away from"."""
     if not 0 <= limit < math.inf:
@@ -178,7 +187,7 @@ def join_groups(
 def with_prefix[L: Side](layer: L, prefix: str) -> L:
     """Rename all columns but ``geometry``, so that they do not clash in a join."""
     names = _columns_of(layer).drop("geometry").columns
-    if isinstance(layer, StoredLayer):
+    if isinstance(layer, BoxedLayer):
         return layer.select(*(F.col(quoted(name)).alias(prefix + name) for name in names))
     return layer.withColumnsRenamed({name: prefix + name for name in names})
 
@@ -224,7 +233,7 @@ class _Join:
 
     def run(self) -> DataFrame:
         sides = self.left, self.right
-        if not any(isinstance(side, StoredLayer) for side in sides):
+        if not any(isinstance(side, BoxedLayer) for side in sides):
             return self._by_size(materialize(self._together(*map(_boxed, sides))))
         boxed = list(map(_rereadable, sides))
         return self._by_size(self._together(*boxed), self._together(*map(_outline, sides, boxed)))
@@ -368,21 +377,21 @@ def _split_off_shapes(rows: DataFrame, carried: list[str], key: str) -> tuple[Da
 
 
 def _columns_of(side: Side) -> DataFrame:
-    return side.rows.drop("_box") if isinstance(side, StoredLayer) else side
+    return side.rows.drop("_box") if isinstance(side, BoxedLayer) else side
 
 
 def _narrowed(side: Side, *columns: Column) -> Side:
-    is_stored = isinstance(side, StoredLayer)
-    return side.select(*columns) if is_stored else side.select(*columns, "geometry")
+    is_boxed = isinstance(side, BoxedLayer)
+    return side.select(*columns) if is_boxed else side.select(*columns, "geometry")
 
 
 def _boxed(side: Side) -> DataFrame:
-    boxed = side.rows if isinstance(side, StoredLayer) else with_boxed_wkb(side, "_box")
+    boxed = side.rows if isinstance(side, BoxedLayer) else with_boxed_wkb(side, "_box")
     return boxed.selectExpr("*", f"{row_bytes_sql(boxed)} AS _bytes")
 
 
 def _rereadable(side: Side) -> DataFrame:
-    return _boxed(side) if isinstance(side, StoredLayer) else materialize(_boxed(side))
+    return _boxed(side) if isinstance(side, BoxedLayer) else materialize(_boxed(side))
 
 
 def _outline(side: Side, boxed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.crs import DEGREES, from_projjson, with_srid
-from quadrille.functions.expressions import ColumnOrName, quoted
+from quadrille.functions.expressions import quoted
 from quadrille.functions.geometry import BOX, assemble, box, box_of_wkb, boxes_meet, from_wkb
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import Batches, evaluate_once
+from quadrille.sources.boxed import BoxedLayer, Window
 from quadrille.sources.drafts import current_parts, summary_of
 from quadrille.sources.files import decode_each, open_file, qualified
 from quadrille.sources.geoparquet_format import LayerWriter, Receipt
 
-Window = tuple[float, float, float, float]
-
 _BOUNDS_COLUMNS = ", ".join(f"{bound} double" for bound in BOUNDS)
 _ROW_GROUP_COLUMNS = f"row_count long, byte_count long, shape_count long, {_BOUNDS_COLUMNS}"
 _EXTREMES = [f"{bound[1:]}({bound})" for bound in BOUNDS]
@@ -142,19 +141,15 @@ class LayerFiles:
 
 
 @dataclass(frozen=True)
-class StoredLayer:
+class StoredLayer(BoxedLayer):
     """A GeoParquet layer that the shape joins take as either side, and read where it lies.
 
     Such a join is planned from the footers and the stored boxes. It makes no copy of the layer,
-    and skips the row groups that lie outside the other side. Select and filter beforehand, with
-    expressions that give the same each time they are evaluated.
+    and skips the row groups that lie outside the other side.
     """
 
     files: LayerFiles
 
-    rows: DataFrame
-    """The rows that have a shape, with ``geometry`` as WKB and its box in ``_box``."""
-
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The layer in a folder or file. Its primary shape is named ``geometry``."""
@@ -171,19 +166,7 @@ class StoredLayer:
             rows = rows.withColumn("_box", box(*(stored[b].cast("double") for b in BOUNDS)))
         rows = rows.drop(*files.boxes.values()).withColumnRenamed(files.primary, "geometry")
         shaped = rows.where("_box.xmin <= _box.xmax AND NOT isnan(_box.xmax)")
-        return cls(files, with_srid(shaped, files.srids[files.primary]))
-
-    def select(self, *columns: ColumnOrName) -> Self:
-        """The same shapes with only these columns beside them."""
-        return replace(self, rows=self.rows.select(*columns, "geometry", "_box"))
-
-    def where(self, condition: ColumnOrName) -> Self:
-        """The rows that pass a filter, which reaches the scan."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def meeting(self, window: Window) -> Self:
-        """The rows whose box shares a position with a window."""
-        return self.where(boxes_meet("_box", box(*window)))
+        return cls(with_srid(shaped, files.srids[files.primary]), files)
 
 
 def read_geoparquet(spark: SparkSession, folder: str, window: Window | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from quadrille.functions.crs import DEGREES, srid_of
+from quadrille.functions.crs import DEGREES, WEB_MERCATOR, srid_of, with_srid
 from quadrille.functions.geometry import point
 from quadrille.operators.spatial_join import (
+    box_once,
     count_matches,
     distance_join,
     relation_join,
@@ -83,3 +85,28 @@ def test_a_large_layer_is_planned_from_its_boxes_and_never_copied(
     planned_from = plan_of(plan_grid.call_args.args[0].select("_bytes", *BOX_COLUMNS))
     assert re.findall(r"FileScan parquet \[(\w+)#\d+\]", planned_from) == ["geometry_bbox"]
     assert "geometry_bbox" in plan_of(found).partition("PushedFilters")[2]
+
+
+def test_a_boxed_layer_is_read_once_for_all_its_joins(spark, any_limits):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    left, right, rows_read = scattered(1), scattered(2), spark.sparkContext.accumulator(0)
+    pairs, source = all_pairs(left, right), layer_of(spark, left, "a")
+    first = box_once(source.mapInArrow(counting, source.schema))
+    second = box_once(layer_of(spark, right, "b"))
+    assert_same(relation_join(first, second), [p[:3] for p in pairs if p[2] != "disjoint"])
+    close = [(b, a, gap) for a, b, _, gap in pairs if gap <= 1.5 and a % 2]
+    assert_same(distance_join(second, first.where("a % 2 = 1"), 1.5), close, tolerance=1e-12)
+    crossing = sum(pair[2] == "crosses" for pair in all_pairs(left, left))
+    assert rows(count_matches(bare := first.select(), bare, "crosses")) == [(crossing,)]
+    assert rows_read.value == len(left)
+
+
+def test_boxed_layers_keep_their_coordinate_systems(spark):
+    square = layer_of(spark, [rectangle(0, 0, 1, 1)]).select("geometry")
+    degrees, metres = (box_once(with_srid(square, srid)) for srid in (DEGREES, WEB_MERCATOR))
+    with pytest.raises(ValueError, match="3857"):
+        spatial_join(degrees, metres, "intersects")
