@@ -15,7 +15,7 @@ from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import local_table, scratch_table
 from quadrille.sources.geoparquet import LayerFiles, write_layers
-from quadrille.sources.tables import replace_table
+from quadrille.sources.tables import drafted_table
 
 _CATALOG_COLUMNS = """layer string, srid int, field_name string, value_count long, row_count long,
     shape_count long, xmin double, ymin double, xmax double, ymax double"""
@@ -43,7 +43,7 @@ def shapefile_to_geoparquet(
     """Store a delivery as one GeoParquet layer per folder and coordinate system, and list those.
 
     The layers go to ``layer-<name>-<srid>`` in ``output``, and the sets that were skipped to
-    ``skipped_sets``. No layer is replaced until all are complete. Each record keeps its shape, its
+    ``skipped_sets``. A run that fails replaces none of them. Each record keeps its shape, its
     ``base_path`` and ``record_no``, and gets one typed column for each field of its layer. Fields
     whose names differ only in case stay apart; the later column's name ends in an underscore.
 
@@ -58,13 +58,16 @@ def shapefile_to_geoparquet(
         F.transform("attributes", _checked).alias("attributes"),
         F.xxhash64("layer", "srid").alias("key"),
     )
-    with scratch_table(records, partition_by=["key"]) as staged:
+    with (
+        scratch_table(records, partition_by=["key"]) as staged,
+        drafted_table(delivery.skipped().drop("layer"), f"{root}/skipped_sets", "csv") as report,
+    ):
         layers = {
             f"{root}/layer-{quote(layer.name, safe='')}-{layer.srid}": layer
             for layer in _discover_layers(staged)
         }
-        write_layers({at: _rows_of(layer, staged) for at, layer in layers.items()}, overwrite=True)
-    replace_table(delivery.skipped().drop("layer"), f"{root}/skipped_sets", kind="csv")
+        contents = {folder: _rows_of(layer, staged) for folder, layer in layers.items()}
+        write_layers(contents, overwrite=True, along_with=[report])
     listed = (_catalog(LayerFiles(spark, folder), layer) for folder, layer in layers.items())
     return reduce(DataFrame.union, listed, local_table(spark, [], _CATALOG_COLUMNS))
 

@@ -8,7 +8,7 @@ from quadrille.jobs.inputs import Inputs, Source, output_path
 from quadrille.operators import rasters
 from quadrille.plans.stages import materialize
 from quadrille.sources import geotiff
-from quadrille.sources.tables import replace_table
+from quadrille.sources.tables import read_table, replace_table
 from quadrille.sql import register_functions
 
 IMAGE, HEIGHT = "image.tif", "height.tif"
@@ -52,7 +52,7 @@ def geotiff_ingest(spark: SparkSession, source: Source, output: str | None = Non
     """Write the rasters as a Parquet table of georeferenced tiles, and list it band by band."""
     tiles, table = geotiff.read_tiles(_files(spark, source)), output_path(spark, output, "tiles")
     replace_table(tiles, table)
-    return rasters.bands(spark.read.schema(tiles.schema).parquet(table)).select(
+    return rasters.bands(read_table(spark, table)).select(
         "file_path", "band_no", *(f"raster.{name}" for name in TILE_WINDOW), "cell_type", "cells"
     )
 

@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadrille.functions.expressions import quoted, text_literal
-from quadrille.sources.drafts import Draft, current_parts, summary_of
+from quadrille.sources.drafts import SPARK_SCHEMA_KEY, Draft, current_parts, summary_of
 from quadrille.sources.files import entries_of, qualified
 
-_BUCKETS_KEY, _SCHEMA_KEY = b"quadrille.buckets", b"org.apache.spark.sql.parquet.row.metadata"
+_BUCKETS_KEY = b"quadrille.buckets"
 
 
 def write_buckets(rows: DataFrame, folder: str, keys: list[str], buckets: int) -> None:
@@ -28,7 +28,7 @@ def write_buckets(rows: DataFrame, folder: str, keys: list[str], buckets: int) -
         writer.saveAsTable(table, "parquet", path=draft.hidden, maxRecordsPerFile=0)
         names = [path.rpartition("/")[2] for path, *_ in entries_of(draft.hidden)]
         parts = {int(re.search(r"_([0-9]+)\.", name)[1]): name for name in names}
-        layout = {_BUCKETS_KEY: json.dumps([keys, buckets]), _SCHEMA_KEY: schema.json()}
+        layout = {_BUCKETS_KEY: json.dumps([keys, buckets]), SPARK_SCHEMA_KEY: schema.json()}
         draft.publish(parts, to_arrow_schema(schema).with_metadata(layout))
     finally:
         rows.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
@@ -42,7 +42,7 @@ def read_buckets(spark: SparkSession, folder: str) -> DataFrame:
     if summary is None or _BUCKETS_KEY not in summary.metadata:
         raise ValueError(f"{folder} holds no table in buckets")
     keys, buckets = json.loads(summary.metadata[_BUCKETS_KEY])
-    schema = T.StructType.fromJson(json.loads(summary.metadata[_SCHEMA_KEY]))
+    schema = T.StructType.fromJson(json.loads(summary.metadata[SPARK_SCHEMA_KEY]))
     spark.sql(
         f"""CREATE TABLE {table} ({schema.toDDL()}) USING parquet
             OPTIONS (pathGlobFilter {text_literal(current_parts(summary))})

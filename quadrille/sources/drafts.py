@@ -1,4 +1,4 @@
-"""Folders of Parquet parts that a job replaces as a whole or not at all.
+"""Folders of parts that a job replaces as a whole or not at all.
 
 A run writes into a hidden draft and then moves its parts into the folder, under names of its own.
 They count from the moment at which one small file, the folder's *summary*, names that run. Readers
@@ -10,11 +10,13 @@ do not look, until the owner of the folder clears them.
 """
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import ExitStack, suppress
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,19 +24,25 @@ from pyarrow import fs
 
 from quadrille.sources.files import locate, replacing
 
+SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+
 _SUMMARY, _RUNS_KEY = "_common_metadata", b"quadrille.runs"
-_PART_NAME = re.compile(r"part-([0-9a-f]+_)?[0-9]+\.parquet")
 _RENAMING_THREADS = 16
 
 
 class Draft:
-    """One run's claim on a folder. A folder that holds anything but parts is refused."""
+    """One run's claim on a folder. A folder that holds anything but parts is refused.
+
+    The parts are files of one ``kind``. If ``nested``, they may lie in ``column=value`` folders.
+    """
 
-    def __init__(self, location: str):
-        self.location, self.run = location, uuid.uuid4().hex[:16]
+    def __init__(self, location: str, kind: str = "parquet", nested: bool = False):
+        self.location, self.kind, self.nested = location, kind, nested
+        self.run = uuid.uuid4().hex[:16]
         self.hidden = f"{location}/_draft-{self.run}"
+        part_name = re.compile(rf"(.*/)?part-([0-9a-f]+_)?[0-9]+\.{re.escape(kind)}")
         visible = self._visible()
-        if not all(map(_PART_NAME.fullmatch, visible)):
+        if not all(map(part_name.fullmatch, visible)):
             raise FileExistsError(f"{location} holds files that are not parts of an earlier run")
         self.is_first = not visible
 
@@ -43,30 +51,13 @@ class Draft:
         filesystem, path = locate(self.hidden)
         filesystem.create_dir(path)
 
+    def files(self) -> list[str]:
+        """What has been written into the hidden folder, relative to it and in order."""
+        return sorted(_data_files(*locate(self.hidden), self.nested))
+
     def publish(self, parts: Mapping[int, str], schema: pa.Schema, append: bool = False) -> None:
         """Let the numbered files of the draft replace the folder's parts, or join them."""
-        filesystem, root = locate(self.location)
-        runs = [*(_runs_of(summary_of(self.location)) if append else ()), self.run]
-
-        def bring_in(number: int) -> None:
-            name = f"part-{self.run}_{number:05}.parquet"
-            filesystem.move(f"{root}/_draft-{self.run}/{parts[number]}", f"{root}/{name}")
-
-        if self.is_first:
-            self._summarize(schema, [])
-        try:
-            _for_each(bring_in, parts)
-            self._summarize(schema, runs)
-        except BaseException:
-            own = [name for name in self._visible() if self.run in name]
-            _for_each(lambda name: filesystem.delete_file(f"{root}/{name}"), own)
-            raise
-        finally:
-            self.discard()
-        if not append and (earlier := [name for name in self._visible() if self.run not in name]):
-            kept = f"{root}/_replaced/before-{self.run}"
-            filesystem.create_dir(kept)
-            _for_each(lambda name: filesystem.move(f"{root}/{name}", f"{kept}/{name}"), earlier)
+        publish_together([Release(self, parts, schema, append)])
 
     def discard(self) -> None:
         """Remove the hidden folder, with whatever this run's tasks have left in it."""
@@ -77,15 +68,77 @@ class Draft:
         with suppress(FileNotFoundError):
             filesystem.delete_dir(path)
 
-    def _visible(self) -> list[str]:
+    def _bring_in(self, parts: Mapping[int, str]) -> None:
+        def place(number: int) -> str:
+            name = f"part-{self.run}_{number:05}.{self.kind}"
+            return posixpath.join(posixpath.dirname(parts[number]), name)
+
+        self._move({f"_draft-{self.run}/{parts[number]}": place(number) for number in parts})
+
+    def _withdraw_parts(self) -> None:
+        """Remove this run's own parts, unless the summary could not be stopped from naming them."""
+        if self.run not in _runs_of(summary_of(self.location)):
+            filesystem, root = locate(self.location)
+            own = [name for name in self._visible() if self.run in name]
+            _for_each(lambda name: filesystem.delete_file(f"{root}/{name}"), own)
+
+    def _restore(self, earlier: pa.Schema | None) -> None:
+        """Put the ``earlier`` summary back in place of the one that this run has written."""
+        if earlier is None:
+            filesystem, path = locate(f"{self.location}/{_SUMMARY}")
+            filesystem.delete_file(path)
+        else:
+            _write_summary(self.location, earlier)
+
+    def _set_earlier_parts_aside(self) -> None:
+        earlier = (name for name in self._visible() if self.run not in name)
+        self._move({name: f"_replaced/before-{self.run}/{name}" for name in earlier})
+
+    def _move(self, places: Mapping[str, str]) -> None:
         filesystem, root = locate(self.location)
-        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        return [entry.base_name for entry in entries if not entry.base_name.startswith((".", "_"))]
+        for folder in {posixpath.dirname(f"{root}/{place}") for place in places.values()}:
+            filesystem.create_dir(folder)
+        _for_each(lambda name: filesystem.move(f"{root}/{name}", f"{root}/{places[name]}"), places)
+
+    def _visible(self) -> list[str]:
+        return list(_data_files(*locate(self.location), self.nested))
 
     def _summarize(self, schema: pa.Schema, runs: list[str]) -> None:
-        described = schema.with_metadata({**(schema.metadata or {}), _RUNS_KEY: json.dumps(runs)})
-        with replacing(f"{self.location}/{_SUMMARY}") as stream:
-            pq.ParquetWriter(stream, described).close()
+        metadata = {**(schema.metadata or {}), _RUNS_KEY: json.dumps(runs)}
+        _write_summary(self.location, schema.with_metadata(metadata))
+
+
+class Release(NamedTuple):
+    """A complete draft: its files by number, their schema, and whether they join earlier parts."""
+
+    draft: Draft
+    parts: Mapping[int, str]
+    schema: pa.Schema
+    append: bool = False
+
+
+def publish_together(releases: Sequence[Release]) -> None:
+    """Publish the drafts of several folders. If one of them fails, all keep their earlier parts.
+
+    All parts are moved in before the first summary changes. Only a process that is killed between
+    two of those small files leaves some folders old and some new, and even then each is whole.
+    """
+    with ExitStack() as drafts, ExitStack() as undo:
+        for release in releases:
+            drafts.callback(release.draft.discard)
+        for draft, parts, schema, _ in releases:
+            if draft.is_first and summary_of(draft.location) is None:
+                draft._summarize(schema, [])
+            undo.callback(draft._withdraw_parts)
+            draft._bring_in(parts)
+        for draft, _, schema, append in releases:
+            earlier = summary_of(draft.location)
+            draft._summarize(schema, [*(_runs_of(earlier) if append else ()), draft.run])
+            undo.callback(draft._restore, earlier)
+        undo.pop_all()
+    for release in releases:
+        if not release.append:
+            release.draft._set_earlier_parts_aside()
 
 
 def summary_of(location: str) -> pa.Schema | None:
@@ -96,19 +149,34 @@ def summary_of(location: str) -> pa.Schema | None:
     return pq.read_schema(path, filesystem=filesystem)
 
 
-def current_parts(summary: pa.Schema | None) -> str:
+def current_parts(summary: pa.Schema | None, kind: str = "parquet") -> str:
     """The names of the parts that count, as a pattern for Spark's ``pathGlobFilter``."""
     if summary is None or _RUNS_KEY not in (summary.metadata or {}):
         return "*"
     if not (runs := _runs_of(summary)):
         raise ValueError("the folder's first write was never completed")
-    return f"part-{{{','.join(runs)}}}_*.parquet"
+    return f"part-{{{','.join(runs)}}}_*.{kind}"
+
+
+def _write_summary(location: str, summary: pa.Schema) -> None:
+    with replacing(f"{location}/{_SUMMARY}") as stream:
+        pq.ParquetWriter(stream, summary).close()
 
 
 def _runs_of(summary: pa.Schema | None) -> list[str]:
     return [] if summary is None else json.loads((summary.metadata or {}).get(_RUNS_KEY, "[]"))
 
 
+def _data_files(filesystem: fs.FileSystem, folder: str, nested: bool) -> Iterator[str]:
+    """The entries of a folder that readers see. Partition folders are opened if ``nested``."""
+    for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        name = entry.base_name
+        if nested and not entry.is_file and re.match("[^.=][^=]*=", name):
+            yield from (f"{name}/{below}" for below in _data_files(filesystem, entry.path, nested))
+        elif not name.startswith((".", "_")):
+            yield name
+
+
 def _for_each(action: Callable, subjects: Iterable) -> None:
     with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
         list(pool.map(action, subjects))

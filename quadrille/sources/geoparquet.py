@@ -1,7 +1,7 @@
 """Writes, reads and describes layers that are stored as GeoParquet."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -18,7 +18,7 @@ from quadrille.functions.geometry import BOX, assemble, box, box_of_wkb, boxes_m
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import Batches, evaluate_once
 from quadrille.sources.boxed import BoxedLayer, Window
-from quadrille.sources.drafts import current_parts, summary_of
+from quadrille.sources.drafts import Release, current_parts, publish_together, summary_of
 from quadrille.sources.files import decode_each, open_file, qualified
 from quadrille.sources.geoparquet_format import LayerWriter, Receipt
 
@@ -45,9 +45,16 @@ def write_geoparquet(
 
 
 def write_layers(
-    layers: Mapping[str, DataFrame], *, overwrite: bool = False, **options
+    layers: Mapping[str, DataFrame],
+    *,
+    overwrite: bool = False,
+    along_with: Sequence[Release] = (),
+    **options,
 ) -> dict[str, int]:
-    """:func:`write_geoparquet` for several folders. None changes until all layers are drafted."""
+    """:func:`write_geoparquet` for several folders, all of which stay as they are if one fails.
+
+    Other complete drafts, such as that of a report, can be published ``along_with`` the layers.
+    """
     mode, written = "overwrite" if overwrite else "error", {}
     with ExitStack() as drafts:
         for folder, layer in layers.items():
@@ -55,8 +62,8 @@ def write_layers(
             writer = LayerWriter(location, layer.schema, mode, **options)
             drafts.callback(writer.abort)
             written[folder] = writer, _draft(layer, writer)
-        for writer, receipts in written.values():
-            writer.commit(receipts)
+        releases = [writer.release(receipts) for writer, receipts in written.values()]
+        publish_together([*releases, *along_with])
     return {folder: sum(r.rows for r in receipts) for folder, (_, receipts) in written.items()}
 
 

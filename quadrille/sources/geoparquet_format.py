@@ -29,7 +29,7 @@ from quadrille.functions.crs import SRID_KEY, UNKNOWN, to_projjson
 from quadrille.functions.geometry import BOX, GEOMETRY, encode_wkb, measure_wkb
 from quadrille.kernels.shapes import BOUNDS
 from quadrille.plans.stages import Batches, gathered
-from quadrille.sources.drafts import Draft, summary_of
+from quadrille.sources.drafts import Draft, Release, publish_together, summary_of
 from quadrille.sources.files import FolderSource, locate
 
 _ROW_GROUP_BYTES = 64 << 20
@@ -87,9 +87,13 @@ class LayerWriter(DataSourceArrowWriter):
         return Receipt(None, 0) if first is None else self._write_file(chain([first], groups))
 
     def commit(self, messages: Sequence[Receipt]) -> None:
-        names = [receipt.name for receipt in messages if receipt.name]
+        publish_together([self.release(messages)])
+
+    def release(self, receipts: Sequence[Receipt]) -> Release:
+        """The files of the accepted tasks, or one without rows if they had none."""
+        names = [receipt.name for receipt in receipts if receipt.name]
         names = names or [self._write_file(iter(())).name]
-        self.draft.publish(dict(enumerate(names)), self.schema, self.append)
+        return Release(self.draft, dict(enumerate(names)), self.schema, self.append)
 
     def abort(self, messages: Sequence[Receipt | None] = ()) -> None:
         self.draft.discard()

@@ -1,19 +1,25 @@
-"""Parquet and CSV output that a job can write again without deleting anything."""
+"""Parquet and CSV output that a job replaces as a whole, without deleting anything."""
 
-import posixpath
-import re
-import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from quadrille.plans.stages import local_table
-from quadrille.sources.files import locate, qualified
+from quadrille.functions.expressions import quoted
+from quadrille.sources.drafts import (
+    SPARK_SCHEMA_KEY,
+    Draft,
+    Release,
+    current_parts,
+    publish_together,
+    summary_of,
+)
+from quadrille.sources.files import qualified
 
-_RENAMING_THREADS = 16
+_TABLE_KEY = b"quadrille.table"
 
 
 def replace_table(
@@ -21,40 +27,36 @@ def replace_table(
 ) -> None:
     """Write ``rows`` to ``folder`` in place of earlier ones, as 'parquet' or as headed 'csv'.
 
-    Spark first writes a hidden draft. Once that is complete, its files take over the numbered names
-    of the earlier parts, and parts that are left over are emptied. A folder that holds any other
-    file is refused.
+    A run that fails leaves the earlier table and no draft. A folder that holds any other file is
+    refused.
     """
-    location = qualified(rows.sparkSession, folder)
-    filesystem, root = locate(location)
-    earlier = set(_files(filesystem, root))
-    if not all(re.fullmatch(rf"([^/]+=[^/]*/)*part-[0-9]+\.{kind}", name) for name in earlier):
-        raise FileExistsError(f"{location} holds files that are not parts of an earlier run")
-
-    draft = f"_draft-{uuid.uuid4().hex}"
-    rows.write.save(f"{location}/{draft}/rows", kind, partitionBy=list(partition_by), header=True)
-    names = {
-        posixpath.join(parent, f"part-{number:05}.{kind}"): f"{root}/{draft}/rows/{file}"
-        for parent, files in groupby(_files(filesystem, f"{root}/{draft}/rows"), posixpath.dirname)
-        for number, file in enumerate(files)
-    }
-
-    def publish(name: str) -> None:
-        filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
-        filesystem.move(names[name], f"{root}/{name}")
-
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        list(pool.map(publish, names))
-        if surplus := earlier - names.keys():
-            nothing = local_table(rows.sparkSession, [], rows.drop(*partition_by).schema.toDDL())
-            nothing.write.save(f"{location}/{draft}/none", kind, header=True)
-            blank = f"{root}/{draft}/none/{_files(filesystem, f'{root}/{draft}/none')[0]}"
-            list(pool.map(lambda name: filesystem.copy_file(blank, f"{root}/{name}"), surplus))
-    filesystem.delete_dir(f"{root}/{draft}")
-
-
-def _files(filesystem: fs.FileSystem, root: str) -> list[str]:
-    """The files below ``root`` that readers see, relative to it and in order."""
-    entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-    names = (posixpath.relpath(entry.path, root) for entry in entries if entry.is_file)
-    return sorted(name for name in names if not re.search("(^|/)[._]", name))
+    with drafted_table(rows, folder, kind, partition_by) as release:
+        publish_together([release])
+
+
+@contextmanager
+def drafted_table(
+    rows: DataFrame, folder: str, kind: str = "parquet", partition_by: Sequence[str] = ()
+) -> Iterator[Release]:
+    """Write ``rows`` as a hidden draft, which is discarded unless the block publishes it."""
+    draft = Draft(qualified(rows.sparkSession, folder), kind, nested=True)
+    in_files = rows.drop(*partition_by).schema.toNullable()
+    table = json.dumps([kind, rows.schema.toNullable().jsonValue()])
+    metadata = {SPARK_SCHEMA_KEY: in_files.json(), _TABLE_KEY: table}
+    summary = to_arrow_schema(in_files).with_metadata(metadata)
+    try:
+        rows.write.save(draft.hidden, kind, partitionBy=list(partition_by), header=True)
+        yield Release(draft, dict(enumerate(draft.files())), summary)
+    finally:
+        draft.discard()
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The last whole table of :func:`replace_table`, with the columns and types that it had."""
+    summary = summary_of(qualified(spark, folder))
+    if summary is None or _TABLE_KEY not in (summary.metadata or {}):
+        raise ValueError(f"{folder} holds no table that this library wrote")
+    kind, fields = json.loads(summary.metadata[_TABLE_KEY])
+    schema = T.StructType.fromJson(fields)
+    options = {"pathGlobFilter": current_parts(summary, kind), "header": True, "multiLine": True}
+    return spark.read.load(folder, kind, schema, **options).select(*map(quoted, schema.names))

@@ -1,12 +1,25 @@
 """Output that a job writes a second time."""
 
+from pathlib import Path
+
 import pytest
 
-from quadrille.sources.tables import replace_table
+from quadrille.sources import drafts
+from quadrille.sources.tables import drafted_table, read_table, replace_table
 from tests.support.results import assert_same
 
+each_kind = pytest.mark.parametrize(("kind", "partition_by"), [("parquet", ["part"]), ("csv", [])])
+
+
+def numbers(spark, count):
+    return spark.range(count, numPartitions=2).selectExpr("int(id % 2) AS part", "id")
+
 
-@pytest.mark.parametrize(("kind", "partition_by"), [("parquet", ["part"]), ("csv", [])])
+def files_below(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+@each_kind
 def test_a_smaller_rerun_leaves_nothing_of_the_first(spark, tmp_path, kind, partition_by):
     for count in (40, 2, 0):
         rows = spark.range(count, numPartitions=4).selectExpr("id", "int(id % 3) AS part")
@@ -20,3 +33,63 @@ def test_a_folder_with_other_files_is_not_touched(spark, tmp_path):
     with pytest.raises(FileExistsError):
         replace_table(spark.range(1), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@each_kind
+def test_a_table_reads_back_with_its_columns_and_types(spark, tmp_path, kind, partition_by):
+    for count in (4, 0):
+        table = numbers(spark, count).selectExpr("*", r"IF(id > 0, 'a,\n\"b', NULL) AS `a.note`")
+        replace_table(table, str(tmp_path), kind, partition_by)
+        assert (stored := read_table(spark, str(tmp_path))).dtypes == table.dtypes
+        assert_same(stored, table)
+
+
+@each_kind
+def test_a_reader_sees_one_whole_table_at_every_step_of_a_rerun(
+    spark, tmp_path, monkeypatch, kind, partition_by
+):
+    def one_at_a_time(move, parts):
+        for part in parts:
+            move(part)
+            seen.append(read_table(spark, str(tmp_path)).count())
+
+    seen, parts = [], 4 if partition_by else 2
+    replace_table(numbers(spark, 10), str(tmp_path), kind, partition_by)
+    earlier = sorted(part.read_bytes() for part in tmp_path.rglob("part-*"))
+    monkeypatch.setattr(drafts, "_for_each", one_at_a_time)
+    replace_table(numbers(spark, 33), str(tmp_path), kind, partition_by)
+    assert seen == [10] * parts + [33] * parts
+    assert sorted(part.read_bytes() for part in (tmp_path / "_replaced").rglob("part-*")) == earlier
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_no_draft(spark, tmp_path):
+    replace_table(numbers(spark, 3), str(tmp_path))
+    before = sorted(tmp_path.rglob("*"))
+    failing = numbers(spark, 9).where("assert_true(id < 8, 'staged failure') IS NULL")
+    with pytest.raises(Exception, match="staged failure"):
+        replace_table(failing, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_folders_that_were_switched_go_back_if_a_later_one_fails(spark, tmp_path, monkeypatch):
+    def failing_in_the_last(location, summary, write=drafts._write_summary):
+        if location.endswith("last"):
+            raise OSError("staged failure")
+        write(location, summary)
+
+    ours, foreign, last = (str(tmp_path / name) for name in ("ours", "foreign", "last"))
+    for folder in (ours, last):
+        replace_table(numbers(spark, 3), folder)
+    Path(foreign).mkdir()
+    Path(foreign, "part-00000.csv").write_text("part,id\n0,0\n")
+    before, new = files_below(tmp_path), numbers(spark, 9)
+    monkeypatch.setattr(drafts, "_write_summary", failing_in_the_last)
+    with (
+        drafted_table(new, ours) as first,
+        drafted_table(new, foreign, "csv") as second,
+        drafted_table(new, last) as third,
+        pytest.raises(OSError, match="staged failure"),
+    ):
+        drafts.publish_together([first, second, third])
+    assert files_below(tmp_path) == before
+    assert [read_table(spark, folder).count() for folder in (ours, last)] == [3, 3]
