@@ -67,17 +67,14 @@ def raster_add_band(spark: SparkSession, source: Source) -> DataFrame:
 def raster_stack_bands(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append each scene's height raster to its image, and list the result by rows of cells.
 
-    Scenes whose two rasters differ in size are left out and reported as CSV in ``output``.
+    Scenes whose two rasters differ in size are left out and reported as CSV in ``output``. From a
+    folder only the paths are paired, and a large scene is stacked by many tasks.
     """
-    image, height = (
-        _files(spark, source, name, with_bytes=True).selectExpr(
-            "regexp_replace(file_path, '/[^/]*$', '') AS scene", "file_bytes"
-        )
-        for name in (IMAGE, HEIGHT)
-    )
-    pairs = materialize(image.join(height.toDF("scene", "source_bytes"), "scene"))
-    report = output_path(spark, output, "mismatched_scenes")
-    replace_table(geotiff.unequal_pairs(pairs), report, kind="csv")
+    scene = F.regexp_replace("file_path", "/[^/]*$", "")
+    files = _files(spark, source).withColumn("scene", scene)
+    pairs = materialize(geotiff.pair_files(_named(files, IMAGE), _named(files, HEIGHT), "scene"))
+    unequal = geotiff.unequal_pairs(pairs).select("scene", "size", "source_size")
+    replace_table(unequal, output_path(spark, output, "mismatched_scenes"), kind="csv")
     stacked = rasters.cell_rows(geotiff.read_stacked(pairs))
     return stacked.select("scene", "band_no", "row_no", "num_bands", "cells")
 
@@ -91,13 +88,14 @@ def raster_values_at_points(spark: SparkSession, source: Source) -> DataFrame:
 
 def raster_zonal_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the terrain height under each CSV polygon."""
-    heights = geotiff.read_tiles(_files(spark, source, HEIGHT))
+    heights = geotiff.read_tiles(_named(_files(spark, source), HEIGHT))
     summary = rasters.zonal_statistics(Inputs.of(spark, source).polygons(), heights)
     return summary.toDF("polygon_id", "cell_count", "min_height", "max_height", "mean_height")
 
 
-def _files(
-    spark: SparkSession, source: Source, name: str | None = None, with_bytes: bool = False
-) -> DataFrame:
-    files = Inputs.of(spark, source).raster_files(with_bytes).drop("modified_at", "byte_count")
-    return files.where(F.col("file_path").endswith(f"/{name}")) if name else files
+def _files(spark: SparkSession, source: Source, with_bytes: bool = False) -> DataFrame:
+    return Inputs.of(spark, source).raster_files(with_bytes).drop("modified_at", "byte_count")
+
+
+def _named(files: DataFrame, name: str) -> DataFrame:
+    return files.where(F.col("file_path").endswith(f"/{name}"))

@@ -4,11 +4,12 @@ The input is a table or stream with each file's content in ``file_bytes``, or el
 that are read in place by their ``file_path``, such as :func:`quadrille.sources.files.list_files`
 gives for a folder. A large file that is read in place is cut into *sections*, and each task fetches
 only the strips or tiles of its own. All sections are checked before any of them gives a tile.
+Two files that are stacked are cut into the same sections, so their cells meet without a shuffle.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from itertools import batched
 
 import numpy as np
@@ -22,12 +23,12 @@ from quadrille.functions.raster import BAND, RASTER, TILE_WINDOW, add_band
 from quadrille.kernels import tiff
 from quadrille.kernels.ragged import offsets_of
 from quadrille.plans.limits import Limits
-from quadrille.plans.stages import use_all_cores
+from quadrille.plans.stages import materialize, use_all_cores
 from quadrille.sources.files import deal_out, decode_each, open_file
 
 TILE_SIZE = 64
 _CELLS_PER_BATCH = 1 << 20
-_PAIR = ("file_bytes", "source_bytes")
+_CONTENTS, _PATHS = ["file_bytes", "source_bytes"], ["file_path", "source_path"]
 _NO_CELLS = (0, 0, 0, 0)
 
 _Windows = Sequence[tuple[int, int, int, int]]
@@ -41,18 +42,21 @@ def inventory(files: DataFrame) -> DataFrame:
     The status is 'ok', 'empty', 'not_tiff', 'damaged', 'no_georeference', or 'unsupported' for a
     compression or a kind of cell that is not read here.
     """
+    given = _given_by(files)
     if _holds_bytes(files):
         size = F.expr("coalesce(octet_length(file_bytes), 0L)")
-        findings = {"byte_count": size, "status": _status(files)}
+        findings = {"byte_count": size, "status": _status(given)}
         return use_all_cores(files).withColumns(findings).drop("file_bytes")
-    sections = _sections(files, lambda width: (1, 1))
+    sections = _sections(files, lambda width: (1, 1), given)
+    checked = sections.withColumn("status", _status(given, "_section"))
     worst = F.expr("max_by(status, status = 'damaged') AS status")
-    return sections.withColumn("status", _status(sections)).groupBy(files.columns).agg(worst)
+    return checked.groupBy(files.columns).agg(worst)
 
 
 def unsupported(files: DataFrame) -> DataFrame:
     """The files that may well be sound but that the readers here drop. Only their tags are read."""
-    return files.where(_status(files, with_cells=False) == "unsupported").drop("file_bytes")
+    status = _status(_given_by(files), with_cells=False)
+    return files.where(status == "unsupported").drop("file_bytes")
 
 
 def read_tiles(
@@ -75,36 +79,52 @@ def read_headers(files: DataFrame) -> DataFrame:
     return _read(files, lambda width: (1, 1), with_cells=False)
 
 
+def pair_files(files: DataFrame, sources: DataFrame, on: str) -> DataFrame:
+    """Pair files by a key. The second of each is in ``source_bytes``, or in ``source_path``."""
+    own, other = _given_by(files, paired=True)
+    return files.select(on, own).join(sources.select(on, F.col(own).alias(other)), on)
+
+
 def read_stacked(pairs: DataFrame, band_no: int = 1, cells: int = TILE_SIZE**2) -> DataFrame:
-    """Like :func:`read_strips`, with a band of the file in ``source_bytes`` appended to each.
+    """:func:`read_strips` for :func:`pair_files`, with a band of the second file appended.
 
     Pairs with an unusable file, and those of :func:`unequal_pairs`, are dropped.
     """
+    given, tiling = _given_by(pairs, paired=True), _strips_of(cells)
 
     def decode(pair: dict) -> Iterator[list[pa.Array]]:
-        with suppress(tiff.UnusableFile):
-            if _are_equal_in_size(pair):
-                raster, source = (tiff.read(pair[name]) for name in _PAIR)
+        with suppress(tiff.UnusableFile), _images(pair, given) as images:
+            if _are_equal_in_size(images):
+                raster, source = (image.read(pair.get("_section")) for image in images)
                 source = source._replace(cells=source.cells[[band_no - 1]])
-                for windows in _cut(raster, _strips_of(cells)):
+                for windows in _cut(raster, tiling):
                     yield [_tiles(raster, windows), _tiles(source, windows)]
 
     columns = f"raster {RASTER.simpleString()}, _source {RASTER.simpleString()}"
-    strips = decode_each(use_all_cores(pairs), decode, pairs.drop(*_PAIR).columns, columns)
+    work = _pieces_of_work(pairs, tiling, given)
+    strips = decode_each(work, decode, pairs.drop(*_CONTENTS).columns, columns)
     return strips.withColumn("raster", add_band("raster", "_source")).drop("_source")
 
 
 def unequal_pairs(pairs: DataFrame) -> DataFrame:
     """``size`` and ``source_size`` where two usable files differ. Only those pairs are decoded."""
+    given = _given_by(pairs, paired=True)
 
     def compare(pair: dict) -> Iterator[list[pa.Array]]:
-        with suppress(tiff.UnusableFile):
-            if not _are_equal_in_size(pair):
-                shapes = [tiff.read(pair[name]).cells.shape for name in _PAIR]
-                yield [pa.array([f"{width} x {height}"]) for _, height, width in shapes]
-
-    sizes = "size string, source_size string"
-    return decode_each(pairs, compare, pairs.drop(*_PAIR).columns, sizes)
+        with suppress(tiff.UnusableFile), _images(pair, given) as images:
+            if not _are_equal_in_size(images):
+                yield [pa.array(["{} x {}".format(*image.size)]) for image in images]
+
+    unequal = decode_each(pairs, compare, pairs.columns, "size string, source_size string")
+    if _holds_bytes(pairs):
+        return unequal.where(_status(given) == "ok").drop(*given)
+    unequal = materialize(unequal)
+    involved = unequal.select(F.explode(F.array(*given)).alias("file_path")).distinct()
+    unusable = materialize(inventory(involved).where("status != 'ok'").select("file_path"))
+    sound = unequal
+    for name in given:
+        sound = sound.join(unusable.toDF(name), name, "anti")
+    return sound.to(unequal.schema)
 
 
 def decode_whole(contents: pa.Array) -> pa.Array:
@@ -129,19 +149,23 @@ def _one_tile_each(contents: pa.Array, window: Callable[..., tuple[int, ...]]) -
     return pa.concat_arrays(rasters)
 
 
-def _are_equal_in_size(pair: dict) -> bool:
-    return len({tiff.Image(open_file(pair[name] or b"")).size for name in _PAIR}) == 1
+def _are_equal_in_size(images: list[tiff.Image]) -> bool:
+    return len({image.size for image in images}) == 1
 
 
 def _holds_bytes(files: DataFrame) -> bool:
     return "file_bytes" in files.columns
 
 
+def _given_by(files: DataFrame, paired: bool = False) -> list[str]:
+    """The columns with the content or the path of each row's file, or of its two files."""
+    return (_CONTENTS if _holds_bytes(files) else _PATHS)[: 2 if paired else 1]
+
+
 @contextmanager
-def _image(file: dict) -> Iterator[tiff.Image]:
-    source = (file["file_bytes"] or b"") if "file_bytes" in file else file["file_path"]
-    with open_file(source) as opened:
-        yield tiff.Image(opened)
+def _images(row: dict, given: list[str]) -> Iterator[list[tiff.Image]]:
+    with ExitStack() as opened:
+        yield [tiff.Image(opened.enter_context(open_file(row[name] or b""))) for name in given]
 
 
 def _strips_of(cells: int) -> _Tiling:
@@ -164,37 +188,44 @@ def _cut(raster: tiff.Raster, tiling: _Tiling) -> Iterable[_Windows]:
 
 
 def _read(files: DataFrame, tiling: _Tiling, with_cells: bool = True) -> DataFrame:
+    given = _given_by(files)
+
     def decode(file: dict) -> Iterator[list[pa.Array]]:
-        with suppress(tiff.UnusableFile), _image(file) as image:
+        with suppress(tiff.UnusableFile), _images(file, given) as (image,):
             raster = image.read(file.get("_section"))
             for windows in _cut(raster, tiling) if with_cells else [[_NO_CELLS]]:
                 yield [_tiles(raster, windows)]
 
-    if _holds_bytes(files):
-        work = use_all_cores(files)
-    else:
-        work = _sections(files, tiling)
-        faulty = work.where("_section IS NOT NULL").where(_status(work) != "ok")
-        if not with_cells:
-            work = work.where("_section IS NULL OR _section[0] + _section[1] = 0")
-        sound = work.join(faulty.select("file_path"), "file_path", "anti")
-        work = deal_out(sound, "file_path", "_section")
+    work = _pieces_of_work(files, tiling, given)
+    if not (with_cells or _holds_bytes(files)):
+        work = work.where("_section IS NULL OR _section[0] + _section[1] = 0")
     carried = files.drop("file_bytes").columns
     return decode_each(work, decode, carried, f"raster {RASTER.simpleString()}")
 
 
-def _sections(files: DataFrame, tiling: _Tiling) -> DataFrame:
+def _pieces_of_work(files: DataFrame, tiling: _Tiling, given: list[str]) -> DataFrame:
+    """The files that are decoded whole, and the sections of those that are sound throughout."""
+    if _holds_bytes(files):
+        return use_all_cores(files)
+    work = _sections(files, tiling, given)
+    faulty = work.where("_section IS NOT NULL").where(_status(given, "_section") != "ok")
+    return deal_out(work.join(faulty.select(given), given, "anti"), "file_path", "_section")
+
+
+def _sections(files: DataFrame, tiling: _Tiling, given: list[str]) -> DataFrame:
     """A row for each ``_section`` of a file: left, top, right and bottom, or null for the whole."""
     cells = Limits.of(files.sparkSession).raster_cells
 
     def cut(file: dict) -> Iterator[list[pa.Array]]:
         found = []
-        with suppress(tiff.UnusableFile), _image(file) as image:
-            steps = _section_size(image, tiling, cells // image.bands)
-            if any(step < side for step, side in zip(steps, image.size)):
+        with suppress(tiff.UnusableFile), _images(file, given) as images:
+            size, each = images[0].size, cells // sum(image.bands for image in images)
+            steps = list(map(max, zip(*(_section_size(image, tiling, each) for image in images))))
+            if _are_equal_in_size(images) and any(step < side for step, side in zip(steps, size)):
                 # Only a file that really has its last cell is believed to be that large.
-                image.read([side - 1 for side in image.size] + list(image.size))
-                windows = _windows((0, 0), image.size, *steps)
+                for image in images:
+                    image.read([side - 1 for side in size] + list(size))
+                windows = _windows((0, 0), size, *steps)
                 found = [[x, y, x + width, y + height] for x, y, width, height in windows]
         yield [pa.array(found or [None], pa.list_(pa.int64()))]
 
@@ -210,12 +241,14 @@ def _section_size(image: tiff.Image, tiling: _Tiling, cells: int) -> tuple[int,
     return width, down * math.ceil(height / down)
 
 
-def _status(files: DataFrame, with_cells: bool = True) -> Column:
+def _status(given: list[str], *section: str, with_cells: bool = True) -> Column:
+    """What is wrong with the ``given`` files of a row, or with a ``section`` of them, or 'ok'."""
+
     def status(file: dict) -> str:
         try:
-            with _image(file) as image:
-                if with_cells:
-                    image.read(file.get("_section"))
+            with _images(file, given) as images:
+                for image in images if with_cells else ():
+                    image.read(*(file[name] for name in section))
         except tiff.UnusableFile as reason:
             return str(reason)
         return "ok"
@@ -223,9 +256,7 @@ def _status(files: DataFrame, with_cells: bool = True) -> Column:
     def statuses(batch: pa.Array) -> pa.Array:
         return pa.array([status(file.as_py()) for file in batch], pa.string())
 
-    needed = {"file_bytes"} if _holds_bytes(files) else {"file_path", "_section"}
-    file = F.struct(*(name for name in files.columns if name in needed))
-    return F.arrow_udf(statuses, T.StringType())(file)
+    return F.arrow_udf(statuses, T.StringType())(F.struct(*given, *section))
 
 
 def _tiles(raster: tiff.Raster, windows: _Windows) -> pa.Array:

@@ -14,6 +14,7 @@ from quadrille.functions import raster
 from quadrille.jobs.inputs import Files
 from quadrille.kernels import tiff
 from quadrille.operators import rasters
+from quadrille.plans.stages import materialize
 from quadrille.sources import geotiff
 from quadrille.sources.files import list_files, read_files
 from tests.support import brute_force
@@ -159,3 +160,30 @@ def test_a_large_file_is_decoded_by_several_tasks_into_equal_tiles(spark, tmp_pa
     assert_same([row[:2] for row in found], geotiff.read_tiles(whole, 10, 12))
     for name in LAYOUTS:
         assert len({task for path, _, task in found if path.endswith(f"/{name}")}) > 1
+
+
+def test_large_files_are_stacked_in_place_by_several_tasks(spark, tmp_path, set_limits):
+    set_limits(raster_cells=1500)
+    heights = (LARGE[:1] + 0.5).astype("float32")
+    sound = tiff_file(heights, srid=3857, strip_rows=7, deflate=True)
+    narrow = tiff_file(heights[:, :, :60], strip_rows=7, deflate=True)
+    sources = {"sound": sound, "narrow": narrow, "empty": b""}
+    sources |= {f"damaged {k}": v[:300] + bytes(30) + v[330:] for k, v in sources.items()}
+    for folder in ("images", "heights"):
+        (tmp_path / folder).mkdir()
+    for name, content in sources.items():
+        (tmp_path / "images" / name).write_bytes(tiff_file(LARGE, **LAYOUTS["tiles"]))
+        (tmp_path / "heights" / name).write_bytes(content)
+    listed = list_files(spark, str(tmp_path))
+    named = materialize(listed.selectExpr("file_path", "substring_index(file_path, '/', -1) name"))
+    sides = (named.where(f"file_path LIKE '%/{folder}/%'") for folder in ("images", "heights"))
+    pairs = geotiff.pair_files(*sides, "name")
+
+    stacked = rasters.cell_rows(geotiff.read_stacked(pairs, cells=300))
+    columns = "name", "raster.srid", "band_no", "row_no", "cells", "spark_partition_id()"
+    found, bands = rows(stacked.selectExpr(*columns)), [*LARGE.tolist(), *heights.tolist()]
+    expected = [("sound", 4326, b + 1, r, bands[b][r]) for b, r in product(range(3), range(90))]
+    assert_same([row[:-1] for row in found], expected)
+    assert len({row[-1] for row in found}) > 1
+    unequal = geotiff.unequal_pairs(pairs).select("name", "size", "source_size")
+    assert rows(unequal) == [("narrow", "70 x 90", "60 x 90")]
