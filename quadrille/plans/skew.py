@@ -41,22 +41,21 @@ def balanced_join(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join rows, however skewed, to a stored table with unique keys and a few numbers per row."""
-    if _fits_broadcast(table, table.count()):
+    """Join rows, however skewed, to a stored table with unique keys, whose bytes are measured."""
+    if _is_small(table, least_row_bytes=_NARROW_ROW_BYTES):
         return rows.join(F.broadcast(table), keys, how)
     return balanced_join(rows, table, keys, how)
 
 
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     """Mark a table of a few numbers per row for broadcasting, if that many ``rows`` fit."""
-    return F.broadcast(narrow) if _fits_broadcast(narrow, rows) else narrow
+    fits = rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
+    return F.broadcast(narrow) if fits else narrow
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table with rows of any size, and mark it for broadcasting if it fits."""
-    volume = stored.selectExpr(f"coalesce(sum({row_bytes_sql(stored)}), 0)").first()[0]
-    fits = volume <= Limits.of(stored.sparkSession).broadcast_bytes
-    return F.broadcast(stored) if fits else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def salt(frame: DataFrame, buckets: Column | int) -> Column:
@@ -77,8 +76,10 @@ def _join_slices(
     return left.join(right, keys + slices, how).drop(*slices)
 
 
-def _fits_broadcast(narrow: DataFrame, rows: int) -> bool:
-    return rows * _NARROW_ROW_BYTES <= Limits.of(narrow.sparkSession).broadcast_bytes
+def _is_small(stored: DataFrame, least_row_bytes: int = 0) -> bool:
+    row_bytes = f"greatest({row_bytes_sql(stored)}, {least_row_bytes}L)"
+    volume = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return volume <= Limits.of(stored.sparkSession).broadcast_bytes
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
