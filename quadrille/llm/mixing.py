@@ -270,7 +270,9 @@ def _draw_turns(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     source's quota are void, and closing shards hold what chance left the other sources short of.
     """
     total, sources = quotas.selectExpr("coalesce(sum(quota), 1)", "greatest(count(*), 1)").first()
-    shards, width = -(-total // shard_blocks), -(-total // sources)
+    # Tickets find their source by equal ranges, none of which gets more slots than suit a task.
+    ranges = max(sources, tasks_for(quotas.sparkSession, total))
+    shards, width = -(-total // shard_blocks), -(-total // ranges)
     covered = f"sequence(first_ticket DIV {width}, (first_ticket + quota - 1) DIV {width})"
     drawn = (
         quotas.sparkSession.range(total)
