@@ -9,7 +9,8 @@ larger than the rest are joined on a level of their own.
 Each layer is read once, into WKB and bounding boxes. Planning looks only at the boxes, and the
 shapes are unpacked where they meet. A layer's ``geometry`` may be given as WKB to begin with. A
 :class:`quadrille.sources.geoparquet.StoredLayer` is used as it lies, and so is a layer from
-:func:`box_once`. Layers that are known to be in different coordinate systems are refused.
+:func:`box_once`. Two layers that a :class:`quadrille.operators.zoning.Zoning` has stored are not
+even shuffled. Layers that are known to be in different coordinate systems are refused.
 
 The result has every column of both layers except ``geometry``; copy that column under another
 name to keep it. Columns cannot be pruned afterwards, so select what you need beforehand. Null
@@ -39,6 +40,7 @@ from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, broadcast_if_few,
 from quadrille.plans.stages import Batches, materialize
 from quadrille.sources.boxed import BoxedLayer
 from quadrille.sources.geoparquet import StoredLayer
+from quadrille.sources.zoned import ZonedLayer
 
 # Broadcasting pays only if it spares a much larger layer its shuffle.
 _BROADCAST_RATIO = 32
@@ -65,7 +67,7 @@ class PreparedLayer:
             is_oversized, grid = levels
             self.oversized, rows = rows.where(is_oversized), rows.where(f"NOT {is_oversized}")
         self.grid = grid.refined(rows)
-        self.tasks = _task_count(rows.sparkSession, self.grid.total_bytes)
+        self.tasks = task_count(rows.sparkSession, self.grid.total_bytes)
         self.cells = _shuffled(self.grid.place(rows), self.tasks).persist()
 
     def release(self) -> None:
@@ -170,18 +172,8 @@ def join_groups(
     ``counting`` the right rows with partial counts of their ``matches``.
     """
     join = _Join(left.drop(*keys), right, _condition(predicate), counting)
-    sides = (
-        side.selectExpr("*", f"{is_left} AS _left", f"{row_bytes_sql(side)} AS _bytes")
-        for side, is_left in ((left, True), (right, False))
-    )
-    rows = _stacked(*sides)
-    overfull = materialize(overfull_groups(rows, keys))
-    if not (count := overfull.count()):
-        return join.match_groups(rows.drop("_bytes"), keys)
-    listed = broadcast_if_few(overfull.select(keys), count)
-    others, crowded = (rows.drop("_bytes").join(listed, keys, how) for how in ("anti", "semi"))
-    sliced = join.match_groups(slice_groups(crowded, overfull, keys), keys + SLICE_COLUMNS)
-    return join.match_groups(others, keys).union(sliced)
+    sides = (side.selectExpr("*", f"{row_bytes_sql(side)} AS _bytes") for side in (left, right))
+    return join.in_buckets(*sides, keys)
 
 
 def with_prefix[L: Side](layer: L, prefix: str) -> L:
@@ -233,6 +225,8 @@ class _Join:
 
     def run(self) -> DataFrame:
         sides = self.left, self.right
+        if self._shares_zones():
+            return self._by_zones()
         if not any(isinstance(side, BoxedLayer) for side in sides):
             return self._by_size(materialize(self._together(*map(_boxed, sides))))
         boxed = list(map(_rereadable, sides))
@@ -247,6 +241,8 @@ class _Join:
 
     def with_itself(self) -> DataFrame:
         """Let the right rows stand for both layers, unless one grid cannot take them all."""
+        if self._shares_zones():
+            return self._by_zones()
         boxed = _rereadable(self.right)
         planned = boxed, _outline(self.right, boxed)
         rows, outline = (_as_side(side, True, self.condition.reach) for side in planned)
@@ -257,6 +253,17 @@ class _Join:
         as_left = dict(zip(self.matcher.right_columns, self.matcher.left_columns))
         return self._by_size(*(self._together(s.withColumnsRenamed(as_left), s) for s in planned))
 
+    def in_buckets(self, left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        """Match stored rows with equal ``keys``, slicing the groups of too many ``_bytes``."""
+        rows = _stacked(left.selectExpr("*", "true _left"), right.selectExpr("*", "false _left"))
+        overfull = materialize(overfull_groups(rows, keys))
+        if not (count := overfull.count()):
+            return self.match_groups(rows.drop("_bytes"), keys)
+        listed = broadcast_if_few(overfull.select(keys), count)
+        others, crowded = (rows.drop("_bytes").join(listed, keys, how) for how in ("anti", "semi"))
+        sliced = self.match_groups(slice_groups(crowded, overfull, keys), keys + SLICE_COLUMNS)
+        return self.match_groups(others, keys).union(sliced)
+
     def match_groups(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Match the rows of each group, which must fit in a task."""
         matcher, names = self.matcher, rows.columns
@@ -266,6 +273,20 @@ class _Join:
 
         return _without_dots(rows).groupBy(keys).applyInArrow(match_group, self.schema)
 
+    def _shares_zones(self) -> bool:
+        is_zoned = isinstance(self.left, ZonedLayer)
+        return is_zoned and self.left.shares_zones(self.right, self.condition.reach)
+
+    def _by_zones(self) -> DataFrame:
+        """Match the zones where they are read, and join the wide shapes of each side apart."""
+        found = [self.in_buckets(self.left.members(), self.right.members(), CELL_COLUMNS)]
+        wide_left, wide_right = self.left.part(wide=True), self.right.part(wide=True)
+        levels = (wide_left, self.right), (self.left.part(wide=False), wide_right)
+        for wide, sides in zip((wide_left, wide_right), levels):
+            if not wide.rows.isEmpty():
+                found.append(self._by_size(self._together(*map(_boxed, sides)), by_levels=False))
+        return reduce(DataFrame.union, found)
+
     def _in_prepared_cells(self, arriving: DataFrame, right: PreparedLayer) -> DataFrame:
         """Send the left rows to the prepared cells.
 
@@ -277,7 +298,7 @@ class _Join:
         grid, volume = right.grid.loaded_with(everyone)
         if grid.overfull is not None or volume > right.tasks * _MAX_TASK_BYTES:
             sliced = grid.slice_overfull(everyone)
-            return self._match_cells(_shuffled(sliced, _task_count(self.spark, volume)))
+            return self._match_cells(_shuffled(sliced, task_count(self.spark, volume)))
         return self._match_cells(_stacked(_shuffled(visitors, right.tasks), right.cells))
 
     def _together(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -313,7 +334,7 @@ class _Join:
 
     def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
         placed = grid.slice_overfull(grid.place(rows))
-        return self._match_cells(_shuffled(placed, _task_count(self.spark, grid.total_bytes)))
+        return self._match_cells(_shuffled(placed, task_count(self.spark, grid.total_bytes)))
 
     def _by_distinct_shapes(self, rows: DataFrame) -> DataFrame:
         """Join one copy of each shape, then hand the matches to all rows that hold the shapes.
@@ -415,7 +436,7 @@ def _as_side(boxed: DataFrame, is_left: bool, reach: float = 0.0) -> DataFrame:
     return boxed.selectExpr("* EXCEPT (_box)", f"{is_left} AS _left", *box)
 
 
-def _task_count(spark: SparkSession, volume: int) -> int:
+def task_count(spark: SparkSession, volume: int) -> int:
     """A few tasks per core to even out unequal cells, and more when the volume needs them."""
     cores = spark.sparkContext.defaultParallelism
     balanced = min(_TASKS_PER_CORE * cores, volume // _MIN_TASK_BYTES)

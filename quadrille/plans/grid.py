@@ -15,19 +15,22 @@ shapes that would make them too large for all the others are set apart, for a gr
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.expressions import double
 from quadrille.plans.limits import Limits
-from quadrille.plans.skew import broadcast_if_few, salt
-from quadrille.plans.stages import materialize
+from quadrille.plans.skew import broadcast_if_few, look_up, salt
+from quadrille.plans.stages import local_table, materialize
 
 BOX_COLUMNS = ["_xmin", "_ymin", "_xmax", "_ymax"]
 CELL_COLUMNS = ["_size", "_column", "_row"]
 _SPLIT_COLUMNS = ["_new_size", "_west", "_south", "_east", "_north"]
+_SPLIT_TABLE = """level int, _size double, _column long, _row long,
+    _new_size double, _west long, _south long, _east long, _north long"""
 _LONGER_SIDE = "greatest(_xmax - _xmin, _ymax - _ymin)"
 _LAYER_VOLUMES = [
     "coalesce(sum(IF(_left, _bytes, 0)), 0) AS _left_bytes",
@@ -62,6 +65,22 @@ class Grid:
         useful_cells = _CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         return cls(_propose_splits(rows, [], useful_cells).first())
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The cells of :meth:`as_table`. Such a grid can :meth:`cover` rows, and knows no loads."""
+        counts = sorted(table.where("level > 0").groupBy("level").count().collect())
+        splits = (broadcast_if_few(table.where(f"level = {k}").drop("level"), n) for k, n in counts)
+        return cls(table.where("level = 0").first(), tuple(splits))
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each split, with its ``level``. That of the whole plane has level 0."""
+        first = (0, 0.0, 0, 0, *(self.plane[name] for name in _SPLIT_COLUMNS))
+        finer = (
+            split.select(F.lit(level), *CELL_COLUMNS, *_SPLIT_COLUMNS)
+            for level, split in enumerate(self.splits, 1)
+        )
+        return reduce(DataFrame.union, finer, local_table(spark, [first], _SPLIT_TABLE))
+
     @property
     def total_bytes(self) -> int:
         """The volume of the rows that the grid was made for."""
@@ -129,9 +148,12 @@ class Grid:
         ``_starts_x`` and ``_starts_y`` say whether the cell holds the box's west and south side.
         Rows that lie wholly outside the other layer's extent are left out.
         """
-        size, *limits = (self.plane[name] or 0 for name in _SPLIT_COLUMNS)
-        placed = self.in_overlap(rows).selectExpr("*", "true AS _starts_x", "true AS _starts_y")
-        placed = _descend(placed, double(size or 1), *(f"{limit}L" for limit in limits))
+        return self.cover(self.in_overlap(rows))
+
+    def cover(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`place`, but the rows outside the extent go into its outermost cells."""
+        placed = rows.selectExpr("*", "true AS _starts_x", "true AS _starts_y")
+        placed = _descend(placed, *self._first_split())
         unsplit = ["_size", "_column", "_row", "_column", "_row"]
         for split in self.splits:
             whole = {name: F.coalesce(name, own) for name, own in zip(_SPLIT_COLUMNS, unsplit)}
@@ -139,6 +161,23 @@ class Grid:
             placed = _descend(placed, *_SPLIT_COLUMNS)
         return placed
 
+    def part_by_spread(self, rows: DataFrame, cells: int) -> tuple[DataFrame, DataFrame]:
+        """The stored ``rows`` that :meth:`cover` puts into at most so many cells, and the others.
+
+        Only the distinct boxes that the finer splits might spread that far are placed on trial.
+        """
+        spans = (f"double({last} - {first} + 1)" for first, last in _ranges(*self._first_split()))
+        is_wide = F.expr(" * ".join(spans)) > cells
+        if self.splits:
+            finest = self.as_table(rows.sparkSession).agg(F.min("_new_size")).first()[0]
+            at_most = " * ".join(f"((_{a}max - _{a}min) / {double(finest)} + 2)" for a in "xy")
+            doubtful = rows.where(~is_wide & (F.expr(at_most) > cells)).select(BOX_COLUMNS)
+            trial = self.cover(doubtful.distinct()).groupBy(BOX_COLUMNS)
+            spread = trial.agg(F.count("*").alias("_cells")).where(F.col("_cells") > cells)
+            rows = look_up(rows, materialize(spread), BOX_COLUMNS, "left")
+            is_wide |= F.col("_cells").isNotNull()
+        return rows.where(~is_wide).drop("_cells"), rows.where(is_wide).drop("_cells")
+
     def slice_overfull(self, placed: DataFrame) -> DataFrame:
         """Cut both layers of each overfull cell into slices, and make a group of every two."""
         if self.overfull is None:
@@ -150,6 +189,10 @@ class Grid:
         volume = "sum(double(_left_bytes) * _right_slices + double(_right_bytes) * _left_slices)"
         return 0 if self.overfull is None else self.overfull.selectExpr(volume).first()[0]
 
+    def _first_split(self) -> list[str]:
+        size, *limits = (self.plane[name] or 0 for name in _SPLIT_COLUMNS)
+        return [double(size or 1), *(f"{limit}L" for limit in limits)]
+
 
 def overfull_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The groups of ``rows`` that exceed the limit on a cell, with the slices that they need."""
@@ -251,14 +294,18 @@ def _nested(splits: DataFrame) -> DataFrame:
     return splits.selectExpr(*CELL_COLUMNS, "_new_size", *limits)
 
 
-def _descend(rows: DataFrame, size: str, west: str, south: str, east: str, north: str) -> DataFrame:
+def _ranges(size: str, west: str, south: str, east: str, north: str) -> list[list[str]]:
+    """SQL for the first and last column of a split that a box reaches, and likewise its rows."""
+    return [
+        [f"least({high}, greatest({low}, floor(_{axis}{end} / {size})))" for end in ("min", "max")]
+        for axis, low, high in (("x", west, east), ("y", south, north))
+    ]
+
+
+def _descend(rows: DataFrame, size: str, *limits: str) -> DataFrame:
     """Move each row into the cells of a split. Its outermost cells take all that lies beyond."""
     rows = rows.drop(*CELL_COLUMNS)
-    for axis, index, low, high in (("x", "_column", west, east), ("y", "_row", south, north)):
-        first, last = (
-            f"least({high}, greatest({low}, floor(_{axis}{end} / {size})))"
-            for end in ("min", "max")
-        )
+    for axis, index, (first, last) in zip("xy", ("_column", "_row"), _ranges(size, *limits)):
         rows = rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_{axis}, {index})")
     return rows.selectExpr(
         "* EXCEPT (_x, _y, _starts_x, _starts_y)",

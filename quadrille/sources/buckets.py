@@ -17,10 +17,15 @@ from quadrille.sources.drafts import SPARK_SCHEMA_KEY, Draft, current_parts, sum
 from quadrille.sources.files import entries_of, qualified
 
 _BUCKETS_KEY = b"quadrille.buckets"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def write_buckets(rows: DataFrame, folder: str, keys: list[str], buckets: int) -> None:
-    """Store ``rows`` with one sorted file per bucket, in place of the folder's earlier table."""
+    """Store ``rows`` with one sorted file per bucket, in place of the folder's earlier table.
+
+    There are no more buckets than Spark allows.
+    """
+    buckets = min(buckets, int(rows.sparkSession.conf.get(_MAX_BUCKETS)))
     draft = Draft(qualified(rows.sparkSession, folder))
     table, schema = f"draft_{draft.run}", rows.schema.toNullable()
     try:

@@ -7,7 +7,7 @@ from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.operators.spatial_join import distance_join, spatial_join, with_prefix
+from quadrille.operators.spatial_join import Side, distance_join, spatial_join, with_prefix
 from quadrille.sql.functions import register_functions
 
 _LOOPING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -18,13 +18,14 @@ _COMMAND = "org.apache.spark.sql.catalyst.plans.logical.Command"
 class Pairing(NamedTuple):
     """Two layers and what must hold between them: roads, 'crosses', lakes.
 
-    Each is the name of a view, or a query, with a ``geometry``. The predicate 'dwithin' means at
-    most ``distance`` apart.
+    Each is the name of a view, or a query, with a ``geometry``. It may also be a layer itself: a
+    stored one is then not copied, and two in the same zones are not shuffled. The predicate
+    'dwithin' means at most ``distance`` apart.
     """
 
-    left: str
+    left: str | Side
     predicate: str
-    right: str
+    right: str | Side
     distance: float = 0.0
 
 
@@ -40,10 +41,8 @@ def register_pairs(spark: SparkSession, view: str, pairing: Pairing) -> None:
     and for 'dwithin' also the ``distance``. Nothing is pushed through the join, so give a layer as
     a query to have its filters and its choice of columns reach the scan.
     """
-    left, right = (
-        with_prefix(spatial_sql(spark, side) if is_query(side) else spark.table(side), prefix)
-        for side, prefix in ((pairing.left, "left_"), (pairing.right, "right_"))
-    )
+    left = with_prefix(_layer(spark, pairing.left), "left_")
+    right = with_prefix(_layer(spark, pairing.right), "right_")
     if pairing.predicate.lower() == "dwithin":
         pairs = distance_join(left, right, pairing.distance)
     else:
@@ -76,6 +75,12 @@ def spatial_sql(
         raise
 
 
+def _layer(spark: SparkSession, side: str | Side) -> Side:
+    if not isinstance(side, str):
+        return side
+    return spatial_sql(spark, side) if is_query(side) else spark.table(side)
+
+
 def _refuse_all_pairs(spark: SparkSession, statement: str) -> None:
     parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     if parsed.nodeName() == "CompoundBody":
