@@ -18,6 +18,7 @@ from quadrille.jobs import (
     sites,
     stored_layers,
     volunteer_map,
+    zoned_census,
 )
 from quadrille.jobs.inputs import SCHEMAS
 from tests.support.results import assert_same, read_png, rows
@@ -70,6 +71,7 @@ def test_a_blank_map_is_still_given_as_text(spark, empty, tmp_path):
         shapefiles.shapefile_window_scan,
         stored_layers.stored_edges_cross_water,
         volunteer_map.geoparquet_window_scan,
+        zoned_census.zoned_water_tallies,
     ],
 )
 def test_a_job_can_run_again_with_the_same_output(spark, empty, tmp_path, job):
