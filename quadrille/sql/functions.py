@@ -10,6 +10,9 @@ subquery that is passed to one must read a view, not a CTE.
 ``ST_Pixelize`` gives an array, for ``LATERAL VIEW explode(ST_Pixelize(..))``. It is also a table
 function, for ``FROM shapes, LATERAL ST_Pixelize(..)``, whose column is named ``pixel``. With plain
 ``spark.sql``, its shape and extent must be columns or subqueries.
+
+``ST_Render`` draws each group in one task, so aggregate by pixel first. ``ST_Tile`` cuts a larger
+map into groups that many tasks draw.
 """
 
 from typing import NamedTuple
@@ -26,7 +29,7 @@ from quadrille.functions.colors import CHANNELS, NAMED_COLORS
 from quadrille.functions.pixels import Canvas
 from quadrille.kernels.shapes import BOUNDS, POINT, POLYGON
 from quadrille.sources.geotiff import decode_header, decode_whole
-from quadrille.sources.images import BASE64_SQL, encode_png
+from quadrille.sources.images import BASE64_SQL, MAX_TILE_PIXELS, encode_png
 from quadrille.sql import boxes
 from quadrille.sql.pixelize import PIXEL, pixelize
 
@@ -122,6 +125,21 @@ def _point_pixel() -> SqlFunction:
     return _function(body, shape=_SHAPE, width="int", height="int", extent=_SHAPE)
 
 
+def _tile() -> SqlFunction:
+    """The ``tile_x`` and ``tile_y`` of a pixel among equal tiles, and its ``pixel`` there."""
+    width, height = "int(pixel.width DIV across)", "int(pixel.height DIV down)"
+    inner = f"""named_struct(
+        'px', pixel.px % {width}, 'py', pixel.py % {height},
+        'width', {width}, 'height', {height})"""
+    divides = "least(across, down) > 0 AND pixel.width % across + pixel.height % down = 0"
+    body = f"""CASE WHEN {divides} THEN named_struct(
+            'tile_x', int(pixel.px DIV {width}),
+            'tile_y', int(pixel.py DIV {height}),
+            'pixel', {inner})
+        WHEN NOT ({divides}) THEN raise_error('the map does not divide into that many tiles') END"""
+    return _function(body, pixel=PIXEL, across="int", down="int")
+
+
 def _colorize() -> SqlFunction:
     """A shade between black, for no weight, and the named colour, for the largest weight."""
     shades = ", ".join(f"'{name}', array{rgb}" for name, rgb in NAMED_COLORS.items())
@@ -135,17 +153,20 @@ def _colorize() -> SqlFunction:
 def _image_of_group(pixels: pa.Array, colors: pa.Array) -> bytes:
     """A PNG from one row per pixel, which bounds the group by the size of the image.
 
-    A pixel without a colour is not drawn, but gives even a blank image its size.
+    A pixel without a colour is not drawn, but gives even a blank image its size. Of several colours
+    for one pixel the greatest is drawn, as ``max(color)`` would choose it.
     """
     px, py, *sizes = pixels.flatten()
     width, height = (pc.max(size).as_py() for size in sizes)
     if width is None:
         return None
+    if width * height > MAX_TILE_PIXELS:
+        raise ValueError(f"an image of {width} x {height} pixels is too large; group by ST_Tile")
     drawn = pa.table([px, py, *colors.flatten()], ["px", "py", *CHANNELS])
     px, py, *channels = map(np.array, drawn.drop_null().columns)
-    image = np.zeros((height, width, len(CHANNELS)), np.uint8)
-    image[py, px] = np.column_stack(channels)
-    return encode_png(image)
+    image = np.zeros((height, width), np.uint32)
+    np.maximum.at(image, (py, px), np.column_stack(channels).astype(np.uint8).view(">u4")[:, 0])
+    return encode_png(image.astype(">u4").view(np.uint8).reshape(height, width, len(CHANNELS)))
 
 
 ARROW_FUNCTIONS = {
@@ -176,6 +197,7 @@ SQL_FUNCTIONS = {
     "RS_NumBands": _function("array_size(raster.bands)", raster=_RASTER),
     "RS_AddBand": _add_band(),
     "ST_PointPixel": _point_pixel(),
+    "ST_Tile": _tile(),
     "ST_Colorize": _colorize(),
     "ST_EncodeImage": _function(BASE64_SQL, image="binary"),
 }
