@@ -3,11 +3,13 @@
 One pass counts the corpus. A second builds posting lists for each *shard* of documents, where it is
 read, and searches them best first (see :mod:`quadrille.llm.impact_lists`). Only each shard's top
 documents are shuffled. The queries reach the tasks in blocks, so there may be any number of them.
+:mod:`quadrille.llm.search_index` keeps the counts and lists of a corpus that is searched often.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,11 +38,17 @@ from quadrille.plans.stages import Batches, gathered, local_table
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # The counts of the whole corpus travel under this term, which no text can hold.
-_ALL_TERMS = b""
-_TERMS_PER_BLOCK = 1 << 18
+ALL_TERMS = b""
+COUNT_COLUMNS = "term binary, documents long, length long"
+TERMS_PER_BLOCK = 1 << 18
+SHARD_BYTES = 16 << 20
+
 _POSTINGS_PER_SEARCH = 1 << 21
 _TASKS_PER_MERGE = 1000
 
+Shards = Iterator[tuple[pa.Array, "Postings"]]
+"""The ascending ids of each shard's documents, and the postings of their texts."""
+
 
 class Bm25(NamedTuple):
     """The constants k1, in tenths, and b, in percent."""
@@ -54,8 +62,8 @@ def rank_documents(
     queries: DataFrame,
     top: int = 20,
     constants: Bm25 = Bm25(),
-    shard_bytes: int = 16 << 20,
-    block_terms: int = _TERMS_PER_BLOCK,
+    shard_bytes: int = SHARD_BYTES,
+    block_terms: int = TERMS_PER_BLOCK,
 ) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id`` and ``score`` of the ``top`` documents for each query.
 
@@ -71,12 +79,32 @@ def rank_documents(
     ``item_id``, or under none, are one query. Other columns are ignored, and either table being
     empty gives an empty result. The sizes of shards and blocks change no result.
     """
+    docs = id_and_text(docs)
+    shards, count_terms = partial(cut_shards, shard_bytes=shard_bytes), partial(_count_terms, docs)
+    return rank_shards(docs, shards, count_terms, queries, top, constants, block_terms)
+
+
+def rank_shards(
+    corpus: DataFrame,
+    shards: Callable[[Batches], Shards],
+    count_terms: Callable[[DataFrame], DataFrame],
+    queries: DataFrame,
+    top: int,
+    constants: Bm25,
+    block_terms: int,
+) -> DataFrame:
+    """:func:`rank_documents` for the ``shards`` that each task makes of its rows of ``corpus``.
+
+    ``count_terms`` is given a table of terms, and returns their COUNT_COLUMNS in the whole corpus.
+    """
     if top < 1 or constants.k1_tenths < 0 or not 0 <= constants.b_percent <= 100:
         raise ValueError(f"cannot rank the top {top} documents by {constants}")
-    keep_batches_small(docs.sparkSession)
-    docs, terms = id_and_text(docs), settle(_query_terms(queries))
-    counts = settle(_count_terms(docs, terms))
-    totals = counts.where(F.col("term") == _ALL_TERMS).select("documents", "length").first()
+    keep_batches_small(corpus.sparkSession)
+    terms = settle(_query_terms(queries))
+    total = local_table(corpus.sparkSession, [(ALL_TERMS,)], "term binary")
+    wanted = broadcast_if_small(settle(terms.select("term").union(total).distinct()))
+    counts = settle(count_terms(wanted))
+    totals = counts.where(F.col("term") == ALL_TERMS).select("documents", "length").first()
     scoring = _Scoring(constants, *(totals or (0, 0)))
 
     idf = F.floor(1000 * F.ln((2.0 * scoring.documents + 2) / (2 * F.col("documents") + 1)))
@@ -84,10 +112,10 @@ def rank_documents(
     own = F.expr("collect_list(struct(term, repeats * idf AS weight)) AS terms")
     blocks = max(math.ceil(terms.count() / block_terms), 1)
     by_query = weighted.where("idf > 0").repartition(blocks, "item_id").groupBy("item_id").agg(own)
-    search = _Search(SideTable.of(by_query), scoring, top, shard_bytes)
+    search = _Search(SideTable.of(by_query), scoring, top, shards)
 
     columns = T.StructType().add("item_id", queries.select("item_id").schema[0].dataType)
-    found = docs.mapInArrow(search.run, columns.add("doc_id", "long").add("score", "long"))
+    found = corpus.mapInArrow(search.run, columns.add("doc_id", "long").add("score", "long"))
     found = found.withColumn("merge", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
     for keys in (["item_id", "merge"], ["item_id"]):
         order = Window.partitionBy(keys).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
@@ -95,6 +123,13 @@ def rank_documents(
     return found.select("item_id", "rank", "doc_id", "score")
 
 
+def cut_shards(incoming: Batches, shard_bytes: int) -> Shards:
+    """Within a task, index whole documents in shards of about the given size."""
+    for shard in gathered(incoming, shard_bytes):
+        shard = shard.take(pc.sort_indices(shard["doc_id"]))
+        yield shard["doc_id"], Postings.of(Texts.of(shard["text"]))
+
+
 def _query_terms(queries: DataFrame) -> DataFrame:
     texts = queries.select("item_id", F.col("text").cast("string")).distinct()
     each = F.explode(F.regexp_extract_all(ascii_lower("text"), F.lit(TERM_PATTERN), 0))
@@ -106,23 +141,16 @@ def _count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The ``documents`` that hold each of some terms, and the size of the whole corpus."""
 
     def count(incoming: Batches) -> Batches:
-        schema = pa.schema({"term": pa.binary(), "documents": pa.int64(), "length": pa.int64()})
         for batch in incoming:
-            found = _Postings.of(Texts.of(batch["text"]))
-            holders = np.bincount(found.terms)
-            yield pa.record_batch([found.vocabulary, holders, np.zeros_like(holders)], schema)
-            whole = _ALL_TERMS, np.count_nonzero(found.lengths), found.lengths.sum()
-            yield pa.record_batch([[value] for value in whole], schema)
+            yield Postings.of(Texts.of(batch["text"])).counts()
         release_memory()
 
-    total = local_table(docs.sparkSession, [(_ALL_TERMS,)], "term binary")
-    wanted = broadcast_if_small(settle(terms.select("term").union(total).distinct()))
-    partial = docs.select("text").mapInArrow(count, "term binary, documents long, length long")
+    by_batch = docs.select("text").mapInArrow(count, COUNT_COLUMNS)
     sums = (F.sum(name).alias(name) for name in ("documents", "length"))
-    return partial.join(wanted, "term", "semi").groupBy("term").agg(*sums)
+    return by_batch.join(terms, "term", "semi").groupBy("term").agg(*sums)
 
 
-class _Postings(NamedTuple):
+class Postings(NamedTuple):
     """For each distinct term in each text: its place in ``vocabulary``, the text, and how often."""
 
     vocabulary: pa.Array
@@ -134,7 +162,7 @@ class _Postings(NamedTuple):
     """The number of terms in each text."""
 
     @classmethod
-    def of(cls, texts: Texts) -> "_Postings":
+    def of(cls, texts: Texts) -> "Postings":
         vocabularies, parts, known, done = [], [], 0, 0
         for run in texts.runs(2 * RUN_BYTES):
             words = run.lowered().words(LETTERS_AND_DIGITS)
@@ -148,6 +176,14 @@ class _Postings(NamedTuple):
         united = pa.concat_arrays(vocabularies).dictionary_encode()
         return cls(united.dictionary, united.indices.to_numpy()[terms], *others)
 
+    def counts(self) -> pa.RecordBatch:
+        """The COUNT_COLUMNS of each term, and of ALL_TERMS together."""
+        schema = pa.schema({"term": pa.binary(), "documents": pa.int64(), "length": pa.int64()})
+        holders = np.bincount(self.terms)
+        each = [self.vocabulary, holders, np.zeros_like(holders)]
+        whole = [[ALL_TERMS], [np.count_nonzero(self.lengths)], [self.lengths.sum()]]
+        return pa.concat_batches([pa.record_batch(columns, schema) for columns in (each, whole)])
+
 
 class _Scoring(NamedTuple):
     constants: Bm25
@@ -168,13 +204,11 @@ class _Search:
     queries: SideTable
     scoring: _Scoring
     top: int
-    shard_bytes: int
+    shards: Callable[[Batches], Shards]
 
     def run(self, incoming: Batches) -> Batches:
         best = {}
-        for shard in gathered(incoming, self.shard_bytes):
-            shard = shard.take(pc.sort_indices(shard["doc_id"]))
-            postings, ids = _Postings.of(Texts.of(shard["text"])), shard["doc_id"]
+        for ids, postings in self.shards(incoming):
             saturation = self.scoring.saturation(postings.lengths)
             for number, block in enumerate(self.queries.blocks()):
                 floors = best.setdefault(number, np.ones(len(block), np.int64))
@@ -185,7 +219,7 @@ class _Search:
         release_memory()
 
     def _search(
-        self, postings: _Postings, saturation: np.ndarray, block: pa.Table, floors: np.ndarray
+        self, postings: Postings, saturation: np.ndarray, block: pa.Table, floors: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """The shard's top documents that reach the ``floors`` of their queries, which then rise."""
         listed = block["terms"].combine_chunks()
