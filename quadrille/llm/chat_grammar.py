@@ -48,6 +48,12 @@ class ChatTemplate:
         ("assistant", "Assistant"),
     )
 
+    split_controls: bool = False
+    """Escape a quoted control string after its first character, so that it never stands whole.
+
+    A tokenizer knows no escapes. Set this if it has the control strings as special tokens.
+    """
+
     def __post_init__(self):
         fixed = [self.opening, self.separator, self.closing, *(label for _, label in self.labels)]
         if len(self.escape) != 1 or not all(fixed) or self.escape in "".join(fixed):
@@ -115,27 +121,32 @@ class ChatTemplate:
 
     @cached_property
     def _text(self) -> "_Field":
-        return _Field(self.escape, [self.opening, self.closing])
+        return _Field(self.escape, [self.opening, self.closing], self.split_controls)
 
     @cached_property
     def _role(self) -> "_Field":
         """An escaped initial keeps a role that is spelled like a label from being taken for it."""
         controls = [self.opening, self.separator, self.closing]
-        return _Field(self.escape, controls, [label[0] for label in self._roles_by_label])
+        initials = [label[0] for label in self._roles_by_label]
+        return _Field(self.escape, controls, self.split_controls, initials)
 
 
 class _Field:
     """Free text that runs up to the next control string which is not escaped."""
 
-    def __init__(self, escape: str, controls: list[str], also_escapable: Sequence[str] = ()):
-        escapable = [escape, *(control[0] for control in controls), *also_escapable]
+    def __init__(
+        self, escape: str, controls: list[str], split: bool, also_escapable: Sequence[str] = ()
+    ):
+        cuts = [(text[:1], text[1:]) if split and text[1:] else ("", text) for text in controls]
+        at_cut = "|".join(f"(?<={re.escape(head)})(?={re.escape(tail)})" for head, tail in cuts)
+        escapable = [escape, *(head + tail[0] for head, tail in cuts), *also_escapable]
         any_escapable = f"[{''.join(map(re.escape, escapable))}]"
         any_control, mark = "|".join(map(re.escape, controls)), re.escape(escape)
         self.escape = escape
         self.pairs = re.compile(f"{mark}({any_escapable})")
         self.tokens = re.compile(f"{mark}{any_escapable}|({any_control})")
         self.marked = {
-            _CONFLICTS: re.compile(f"(?={mark}|{any_control})"),
+            _CONFLICTS: re.compile(f"(?={mark})|{at_cut}"),
             _EVERYTHING: re.compile(f"(?={any_escapable})"),
         }
 
@@ -148,3 +159,7 @@ class _Field:
 
     def unescaped(self, written: str) -> str:
         return self.pairs.sub(r"\1", written)
+
+
+# The ChatML format, whose two marks are special tokens in the vocabularies that use it.
+CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>", labels=(), split_controls=True)
