@@ -11,22 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrille.functions.expressions import ColumnOrName, double, let
-from quadrille.functions.geometry import each_segment_sql
+from quadrille.functions.geometry import BOX, each_segment_sql
 from quadrille.kernels.exact import TURN_ERROR
 from quadrille.kernels.ragged import expand, offsets_of
-from quadrille.kernels.shapes import Outlines, Shapes
+from quadrille.kernels.shapes import POLYGON, Outlines, Shapes
 
 OUTSIDE, INSIDE, ON_BOUNDARY = 0, 1, 2
 
 _EDGE = T.StructType([T.StructField(name, T.DoubleType()) for name in ("x0", "y0", "x1", "y1")])
+_BOXED_STRIPS = T.StructType().add("bbox", BOX).add("strips", T.ArrayType(T.ArrayType(_EDGE)))
 _SHORT_STRIP = 6
 # Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
 _SPLITTER = double(2**27 + 1)
 
 
-def strips(polygon: ColumnOrName) -> Column:
-    """A polygon's equally high strips from south to north, each an array of northward edges."""
-    return F.arrow_udf(_sort_into_strips, T.ArrayType(T.ArrayType(_EDGE)))(polygon)
+def boxed_strips(shape: ColumnOrName) -> Column:
+    """A polygon's ``bbox`` and ``strips``; both are null for an empty polygon or any other shape.
+
+    The strips are equally high and go from south to north, each an array of northward edges.
+    """
+    return F.arrow_udf(_index_polygons, _BOXED_STRIPS)(shape)
+
+
+def _index_polygons(shapes: pa.Array) -> pa.Array:
+    kind, bbox, _ = shapes.flatten()
+    others = (kind.fill_null(0).to_numpy() % POLYGON != 0) | np.asarray(bbox.is_null())
+    polygons = shapes.take(pa.array(np.arange(len(shapes)), mask=others))
+    fields = polygons.flatten()[1], _sort_into_strips(polygons)
+    return pa.StructArray.from_arrays(fields, _BOXED_STRIPS.names)
 
 
 def _sort_into_strips(polygons: pa.Array) -> pa.Array:

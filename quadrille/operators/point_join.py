@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from quadrille.functions import containment
 from quadrille.functions.crs import require_same_system
 from quadrille.functions.expressions import double, quoted
-from quadrille.functions.geometry import is_polygonal
 from quadrille.operators.filters import with_shapes
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import balanced_join
-from quadrille.plans.stages import evaluate_once, materialize
+from quadrille.plans.stages import evaluate_once, materialize, small_batches
 
 _SIDE = "greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin)"
 _INSIDE_BOX = "x >= bbox.xmin AND x <= bbox.xmax AND y >= bbox.ymin AND y <= bbox.ymax"
@@ -109,11 +108,9 @@ def points_in_polygons(
     Points on a ring count unless ``boundary`` is false. The layer's ``geometry`` is dropped.
     """
     require_same_system(points, polygons)
-    indexed = {"bbox": F.col("geometry.bbox"), "_strips": containment.strips("geometry")}
-    areas = with_shapes(polygons).where(is_polygonal("geometry")).withColumns(indexed)
     own_strip = F.expr(containment.strip_at_sql("_strips", "bbox", "y"))
     pick_strip = partial(evaluate_once, _strips=own_strip)
-    candidates = points_in_boxes(points, materialize(areas.drop("geometry")), then=pick_strip)
+    candidates = points_in_boxes(points, _in_strips(polygons), then=pick_strip)
     accepted = f"!= {containment.OUTSIDE}" if boundary else f"= {containment.INSIDE}"
     location = containment.location_sql("_strips", "x", "y")
     return candidates.where(f"{location} {accepted}").drop("bbox", "_strips")
@@ -130,6 +127,15 @@ def count_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
     return found.groupBy(keys).agg(F.sum("_points").alias("point_count"))
 
 
+def _in_strips(polygons: DataFrame) -> DataFrame:
+    """Store the polygons of a layer with ``bbox`` and ``_strips`` in place of ``geometry``."""
+    # With no filter before it, this step shares its Python worker with one that decodes the shapes.
+    indexed = with_shapes(polygons.withColumn("geometry", containment.boxed_strips("geometry")))
+    fields = {"bbox": F.col("geometry.bbox"), "_strips": F.col("geometry.strips")}
+    with small_batches(polygons.sparkSession):
+        return materialize(indexed.withColumns(fields).drop("geometry"))
+
+
 def _size_classes(boxes: DataFrame) -> list[_SizeClass]:
     """The classes from small to large. There is at most one per power of four, so they are few."""
     # Cell numbers must stay exact even for boxes without any extent.

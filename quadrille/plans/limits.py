@@ -24,6 +24,9 @@ class Limits:
     cell_bytes: int = 64 << 20
     """Most data in one cell of a spatial join; fuller cells are split."""
 
+    batch_bytes: int = 1 << 20
+    """About the most data that Python is handed at once while shapes are read to be kept."""
+
     task_rows: int = 2_000_000
     """Most narrow rows that one key sends to one task."""
 

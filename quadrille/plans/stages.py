@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quadrille.functions.expressions import quoted
+from quadrille.plans.limits import Limits
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
@@ -55,6 +57,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the Arrow batches of the actions in the block, then restore the session's setting.
+
+    Spark's own batches suit narrow rows. Files and shapes take many times their size once they
+    are unpacked, in each of an executor's Python workers.
+    """
+    earlier = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, Limits.of(spark).batch_bytes)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, earlier)
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``frame`` as Parquet in a new shared folder, which is removed at the end of the block."""

@@ -22,7 +22,7 @@ from quadrille.functions.geometry import BOX, from_wkb, is_polygonal, polygon
 from quadrille.kernels import wkb
 from quadrille.kernels.rings import assemble
 from quadrille.kernels.shapefile import BrokenSet, Run
-from quadrille.plans.stages import evaluate_once, materialize, use_all_cores
+from quadrille.plans.stages import evaluate_once, materialize, small_batches, use_all_cores
 from quadrille.sources.files import deal_out, decode_each, list_files, qualified, read_text
 from quadrille.sources.shapefile_sets import (
     OUTSIDE_WINDOW,
@@ -115,13 +115,15 @@ class Shapefiles:
         """Check every set now, once, and keep the reports. No record is stored."""
         if self.is_audited:
             return self
-        return replace(self, reports=materialize(self.reports), is_audited=True)
+        with small_batches(self.reports.sparkSession):
+            return replace(self, reports=materialize(self.reports), is_audited=True)
 
     def stored(self) -> Self:
         """Decode every set now, once, for a job that reads the records several times."""
         if self.is_stored:
             return self
-        decoded = materialize(self.decoded)
+        with small_batches(self.decoded.sparkSession):
+            decoded = materialize(self.decoded)
         reports = self.reports if self.is_audited else _reports(decoded)
         return replace(self, decoded=decoded, reports=reports, is_audited=True, is_stored=True)
 

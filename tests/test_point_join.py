@@ -3,16 +3,20 @@
 import math
 import random
 from itertools import product
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quadrille.functions.geometry import from_wkb
+from quadrille.operators import point_join
 from quadrille.operators.point_join import points_in_boxes, points_in_discs, points_in_polygons
 from quadrille.plans.limits import row_bytes_sql
 from quadrille.plans.skew import balanced_join
 from tests.support import brute_force
 from tests.support.results import assert_same, plan_of, rows
-from tests.support.shapes import Shape, layer_of, points_of, random_shape, rectangle
+from tests.support.shapes import Shape, as_wkb, layer_of, points_of, random_shape, rectangle
 
 LATTICE = [(x / 2, y / 2) for x, y in product(range(-8, 13), repeat=2)]
 
@@ -76,6 +80,27 @@ def test_no_polygons(spark):
     assert points_in_polygons(points_of(spark, LATTICE), layer_of(spark, [None], "p")).isEmpty()
 
 
+def test_bulky_polygon_rows_reach_python_in_small_batches(spark):
+    def batch_size(values: pa.Array) -> pa.Array:
+        return pa.repeat(values.nbytes, len(values))
+
+    files = spark.range(1000, numPartitions=1).select(F.expr("rpad(id, 10000, 'x') AS content"))
+    square = from_wkb(F.lit(as_wkb(rectangle(0, 0, 2, 2)))).alias("geometry")
+    polygons = files.select(F.arrow_udf(batch_size, "long")("content").alias("batch"), square)
+    joined = points_in_polygons(points_of(spark, [(1, 1)]), polygons)
+    ((count, largest),) = rows(joined.selectExpr("count(*)", "max(batch)"))
+    assert count == 1000 and largest < 2 << 20
+
+
+def test_polygons_are_decoded_and_indexed_by_one_python_worker(spark, monkeypatch):
+    monkeypatch.setattr(point_join, "materialize", stored := Mock(wraps=point_join.materialize))
+    shapes = [rectangle(0, 0, 2, 2), "LINESTRING(0 0, 2 2)", "POINT(1 1)", "POLYGON EMPTY", None]
+    encoded = spark.createDataFrame(enumerate(map(as_wkb, shapes)), "polygon long, wkb binary")
+    layer = encoded.select("polygon", from_wkb("wkb").alias("geometry"))
+    assert rows(points_in_polygons(points_of(spark, [(1, 1)]), layer).select("polygon")) == [(0,)]
+    assert plan_of(stored.call_args.args[0]).count("ArrowEvalPython") == 1
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, set_limits):
     set_limits(task_rows=1000, task_pairs=2500)
     left, right = (spark.range(900).selectExpr("IF(id < 300, 0, id) k", f"id {n}") for n in "ab")

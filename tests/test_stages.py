@@ -6,7 +6,7 @@ import pytest
 
 from quadrille.functions.geometry import from_wkb
 from quadrille.operators.filters import with_shapes
-from quadrille.plans.stages import shared_folder
+from quadrille.plans.stages import shared_folder, small_batches
 from tests.support.results import plan_of, rows
 from tests.support.shapes import as_wkb
 
@@ -34,3 +34,15 @@ def test_shapes_are_decoded_once_and_after_other_filters(spark, tmp_path):
     kept = with_shapes(layer).where("id > 1 AND geometry.bbox.xmin > 0")
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "GreaterThan(id,1)" in plan_of(kept)
     assert [row[0] for row in rows(kept)] == [2]
+
+
+@pytest.mark.parametrize("own", [None, "32m"])
+def test_the_batch_size_is_restored_even_after_a_failure(spark, own):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set("spark.quadrille.batch_bytes", 5000)
+    if own:
+        session.conf.set(setting, own)
+    with pytest.raises(KeyError), small_batches(session):
+        assert session.conf.get(setting) == "5000"
+        raise KeyError
+    assert session.conf.get(setting, None) == own
