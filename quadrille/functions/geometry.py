@@ -139,7 +139,7 @@ def encode_wkb(shapes: pa.Array) -> pa.Array:
 
 def measure_wkb(values: pa.Array) -> pa.Array:
     """Arrow function from WKB to the shape's box."""
-    boxes = wkb.decode(values).boxes()
+    boxes = wkb.boxes(values)
     return pa.StructArray.from_arrays(list(boxes), BOUNDS, mask=pa.array(np.isnan(boxes[0])))
 
 

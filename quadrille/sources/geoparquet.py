@@ -16,7 +16,7 @@ from quadrille.functions.crs import DEGREES, from_projjson, with_srid
 from quadrille.functions.expressions import quoted
 from quadrille.functions.geometry import BOX, assemble, box, box_of_wkb, boxes_meet, from_wkb
 from quadrille.kernels.shapes import BOUNDS
-from quadrille.plans.stages import Batches, evaluate_once
+from quadrille.plans.stages import Batches, evaluate_once, small_batches
 from quadrille.sources.boxed import BoxedLayer, Window
 from quadrille.sources.drafts import Release, current_parts, publish_together, summary_of
 from quadrille.sources.files import decode_each, open_file, qualified
@@ -229,7 +229,8 @@ def _draft(layer: DataFrame, writer: LayerWriter) -> list[Receipt]:
         yield pa.RecordBatch.from_pylist([asdict(written)], receipt)
 
     plainly_named = layer.toDF(*(f"_{number}" for number in range(len(names))))
-    receipts = plainly_named.mapInArrow(write_partition, "name string, rows long").collect()
+    with small_batches(layer.sparkSession):
+        receipts = plainly_named.mapInArrow(write_partition, "name string, rows long").collect()
     return [Receipt(*row) for row in receipts]
 
 

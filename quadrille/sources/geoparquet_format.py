@@ -80,11 +80,14 @@ class LayerWriter(DataSourceArrowWriter):
         self.draft.open()
 
     def write(self, iterator: Batches) -> Receipt:
-        runs = _runs_of_equal(iterator, self.row_groups_by) if self.row_groups_by else [iterator]
+        """Write a task's rows, holding only the row group that is being filled, and no copy."""
+        if (first := next(filter(len, iterator), None)) is None:
+            return Receipt(None, 0)
+        batches = chain([first], iterator)
+        runs = _runs_of_equal(batches, self.row_groups_by) if self.row_groups_by else [batches]
         stored_runs = (map(self._as_stored, run) for run in runs)
-        groups = (group for run in stored_runs for group in gathered(run, _ROW_GROUP_BYTES))
-        first = next(groups, None)
-        return Receipt(None, 0) if first is None else self._write_file(chain([first], groups))
+        groups = (gathered(run, _ROW_GROUP_BYTES, pa.Table.from_batches) for run in stored_runs)
+        return self._write_file(chain.from_iterable(groups))
 
     def commit(self, messages: Sequence[Receipt]) -> None:
         publish_together([self.release(messages)])
@@ -112,13 +115,18 @@ class LayerWriter(DataSourceArrowWriter):
                 columns |= {name: encode_wkb(shapes), f"{name}_bbox": shapes.flatten()[1]}
         return pa.record_batch([columns[name] for name in self.schema.names], schema=self.schema)
 
-    def _write_file(self, row_groups: Batches) -> Receipt:
+    def _write_file(self, row_groups: Iterator[pa.Table]) -> Receipt:
         filesystem, folder = locate(self.draft.hidden)
         name, rows = uuid.uuid4().hex, 0
-        with pq.ParquetWriter(f"{folder}/{name}", self.schema, filesystem) as writer:
+        # Ids, shapes and bounds hardly ever repeat, so a dictionary of them only costs memory.
+        texts = [field.name for field in self.schema if pa.types.is_string(field.type)]
+        path = f"{folder}/{name}"
+        with pq.ParquetWriter(path, self.schema, filesystem, use_dictionary=texts) as writer:
             for row_group in row_groups:
-                writer.write_batch(row_group)
+                writer.write_table(row_group)
                 rows += len(row_group)
+                # The loop would otherwise keep this group while the next one fills.
+                del row_group
         return Receipt(name, rows)
 
 

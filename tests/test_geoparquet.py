@@ -3,18 +3,22 @@
 import json
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadrille.functions.crs import DEGREES, WEB_MERCATOR, srid_of, with_srid
-from quadrille.functions.geometry import point
+from quadrille.functions.geometry import measure_wkb, point
 from quadrille.sources import drafts
 from quadrille.sources.formats import register_formats
 from quadrille.sources.geoparquet import read_geoparquet, write_geoparquet
+from quadrille.sources.geoparquet_format import LayerWriter
+from tests.support.memory import disc, with_peak
 from tests.support.results import assert_same, plan_of, rows
 from tests.support.shapes import as_wkb, layer_of
 
@@ -37,6 +41,30 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
     assert sorted(rows(read_geoparquet(spark, str(tmp_path)))) == sorted(rows(layer))
 
 
+def test_a_task_holds_one_row_group_however_many_it_writes(tmp_path):
+    writer = LayerWriter(tmp_path.as_uri(), T.StructType().add("geometry", "binary"), "error")
+    shapes, before, held = [disc(k, 0, 1) for k in range(60)], pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(80):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.record_batch({"geometry": shapes})
+
+    writer.commit([writer.write(batches())])
+    (footer,) = (f for f in map(pq.read_metadata, tmp_path.iterdir()) if f.num_rows)
+    assert (footer.num_rows, footer.num_row_groups) == (4800, 3)
+    assert max(held) < 72 << 20
+
+
+def test_boxes_take_less_memory_than_the_shapes_that_they_are_read_from():
+    # The last value is deliberately cut short.
+    shapes = pa.array([None, *(disc(k, 0, 1) for k in range(600)), disc(0, 0, 1)[:-1]])
+    boxes, peak = with_peak(lambda: measure_wkb(shapes))
+    expected = [{"xmin": k - 1, "ymin": -1, "xmax": k + 1, "ymax": 1} for k in range(600)]
+    assert boxes.to_pylist() == [None, *expected, None]
+    assert peak < shapes.nbytes
+
+
 def test_a_smaller_rerun_leaves_nothing_of_the_first(spark, tmp_path):
     write_geoparquet(diagonal(spark, 100, 6), str(tmp_path))
     with pytest.raises(FileExistsError):
