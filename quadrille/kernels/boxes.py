@@ -85,17 +85,17 @@ class BoxGroups:
 
 
 class BoxSet:
-    """Boxes in no particular order, ready to be searched."""
+    """Boxes in no particular order, ready to be searched. In ``order``, neighbours follow."""
 
     def __init__(self, boxes: np.ndarray):
         present = np.flatnonzero(~np.isnan(boxes[0]))
-        self._order = present[_z_order(boxes[:, present])]
-        self._group = BoxGroups(boxes.take(self._order, axis=1), np.array([0, len(present)]))
+        self.order = present[_z_order(boxes[:, present])]
+        self._group = BoxGroups(boxes.take(self.order, axis=1), np.array([0, len(present)]))
 
     def search(self, windows: np.ndarray) -> IndexPairs:
         """Yield (window, box) in bounded batches, for each window and box that meet."""
         for window, box in self._group.search(np.zeros(windows.shape[1], np.int64), windows):
-            yield window, self._order[box]
+            yield window, self.order[box]
 
 
 def _z_order(boxes: np.ndarray) -> np.ndarray:

@@ -8,12 +8,13 @@ import pyarrow as pa
 
 from quadrille.kernels import wkb
 from quadrille.kernels.boxes import BoxSet, IndexPairs, grown
-from quadrille.kernels.ragged import batches, expand
+from quadrille.kernels.ragged import batches, expand, offsets_of
 from quadrille.kernels.shapes import Outlines
 from quadrille.kernels.topology import CONVERSE, DISJOINT, RELATIONS, Pairs, relate, separation
 
 _ROWS_PER_BATCH = 10_000
-_SEGMENTS_PER_ROW = 256
+_BYTES_PER_ROW = 4096
+_PACKED = -1
 
 
 class Condition(NamedTuple):
@@ -24,20 +25,45 @@ class Condition(NamedTuple):
 
 
 class Side:
-    """One layer's rows, as WKB. Copies of a shape are tested once, through their first row."""
+    """One layer's rows, as WKB. Copies of a shape are tested once.
+
+    Outlines take many times the space of WKB, so only one piece of a large side is unpacked at a
+    time: neighbouring shapes that are about to be tested.
+    """
 
     def __init__(self, rows: pa.Table, columns: list[str]):
-        shapes = wkb.decode(rows["geometry"].combine_chunks())
+        distinct = rows["geometry"].dictionary_encode("encode").combine_chunks()
+        self.shapes, copy_of = distinct.dictionary, distinct.indices.to_numpy()
+        self.rows, self.offsets = copy_of.argsort(kind="stable"), offsets_of(np.bincount(copy_of))
         self.columns = [rows[name].combine_chunks() for name in columns]
-        self.outlines = Outlines(shapes)
-        self.rows, self.offsets = shapes.copies()
-        self.originals = self.rows[self.offsets[:-1]]
-        self.boxes = self.outlines.boxes.take(self.originals, axis=1)
-        self.segment_counts = np.diff(self.outlines.offsets)[self.originals]
+        self.sizes = wkb.sizes(self.shapes)
+        self._outlines, self._places = None, np.full(len(self.shapes), _PACKED)
+        if self.sizes.sum() <= wkb.PIECE_BYTES:
+            self._unpack(np.arange(len(self.shapes)))
+        self.boxes = self._outlines.boxes if self._outlines else wkb.boxes(self.shapes)
         self.searchable = BoxSet(self.boxes)
-        self.starts_here = np.ones((2, len(self.originals)), bool)
+        self._ranks = np.zeros(len(self.shapes), np.int64)
+        self._ranks[self.searchable.order] = np.arange(len(self.searchable.order))
+        self.starts_here = np.ones((2, len(self.shapes)), bool)
         if "_starts_x" in rows.column_names:
-            self.starts_here[:] = [rows[f"_starts_{a}"].to_numpy()[self.originals] for a in "xy"]
+            originals = self.rows[self.offsets[:-1]]
+            self.starts_here[:] = [rows[f"_starts_{a}"].to_numpy()[originals] for a in "xy"]
+
+    def near(self, other: "Side", reach: float) -> IndexPairs:
+        """Yield (own shape, other shape) where the boxes are within ``reach``, region by region."""
+        order = self.searchable.order
+        for k, partner in other.searchable.search(grown(self.boxes.take(order, axis=1), reach)):
+            yield order[k], partner
+
+    def unpacked(self, shapes: np.ndarray) -> Iterator[tuple[np.ndarray, Outlines, np.ndarray]]:
+        """Yield (k, outlines, place) piece by piece, where ``shapes[k]`` are at ``place``."""
+        ranks, number = np.unique(self._ranks[shapes], return_inverse=True)
+        needed = self.searchable.order[ranks]
+        for piece in batches(self.sizes[needed], wkb.PIECE_BYTES):
+            if (self._places[needed[piece]] == _PACKED).any():
+                self._unpack(needed[piece])
+            k = np.flatnonzero((piece.start <= number) & (number < piece.stop))
+            yield k, self._outlines, self._places[shapes[k]]
 
     def values(self, rows: np.ndarray) -> list[pa.Array]:
         """The carried columns of the given rows."""
@@ -51,6 +77,11 @@ class Side:
             k, member = expand(first[run], copies[run])
             yield run.start + k, self.rows[member]
 
+    def _unpack(self, shapes: np.ndarray) -> None:
+        self._outlines = Outlines(wkb.decode(self.shapes.take(shapes)))
+        self._places[:] = _PACKED
+        self._places[shapes] = np.arange(len(shapes))
+
 
 class Matcher(NamedTuple):
     """Finds the matches between two sides and lays them out as ``schema`` says."""
@@ -83,14 +114,14 @@ class Matcher(NamedTuple):
     def _pairs(self, left: Side, right: Side) -> Iterator[list]:
         for i, j, relation, distance in self._matching_shapes(left, right):
             # The carried columns may include the shapes, so large ones go into shorter batches.
-            bulk = 1 + (left.segment_counts[i] + right.segment_counts[j]) // _SEGMENTS_PER_ROW
+            bulk = 1 + (left.sizes[i] + right.sizes[j]) // _BYTES_PER_ROW
             for k, left_rows in left.rows_of(i):
                 for m, right_rows in right.rows_of(j[k], bulk[k]):
                     findings = pa.array(RELATIONS).take(relation[k[m]]), distance[k[m]]
                     yield [*left.values(left_rows[m]), *right.values(right_rows), *findings]
 
     def _counts(self, left: Side, right: Side) -> Iterator[list]:
-        copies, matches = np.diff(left.offsets), np.zeros(len(right.originals), np.int64)
+        copies, matches = np.diff(left.offsets), np.zeros(len(right.shapes), np.int64)
         for i, j, _, _ in self._matching_shapes(left, right):
             np.add.at(matches, j, copies[i])
         matched = np.flatnonzero(matches)
@@ -99,8 +130,7 @@ class Matcher(NamedTuple):
 
     def _matching_shapes(self, left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
         wanted, reach = np.isin(RELATIONS, self.condition.relations), self.condition.reach
-        for i, j in _candidates(left, right, reach):
-            pairs = Pairs(left.outlines, right.outlines, left.originals[i], right.originals[j])
+        for i, j, pairs in _unpacked_candidates(left, right, reach):
             relation, distance = relate(pairs), np.zeros(len(i))
             if wanted[DISJOINT]:
                 apart = relation == DISJOINT
@@ -111,16 +141,26 @@ class Matcher(NamedTuple):
             yield i[k], j[k], relation[k], distance[k]
 
 
+def _unpacked_candidates(
+    left: Side, right: Side, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, Pairs]]:
+    """The candidates with their outlines, for one piece of either side at a time."""
+    for i, j in _candidates(left, right, reach):
+        for k, lefts, left_places in left.unpacked(i):
+            for m, rights, right_places in right.unpacked(j[k]):
+                yield i[k[m]], j[k[m]], Pairs(lefts, rights, left_places[m], right_places)
+
+
 def _candidates(left: Side, right: Side, reach: float) -> IndexPairs:
     """The pairs of nearby boxes that this cell owns.
 
     Two boxes may share many cells, but in only one of them does a box start along each axis:
     the cell with the south-west corner of their overlap.
     """
-    if len(left.originals) <= len(right.originals):
-        found = right.searchable.search(grown(left.boxes, reach))
+    if len(left.shapes) <= len(right.shapes):
+        found = left.near(right, reach)
     else:
-        found = (hit[::-1] for hit in left.searchable.search(grown(right.boxes, reach)))
+        found = (hit[::-1] for hit in right.near(left, reach))
     for i, j in found:
         owned = (left.starts_here.take(i, axis=1) | right.starts_here.take(j, axis=1)).all(axis=0)
         if left is right:

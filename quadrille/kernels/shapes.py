@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quadrille.kernels.boxes import BoxGroups, merged, spanning
 from quadrille.kernels.ragged import offsets_of
@@ -83,22 +82,6 @@ class Shapes:
         a, b = a - apex, b - apex
         return (a.real * b.imag - a.imag * b.real) / 2
 
-    def copies(self) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers grouped by identical shape, and the offsets of those groups."""
-        fields = (
-            _as_bytes(np.diff(self.shape_paths()) << 3 | self.kind, np.arange(len(self.kind) + 1)),
-            _as_bytes(np.diff(self.position_offsets), self.shape_paths()),
-            _as_bytes(self.positions, self.shape_positions()),
-        )
-        identity = pc.binary_join_element_wise(*fields, pa.scalar(b"", pa.large_binary()))
-        group = identity.dictionary_encode().indices.to_numpy()
-        return group.argsort(kind="stable"), offsets_of(np.bincount(group))
-
-
-def _as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
 
 class Outlines:
     """Shapes as straight segments from ``start`` to ``end``.

@@ -37,7 +37,7 @@ from quadrille.operators.filters import with_boxed_wkb
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid, overfull_groups, slice_groups
 from quadrille.plans.limits import Limits, row_bytes_sql
 from quadrille.plans.skew import SLICE_COLUMNS, balanced_join, broadcast_if_few, look_up
-from quadrille.plans.stages import Batches, materialize
+from quadrille.plans.stages import Batches, gathered, materialize
 from quadrille.sources.boxed import BoxedLayer
 from quadrille.sources.geoparquet import StoredLayer
 from quadrille.sources.zoned import ZonedLayer
@@ -365,9 +365,11 @@ class _Join:
 
         def match_partition(batches: Batches) -> Batches:
             fixed = matcher.side(shared.value, is_left=send_left)
-            for batch in batches:
-                passing = matcher.side(pa.table(batch.columns, names), is_left=not send_left)
+            # Each step may unpack all of the fixed side again, so it takes rows in proportion.
+            for step in gathered(batches, fixed.shapes.nbytes // 2, pa.Table.from_batches):
+                passing = matcher.side(step.rename_columns(names), is_left=not send_left)
                 yield from matcher.match(*((fixed, passing) if send_left else (passing, fixed)))
+                del step, passing
 
         return _without_dots(rows.where(~is_small)).mapInArrow(match_partition, self.schema)
 
