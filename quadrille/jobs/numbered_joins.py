numbered_join_counts: shuffle each layer once for all its joins

Symptom: The suite shuffled almost six times the bytes that it read.
Evidence: On 0.047 GB of input, 14 shuffles of shapes wrote and read 270 MB; each join moved its two layers anew, so edges, arealm and areawater travelled five times each.
Fix: count_matches now also takes several numbered joins, shuffles their layers once by one grid and counts all the joins in each cell; oversized shapes and overfull cells are still handled join by join, and joins that share layers now end together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 912 -> 666 s, shuffle 2.36 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 75 -> 76 MB; at 6 GB of input CPU 3195 -> 1669 s, shuffle 14.52 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 872 -> 712 s, shuffle 2.36 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 75 -> 76 MB.

@@ -1,4 +1,7 @@
-"""Two numbered suites of spatial joins that report only sizes, for timing a cluster."""
+"""Two numbered suites of spatial joins that report only sizes, for timing a cluster.
+
+Joins that run as a batch share one shuffle and end together. To time a join, run it alone.
+"""
 
 import logging
 import time
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 
 from quadrille.jobs.census import NEAR
 from quadrille.jobs.inputs import Inputs, Source
+from quadrille.kernels.matching import Condition
 from quadrille.operators.spatial_join import box_once, count_matches, near
-from quadrille.plans.stages import materialize
+from quadrille.plans.stages import local_table
 from quadrille.sources.boxed import BoxedLayer
 
 Layers = Mapping[str, BoxedLayer]
@@ -29,20 +33,16 @@ class Join(NamedTuple):
     predicate: str
     second: str
 
-    def count_pairs(self, layers: Layers) -> DataFrame:
-        """One row with the number of matching pairs of rows."""
-        return self._matches(layers).toDF("pair_count")
+    @property
+    def layers(self) -> set[str]:
+        return {self.first, self.second}
 
-    def count_groups(self, layers: Layers) -> DataFrame:
-        """One row with the number of ids of the second layer that have a match."""
-        return self._matches(layers, "id").agg(F.count("*").alias("group_count"))
+    @property
+    def condition(self) -> str | Condition:
+        return near(NEAR) if self.predicate == "near" else self.predicate
 
-    def _matches(self, layers: Layers, *per: str) -> DataFrame:
-        second = layers[self.second].select(*per)
-        first = second if self.first == self.second else layers[self.first]
-        predicate = near(NEAR) if self.predicate == "near" else self.predicate
-        return count_matches(first, second, predicate)
 
+Joins = dict[int, Join]
 
 PAIR_JOINS = {
     1: Join("edges", "intersects", "arealm"),
@@ -76,24 +76,25 @@ GROUP_JOINS = {
     12: Join("building", "overlaps", "area"),
 }
 
-_JOINS_AT_ONCE = 4
+_STEPS_AT_ONCE = 4
 
 
 def numbered_join_counts(
     spark: SparkSession, source: Source, numbers: Iterable[int] = PAIR_JOINS
 ) -> DataFrame:
     """Run the numbered pair joins and report how many pairs of rows each one finds."""
-    return _run(spark, source, choose(PAIR_JOINS, numbers), Join.count_pairs)
+    return _run(spark, source, _linked(choose(PAIR_JOINS, numbers)), count_pairs)
 
 
 def numbered_group_counts(
     spark: SparkSession, source: Source, numbers: Iterable[int] = GROUP_JOINS
 ) -> DataFrame:
     """Run the numbered grouped joins and report how many ids of the second layer have a match."""
-    return _run(spark, source, choose(GROUP_JOINS, numbers), Join.count_groups)
+    batches = [{number: join} for number, join in choose(GROUP_JOINS, numbers).items()]
+    return _run(spark, source, batches, count_groups)
 
 
-def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> dict[int, Join]:
+def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> Joins:
     """The joins with the given numbers; an unknown number is an error."""
     numbers = list(numbers)
     if not numbers or set(numbers) - set(suite):
@@ -101,28 +102,55 @@ def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> dict[int, Join]
     return {number: suite[number] for number in numbers}
 
 
+def count_pairs(joins: Joins, layers: Layers) -> DataFrame:
+    """The number of matching pairs of rows, for each join that has any."""
+    return _matches(joins, layers).toDF("join_no", "pair_count")
+
+
+def count_groups(joins: Joins, layers: Layers) -> DataFrame:
+    """The number of ids of the second layer that have a match, for each join that has any."""
+    return _matches(joins, layers, "id").groupBy("join_no").agg(F.count("*").alias("group_count"))
+
+
+def _matches(joins: Joins, layers: Layers, *per: str) -> DataFrame:
+    sides = {name: layer.select(*per) for name, layer in layers.items()}
+    numbered = {number: (join.first, join.condition, join.second) for number, join in joins.items()}
+    return count_matches(sides, sides, numbered)
+
+
+def _linked(joins: Joins) -> list[Joins]:
+    """The joins in batches, such that those with a layer in common are in the same one."""
+    batches = []
+    for number, join in joins.items():
+        linked = [b for b in batches if any(join.layers & other.layers for other in b.values())]
+        batches = [batch for batch in batches if batch not in linked]
+        batches.append({n: other for b in linked for n, other in b.items()} | {number: join})
+    return batches
+
+
 def _run(
     spark: SparkSession,
     source: Source,
-    joins: dict[int, Join],
-    measure: Callable[[Join, Layers], DataFrame],
+    batches: list[Joins],
+    measure: Callable[[Joins, Layers], DataFrame],
 ) -> DataFrame:
-    """Read each layer once, run a few joins at a time, and log each size as soon as it is known."""
+    """Read each layer once, run a few batches at a time, and log each size when it is known."""
     inputs = Inputs.of(spark, source)
-    names = sorted({name for join in joins.values() for name in (join.first, join.second)})
+    names = sorted({name for batch in batches for join in batch.values() for name in join.layers})
 
     @inheritable_thread_target(spark)
     def load(name: str) -> BoxedLayer:
         return box_once(inputs.joinable(name).select("id", "geometry"))
 
     @inheritable_thread_target(spark)
-    def run_one(number: int) -> DataFrame:
-        join, started = joins[number], time.monotonic()
-        result = materialize(measure(join, layers).selectExpr(f"{number} AS join_no", "*"))
-        size, seconds = result.first()[1], time.monotonic() - started
-        log.info("join %d, %s: %d in %.1f s", number, " ".join(join), size, seconds)
-        return result
-
-    with ThreadPoolExecutor(_JOINS_AT_ONCE) as pool:
+    def run_batch(joins: Joins) -> DataFrame:
+        started, counts = time.monotonic(), measure(joins, layers)
+        sizes = dict.fromkeys(joins, 0) | dict(counts.collect())
+        seconds = time.monotonic() - started
+        for number, size in sizes.items():
+            log.info("join %d, %s: %d in %.1f s", number, " ".join(joins[number]), size, seconds)
+        return local_table(spark, sizes.items(), counts.schema.toDDL())
+
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         layers = dict(zip(names, pool.map(load, names)))
-        return reduce(DataFrame.union, pool.map(run_one, joins))
+        return reduce(DataFrame.union, pool.map(run_batch, batches))

@@ -1,6 +1,7 @@
 """Pairs up the rows that Spark has brought together in one cell of a spatial join."""
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -129,16 +130,61 @@ class Matcher(NamedTuple):
             yield [*right.values(rows), matches[matched[k]]]
 
     def _matching_shapes(self, left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
-        wanted, reach = np.isin(RELATIONS, self.condition.relations), self.condition.reach
+        for i, j, pairs in _unpacked_candidates(left, right, self.condition.reach):
+            yield _meeting(self.condition, i, j, pairs, relate(pairs), mirrored=left is right)
+
+
+class BatchMatcher(NamedTuple):
+    """Counts the matches of several numbered joins, in a cell that holds all their layers."""
+
+    conditions: dict[tuple[int, int], dict[int, Condition]]
+    """For a left and a right ``_layer``, the condition of each join between them."""
+
+    right_columns: list[str]
+    schema: pa.Schema
+
+    def match_cell(self, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Yield right rows between the number of a join and their count in it."""
+        layer = rows["_layer"].to_numpy()
+        present = set(np.unique(layer))
+        side = cache(lambda k: Side(rows.filter(layer == k), self.right_columns))
+        for (left, right), conditions in self.conditions.items():
+            if {left, right} <= present:
+                for columns in self._counts(side(left), side(right), conditions):
+                    yield pa.record_batch(columns, schema=self.schema)
+
+    def _counts(self, left: Side, right: Side, conditions: dict[int, Condition]) -> Iterator[list]:
+        """Relate each two shapes once, for all the conditions."""
+        copies, reach = np.diff(left.offsets), max(c.reach for c in conditions.values())
+        counts = {number: np.zeros(len(right.shapes), np.int64) for number in conditions}
         for i, j, pairs in _unpacked_candidates(left, right, reach):
-            relation, distance = relate(pairs), np.zeros(len(i))
-            if wanted[DISJOINT]:
-                apart = relation == DISJOINT
-                distance[apart] = separation(pairs.take(apart), reach)
-            if left is right:
-                i, j, relation, distance = _in_both_orders(i, j, relation, distance)
-            k = np.flatnonzero(wanted[relation] & (distance <= reach))
-            yield i[k], j[k], relation[k], distance[k]
+            relation = relate(pairs)
+            for number, condition in conditions.items():
+                a, b, _, _ = _meeting(condition, i, j, pairs, relation, mirrored=left is right)
+                np.add.at(counts[number], b, copies[a])
+        for number, matches in counts.items():
+            matched = np.flatnonzero(matches)
+            for k, rows in right.rows_of(matched):
+                yield [np.full(len(k), number, np.int32), *right.values(rows), matches[matched[k]]]
+
+
+def _meeting(
+    condition: Condition,
+    i: np.ndarray,
+    j: np.ndarray,
+    pairs: Pairs,
+    relation: np.ndarray,
+    mirrored: bool,
+) -> tuple[np.ndarray, ...]:
+    """The candidates (i, j) that meet a condition, with their relation and distance."""
+    wanted, distance = np.isin(RELATIONS, condition.relations), np.zeros(len(i))
+    if wanted[DISJOINT]:
+        apart = relation == DISJOINT
+        distance[apart] = separation(pairs.take(apart), condition.reach)
+    if mirrored:
+        i, j, relation, distance = _in_both_orders(i, j, relation, distance)
+    k = np.flatnonzero(wanted[relation] & (distance <= condition.reach))
+    return i[k], j[k], relation[k], distance[k]
 
 
 def _unpacked_candidates(

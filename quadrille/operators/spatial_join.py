@@ -18,6 +18,7 @@ and empty shapes match nothing.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -31,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quadrille.functions.crs import require_same_system
 from quadrille.functions.expressions import double, quoted
 from quadrille.functions.predicates import relations_of
-from quadrille.kernels.matching import Condition, Matcher
+from quadrille.kernels.matching import BatchMatcher, Condition, Matcher
 from quadrille.kernels.topology import RELATIONS
 from quadrille.operators.filters import with_boxed_wkb
 from quadrille.plans.grid import BOX_COLUMNS, CELL_COLUMNS, Grid, overfull_groups, slice_groups
@@ -82,6 +83,8 @@ class PreparedLayer:
 
 
 Layer = Side | PreparedLayer
+NamedLayers = Mapping[str, Side]
+NumberedJoins = Mapping[int, tuple[str, str | Condition, str]]
 
 
 def box_once(layer: DataFrame) -> BoxedLayer:
@@ -127,13 +130,24 @@ def self_join(layer: Side, predicate: str | Condition) -> DataFrame:
     return _Join(left, right, _condition(predicate)).with_itself()
 
 
-def count_matches(left: Side, right: Layer, predicate: str | Condition) -> DataFrame:
+def count_matches(
+    left: Side | NamedLayers, right: Layer | NamedLayers, predicate: str | Condition | NumberedJoins
+) -> DataFrame:
     """The number of pairs, as ``matches``, grouped by the right layer's other columns.
 
     The pairs are counted where they are found and never become rows. If both sides are the same
     DataFrame, it is read and shuffled once.
+
+    Several joins can share one shuffle. Pass the same named layers as both sides, and the joins as
+    in ``{1: ("roads", "crosses", "lakes"), 2: ("roads", near(5), "parks")}``. Their right layers
+    must have the same columns. The counts are then grouped by ``join_no`` as well, so a join
+    without a match has no row.
     """
-    if left is right:
+    if isinstance(predicate, Mapping):
+        if left is not right:
+            raise ValueError("numbered joins take the same named layers as both sides")
+        counts = _Batch(right, predicate).run()
+    elif left is right:
         counts = _Join(_narrowed(left), right, _condition(predicate), True).with_itself()
     else:
         counts = _join(_narrowed(left), right, predicate, counting=True)
@@ -266,12 +280,7 @@ class _Join:
 
     def match_groups(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Match the rows of each group, which must fit in a task."""
-        matcher, names = self.matcher, rows.columns
-
-        def match_group(batches: Batches) -> Batches:
-            yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
-
-        return _without_dots(rows).groupBy(keys).applyInArrow(match_group, self.schema)
+        return _matched(rows, keys, self.matcher, self.schema)
 
     def _shares_zones(self) -> bool:
         is_zoned = isinstance(self.left, ZonedLayer)
@@ -327,9 +336,12 @@ class _Join:
 
         Each level is measured exactly, since a mean size says little of either.
         """
-        found = [self._by_size(rows.where(f"NOT {large}"))]
-        for level in (f"NOT _left OR {large}", f"_left != ({large})"):
-            found.append(self._by_size(rows.where(level), by_levels=False))
+        return self._by_size(rows.where(f"NOT {large}")).union(self._large_levels(rows, large))
+
+    def _large_levels(self, rows: DataFrame, large: str) -> DataFrame:
+        """The matches in which at least one of the two shapes is ``large``."""
+        levels = f"NOT _left OR {large}", f"_left != ({large})"
+        found = (self._by_size(rows.where(level), by_levels=False) for level in levels)
         return reduce(DataFrame.union, found)
 
     def _by_grid(self, grid: Grid, rows: DataFrame) -> DataFrame:
@@ -377,6 +389,101 @@ class _Join:
         return self.match_groups(cells, _group_keys(cells))
 
 
+class _Batch:
+    """Numbered counting joins whose layers are shuffled together, by the cells of one grid.
+
+    Only what that grid cannot take is left to each join: oversized shapes and overfull cells.
+    """
+
+    def __init__(self, layers: NamedLayers, joins: NumberedJoins):
+        lefts, _, rights = zip(*joins.values())
+        names = sorted({*lefts, *rights})
+        self.layers = [layers[n] if n in rights else _narrowed(layers[n]) for n in names]
+        # More than two layers get finer cells and more tasks, so that neither holds more rows.
+        self.shares = math.ceil(len(names) / 2)
+        self.joins, self.places = {}, {}
+        for number, (left, predicate, right) in joins.items():
+            sides = _narrowed(layers[left]), layers[right]
+            self.joins[number] = _Join(*sides, _condition(predicate), counting=True)
+            self.places[number] = names.index(left), names.index(right)
+        first, *others = self.joins.values()
+        if any(join.schema.simpleString() != first.schema.simpleString() for join in others):
+            raise ValueError("the right layers of numbered joins must have the same columns")
+        self.spark, self.right_columns = first.spark, first.matcher.right_columns
+        self.schema = T.StructType([T.StructField("join_no", T.IntegerType()), *first.schema])
+
+    def run(self) -> DataFrame:
+        if len(self.joins) == 1:
+            ((number, (left, right)),) = self.places.items()
+            join = self.joins[number]
+            return _numbered(number, join.with_itself() if left == right else join.run())
+        tagged = (
+            _rereadable(layer).withColumn("_layer", F.lit(k)) for k, layer in enumerate(self.layers)
+        )
+        reach = max(join.condition.reach for join in self.joins.values())
+        rows = _as_side(reduce(_stacked, tagged), True, reach)
+        grid, found = Grid.over(rows, finer_by=self.shares), []
+        if levels := grid.without_oversized(rows):
+            large, grid = levels
+            for number, join in self.joins.items():
+                counts = join._large_levels(self._sides(number, rows), large)
+                found.append(_numbered(number, counts))
+            rows = rows.where(f"NOT {large}")
+        return reduce(DataFrame.union, found + self._by_grid(grid.refined(rows), rows))
+
+    def _by_grid(self, grid: Grid, rows: DataFrame) -> list[DataFrame]:
+        """Slice the overfull cells join by join, and let the joins share all other cells.
+
+        A join whose two sides both pile up would grow quadratically in slices, so it runs alone.
+        """
+        placed = grid.place(rows)
+        if grid.overfull is None:
+            return [self._in_shared_cells(placed, list(self.joins), grid.total_bytes)]
+        listed = broadcast_if_few(grid.overfull.select(CELL_COLUMNS), grid.overfull.count())
+        crowded, found, sharing = materialize(placed.join(listed, CELL_COLUMNS, "semi")), [], []
+        for number, join in self.joins.items():
+            loaded, volume = grid.loaded_with(sides := self._sides(number, crowded))
+            if loaded.sliced_bytes() > _MAX_SLICING_GROWTH * volume:
+                counts = join._by_size(self._sides(number, rows))
+            else:
+                sliced = _shuffled(loaded.slice_overfull(sides), task_count(self.spark, volume))
+                counts = join._match_cells(sliced)
+                sharing.append(number)
+            found.append(_numbered(number, counts))
+        others = placed.join(listed, CELL_COLUMNS, "anti")
+        return [*found, self._in_shared_cells(others, sharing, grid.total_bytes)]
+
+    def _in_shared_cells(self, placed: DataFrame, numbers: list[int], volume: int) -> DataFrame:
+        conditions = {}
+        for number in numbers:
+            conditions.setdefault(self.places[number], {})[number] = self.joins[number].condition
+        matcher = BatchMatcher(conditions, self.right_columns, to_arrow_schema(self.schema))
+        needed = placed.where(F.col("_layer").isin([k for place in conditions for k in place]))
+        tasks = self.shares * task_count(self.spark, volume // self.shares)
+        cells = _shuffled(needed.drop("_left", "_bytes"), tasks)
+        return _matched(cells, CELL_COLUMNS, matcher, self.schema)
+
+    def _sides(self, number: int, rows: DataFrame) -> DataFrame:
+        """The rows of one join's two layers, told apart by ``_left``."""
+        left, right = (rows.where(F.col("_layer") == k).drop("_layer") for k in self.places[number])
+        return _stacked(left.drop(*self.right_columns), right.withColumn("_left", F.lit(False)))
+
+
+def _numbered(number: int, counts: DataFrame) -> DataFrame:
+    return counts.select(F.lit(number).alias("join_no"), "*")
+
+
+def _matched(
+    rows: DataFrame, keys: list[str], matcher: Matcher | BatchMatcher, schema: T.StructType
+) -> DataFrame:
+    names = rows.columns
+
+    def match_group(batches: Batches) -> Batches:
+        yield from matcher.match_cell(pa.Table.from_batches(batches).rename_columns(names))
+
+    return _without_dots(rows).groupBy(keys).applyInArrow(match_group, schema)
+
+
 def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 

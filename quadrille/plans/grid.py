@@ -59,11 +59,14 @@ class Grid:
     overfull: DataFrame | None = None
     """Cells that stay too full because their shapes lie on top of one another."""
 
+    finer_by: int = 1
+    """The first cells are this many times narrower than their load alone calls for."""
+
     @classmethod
-    def over(cls, rows: DataFrame) -> Self:
+    def over(cls, rows: DataFrame, finer_by: int = 1) -> Self:
         """A uniform grid that suits the extent, volume and shape sizes of ``rows``."""
         useful_cells = _CELLS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        return cls(_propose_splits(rows, [], useful_cells).first())
+        return cls(_propose_splits(rows, [], useful_cells, finer_by).first(), finer_by=finer_by)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -95,7 +98,7 @@ class Grid:
             return None
         size = self.plane["_new_size"]
         oversized = f"{_LONGER_SIDE} > {double(size / _LEVEL_RATIO**2)}"
-        finer = self.over(rows.where(f"NOT {oversized}"))
+        finer = self.over(rows.where(f"NOT {oversized}"), self.finer_by)
         are_few = finer.plane["_rows"] >= (1 - _OVERSIZED_SHARE) * self.plane["_rows"]
         pays = are_few and finer.plane["_new_size"] * _LEVEL_RATIO <= size
         return (oversized, finer) if pays else None
@@ -236,7 +239,9 @@ def _sample(rows: DataFrame, bytes_per_sample: int) -> DataFrame:
     return drawn.withColumn("_bytes", F.expr(f"greatest(_bytes, {bytes_per_sample})"))
 
 
-def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) -> DataFrame:
+def _propose_splits(
+    rows: DataFrame, cell: list[str], useful_cells: int = 1, finer_by: int = 1
+) -> DataFrame:
     """For each cell: its load, and the size and range of the finer cells that should replace it."""
     target_bytes = Limits.of(rows.sparkSession).cell_bytes / _HEADROOM
 
@@ -260,7 +265,7 @@ def _propose_splits(rows: DataFrame, cell: list[str], useful_cells: int = 1) ->
     # No more cells than the load calls for, whether the extent is compact or a thin band.
     for_load = f"greatest(sqrt({width} * {height} / _cells), greatest({width}, {height}) / _cells)"
     smallest_sizes = [
-        for_load,
+        f"{for_load} / {finer_by}",
         # A w x h box is copied about (1 + w / size) * (1 + h / size) times. At this size the
         # copies double the volume.
         "(_mean_span + sqrt(_mean_span * _mean_span + 4 * _mean_area)) / 2",
