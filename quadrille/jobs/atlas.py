@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.crs import require_same_system
 from quadrille.jobs.inputs import CENSUS_LAYERS, Inputs, Source, output_path
+from quadrille.operators.spatial_join import task_count
 from quadrille.plans.skew import broadcast_if_small
-from quadrille.plans.stages import materialize, use_all_cores
+from quadrille.plans.stages import materialize, scratch_path, use_all_cores
+from quadrille.sources.buckets import read_buckets, write_buckets
 from quadrille.sources.images import save_images
 from quadrille.sql import spatial_sql
 
 PAGE_PIXELS = 256
 
+# What a task has to sort for a page on which every pixel is marked.
+_FULL_PAGE_BYTES = 128 * PAGE_PIXELS**2
+
 _EXTENTS = """
     SELECT statefp, countyfp,
            ST_PolygonFromEnvelope(min(xmin), min(ymin), max(xmax), max(ymax)) AS extent
@@ -27,7 +32,15 @@ _PIXELS = f"""
     JOIN atlas_extents page ON shape.statefp <=> page.statefp AND shape.countyfp <=> page.countyfp
     LATERAL VIEW explode(ST_Pixelize(geometry, {PAGE_PIXELS}, {PAGE_PIXELS}, extent)) AS pixel
 """
-_WEIGHTS = "SELECT statefp, countyfp, pixel, count(*) AS weight FROM atlas_pixels GROUP BY ALL"
+# All pages have one size, so a pixel's number is all of it that has to be shuffled.
+_WEIGHTS = f"""
+    SELECT statefp, countyfp, pixel.py * {PAGE_PIXELS} + pixel.px AS pixel_no, count(*) AS weight
+    FROM atlas_pixels
+    GROUP BY ALL
+"""
+_NUMBERED_PIXEL = f"""named_struct(
+    'px', pixel_no % {PAGE_PIXELS}, 'py', int(pixel_no DIV {PAGE_PIXELS}),
+    'width', {PAGE_PIXELS}, 'height', {PAGE_PIXELS})"""
 # A county has at most one row per pixel, which bounds both the window and the image's group.
 _SHADES = """
     SELECT *, int(255 * weight DIV max_weight) AS intensity
@@ -59,7 +72,9 @@ def county_atlas(spark: SparkSession, source: Source, output: str | None = None)
     extents = materialize(spatial_sql(spark, _EXTENTS))
     broadcast_if_small(extents).createOrReplaceTempView("atlas_extents")
     spatial_sql(spark, _PIXELS).createOrReplaceTempView("atlas_pixels")
-    materialize(spark.sql(_WEIGHTS)).createOrReplaceTempView("atlas_weights")
+    stored = _stored_by_page(spark.sql(_WEIGHTS), list(county), pages=extents.count())
+    weights = stored.selectExpr(*county, f"{_NUMBERED_PIXEL} AS pixel", "weight")
+    weights.createOrReplaceTempView("atlas_weights")
     spark.sql(_SHADES).createOrReplaceTempView("atlas_shades")
     spark.sql(_IMAGES).createOrReplaceTempView("atlas_images")
 
@@ -67,3 +82,11 @@ def county_atlas(spark: SparkSession, source: Source, output: str | None = None)
     folder = output_path(spark, output, "atlas")
     save_images(spark.table("atlas_images"), folder, F.concat_ws(",", *codes))
     return spark.sql(_LISTING)
+
+
+def _stored_by_page(weights: DataFrame, keys: list[str], pages: int) -> DataFrame:
+    """Keep each page's weights in one bucket, so that shading and drawing them need no shuffle."""
+    spark = weights.sparkSession
+    folder = scratch_path(spark, "atlas_weights")
+    write_buckets(weights, folder, keys, task_count(spark, pages * _FULL_PAGE_BYTES))
+    return read_buckets(spark, folder)

@@ -7,7 +7,7 @@ from quadrille.jobs.atlas import county_atlas
 from quadrille.jobs.inputs import CENSUS_LAYERS, SCHEMAS
 from quadrille.plans.stages import local_table
 from tests.support import brute_force, tables
-from tests.support.results import assert_same, read_png
+from tests.support.results import assert_same, plan_of, read_png
 from tests.support.shapes import as_wkb, bounds_of
 
 
@@ -52,3 +52,17 @@ def test_odd_codes_flat_extents_and_repeated_rows(spark, tmp_path):
         table = local_table(spark, listed, SCHEMAS[name])
         table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_atlas(spark, str(tmp_path), tmp_path / "pages")
+
+
+def test_stored_weights_are_shaded_and_drawn_without_a_shuffle(spark, tmp_path, any_limits):
+    corners = ["POINT(0 0)", "POINT(0 1)", "POINT(1 1)", "POINT(1 0)", "POINT(1 0)", None]
+    for name in CENSUS_LAYERS:
+        listed = [(7, None, None, None, None, as_wkb(shape)) for shape in corners]
+        local_table(spark, listed, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    listing = county_atlas(spark, str(tmp_path), tmp_path / "pages")
+
+    assert "Exchange" not in plan_of(listing) + plan_of(spark.table("atlas_images"))
+    marked = [(0, 255, 4, 127), (0, 0, 4, 127), (255, 0, 4, 127), (255, 255, 8, 255)]
+    assert_same(listing, [(None, None, *pixel) for pixel in marked])
+    counted = spark.table("atlas_pixels").groupBy("statefp", "countyfp", "pixel").count()
+    assert_same(spark.table("atlas_weights"), counted)
