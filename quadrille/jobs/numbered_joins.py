numbered_group_counts: shuffle each layer once for all its joins

Symptom: The grouped suite shuffled almost five times the bytes that it read.
Evidence: On 0.047 GB of input it wrote and read 229 MB in 52 exchanges, because each of the twelve joins moved its layers anew; edges alone travelled four times.
Fix: Joins with a layer in common now share one grid and one shuffle, as the pair counts do, and so end together; layers whose ids differ in type, as shapefiles allow, are shuffled apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 602 s, shuffle 2.04 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2673 -> 2083 s, shuffle 12.48 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 302 -> 222 MB; with hot keys, at 1 GB of input CPU 857 -> 562 s, shuffle 2.04 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -90,8 +90,7 @@ def numbered_group_counts(
     spark: SparkSession, source: Source, numbers: Iterable[int] = GROUP_JOINS
 ) -> DataFrame:
     """Run the numbered grouped joins and report how many ids of the second layer have a match."""
-    batches = [{number: join} for number, join in choose(GROUP_JOINS, numbers).items()]
-    return _run(spark, source, batches, count_groups)
+    return _run(spark, source, _linked(choose(GROUP_JOINS, numbers)), count_groups)
 
 
 def choose(suite: Mapping[int, Join], numbers: Iterable[int]) -> Joins:
@@ -109,7 +108,12 @@ def count_pairs(joins: Joins, layers: Layers) -> DataFrame:
 
 def count_groups(joins: Joins, layers: Layers) -> DataFrame:
     """The number of ids of the second layer that have a match, for each join that has any."""
-    return _matches(joins, layers, "id").groupBy("join_no").agg(F.count("*").alias("group_count"))
+    # Shapefiles may give each layer another type of id, and one shuffle carries only one type.
+    by_type = {}
+    for number, join in joins.items():
+        by_type.setdefault(layers[join.second].rows.schema["id"].dataType, {})[number] = join
+    groups = (_matches(alike, layers, "id").select("join_no") for alike in by_type.values())
+    return reduce(DataFrame.union, groups).groupBy("join_no").agg(F.count("*").alias("group_count"))
 
 
 def _matches(joins: Joins, layers: Layers, *per: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from quadrille.jobs import numbered_joins
 from quadrille.jobs.inputs import SCHEMAS
+from quadrille.operators.spatial_join import box_once
 from quadrille.plans.grid import Grid
 from quadrille.plans.stages import local_table
 from tests.support.results import assert_same
@@ -57,3 +58,28 @@ def test_pairs_of_odd_rows_are_counted_and_logged(spark, odd_folder, caplog):
     assert counts.dtypes == [("join_no", "int"), ("pair_count", "bigint")]
     logged = (record.args for record in caplog.records if record.name == numbered_joins.__name__)
     assert_same([(number, size) for number, _, size, _ in logged], expected)
+
+
+def test_grouped_joins_shuffle_once_for_the_census_and_once_for_the_map(spark, folder, grids):
+    assert numbered_joins.numbered_group_counts(spark, folder).count() == 12
+    assert len(grids) == 2
+
+
+def test_a_repeated_or_null_id_is_one_group(spark, odd_folder):
+    counts = numbered_joins.numbered_group_counts(spark, odd_folder, range(1, 9))
+    assert_same(counts, list(enumerate([2, 1, 2, 2, 0, 0, 0, 1], start=1)))
+    assert counts.dtypes == [("join_no", "int"), ("group_count", "bigint")]
+
+
+def test_layers_may_differ_in_the_type_of_their_ids(spark):
+    def layer(id_type, *features):
+        listed = [(key, as_wkb(shape)) for key, shape in features]
+        return box_once(local_table(spark, listed, f"id {id_type}, geometry binary"))
+
+    square = rectangle(0, 0, 2, 2)
+    layers = {
+        "edges": layer("bigint", (1, ACROSS), (2, DOWN)),
+        "arealm": layer("string", ("1", square), ("01", square), ("park", square)),
+    }
+    joins = numbered_joins.choose(numbered_joins.GROUP_JOINS, [1, 3, 4])
+    assert_same(numbered_joins.count_groups(joins, layers), [(1, 3), (3, 3), (4, 2)])
